@@ -102,12 +102,14 @@ def longest_spells(observations: DataFrame) -> DataFrame:
 
 def record_highs(observations: DataFrame) -> DataFrame:
     """The days that beat the station's record for their calendar month, from its second year on."""
-    same_month = by_day(F.month("record_date"))
+    same_month = by_day("month")
     earlier = same_month.rowsBetween(Window.unboundedPreceding, -1)
     # The days that raised the record form a chain in which each one's predecessor held it.
-    raised = daily_highs(observations).withColumn("record", F.max("high").over(earlier))
     return (
-        raised.filter("record IS NULL OR high > record")
+        daily_highs(observations)
+        .withColumn("month", F.month("record_date"))
+        .withColumn("record", F.max("high").over(earlier))
+        .filter("record IS NULL OR high > record")
         .withColumns(
             {
                 "previous_date": F.lag("record_date").over(same_month),

@@ -75,7 +75,7 @@ def upsert_messages_into_table(spark: SparkSession, snapshot_dir: str) -> DataFr
 def compact_between_batches(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Appends the stream to the fragmented table and compacts after every batch."""
     sandbox = Sandbox(spark, snapshot_dir)
-    table, messages = sandbox.restore_fragmented_table(), sandbox.restore_stream()
+    table, messages = sandbox.restore_table(fragmented=True), sandbox.restore_stream()
     to_table.stream_to_table(messages, table, sandbox.drain(), compact_every=1).awaitTermination()
     compaction.compact_partitions(table)
     rows = per_partition(scan_whole_table(table), n_rows=N_ROWS, n_stations=N_STATIONS)

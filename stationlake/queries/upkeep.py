@@ -22,7 +22,7 @@ from stationlake.table.summary import refresh_summary
 def create_weather_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Creates and fills the table, creates it again, and shows its columns and their set values."""
     sandbox = Sandbox(spark, snapshot_dir)
-    sandbox.restore_table()
+    append_rows(sandbox.empty_table(), sandbox.snapshot.table_rows())
     database = catalog.create_database(spark, sandbox.database.location, sandbox.database.name)
     table = catalog.create_table(database)
     unset = {"string": "''", "date": "NULL"}
@@ -39,19 +39,19 @@ def create_weather_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def partition_file_counts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each partition's files and rows as they lie in storage, and whether it is due."""
     sandbox = Sandbox(spark, snapshot_dir)
-    table = sandbox.restore_fragmented_table(sandbox.snapshot.catalog_partitions())
+    table = sandbox.restore_table(fragmented=True, registered=sandbox.snapshot.catalog_partitions())
     is_due = F.col("n_files") > compaction.FILE_THRESHOLD
     return partitions.partition_layout(table).withColumn("needs_compaction", is_due)
 
 
 def list_partitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The partitions that queries can see rows in: those both registered and filled."""
-    return partitions.list_partitions(Sandbox(spark, snapshot_dir).restore_unregistered_table())
+    return partitions.list_partitions(_partly_registered_table(spark, snapshot_dir))
 
 
 def scan_registered_partitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Per country and year, the stored rows that queries miss for want of a catalog entry."""
-    table = Sandbox(spark, snapshot_dir).restore_unregistered_table()
+    table = _partly_registered_table(spark, snapshot_dir)
     return (
         partitions.hidden_rows(table)
         .groupBy("country_code", "year")
@@ -65,7 +65,7 @@ def scan_registered_partitions(spark: SparkSession, snapshot_dir: str) -> DataFr
 
 def register_missing_partitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Repairs the catalog, then shows each partition in it with the rows now visible."""
-    table = Sandbox(spark, snapshot_dir).restore_unregistered_table()
+    table = _partly_registered_table(spark, snapshot_dir)
     added = partitions.register_missing_partitions(table)
     return side_by_side(
         PARTITION_KEYS,
@@ -81,7 +81,7 @@ def register_missing_partitions(spark: SparkSession, snapshot_dir: str) -> DataF
 
 def compact_partitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Compacts every partition of more than ten files; files before and after, and the rows."""
-    table = Sandbox(spark, snapshot_dir).restore_fragmented_table()
+    table = Sandbox(spark, snapshot_dir).restore_table(fragmented=True)
     before = materialize(partitions.partition_file_counts(table))
     compaction.compact_partitions(table)
     return side_by_side(
@@ -94,7 +94,7 @@ def compact_partitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def compact_worst_partitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Three runs with a budget of one partition each, and how many are still waiting after each."""
-    table = Sandbox(spark, snapshot_dir).restore_fragmented_table()
+    table = Sandbox(spark, snapshot_dir).restore_table(fragmented=True)
     runs = []
     for run_no in (1, 2, 3):
         done = compaction.compact_partitions(table, max_partitions=1)
@@ -115,7 +115,7 @@ def compact_worst_partitions(spark: SparkSession, snapshot_dir: str) -> DataFram
 
 def maintain_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The periodic upkeep: compacts, then stores the column statistics and reads them back."""
-    table = Sandbox(spark, snapshot_dir).restore_fragmented_table()
+    table = Sandbox(spark, snapshot_dir).restore_table(fragmented=True)
     stored = lake.maintain_table(table)
     n_files = partitions.partition_file_counts(table).selectExpr("coalesce(sum(n_files), 0)").scalar()
     return stored.select("column_name", n_files.alias("n_files"), *stored.columns[1:])
@@ -179,3 +179,8 @@ def refresh_monthly_summary(spark: SparkSession, snapshot_dir: str) -> DataFrame
         "* EXCEPT (country_code, year, month, revision)",
         f"revision = {revision} AS refreshed",
     )
+
+
+def _partly_registered_table(spark: SparkSession, snapshot_dir: str) -> catalog.Table:
+    sandbox = Sandbox(spark, snapshot_dir)
+    return sandbox.restore_table(registered=sandbox.snapshot.catalog_partitions())

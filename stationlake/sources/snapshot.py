@@ -8,18 +8,19 @@ writes gets a sandbox, where the parts it needs are restored as real files, topi
 
 import math
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.functions.partitions import as_partition_value
-from stationlake.operators.frames import join_on_keys
+from stationlake.functions.partitions import as_partition_value, label_of, partition_label
+from stationlake.operators.frames import local_frame
 from stationlake.schema import BATCH_COLUMN, MESSAGE_SCHEMA, PARTITION_KEYS, TABLE_SCHEMA
 from stationlake.session import cores
 from stationlake.sources import transfer
 from stationlake.sources.files import archived_lines
-from stationlake.sources.scratch import materialize, scratch_path
+from stationlake.sources.scratch import scratch_path
 from stationlake.sources.storage import Folder, escape_glob
 from stationlake.sources.topic import FolderTopic, Start, read_messages
 from stationlake.streaming.runner import Run
@@ -30,8 +31,8 @@ from stationlake.table.catalog import (
     create_table,
     save_table,
 )
-from stationlake.table.partitions import register_partitions
-from stationlake.table.writes import append_partitioned, insert_rows
+from stationlake.table.partitions import partition_folder, register_partitions, rows_per_partition
+from stationlake.table.writes import files_needed
 
 _LINES_PER_CHUNK = 1 << 12
 _MAX_SEGMENT_MESSAGES = 1_000_000
@@ -115,40 +116,38 @@ class Sandbox:
     def empty_table(self) -> Table:
         return create_table(self.database)
 
-    def restore_table(self, schema: StructType = TABLE_SCHEMA) -> Table:
-        """The observation table with all of its rows, in as few files as they need."""
-        table = create_table(self.database, schema=schema)
-        insert_rows(table, self.snapshot.table_rows())
-        return table
-
-    def restore_fragmented_table(self, registered: DataFrame | None = None) -> Table:
-        """The table as its appends left it: one file per partition and batch.
+    def restore_table(
+        self,
+        schema: StructType = TABLE_SCHEMA,
+        fragmented: bool = False,
+        registered: DataFrame | None = None,
+    ) -> Table:
+        """The observation table with all of its rows, in as few files as they need.
 
-        The catalog lists the partitions in `registered`, by default all.
+        If `fragmented`, it has one file per partition and batch, as its appends left it. The
+        catalog lists the partitions in `registered`, by default all that have rows.
         """
-        table, rows = self.empty_table(), self.snapshot.table_rows()
-        file_keys = (*PARTITION_KEYS, BATCH_COLUMN)
-        in_partition = Window.partitionBy(*PARTITION_KEYS).orderBy(BATCH_COLUMN)
-        files = materialize(
-            rows.select(*file_keys).distinct().withColumn("place", F.row_number().over(in_partition))
+        table, rows = create_table(self.database, schema=schema), self.snapshot.table_rows()
+        needed = files_needed(rows_per_partition(rows, PARTITION_KEYS))
+        # One row per partition, and these were just held in memory.
+        folders = local_frame(
+            self.spark,
+            ((label_of(key), partition_folder(table, key), n) for key, n in needed.items()),
+            "label string, folder string, n_files bigint",
         )
-        places = files.groupBy(*PARTITION_KEYS).agg(F.max("place")).collect()
-        # Consecutive task numbers put each batch of a partition into a task, and so a file, apart.
-        tasks = max(cores(self.spark), *(row[-1] for row in places), 1)
-        task = F.pmod(F.hash(*PARTITION_KEYS).cast("bigint") + F.col("place"), F.lit(tasks))
-        spread = join_on_keys(rows, files, file_keys, "inner").repartitionById(tasks, task.cast("int"))
-        append_partitioned(spread.select(*table.schema.names), table.location)
-        listed = places if registered is None else registered.collect()
-        register_partitions(table, (row[: len(PARTITION_KEYS)] for row in listed))
-        return table
-
-    def restore_unregistered_table(self) -> Table:
-        """The table with all rows in storage, but only the snapshot's partitions in the catalog."""
-        table = self.empty_table()
-        rows = self.snapshot.table_rows().select(*table.schema.names)
-        with_wide_writes = rows.repartition(cores(self.spark), *PARTITION_KEYS)
-        append_partitioned(with_wide_writes, table.location)
-        register_partitions(table, map(tuple, self.snapshot.catalog_partitions().collect()))
+        file_no = BATCH_COLUMN if fragmented else "pmod(xxhash64(spark_partition_id()), n_files)"
+        files = (
+            rows.withColumn("label", partition_label(PARTITION_KEYS))
+            .join(F.broadcast(folders), "label")
+            .selectExpr(
+                f"concat(folder, '/restored-', {file_no}, '.snappy.parquet') AS file_name",
+                *(column for column in schema.names if column not in PARTITION_KEYS),
+            )
+            .repartition(max(cores(self.spark), sum(needed.values()) - len(needed)), "file_name")
+            .sortWithinPartitions("file_name")
+        )
+        _run(files, transfer.write_parquet_files(transfer.arrow_folder(self.spark, table.location)))
+        register_partitions(table, needed if registered is None else map(tuple, registered.collect()))
         return table
 
     def restore_files(self, name: str = "raw", raw_lines: DataFrame | None = None) -> str:
@@ -196,6 +195,9 @@ def write_files(raw_lines: DataFrame, folder: str) -> None:
     chunks = lines.agg(F.expr(f"binary({text}) AS data")).join(starts, ["file_name", "chunk"])
     if not transfer.is_mounted(target):
         chunks = chunks.repartition("file_name")
-    chunks.select("file_name", "start", "data").sortWithinPartitions("file_name", "start").mapInArrow(
-        transfer.write_chunks(target), "file_name string"
-    ).write.format("noop").mode("append").save()
+    in_order = chunks.select("file_name", "start", "data").sortWithinPartitions("file_name", "start")
+    _run(in_order, transfer.write_chunks(target))
+
+
+def _run(rows: DataFrame, write: Callable) -> None:
+    rows.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Writer options for mounted (`file:`) storage, without effect elsewhere. Parquet has its own
 # checksums, and Hadoop's extra `.crc` beside each file makes many small writes a third slower.
@@ -50,8 +50,8 @@ class Folder:
         """The files at any depth under `name` that Spark would read, relative to `name`."""
         reader = self.spark.read.option("recursiveFileLookup", "true")
         marker = (self / name).split(":", 1)[1].lstrip("/") + "/"
-        found = reader.text(escape_glob(self / name)).inputFiles()
-        return [unquote(uri).split(marker, 1)[1] for uri in found]
+        found = input_files(reader.text(escape_glob(self / name)))
+        return [path.split(marker, 1)[1] for path in found]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -108,6 +108,13 @@ class OwnFolder(Folder):
         self._fs.delete(self._at(""), True)
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """The decoded paths of `scan.inputFiles()`, fetched in one call instead of two per file."""
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    uris = strings.join("\n", scan._jdf.inputFiles())
+    return [unquote(uri) for uri in uris.split("\n") if uri]
+
+
 def escape_glob(path: str) -> str:
     """Makes Spark's readers take the path literally."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)

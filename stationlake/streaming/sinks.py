@@ -42,7 +42,7 @@ class TableSink:
         finish_interrupted_rewrite(table)
         with cached(conform(table, batch)) as rows:
             row_counts = rows_per_partition(rows, keys)
-            shaped = shape_batch(rows, files_needed(row_counts, self._max_files), keys)
+            shaped = shape_batch(rows, row_counts, files_needed(row_counts, self._max_files), keys)
             self._appender.append(token, lambda path: append_partitioned(shaped, path, keys))
         register_partitions(table, row_counts)
 

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from stationlake.operators.frames import local_frame
 from stationlake.schema import BATCH_COLUMN, DATA_COLUMNS, PARTITION_KEYS, TABLE_SCHEMA
 from stationlake.session import cores, session_options
-from stationlake.sources.storage import Folder, escape_glob
+from stationlake.sources.storage import Folder, escape_glob, input_files
 
 DEFAULT_DATABASE = "weather"
 DEFAULT_TABLE = "weather_data"
@@ -72,7 +73,7 @@ def create_database(spark: SparkSession, location: str, name: str = DEFAULT_DATA
 def database_location(spark: SparkSession, name: str) -> str:
     """The folder in which the catalog keeps the database's managed tables."""
     facts = dict(spark.sql(f"DESCRIBE DATABASE {qualified_name(name)}").collect())
-    return facts["Location"]
+    return unquote(facts["Location"])
 
 
 def create_table(
@@ -111,7 +112,7 @@ def open_table(
         raise LookupError(f"The catalog lists no database {database}")
     if not spark.catalog.tableExists(full_name):
         raise LookupError(f"The catalog lists no table {full_name}")
-    facts = json.loads(spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").collect()[0][0])
+    facts = describe_table(spark, full_name)
     return Table(
         spark,
         database,
@@ -123,6 +124,10 @@ def open_table(
     )
 
 
+def describe_table(spark: SparkSession, full_name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").collect()[0][0])
+
+
 def verify_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     """The columns that the catalog lists for the table; fails if it lists no such table."""
     table = open_table(spark, database, name)
@@ -156,7 +161,7 @@ def scan_whole_table(table: Table) -> DataFrame:
     rows = scan_table(table)
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(table.spark)}
     with session_options(table.spark, listing_tasks):
-        rows.inputFiles()
+        input_files(rows)
     return rows
 
 
@@ -165,8 +170,7 @@ def scan_storage(table: Table) -> DataFrame:
 
     Anything that overwrites partitions must start from these, or it would erase rows it never saw.
     """
-    rows = table.spark.read.schema(table.schema).parquet(escape_glob(table.location))
-    return rows.select(*table.schema.names)
+    return table.spark.read.schema(table.schema).parquet(escape_glob(table.location))
 
 
 def filter_partition(

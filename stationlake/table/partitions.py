@@ -4,6 +4,7 @@ Partition keys are the only thing collected here. Their number is bounded by the
 countries, not by the rows, and the catalog holds each of them anyway.
 """
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
@@ -19,6 +20,8 @@ from stationlake.sources.storage import escape_glob
 from stationlake.table.catalog import Table, scan_storage, scan_table, scan_whole_table
 
 _SPECS_PER_STATEMENT = 1000
+# The characters that Spark and Hive write as %XX in a partition's folder name.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -56,6 +59,17 @@ def partition_in(table: Table, path: str) -> Partition:
     return tuple(typed(key) for key in table.partition_keys)
 
 
+def partition_folder(table: Table, partition: Partition) -> str:
+    """The relative folder in which Spark keeps the partition; the reverse of `partition_in`."""
+
+    def spelled(value) -> str:
+        if value is None:
+            return NULL_PARTITION
+        return _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
+
+    return "/".join(f"{key}={spelled(v)}" for key, v in zip(table.partition_keys, partition))
+
+
 def as_frame(table: Table, partitions: Iterable[Partition]) -> DataFrame:
     return local_frame(table.spark, partitions, table.key_schema)
 
@@ -67,10 +81,7 @@ def partition_file_counts(table: Table) -> DataFrame:
     """
     schema = StructType([*StructType.fromDDL(_FILE_SCHEMA), *table.key_schema])
     files = table.spark.read.format("binaryFile").schema(schema)
-    found = files.load(escape_glob(table.location))
-    if not found.inputFiles():
-        found = as_frame(table, []).withColumn("length", F.expr("0L"))
-    return found.groupBy(*table.partition_keys).agg(
+    return files.load(escape_glob(table.location)).groupBy(*table.partition_keys).agg(
         F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
     )
 
@@ -118,8 +129,14 @@ def empty_partitions(table: Table, partitions: Iterable[Partition]) -> None:
     """Overwrites each partition with no rows."""
     data_columns = [name for name in table.schema.names if name not in table.partition_keys]
     nothing = f"SELECT {', '.join(f'NULL AS {name}' for name in data_columns)} WHERE false"
-    with session_options(table.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        for specs, args in _specs(table, partitions, per_statement=1):
+    # An insert can address a null number only by its folder name, which takes the lenient casts.
+    by_folder_name = (tuple(NULL_PARTITION if v is None else v for v in key) for key in partitions)
+    lenient = {
+        "spark.sql.storeAssignmentPolicy": "LEGACY",
+        "spark.sql.legacy.skipTypeValidationOnAlterPartition": "true",
+    }
+    with session_options(table.spark, lenient):
+        for specs, args in _specs(table, by_folder_name, per_statement=1):
             table.spark.sql(f"INSERT OVERWRITE {table.name} {specs[0]} {nothing}", args)
 
 

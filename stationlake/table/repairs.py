@@ -16,6 +16,7 @@ from stationlake.schema import (
 )
 from stationlake.sources.appends import OnceAppender
 from stationlake.sources.scratch import materialize
+from stationlake.sources.storage import input_files
 from stationlake.table.catalog import Table
 from stationlake.table.partitions import rows_per_partition
 from stationlake.table.rewrite import Rewrite
@@ -62,7 +63,7 @@ def purge_unusable_rows(table: Table, archive: str) -> None:
     rewrite = Rewrite(table)
     losing = rows_per_partition(rewrite.stored.filter(~has_station_day()), PARTITION_KEYS)
     rows = rewrite.rows_of(losing)
-    state = hashlib.sha256("\n".join(sorted(rewrite.stored.inputFiles())).encode()).hexdigest()
+    state = hashlib.sha256("\n".join(sorted(input_files(rewrite.stored))).encode()).hexdigest()
     OnceAppender(table.spark, archive).append(state, rows.filter(~has_station_day()).write.parquet)
     rewrite.replace(rows.filter(has_station_day()), losing)
 

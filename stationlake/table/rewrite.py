@@ -13,13 +13,12 @@ import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from stationlake.functions.partitions import Partition, in_partitions
 from stationlake.operators.frames import join_on_keys
-from stationlake.sources.storage import Folder, escape_glob
+from stationlake.sources.storage import Folder, escape_glob, input_files
 from stationlake.table.catalog import Table, database_location, qualified_name, scan_storage
 from stationlake.table.partitions import (
     drop_partitions,
@@ -70,7 +69,7 @@ class StagedCopy:
         filled = {key: step["rows"] for key, step in plan.items() if step["rows"]}
 
         files = {key: plan[key]["files"] for key in filled}
-        overwrite_partitions(table, shape_batch(self.rows(), files, keys))
+        overwrite_partitions(table, shape_batch(self.rows(), filled, files, keys))
         register_partitions(table, filled)
         if emptied := [key for key in plan if key not in filled]:
             drop_partitions(table, emptied)
@@ -144,8 +143,8 @@ class Rewrite:
         return staged
 
     def _require_unchanged(self, partitions: Collection[Partition]) -> None:
-        changed = set(scan_storage(self.table).inputFiles()) ^ set(self.stored.inputFiles())
-        if any(partition_in(self.table, unquote(uri)) in partitions for uri in changed):
+        changed = set(input_files(scan_storage(self.table))) ^ set(input_files(self.stored))
+        if any(partition_in(self.table, path) in partitions for path in changed):
             raise RewriteError(f"Another job wrote to {self.table.name} during the rewrite")
 
 

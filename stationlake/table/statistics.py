@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,66 +11,70 @@ from pyspark.sql.types import DateType, NumericType
 from stationlake.functions.measures import finite
 from stationlake.operators.frames import local_frame
 from stationlake.schema import NUMBER_COLUMNS, PARTITION_KEYS
-from stationlake.table.catalog import Table, scan_whole_table
+from stationlake.session import session_options
+from stationlake.table.catalog import Table, describe_table, scan_whole_table
 
-_PROPERTY = "stationlake.statistics."
+# Standard error of the distinct counts; Spark's default of 5% too often misses by a seventh.
+DISTINCT_COUNT_ERROR = 0.03
+
+_FINITE_BOUNDS = "stationlake.finite_bounds"
 _STATISTICS_SCHEMA = (
     "column_name string, n_rows bigint, n_nulls bigint, n_distinct bigint, "
     "min_number double, max_number double, min_date date, max_date date"
 )
-# Sketches of 2^12 buckets estimate distinct counts with a standard error of 1.6%.
-_SKETCH_BITS = 12
 
 
 def analyze_table(table: Table) -> DataFrame:
-    """Collects column statistics, stores them with the table and returns them as stored.
+    """Collects column statistics, stores them in the catalog and returns them as stored.
 
-    ANALYZE feeds the planner, but a single NaN or infinity spoils its bounds. The finite bounds,
-    with closer distinct counts, are kept beside it as table properties.
+    One NaN or infinity spoils the bounds that ANALYZE finds. Only such columns are read again, and
+    their finite bounds are kept in a table property.
     """
-    rows = scan_whole_table(table)
-    profile = json.loads(_profile(rows).select(F.to_json(F.struct("*"))).collect()[0][0])
-    assignments = ", ".join(f"'{_PROPERTY}{column}' = :{column}" for column in profile)
-    table.spark.sql(f"ANALYZE TABLE {table.name} COMPUTE STATISTICS FOR ALL COLUMNS")
-    table.spark.sql(
-        f"ALTER TABLE {table.name} SET TBLPROPERTIES ({assignments})",
-        {column: json.dumps(facts) for column, facts in profile.items()},
-    )
+    spark, rows = table.spark, scan_whole_table(table)
+    with session_options(spark, {"spark.sql.statistics.ndv.maxError": DISTINCT_COUNT_ERROR}):
+        spark.sql(f"ANALYZE TABLE {table.name} COMPUTE STATISTICS FOR ALL COLUMNS")
+
+    spoiled = [
+        field.name
+        for field in table.schema
+        if isinstance(field.dataType, NumericType)
+        and not all(math.isfinite(float(bound or 0)) for bound in _analyzed(table, field.name)[2:])
+    ]
+    bounds = (F.array(F.min(finite(name)), F.max(finite(name))).alias(name) for name in spoiled)
+    found = rows.agg(*bounds).collect()[0].asDict() if spoiled else {}
+    statement = f"ALTER TABLE {table.name} SET TBLPROPERTIES ('{_FINITE_BOUNDS}' = :bounds)"
+    spark.sql(statement, {"bounds": json.dumps(found)})
     return stored_statistics(table)
 
 
 def stored_statistics(table: Table) -> DataFrame:
-    """One row per column from the catalog; fails unless complete statistics are stored there."""
-    described = table.spark.sql(f"DESCRIBE EXTENDED {table.name} AS JSON").collect()[0][0]
-    facts = json.loads(described)
-    properties, n_rows = facts.get("table_properties", {}), facts.get("statistics", {}).get("num_rows")
-
-    def row_of(column: str) -> tuple:
-        stored = json.loads(properties.get(_PROPERTY + column, "{}"))
-        if n_rows is None or stored.get("n_rows") != n_rows:
-            raise RuntimeError(f"No current statistics are stored for {column} of {table.name}")
-        numbers = (stored.get(bound) for bound in ("min_number", "max_number"))
-        dates = (stored.get(bound) for bound in ("min_date", "max_date"))
-        return (
-            column,
-            n_rows,
-            stored["n_nulls"],
-            stored["n_distinct"],
-            *numbers,
-            *(date and datetime.date.fromisoformat(date) for date in dates),
-        )
+    """One row per column, with finite bounds; fails unless the catalog holds them all."""
+    facts = describe_table(table.spark, table.name)
+    n_rows = facts.get("statistics", {}).get("num_rows")
+    finite_bounds = facts.get("table_properties", {}).get(_FINITE_BOUNDS)
+    if n_rows is None or finite_bounds is None:
+        raise RuntimeError(f"No current statistics are stored for {table.name}")
+
+    def row_of(field) -> tuple:
+        n_nulls, n_distinct, *bounds = _analyzed(table, field.name)
+        numbers = dates = [None, None]
+        if isinstance(field.dataType, NumericType):
+            numbers = json.loads(finite_bounds).get(field.name, [b and float(b) for b in bounds])
+        elif isinstance(field.dataType, DateType):
+            dates = [bound and datetime.date.fromisoformat(bound) for bound in bounds]
+        return field.name, n_rows, n_nulls, n_distinct, *numbers, *dates
 
-    return local_frame(table.spark, map(row_of, table.schema.names), _STATISTICS_SCHEMA)
+    return local_frame(table.spark, map(row_of, table.schema), _STATISTICS_SCHEMA)
 
 
 def partition_statistics(observations: DataFrame) -> DataFrame:
     """Per partition and numeric column: rows, zeros, non-finite values and finite bounds."""
     per_column = (
         F.struct(
-            F.lit(column).alias("column_name"),
+            F.expr(f"'{column}' AS column_name"),
             F.expr("count(*) AS n_rows"),
             F.expr(f"count_if({column} = 0) AS n_zero"),
-            (F.count(column) - F.count(finite(column))).alias("n_nonfinite"),
+            F.expr(f"count_if(abs({column}) >= double('Infinity')) AS n_nonfinite"),
             F.min(finite(column)).alias("min_value"),
             F.max(finite(column)).alias("max_value"),
         )
@@ -82,21 +87,10 @@ def partition_statistics(observations: DataFrame) -> DataFrame:
     )
 
 
-def _profile(rows: DataFrame) -> DataFrame:
-    """One row with a struct of facts per column."""
-    profiles = []
-    for field in rows.schema:
-        name = field.name
-        sketch = f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS})"
-        facts = [
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"count_if({name} IS NULL) AS n_nulls"),
-            F.expr(f"hll_sketch_estimate({sketch}) AS n_distinct"),
-        ]
-        if isinstance(field.dataType, NumericType):
-            number = finite(f"double({name})")
-            facts += [F.min(number).alias("min_number"), F.max(number).alias("max_number")]
-        elif isinstance(field.dataType, DateType):
-            facts += [F.min(name).alias("min_date"), F.max(name).alias("max_date")]
-        profiles.append(F.struct(*facts).alias(name))
-    return rows.agg(*profiles)
+def _analyzed(table: Table, column: str) -> tuple[int, int, str | None, str | None]:
+    """The nulls, distinct values, minimum and maximum that ANALYZE stored for the column."""
+    described = table.spark.sql(f"DESCRIBE EXTENDED {table.name} `{column}`").collect()
+    facts = {name: value for name, value in described if value != "NULL"}
+    if "num_nulls" not in facts:
+        raise RuntimeError(f"No statistics are stored for {column} of {table.name}")
+    return int(facts["num_nulls"]), int(facts["distinct_count"]), facts.get("min"), facts.get("max")

@@ -17,6 +17,7 @@ from stationlake.table.catalog import Table
 ROWS_PER_FILE = 5_000_000
 ROW_GROUP_BYTES = 32 << 20
 
+_SMALL_WRITE_ROWS = 1_000_000
 _FILE_OPTIONS = {"parquet.block.size": ROW_GROUP_BYTES, **NO_CHECKSUM_FILES}
 
 
@@ -33,18 +34,23 @@ def files_needed(row_counts: Mapping[Partition, int], at_most: float = math.inf)
 
 
 def shape_batch(
-    rows: DataFrame, files: Mapping[Partition, int], keys: Sequence[str] = PARTITION_KEYS
+    rows: DataFrame,
+    row_counts: Mapping[Partition, int],
+    files: Mapping[Partition, int],
+    keys: Sequence[str] = PARTITION_KEYS,
 ) -> DataFrame:
     """Spreads rows over tasks so that a write gives each partition at most its number of `files`.
 
     An ordinary partition goes to one task and becomes one file; only large ones are salted. The
     salt is no random number, so a retried task sends each row where it went before.
     """
-    spark = rows.sparkSession
+    spark, n_rows = rows.sparkSession, sum(row_counts.values())
+    tasks = max(1, min(sum(files.values()), max(cores(spark), 2 * n_rows // ROWS_PER_FILE)))
     split = [(label_of(partition), n) for partition, n in files.items() if n > 1]
-    tasks = max(1, min(len(files), cores(spark)) + 2 * sum(n for _, n in split))
     if not split:
-        return rows.repartition(max(tasks, len(files) // 256), *keys)
+        # In a small write, making folders is the work; a task that owns a year makes it once.
+        is_small = len(keys) > 1 and n_rows < _SMALL_WRITE_ROWS and len(files) > 32 * tasks
+        return rows.repartition(tasks, *(keys[:-1] if is_small else keys))
     # One row per split partition, and these were just held in memory.
     shares = F.broadcast(local_frame(spark, split, "_label string, _files bigint"))
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.coalesce("_files", F.lit(1)))
