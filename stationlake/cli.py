@@ -20,7 +20,7 @@ from stationlake.sources.files import count_from_one, scan_delimited
 from stationlake.sources.landing import land_new_files
 from stationlake.sources.scratch import scratch_scope
 from stationlake.sources.topic import MESSAGES_PER_BATCH, Topic, open_topic, read_messages
-from stationlake.streaming import from_files, live_tables, to_table
+from stationlake.streaming import from_files, live_tables, revisions, sessions, to_table
 from stationlake.streaming.runner import TRIGGER_SECONDS, Run
 from stationlake.table import catalog, compaction, partitions, repairs
 
@@ -31,8 +31,8 @@ _LIVE_TABLES = {
     "monthly_summary": live_tables.stream_monthly_summary,
     "intake_windows": live_tables.stream_intake_windows,
     "latest_per_station": live_tables.stream_latest_per_station,
-    "station_sessions": live_tables.stream_station_sessions,
-    "revision_history": live_tables.stream_revision_history,
+    "station_sessions": sessions.stream_station_sessions,
+    "revision_history": revisions.stream_revision_history,
 }
 
 # Every option once: its flag or positional name, and how argparse reads it.
@@ -146,9 +146,9 @@ def _publish(job: Job) -> Result:
 @command("quarantine", "folder", "--files")
 def _quarantine(job: Job) -> Result:
     """Keep the lines that a load would not publish, and report on each file."""
-    with scan_delimited(job.spark, job.lake.raw_zone, job.args.files) as lines:
-        files = check_files(count_from_one(lines))
-        publish.quarantine_rejects(files, job.args.folder)
+    lines = scan_delimited(job.spark, job.lake.raw_zone, job.args.files)
+    files = check_files(count_from_one(lines))
+    publish.quarantine_rejects(files, job.args.folder)
     return files.report()
 
 

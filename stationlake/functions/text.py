@@ -53,5 +53,6 @@ def lenient_date(text: Column) -> Column:
 
 
 def _checked_double(number: Column) -> Column:
-    # Of all that the pattern lets through, only a signed NaN defeats the cast.
-    return F.coalesce(F.replace(strip(number), F.lit("_")).try_cast("double"), F.lit(float("nan")))
+    # Few numbers need cleaning, and of those only a signed NaN still defeats the cast.
+    cleaned = F.replace(strip(number), F.lit("_"))
+    return F.coalesce(number.try_cast("double"), cleaned.try_cast("double"), F.lit(float("nan")))

@@ -11,8 +11,9 @@ from stationlake.schema import FIELD_COLUMNS, FIELDS, TEXT_FIELDS
 
 # The spellings of NaN and the infinities that count as numbers even in quotes.
 _QUOTED_NUMBERS = "'NaN', 'Infinity', '-Infinity'"
-# Spark's parser also knows these spellings, which the message format does not.
-_FOREIGN_NUMBERS = ("INF", "+Infinity")
+# Spark's parser also knows spellings of infinity that the message format does not. The pattern
+# finds them outside quotes, where they break the payload.
+_MAY_HAVE_FOREIGN_NUMBER = "(contains(_text, 'INF') OR contains(_text, '+Infinity'))"
 _BARE_FOREIGN_NUMBER = r'\A(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|I(?!NF)|\+(?!I))*+[I+]'
 
 
@@ -24,8 +25,8 @@ def encode_json(fields: DataFrame) -> DataFrame:
 
 def to_fields(observations: DataFrame) -> DataFrame:
     """Table rows under their field names, ready to be sent again. Values are unchanged."""
-    renamed = observations.selectExpr(*(f"{col} AS {field}" for field, col in FIELD_COLUMNS.items()))
-    return renamed.withColumn("date", F.col("date").cast("string"))
+    renamed = (f"{column} AS {field}" for field, column in FIELD_COLUMNS.items())
+    return observations.selectExpr(*renamed).withColumn("date", F.col("date").cast("string"))
 
 
 def decode_payload(payload: Column) -> Column:
@@ -39,25 +40,19 @@ def decode_json(messages: DataFrame, number_type: str = "float") -> DataFrame:
     Nearly all payloads are parsed once, straight into their types. That parse can't tell a
     mistyped field from bad syntax, so the few it balks at are parsed again with open types.
     """
-    text = F.col("_text")
-    exact = ", ".join(
-        f"{_open_number(f'_open.message[0].{field}')} AS {field}"
-        if field not in TEXT_FIELDS
-        else f"_open.message[0].{field} AS {field}"
-        for field in FIELDS
-    )
+    fields = ", ".join(f"{_typed_field('open.message[0]', field)} AS {field}" for field in FIELDS)
+    # As a generator's output, the message is parsed once and later filters can't repeat that.
     message = f"""
-        CASE WHEN _is_plain THEN _typed.message[0]
-             WHEN {_is_one_object('_open')} THEN struct({exact}) END"""
+        explode(if({_is_one_object("_typed")} AND NOT {_MAY_HAVE_FOREIGN_NUMBER},
+                   _typed.message,
+                   transform(array({_parse_open(_fields_type("variant"))}),
+                             open -> if({_is_one_object("open")}, struct({fields}), NULL))))"""
     return (
         messages.withColumn("_text", decode_payload(F.col("payload")))
-        .withColumn("_typed", _parse(text, _fields_type("double")))
-        .withColumn("_is_plain", F.expr(_is_one_object("_typed")) & ~_may_be_foreign(text))
-        .withColumn("_open", F.when(~F.col("_is_plain"), _parse_open(text, _fields_type("variant"))))
-        # As a generator's output, the message is parsed once and later filters can't repeat that.
-        .withColumn("message", F.expr(f"explode(array({message}))"))
+        .withColumn("_typed", F.expr(_parse(_fields_type("double"))))
+        .withColumn("message", F.expr(message))
         .withColumn("message", F.col("message").cast(_fields_type(number_type)))
-        .drop("_text", "_typed", "_is_plain", "_open")
+        .drop("_text", "_typed")
     )
 
 
@@ -73,17 +68,18 @@ def decode_messages(messages: DataFrame, number_type: str = "float") -> DataFram
 
 def top_level_entries(messages: DataFrame) -> DataFrame:
     """One row per message and top-level key: `field_name` and the `json_type` of its value."""
-    parsed = _parse_open(decode_payload(F.col("payload")), "map<string, variant>")
     last_of_each_key = """
-        if(size(array_distinct(_keys)) = size(_keys), _entries,
-           filter(_entries, (entry, i) -> !array_contains(slice(_keys, i + 2, size(_keys)), entry.key)))"""
+        if(size(array_distinct(_keys)) = size(_keys),
+           _entries,
+           filter(_entries, (e, i) -> !array_contains(slice(_keys, i + 2, size(_keys)), e.key)))"""
     json_type = """
         CASE substring_index(schema_of_variant(_value), '<', 1)
             WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
             WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
     others = messages.columns
     return (
-        messages.select(*others, F.explode(F.array(parsed)).alias("_open"))
+        messages.withColumn("_text", decode_payload(F.col("payload")))
+        .selectExpr(*others, f"explode(array({_parse_open('map<string, variant>')})) AS _open")
         .filter(_is_one_object("_open"))
         .selectExpr(
             *others,
@@ -100,32 +96,31 @@ def _fields_type(number_type: str) -> str:
     return f"struct<{', '.join(types)}>"
 
 
-def _parse(text: Column, message_type: str) -> Column:
-    """Parses the text inside an envelope, since `from_json` overlooks what follows an object."""
-    return F.from_json(
-        F.concat(F.lit('{"message":['), text, F.lit('],"is_complete":true}')),
-        f"message array<{message_type}>, is_complete boolean, error string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"},
-    )
+def _parse(message_type: str) -> str:
+    """Parses `_text` inside an envelope, since `from_json` overlooks what follows an object."""
+    return f"""
+        from_json(concat('{{"message":[', _text, '],"is_complete":true}}'),
+                  'message array<{message_type}>, is_complete boolean, error string',
+                  map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'error'))"""
 
 
-def _parse_open(text: Column, message_type: str) -> Column:
-    is_foreign = _may_be_foreign(text) & text.rlike(_BARE_FOREIGN_NUMBER)
-    return F.when(~is_foreign, _parse(text, message_type))
+def _parse_open(message_type: str) -> str:
+    is_foreign = f"{_MAY_HAVE_FOREIGN_NUMBER} AND _text RLIKE r'{_BARE_FOREIGN_NUMBER}'"
+    return f"if({is_foreign}, NULL, {_parse(message_type)})"
 
 
 def _is_one_object(parsed: str) -> str:
     return (
-        f"coalesce({parsed}.error IS NULL AND {parsed}.is_complete "
-        f"AND size({parsed}.message) = 1 AND get({parsed}.message, 0) IS NOT NULL, false)"
+        f"({parsed}.error IS NULL AND {parsed}.is_complete "
+        f"AND size({parsed}.message) = 1 AND get({parsed}.message, 0) IS NOT NULL)"
     )
 
 
-def _may_be_foreign(text: Column) -> Column:
-    return text.contains(_FOREIGN_NUMBERS[0]) | text.contains(_FOREIGN_NUMBERS[1])
-
-
-def _open_number(value: str) -> str:
+def _typed_field(message: str, field: str) -> str:
+    """The field of an openly typed message; a number field that holds no number is null."""
+    value = f"{message}.{field}"
+    if field in TEXT_FIELDS:
+        return value
     return (
         f"CASE WHEN schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN') "
         f"OR string({value}) IN ({_QUOTED_NUMBERS}) THEN try_cast({value} AS double) END"

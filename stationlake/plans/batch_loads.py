@@ -18,7 +18,7 @@ from stationlake.sources.files import scan_delimited
 from stationlake.sources.landing import listed_for_years
 from stationlake.sources.scratch import materialize
 from stationlake.table.catalog import Table, scan_storage
-from stationlake.table.repairs import not_yet_stored
+from stationlake.table.repairs import not_yet_stored, within_dates_of
 from stationlake.table.rewrite import Rewrite, append_rows, finish_interrupted_rewrite
 
 
@@ -33,8 +33,7 @@ def backfill_years(
     """Appends the files that `manifest` lists for the years, once each, deduplicating nothing."""
     # File names only: Spark holds one entry per file to plan the scan in any case.
     names = [row.file_name for row in listed_for_years(manifest, first_year, last_year).collect()]
-    with scan_delimited(table.spark, raw_zone, names) as lines:
-        append_rows(table, delivered_observations(lines))
+    append_rows(table, delivered_observations(scan_delimited(table.spark, raw_zone, names)))
 
 
 def reload_year(table: Table, raw_zone: str, year: int) -> dict[Partition, int]:
@@ -42,8 +41,8 @@ def reload_year(table: Table, raw_zone: str, year: int) -> dict[Partition, int]:
 
     Returns the rows now in each replaced partition.
     """
-    with scan_delimited(table.spark, raw_zone) as lines:
-        return Rewrite(table).replace(delivered_observations(lines).filter(F.col("year") == year))
+    delivered = delivered_observations(scan_delimited(table.spark, raw_zone))
+    return Rewrite(table).replace(delivered.filter(F.col("year") == year))
 
 
 def load_missing_observations(table: Table, raw_zone: str) -> DataFrame:
@@ -54,15 +53,16 @@ def load_missing_observations(table: Table, raw_zone: str) -> DataFrame:
     finish_interrupted_rewrite(table)
     origin = ("file_name", "line_no")
     values = [column for column in TABLE_COLUMNS if column not in STATION_DAY]
-    with scan_delimited(table.spark, raw_zone) as lines:
-        candidates = materialize(
-            delivered_observations(lines, origin)
-            .filter(has_station_day())
-            .groupBy(*STATION_DAY)
-            .agg(F.max(F.struct(*origin, *values)).alias("last"))
-            .select(*STATION_DAY, *(f"last.{column}" for column in values))
-        )
-    missing = materialize(not_yet_stored(candidates, scan_storage(table), STATION_DAY))
+    candidates = materialize(
+        delivered_observations(scan_delimited(table.spark, raw_zone), origin)
+        .filter(has_station_day())
+        .groupBy(*STATION_DAY)
+        .agg(F.max(F.struct(*origin, *values)).alias("last"))
+        .select(*STATION_DAY, *(f"last.{column}" for column in values)),
+        table.spark,
+    )
+    stored = within_dates_of(scan_storage(table), candidates)
+    missing = materialize(not_yet_stored(candidates, stored, STATION_DAY))
     append_rows(table, missing)
     return missing
 

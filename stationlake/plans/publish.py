@@ -24,9 +24,8 @@ def publish_files(
 
     Returns the report of refused files, aborted files and skipped lines.
     """
-    with scan_delimited(spark, folder, names) as lines:
-        files = check_files(lines)
-        publish_messages(encode_json(parse_observations(files.records())), topic)
+    files = check_files(scan_delimited(spark, folder, names))
+    publish_messages(encode_json(parse_observations(files.records())), topic)
     return files.report()
 
 
@@ -41,10 +40,9 @@ def resume_publishing(
 
     Progress is saved only after the messages are out, so a stop may repeat records but loses none.
     """
-    with scan_delimited(spark, folder, names) as lines:
-        files = check_files(lines)
-        remaining = files.records_after(materialize(load_progress(spark, progress)))
-        publish_messages(encode_json(parse_observations(remaining)), topic)
+    files = check_files(scan_delimited(spark, folder, names))
+    remaining = files.records_after(materialize(load_progress(spark, progress)))
+    publish_messages(encode_json(parse_observations(remaining)), topic)
     report = files.report()
     save_progress(report.selectExpr("file_name", "n_valid AS record_count"), progress)
     return report

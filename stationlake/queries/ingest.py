@@ -50,19 +50,15 @@ def quarantine_rejected_lines(spark: SparkSession, snapshot_dir: str) -> DataFra
 
 def scan_delimited_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Reads real files in parallel splits and gives each line's number, kind and cells."""
-    sandbox = Sandbox(spark, snapshot_dir)
-    with files.scan_delimited(spark, sandbox.restore_files()) as lines:
-        cells = F.transform(split_cells(F.col("line")), strip)
-        return sandbox.save(
-            "lines",
-            files.count_from_one(lines).select(
-                "file_name",
-                "line_no",
-                validation.line_kind().alias("kind"),
-                F.size(cells).alias("n_cells"),
-                F.array_join(cells, "\n").alias("cells"),
-            ),
-        )
+    lines = files.scan_delimited(spark, Sandbox(spark, snapshot_dir).restore_files())
+    cells = F.transform(split_cells(F.col("line")), strip)
+    return files.count_from_one(lines).select(
+        "file_name",
+        "line_no",
+        validation.line_kind().alias("kind"),
+        F.size(cells).alias("n_cells"),
+        F.array_join(cells, "\n").alias("cells"),
+    )
 
 
 def cut_at_invalid_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from stationlake.plans.publish import republish_table
 from stationlake.queries.readback import N_DISTINCT_ROWS, N_ROWS, N_STATIONS, per_partition, published
 from stationlake.schema import MESSAGE_ID, PARTITION_KEYS, UNKNOWN_COUNTRY
 from stationlake.sources.snapshot import Sandbox, Snapshot
-from stationlake.streaming import consumers, drills, live_tables, to_table
+from stationlake.streaming import consumers, drills, live_tables, revisions, sessions, to_table
 from stationlake.streaming.sinks import TableSink
 from stationlake.table import compaction, partitions
 from stationlake.table.catalog import scan_whole_table
@@ -118,12 +118,12 @@ def stream_latest_per_station(spark: SparkSession, snapshot_dir: str) -> DataFra
 
 def stream_station_sessions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each station's upload sessions, separated by more than five minutes of silence."""
-    return _drained(spark, snapshot_dir, live_tables.stream_station_sessions)
+    return _drained(spark, snapshot_dir, sessions.stream_station_sessions)
 
 
 def stream_corrections(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The change feed of measures that revise those sent earlier for the same station-day."""
-    return live_tables.corrections(_drained(spark, snapshot_dir, live_tables.stream_revision_history))
+    return revisions.corrections(_drained(spark, snapshot_dir, revisions.stream_revision_history))
 
 
 def normalize_messages(spark: SparkSession, snapshot_dir: str) -> DataFrame:

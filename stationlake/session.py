@@ -82,6 +82,21 @@ def session_options(spark: SparkSession, options: Mapping[str, object]) -> Itera
                 spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, options: Mapping[str, object]) -> SparkSession:
+    """A session like `spark` but for `options`, for a lazy plan that must keep them."""
+    other = spark.newSession()
+    other.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    inherited = dict(spark.conf.getAll.items() - other.conf.getAll.items())
+    for key, value in {**inherited, **options}.items():
+        other.conf.set(key, str(value))
+    return other
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def listing_options(spark: SparkSession) -> dict[str, object]:
+    """Lists many paths with a task per core; a task per path costs more than the listing."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)}

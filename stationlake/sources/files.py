@@ -5,19 +5,20 @@ Every reader here gives `file_name`, `line_no` (the order within the file; it ma
 in place: it is white space, and goes when the last cell is stripped.
 """
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.delimited import BYTE_ORDER_MARK
 from stationlake.operators.running import with_running
-from stationlake.session import cores, session_options
+from stationlake.session import cores, session_with
 from stationlake.sources.scratch import materialize
 from stationlake.sources.storage import escape_glob
 
-_MIN_TASKS = "spark.sql.files.minPartitionNum"
+# Opening a file takes about as long as parsing this much text. At Spark's default of 4 MiB, a crowd
+# of small files inflates the split size until all the large ones are read by one task.
+_OPEN_COST_BYTES = 32 << 10
 # Line numbers set aside per byte before a split, far more than the lines those bytes can hold.
 _NUMBERS_PER_BYTE = 1 << 10
 _ROW_IN_TASK = (1 << 33) - 1
@@ -25,20 +26,26 @@ _ROW_IN_TASK = (1 << 33) - 1
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
-@contextmanager
+def split_options(spark: SparkSession) -> dict[str, object]:
+    """Cuts a mix of large and small text files into tasks of even work."""
+    return {
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.files.minPartitionNum": 2 * cores(spark),
+    }
+
+
 def scan_delimited(
     spark: SparkSession, folder: str, names: Collection[str] | None = None
-) -> Iterator[DataFrame]:
-    """The lines of the files in `folder`, or of those in `names`, to be used inside the block.
+) -> DataFrame:
+    """The lines of the files in `folder`, or of those in `names`.
 
     Large files are read in parallel splits. Line numbers derive from these splits and must agree
-    between passes, so the block keeps the split size from following the number of live executors.
+    between passes, so the scan keeps its split size even if executors come and go.
     """
-    with session_options(spark, {_MIN_TASKS: spark.conf.get(_MIN_TASKS, None) or cores(spark)}):
-        text = spark.read.text(escape_glob(folder), lineSep="\n")
-        if names is not None:
-            text = text.filter(_is_named(names))
-        yield number_lines(_with_origin(text))
+    text = session_with(spark, split_options(spark)).read.text(escape_glob(folder), lineSep="\n")
+    if names is not None:
+        text = text.filter(_is_named(names))
+    return number_lines(_with_origin(text))
 
 
 def watch_delimited(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

@@ -8,19 +8,19 @@ writes gets a sandbox, where the parts it needs are restored as real files, topi
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.functions.partitions import as_partition_value, label_of, partition_label
-from stationlake.operators.frames import local_frame
+from stationlake.functions.partitions import Partition, as_partition_value
+from stationlake.operators.frames import join_on_keys
 from stationlake.schema import BATCH_COLUMN, MESSAGE_SCHEMA, PARTITION_KEYS, TABLE_SCHEMA
 from stationlake.session import cores
 from stationlake.sources import transfer
 from stationlake.sources.files import archived_lines
-from stationlake.sources.scratch import scratch_path
+from stationlake.sources.scratch import materialize, scratch_path
 from stationlake.sources.storage import Folder, escape_glob
 from stationlake.sources.topic import FolderTopic, Start, read_messages
 from stationlake.streaming.runner import Run
@@ -31,8 +31,14 @@ from stationlake.table.catalog import (
     create_table,
     save_table,
 )
-from stationlake.table.partitions import partition_folder, register_partitions, rows_per_partition
-from stationlake.table.writes import files_needed
+from stationlake.table.partitions import register_partitions, rows_per_partition
+from stationlake.table.writes import (
+    ROWS_PER_FILE,
+    append_partitioned,
+    conform,
+    files_needed,
+    shape_batch,
+)
 
 _LINES_PER_CHUNK = 1 << 12
 _MAX_SEGMENT_MESSAGES = 1_000_000
@@ -128,26 +134,14 @@ class Sandbox:
         catalog lists the partitions in `registered`, by default all that have rows.
         """
         table, rows = create_table(self.database, schema=schema), self.snapshot.table_rows()
-        needed = files_needed(rows_per_partition(rows, PARTITION_KEYS))
-        # One row per partition, and these were just held in memory.
-        folders = local_frame(
-            self.spark,
-            ((label_of(key), partition_folder(table, key), n) for key, n in needed.items()),
-            "label string, folder string, n_files bigint",
-        )
-        file_no = BATCH_COLUMN if fragmented else "pmod(xxhash64(spark_partition_id()), n_files)"
-        files = (
-            rows.withColumn("label", partition_label(PARTITION_KEYS))
-            .join(F.broadcast(folders), "label")
-            .selectExpr(
-                f"concat(folder, '/restored-', {file_no}, '.snappy.parquet') AS file_name",
-                *(column for column in schema.names if column not in PARTITION_KEYS),
-            )
-            .repartition(max(cores(self.spark), sum(needed.values()) - len(needed)), "file_name")
-            .sortWithinPartitions("file_name")
-        )
-        _run(files, transfer.write_parquet_files(transfer.arrow_folder(self.spark, table.location)))
-        register_partitions(table, needed if registered is None else map(tuple, registered.collect()))
+        row_counts = rows_per_partition(rows, PARTITION_KEYS)
+        if fragmented:
+            rows = _batches_apart(rows, row_counts)
+        else:
+            rows = shape_batch(conform(table, rows), row_counts, files_needed(row_counts))
+        append_partitioned(conform(table, rows), table.location)
+        listed = row_counts if registered is None else map(tuple, registered.collect())
+        register_partitions(table, listed)
         return table
 
     def restore_files(self, name: str = "raw", raw_lines: DataFrame | None = None) -> str:
@@ -156,14 +150,14 @@ class Sandbox:
         return self.path(name)
 
     def restore_stream(self, batches: int = 2, start: Start = "earliest") -> DataFrame:
-        """The topic as a stream, with an intake that takes about `batches` batches to drain."""
+        """The topic as a stream, with an intake that takes `batches` batches to drain."""
         messages = self.snapshot.messages()
-        intake = max(1, math.ceil(messages.count() / batches))
-        segment = min(math.ceil(intake / cores(self.spark)), _MAX_SEGMENT_MESSAGES)
-        topic = FolderTopic(self.path("topic"), segment)
+        per_task = math.ceil(messages.count() / batches / cores(self.spark))
+        topic = FolderTopic(self.path("topic"), max(1, min(per_task, _MAX_SEGMENT_MESSAGES)))
         topic.write_segments(messages, topic.path)
-        whole_segments = math.ceil(intake / segment) * segment
-        return read_messages(self.spark, topic, start, whole_segments if batches > 1 else None)
+        n_segments = len(Folder(self.spark, topic.path).data_files())
+        intake = math.ceil(n_segments / batches) * topic.segment_messages
+        return read_messages(self.spark, topic, start, intake)
 
     def empty_topic(self) -> FolderTopic:
         return FolderTopic(self.path("published"), _MAX_SEGMENT_MESSAGES)
@@ -195,9 +189,21 @@ def write_files(raw_lines: DataFrame, folder: str) -> None:
     chunks = lines.agg(F.expr(f"binary({text}) AS data")).join(starts, ["file_name", "chunk"])
     if not transfer.is_mounted(target):
         chunks = chunks.repartition("file_name")
-    in_order = chunks.select("file_name", "start", "data").sortWithinPartitions("file_name", "start")
-    _run(in_order, transfer.write_chunks(target))
-
-
-def _run(rows: DataFrame, write: Callable) -> None:
-    rows.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    written = (
+        chunks.select("file_name", "start", "data")
+        .sortWithinPartitions("file_name", "start")
+        .mapInArrow(transfer.write_chunks(target), "file_name string")
+    )
+    written.write.format("noop").mode("append").save()
+
+
+def _batches_apart(rows: DataFrame, row_counts: Mapping[Partition, int]) -> DataFrame:
+    """Sends a partition's batches to different tasks, so that each becomes a file of its own."""
+    file_key = [*PARTITION_KEYS, BATCH_COLUMN]
+    file_no = F.row_number().over(Window.partitionBy(*PARTITION_KEYS).orderBy(BATCH_COLUMN))
+    files = materialize(rows.select(*file_key).distinct().withColumn("file_no", file_no))
+    most_files = files.agg(F.max("file_no")).first()[0] or 1
+    wave = cores(rows.sparkSession)
+    tasks = wave * math.ceil(max(most_files, sum(row_counts.values()) / ROWS_PER_FILE) / wave)
+    task = F.expr(f"int(pmod(xxhash64(country_code, year) % {tasks} + file_no, {tasks}))")
+    return join_on_keys(rows, files, file_key, "inner").repartitionById(tasks, task)

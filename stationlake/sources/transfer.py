@@ -4,21 +4,20 @@ Each function maps Arrow batches for `mapInArrow` and may be repeated after a lo
 module imports nothing from the package and is shipped by value, so executors need only PyArrow.
 """
 
+import fcntl
 import os
 import sys
-import uuid
 from collections.abc import Callable, Iterator
-from itertools import batched, groupby
+from itertools import groupby
 
 import pyarrow as pa
-from pyarrow import compute, fs, parquet
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 8 << 20
-_BATCHES_PER_ROW_GROUP = 64
 
 
 def arrow_folder(spark: SparkSession, qualified_path: str) -> fs.SubTreeFileSystem:
@@ -120,7 +119,9 @@ def write_chunks(target: fs.SubTreeFileSystem) -> Callable:
         for name, of_file in groupby(chunks, lambda chunk: chunk["file_name"]):
             with _open_at(target, name, 0) as writer:
                 for chunk in of_file:
-                    if writer.tell() != chunk["start"]:
+                    if is_mounted(target):
+                        # Without a lock, an NFS client may write back bytes beside its own.
+                        fcntl.lockf(writer, fcntl.LOCK_EX, len(chunk["data"]), chunk["start"])
                         writer.seek(chunk["start"])
                     writer.write(chunk["data"])
             yield pa.record_batch({"file_name": [name]})
@@ -128,33 +129,6 @@ def write_chunks(target: fs.SubTreeFileSystem) -> Callable:
     return run
 
 
-def write_parquet_files(target: fs.SubTreeFileSystem) -> Callable:
-    """Writes rows, sorted by `file_name`, to the Parquet file at that relative path."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in _cut_by_file(batch))
-        for name, of_file in groupby(pieces, lambda piece: piece[0]):
-            folder = name.rpartition("/")[0]
-            draft, writer = f"{folder}/.{uuid.uuid4().hex}", None
-            target.create_dir(folder)
-            for row_group in batched((rows for _, rows in of_file), _BATCHES_PER_ROW_GROUP):
-                writer = writer or parquet.ParquetWriter(draft, row_group[0].schema, target)
-                writer.write_table(pa.Table.from_batches(row_group))
-            writer.close()
-            target.move(draft, name)
-            yield pa.record_batch({"file_name": [name]})
-
-    return run
-
-
-def _cut_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
-    runs, rows = compute.run_end_encode(batch["file_name"]), batch.drop_columns("file_name")
-    start = 0
-    for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-        yield name, rows[start:end]
-        start = end
-
-
 def _open_at(folder: fs.SubTreeFileSystem, name: str, start: int):
     if not is_mounted(folder):
         return folder.open_output_stream(name, compression=None)

@@ -12,7 +12,7 @@ from stationlake.operators.messages import encode_json
 from stationlake.operators.normalize import stored_form
 from stationlake.operators.parsing import parse_observations
 from stationlake.operators.validation import check_files
-from stationlake.sources.files import number_lines, watch_delimited
+from stationlake.sources.files import number_lines, split_options, watch_delimited
 from stationlake.sources.storage import Folder
 from stationlake.sources.topic import Topic
 from stationlake.streaming.runner import BatchHandler, Run, start
@@ -71,4 +71,5 @@ def _watch(
             report_sink.write_batch(files.report(), token)
 
     Folder(spark, raw_zone).create()
-    return start(watch_delimited(spark, raw_zone, max_files), handle, run)
+    lines = watch_delimited(spark, raw_zone, max_files)
+    return start(lines, handle, run, backlog_options=split_options(spark))

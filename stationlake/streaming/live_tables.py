@@ -6,46 +6,37 @@ No message is dropped for being late, so there are no watermarks. Each table is
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from stationlake.analytics.overview import weather_totals
 from stationlake.functions.measures import has_station_day
 from stationlake.operators.messages import decode_messages
 from stationlake.operators.normalize import stored_form, with_station_day
-from stationlake.operators.running import with_running
 from stationlake.schema import (
     FIELD_COLUMNS,
     MEASURE_FIELDS,
     MEASURES,
-    MESSAGE_ID,
     PARTITION_KEYS,
     SEND_ORDER,
-    STATION_DAY,
     UNKNOWN_COUNTRY,
 )
 from stationlake.sources.scratch import materialize
 from stationlake.streaming.runner import Run, start
-from stationlake.table.catalog import Database, Table, create_table, open_table, scan_table
-from stationlake.table.partitions import rows_per_partition
-from stationlake.table.rewrite import Rewrite, upsert
+from stationlake.table.catalog import Database, create_table, open_table, scan_table
+from stationlake.table.rewrite import upsert
 
 STATION_BUCKETS = 8
 INTAKE_WINDOW = "10 seconds"
-SESSION_GAP_SECONDS = 300
 
-_SESSION_SCHEMA = (
-    "station_id string, session_start timestamp, session_end timestamp, n_messages bigint, "
-    "first_date date, last_date date, last_batch string, bucket int"
-)
-_BOOKKEEPING = ("bucket", "last_batch")
+# Bookkeeping columns: the partition of a row, and the batch that last changed it.
+BUCKET, LAST_BATCH = "bucket", "last_batch"
 
 
 def read_live_table(database: Database, name: str) -> DataFrame:
-    """The current rows of a table kept by one of these streams."""
-    return scan_table(open_table(database.spark, database.name, name)).drop(*_BOOKKEEPING)
+    """The current rows of a table that a stream keeps."""
+    return scan_table(open_table(database.spark, database.name, name)).drop(BUCKET, LAST_BATCH)
 
 
 def stream_monthly_summary(
@@ -79,7 +70,7 @@ def stream_intake_windows(
         )
         .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
-    day = F.expr("int(floor(unix_seconds(window_start) / 86400))")
+    day = day_bucket(F.col("window_start"))
     return _keep_current(traffic, ["window_start", "topic_partition"], day, database, name, run)
 
 
@@ -89,7 +80,7 @@ def stream_latest_per_station(
     """Each station's observation with the greatest date; of several, the last one sent."""
     fields = {column: field for field, column in FIELD_COLUMNS.items()}
     latest = (
-        _dated_messages(messages)
+        dated_messages(messages)
         .groupBy("station_id")
         .agg(
             F.max(F.struct("record_date", *SEND_ORDER, *MEASURE_FIELDS)).alias("latest"),
@@ -103,87 +94,18 @@ def stream_latest_per_station(
             "n_messages",
         )
     )
-    return _keep_current(latest, ["station_id"], _station_bucket(buckets), database, name, run)
-
-
-def stream_station_sessions(
-    messages: DataFrame,
-    database: Database,
-    name: str,
-    run: Run,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    buckets: int = STATION_BUCKETS,
-) -> StreamingQuery:
-    """Each station's upload sessions: messages no more than `gap_seconds` apart.
-
-    Spark's session windows need a watermark, which drops the late message that joins two sessions.
-    So each batch is merged into the stored sessions instead. It is first reduced to one span per
-    station and gap-long slot, so even a station that floods the topic brings few rows.
-    """
-    table = create_table(database, name, StructType.fromDDL(_SESSION_SCHEMA), ["bucket"])
-    gap_micros = gap_seconds * 1_000_000
-    spans = with_station_day(decode_messages(messages)).filter("station_id IS NOT NULL").selectExpr(
-        "station_id",
-        "sent_at AS session_start",
-        "sent_at AS session_end",
-        "1L AS n_messages",
-        "record_date AS first_date",
-        "record_date AS last_date",
-        f"floor(unix_seconds(sent_at) / {gap_seconds}) AS span",
-    )
+    bucket = F.pmod(F.hash("station_id"), F.lit(buckets))
+    return _keep_current(latest, ["station_id"], bucket, database, name, run)
 
-    def merge(batch: DataFrame, token: str) -> None:
-        new = materialize(_merge_spans(batch).withColumn("bucket", _station_bucket(buckets)), table.spark)
-        rewrite, stored, others, touched = _split_stored(table, new, ["station_id"])
-        if not stored.filter(F.col("last_batch") == token).isEmpty():
-            return
-        sessions = _join_spans(new.unionByName(stored.drop("last_batch")), gap_micros).withColumns(
-            {"last_batch": F.lit(token), "bucket": _station_bucket(buckets)}
-        )
-        rewrite.replace(others.unionByName(sessions), touched)
-
-    return start(spans, merge, run)
-
-
-def stream_revision_history(
-    messages: DataFrame, database: Database, name: str, run: Run
-) -> StreamingQuery:
-    """Every message's measures next to those of the message sent before it for its station-day.
-
-    A late message changes what its successor revised, so the station-days in a batch are linked
-    anew from their stored messages. `corrections` turns the table into a change feed.
-    """
-    month = F.expr("year(record_date) * 100 + month(record_date) AS bucket")
-    sent = _dated_messages(messages).select(*STATION_DAY, *SEND_ORDER, *MEASURE_FIELDS, month)
-    measures = F.struct(*SEND_ORDER, *MEASURE_FIELDS)
-    table = create_table(database, name, sent.withColumn("previous", measures).schema, ["bucket"])
-
-    def merge(batch: DataFrame, token: str) -> None:
-        new = materialize(batch, table.spark)
-        rewrite, stored, others, touched = _split_stored(table, new, STATION_DAY)
-        linked = with_running(
-            new.unionByName(stored.drop("previous")).distinct(),
-            "previous",
-            measures,
-            keys=STATION_DAY,
-            order=SEND_ORDER,
-            block=F.expr("unix_seconds(sent_at) div 60"),
-            combine=F.max,
-        )
-        rewrite.replace(others.unionByName(linked), touched)
 
-    return start(sent, merge, run)
+def dated_messages(messages: DataFrame) -> DataFrame:
+    """The decoded messages that name a station and a readable date."""
+    return with_station_day(decode_messages(messages)).filter(has_station_day())
 
 
-def corrections(history: DataFrame) -> DataFrame:
-    """One row per message and measure that differs from the message before; null is not 0."""
-    pairs = ", ".join(f"'{field}', previous.{field}, {field}" for field in MEASURE_FIELDS)
-    return (
-        history.filter("previous IS NOT NULL")
-        .selectExpr("*", f"stack({len(MEASURE_FIELDS)}, {pairs}) AS (measure, old_value, new_value)")
-        .filter("old_value IS DISTINCT FROM new_value")
-        .select(*MESSAGE_ID, "measure", *STATION_DAY, "old_value", "new_value")
-    )
+def day_bucket(instant: Column) -> Column:
+    """The number of the UTC day in which the instant lies."""
+    return F.floor(F.unix_seconds(instant) / 86_400).cast("int")
 
 
 def _keep_current(
@@ -195,55 +117,10 @@ def _keep_current(
     run: Run,
 ) -> StreamingQuery:
     """Stores a streaming aggregate. Its updates are totals, so a replay writes the same again."""
-    rows = aggregate.withColumn("bucket", bucket)
-    table = create_table(database, name, rows.schema, ["bucket"])
+    rows = aggregate.withColumn(BUCKET, bucket)
+    table = create_table(database, name, rows.schema, [BUCKET])
 
     def store(batch: DataFrame, token: str) -> None:
         upsert(table, materialize(batch, table.spark), keys)
 
     return start(rows, store, run, "update")
-
-
-def _split_stored(table: Table, new: DataFrame, keys: Sequence[str]) -> tuple:
-    """Begins a rewrite of the buckets of `new`, whose rows are split by sharing a key with it."""
-    rewrite = Rewrite(table)
-    touched = rows_per_partition(new, table.partition_keys)
-    rows, changed = rewrite.rows_of(touched), new.select(*keys).distinct()
-    return (
-        rewrite,
-        rows.join(changed, list(keys), "left_semi"),
-        rows.join(changed, list(keys), "left_anti"),
-        touched,
-    )
-
-
-def _dated_messages(messages: DataFrame) -> DataFrame:
-    return with_station_day(decode_messages(messages)).filter(has_station_day())
-
-
-def _station_bucket(buckets: int) -> Column:
-    return F.pmod(F.hash("station_id"), F.lit(buckets))
-
-
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    return (
-        spans.groupBy("station_id", "span")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("n_messages").alias("n_messages"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
-        .drop("span")
-    )
-
-
-def _join_spans(spans: DataFrame, gap_micros: int) -> DataFrame:
-    """Joins a station's spans that overlap or lie within the gap of each other."""
-    in_order = Window.partitionBy("station_id").orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    is_new = F.unix_micros("session_start") - F.unix_micros(reached) > gap_micros
-    return _merge_spans(
-        spans.withColumn("is_new", is_new).withColumn("span", F.count_if("is_new").over(in_order))
-    )

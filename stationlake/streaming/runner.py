@@ -1,18 +1,20 @@
 """Starts micro-batch jobs whose output must survive replays."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlake.session import session_options
+from stationlake.session import listing_options, session_options
 from stationlake.sources.scratch import scratch_scope
 from stationlake.sources.storage import Folder
 
 TRIGGER_SECONDS = 10
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 BatchHandler = Callable[[DataFrame, str], None]
 """Takes a batch and its token, which is the same in a replay and unique to batch and job."""
 
@@ -30,10 +32,17 @@ class Run:
     state_partitions: int | None = None
 
 
-def start(stream: DataFrame, handle: BatchHandler, run: Run, mode: str = "append") -> StreamingQuery:
-    """Starts the stream, or carries on from its checkpoint.
+def start(
+    stream: DataFrame,
+    handle: BatchHandler,
+    run: Run,
+    mode: str = "append",
+    backlog_options: Mapping[str, object] | None = None,
+) -> StreamingQuery:
+    """Starts the stream, or carries on from its checkpoint. A drain returns when it is done.
 
-    An error in `handle` stops the job and leaves the batch to be replayed.
+    An error in `handle` stops the job and leaves the batch to be replayed. `backlog_options` hold
+    for the length of a drain, whose batches may be of any size.
     """
     spark = stream.sparkSession
     job = _job_id(Folder(spark, f"{run.checkpoint}/job"))
@@ -42,14 +51,18 @@ def start(stream: DataFrame, handle: BatchHandler, run: Run, mode: str = "append
         with scratch_scope():
             handle(batch, f"{job}-{batch_id}")
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
-    if run.trigger_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{round(run.trigger_seconds * 1000)} milliseconds")
-    sizing = {"spark.sql.shuffle.partitions": run.state_partitions} if run.state_partitions else {}
-    with session_options(spark, sizing):
-        return writer.start(checkpointLocation=run.checkpoint)
+    def launch(**trigger) -> StreamingQuery:
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
+        sizing = {_STATE_PARTITIONS: run.state_partitions} if run.state_partitions else {}
+        with session_options(spark, sizing):
+            return writer.start(checkpointLocation=run.checkpoint)
+
+    if run.trigger_seconds is not None:
+        return launch(processingTime=f"{round(run.trigger_seconds * 1000)} milliseconds")
+    with session_options(spark, {**listing_options(spark), **(backlog_options or {})}):
+        query = launch(availableNow=True)
+        query.awaitTermination()
+    return query
 
 
 def _job_id(folder: Folder) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from stationlake.operators.frames import local_frame
 from stationlake.schema import BATCH_COLUMN, DATA_COLUMNS, PARTITION_KEYS, TABLE_SCHEMA
-from stationlake.session import cores, session_options
+from stationlake.session import listing_options, session_options
 from stationlake.sources.storage import Folder, escape_glob, input_files
 
 DEFAULT_DATABASE = "weather"
@@ -90,7 +90,8 @@ def create_table(
     spark, full_name = database.spark, qualified_name(database.name, name)
     if not spark.catalog.tableExists(full_name):
         folder = Folder(spark, f"{database.location}/{name.lower()}")
-        statement = f"CREATE TABLE IF NOT EXISTS {full_name} ({schema.toNullable().toDDL()}) USING parquet"
+        columns = schema.toNullable().toDDL()
+        statement = f"CREATE TABLE IF NOT EXISTS {full_name} ({columns}) USING parquet"
         if partition_keys:
             statement += f" PARTITIONED BY ({', '.join(partition_keys)})"
         if not folder.names() and database_location(spark, database.name) == database.location:
@@ -154,13 +155,9 @@ def scan_table(table: Table) -> DataFrame:
 
 
 def scan_whole_table(table: Table) -> DataFrame:
-    """`scan_table` for a reader of all partitions, with their files listed up front.
-
-    Left alone, Spark lists with one task per partition, which costs more than the listing.
-    """
+    """`scan_table` for a reader of all partitions, with their files listed up front."""
     rows = scan_table(table)
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(table.spark)}
-    with session_options(table.spark, listing_tasks):
+    with session_options(table.spark, listing_options(table.spark)):
         input_files(rows)
     return rows
 

@@ -1,5 +1,6 @@
 """Rewrites fragmented partitions as one file each, with the same rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,11 +40,13 @@ def compaction_candidates(
     )
 
 
-def limit_partitions(candidates: DataFrame, max_partitions: int | None) -> DataFrame:
+def limit_partitions(
+    candidates: DataFrame, max_partitions: int | None, keys: Sequence[str] = PARTITION_KEYS
+) -> DataFrame:
     """The most fragmented partitions within a budget, so that successive runs make progress."""
     if max_partitions is None:
         return candidates
-    return candidates.orderBy(F.desc("n_files"), *PARTITION_KEYS).limit(max_partitions)
+    return candidates.orderBy(F.desc("n_files"), *keys).limit(max_partitions)
 
 
 def stage_compaction(
@@ -53,11 +56,11 @@ def stage_compaction(
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> StagedCompaction | None:
     """Chooses the partitions by their files in storage and stages them; None if none is due."""
-    rewrite = Rewrite(table)
+    rewrite, keys = Rewrite(table), table.partition_keys
     candidates = compaction_candidates(partition_file_counts(table), threshold, max_file_bytes)
     chosen = {
-        tuple(row[key] for key in PARTITION_KEYS): row
-        for row in limit_partitions(candidates, max_partitions).collect()
+        tuple(row[key] for key in keys): row
+        for row in limit_partitions(candidates, max_partitions, keys).collect()
     }
     if not chosen:
         return None
@@ -86,5 +89,6 @@ def compact_partitions(
 
 def with_files_after(table: Table, partitions: DataFrame) -> DataFrame:
     """Adds `files_after`: how many files each of the partitions has in storage now."""
-    files = partition_file_counts(table).selectExpr(*PARTITION_KEYS, "n_files AS files_after")
-    return join_on_keys(partitions, files, PARTITION_KEYS, "left").fillna(0, "files_after")
+    keys = table.partition_keys
+    files = partition_file_counts(table).selectExpr(*keys, "n_files AS files_after")
+    return join_on_keys(partitions, files, keys, "left").fillna(0, "files_after")

@@ -4,7 +4,6 @@ Partition keys are the only thing collected here. Their number is bounded by the
 countries, not by the rows, and the catalog holds each of them anyway.
 """
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
@@ -20,8 +19,6 @@ from stationlake.sources.storage import escape_glob
 from stationlake.table.catalog import Table, scan_storage, scan_table, scan_whole_table
 
 _SPECS_PER_STATEMENT = 1000
-# The characters that Spark and Hive write as %XX in a partition's folder name.
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -59,17 +56,6 @@ def partition_in(table: Table, path: str) -> Partition:
     return tuple(typed(key) for key in table.partition_keys)
 
 
-def partition_folder(table: Table, partition: Partition) -> str:
-    """The relative folder in which Spark keeps the partition; the reverse of `partition_in`."""
-
-    def spelled(value) -> str:
-        if value is None:
-            return NULL_PARTITION
-        return _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
-
-    return "/".join(f"{key}={spelled(v)}" for key, v in zip(table.partition_keys, partition))
-
-
 def as_frame(table: Table, partitions: Iterable[Partition]) -> DataFrame:
     return local_frame(table.spark, partitions, table.key_schema)
 

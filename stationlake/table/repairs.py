@@ -112,7 +112,7 @@ def merge_observations(table: Table, rows: DataFrame) -> None:
     """
     rewrite = Rewrite(table)
     keys = rows.select(*STATION_DAY)
-    replaced = rewrite.stored.join(keys, list(STATION_DAY), "left_semi")
+    replaced = within_dates_of(rewrite.stored, rows).join(keys, list(STATION_DAY), "left_semi")
     difference = (
         rows.select(*TABLE_COLUMNS, F.lit(1).alias("weight"))
         .union(replaced.select(*TABLE_COLUMNS, F.lit(-1)))
@@ -124,6 +124,15 @@ def merge_observations(table: Table, rows: DataFrame) -> None:
     rewrite.replace(kept.unionByName(conform(table, rewrite.within(rows, changed))), changed)
 
 
+def within_dates_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `stored` rows from the first to the last date of `rows`.
+
+    Parquet's statistics then spare the files of other dates, wherever their rows were filed.
+    """
+    first, last = rows.agg(F.min("record_date"), F.max("record_date")).first()
+    return stored.filter(F.col("record_date").between(first, last))
+
+
 def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The `rows` whose keys don't occur in `stored`, null matching null.
 

@@ -53,10 +53,14 @@ class StagedCopy:
     folder: Folder
 
     def rows(self) -> DataFrame:
-        return self.table.spark.read.schema(self.table.schema).parquet(escape_glob(self.folder.path))
+        reader = self.table.spark.read.schema(self.table.schema)
+        return reader.parquet(escape_glob(self.folder.path))
+
+    def is_sealed(self) -> bool:
+        return self.folder.exists(_PLAN)
 
     def is_pending(self) -> bool:
-        return self.folder.exists(_PLAN) and not self.folder.exists(_APPLIED)
+        return self.is_sealed() and not self.folder.exists(_APPLIED)
 
     def seal(self, row_counts: Mapping[Partition, int], files: Mapping[Partition, int]) -> None:
         plan = [{"partition": key, "rows": n, "files": files[key]} for key, n in row_counts.items()]
@@ -94,8 +98,6 @@ class Rewrite:
 
     def __init__(self, table: Table):
         finish_interrupted_rewrite(table)
-        for leftover in staged_copies(table):
-            leftover.drop()
         self.table = table
         self.stored = scan_storage(table)
 
@@ -157,12 +159,19 @@ def staged_copies(table: Table) -> Iterator[StagedCopy]:
 
 
 def finish_interrupted_rewrite(table: Table) -> dict[Partition, int]:
-    """Completes a rewrite that was stopped after staging; its copy may be the only one left."""
+    """Completes a rewrite that was stopped after staging; its copy may be the only one left.
+
+    A copy without a plan may be another job's work in progress, so it is only reported.
+    """
     finished: dict[Partition, int] = {}
     for staged in staged_copies(table):
         if staged.is_pending():
             log.warning("Finishing an interrupted rewrite of %s", table.name)
             finished.update(staged.swap_in())
+        elif staged.is_sealed():
+            staged.drop()
+        else:
+            log.warning("%s was never sealed; remove it if no job is writing", staged.folder.path)
     return finished
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, NumericType
 from stationlake.functions.measures import finite
 from stationlake.operators.frames import local_frame
 from stationlake.schema import NUMBER_COLUMNS, PARTITION_KEYS
-from stationlake.session import session_options
+from stationlake.session import listing_options, session_options
 from stationlake.table.catalog import Table, describe_table, scan_whole_table
 
 # Standard error of the distinct counts; Spark's default of 5% too often misses by a seventh.
@@ -31,7 +31,13 @@ def analyze_table(table: Table) -> DataFrame:
     their finite bounds are kept in a table property.
     """
     spark, rows = table.spark, scan_whole_table(table)
-    with session_options(spark, {"spark.sql.statistics.ndv.maxError": DISTINCT_COUNT_ERROR}):
+    options = {
+        "spark.sql.statistics.ndv.maxError": DISTINCT_COUNT_ERROR,
+        # Each task generates code for thousands of counters, so small files should share one.
+        "spark.sql.files.openCostInBytes": "128k",
+        **listing_options(spark),
+    }
+    with session_options(spark, options):
         spark.sql(f"ANALYZE TABLE {table.name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
     spoiled = [

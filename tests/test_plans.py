@@ -33,8 +33,8 @@ def shuffles(plan: str) -> int:
 
 
 def test_publishing_neither_shuffles_lines_nor_leaves_the_jvm(spark, tmp_path):
-    with scan_delimited(spark, deliver(tmp_path / "raw", {"a.csv": [HEADER, record()]})) as lines:
-        plan = plan_of(encode_json(parse_observations(check_files(lines).records())))
+    lines = scan_delimited(spark, deliver(tmp_path / "raw", {"a.csv": [HEADER, record()]}))
+    plan = plan_of(encode_json(parse_observations(check_files(lines).records())))
     assert shuffles(plan) == 0
     assert "Python" not in plan and "Arrow" not in plan
 

@@ -7,10 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stationlake.operators.frames import local_frame
-from stationlake.schema import SEND_ORDER
 from stationlake.sources.storage import Folder
 from stationlake.sources.topic import read_messages
-from stationlake.streaming import consumers, live_tables, sinks, to_table
+from stationlake.streaming import consumers, live_tables, revisions, sessions, sinks, to_table
 from stationlake.streaming.from_files import stream_files_to_table
 from stationlake.streaming.runner import Run
 from stationlake.table.catalog import TRACKED_SCHEMA, create_table, scan_table
@@ -200,33 +199,59 @@ def test_an_old_date_never_replaces_a_newer_one(feed, database):
 
 
 def test_a_late_message_joins_two_sessions(feed, database):
-    sessions = live(
+    stored = live(
         feed,
         database,
-        live_tables.stream_station_sessions,
+        sessions.stream_station_sessions,
         [(0, payload("A")), (600, payload("A")), (0, payload("B", None)), (0, payload("C"))],
         [(300, payload("A", "2015")), (300.001, payload("B", None)), (0, payload(None))],
     )
-    found = sorted(
-        (row.station_id, (row.session_end - row.session_start).seconds, row.n_messages, row.first_date)
-        for row in sessions.collect()
-        if row.station_id != "C"
-    )
-    assert found == [("A", 600, 3, datetime.date(2015, 1, 1)), ("B", 0, 1, None), ("B", 0, 1, None)]
-    assert sessions.count() == 4
+    length = "unix_seconds(session_end) - unix_seconds(session_start)"
+    assert bag(stored.selectExpr("station_id", length, "n_messages", "first_date")) == {
+        ("A", 600, 3, datetime.date(2015, 1, 1)): 1,
+        ("B", 0, 1, None): 2,
+        ("C", 0, 1, datetime.date(2016, 1, 2)): 1,
+    }
 
 
-def test_a_late_message_withdraws_a_correction(feed, database):
-    history = live(
-        feed,
-        database,
-        live_tables.stream_revision_history,
-        [(0, payload(tmax=1, snow="NaN")), (7200, payload(tmax=2, snow="NaN"))],
-        [(3600, payload(tmax=2, snow="NaN")), (9000, payload(tmax=2, snow="NaN", prcp=0))],
-    )
-    feed_rows = bag(live_tables.corrections(history), "topic_offset", "measure", "old_value", "new_value")
-    assert feed_rows == {(2, "tmax", 1, 2): 1, (3, "prcp", None, 0): 1}
-    assert len(bag(history, *SEND_ORDER)) == history.count() == 4
+def test_sessions_cross_midnight_and_leave_other_days_alone(feed, database):
+    midnight, day = 12 * 3600, 24 * 3600
+    first = [(-2 * day, payload("A")), (midnight - 100, payload("A")), (3 * day, payload("B"))]
+    live(feed, database, sessions.stream_station_sessions, first)
+    before = files_under(database.location)
+
+    late = [(midnight + 100, payload("A"))]
+    stored = live(feed, database, sessions.stream_station_sessions, late)
+
+    assert bag(stored, "station_id", "n_messages") == {("A", 1): 1, ("A", 2): 1, ("B", 1): 1}
+    assert len(before) == 3 and len(before & files_under(database.location)) == 2
+
+
+def test_a_late_message_withdraws_a_correction_without_a_rewrite(feed, database):
+    def changes(*sent):
+        history = live(feed, database, revisions.stream_revision_history, list(sent))
+        shown = ("topic_offset", "measure", "old_value", "new_value")
+        return bag(revisions.corrections(history), *shown)
+
+    first = (0, payload(tmax=1, snow="NaN")), (7200, payload(tmax=2, snow="NaN"))
+    assert changes(*first) == {(1, "tmax", 1, 2): 1}
+    before = files_under(database.location)
+
+    late = (3600, payload(tmax=2, snow="NaN")), (9000, payload(tmax=2, snow="NaN", prcp=0))
+    assert changes(*late) == {(2, "tmax", 1, 2): 1, (3, "prcp", None, 0): 1}
+    assert before < files_under(database.location)
+    links = bag(live_tables.read_live_table(database, "live"), "topic_offset", "previous.topic_offset")
+    assert links == {(0, None): 1, (1, 0): 1, (2, 0): 1, (1, 2): 1, (3, 1): 1}
+
+
+def test_the_revision_history_is_compacted_as_it_grows(feed, database):
+    for reading in range(12):
+        feed.send((-reading, payload(tmax=reading)))
+    job = revisions.stream_revision_history(feed.stream(), database, "live", feed.run, 12)
+    job.awaitTermination()
+    assert len(files_under(database.location)) == 1
+    found = revisions.corrections(live_tables.read_live_table(database, "live"))
+    assert bag(found, "old_value", "new_value") == {(n + 1, n): 1 for n in range(11)}
 
 
 def test_a_consumer_starts_at_its_offsets_and_saves_those_reached(spark, feed, tmp_path):

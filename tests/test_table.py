@@ -63,7 +63,7 @@ def test_odd_keys_are_hidden_until_registered(table):
     assert set(bag(partitions.list_partitions(table))) == expected
     assert catalog.filter_partition(scan_table(table), *NO_DATE).count() == 1
     folders = {str(path.parent).split("/weather_data/")[1] for path in files_under(table.location)}
-    assert {partitions.partition_folder(table, key) for key in expected} == folders
+    assert {partitions.partition_in(table, folder) for folder in folders} == expected
 
 
 def test_sql_binds_parameters_and_sees_new_files(spark, table):
@@ -149,6 +149,17 @@ def test_an_append_after_a_stop_is_not_overwritten_by_the_recovery(table):
     assert scan_table(table).count() == 35
 
 
+def test_a_copy_that_was_never_sealed_is_neither_applied_nor_removed(table, monkeypatch):
+    fragment(table)
+    with monkeypatch.context() as patch:
+        patch.setattr(rewrite.StagedCopy, "seal", lambda *_: None)
+        compaction.stage_compaction(table)
+    append_rows(table, observations(table.spark, [observation("NEW", "2016-03-02")]))
+    compaction.compact_partitions(table)
+    assert scan_table(table).count() == 35
+    assert [copy.is_sealed() for copy in rewrite.staged_copies(table)] == [False]
+
+
 def test_a_rewrite_gives_up_if_another_job_wrote_meanwhile(table):
     fragment(table)
     begun = Rewrite(table)

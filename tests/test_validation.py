@@ -4,11 +4,12 @@ import datetime
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationlake.operators import validation
 from stationlake.operators.frames import local_frame
 from stationlake.plans.batch_loads import delivered_observations
-from stationlake.session import session_options
+from stationlake.session import cores, session_options
 from stationlake.sources.files import count_from_one, scan_delimited
 from tests.builders import BAD_LINE, HEADER, bag, deliver, lines_of, record
 
@@ -49,24 +50,28 @@ def test_report_is_the_same_however_line_numbers_skip(spark, step):
 
 @pytest.mark.parametrize("split_bytes", [200, 1 << 27])
 def test_report_is_the_same_however_files_are_split(spark, tmp_path, split_bytes):
-    with (
-        session_options(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}),
-        scan_delimited(spark, deliver(tmp_path / "raw", FILES)) as lines,
-    ):
-        files = validation.check_files(lines)
-        assert by_file(files.report()) == REPORT
-        assert files.records().count() == sum(counts[2] for counts in REPORT.values())
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = scan_delimited(spark, deliver(tmp_path / "raw", FILES))
+    files = validation.check_files(lines)
+    assert by_file(files.report()) == REPORT
+    assert files.records().count() == sum(counts[2] for counts in REPORT.values())
+
+
+def test_a_large_file_among_many_small_ones_is_read_by_many_tasks(spark, tmp_path):
+    small = {f"small-{i}.csv": [HEADER, record()] for i in range(100)}
+    folder = deliver(tmp_path / "raw", {"large.csv": [HEADER, *[record()] * 60_000], **small})
+    per_task = scan_delimited(spark, folder).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 60_000 / cores(spark) * 1.5
 
 
 def test_scan_keeps_order_across_splits_and_reads_only_named_files(spark, tmp_path):
     name, expected = "a b+c%41[é].csv", [f"line {i}\rstill line {i}" for i in range(1, 501)]
     folder = deliver(tmp_path / "raw [1]", {"other.csv": ["x"]})
     (tmp_path / "raw [1]" / name).write_bytes((BOM + "\n".join(expected)).encode())
-    with (
-        session_options(spark, {"spark.sql.files.maxPartitionBytes": 1500}),
-        scan_delimited(spark, folder, [name, "absent.csv"]) as lines,
-    ):
-        found = sorted(count_from_one(lines).select("file_name", "line_no", "line").collect())
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
+        lines = scan_delimited(spark, folder, [name, "absent.csv"])
+    assert lines.select(F.spark_partition_id()).distinct().count() > 5
+    found = sorted(count_from_one(lines).select("file_name", "line_no", "line").collect())
     assert found == [(name, i, line) for i, line in enumerate(expected, 1)]
 
 
