@@ -1 +1 @@
-"""Questions asked of the observations: overviews, quality checks, climate, maps, models."""
+"""Analyses of the stored observations and of the topic, each from DataFrames to a DataFrame."""

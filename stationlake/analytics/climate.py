@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from stationlake.analytics.days import (
     by_day,
-    daily_highs,
-    daily_rain,
-    greatest_per_day,
+    days_with,
     monthly_highs,
     spell_bounds,
     station_days,
     with_spells,
 )
-from stationlake.functions.measures import WET_DAY, amount, has_station_day, median_of_sorted
+from stationlake.functions.measures import WET_DAY, has_station_day, median_of_sorted
 
 # The customary limits of the yearly indices, in degrees Celsius and millimetres.
 FROST_BELOW, SUMMER_ABOVE, COMFORT = 0, 25, 18
@@ -25,7 +23,7 @@ _TIE = 1e-9
 def rolling_station_weather(observations: DataFrame) -> DataFrame:
     """Each station-day's trailing 7-day mean high, 30-day rain and year-to-date rain."""
     week, month = by_day().rangeBetween(-6, 0), by_day().rangeBetween(-29, 0)
-    return station_days(observations).select(
+    return station_days(observations, "high", "rain").select(
         "station_id",
         "record_date",
         F.avg("high").over(week).alias("mean_high_7d"),
@@ -39,7 +37,7 @@ def annual_climate_indices(observations: DataFrame) -> DataFrame:
     """Per station and year: frost, summer and heavy-rain days, degree days, wettest five days."""
     excess = F.expr(f"(high + low) / 2 - {COMFORT}")
     return (
-        station_days(observations)
+        station_days(observations, "high", "low", "rain")
         .withColumns({"year": F.year("record_date"), "excess": excess})
         .withColumn("rain_5d", F.sum("rain").over(by_day("year").rangeBetween(-4, 0)))
         .groupBy("station_id", "year")
@@ -60,7 +58,7 @@ def heat_waves(observations: DataFrame, percent: int = 90, min_days: int = 3) ->
     station = Window.partitionBy("station_id")
     place = F.row_number().over(station.orderBy("high"))
     hot_days = (
-        daily_highs(observations)
+        days_with(observations, "high")
         .withColumn("is_upper", place * 100 >= F.count("*").over(station) * percent)
         .filter("is_upper")
         .withColumn("threshold", F.min("high").over(station))
@@ -85,7 +83,8 @@ def heat_waves(observations: DataFrame, percent: int = 90, min_days: int = 3) ->
 
 def longest_spells(observations: DataFrame) -> DataFrame:
     """Each station's number of dry and of wet spells, and the earliest longest of each kind."""
-    days = daily_rain(observations).withColumn("kind", F.expr(f"if(rain < {WET_DAY}, 'dry', 'wet')"))
+    kind = F.when(F.col("rain") < WET_DAY, "dry").otherwise("wet")
+    days = days_with(observations, "rain").withColumn("kind", kind)
     return (
         with_spells(days, "kind")
         .groupBy("station_id", "kind", "spell")
@@ -94,9 +93,9 @@ def longest_spells(observations: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_spells"),
             F.expr("max(n_days) AS n_days"),
-            F.expr("min(struct(-n_days, start_date, end_date)) AS longest"),
+            F.expr("min(struct(-n_days, start_date)).start_date AS start_date"),
         )
-        .select("station_id", "kind", "n_spells", "n_days", "longest.start_date", "longest.end_date")
+        .withColumn("end_date", F.expr("start_date + int(n_days - 1)"))
     )
 
 
@@ -106,10 +105,10 @@ def record_highs(observations: DataFrame) -> DataFrame:
     earlier = same_month.rowsBetween(Window.unboundedPreceding, -1)
     # The days that raised the record form a chain in which each one's predecessor held it.
     return (
-        daily_highs(observations)
+        days_with(observations, "high")
         .withColumn("month", F.month("record_date"))
-        .withColumn("record", F.max("high").over(earlier))
-        .filter("record IS NULL OR high > record")
+        .withColumn("previous_record", F.max("high").over(earlier))
+        .filter("previous_record IS NULL OR high > previous_record")
         .withColumns(
             {
                 "previous_date": F.lag("record_date").over(same_month),
@@ -117,7 +116,7 @@ def record_highs(observations: DataFrame) -> DataFrame:
             }
         )
         .filter("year(record_date) > year(first_date)")
-        .selectExpr("station_id", "record_date", "high", "record AS previous_record", "previous_date")
+        .select("station_id", "record_date", "high", "previous_record", "previous_date")
     )
 
 
@@ -126,21 +125,21 @@ def snow_seasons(observations: DataFrame) -> DataFrame:
 
     A northern season runs from July to June and is named after its first year.
     """
+    is_southern = "count_if(latitude < 0) > count_if(latitude > 0 AND NOT isnan(latitude))"
     hemispheres = (
         observations.filter(has_station_day())
         .groupBy("station_id")
-        .agg(F.expr("count_if(latitude < 0) > count_if(latitude > 0 AND NOT isnan(latitude)) AS is_southern"))
+        .agg(F.expr(is_southern).alias("is_southern"))
     )
     season = F.expr("year(record_date) - int(NOT is_southern AND month(record_date) < 7)")
     winter = by_day("season")
     whole_winter = winter.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        greatest_per_day(observations.filter("snow > 0"), amount("snow"), "snowfall")
+        days_with(observations.filter("snow > 0"), "snowfall")
         .join(hemispheres, "station_id")
         .withColumn("season", season)
-        .withColumns(
-            {"so_far": F.sum("snowfall").over(winter), "total": F.sum("snowfall").over(whole_winter)}
-        )
+        .withColumn("so_far", F.sum("snowfall").over(winter))
+        .withColumn("total", F.sum("snowfall").over(whole_winter))
         .groupBy("station_id", "season")
         .agg(
             F.expr("min(record_date) AS first_snow"),

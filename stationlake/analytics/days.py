@@ -1,7 +1,7 @@
 """The series that analyses start from: one value per station and day, month or place.
 
 The table holds repeats and corrections, and a collective id may have any number of rows per day.
-These reductions combine on the map side and leave a station at most one row per calendar day,
+These reductions combine on the map side and leave a station at most one value per calendar day,
 which is what makes the per-station windows of the other modules safe at any size.
 """
 
@@ -16,37 +16,50 @@ from stationlake.schema import STATION_DAY
 # The highs that a month needs for its mean to stand for it.
 MIN_DAYS_PER_MONTH = 20
 
+# What a station-day has: the aggregate that picks it among the plausible values of a column.
+READINGS = {
+    "high": ("max", temperature, "temperature_max"),
+    "low": ("min", temperature, "temperature_min"),
+    "rain": ("max", amount, "precipitation"),
+    "snowfall": ("max", amount, "snow"),
+}
 
-def station_days(observations: DataFrame) -> DataFrame:
-    """Per station-day, the greatest `high`, least `low` and greatest `rain`; each may be null."""
-    return (
-        observations.filter(has_station_day())
-        .groupBy(*STATION_DAY)
-        .agg(
-            F.max(temperature("temperature_max")).alias("high"),
-            F.min(temperature("temperature_min")).alias("low"),
-            F.max(amount("precipitation")).alias("rain"),
-        )
-    )
 
+def station_days(observations: DataFrame, *readings: str) -> DataFrame:
+    """Each station-day that has rows, with the named `READINGS`; each may be null."""
+    return _per_day(_plausible(observations, readings), readings)
 
-def daily_highs(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The station-days that have a `high`, taken apart for each value of `by`."""
-    return greatest_per_day(observations, temperature("temperature_max"), "high", by)
 
+def days_with(observations: DataFrame, reading: str) -> DataFrame:
+    """The station-days that have a value for the reading."""
+    values = _plausible(observations, [reading]).filter(F.col(reading).isNotNull())
+    return _per_day(values, [reading])
 
-def daily_rain(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The station-days that have a `rain` value, taken apart for each value of `by`."""
-    return greatest_per_day(observations, amount("precipitation"), "rain", by)
 
+def months_with(observations: DataFrame, reading: str, by: Sequence[str] = ()) -> DataFrame:
+    """`days_with`, taken apart for each value of `by`, as an array of 31 `days` per month.
 
-def greatest_per_day(
-    observations: DataFrame, value: Column, name: str, by: Sequence[str] = ()
-) -> DataFrame:
+    A file holds one month, so this shuffles a thirtieth of the rows that a grouping by day does.
+    """
+    pick = READINGS[reading][0]
+    slots = (f"{pick}(if(day = {day}, {reading}, NULL))" for day in range(1, 32))
     return (
-        observations.filter(has_station_day() & value.isNotNull())
-        .groupBy(*by, *STATION_DAY)
-        .agg(F.max(value).alias(name))
+        _plausible(observations, [reading], by)
+        .filter(F.col(reading).isNotNull())
+        .withColumn("day", F.day("record_date"))
+        .groupBy(*by, "station_id", *calendar_month())
+        .agg(F.expr(f"array({', '.join(slots)}) AS days"))
+    )
+
+
+def monthly_sums(
+    observations: DataFrame, reading: str, by: Sequence[str] = (), term: str = "value"
+) -> DataFrame:
+    """Per station-month, its `n_days` with the reading and the `total` of a `term` of each."""
+    return months_with(observations, reading, by).selectExpr(
+        "* EXCEPT (days)",
+        "bigint(size(array_compact(days))) AS n_days",
+        f"aggregate(array_compact(days), 0D, (total, value) -> total + {term}) AS total",
     )
 
 
@@ -55,10 +68,9 @@ def monthly_highs(
 ) -> DataFrame:
     """`mean_high` and `n_days` of each station-month with at least `min_days` highs."""
     return (
-        daily_highs(observations, by)
-        .groupBy(*by, "station_id", *calendar_month())
-        .agg(F.avg("high").alias("mean_high"), F.count("*").alias("n_days"))
+        monthly_sums(observations, "high", by)
         .filter(F.col("n_days") >= min_days)
+        .selectExpr("* EXCEPT (total)", "total / n_days AS mean_high")
     )
 
 
@@ -97,3 +109,18 @@ def spell_bounds() -> tuple[Column, ...]:
         F.max("record_date").alias("end_date"),
         F.count("*").alias("n_days"),
     )
+
+
+def _plausible(
+    observations: DataFrame, readings: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    values = []
+    for name in readings:
+        _, rule, column = READINGS[name]
+        values.append(rule(column).alias(name))
+    return observations.filter(has_station_day()).select(*by, *STATION_DAY, *values)
+
+
+def _per_day(values: DataFrame, readings: Sequence[str]) -> DataFrame:
+    picks = (F.expr(f"{READINGS[name][0]}({name}) AS {name}") for name in readings)
+    return values.groupBy(*STATION_DAY).agg(*picks)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stationlake.analytics.climate import best_splits
 from stationlake.analytics.days import monthly_highs
-from stationlake.analytics.spatial import beside_neighbours, thermometer_neighbours
+from stationlake.analytics.spatial import thermometer_neighbours, with_neighbour_months
+from stationlake.functions.measures import median_of_sorted
 from stationlake.sources.scratch import materialize
 
 
@@ -37,27 +38,28 @@ def homogenize_station_series(
         )
     )
     for _ in range(max_passes):
-        steps = _steps(_differences(series, neighbours, k), min_side).filter(
+        steps = _steps(_differences(series, neighbours), min_side).filter(
             (F.abs("shift") >= min_shift) & (F.col("significance") >= min_significance)
         )
         steps = materialize(steps)
         if steps.isEmpty():
             break
         series = materialize(_corrected(series, _clearest_around(steps, neighbours)))
-    return series.selectExpr("* EXCEPT (n_breaks)", "mean_high + adjustment AS homogenized_high", "n_breaks")
+    return series.withColumn("homogenized_high", F.col("mean_high") + F.col("adjustment"))
 
 
-def _differences(series: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
+def _differences(series: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Per station-month, the `value` by which its anomaly exceeds that of its neighbours."""
     high = F.col("mean_high") + F.col("adjustment")
     same_month = Window.partitionBy("station_id", "month")
     anomalies = series.withColumns(
         {"anomaly": high - F.avg(high).over(same_month), "n_years": F.count("*").over(same_month)}
     ).filter("n_years > 1")
+    excess = F.col("anomaly") - median_of_sorted("sort_array(around)")
     return (
-        beside_neighbours(anomalies, neighbours, k, ["year", "month"], "anomaly")
-        .filter("n_neighbours >= 2")
-        .selectExpr("station_id", "year", "month", "anomaly - neighbour_median AS value")
+        with_neighbour_months(anomalies, neighbours, "anomaly")
+        .filter("size(around) >= 2")
+        .select("station_id", "year", "month", excess.alias("value"))
     )
 
 

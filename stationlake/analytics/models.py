@@ -13,13 +13,13 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.analytics.days import by_day, daily_rain, station_days
+from stationlake.analytics.days import by_day, days_with, station_days
 from stationlake.functions.measures import WET_DAY
 from stationlake.operators.frames import local_frame
 from stationlake.schema import STATION_DAY
 from stationlake.sources.scratch import materialize
 
-# A high this many degrees off the week's mean is more likely a bad reading than a change of weather.
+# A high this many degrees off the week's mean is more likely a bad reading than new weather.
 _SPIKE = 8
 _RIDGE = 1e-4
 
@@ -47,7 +47,7 @@ _CLIMATE = ("mean_high", "sd_high", "mean_rain")
 
 def high_features(observations: DataFrame) -> DataFrame:
     """The station-days with a high on them and the day before, with what was known by then."""
-    days = station_days(observations).filter("high IS NOT NULL")
+    days = station_days(observations, "high", "low").filter("high IS NOT NULL")
     return (
         days.withColumns(
             {
@@ -88,10 +88,10 @@ def forecast_next_day_high(observations: DataFrame, year: int, model_path: str)
 
 
 def rain_features(observations: DataFrame) -> DataFrame:
-    """The station-days with a rain value on them and the day before, with what was known by then."""
+    """The station-days with rain values on them and the day before, with what was known then."""
     ever_before = by_day().rowsBetween(Window.unboundedPreceding, -1)
     return (
-        daily_rain(observations)
+        days_with(observations, "rain")
         .withColumn("wet", F.expr(f"double(rain >= {WET_DAY})"))
         .withColumns(
             {
@@ -139,7 +139,7 @@ def impute_missing_highs(observations: DataFrame, held_out_day: int | None = 15)
     is_held_out = F.dayofmonth("record_date").eqNullSafe(held_out_day)
     whole_station = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = materialize(
-        station_days(observations)
+        station_days(observations, "high", "low", "rain")
         .withColumns(
             {
                 "actual_high": F.when(is_held_out, F.col("high")),
@@ -174,7 +174,7 @@ def climate_zones(
     zones are used and they account for three quarters of the variance. The best attempt is kept.
     """
     stations = materialize(
-        station_days(observations)
+        station_days(observations, "high", "rain")
         .groupBy("station_id")
         .agg(
             F.avg("high").alias("mean_high"),
@@ -218,7 +218,8 @@ def _days_before(days: int):
 
 def _mean_of_other_days(column: str, window) -> Column:
     total = F.sum(column).over(window) - F.coalesce(column, F.lit(0.0))
-    return F.try_divide(total, F.count(column).over(window) - F.col(column).isNotNull().cast("int"))
+    count = F.count(column).over(window) - F.col(column).isNotNull().cast("int")
+    return F.try_divide(total, count)
 
 
 def _inputs(features: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.analytics.days import calendar_month, daily_rain, station_days
+from stationlake.analytics.days import calendar_month, monthly_sums, station_days
 from stationlake.functions.measures import WET_DAY, amount, finite, temperature
 from stationlake.operators.frames import join_on_keys
 from stationlake.operators.running import with_running
@@ -72,7 +72,7 @@ def lookup_station_year(
 def station_monthly_series(observations: DataFrame) -> DataFrame:
     """One row per station and month, the base table for charts and climate work."""
     return (
-        station_days(observations)
+        station_days(observations, "high", "low", "rain")
         .groupBy("station_id", *calendar_month())
         .agg(
             F.count("*").alias("n_days"),
@@ -89,9 +89,9 @@ def wettest_stations(observations: DataFrame, top: int = 10) -> DataFrame:
     """The `top` stations of each country by rain, summed in whole tenths so that ties are exact."""
     ranking = Window.partitionBy("country_code").orderBy(F.desc("total_tenths"), "station_id")
     return (
-        daily_rain(observations, ["country_code"])
+        monthly_sums(observations, "rain", ["country_code"], "floor(value * 10 + 0.5D)")
         .groupBy("country_code", "station_id")
-        .agg(F.expr("sum(floor(rain * 10 + 0.5D)) AS total_tenths"), F.count("*").alias("n_days"))
+        .agg(F.expr("sum(bigint(total)) AS total_tenths"), F.expr("sum(n_days) AS n_days"))
         .withColumn("rank", F.row_number().over(ranking))
         .filter(F.col("rank") <= top)
         .select("country_code", "rank", "station_id", "total_tenths", "n_days")
@@ -125,14 +125,14 @@ def country_period_rollup(observations: DataFrame) -> DataFrame:
 def precipitation_month_pivot(observations: DataFrame) -> DataFrame:
     """Mean daily rain as a grid of country and year by month, with the change from last year."""
     last_year = Window.partitionBy("country_code").orderBy("year").rangeBetween(-1, -1)
+    month_means = (
+        f"sum(if(month = {m}, total, NULL)) / sum(if(month = {m}, n_days, NULL)) AS m{m:02d}"
+        for m in range(1, 13)
+    )
     return (
-        daily_rain(observations, ["country_code"])
-        .select("country_code", *calendar_month(), "rain")
+        monthly_sums(observations, "rain", ["country_code"])
         .groupBy("country_code", "year")
-        .agg(
-            *(F.expr(f"avg(if(month = {m}, rain, NULL)) AS m{m:02d}") for m in range(1, 13)),
-            F.avg("rain").alias("year_mean"),
-        )
+        .agg(*map(F.expr, month_means), F.expr("sum(total) / sum(n_days) AS year_mean"))
         .withColumn(
             "change_from_previous_year", F.col("year_mean") - F.max("year_mean").over(last_year)
         )
@@ -151,12 +151,14 @@ def temperature_percentiles(observations: DataFrame) -> DataFrame:
         .groupBy(*keys, "value")
         .count()
     )
-    degree = F.floor("value")
     totals = histogram.groupBy(*keys).agg(F.sum("count").alias("n_values"))
-    ranked = with_running(histogram, "below", F.col("count"), keys=keys, order=["value"], block=degree)
+    ranked = with_running(
+        histogram, "below", F.col("count"), keys=keys, order=["value"], block=F.floor("value")
+    )
+    percentiles = (f"min(if(reached >= {p} * n_values, value, NULL)) AS p{p:02d}" for p in PERCENTS)
     return (
         join_on_keys(ranked, totals, keys, "inner")
         .withColumn("reached", F.expr("(coalesce(below, 0) + count) * 100"))
         .groupBy(*keys, "n_values")
-        .agg(*(F.expr(f"min(if(reached >= {p} * n_values, value, NULL)) AS p{p:02d}") for p in PERCENTS))
+        .agg(*map(F.expr, percentiles))
     )

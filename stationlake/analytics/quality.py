@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.analytics.days import by_day, daily_highs, spell_bounds, with_spells
+from stationlake.analytics.days import by_day, days_with, spell_bounds, with_spells
 from stationlake.functions.measures import (
     amount,
     finite,
@@ -11,6 +11,7 @@ from stationlake.functions.measures import (
     on_the_globe,
     temperature,
 )
+from stationlake.operators.repeats import find_repeats
 from stationlake.operators.running import with_running
 from stationlake.schema import BATCH_COLUMN, MEASURES, PARTITION_KEYS, STATION_DAY
 from stationlake.sources.scratch import materialize
@@ -18,11 +19,10 @@ from stationlake.sources.scratch import materialize
 
 def conflicting_observations(observations: DataFrame) -> DataFrame:
     """The station-days stored more than once; one version of the measures means mere re-sends."""
-    rows = observations.filter(has_station_day())
-    # Distinct counts multiply their input, so they get only the rows that repeat.
-    repeated = materialize(rows.groupBy(*STATION_DAY).count().filter("count > 1").drop("count"))
+    # Distinct counts multiply their input, so they get only the rows that may repeat.
     return (
-        rows.join(repeated, list(STATION_DAY), "left_semi")
+        find_repeats(observations)
+        .among(observations)
         .groupBy(*STATION_DAY)
         .agg(
             F.count("*").alias("n_rows"),
@@ -34,6 +34,7 @@ def conflicting_observations(observations: DataFrame) -> DataFrame:
                 for column in ("temperature_max", "precipitation")
             ),
         )
+        .filter("n_rows > 1")
     )
 
 
@@ -65,7 +66,7 @@ def quality_flags(observations: DataFrame) -> DataFrame:
 def stuck_sensor_runs(observations: DataFrame, min_days: int = 5) -> DataFrame:
     """Runs of at least `min_days` consecutive days with the very same high."""
     return (
-        with_spells(daily_highs(observations), "high")
+        with_spells(days_with(observations, "high"), "high")
         .groupBy("station_id", "high", "spell")
         .agg(*spell_bounds())
         .filter(F.col("n_days") >= min_days)
@@ -76,7 +77,7 @@ def stuck_sensor_runs(observations: DataFrame, min_days: int = 5) -> DataFrame:
 def interpolate_short_gaps(observations: DataFrame, max_days: int = 7) -> DataFrame:
     """A high for each day in a gap of up to `max_days`, on the line between the gap's two sides."""
     return (
-        daily_highs(observations)
+        days_with(observations, "high")
         .select(
             "station_id",
             F.col("record_date").alias("previous_date"),

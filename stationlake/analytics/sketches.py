@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import finite, has_station_day
-from stationlake.operators.frames import join_on_keys
+from stationlake.operators.frames import first_of_each, join_on_keys
 from stationlake.schema import MEASURES, PARTITION_KEYS, TABLE_COLUMNS
+from stationlake.sources.scratch import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -30,7 +31,7 @@ def partition_sketches(observations: DataFrame) -> DataFrame:
 
 
 def distinct_stations(sketches: DataFrame) -> DataFrame:
-    """Distinct stations and station-days by year, country and overall, from `partition_sketches`."""
+    """Distinct stations and station-days by year, country and overall, from the sketches."""
     return (
         sketches.rollup(*_STRATUM)
         .agg(
@@ -69,22 +70,46 @@ def measure_quantiles(
 def stratified_sample(observations: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """Up to `size` rows per country and year, drawn evenly, with the `weight` to scale them up.
 
-    Every row gets an exponentially distributed ticket, and the lowest tickets win. Tickets come
-    from the row's content, so the file layout doesn't matter. For a row stored n times, only the
-    lowest `size` of its n tickets can win; these are built directly from their spacings.
+    The draw goes by a hash of each row, so the file layout doesn't matter and only hashes are
+    shuffled. The rows drawn are fetched in a second pass.
     """
-    versions = observations.groupBy(*TABLE_COLUMNS).agg(F.count("*").alias("copies"))
-    uniform = "(shiftrightunsigned(xxhash64(content, j), 11) + 1) / pow(2, 53)"
-    ticket = f"aggregate(sequence(0, copy), 0D, (sum, j) -> sum - ln({uniform}) / (copies - j))"
-    draw = Window.partitionBy(*_STRATUM).orderBy("ticket", *TABLE_COLUMNS)
-    drawn = (
-        versions.withColumn("content", F.xxhash64(F.lit(seed), *TABLE_COLUMNS))
-        .withColumn("copy", F.expr(f"explode(sequence(0, int(least(copies, {size})) - 1))"))
-        .withColumn("ticket", F.expr(ticket))
-        .withColumn("place", F.row_number().over(draw))
-        .filter(F.col("place") <= size)
+    drawn = materialize(draw_hashes(observations, size, seed))
+    fetched = (
+        observations.select(_content(seed), *TABLE_COLUMNS)
+        .join(drawn, "content", "left_semi")
+        .distinct()
     )
     weights = observations.groupBy(*_STRATUM).agg(
         F.expr(f"count(*) / least(count(*), {size}) AS weight")
     )
-    return join_on_keys(drawn, weights, _STRATUM, "inner").select(*TABLE_COLUMNS, "weight")
+    weighted = join_on_keys(fetched.join(drawn, "content"), weights, _STRATUM, "inner")
+    return weighted.select(*TABLE_COLUMNS, "weight")
+
+
+def draw_hashes(observations: DataFrame, size: int, seed: int) -> DataFrame:
+    """The `content` hash of each row drawn, as often as it is drawn.
+
+    Every row gets an exponentially distributed ticket, and the lowest tickets win. For a row stored
+    n times, only the lowest `size` of its n tickets can win; these are built from their spacings.
+    """
+
+    def spacing(copy: str) -> str:
+        uniform = f"(shiftrightunsigned(xxhash64(content, {copy}), 11) + 1) / pow(2, 53)"
+        return f"-ln({uniform}) / (copies - {copy})"
+
+    def lowest(entries: DataFrame, ticket: str) -> DataFrame:
+        ticketed = entries.withColumn("ticket", F.expr(ticket))
+        return first_of_each(ticketed, _STRATUM, ["ticket", "content"], size)
+
+    versions = observations.groupBy(*_STRATUM, _content(seed)).agg(F.count("*").alias("copies"))
+    copies = lowest(versions, spacing("0")).withColumn(
+        "copy", F.expr(f"explode(sequence(0, int(least(copies, {size})) - 1))")
+    )
+    ticket = f"aggregate(sequence(0, copy), 0D, (sum, j) -> sum + {spacing('j')})"
+    return lowest(copies, ticket).select("content")
+
+
+def _content(seed: int) -> Column:
+    # A hash passes over nulls, so which columns are null is hashed too.
+    nulls = (F.isnull(column) for column in TABLE_COLUMNS)
+    return F.xxhash64(F.lit(seed), *TABLE_COLUMNS, *nulls).alias("content")

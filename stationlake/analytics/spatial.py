@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.analytics.days import daily_highs, monthly_highs, station_positions
+from stationlake.analytics.days import monthly_highs, months_with, station_positions
 from stationlake.functions.geo import cell_longitude
 from stationlake.functions.measures import (
     amount,
@@ -55,32 +55,28 @@ def gridded_monthly_temperature(observations: DataFrame) -> DataFrame:
 def thermometer_neighbours(observations: DataFrame, k: int, within_m: int | None) -> DataFrame:
     """The stored `nearest_neighbours` among the stations that have a high on some day."""
     rows = observations.filter(has_station_day())
-    with_highs = rows.filter(temperature("temperature_max").isNotNull()).select("station_id").distinct()
-    positions = station_positions(rows).join(with_highs, "station_id", "left_semi")
+    with_highs = rows.filter(temperature("temperature_max").isNotNull()).select("station_id")
+    positions = station_positions(rows).join(with_highs.distinct(), "station_id")
     return materialize(nearest_neighbours(positions, k, within_m))
 
 
-def beside_neighbours(
-    series: DataFrame, neighbours: DataFrame, k: int, time: list[str], value: str
-) -> DataFrame:
-    """Adds to a station's `value` at each `time` the `neighbour_median` and `n_neighbours` then.
+def with_neighbour_months(months: DataFrame, neighbours: DataFrame, value: str) -> DataFrame:
+    """Each station-month's `value`, and as `around` those of its neighbours in that month.
 
     Each value is sent to the stations that have it as a neighbour, and they meet in one grouping.
     """
-    own = series.select("station_id", *time, value, F.lit(0).alias("rank"))
-    offered = series.withColumnRenamed("station_id", "neighbour_id").join(neighbours, "neighbour_id")
-    slots = [f"max(if(rank = {rank}, {value}, NULL))" for rank in range(k + 1)]
+    theirs = months.withColumnRenamed("station_id", "neighbour_id")
+    offered = theirs.join(neighbours, "neighbour_id")
+    key = ("station_id", "year", "month")
     return (
-        own.union(offered.select(*own.columns))
-        .groupBy("station_id", *time)
+        months.selectExpr(*key, value, "true AS is_own")
+        .union(offered.selectExpr(*key, value, "false"))
+        .groupBy(*key)
         .agg(
-            F.expr(f"{slots[0]} AS {value}"),
-            F.expr("int(count_if(rank > 0)) AS n_neighbours"),
-            F.expr(f"sort_array(array({', '.join(slots[1:])}), false) AS around"),
+            F.expr(f"any_value({value}) FILTER (WHERE is_own) AS {value}"),
+            F.expr(f"collect_list({value}) FILTER (WHERE NOT is_own) AS around"),
         )
         .filter(F.col(value).isNotNull())
-        .withColumn("around", F.expr("slice(around, 1, n_neighbours)"))
-        .select(*own.columns[:-1], median_of_sorted("around").alias("neighbour_median"), "n_neighbours")
     )
 
 
@@ -89,14 +85,27 @@ def neighbour_temperature_check(
 ) -> DataFrame:
     """The highs more than `tolerance` off the median of at least two neighbours on the same day."""
     neighbours = thermometer_neighbours(observations, k, within_m)
-    compared = beside_neighbours(daily_highs(observations), neighbours, k, ["record_date"], "high")
-    return compared.filter(
-        (F.col("n_neighbours") >= 2) & (F.abs(F.col("high") - F.col("neighbour_median")) > tolerance)
+    months = with_neighbour_months(months_with(observations, "high"), neighbours, "days")
+    theirs = [f"get(get(around, {rank}), day)" for rank in range(k)]
+    return (
+        months.selectExpr("* EXCEPT (days)", "posexplode(days) AS (day, high)")
+        .filter("high IS NOT NULL")
+        .selectExpr(
+            "station_id",
+            "make_date(year, month, 1) + day AS record_date",
+            "high",
+            f"sort_array(array({', '.join(theirs)}), false) AS around",
+            " + ".join(f"int({value} IS NOT NULL)" for value in theirs) + " AS n_neighbours",
+        )
+        .withColumn("neighbour_median", median_of_sorted("around", "n_neighbours"))
+        .filter(F.col("n_neighbours") >= 2)
+        .filter(F.abs(F.col("high") - F.col("neighbour_median")) > tolerance)
+        .select("station_id", "record_date", "high", "neighbour_median", "n_neighbours")
     )
 
 
 def regional_rain_events(observations: DataFrame, heavy_rain: float = 25) -> DataFrame:
-    """Joins days of heavy rain in cells of one degree that touch in space and time into events."""
+    """Joins days of heavy rain in one-degree cells that touch in space and time into events."""
     is_heavy = amount("precipitation") >= heavy_rain
     cell_days = materialize(
         observations.filter(F.col("record_date").isNotNull() & is_heavy & is_located())

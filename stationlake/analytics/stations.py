@@ -32,17 +32,21 @@ def station_directory(observations: DataFrame) -> DataFrame:
         F.count_distinct("record_date").alias("n_days"),
     )
     return described.join(periods, "station_id").select(
-        "station_id", *(f"latest.{column}" for column in description), *periods.columns[1:], "n_names"
+        "station_id",
+        *(f"latest.{column}" for column in description),
+        *periods.columns[1:],
+        "n_names",
     )
 
 
 def station_history(observations: DataFrame) -> DataFrame:
     """Each station's moves and renamings as numbered versions with periods of validity."""
     rows = observations.filter(has_station_day() & is_located())
+    described = F.struct(F.expr(_batch(rows)), F.struct(*_DESCRIPTION).alias("description"))
     days = (
         rows.groupBy(*STATION_DAY)
-        .agg(F.expr(f"max(struct({_batch(rows)}, struct({', '.join(_DESCRIPTION)}) AS it)) AS last"))
-        .selectExpr(*STATION_DAY, "last.it AS description")
+        .agg(F.max(described).alias("latest"))
+        .select(*STATION_DAY, "latest.description")
     )
     whole_station = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_days = days.withColumns(
@@ -96,7 +100,7 @@ def station_network_changes(observations: DataFrame) -> DataFrame:
 
 
 def station_completeness(observations: DataFrame) -> DataFrame:
-    """Per station and year between its first and last report: days expected, reported and missed."""
+    """Per station and year from its first to its last report: days expected and missed."""
     days = observations.filter(has_station_day()).select(*STATION_DAY).distinct()
     # Each report accounts for the days since the one before; these are cut at the year ends.
     since = F.coalesce(F.lag("record_date").over(by_day()) + 1, "record_date")

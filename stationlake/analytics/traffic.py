@@ -27,12 +27,13 @@ def offset_gaps(messages: DataFrame, committed: DataFrame) -> DataFrame:
     return (
         linked.filter("topic_offset - before.topic_offset > 1")
         .join(committed, "topic_partition", "left")
+        .withColumn("first_missing", F.expr("before.topic_offset + 1"))
         .selectExpr(
             "topic_partition",
-            "before.topic_offset + 1 AS first_missing",
+            "first_missing",
             "topic_offset - 1 AS last_missing",
-            "topic_offset - before.topic_offset - 1 AS n_missing",
-            "greatest(topic_offset - greatest(before.topic_offset + 1, next_offset), 0) AS n_unconsumed",
+            "topic_offset - first_missing AS n_missing",
+            "greatest(topic_offset - greatest(first_missing, next_offset), 0) AS n_unconsumed",
             "before.sent_at AS sent_before",
             "sent_at AS sent_after",
         )
@@ -59,9 +60,10 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 def default_value_bias(messages: DataFrame) -> DataFrame:
     """Per country and measure, the mean as reported and as it looks with 0 for what is missing."""
-    fields = fill_defaults(through_32_bits(decode_messages(messages)), {"country_code": UNKNOWN_COUNTRY})
+    fields = through_32_bits(decode_messages(messages))
     return (
-        fields.unpivot("country_code", list(MEASURE_FIELDS), "measure", "value")
+        fill_defaults(fields, {"country_code": UNKNOWN_COUNTRY})
+        .unpivot("country_code", list(MEASURE_FIELDS), "measure", "value")
         .groupBy("country_code", "measure")
         .agg(
             F.expr("count_if(value IS NULL) AS n_missing"),

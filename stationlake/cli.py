@@ -10,17 +10,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.analytics import models
+from stationlake.analytics.backlog import audit_raw_zone
+from stationlake.analytics.registry import TABLE_REPORTS, TOPIC_REPORTS
 from stationlake.operators.validation import check_files
 from stationlake.plans import batch_loads, publish
 from stationlake.plans.lake import LakeLayout, load_lake, maintain_table
 from stationlake.queries import ingest, reports, science, topic, upkeep
 from stationlake.schema import STORED_DEFAULTS, TABLE_SCHEMA, UNKNOWN_COUNTRY
 from stationlake.session import lake_session
-from stationlake.sources.files import count_from_one, scan_delimited
+from stationlake.sources.files import count_from_one, list_files, scan_delimited
 from stationlake.sources.landing import land_new_files
 from stationlake.sources.scratch import scratch_scope
 from stationlake.sources.topic import MESSAGES_PER_BATCH, Topic, open_topic, read_messages
-from stationlake.streaming import from_files, live_tables, revisions, sessions, to_table
+from stationlake.streaming import consumers, from_files, live_tables, revisions, sessions, to_table
 from stationlake.streaming.runner import TRIGGER_SECONDS, Run
 from stationlake.table import catalog, compaction, partitions, repairs
 
@@ -35,6 +38,8 @@ _LIVE_TABLES = {
     "revision_history": revisions.stream_revision_history,
 }
 
+_FORECASTS = {"high": models.forecast_next_day_high, "rain": models.predict_rain_tomorrow}
+
 # Every option once: its flag or positional name, and how argparse reads it.
 _OPTIONS = {
     "manifest": {"help": "CSV file with a header and the columns file_name, data_year"},
@@ -44,6 +49,9 @@ _OPTIONS = {
     "year": {"type": int},
     "folder": {"help": "folder to add the rows to"},
     "name": {"choices": list(_LIVE_TABLES)},
+    "report": {"choices": [*TABLE_REPORTS, *TOPIC_REPORTS], "metavar": "report"},
+    "target": {"choices": list(_FORECASTS)},
+    "model_folder": {"help": "new folder to save the trained model in"},
     "statement": {"help": "SQL, with :name for each parameter"},
     "query": {"help": "name of a function in stationlake.queries"},
     "snapshot": {"help": "folder of Parquet exports"},
@@ -58,6 +66,7 @@ _OPTIONS = {
     "--track-batches": {"action": "store_true", "help": "add a batch_id column to a new table"},
     "--threshold": {"type": int, "default": compaction.FILE_THRESHOLD},
     "--budget": {"type": int, "help": "most partitions to compact in this run"},
+    "--save-as": {"metavar": "TABLE", "help": "keep the result as this table of the database"},
     "--args": {"type": json.loads, "default": {}, "help": "parameters as a JSON object"},
 }
 _STREAM_OPTIONS = ("--topic", "--start", "--intake", "--trigger", "--drain")
@@ -124,9 +133,9 @@ def _create(job: Job) -> Result:
 @command("load", "manifest", "drop_folder", "first_year", "last_year", "--topic")
 def _load(job: Job) -> Result:
     """Land, publish, store and maintain the listed files of a range of years."""
-    args = job.args
-    topic = job.topic if args.topic else None
-    table = load_lake(job.manifest, args.drop_folder, job.lake, args.first_year, args.last_year, topic)
+    years = job.args.first_year, job.args.last_year
+    topic = job.topic if job.args.topic else None
+    table = load_lake(job.manifest, job.args.drop_folder, job.lake, *years, topic)
     return partitions.partition_file_counts(table)
 
 
@@ -136,11 +145,18 @@ def _land(job: Job) -> Result:
     return land_new_files(job.manifest, job.args.drop_folder, job.lake.raw_zone)
 
 
+@command("audit", "manifest", "drop_folder")
+def _audit(job: Job) -> Result:
+    """Compare the raw zone with the drop folder and the manifest."""
+    folders = (job.args.drop_folder, job.lake.raw_zone)
+    return audit_raw_zone(job.manifest, *(list_files(job.spark, folder) for folder in folders))
+
+
 @command("publish", "--files", "--topic")
 def _publish(job: Job) -> Result:
     """Publish the records of the raw zone that this command has not sent yet."""
-    progress = job.lake.checkpoint("sent_records")
-    return publish.resume_publishing(job.spark, job.lake.raw_zone, job.topic, progress, job.args.files)
+    raw_zone, progress = job.lake.raw_zone, job.lake.checkpoint("sent_records")
+    return publish.resume_publishing(job.spark, raw_zone, job.topic, progress, job.args.files)
 
 
 @command("quarantine", "folder", "--files")
@@ -190,7 +206,8 @@ def _stream(job: Job) -> Result:
 @command("stream-usable", "folder", *_STREAM_OPTIONS)
 def _stream_usable(job: Job) -> Result:
     """Append usable messages to the table, and the others to a dead-letter folder."""
-    return to_table.stream_with_dead_letters(job.messages, job.table, job.args.folder, job.run("usable"))
+    run = job.run("usable")
+    return to_table.stream_with_dead_letters(job.messages, job.table, job.args.folder, run)
 
 
 @command("stream-distinct", *_STREAM_OPTIONS)
@@ -208,8 +225,8 @@ def _stream_upserts(job: Job) -> Result:
 @command("stream-files", "--trigger", "--drain")
 def _stream_files(job: Job) -> Result:
     """Append each new file of the raw zone to the table."""
-    lake = job.lake
-    return from_files.stream_files_to_table(lake.raw_zone, job.table, job.run("files"), lake.ingest_reports)
+    lake, run = job.lake, job.run("files")
+    return from_files.stream_files_to_table(lake.raw_zone, job.table, run, lake.ingest_reports)
 
 
 @command("live", "name", *_STREAM_OPTIONS)
@@ -219,6 +236,13 @@ def _live(job: Job) -> Result:
     return _LIVE_TABLES[name](job.messages, job.database, name, job.run(name))
 
 
+@command("alerts", "folder", *_STREAM_OPTIONS)
+def _alerts(job: Job) -> Result:
+    """Add an alert to a folder whenever a message beats its station's stored record."""
+    stored = catalog.scan_table(job.table)
+    return consumers.stream_record_alerts(job.messages, stored, job.args.folder, job.run("alerts"))
+
+
 @command("compact", "--threshold", "--budget")
 def _compact(job: Job) -> Result:
     """Rewrite each partition that has too many files."""
@@ -255,6 +279,24 @@ def _repair_countries(job: Job) -> Result:
     return repairs.repair_unknown_country(job.table)
 
 
+@command("report", "report", "--topic", "--save-as")
+def _report(job: Job) -> Result:
+    """Run an analysis of the table or of the topic."""
+    name = job.args.report
+    if name in TABLE_REPORTS:
+        rows = TABLE_REPORTS[name](catalog.scan_whole_table(job.table))
+    else:
+        rows = TOPIC_REPORTS[name](job.topic.read(job.spark))
+    return catalog.save_table(job.database, job.args.save_as, rows) if job.args.save_as else rows
+
+
+@command("forecast", "target", "year", "model_folder")
+def _forecast(job: Job) -> Result:
+    """Learn from earlier years, save the model and predict each day of a year one day ahead."""
+    forecast = _FORECASTS[job.args.target]
+    return forecast(catalog.scan_whole_table(job.table), job.args.year, job.args.model_folder)
+
+
 @command("sql", "statement", "--args")
 def _sql(job: Job) -> Result:
     """Run a statement on the table."""

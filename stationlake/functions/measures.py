@@ -47,8 +47,8 @@ def has_station_day() -> Column:
     return F.expr("station_id IS NOT NULL AND record_date IS NOT NULL")
 
 
-def median_of_sorted(values: str) -> Column:
-    """The median of a sorted array, the mean of the middle two for an even number."""
-    return F.expr(
-        f"(get({values}, int((size({values}) - 1) div 2)) + get({values}, int(size({values}) div 2))) / 2"
-    )
+def median_of_sorted(values: str, count: str | None = None) -> Column:
+    """The median of a sorted array, or of its first `count` values; an even number has two."""
+    count = count or f"size({values})"
+    lower, upper = (f"get({values}, int(({count} - {back}) div 2))" for back in (1, 0))
+    return F.expr(f"({lower} + {upper}) / 2")

@@ -5,7 +5,7 @@ import operator
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +28,17 @@ def side_by_side(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).agg(*(F.max(column).alias(column) for column in values))
 
 
+def first_of_each(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], n: int
+) -> DataFrame:
+    """The first `n` rows of each group.
+
+    Spark applies the limit before the shuffle too, so a huge group never meets in one task.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("_place", place).filter(F.col("_place") <= n).drop("_place")
+
+
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few known rows, such as partition keys, that needs no Python worker."""
     if isinstance(schema, str):

@@ -44,9 +44,9 @@ def audit_cells(records: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
         *(F.expr(f"count_if({flag}) AS {flag}") for flag in flags.columns[1:]),
     )
+    n_readable = {cell: f"{cell}_readable" for cell in readable}
     per_cell = ", ".join(
-        f"'{cell}', {cell}_empty, " + (f"{cell}_readable" if cell in readable else f"n - {cell}_empty")
-        for cell in CELLS
+        f"'{cell}', {cell}_empty, {n_readable.get(cell, f'n - {cell}_empty')}" for cell in CELLS
     )
     return counts.selectExpr(
         "file_name", "n", f"stack({len(CELLS)}, {per_cell}) AS (cell, n_empty, n_readable)"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.geo import AXES, EARTH_RADIUS_M, distance_m, in_space
 from stationlake.operators.components import with_components
+from stationlake.operators.frames import first_of_each
 from stationlake.sources.scratch import materialize
 
 _POSITION = ["latitude", "longitude"]
@@ -36,14 +37,15 @@ def nearest_neighbours(stations: DataFrame, k: int, within_m: int | None = None)
     """
     stations = materialize(stations.select("station_id", *_POSITION))
     # Of the stations on one spot, only those with the least ids can be anybody's neighbours.
-    candidates = _first_of_each(stations, _POSITION, ["station_id"], k + 1).withColumns(in_space())
-    in_cells = candidates.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level").selectExpr(
+    candidates = first_of_each(stations, _POSITION, ["station_id"], k + 1).withColumns(in_space())
+    on_all_levels = candidates.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
+    in_cells = on_all_levels.selectExpr(
         "*", *(f"floor({axis} / {_cell_size('level')}) AS cell_{axis}" for axis in AXES)
     )
     cell = ["level", *(f"cell_{axis}" for axis in AXES)]
 
     in_sparse_cells = (
-        _first_of_each(in_cells, cell, ["station_id"], k + 1)
+        first_of_each(in_cells, cell, ["station_id"], k + 1)
         .filter(f"level < {_TOP_LEVEL}")
         .withColumn("n", F.count("*").over(Window.partitionBy(*cell)))
         .filter(F.col("n") <= k)
@@ -58,9 +60,9 @@ def nearest_neighbours(stations: DataFrame, k: int, within_m: int | None = None)
     # One metre more covers the stations that tie once distances are whole metres.
     bound = f"sqrt(3) * {_cell_size('level')}"
     reach = f"least({bound}, {within_m}) + 1" if within_m is not None else f"{bound} + 1"
-    probes = sites.withColumns({**in_space(), "reach": F.expr(reach)}).withColumn(
-        "level", F.expr(f"int(least(greatest(ceil(log2(reach / {_FINEST_CELL_M})), 0), {_TOP_LEVEL}))")
-    )
+    level = f"int(least(greatest(ceil(log2(reach / {_FINEST_CELL_M})), 0), {_TOP_LEVEL}))"
+    probes = sites.withColumns({**in_space(), "reach": F.expr(reach)})
+    probes = probes.withColumn("level", F.expr(level))
     for axis in AXES:
         ends = (f"floor(({axis} {sign} reach) / {_cell_size('level')})" for sign in "-+")
         probes = probes.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({', '.join(ends)}))"))
@@ -68,13 +70,12 @@ def nearest_neighbours(stations: DataFrame, k: int, within_m: int | None = None)
     offered = in_cells.select(
         *cell, F.col("station_id").alias("neighbour_id"), F.struct(*_POSITION).alias("there")
     )
-    found = probes.join(offered, cell).select(
-        *_POSITION, distance_m(F.struct(*_POSITION), F.col("there")).alias("distance_m"), "neighbour_id"
-    )
+    distance = distance_m(F.struct(*_POSITION), F.col("there")).alias("distance_m")
+    found = probes.join(offered, cell).select(*_POSITION, distance, "neighbour_id")
     if within_m is not None:
         found = found.filter(F.col("distance_m") <= within_m)
     nearest = (
-        _first_of_each(found, _POSITION, ["distance_m", "neighbour_id"], k + 1)
+        first_of_each(found, _POSITION, ["distance_m", "neighbour_id"], k + 1)
         .groupBy(*_POSITION)
         .agg(F.expr("sort_array(collect_list(struct(distance_m, neighbour_id))) AS nearest"))
     )
@@ -112,17 +113,22 @@ def _linked_cells(sites: DataFrame, size: float, link_m: int) -> DataFrame:
     )
     forward = ", ".join(f"{step}L" for step in steps if step > 0)
     a, b = _sampled_cells(sites, size, 1)
-    pairs = a.selectExpr("*", f"explode(array({forward})) AS step").withColumn(
-        "b", F.expr("a + step")
-    ).join(b, "b")
+    pairs = (
+        a.selectExpr("*", f"explode(array({forward})) AS step")
+        .withColumn("b", F.expr("a + step"))
+        .join(b, "b")
+    )
 
-    is_linked = F.exists("a_sites", lambda p: F.exists("b_sites", lambda q: distance_m(p, q) <= link_m))
+    is_linked = F.exists(
+        "a_sites", lambda p: F.exists("b_sites", lambda q: distance_m(p, q) <= link_m)
+    )
     is_crowded = F.greatest(F.size("a_sites"), F.size("b_sites")) > _SITES_PER_CELL
     links, scale = None, 1
     while True:
         judged = materialize(
-            pairs.select("a", "b", "a_cell", "b_cell", is_linked.alias("linked"), is_crowded.alias("crowded"))
-            .filter("linked OR crowded")
+            pairs.withColumn("linked", is_linked)
+            .filter(F.col("linked") | is_crowded)
+            .select("a", "b", "a_cell", "b_cell", "linked")
         )
         found = judged.filter("linked").select("a", "b")
         links = found if links is None else links.union(found)
@@ -147,7 +153,7 @@ def _sampled_cells(sites: DataFrame, size: float, scale: int) -> tuple[DataFrame
     parent = ", ".join(f"cell.{axis} div {_REFINEMENT} AS {axis}" for axis in AXES)
     in_cells = sites.withColumn("cell", F.expr(f"struct({cell})"))
     cells = (
-        _first_of_each(in_cells, ["node", "cell"], _POSITION, _SITES_PER_CELL + 1)
+        first_of_each(in_cells, ["node", "cell"], _POSITION, _SITES_PER_CELL + 1)
         .groupBy("node", "cell")
         .agg(F.collect_list(F.struct(*_POSITION)).alias("sites"))
         .selectExpr("node", "cell", f"struct({parent})", "sites")
@@ -155,11 +161,5 @@ def _sampled_cells(sites: DataFrame, size: float, scale: int) -> tuple[DataFrame
     return tuple(cells.toDF(end, f"{end}_cell", f"{end}_parent", f"{end}_sites") for end in "ab")
 
 
-def _first_of_each(rows: DataFrame, group: list[str], order: list[str], n: int) -> DataFrame:
-    # Spark applies the limit before the shuffle too, so a huge group never meets in one task.
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("_place", place).filter(F.col("_place") <= n).drop("_place")
-
-
 def _cell_size(level: str) -> str:
     return f"shiftleft({_FINEST_CELL_M}L, {level})"

@@ -161,7 +161,8 @@ class CheckedFiles:
         )
         return (
             self._judged(drop_header_rows(self.lines))
-            .select("file_name", "line_no", reason.alias("reason"), F.col("delivered").alias("line"))
+            .withColumn("reason", reason)
+            .selectExpr("file_name", "line_no", "reason", "delivered AS line")
             .filter("reason IS NOT NULL")
         )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.measures import has_station_day
 from stationlake.functions.partitions import Partition
+from stationlake.operators.frames import side_by_side
 from stationlake.operators.normalize import stored_form
 from stationlake.operators.parsing import parse_observations
 from stationlake.operators.validation import check_files
@@ -70,22 +71,21 @@ def load_missing_observations(table: Table, raw_zone: str) -> DataFrame:
 def reconcile(lines: DataFrame, observations: DataFrame) -> DataFrame:
     """Tells for each delivered station-day whether the table has it, and with the same measures.
 
-    Both sides are counted per version of the measures first, so no join can multiply repeats.
+    Both sides are counted per version of the measures first, so no join can multiply repeats. Of a
+    small delivery, Spark broadcasts the station-days and drops the table's others at the scan.
     """
 
-    def versions(rows: DataFrame, is_delivered: bool) -> DataFrame:
-        return rows.filter(has_station_day()).select(
-            *STATION_DAY, *MEASURES, F.lit(is_delivered).alias("is_delivered")
-        )
+    def versions(rows: DataFrame, count: str) -> DataFrame:
+        dated = rows.filter(has_station_day())
+        return dated.groupBy(*STATION_DAY, *MEASURES).agg(F.count("*").alias(count))
 
+    delivered = materialize(versions(delivered_observations(lines), "in_files"))
+    stored = versions(within_dates_of(observations, delivered), "in_table").join(
+        delivered.select(*STATION_DAY), list(STATION_DAY), "left_semi"
+    )
     return (
-        versions(delivered_observations(lines), True)
-        .union(versions(observations, False))
-        .groupBy(*STATION_DAY, *MEASURES)
-        .agg(
-            F.expr("count_if(is_delivered) AS in_files"),
-            F.expr("count_if(NOT is_delivered) AS in_table"),
-        )
+        side_by_side([*STATION_DAY, *MEASURES], delivered, stored)
+        .fillna(0, ["in_files", "in_table"])
         .groupBy(*STATION_DAY)
         .agg(
             F.expr("sum(in_files) AS n_file_rows"),
@@ -95,5 +95,4 @@ def reconcile(lines: DataFrame, observations: DataFrame) -> DataFrame:
                 " ELSE 'different' END AS status"
             ),
         )
-        .filter("n_file_rows > 0")
     )

@@ -72,10 +72,10 @@ def load_lake(
         raise OSError(f"Could not land {failure.file_name}: {failure.error}")
 
     publishing = Run(lake.checkpoint("publish"), trigger_seconds=None)
-    resume_ingest(spark, lake.raw_zone, topic, publishing, lake.ingest_reports).awaitTermination()
+    resume_ingest(spark, lake.raw_zone, topic, publishing, lake.ingest_reports)
 
     storing = Run(lake.checkpoint("store"), trigger_seconds=None)
-    stream_to_table(read_messages(spark, topic, max_per_trigger=None), table, storing).awaitTermination()
+    stream_to_table(read_messages(spark, topic, max_per_trigger=None), table, storing)
 
     maintain_table(table)
     return table

@@ -10,7 +10,9 @@ DATA = (
     "elevation, name, latitude, longitude"
 )
 COLUMNS = f"{DATA}, {KEYS}"
-FIELDS = "ghcn_din, date, prcp, snow, tmax, tmin, elevation, name, latitude, longitude, country_code"
+FIELDS = (
+    "ghcn_din, date, prcp, snow, tmax, tmin, elevation, name, latitude, longitude, country_code"
+)
 
 SPACE = r"[\t-\r\x{85}\p{Z}]"
 DIGITS = "[0-9]+(_[0-9]+)*"
@@ -23,12 +25,15 @@ def stripped(text: str) -> str:
 
 def number(text: str) -> str:
     bare = stripped(text)
-    return f"if(regexp_full_match({bare}, '{NUMBER}'), try_cast(replace({bare}, '_', '') AS DOUBLE), NULL)"
+    value = f"try_cast(replace({bare}, '_', '') AS DOUBLE)"
+    return f"if(regexp_full_match({bare}, '{NUMBER}'), {value}, NULL)"
 
 
 def readable_date(text: str) -> str:
     pattern = r"(?s)^ *([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[T ].*)?)?)? *$"
-    year, month, day = (f"nullif(regexp_extract({text}, '{pattern}', {i}), '')::INT" for i in (1, 2, 3))
+    year, month, day = (
+        f"nullif(regexp_extract({text}, '{pattern}', {i}), '')::INT" for i in (1, 2, 3)
+    )
     return f"try(make_date(nullif({year}, 0), coalesce({month}, 1), coalesce({day}, 1)))"
 
 
@@ -54,10 +59,6 @@ def stored(source: str, default: str = "0", no_name: str = "''") -> str:
     FROM (SELECT *, {readable_date("date")} AS record_date FROM {source})"""
 
 
-def same_partition(a: str, b: str) -> str:
-    return " AND ".join(f"{a}.{key} IS NOT DISTINCT FROM {b}.{key}" for key in KEYS.split(", "))
-
-
 def finite(column: str) -> str:
     return f"if(isfinite({column}), {column}, NULL)"
 
@@ -109,7 +110,8 @@ texts AS (
                                        '^{SPACE}+', ''), ';') AS pieces
     FROM lines GROUP BY file_name
 ), files AS (
-    SELECT *, coalesce(len(pieces) = 10 AND pieces[1] = 'GHCN_DIN', false) AS is_proper FROM openings
+    SELECT *, coalesce(len(pieces) = 10 AND pieces[1] = 'GHCN_DIN', false) AS is_proper
+    FROM openings
 ), pairs AS (
     SELECT *, [{number("part")} FOR part IN string_split(cells[9], ',')] AS pair
     FROM lines WHERE kind = 'record'
@@ -153,8 +155,8 @@ objects AS MATERIALIZED (
 ), arrived AS ({stored("decoded")}
 ), arrived_with_nulls AS ({stored("decoded", "NULL", "NULL")})"""
 
-# dated: the rows with a station and a date. days: one row per station-day. months: the station-months
-# with enough highs.
+# dated: the rows with a station and a date. days: one row per station-day.
+# months: the station-months with enough highs.
 DAYS = f"""
 dated AS (
     SELECT * FROM weather_data WHERE station_id IS NOT NULL AND record_date IS NOT NULL

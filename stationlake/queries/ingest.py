@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.analytics import backlog
 from stationlake.functions.delimited import split_cells
 from stationlake.functions.text import strip
 from stationlake.operators import parsing, validation
 from stationlake.operators.frames import local_frame, side_by_side
 from stationlake.plans import batch_loads, lake, publish
-from stationlake.queries.readback import N_DISTINCT_ROWS, N_ROWS, N_STATIONS, per_partition, published
+from stationlake.queries.readback import (
+    N_DISTINCT_ROWS,
+    N_ROWS,
+    N_STATIONS,
+    per_partition,
+    published,
+)
 from stationlake.schema import PARTITION_KEYS, STATION_DAY
 from stationlake.sources import files
 from stationlake.sources.snapshot import Sandbox, Snapshot
@@ -18,6 +25,21 @@ from stationlake.table.catalog import scan_whole_table
 FIRST_YEAR, LAST_YEAR = 2015, 2020
 
 
+def audit_raw_zone(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Which files wait to be landed, and which landed ones no longer match their delivery."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return backlog.audit_raw_zone(
+        snapshot.manifest(), snapshot.delivered_files(), snapshot.landed_files()
+    )
+
+
+def publishing_backlog(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The records that each file has yet to send, and the saved progress that can't be right."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    report = validation.ingest_report(snapshot.lines())
+    return backlog.publishing_backlog(report, snapshot.ingest_progress())
+
+
 def validate_file_headers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Which delivered or listed files have an acceptable header, before any is loaded."""
     snapshot = Snapshot(spark, snapshot_dir)
@@ -50,15 +72,17 @@ def quarantine_rejected_lines(spark: SparkSession, snapshot_dir: str) -> DataFra
 
 def scan_delimited_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Reads real files in parallel splits and gives each line's number, kind and cells."""
-    lines = files.scan_delimited(spark, Sandbox(spark, snapshot_dir).restore_files())
+    sandbox = Sandbox(spark, snapshot_dir)
+    lines = files.count_from_one(files.scan_delimited(spark, sandbox.restore_files()))
     cells = F.transform(split_cells(F.col("line")), strip)
-    return files.count_from_one(lines).select(
+    described = lines.select(
         "file_name",
         "line_no",
         validation.line_kind().alias("kind"),
         F.size(cells).alias("n_cells"),
         F.array_join(cells, "\n").alias("cells"),
     )
+    return sandbox.save("lines", described)
 
 
 def cut_at_invalid_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -92,17 +116,18 @@ def resume_file_ingest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def backfill_years(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Appends the files listed for 2015 to 2020 to the table; rows per partition before and after."""
+    """Appends the files listed for 2015 to 2020 to the table; its rows before and after."""
     sandbox = Sandbox(spark, snapshot_dir)
     table, snapshot = sandbox.restore_table(), sandbox.snapshot
-    batch_loads.backfill_years(table, sandbox.restore_files(), snapshot.manifest(), FIRST_YEAR, LAST_YEAR)
+    raw_zone = sandbox.restore_files()
+    batch_loads.backfill_years(table, raw_zone, snapshot.manifest(), FIRST_YEAR, LAST_YEAR)
     before = per_partition(snapshot.table_rows(), n_before=N_ROWS)
     after = per_partition(scan_whole_table(table), n_after=N_ROWS, n_distinct_rows=N_DISTINCT_ROWS)
     return side_by_side(PARTITION_KEYS, before, after).fillna(0, "n_before")
 
 
 def reload_year_partitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Replaces the partitions of 2020 with freshly delivered records and leaves the others alone."""
+    """Replaces the partitions of 2020 with fresh records and leaves the others alone."""
     sandbox = Sandbox(spark, snapshot_dir)
     table = sandbox.restore_table()
     replaced = batch_loads.reload_year(table, sandbox.restore_files(), LAST_YEAR)
@@ -139,7 +164,7 @@ def stream_new_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     comes_first = F.xxhash64("file_name") < 0
     for delivery in (lines.filter(comes_first), lines.filter(~comes_first)):
         raw_zone = sandbox.restore_files("raw", delivery)
-        stream_files_to_table(raw_zone, table, sandbox.drain()).awaitTermination()
+        stream_files_to_table(raw_zone, table, sandbox.drain())
     return per_partition(
         scan_whole_table(table),
         n_rows=N_ROWS,

@@ -1,9 +1,46 @@
 """The results of `ingest` in DuckDB SQL."""
 
-from stationlake.queries.common_sql import COLUMNS, DATA, FIELDS, FILES, KEYS, TABLE, number, readable_date
+from stationlake.queries.common_sql import (
+    COLUMNS,
+    DATA,
+    FIELDS,
+    FILES,
+    KEYS,
+    TABLE,
+    number,
+    readable_date,
+)
 
 _LISTED = "file_name IN (SELECT file_name FROM load_manifest WHERE data_year BETWEEN 2015 AND 2020)"
 
+RAW_ZONE_AUDIT = """
+WITH delivered AS (
+    SELECT file_name, sum(strlen(line) + 1)::BIGINT AS delivered_bytes FROM raw_lines GROUP BY ALL
+), listed AS (
+    SELECT DISTINCT file_name, true AS is_listed FROM load_manifest
+)
+SELECT file_name,
+       CASE WHEN size_bytes IS NULL AND delivered_bytes IS NULL THEN 'undelivered'
+            WHEN size_bytes IS NULL THEN if(is_listed, 'pending', 'unlisted')
+            WHEN delivered_bytes IS NULL THEN 'withdrawn'
+            ELSE if(size_bytes = delivered_bytes, 'current', 'stale') END AS status,
+       coalesce(is_listed, false) AS is_listed, delivered_bytes, size_bytes AS landed_bytes
+FROM listed FULL JOIN delivered USING (file_name) FULL JOIN landed_files USING (file_name)
+"""
+
+PUBLISHING_BACKLOG = f"""
+WITH {FILES}, counted AS (
+    SELECT file_name, count(sent.line_no) AS n_records
+    FROM files LEFT JOIN sent USING (file_name) GROUP BY ALL
+)
+SELECT coalesce(file_name, csv_file) AS file_name, n_records, coalesce(record_count, 0) AS n_sent,
+       if(n_records > n_sent, n_records - n_sent, 0) AS n_remaining,
+       CASE WHEN n_remaining > 0 THEN if(n_sent > 0, 'partial', 'waiting')
+            WHEN n_records IS NULL THEN 'orphan'
+            ELSE if(n_sent = n_records, 'done', 'overrun') END AS state
+FROM counted FULL JOIN ingest_cursors ON csv_file = file_name
+"""
+
 HEADER_VERDICTS = f"""
 WITH {FILES}, listed AS (SELECT DISTINCT file_name, true AS is_listed FROM load_manifest)
 SELECT file_name, coalesce(is_listed, false) AS is_listed, coalesce(len(pieces), 0)::INT AS n_cells,
@@ -66,7 +103,8 @@ WHERE kind <> 'header'
 
 SCANNED_LINES = f"""
 WITH {FILES}
-SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY lines.line_no) AS line_no, kind,
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY lines.line_no) AS line_no,
+       kind,
        len(cells)::INT AS n_cells, array_to_string(cells, chr(10)) AS cells
 FROM lines
 """

@@ -34,7 +34,8 @@ SELECT month, count(*) AS n_rows, count(DISTINCT record_date) AS n_days,
        avg({temperature("temperature_max")}) AS mean_temperature_max,
        avg({temperature("temperature_min")}) AS mean_temperature_min,
        max({amount("precipitation")}) AS max_precipitation
-FROM weather_data WHERE country_code = 'XA' AND year = 2018 AND station_id = 'XA999999999' GROUP BY ALL
+FROM weather_data WHERE country_code = 'XA' AND year = 2018 AND station_id = 'XA999999999'
+GROUP BY ALL
 """
 
 STATION_MONTHS = f"""
@@ -47,11 +48,13 @@ FROM days GROUP BY ALL
 
 WETTEST_STATIONS = f"""
 WITH {DAYS}, {_COUNTRY_RAIN}, totals AS (
-    SELECT country_code, station_id, sum(round(rain * 10))::BIGINT AS total_tenths, count(*) AS n_days
+    SELECT country_code, station_id, sum(round(rain * 10))::BIGINT AS total_tenths,
+           count(*) AS n_days
     FROM country_rain GROUP BY ALL
 )
 SELECT country_code,
-       row_number() OVER (PARTITION BY country_code ORDER BY total_tenths DESC, station_id)::INT AS rank,
+       row_number() OVER (PARTITION BY country_code ORDER BY total_tenths DESC, station_id)::INT
+           AS rank,
        station_id, total_tenths, n_days
 FROM totals QUALIFY rank <= 10
 """
@@ -65,10 +68,13 @@ SELECT CASE grouping({KEYS}) WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN
 FROM weather_data GROUP BY ROLLUP ({KEYS})
 """
 
+_MONTH_MEANS = ", ".join(
+    f"avg(rain) FILTER (month(record_date) = {m}) AS m{m:02d}" for m in range(1, 13)
+)
 RAIN_PIVOT = f"""
 WITH {DAYS}, {_COUNTRY_RAIN}, years AS (
     SELECT country_code, year(record_date)::INT AS year,
-           {", ".join(f"avg(rain) FILTER (month(record_date) = {m}) AS m{m:02d}" for m in range(1, 13))},
+           {_MONTH_MEANS},
            avg(rain) AS year_mean
     FROM country_rain GROUP BY ALL
 )
@@ -77,6 +83,10 @@ FROM years this LEFT JOIN years previous
   ON previous.country_code IS NOT DISTINCT FROM this.country_code AND previous.year = this.year - 1
 """
 
+_PERCENTILES = ", ".join(
+    f"min(value) FILTER (100 * at_or_below >= {p} * n_values) AS p{p:02d}"
+    for p in (5, 25, 50, 75, 95)
+)
 TEMPERATURE_PERCENTILES = f"""
 WITH ranked AS (
     SELECT country_code, month, temperature_max AS value,
@@ -85,7 +95,7 @@ WITH ranked AS (
     FROM weather_data WHERE {temperature("temperature_max")} IS NOT NULL
 )
 SELECT country_code, month, n_values,
-       {", ".join(f"min(value) FILTER (100 * at_or_below >= {p} * n_values) AS p{p:02d}" for p in (5, 25, 50, 75, 95))}
+       {_PERCENTILES}
 FROM ranked GROUP BY ALL
 """
 
@@ -115,7 +125,8 @@ WITH {DAYS}, described AS (
                   OVER (PARTITION BY station_id ORDER BY record_date) AS is_change
     FROM described
 ), versions AS (
-    SELECT *, sum(is_change::INT) OVER (PARTITION BY station_id ORDER BY record_date)::INT AS version
+    SELECT *,
+           sum(is_change::INT) OVER (PARTITION BY station_id ORDER BY record_date)::INT AS version
     FROM marked
 )
 SELECT station_id, version, min(record_date) AS valid_from,
@@ -126,7 +137,8 @@ FROM versions GROUP BY station_id, version, name, elevation, latitude, longitude
 
 NETWORK_CHANGES = f"""
 WITH {DAYS}, careers AS (
-    SELECT country_code, station_id, list(DISTINCT year(record_date)) AS years FROM dated GROUP BY ALL
+    SELECT country_code, station_id, list(DISTINCT year(record_date)) AS years FROM dated
+    GROUP BY ALL
 ), spans AS (
     SELECT *, unnest(generate_series(first_year, last_year))::INT AS year
     FROM (SELECT *, min(list_min(years)) OVER (PARTITION BY country_code) AS first_year,
@@ -142,7 +154,8 @@ FROM spans GROUP BY country_code, year
 STATION_COMPLETENESS = f"""
 WITH {DAYS}, expected AS (
     SELECT station_id,
-           min(record_date) + unnest(range(max(record_date) - min(record_date) + 1))::INT AS record_date
+           min(record_date) + unnest(range(max(record_date) - min(record_date) + 1))::INT
+               AS record_date
     FROM days GROUP BY station_id
 ), marked AS (
     SELECT station_id, year(record_date)::INT AS year, reported,
@@ -176,17 +189,21 @@ _FAILURES = {
     "amount_range": f"{finite('precipitation')} NOT BETWEEN 0 AND 2000"
     f" OR {finite('snow')} NOT BETWEEN 0 AND 2000",
     "min_above_max": f"{temperature('temperature_min')} > {temperature('temperature_max')}",
-    "bad_position": "NOT (latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)",
+    # Parquet's bounds leave NaN out, so DuckDB would settle a range test alone without looking.
+    "bad_position": "isnan(latitude) OR isnan(longitude)"
+    " OR NOT (latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)",
 }
 
 QUALITY_FLAGS = " UNION ALL ".join(
-    f"SELECT station_id, record_date, batch_id, '{name}' AS failed_check FROM weather_data WHERE {rule}"
+    f"SELECT station_id, record_date, batch_id, '{name}' AS failed_check "
+    f"FROM weather_data WHERE {rule}"
     for name, rule in _FAILURES.items()
 )
 
 STUCK_RUNS = f"""
 WITH {DAYS}, marked AS (
-    SELECT *, record_date - row_number() OVER (PARTITION BY station_id, high ORDER BY record_date)::INT AS run
+    SELECT *, record_date - row_number()
+               OVER (PARTITION BY station_id, high ORDER BY record_date)::INT AS run
     FROM highs
 )
 SELECT station_id, min(record_date) AS start_date, max(record_date) AS end_date,
@@ -224,7 +241,8 @@ FROM marked GROUP BY batch_id, newest_before
 # The exact counts that the sketches of `approx_distinct_stations` approximate.
 DISTINCT_STATIONS = f"""
 WITH {DAYS}
-SELECT CASE grouping(country_code, year) WHEN 0 THEN 'year' WHEN 1 THEN 'country' ELSE 'all' END AS level,
+SELECT CASE grouping(country_code, year) WHEN 0 THEN 'year' WHEN 1 THEN 'country' ELSE 'all' END
+           AS level,
        country_code, year, count(*) AS n_rows, count(DISTINCT station_id) AS n_stations,
        count(DISTINCT (station_id, record_date)) AS n_station_days
 FROM dated GROUP BY ROLLUP (country_code, year)

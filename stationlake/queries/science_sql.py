@@ -6,9 +6,11 @@ from stationlake.queries.common_sql import DAYS, LOCATED, amount, temperature
 def _positions(source: str) -> str:
     return f"""
     positions AS (
-        SELECT station_id, latitude, longitude FROM {source} WHERE station_id IS NOT NULL AND {LOCATED}
+        SELECT station_id, latitude, longitude FROM {source}
+        WHERE station_id IS NOT NULL AND {LOCATED}
         GROUP BY station_id, latitude, longitude
-        QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY count(*) DESC, latitude, longitude) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY station_id ORDER BY count(*) DESC, latitude, longitude) = 1
     )"""
 
 
@@ -58,18 +60,21 @@ WITH {DAYS}, thresholds AS (
     SELECT station_id, list_sort(list(high))[(9 * count(*) + 9) // 10] AS threshold
     FROM highs GROUP BY station_id
 ), hot AS (
-    SELECT *, record_date - row_number() OVER (PARTITION BY station_id ORDER BY record_date)::INT AS wave
+    SELECT *, record_date - row_number() OVER (PARTITION BY station_id ORDER BY record_date)::INT
+               AS wave
     FROM highs JOIN thresholds USING (station_id) WHERE high > threshold
 )
 SELECT station_id, min(record_date) AS start_date, max(record_date) AS end_date, count(*) AS n_days,
-       threshold, max(high) AS peak_high, first(record_date ORDER BY high DESC, record_date) AS peak_date
+       threshold, max(high) AS peak_high,
+       first(record_date ORDER BY high DESC, record_date) AS peak_date
 FROM hot GROUP BY station_id, threshold, wave HAVING count(*) >= 3
 """
 
 LONGEST_SPELLS = f"""
 WITH {DAYS}, marked AS (
     SELECT station_id, record_date, if(rain < 1, 'dry', 'wet') AS kind,
-           record_date - row_number() OVER (PARTITION BY station_id, rain < 1 ORDER BY record_date)::INT AS spell
+           record_date - row_number()
+               OVER (PARTITION BY station_id, rain < 1 ORDER BY record_date)::INT AS spell
     FROM days WHERE rain IS NOT NULL
 ), spells AS (
     SELECT station_id, kind, count(*) AS n_days, min(record_date) AS start_date,
@@ -139,7 +144,8 @@ WITH {DAYS}, anomalies AS (
                - avg(b.anomaly) FILTER (b.first_day < a.first_day) AS shift
     FROM anomalies a JOIN anomalies b USING (station_id) GROUP BY a.station_id, a.first_day
 ), best AS (
-    SELECT station_id, n_months, break_month, shift, abs(shift) * sqrt(p * (n_months - p) / n_months) AS score
+    SELECT station_id, n_months, break_month, shift,
+           abs(shift) * sqrt(p * (n_months - p) / n_months) AS score
     FROM splits WHERE p >= 6 AND n_months - p >= 6
     QUALIFY score >= max(score) OVER (PARTITION BY station_id) - 1e-9
 )
@@ -165,7 +171,8 @@ WITH {DAYS}, country_highs AS (
     SELECT country_code, station_id, record_date, max({temperature("temperature_max")}) AS high
     FROM dated GROUP BY ALL
 ), anomalies0 AS (
-    SELECT country_code, station_id, year(record_date)::INT AS year, month(record_date)::INT AS month,
+    SELECT country_code, station_id, year(record_date)::INT AS year,
+           month(record_date)::INT AS month,
            avg(high) AS value, 0::DOUBLE AS anomaly
     FROM country_highs GROUP BY 1, 2, 3, 4 HAVING count(high) >= 20
 ), {_FITTING_TURNS}
@@ -220,10 +227,12 @@ WITH RECURSIVE cell_days AS MATERIALIZED (
     FROM (SELECT record_date AS day, floor(latitude)::INT AS lat,
                  if(longitude = 180, -180, floor(longitude))::INT AS lon, max(precipitation) AS peak
           FROM weather_data
-          WHERE record_date IS NOT NULL AND {amount("precipitation")} >= 25 AND {LOCATED} GROUP BY ALL)
+          WHERE record_date IS NOT NULL AND {amount("precipitation")} >= 25 AND {LOCATED}
+          GROUP BY ALL)
 ), touches AS MATERIALIZED (
     SELECT a.id, b.id AS other
-    FROM (SELECT *, day + unnest([-1, 0, 1]) AS near FROM cell_days) a JOIN cell_days b ON b.day = near
+    FROM (SELECT *, day + unnest([-1, 0, 1]) AS near FROM cell_days) a
+    JOIN cell_days b ON b.day = near
     WHERE abs(a.lat - b.lat) <= 1 AND abs(a.lon - b.lon) IN (0, 1, 359)
 ), reached(origin, id) AS (
     SELECT id, id FROM touches GROUP BY id HAVING min(other) = id
@@ -231,7 +240,8 @@ WITH RECURSIVE cell_days AS MATERIALIZED (
 ), events AS (
     SELECT id, min(origin) AS origin FROM reached GROUP BY id
 )
-SELECT min(day) AS start_date, arg_min(lat, id) AS start_latitude, arg_min(lon, id) AS start_longitude,
+SELECT min(day) AS start_date, arg_min(lat, id) AS start_latitude,
+       arg_min(lon, id) AS start_longitude,
        max(day) AS end_date, count(*) AS n_cell_days, count(DISTINCT (lat, lon)) AS n_cells,
        max(peak) AS peak_precipitation
 FROM cell_days JOIN events USING (id) GROUP BY origin

@@ -4,11 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.analytics import traffic
+from stationlake.analytics import backlog, traffic
 from stationlake.operators.messages import decode_messages
 from stationlake.operators.normalize import stored_form
 from stationlake.plans.publish import republish_table
-from stationlake.queries.readback import N_DISTINCT_ROWS, N_ROWS, N_STATIONS, per_partition, published
+from stationlake.queries.readback import (
+    N_DISTINCT_ROWS,
+    N_ROWS,
+    N_STATIONS,
+    per_partition,
+    published,
+)
 from stationlake.schema import MESSAGE_ID, PARTITION_KEYS, UNKNOWN_COUNTRY
 from stationlake.sources.snapshot import Sandbox, Snapshot
 from stationlake.streaming import consumers, drills, live_tables, revisions, sessions, to_table
@@ -21,7 +27,7 @@ def stream_messages_to_table(spark: SparkSession, snapshot_dir: str) -> DataFram
     """Streams every message into an empty table and reads the table through the catalog."""
     sandbox = Sandbox(spark, snapshot_dir)
     table = sandbox.empty_table()
-    to_table.stream_to_table(sandbox.restore_stream(), table, sandbox.drain()).awaitTermination()
+    to_table.stream_to_table(sandbox.restore_stream(), table, sandbox.drain())
     return scan_whole_table(table)
 
 
@@ -30,7 +36,7 @@ def stream_to_table_keep_nulls(spark: SparkSession, snapshot_dir: str) -> DataFr
     sandbox = Sandbox(spark, snapshot_dir)
     table, defaults = sandbox.empty_table(), {"country_code": UNKNOWN_COUNTRY}
     messages = sandbox.restore_stream(batches=1)
-    to_table.stream_to_table(messages, table, sandbox.drain(), defaults).awaitTermination()
+    to_table.stream_to_table(messages, table, sandbox.drain(), defaults)
     return scan_whole_table(table)
 
 
@@ -39,20 +45,23 @@ def recover_stream_after_stop(spark: SparkSession, snapshot_dir: str) -> DataFra
     drained, and restarted once more with nothing new. Gives the rows per partition."""
     sandbox = Sandbox(spark, snapshot_dir)
     table, messages, run = sandbox.empty_table(), sandbox.restore_stream(), sandbox.drain()
-    drills.stop_before_commit(stored_form(decode_messages(messages)), TableSink(table).write_batch, run)
+    rows = stored_form(decode_messages(messages))
+    drills.stop_before_commit(rows, TableSink(table).write_batch, run)
     for _ in range(2):
-        to_table.stream_to_table(messages, table, run).awaitTermination()
+        to_table.stream_to_table(messages, table, run)
     return per_partition(
-        scan_whole_table(table), n_rows=N_ROWS, n_stations=N_STATIONS, n_distinct_rows=N_DISTINCT_ROWS
+        scan_whole_table(table),
+        n_rows=N_ROWS,
+        n_stations=N_STATIONS,
+        n_distinct_rows=N_DISTINCT_ROWS,
     )
 
 
 def stream_dead_letters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Stores the usable messages, and gives the dead-letter folder that the others went to."""
     sandbox = Sandbox(spark, snapshot_dir)
-    to_table.stream_with_dead_letters(
-        sandbox.restore_stream(batches=1), sandbox.empty_table(), sandbox.path("dead"), sandbox.drain()
-    ).awaitTermination()
+    table, messages = sandbox.empty_table(), sandbox.restore_stream(batches=1)
+    to_table.stream_with_dead_letters(messages, table, sandbox.path("dead"), sandbox.drain())
     return sandbox.read("dead", to_table.DEAD_LETTER_SCHEMA)
 
 
@@ -60,7 +69,7 @@ def stream_distinct_observations(spark: SparkSession, snapshot_dir: str) -> Data
     """Streams into an empty table, dropping every re-sent message however late it comes."""
     sandbox = Sandbox(spark, snapshot_dir)
     table = sandbox.empty_table()
-    to_table.stream_distinct(sandbox.restore_stream(), table, sandbox.drain()).awaitTermination()
+    to_table.stream_distinct(sandbox.restore_stream(), table, sandbox.drain())
     return scan_whole_table(table)
 
 
@@ -68,7 +77,7 @@ def upsert_messages_into_table(spark: SparkSession, snapshot_dir: str) -> DataFr
     """Merges the stream into the stored table, so that corrections replace rows."""
     sandbox = Sandbox(spark, snapshot_dir)
     table, messages = sandbox.restore_table(), sandbox.restore_stream(batches=1)
-    to_table.stream_upserts(messages, table, sandbox.drain()).awaitTermination()
+    to_table.stream_upserts(messages, table, sandbox.drain())
     return scan_whole_table(table)
 
 
@@ -76,7 +85,7 @@ def compact_between_batches(spark: SparkSession, snapshot_dir: str) -> DataFrame
     """Appends the stream to the fragmented table and compacts after every batch."""
     sandbox = Sandbox(spark, snapshot_dir)
     table, messages = sandbox.restore_table(fragmented=True), sandbox.restore_stream()
-    to_table.stream_to_table(messages, table, sandbox.drain(), compact_every=1).awaitTermination()
+    to_table.stream_to_table(messages, table, sandbox.drain(), compact_every=1)
     compaction.compact_partitions(table)
     rows = per_partition(scan_whole_table(table), n_rows=N_ROWS, n_stations=N_STATIONS)
     return compaction.with_files_after(table, rows).withColumnRenamed("files_after", "n_files")
@@ -86,18 +95,15 @@ def consume_from_committed_offsets(spark: SparkSession, snapshot_dir: str) -> Da
     """Decodes the messages from a consumer's committed offsets on, saving the offsets reached."""
     sandbox = Sandbox(spark, snapshot_dir)
     messages = sandbox.restore_stream(start=sandbox.snapshot.committed_offsets())
-    consumers.consume(
-        messages, sandbox.path("decoded"), sandbox.path("offsets"), sandbox.drain()
-    ).awaitTermination()
+    consumers.consume(messages, sandbox.path("decoded"), sandbox.path("offsets"), sandbox.drain())
     return sandbox.read("decoded", consumers.decoded_fields(messages).schema)
 
 
 def stream_record_alerts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Raises an alert for each message that beats its station's record for the calendar month."""
     sandbox = Sandbox(spark, snapshot_dir)
-    consumers.stream_record_alerts(
-        sandbox.restore_stream(), sandbox.snapshot.observations(), sandbox.path("alerts"), sandbox.drain()
-    ).awaitTermination()
+    messages, stored = sandbox.restore_stream(), sandbox.snapshot.observations()
+    consumers.stream_record_alerts(messages, stored, sandbox.path("alerts"), sandbox.drain())
     return sandbox.read("alerts", consumers.ALERT_SCHEMA)
 
 
@@ -150,6 +156,12 @@ def topic_offset_gaps(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return traffic.offset_gaps(snapshot.messages(), snapshot.committed_offsets())
 
 
+def consumer_lag(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """How many messages, and how many seconds of traffic, a consumer has yet to take."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return backlog.consumer_lag(snapshot.messages(), snapshot.committed_offsets())
+
+
 def message_schema_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The keys and value types that producers really send."""
     return traffic.schema_drift(Snapshot(spark, snapshot_dir).messages())
@@ -167,5 +179,5 @@ def frequent_stations(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def _drained(spark: SparkSession, snapshot_dir: str, job: Callable) -> DataFrame:
     sandbox = Sandbox(spark, snapshot_dir)
-    job(sandbox.restore_stream(), sandbox.database, "live", sandbox.drain()).awaitTermination()
+    job(sandbox.restore_stream(), sandbox.database, "live", sandbox.drain())
     return live_tables.read_live_table(sandbox.database, "live")

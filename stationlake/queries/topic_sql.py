@@ -22,7 +22,9 @@ STREAMED_TABLE_WITH_NULLS = f"WITH {MESSAGES} SELECT {COLUMNS} FROM arrived_with
 
 DISTINCT_OBSERVATIONS = f"WITH {MESSAGES} SELECT DISTINCT {COLUMNS} FROM arrived"
 
-NORMALIZED_MESSAGES = f"WITH {MESSAGES} SELECT topic_partition, topic_offset, {COLUMNS} FROM arrived"
+NORMALIZED_MESSAGES = f"""
+WITH {MESSAGES} SELECT topic_partition, topic_offset, {COLUMNS} FROM arrived
+"""
 
 TOUCHED_PARTITIONS = f"WITH {MESSAGES} SELECT {KEYS}, count(*) AS n_rows FROM arrived GROUP BY ALL"
 
@@ -106,7 +108,8 @@ QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY record_date DESC, {_
 
 STATION_SESSIONS = f"""
 WITH {MESSAGES}, marked AS (
-    SELECT *, coalesce(epoch_us(sent_at) - epoch_us(lag(sent_at) OVER in_order) > 3e8, true) AS opens
+    SELECT *,
+           coalesce(epoch_us(sent_at) - epoch_us(lag(sent_at) OVER in_order) > 3e8, true) AS opens
     FROM arrived WHERE station_id IS NOT NULL
     WINDOW in_order AS (PARTITION BY station_id ORDER BY sent_at)
 ), numbered AS (
@@ -133,7 +136,8 @@ QUALIFY row_number() OVER in_order > 1 AND old_value IS DISTINCT FROM new_value
 """
 
 REPUBLISHED_ROWS = """
-SELECT station_id AS ghcn_din, strftime(record_date, '%Y-%m-%d') AS date, precipitation AS prcp, snow,
+SELECT station_id AS ghcn_din, strftime(record_date, '%Y-%m-%d') AS date, precipitation AS prcp,
+       snow,
        temperature_max AS tmax, temperature_min AS tmin, elevation, name, latitude, longitude,
        country_code
 FROM weather_data
@@ -154,6 +158,18 @@ SELECT topic_partition, first_missing, last_missing, last_missing - first_missin
 FROM pairs LEFT JOIN committed_offsets USING (topic_partition) WHERE last_missing >= first_missing
 """
 
+CONSUMER_LAG = """
+SELECT topic_partition, next_offset, max(topic_offset) + 1 AS end_offset,
+       count(*) FILTER (topic_offset >= coalesce(next_offset, topic_offset)) AS n_waiting,
+       min(sent_at) FILTER (topic_offset >= coalesce(next_offset, topic_offset))
+           AS oldest_waiting_at,
+       max(sent_at) AS newest_sent_at,
+       coalesce(epoch_us(newest_sent_at) // 1000000 - epoch_us(oldest_waiting_at) // 1000000, 0)
+           AS seconds_behind
+FROM topic_messages LEFT JOIN committed_offsets USING (topic_partition)
+GROUP BY topic_partition, next_offset
+"""
+
 SCHEMA_DRIFT = f"""
 WITH {MESSAGES}, keys AS (
     SELECT sent_at, object, unnest(list_distinct(json_keys(object))) AS field_name FROM objects
@@ -167,7 +183,8 @@ WITH {MESSAGES}, keys AS (
 SELECT field_name, json_type,
        CASE WHEN field_name IN ('ghcn_din', 'date', 'name', 'country_code')
                 THEN json_type IN ('string', 'null')
-            WHEN field_name IN ('prcp', 'snow', 'tmax', 'tmin', 'elevation', 'latitude', 'longitude')
+            WHEN field_name
+                IN ('prcp', 'snow', 'tmax', 'tmin', 'elevation', 'latitude', 'longitude')
                 THEN json_type IN ('number', 'null')
             ELSE false END AS is_expected,
        count(*) AS n_messages, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at

@@ -25,12 +25,9 @@ def create_weather_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     append_rows(sandbox.empty_table(), sandbox.snapshot.table_rows())
     database = catalog.create_database(spark, sandbox.database.location, sandbox.database.name)
     table = catalog.create_table(database)
-    unset = {"string": "''", "date": "NULL"}
-    n_set = scan_whole_table(table).selectExpr(
-        *(
-            f"count(nullif({field.name}, {unset.get(field.dataType.simpleString(), 0)})) AS {field.name}"
-            for field in table.schema
-        )
+    rows, unset = scan_whole_table(table), {"string": "''", "date": "NULL"}
+    n_set = rows.selectExpr(
+        *(f"count(nullif({name}, {unset.get(kind, 0)})) AS {name}" for name, kind in rows.dtypes)
     )
     columns = catalog.verify_table(spark, database.name, table.short_name)
     return columns.join(n_set.unpivot([], None, "column_name", "n_set"), "column_name")
@@ -84,10 +81,11 @@ def compact_partitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     table = Sandbox(spark, snapshot_dir).restore_table(fragmented=True)
     before = materialize(partitions.partition_file_counts(table))
     compaction.compact_partitions(table)
+    after = partitions.partition_file_counts(table)
     return side_by_side(
         PARTITION_KEYS,
         before.selectExpr(*PARTITION_KEYS, "n_files AS files_before"),
-        partitions.partition_file_counts(table).selectExpr(*PARTITION_KEYS, "n_files AS files_after"),
+        after.selectExpr(*PARTITION_KEYS, "n_files AS files_after"),
         per_partition(scan_whole_table(table), n_rows=N_ROWS, n_distinct_rows=N_DISTINCT_ROWS),
     )
 
@@ -117,14 +115,16 @@ def maintain_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The periodic upkeep: compacts, then stores the column statistics and reads them back."""
     table = Sandbox(spark, snapshot_dir).restore_table(fragmented=True)
     stored = lake.maintain_table(table)
-    n_files = partitions.partition_file_counts(table).selectExpr("coalesce(sum(n_files), 0)").scalar()
+    files = partitions.partition_file_counts(table)
+    n_files = files.selectExpr("coalesce(sum(n_files), 0)").scalar()
     return stored.select("column_name", n_files.alias("n_files"), *stored.columns[1:])
 
 
 def partition_statistics(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Stores zeros, non-finite values and bounds per partition and numeric column."""
     sandbox = Sandbox(spark, snapshot_dir)
-    return sandbox.save("statistics", statistics.partition_statistics(sandbox.snapshot.table_rows()))
+    rows = sandbox.snapshot.table_rows()
+    return sandbox.save("statistics", statistics.partition_statistics(rows))
 
 
 def deduplicate_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:

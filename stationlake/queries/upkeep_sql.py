@@ -33,7 +33,8 @@ _LAYOUT = f"""
 TABLE_COLUMNS = f"WITH {TABLE} " + " UNION ALL ".join(
     f"""
     SELECT '{column}' AS column_name, {position} AS position, '{_TYPES[column]}' AS data_type,
-           {position > 10} AS is_partition, count(nullif({column}, {_UNSET[_TYPES[column]]})) AS n_set
+           {position > 10} AS is_partition,
+           count(nullif({column}, {_UNSET[_TYPES[column]]})) AS n_set
     FROM tbl"""
     for position, column in enumerate(COLUMNS.split(", "), 1)
 )
@@ -132,7 +133,8 @@ WITH {TABLE}, usual AS (
     SELECT {KEYS}, moves, false AS is_after FROM marked
     UNION ALL SELECT if(moves, usual, country_code), year, month, moves, true FROM marked
 )
-SELECT {KEYS}, count(*) FILTER (NOT is_after) AS n_before, count(*) FILTER (moves AND is_after) AS n_in,
+SELECT {KEYS}, count(*) FILTER (NOT is_after) AS n_before,
+       count(*) FILTER (moves AND is_after) AS n_in,
        count(*) FILTER (moves AND NOT is_after) AS n_out, count(*) FILTER (is_after) AS n_after
 FROM sides GROUP BY ALL
 """

@@ -43,6 +43,7 @@ class LakeSettings:
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.cbo.enabled": "true",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.sql.streaming.stateStore.providerClass": (
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
             ),

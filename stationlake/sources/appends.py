@@ -34,7 +34,8 @@ class OnceAppender:
 
     def _completed_attempt(self, token: str) -> str | None:
         attempts = (name for name in self._incoming.names() if name.startswith(f"{token}-"))
-        return next((name for name in attempts if self._incoming.exists(f"{name}/{_COMPLETE}")), None)
+        completed = (name for name in attempts if self._incoming.exists(f"{name}/{_COMPLETE}"))
+        return next(completed, None)
 
     def _new_attempt(self, token: str, write: Callable[[str], None]) -> str:
         # A new token means that the one before was committed and will not come again.

@@ -48,6 +48,12 @@ def scan_delimited(
     return number_lines(_with_origin(text))
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name` and `size_bytes` of the files in `folder` that have any; none is opened."""
+    files = spark.read.format("binaryFile").load(escape_glob(folder))
+    return files.selectExpr(f"{_FILE_NAME} AS file_name", "length AS size_bytes")
+
+
 def watch_delimited(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """A stream of the lines of newly arrived whole files; `number_lines` completes each batch."""
     # By default the source would pass over a file a week older than the newest it has seen.

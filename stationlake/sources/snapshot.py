@@ -67,6 +67,11 @@ class Snapshot:
         """The delivered files in the form that validation takes."""
         return archived_lines(self.raw_lines())
 
+    def delivered_files(self) -> DataFrame:
+        """The `size_bytes` of each delivered file, with a line feed after every line."""
+        size = F.sum(F.octet_length("line") + 1).alias("size_bytes")
+        return self.raw_lines().groupBy("file_name").agg(size)
+
     def messages(self) -> DataFrame:
         return self._read("topic_messages", MESSAGE_SCHEMA)
 

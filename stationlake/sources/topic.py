@@ -70,7 +70,9 @@ class KafkaTopic:
         options = self.reader_options("earliest", None)
         return from_kafka(spark.read.format("kafka").options(**options).load())
 
-    def subscribe(self, spark: SparkSession, start: Start, max_per_trigger: int | None) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, start: Start, max_per_trigger: int | None
+    ) -> DataFrame:
         options = self.reader_options(start, max_per_trigger)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
@@ -102,13 +104,15 @@ class FolderTopic:
 
     def write_segments(self, messages: DataFrame, path: str) -> None:
         """Stores messages that already have their offsets."""
-        writer = messages.write.options(maxRecordsPerFile=self.segment_messages, **NO_CHECKSUM_FILES)
-        writer.mode("append").parquet(path)
+        options = {"maxRecordsPerFile": self.segment_messages, **NO_CHECKSUM_FILES}
+        messages.write.options(**options).mode("append").parquet(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(escape_glob(self.path))
 
-    def subscribe(self, spark: SparkSession, start: Start, max_per_trigger: int | None) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, start: Start, max_per_trigger: int | None
+    ) -> DataFrame:
         if isinstance(start, str) and start != "earliest":
             raise ValueError(f"A folder topic starts at 'earliest' or at offsets, not at {start!r}")
         Folder(spark, self.path).create()

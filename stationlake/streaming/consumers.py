@@ -33,8 +33,8 @@ def consume(messages: DataFrame, output: str, offsets: str, run: Run) -> Streami
     def store(batch: DataFrame, token: str) -> None:
         with cached(batch):
             decoded.write_batch(batch, token)
-            ends = batch.groupBy("topic_partition").agg(F.expr("max(topic_offset) + 1 AS next_offset"))
-            reached.write_batch(ends, token)
+            end = F.expr("max(topic_offset) + 1 AS next_offset")
+            reached.write_batch(batch.groupBy("topic_partition").agg(end), token)
 
     return start(decoded_fields(messages), store, run)
 

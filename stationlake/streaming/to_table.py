@@ -27,7 +27,7 @@ from stationlake.streaming.runner import Run, start
 from stationlake.streaming.sinks import FolderSink, TableSink, cached
 from stationlake.table.catalog import Table, scan_storage
 from stationlake.table.partitions import register_partitions, rows_per_partition
-from stationlake.table.repairs import merge_observations, not_yet_stored
+from stationlake.table.repairs import merge_observations, not_yet_stored, within_dates_of
 from stationlake.table.rewrite import append_rows, finish_interrupted_rewrite
 
 DEAD_LETTER_SCHEMA = "topic_partition bigint, topic_offset bigint, reason string, payload binary"
@@ -75,7 +75,7 @@ def stream_distinct(messages: DataFrame, table: Table, run: Run) -> StreamingQue
         rows = materialize(batch.distinct(), table.spark)
         touched = rows_per_partition(rows, PARTITION_KEYS)
         stored = scan_storage(table).filter(in_partitions(PARTITION_KEYS, touched))
-        append_rows(table, not_yet_stored(rows, stored, TABLE_COLUMNS))
+        append_rows(table, not_yet_stored(rows, within_dates_of(stored, rows), TABLE_COLUMNS))
         # An attempt that was stopped may have stored rows without registering them.
         register_partitions(table, touched)
 

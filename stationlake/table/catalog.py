@@ -145,7 +145,7 @@ def save_table(database: Database, name: str, rows: DataFrame) -> DataFrame:
     """Stores `rows` as an unpartitioned table, replacing its earlier rows, and reads it back."""
     table = create_table(database, name, rows.schema, ())
     rows.select(*table.schema.names).write.insertInto(table.name, overwrite=True)
-    return table.spark.table(table.name)
+    return scan_table(table)
 
 
 def scan_table(table: Table) -> DataFrame:

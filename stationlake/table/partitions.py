@@ -67,8 +67,10 @@ def partition_file_counts(table: Table) -> DataFrame:
     """
     schema = StructType([*StructType.fromDDL(_FILE_SCHEMA), *table.key_schema])
     files = table.spark.read.format("binaryFile").schema(schema)
-    return files.load(escape_glob(table.location)).groupBy(*table.partition_keys).agg(
-        F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
+    return (
+        files.load(escape_glob(table.location))
+        .groupBy(*table.partition_keys)
+        .agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.measures import has_station_day
 from stationlake.operators.frames import join_on_keys
+from stationlake.operators.repeats import find_repeats
 from stationlake.schema import (
     BATCH_COLUMN,
     PARTITION_KEYS,
@@ -27,16 +28,15 @@ def deduplicate_table(table: Table) -> None:
     """Keeps one row per station-day: that of the latest batch, then that with the greatest values.
 
     A table that doesn't track its batches is decided by the values alone. Rows without a station or
-    a date all stay. Only the keys are shuffled for the whole table; full rows only where repeated.
+    a date all stay. Only the rows of repeated station-days are compared.
     """
     rewrite = Rewrite(table)
-    dated = rewrite.stored.filter(has_station_day())
-    repeated = materialize(dated.groupBy(*STATION_DAY).count().filter("count > 1").drop("count"))
+    repeats = find_repeats(rewrite.stored)
 
     values = [column for column in TABLE_COLUMNS if column not in STATION_DAY]
-    ranking = [BATCH_COLUMN, *values] if BATCH_COLUMN in dated.columns else values
+    ranking = [BATCH_COLUMN, *values] if BATCH_COLUMN in table.schema.names else values
     best_per_partition = materialize(
-        dated.join(repeated, list(STATION_DAY), "left_semi")
+        repeats.among(rewrite.stored)
         .groupBy(*STATION_DAY, *PARTITION_KEYS)
         .agg(F.max(F.struct(*ranking)).alias("row"), F.count("*").alias("n_rows"))
     )
@@ -50,7 +50,7 @@ def deduplicate_table(table: Table) -> None:
     )
     losing = _partitions_with_balance(lost, "n_rows")
 
-    untouched = rewrite.rows_of(losing).join(repeated, list(STATION_DAY), "left_anti")
+    untouched = repeats.apart_from(rewrite.rows_of(losing))
     rewrite.replace(untouched.unionByName(rewrite.within(winners, losing)), losing)
 
 
@@ -78,9 +78,9 @@ def repair_unknown_country(table: Table) -> DataFrame:
     unknown, known = rewrite.stored.filter(is_unknown), rewrite.stored.filter(~is_unknown)
     strays = materialize(unknown.groupBy("station_id", *PARTITION_KEYS).count())
     usual = materialize(
-        known.join(strays, "station_id", "left_semi")
-        .groupBy("station_id", "country_code")
+        known.groupBy("station_id", "country_code")
         .count()
+        .join(strays, "station_id", "left_semi")
         .groupBy("station_id")
         .agg(F.expr("min(struct(-count, country_code)).country_code AS usual_country"))
     )
@@ -125,12 +125,13 @@ def merge_observations(table: Table, rows: DataFrame) -> None:
 
 
 def within_dates_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The `stored` rows from the first to the last date of `rows`.
+    """The `stored` rows from the first to the last date of `rows`, and those without a date.
 
     Parquet's statistics then spare the files of other dates, wherever their rows were filed.
     """
     first, last = rows.agg(F.min("record_date"), F.max("record_date")).first()
-    return stored.filter(F.col("record_date").between(first, last))
+    date = F.col("record_date")
+    return stored.filter(date.between(first, last) | date.isNull())
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: tuple[str, ...]) -> DataFrame:

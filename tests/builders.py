@@ -28,7 +28,8 @@ def record(station="S1", date="2016-01-02", tmax="12.5", country="XA") -> str:
 
 def lines_of(spark, files: dict[str, list[str]], step: int = 1) -> DataFrame:
     rows = [
-        (name, (i + 1) * step, line) for name, lines in files.items() for i, line in enumerate(lines)
+        (name, (i + 1) * step, line)
+        for name, lines in files.items() for i, line in enumerate(lines)
     ]
     return archived_lines(local_frame(spark, rows, "file_name string, line_no bigint, line string"))
 
@@ -56,7 +57,9 @@ def observation(station="S1", date="2016-01-02", country="XA", **values) -> dict
 
 
 def observations(spark, rows: list[dict]) -> DataFrame:
-    return local_frame(spark, ([row[name] for name in TRACKED_SCHEMA.names] for row in rows), TRACKED_SCHEMA)
+    return local_frame(
+        spark, ([row[name] for name in TRACKED_SCHEMA.names] for row in rows), TRACKED_SCHEMA
+    )
 
 
 def store(table: Table, rows: list[dict], rows_per_file: int = 0, register: bool = True) -> None:
@@ -68,7 +71,9 @@ def store(table: Table, rows: list[dict], rows_per_file: int = 0, register: bool
     finally:
         table.spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     if register:
-        register_partitions(table, {(row["country_code"], row["year"], row["month"]) for row in rows})
+        register_partitions(
+            table, {(row["country_code"], row["year"], row["month"]) for row in rows}
+        )
 
 
 def file_counts(table: Table) -> dict[tuple, int]:

@@ -14,6 +14,8 @@ from stationlake.queries import (
 )
 
 EXACT = [
+    (ingest.audit_raw_zone, ingest_sql.RAW_ZONE_AUDIT),
+    (ingest.publishing_backlog, ingest_sql.PUBLISHING_BACKLOG),
     (ingest.validate_file_headers, ingest_sql.HEADER_VERDICTS),
     (ingest.malformed_line_runs, ingest_sql.MALFORMED_RUNS),
     (ingest.file_ingest_report, ingest_sql.INGEST_REPORT),
@@ -47,6 +49,7 @@ EXACT = [
     (topic.touched_partitions, topic_sql.TOUCHED_PARTITIONS),
     (topic.republish_table_as_messages, topic_sql.REPUBLISHED_ROWS),
     (topic.topic_offset_gaps, topic_sql.OFFSET_GAPS),
+    (topic.consumer_lag, topic_sql.CONSUMER_LAG),
     (topic.message_schema_drift, topic_sql.SCHEMA_DRIFT),
     (topic.default_value_bias, topic_sql.DEFAULT_VALUE_BIAS),
     (upkeep.create_weather_table, upkeep_sql.TABLE_COLUMNS),

@@ -21,7 +21,9 @@ EXPORTS = (
 def run_sql(snapshot_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in EXPORTS:
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{snapshot_dir}/{name}.parquet')")
+            database.execute(
+                f"CREATE VIEW {name} AS FROM read_parquet('{snapshot_dir}/{name}.parquet')"
+            )
         return database.sql(statement).to_arrow_table()
 
 
@@ -37,7 +39,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         wrong = np.flatnonzero(~_agree(actual[name], expected[name]))
         assert not len(wrong), (
             f"{len(wrong)} rows differ in {name}, such as\n"
-            f"{actual.take(wrong[:1]).to_pylist()} instead of\n{expected.take(wrong[:1]).to_pylist()}"
+            f"{actual.take(wrong[:1]).to_pylist()} instead of\n"
+            f"{expected.take(wrong[:1]).to_pylist()}"
         )
 
 
@@ -50,8 +53,11 @@ def _agree(a: pa.ChunkedArray, b: pa.ChunkedArray) -> np.ndarray:
 
 def _canonical(table: pa.Table) -> pa.Table:
     def plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
-        return column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        is_instant = pa.types.is_timestamp(column.type)
+        return column.cast(pa.timestamp("us", "UTC")) if is_instant else column
 
     table = pa.table({name: plain(table[name]) for name in table.column_names})
-    exact_first = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
+    exact_first = sorted(
+        table.column_names, key=lambda name: pa.types.is_floating(table[name].type)
+    )
     return table.sort_by([(name, "ascending") for name in exact_first])

@@ -46,7 +46,8 @@ def test_distinct_stations(spark, snapshot):
 
 
 def test_quantiles_are_stored_values_of_nearly_the_right_rank(spark, snapshot):
-    stored = run_sql(snapshot, "FROM weather_data").to_pandas().fillna({"country_code": "", "year": 0})
+    stored = run_sql(snapshot, "FROM weather_data").to_pandas()
+    stored = stored.fillna({"country_code": "", "year": 0})
     groups = dict(list(stored.groupby(["country_code", "year"])))
     found = reports.approx_measure_quantiles(spark, snapshot).collect()
     assert len(found) == len(groups) * 4 * len(sketches.PERCENTS)
@@ -99,7 +100,13 @@ def test_copies_of_a_row_are_drawn_as_often_as_distinct_rows(spark):
 
 
 def test_forecasts_beat_repeating_the_last_high(spark, snapshot):
-    days = estimates(science.forecast_next_day_high, spark, snapshot, "predicted_high", science_sql.HIGHS_TO_FORECAST)
+    days = estimates(
+        science.forecast_next_day_high,
+        spark,
+        snapshot,
+        "predicted_high",
+        science_sql.HIGHS_TO_FORECAST,
+    )
 
     def error(forecast):
         return np.sqrt(((forecast - days.actual_high) ** 2).mean(skipna=False))
@@ -110,18 +117,23 @@ def test_forecasts_beat_repeating_the_last_high(spark, snapshot):
 def test_a_saved_model_forecasts_from_earlier_days_only(spark, snapshot, tmp_path):
     table, day = Snapshot(spark, snapshot).observations(), F.lit(datetime.date(2020, 3, 1))
     changed = table.withColumn(
-        "temperature_max", F.when(F.col("record_date") >= day, 55.0).otherwise(F.col("temperature_max"))
+        "temperature_max",
+        F.when(F.col("record_date") >= day, 55.0).otherwise(F.col("temperature_max")),
     )
     path = str(tmp_path / "model")
     before = models.forecast_next_day_high(table, 2020, path)
-    after = models.forecast_highs(models.high_features(changed), LinearRegressionModel.load(path), 2020)
+    after = models.forecast_highs(
+        models.high_features(changed), LinearRegressionModel.load(path), 2020
+    )
     shown = ("station_id", "record_date", "predicted_high")
     expected = bag(before.filter(F.col("record_date") <= day), *shown)
     assert expected and expected <= bag(after, *shown)
 
 
 def test_rain_probabilities_rank_and_beat_the_base_rate(spark, snapshot, baselines):
-    days = estimates(science.predict_rain_tomorrow, spark, snapshot, "probability", science_sql.RAIN_TO_PREDICT)
+    days = estimates(
+        science.predict_rain_tomorrow, spark, snapshot, "probability", science_sql.RAIN_TO_PREDICT
+    )
     wet, n_wet = days.is_wet, days.is_wet.sum()
     area = (days.probability.rank()[wet].sum() - n_wet * (n_wet + 1) / 2) / n_wet / (~wet).sum()
     assert days.probability.between(0, 1).all() and area >= 0.65
@@ -129,7 +141,9 @@ def test_rain_probabilities_rank_and_beat_the_base_rate(spark, snapshot, baselin
 
 
 def test_imputed_highs_beat_the_mean_range_on_held_out_days(spark, snapshot, baselines):
-    days = estimates(science.impute_missing_highs, spark, snapshot, "imputed_high", science_sql.HIGHS_TO_IMPUTE)
+    days = estimates(
+        science.impute_missing_highs, spark, snapshot, "imputed_high", science_sql.HIGHS_TO_IMPUTE
+    )
     assert np.isfinite(days.imputed_high).all() and (days.imputed_high >= days.low).all()
     held_out = days.dropna(subset="actual_high")
     baseline = (held_out.low + baselines["mean_range"] - held_out.actual_high).abs().mean()
@@ -139,16 +153,22 @@ def test_imputed_highs_beat_the_mean_range_on_held_out_days(spark, snapshot, bas
 def test_models_work_without_any_history(spark, tmp_path):
     rows = observations(
         spark,
-        [observation(date=f"2020-01-{day}", temperature_max=5.0, temperature_min=1.0) for day in (15, 16)],
+        [
+            observation(date=f"2020-01-{day}", temperature_max=5.0, temperature_min=1.0)
+            for day in (15, 16)
+        ],
     )
-    assert models.forecast_next_day_high(rows, 2020, str(tmp_path / "a")).first().predicted_high == 5
+    forecast = models.forecast_next_day_high(rows, 2020, str(tmp_path / "a"))
+    assert forecast.first().predicted_high == 5
     assert models.predict_rain_tomorrow(rows, 2020, str(tmp_path / "b")).first().probability == 0.5
     assert models.impute_missing_highs(rows).first().imputed_high >= 1
     assert models.climate_zones(rows).isEmpty()
 
 
 def test_climate_zones_are_tight_and_numbered_by_warmth(spark, snapshot):
-    stations = estimates(science.climate_zones, spark, snapshot, "zone", science_sql.STATION_CLIMATES)
+    stations = estimates(
+        science.climate_zones, spark, snapshot, "zone", science_sql.STATION_CLIMATES
+    )
     points = stations[["mean_high", "sd_high", "mean_rain"]]
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(stations.zone).mean()
@@ -162,7 +182,9 @@ def test_homogenization_removes_planted_shifts_and_keeps_the_shared_weather(spar
     chance = random.Random(3)
     months = [(year, month) for year in range(2015, 2021) for month in range(1, 13)]
     # From the 40th month on the whole region is warmer, which is climate and must stay.
-    weather = [15 + 8 * math.sin(i * math.pi / 6) + chance.gauss(0, 1.5) + (i >= 40) for i in range(72)]
+    weather = [
+        15 + 8 * math.sin(i * math.pi / 6) + chance.gauss(0, 1.5) + (i >= 40) for i in range(72)
+    ]
     shifts = {"S0": [(30, 2.0)], "S3": [(20, -3.0), (50, 2.0)]}
 
     def error(station: str, i: int) -> float:
@@ -185,5 +207,7 @@ def test_homogenization_removes_planted_shifts_and_keeps_the_shared_weather(spar
     assert {row.station_id for row in found if row.n_breaks} == set(shifts)
     left = Counter()
     for row in found:
-        left[row.station_id] += abs(row.adjustment + error(row.station_id, months.index((row.year, row.month))))
+        left[row.station_id] += abs(
+            row.adjustment + error(row.station_id, months.index((row.year, row.month)))
+        )
     assert max(left.values()) / 72 < 0.25

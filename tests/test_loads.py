@@ -18,7 +18,13 @@ FILES = {
     "2017.csv": [HEADER, record("C", "2017-01-01"), record("A", tmax="2")],
     "refused.csv": [record("REFUSED")],
 }
-LISTED = [("2016.csv", 2016), ("2016.csv", 2016), ("2017.csv", 2017), ("refused.csv", 2016), ("gone", 2016)]
+LISTED = [
+    ("2016.csv", 2016),
+    ("2016.csv", 2016),
+    ("2017.csv", 2017),
+    ("refused.csv", 2016),
+    ("gone", 2016),
+]
 
 
 def manifest_of(spark, entries):
@@ -65,7 +71,9 @@ def test_resumed_publishing_loses_nothing_and_keeps_progress_per_file(spark, tmp
     publish.resume_publishing(spark, raw, topic, progress, ["2017.csv"])
     publish.resume_publishing(spark, raw, topic, progress)
 
-    assert bag(published(spark, topic), "ghcn_din", "tmax") == {("B", 12.5): 1, ("C", 12.5): 1, ("A", 2): 1}
+    assert bag(
+        published(spark, topic), "ghcn_din", "tmax"
+    ) == {("B", 12.5): 1, ("C", 12.5): 1, ("A", 2): 1}
     assert dict(publish.load_progress(spark, progress).collect()) == {
         "2016.csv": 3,
         "2017.csv": 2,
@@ -81,7 +89,14 @@ def test_backfill_takes_the_listed_years_once(spark, table, tmp_path):
 
 
 def test_reload_replaces_only_partitions_that_get_records(table, tmp_path):
-    store(table, [observation("OLD"), observation("STAYS", "2016-02-01"), observation("STAYS", "2015-12-01")])
+    store(
+        table,
+        [
+            observation("OLD"),
+            observation("STAYS", "2016-02-01"),
+            observation("STAYS", "2015-12-01"),
+        ],
+    )
     for _ in range(2):
         replaced = batch_loads.reload_year(table, deliver(tmp_path / "raw", FILES), 2016)
     assert replaced == {("XA", 2016, 1): 3}
@@ -93,10 +108,14 @@ def test_only_missing_station_days_are_inserted(table, tmp_path):
     raw = deliver(tmp_path / "raw", FILES)
     assert batch_loads.load_missing_observations(table, raw).count() == 2
     assert batch_loads.load_missing_observations(table, raw).isEmpty()
-    assert set(bag(scan_table(table), "station_id", "temperature_max")) == {("A", 2), ("B", 0), ("C", 12.5)}
+    assert set(
+        bag(scan_table(table), "station_id", "temperature_max")
+    ) == {("A", 2), ("B", 0), ("C", 12.5)}
 
 
-def test_the_whole_load_stops_at_a_failure_and_doubles_nothing(spark, database, tmp_path, monkeypatch):
+def test_the_whole_load_stops_at_a_failure_and_doubles_nothing(
+    spark, database, tmp_path, monkeypatch
+):
     layout = lake.LakeLayout(str(tmp_path / "lake"), f"{database.name}_lake")
     arguments = (manifest_of(spark, LISTED), deliver(tmp_path / "drop", FILES), layout, 2016, 2017)
 
@@ -115,20 +134,30 @@ def test_the_whole_load_stops_at_a_failure_and_doubles_nothing(spark, database,
 
 def test_the_command_line_runs_a_lake_step_by_step(spark, database, tmp_path, capsys):
     manifest = tmp_path / "manifest.csv"
-    manifest.write_text("file_name,data_year\n" + "".join(f"{name},{year}\n" for name, year in LISTED))
+    manifest.write_text(
+        "file_name,data_year\n" + "".join(f"{name},{year}\n" for name, year in LISTED)
+    )
     scratch = Path(spark.conf.get("spark.checkpoint.dir")) / "stationlake"
     scratch_before = set(scratch.glob("*"))
 
     def run(*arguments: str) -> str:
-        cli.main(["--lake", str(tmp_path / "lake"), "--database", f"{database.name}_cli", *arguments], spark)
+        cli.main(
+            ["--lake", str(tmp_path / "lake"), "--database", f"{database.name}_cli", *arguments],
+            spark,
+        )
         return capsys.readouterr().out
 
     assert "batch_id" in run("create", "--track-batches")
     assert "missing" in run("land", str(manifest), deliver(tmp_path / "drop", FILES))
+    deliver(tmp_path / "drop", {"2017.csv": [HEADER]})
+    assert "|2017.csv   |stale" in run("audit", str(manifest), str(tmp_path / "drop"))
     assert "bad_header" in run("publish")
     run("stream", "--drain")
     run("deduplicate")
     assert "temperature_max" in run("maintain")
     question = f"SELECT count(*) * :k AS n FROM {database.name}_cli.weather_data"
     assert "|300|" in run("sql", question, "--args", '{"k": 100}')
+    assert "ghcn_din" in run("report", "schema_drift")
+    run("report", "station_directory", "--save-as", "stations")
+    assert spark.table(f"{database.name}_cli.stations").count() == 3
     assert set(scratch.glob("*")) == scratch_before

@@ -75,7 +75,9 @@ def test_rows_survive_the_way_through_a_topic(spark, tmp_path):
     rows = observations(
         spark,
         [
-            observation(temperature_max=0.1 + 0.2, snow=math.nan, elevation=-math.inf, name='Ø "q"\n'),
+            observation(
+                temperature_max=0.1 + 0.2, snow=math.nan, elevation=-math.inf, name='Ø "q"\n'
+            ),
             observation(None, None, None),
             observation(None, None, None),
         ],
@@ -91,8 +93,12 @@ def test_rows_survive_the_way_through_a_topic(spark, tmp_path):
 
 
 def test_drift_counts_the_last_of_a_repeated_key(spark):
-    bodies = [b'{"tmax": 1, "tmax": "x", "a": {"b": 1}, "c": [], "name": null, "snow": NaN}', *BROKEN]
-    assert set(bag(schema_drift(messages(spark, bodies)), "field_name", "json_type", "is_expected")) == {
+    bodies = [
+        b'{"tmax": 1, "tmax": "x", "a": {"b": 1}, "c": [], "name": null, "snow": NaN}', *BROKEN
+    ]
+    assert set(
+        bag(schema_drift(messages(spark, bodies)), "field_name", "json_type", "is_expected")
+    ) == {
         ("tmax", "string", False),
         ("a", "object", False),
         ("c", "array", False),

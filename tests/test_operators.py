@@ -45,7 +45,10 @@ def stations() -> list[tuple]:
     chance = random.Random(5)
 
     def cloud(n: int, latitude: float, longitude: float, spread: float) -> list[tuple]:
-        return [(latitude + chance.uniform(0, spread), longitude + chance.uniform(0, spread)) for _ in range(n)]
+        return [
+            (latitude + chance.uniform(0, spread), longitude + chance.uniform(0, spread))
+            for _ in range(n)
+        ]
 
     positions = [
         *[(48.0, 11.0)] * 150,
@@ -57,7 +60,11 @@ def stations() -> list[tuple]:
         *cloud(60, 0.0, 30.0436, 0.004),
         *[(-30.0 + i * 0.0175, 100.0) for i in range(40)],
         *[(65.0, longitude) for longitude in (179.99, -179.99, 180.0, -180.0, -179.9)],
-        *[(latitude, longitude) for latitude in (90.0, 89.995) for longitude in (-120.0, 0.0, 60.0)],
+        *[
+            (latitude, longitude)
+            for latitude in (90.0, 89.995)
+            for longitude in (-120.0, 0.0, 60.0)
+        ],
         *cloud(25, -80.0, -170.0, 100.0),
     ]
     chance.shuffle(positions)
@@ -66,7 +73,10 @@ def stations() -> list[tuple]:
 
 def test_running_sum_and_previous_row_cross_blocks(spark):
     chance = random.Random(2)
-    rows = [(chance.choice(["hot"] * 5 + ["cold", None]), at, chance.randrange(9)) for at in range(-200, 900, 3)]
+    rows = [
+        (chance.choice(["hot"] * 5 + ["cold", None]), at, chance.randrange(9))
+        for at in range(-200, 900, 3)
+    ]
     frame = local_frame(spark, rows, "key string, at bigint, value bigint")
     where = {"keys": ["key"], "order": ["at"], "block": F.shiftright("at", 5)}
     frame = with_running(frame, "total", F.col("value"), **where)
@@ -84,13 +94,16 @@ def test_components_of_a_chain_a_star_and_loose_ends(spark):
     edges = [*itertools.pairwise(range(300)), *((1000, n) for n in range(1001, 1300)), (2000, 2000)]
     nodes = [*range(300), *range(1000, 1300), 2000, 3000]
     found = with_components(
-        local_frame(spark, zip(nodes), "node bigint"), local_frame(spark, edges * 2, "a bigint, b bigint")
+        local_frame(spark, zip(nodes), "node bigint"),
+        local_frame(spark, edges * 2, "a bigint, b bigint"),
     )
     assert found.count() == len(nodes)
     assert groups_of(found.select("node", "component").collect()) == connected(nodes, edges)
 
 
-@pytest.mark.parametrize("n_stations, within_m", [(None, None), (None, 3_000), (4, None), (1, None)])
+@pytest.mark.parametrize(
+    "n_stations, within_m", [(None, None), (None, 3_000), (4, None), (1, None)]
+)
 def test_nearest_neighbours(spark, stations, n_stations, within_m):
     stations = stations[:n_stations]
     expected = []

@@ -2,14 +2,17 @@
 
 import contextlib
 import io
+from functools import partial
 
 import pytest
 
-from stationlake.analytics import climate, overview, sketches
+from stationlake.analytics import climate, days, overview, quality, sketches
 from stationlake.operators.messages import decode_messages, encode_json
 from stationlake.operators.normalize import stored_form
 from stationlake.operators.parsing import parse_observations
 from stationlake.operators.validation import check_files
+from stationlake.schema import MEASURES
+from stationlake.session import session_options
 from stationlake.sources.files import scan_delimited
 from stationlake.sources.snapshot import Snapshot
 from stationlake.table.catalog import scan_table
@@ -46,7 +49,8 @@ def test_a_filter_does_not_decode_messages_again(snapshot):
 
 
 def test_pruned_reads_never_open_other_partitions(table):
-    store(table, [observation("O'B", country="X'Q"), observation(country="XB"), observation(date=None)])
+    others = [observation(country="XB"), observation(date=None)]
+    store(table, [observation("O'B", country="X'Q"), *others])
     for path in files_under(table.location):
         if "country_code=XB" in str(path):
             path.write_bytes(b"made-up damage: reading this file would fail")
@@ -67,6 +71,36 @@ def test_station_windows_run_on_days_after_two_shuffles(snapshot, analysis):
     assert "latitude" not in plan
 
 
-@pytest.mark.parametrize("analysis", [overview.wettest_stations, sketches.stratified_sample])
+@pytest.mark.parametrize(
+    "analysis", [overview.wettest_stations, partial(sketches.draw_hashes, size=200, seed=0)]
+)
 def test_rank_limits_apply_before_the_shuffle(snapshot, analysis):
-    assert "Partial" in plan_of(analysis(snapshot.observations())).split("WindowGroupLimit", 3)[-1]
+    plan = plan_of(analysis(snapshot.observations()))
+    assert "Partial" in plan.split("WindowGroupLimit", 3)[-1]
+
+
+def test_monthly_means_take_one_shuffle_of_months(snapshot):
+    plan = plan_of(days.monthly_highs(snapshot.observations()))
+    assert shuffles(plan) == 1
+    assert "record_date" not in plan.split("Arguments: hashpartitioning")[1].splitlines()[0]
+
+
+def test_a_flood_of_copies_is_split_when_repeats_are_not_broadcast(spark):
+    is_copy = "id % 3 = 0"
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        f"if({is_copy}, 'HOT', string(id)) AS station_id",
+        "DATE'2016-01-02' AS record_date",
+        "'XA' AS country_code",
+        "id AS batch_id",
+        *(f"rand(1) AS {measure}" for measure in MEASURES),
+    )
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with session_options(spark, small_limits):
+        conflicts = quality.conflicting_observations(rows)
+        assert [(row.station_id, row.n_rows) for row in conflicts.collect()] == [("HOT", 30_000)]
+    assert "skew=true" in plan_of(conflicts)

@@ -64,4 +64,6 @@ def test_stored_statistics_are_exact_but_for_distinct_counts(spark, odd_snapshot
     found = upkeep.maintain_table(spark, odd_snapshot).toArrow().sort_by("column_name")
     exact = run_sql(odd_snapshot, upkeep_sql.COLUMN_STATISTICS).sort_by("column_name")
     assert_same(found.drop_columns("n_distinct"), exact.drop_columns("n_distinct"))
-    assert found["n_distinct"].to_pylist() == pytest.approx(exact["n_distinct"].to_pylist(), 0.15, 2)
+    assert found["n_distinct"].to_pylist() == pytest.approx(
+        exact["n_distinct"].to_pylist(), 0.15, 2
+    )

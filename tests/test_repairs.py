@@ -49,7 +49,10 @@ def test_deduplication_keeps_the_latest_row_across_countries(database):
 
 @pytest.mark.parametrize("is_managed", [True, False])
 def test_purge_archives_rows_and_drops_emptied_partitions(table, tmp_path, is_managed):
-    store(table, [observation(), observation(None), *[observation(date=None, country=None)] * 2, BYSTANDER])
+    store(
+        table,
+        [observation(), observation(None), *[observation(date=None, country=None)] * 2, BYSTANDER],
+    )
     table, archive = table if is_managed else in_a_new_catalog(table), str(tmp_path / "archive")
     check_touches_only_what_it_must(table, lambda: repairs.purge_unusable_rows(table, archive))
     assert table.spark.read.schema(TABLE_SCHEMA).parquet(archive).count() == 3
@@ -83,9 +86,16 @@ def test_unknown_countries_go_to_the_most_frequent_then_least_code(table):
 
 
 def test_a_merge_replaces_rows_in_whatever_partition(spark, table):
-    store(table, [observation("A", country="XB"), observation("A", year=None), observation("B"), BYSTANDER])
-    new = observations(spark, [observation("A", snow=5.0), observation("C", "2020-01-01"), BYSTANDER])
-    check_touches_only_what_it_must(table, lambda: repairs.merge_observations(table, new.drop("batch_id")))
+    store(
+        table,
+        [observation("A", country="XB"), observation("A", year=None), observation("B"), BYSTANDER],
+    )
+    new = observations(
+        spark, [observation("A", snow=5.0), observation("C", "2020-01-01"), BYSTANDER]
+    )
+    check_touches_only_what_it_must(
+        table, lambda: repairs.merge_observations(table, new.drop("batch_id"))
+    )
     assert set(bag(scan_table(table), "station_id", "country_code", "snow").elements()) == {
         ("A", "XA", 5),
         ("B", "XA", 0),
@@ -99,7 +109,9 @@ def test_a_summary_refresh_leaves_other_rows_as_they_were(database, table):
     store(table, [observation(), observation(country="XB"), observation(date=None)])
     refresh_summary(table, database, "summary")
     store(table, [observation(), observation(country="XB"), observation(date=None)])
-    summary, revision = refresh_summary(table, database, "summary", [("XA", 2016, 1), ("XA", None, None)])
+    summary, revision = refresh_summary(
+        table, database, "summary", [("XA", 2016, 1), ("XA", None, None)]
+    )
     assert set(bag(scan_table(summary), "country_code", "year", "n_observations", "revision")) == {
         ("XA", 2016, 2, revision),
         ("XA", None, 2, revision),

@@ -72,7 +72,9 @@ def test_a_failed_batch_stops_the_job_and_is_finished_by_a_restart(feed, table,
     append, adopt = sinks.append_partitioned, Folder.adopt
     partly = {
         "write": (sinks, "append_partitioned", append),
-        "move": (Folder, "adopt", lambda self, source, files: adopt(self, source, sorted(files)[:2])),
+        "move": (
+            Folder, "adopt", lambda self, source, files: adopt(self, source, sorted(files)[:2])
+        ),
         "register": (sinks, "register_partitions", lambda *_: None),
     }
     owner, name, does = partly[step]
@@ -195,7 +197,9 @@ def test_an_old_date_never_replaces_a_newer_one(feed, database):
         [(5, payload("A", "2020-01-01", tmax=1)), (5, payload("B", tmax=1))],
         [(9, payload("A", "2019-01-01", tmax=2)), (5, payload("B")), payload("B", None)],
     )
-    assert set(bag(latest, "station_id", "temperature_max", "n_messages")) == {("A", 1, 2), ("B", None, 2)}
+    assert set(
+        bag(latest, "station_id", "temperature_max", "n_messages")
+    ) == {("A", 1, 2), ("B", None, 2)}
 
 
 def test_a_late_message_joins_two_sessions(feed, database):
@@ -240,7 +244,9 @@ def test_a_late_message_withdraws_a_correction_without_a_rewrite(feed, database)
     late = (3600, payload(tmax=2, snow="NaN")), (9000, payload(tmax=2, snow="NaN", prcp=0))
     assert changes(*late) == {(2, "tmax", 1, 2): 1, (3, "prcp", None, 0): 1}
     assert before < files_under(database.location)
-    links = bag(live_tables.read_live_table(database, "live"), "topic_offset", "previous.topic_offset")
+    links = bag(
+        live_tables.read_live_table(database, "live"), "topic_offset", "previous.topic_offset"
+    )
     assert links == {(0, None): 1, (1, 0): 1, (2, 0): 1, (1, 2): 1, (3, 1): 1}
 
 
@@ -259,10 +265,14 @@ def test_a_consumer_starts_at_its_offsets_and_saves_those_reached(spark, feed, t
     committed = local_frame(spark, [(0, 2)], consumers.OFFSETS_SCHEMA)
 
     def job(_):
-        return consumers.consume(read_messages(spark, feed.topic, committed), output, offsets, feed.run)
+        return consumers.consume(
+            read_messages(spark, feed.topic, committed), output, offsets, feed.run
+        )
 
     feed_with_replays(feed, job, [payload("A"), payload("B"), payload("C")], [None])
-    assert bag(spark.read.parquet(output), "topic_offset", "ghcn_din") == {(2, "C"): 1, (3, None): 1}
+    assert bag(
+        spark.read.parquet(output), "topic_offset", "ghcn_din"
+    ) == {(2, "C"): 1, (3, None): 1}
     assert consumers.saved_offsets(spark, offsets).collect() == [(0, 4)]
 
 
@@ -291,4 +301,6 @@ def test_each_new_file_is_loaded_once(spark, feed, table, tmp_path):
     feed.forget_last_commit()
     arrive({})
     assert bag(scan_table(table), "station_id") == {("A",): 1, ("C",): 1}
-    assert bag(spark.read.parquet(reports), "status") == {("ok",): 1, ("bad_header",): 1, ("aborted",): 1}
+    assert bag(spark.read.parquet(reports), "status") == {
+        ("ok",): 1, ("bad_header",): 1, ("aborted",): 1
+    }

@@ -20,7 +20,9 @@ MARCH = ("XA", 2016, 3)
 def fragment(table) -> None:
     """Partitions of 1, 10, 11 and 12 files, the last with null keys. Rows repeat."""
     dates = ["2016-01-01"] + ["2016-02-01"] * 10 + ["2016-03-01"] * 11 + [None] * 12
-    store(table, [observation(date=date, snow=i % 3 or math.nan) for i, date in enumerate(dates)], 1)
+    store(
+        table, [observation(date=date, snow=i % 3 or math.nan) for i, date in enumerate(dates)], 1
+    )
 
 
 def in_a_new_catalog(table):
@@ -76,7 +78,8 @@ def test_sql_binds_parameters_and_sees_new_files(spark, table):
 
     view = f"{table.database}_rows"
     catalog.select_data_columns(scan_table(table)).createTempView(view)
-    insert = f"INSERT INTO {table.name} PARTITION (country_code = :code, year = 1, month = 2) FROM {view} SELECT *"
+    target = f"{table.name} PARTITION (country_code = :code, year = 1, month = 2)"
+    insert = f"INSERT INTO {target} FROM {view} SELECT *"
     catalog.query_table(spark, insert, {"code": "X'Q"})
     assert catalog.query_table(spark, count, args, [table.name]).first()[0] == 4
 
@@ -183,7 +186,10 @@ def test_the_staged_copy_stays_until_the_counts_match(table, monkeypatch):
 
 def test_statistics_have_finite_bounds_and_go_stale_with_an_append(spark, table):
     snow = (1.0, 2.5, math.nan, math.inf)
-    store(table, [observation(snow=value, elevation=math.nan) for value in snow] + [observation(None, None)])
+    store(
+        table,
+        [observation(snow=value, elevation=math.nan) for value in snow] + [observation(None, None)],
+    )
     stored = {row[0]: row[1:] for row in lake.maintain_table(table).collect()}
     day = datetime.date(2016, 1, 2)
     assert stored["snow"] == (5, 0, 5, 0, 2.5, None, None)

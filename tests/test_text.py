@@ -72,7 +72,9 @@ def test_dates(spark):
         "2015-7-4 junk": (2015, 7, 4),
         "2016-01-04T23:00:00-07:00": (2016, 1, 4),
     }
-    unreadable = ["2015-02-29", "29/05/2017", "20150704", "+2015-01-01", "2015-07T", "\t2015", "0000"]
+    unreadable = [
+        "2015-02-29", "29/05/2017", "20150704", "+2015-01-01", "2015-07T", "\t2015", "0000"
+    ]
     assert apply(spark, text.lenient_date, [*readable, *unreadable]) == [
         *(datetime.date(*day) for day in readable.values()),
         *[None] * len(unreadable),
@@ -83,7 +85,9 @@ def test_dates(spark):
 @given(texts_from(";", ";", '"', '"', '""', "a", " ", "GHCN_DIN", "\\"))
 def test_cells_are_those_of_a_lenient_csv_reader(spark, lines):
     def facts(line):
-        return F.struct(delimited.split_cells(line), delimited.count_cells(line), delimited.is_header(line))
+        return F.struct(
+            delimited.split_cells(line), delimited.count_cells(line), delimited.is_header(line)
+        )
 
     cells = [next(csv.reader([line], delimiter=";")) or [""] for line in lines]
     expected = [(found, len(found), found[0].strip() == "GHCN_DIN") for found in cells]

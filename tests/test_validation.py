@@ -141,7 +141,8 @@ def test_records_in_stored_form(spark):
     ]
     day = datetime.date
     assert set(bag(delivered_observations(lines_of(spark, {"f": lines})))) == {
-        ("S1", day(2015, 12, 31), 12.300000190734863, -2.5, 1.5, 0, 100, "ALPHA", 40.5, -73.25, "US", 2015, 12),
+        ("S1", day(2015, 12, 31), 12.300000190734863, -2.5, 1.5, 0, 100, "ALPHA", 40.5, -73.25)
+        + ("US", 2015, 12),
         ("S2", day(2016, 2, 29), 0, 0, 0, 0, 0, "", 0, 0, "UNKNOWN", 2016, 2),
         ("S3", day(2016, 1, 1), 7, 0, 0, 10, 5, 'A;"B"', 0, 0, "CA", 2016, 1),
         ("S4", None, 1, 0, 0, 0, 5, "DELTA", 0, 0, "US", None, None),
