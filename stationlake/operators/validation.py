@@ -9,6 +9,7 @@ The text is never shuffled. One pass condenses it into an index with a bit per l
 depend on order run on that index, and only the list of faulty files is joined back to the lines.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,8 @@ from stationlake.operators.running import with_running
 from stationlake.schema import CELLS
 from stationlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MAX_MALFORMED_RUN = 100
 
 _LINES_PER_BLOCK = 1 << 20
@@ -211,6 +214,15 @@ def check_files(lines: DataFrame, max_run: int = MAX_MALFORMED_RUN) -> CheckedFi
     return CheckedFiles(lines, index, materialize(faults))
 
 
+def check_for_load(lines: DataFrame) -> CheckedFiles:
+    """`check_files`, with a warning of the files that the load will refuse or abort."""
+    files = check_files(lines)
+    per_fault = files.faults.groupBy("fault").agg(F.count("*"), F.min("file_name"))
+    for fault, n_files, example in per_fault.collect():
+        log.warning("Files with the status %s: %d, such as %s", fault, n_files, example)
+    return files
+
+
 def _with_records_before(index: DataFrame) -> DataFrame:
     return with_running(
         index,

@@ -13,7 +13,7 @@ from stationlake.functions.partitions import Partition
 from stationlake.operators.frames import side_by_side
 from stationlake.operators.normalize import stored_form
 from stationlake.operators.parsing import parse_observations
-from stationlake.operators.validation import check_files
+from stationlake.operators.validation import check_for_load
 from stationlake.schema import MEASURES, STATION_DAY, TABLE_COLUMNS
 from stationlake.sources.files import scan_delimited
 from stationlake.sources.landing import listed_for_years
@@ -25,7 +25,7 @@ from stationlake.table.rewrite import Rewrite, append_rows, finish_interrupted_r
 
 def delivered_observations(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The records that pass validation, in stored form."""
-    return stored_form(parse_observations(check_files(lines).records(), keep), keep=keep)
+    return stored_form(parse_observations(check_for_load(lines).records(), keep), keep=keep)
 
 
 def backfill_years(

@@ -1,11 +1,18 @@
 """The two scheduled jobs: the periodic upkeep and the whole load."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from stationlake.sources.landing import land_new_files, listed_for_years
-from stationlake.sources.topic import FolderTopic, Topic, read_messages
+from stationlake.sources.topic import (
+    BULK_SEGMENT_MESSAGES,
+    FolderTopic,
+    Topic,
+    bulk_intake,
+    read_messages,
+)
 from stationlake.streaming.from_files import resume_ingest
 from stationlake.streaming.runner import Run
 from stationlake.streaming.to_table import stream_to_table
@@ -13,8 +20,6 @@ from stationlake.table.catalog import DEFAULT_DATABASE, Table, create_database,
 from stationlake.table.compaction import FILE_THRESHOLD, compact_partitions
 from stationlake.table.statistics import analyze_table
 
-_BULK_SEGMENT_MESSAGES = 1_000_000
-
 
 @dataclass(frozen=True)
 class LakeLayout:
@@ -63,7 +68,7 @@ def load_lake(
     again finishes it without doubling a row. Whatever lies in the raw zone is published once.
     """
     spark = manifest.sparkSession
-    topic = topic or FolderTopic(lake.topic_folder, _BULK_SEGMENT_MESSAGES)
+    topic = topic or FolderTopic(lake.topic_folder, BULK_SEGMENT_MESSAGES)
     table = create_table(create_database(spark, lake.warehouse, lake.database))
 
     listed = listed_for_years(manifest, first_year, last_year)
@@ -75,7 +80,8 @@ def load_lake(
     resume_ingest(spark, lake.raw_zone, topic, publishing, lake.ingest_reports)
 
     storing = Run(lake.checkpoint("store"), trigger_seconds=None)
-    stream_to_table(read_messages(spark, topic, max_per_trigger=None), table, storing)
+    messages = read_messages(spark, topic, max_per_trigger=bulk_intake(spark))
+    stream_to_table(messages, table, storing, max_files=math.inf)
 
     maintain_table(table)
     return table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators.messages import encode_json, to_fields
 from stationlake.operators.parsing import parse_observations
-from stationlake.operators.validation import CheckedFiles, check_files
+from stationlake.operators.validation import CheckedFiles, check_for_load
 from stationlake.sources.files import scan_delimited
 from stationlake.sources.scratch import materialize
 from stationlake.sources.storage import Folder, escape_glob
@@ -24,7 +24,7 @@ def publish_files(
 
     Returns the report of refused files, aborted files and skipped lines.
     """
-    files = check_files(scan_delimited(spark, folder, names))
+    files = check_for_load(scan_delimited(spark, folder, names))
     publish_messages(encode_json(parse_observations(files.records())), topic)
     return files.report()
 
@@ -40,7 +40,7 @@ def resume_publishing(
 
     Progress is saved only after the messages are out, so a stop may repeat records but loses none.
     """
-    files = check_files(scan_delimited(spark, folder, names))
+    files = check_for_load(scan_delimited(spark, folder, names))
     remaining = files.records_after(materialize(load_progress(spark, progress)))
     publish_messages(encode_json(parse_observations(remaining)), topic)
     report = files.report()

@@ -102,7 +102,8 @@ def publish_weather_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Validates and parses the files, publishes a JSON message per record and reads them back."""
     sandbox = Sandbox(spark, snapshot_dir)
     topic = sandbox.empty_topic()
-    publish.publish_files(spark, sandbox.restore_files(), topic)
+    report = publish.publish_files(spark, sandbox.restore_files(), topic)
+    report.write.parquet(sandbox.path("report"))
     return published(spark, topic)
 
 

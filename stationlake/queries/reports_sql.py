@@ -189,9 +189,7 @@ _FAILURES = {
     "amount_range": f"{finite('precipitation')} NOT BETWEEN 0 AND 2000"
     f" OR {finite('snow')} NOT BETWEEN 0 AND 2000",
     "min_above_max": f"{temperature('temperature_min')} > {temperature('temperature_max')}",
-    # Parquet's bounds leave NaN out, so DuckDB would settle a range test alone without looking.
-    "bad_position": "isnan(latitude) OR isnan(longitude)"
-    " OR NOT (latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)",
+    "bad_position": "NOT (abs(latitude) <= 90 AND abs(longitude) <= 180)",
 }
 
 QUALITY_FLAGS = " UNION ALL ".join(

@@ -33,10 +33,10 @@ def land_new_files(
     each file as one stream. Each phase is stored before the next, so a retry changes no outcome.
     """
     spark = manifest.sparkSession
-    raw = Folder(spark, raw_zone)
+    drop, raw = Folder(spark, drop_folder), Folder(spark, raw_zone)
     raw.create()
-    source = transfer.arrow_folder(spark, Folder(spark, drop_folder).path)
-    target = transfer.arrow_folder(spark, raw.path)
+    source = transfer.arrow_folder(drop.path, drop.setting)
+    target = transfer.arrow_folder(raw.path, raw.setting)
 
     names = manifest.select("file_name").distinct()
     files = _on_executors(
@@ -44,7 +44,7 @@ def land_new_files(
         partial(transfer.inspect, source, target),
     )
 
-    step = f"{range_bytes}L" if transfer.is_mounted(target) else "greatest(size, 1)"
+    step = f"{range_bytes}L" if raw.is_mounted else "greatest(size, 1)"
     ranges = (
         files.filter("status = 'new'")
         .withColumn("start", F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {step}))"))

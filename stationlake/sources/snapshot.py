@@ -18,11 +18,17 @@ from stationlake.functions.partitions import Partition, as_partition_value
 from stationlake.operators.frames import join_on_keys
 from stationlake.schema import BATCH_COLUMN, MESSAGE_SCHEMA, PARTITION_KEYS, TABLE_SCHEMA
 from stationlake.session import cores
-from stationlake.sources import transfer
 from stationlake.sources.files import archived_lines
+from stationlake.sources.line_writer import write_files
 from stationlake.sources.scratch import materialize, scratch_path
 from stationlake.sources.storage import Folder, escape_glob
-from stationlake.sources.topic import FolderTopic, Start, read_messages
+from stationlake.sources.topic import (
+    BULK_SEGMENT_MESSAGES,
+    FolderTopic,
+    Start,
+    bulk_intake,
+    read_messages,
+)
 from stationlake.streaming.runner import Run
 from stationlake.table.catalog import (
     TRACKED_SCHEMA,
@@ -40,11 +46,6 @@ from stationlake.table.writes import (
     shape_batch,
 )
 
-_LINES_PER_CHUNK = 1 << 12
-_MAX_SEGMENT_MESSAGES = 1_000_000
-# Spark's readers hide, reject or decompress files with such names.
-_UNREADABLE_NAME = r"\A(?:[._]|\z)|[/:\x00]|\.(?:gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)\z"
-
 
 class Snapshot:
     """The exports in one folder, as DataFrames."""
@@ -155,51 +156,17 @@ class Sandbox:
         return self.path(name)
 
     def restore_stream(self, batches: int = 2, start: Start = "earliest") -> DataFrame:
-        """The topic as a stream, with an intake that takes `batches` batches to drain."""
+        """The topic as a stream, with an intake that takes at least `batches` to drain."""
         messages = self.snapshot.messages()
         per_task = math.ceil(messages.count() / batches / cores(self.spark))
-        topic = FolderTopic(self.path("topic"), max(1, min(per_task, _MAX_SEGMENT_MESSAGES)))
+        topic = FolderTopic(self.path("topic"), max(1, min(per_task, BULK_SEGMENT_MESSAGES)))
         topic.write_segments(messages, topic.path)
         n_segments = len(Folder(self.spark, topic.path).data_files())
         intake = math.ceil(n_segments / batches) * topic.segment_messages
-        return read_messages(self.spark, topic, start, intake)
+        return read_messages(self.spark, topic, start, min(intake, bulk_intake(self.spark)))
 
     def empty_topic(self) -> FolderTopic:
-        return FolderTopic(self.path("published"), _MAX_SEGMENT_MESSAGES)
-
-
-def write_files(raw_lines: DataFrame, folder: str) -> None:
-    """Writes each file's lines in `line_no` order, each followed by a line feed.
-
-    Lines are joined into chunks, which on mounted storage are written in parallel at their offsets.
-    """
-    spark = raw_lines.sparkSession
-    destination = Folder(spark, folder)
-    destination.create()
-    target = transfer.arrow_folder(spark, destination.path)
-
-    name = F.col("file_name")
-    refusal = F.raise_error(F.concat(F.lit("Spark could not read a file named "), name))
-    lines = raw_lines.withColumns(
-        {
-            "file_name": F.when(name.rlike(_UNREADABLE_NAME), refusal).otherwise(name),
-            "chunk": F.expr(f"line_no div {_LINES_PER_CHUNK}"),
-        }
-    ).groupBy("file_name", "chunk")
-    earlier = Window.partitionBy("file_name").orderBy("chunk")
-    starts = lines.agg(F.expr("sum(octet_length(line) + 1) AS size")).withColumn(
-        "start", F.sum("size").over(earlier) - F.col("size")
-    )
-    text = "array_join(sort_array(collect_list(struct(line_no, line))).line, chr(10)) || chr(10)"
-    chunks = lines.agg(F.expr(f"binary({text}) AS data")).join(starts, ["file_name", "chunk"])
-    if not transfer.is_mounted(target):
-        chunks = chunks.repartition("file_name")
-    written = (
-        chunks.select("file_name", "start", "data")
-        .sortWithinPartitions("file_name", "start")
-        .mapInArrow(transfer.write_chunks(target), "file_name string")
-    )
-    written.write.format("noop").mode("append").save()
+        return FolderTopic(self.path("published"), BULK_SEGMENT_MESSAGES)
 
 
 def _batches_apart(rows: DataFrame, row_counts: Mapping[Partition, int]) -> DataFrame:

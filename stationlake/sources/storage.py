@@ -33,6 +33,15 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether it is an ordinary path, where several tasks can write parts of one file."""
+        return self.path.startswith("file:")
+
+    def setting(self, key: str) -> str | None:
+        """A Hadoop setting of the folder's file system."""
+        return self._fs.getConf().get(key) or None
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
@@ -68,7 +77,11 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._rename(self._at(draft), self._at(name))
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not move {self / name} to {self / new_name}")
 
     def adopt(self, source: str, files: Iterable[str]) -> None:
         """Moves `files` from the subfolder `source` to the same relative place in this folder.
@@ -77,25 +90,20 @@ class Folder:
         interruption the move can be repeated with the files that are left.
         """
 
-        def move(name: str, below: list[str]) -> list[tuple[str, list[str]]]:
-            target = self._at(name)
-            if self._fs.exists(target):
+        def take(name: str, below: list[str]) -> list[tuple[str, list[str]]]:
+            if self.exists(name):
                 return _by_first_name(below, f"{name}/")
-            self._rename(self._at(f"{source}/{name}"), target)
+            self.move(f"{source}/{name}", name)
             return []
 
         level = _by_first_name(files, "")
         with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
             while level:
-                level = [entry for rest in pool.map(move, *zip(*level)) for entry in rest]
+                level = [entry for rest in pool.map(take, *zip(*level)) for entry in rest]
 
     def _at(self, name: str):
         return self._path_type(self / name)
 
-    def _rename(self, source, target) -> None:
-        if not self._fs.rename(source, target):
-            raise OSError(f"Could not move {source} to {target}")
-
 
 class OwnFolder(Folder):
     """A folder under a fresh random name. Holding nothing older, it alone can be removed."""

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.schema import MESSAGE_SCHEMA
+from stationlake.session import cores
 from stationlake.sources.appends import OnceAppender
 from stationlake.sources.scratch import materialize
 from stationlake.sources.storage import NO_CHECKSUM_FILES, Folder, escape_glob
 
 MESSAGES_PER_BATCH = 10_000
+BULK_SEGMENT_MESSAGES = 1_000_000
 
 Start = str | DataFrame
 """'earliest', 'latest', or rows of `topic_partition` and the `next_offset` to read."""
@@ -157,6 +159,12 @@ def read_messages(
     return topic.subscribe(spark, start, max_per_trigger)
 
 
+def bulk_intake(spark: SparkSession) -> int:
+    """The messages per batch for working off a backlog: enough to keep every core busy, and few
+    enough for a batch to be cached and for a failure to lose little."""
+    return 4 * cores(spark) * BULK_SEGMENT_MESSAGES
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka's columns under the names that the jobs use."""
     return records.selectExpr(

@@ -8,43 +8,35 @@ import fcntl
 import os
 import sys
 from collections.abc import Callable, Iterator
-from itertools import groupby
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 8 << 20
 
 
-def arrow_folder(spark: SparkSession, qualified_path: str) -> fs.SubTreeFileSystem:
-    """The folder as an Arrow file system, reaching S3 with the session's endpoint and keys."""
-    scheme, _, rest = qualified_path.partition(":")
+def arrow_folder(path: str, setting: Callable[[str], str | None]) -> fs.SubTreeFileSystem:
+    """A qualified path as an Arrow file system, reaching S3 as Hadoop's `setting` says."""
+    scheme, _, rest = path.partition(":")
     if scheme == "file":
         return fs.SubTreeFileSystem(rest, fs.LocalFileSystem())
-    authority, _, path = rest.lstrip("/").partition("/")
-    if scheme in ("s3", "s3a"):
-
-        def setting(name: str) -> str | None:
-            return spark.conf.get(f"spark.hadoop.fs.s3a.{name}", None)
-
-        store = fs.S3FileSystem(
-            endpoint_override=setting("endpoint"),
-            region=setting("endpoint.region"),
-            access_key=setting("access.key"),
-            secret_key=setting("secret.key"),
-        )
-        return fs.SubTreeFileSystem(f"{authority}/{path}", store)
-    store, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
-    return fs.SubTreeFileSystem(f"{root.rstrip('/')}/{path}", store)
-
-
-def is_mounted(folder: fs.SubTreeFileSystem) -> bool:
-    """Whether several tasks can write different ranges of one file there."""
-    return isinstance(folder.base_fs, fs.LocalFileSystem)
+    authority, _, below = rest.lstrip("/").partition("/")
+    if scheme not in ("s3", "s3a"):
+        store, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+        return fs.SubTreeFileSystem(f"{root.rstrip('/')}/{below}", store)
+    endpoint, region = setting("fs.s3a.endpoint"), setting("fs.s3a.endpoint.region")
+    store = fs.S3FileSystem(
+        endpoint_override=endpoint,
+        region=region if region or endpoint else fs.resolve_s3_region(authority),
+        scheme="http" if setting("fs.s3a.connection.ssl.enabled") == "false" else "https",
+        access_key=setting("fs.s3a.access.key"),
+        secret_key=setting("fs.s3a.secret.key"),
+        session_token=setting("fs.s3a.session.token"),
+    )
+    return fs.SubTreeFileSystem(f"{authority}/{below}", store)
 
 
 def per_file(step: Callable[[dict], dict]) -> Callable:
@@ -111,27 +103,30 @@ def complete(target: fs.SubTreeFileSystem, row: dict) -> dict:
     return {} if row["error"] else {"n_bytes": target.get_file_info(name).size}
 
 
-def write_chunks(target: fs.SubTreeFileSystem) -> Callable:
-    """Writes rows of `file_name`, `start` and `data`, sorted, to their place in their file."""
+def write_chunks(mounted_folder: str) -> Callable:
+    """Writes rows of `file_name`, `start` and `data` to their place in their file."""
+    folder = mounted_folder.removeprefix("file:")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (chunk for batch in batches for chunk in batch.to_pylist())
-        for name, of_file in groupby(chunks, lambda chunk: chunk["file_name"]):
-            with _open_at(target, name, 0) as writer:
-                for chunk in of_file:
-                    if is_mounted(target):
-                        # Without a lock, an NFS client may write back bytes beside its own.
-                        fcntl.lockf(writer, fcntl.LOCK_EX, len(chunk["data"]), chunk["start"])
-                        writer.seek(chunk["start"])
+        for batch in batches:
+            for chunk in batch.to_pylist():
+                with _open_mounted(f"{folder}/{chunk['file_name']}", chunk["start"]) as writer:
+                    # Without a lock, an NFS client may write back bytes beside its own.
+                    fcntl.lockf(writer, fcntl.LOCK_EX, len(chunk["data"]), chunk["start"])
                     writer.write(chunk["data"])
-            yield pa.record_batch({"file_name": [name]})
+            yield batch.select(["file_name"])
 
     return run
 
 
 def _open_at(folder: fs.SubTreeFileSystem, name: str, start: int):
-    if not is_mounted(folder):
-        return folder.open_output_stream(name, compression=None)
-    writer = open(os.open(folder.base_path + name, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+    if isinstance(folder.base_fs, fs.LocalFileSystem):
+        return _open_mounted(folder.base_path + name, start)
+    return folder.open_output_stream(name, compression=None)
+
+
+def _open_mounted(path: str, start: int):
+    """Opens the file for writing at `start`, keeping what other tasks have written to it."""
+    writer = open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
     writer.seek(start)
     return writer

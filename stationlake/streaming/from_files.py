@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlake.operators.messages import encode_json
 from stationlake.operators.normalize import stored_form
 from stationlake.operators.parsing import parse_observations
-from stationlake.operators.validation import check_files
+from stationlake.operators.validation import check_for_load
 from stationlake.sources.files import number_lines, split_options, watch_delimited
 from stationlake.sources.storage import Folder
 from stationlake.sources.topic import Topic
@@ -65,7 +65,7 @@ def _watch(
     report_sink = FolderSink(spark, reports) if reports else None
 
     def handle(batch: DataFrame, token: str) -> None:
-        files = check_files(number_lines(batch))
+        files = check_for_load(number_lines(batch))
         handle_fields(parse_observations(files.records()), token)
         if report_sink:
             report_sink.write_batch(files.report(), token)

@@ -24,7 +24,7 @@ from stationlake.schema import (
 )
 from stationlake.sources.scratch import materialize
 from stationlake.streaming.runner import Run, start
-from stationlake.streaming.sinks import FolderSink, TableSink, cached
+from stationlake.streaming.sinks import MAX_FILES_PER_PARTITION, FolderSink, TableSink, cached
 from stationlake.table.catalog import Table, scan_storage
 from stationlake.table.partitions import register_partitions, rows_per_partition
 from stationlake.table.repairs import merge_observations, not_yet_stored, within_dates_of
@@ -39,13 +39,15 @@ def stream_to_table(
     run: Run,
     defaults: Mapping[str, object] = STORED_DEFAULTS,
     compact_every: int | None = None,
+    max_files: float = MAX_FILES_PER_PARTITION,
 ) -> StreamingQuery:
     """Stores exactly one row per message, broken ones and repeats included.
 
-    Started again with the same checkpoint, it carries on without losing or doubling a row.
+    Started again with the same checkpoint, it carries on without losing or doubling a row. A batch
+    adds at most `max_files` to a partition.
     """
     rows = stored_form(decode_messages(messages), defaults)
-    return start(rows, TableSink(table, compact_every).write_batch, run)
+    return start(rows, TableSink(table, compact_every, max_files=max_files).write_batch, run)
 
 
 def stream_with_dead_letters(

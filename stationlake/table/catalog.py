@@ -196,4 +196,5 @@ def query_table(
     """
     for name in tables:
         spark.catalog.refreshTable(name)
-    return spark.sql(statement, dict(args or {}))
+    with session_options(spark, listing_options(spark)):
+        return spark.sql(statement, dict(args or {}))

@@ -32,12 +32,11 @@ def compaction_candidates(
 ) -> DataFrame:
     """The partitions with strictly more than `threshold` files, and the `files_wanted` for each.
 
-    Further files that a very large partition needs anyway don't count, or it would never be done.
+    A partition so large that it needs several files is due only if their number would be halved.
     """
     wanted = F.greatest(F.ceil(F.col("n_bytes") / max_file_bytes), F.lit(1))
-    return counts.withColumn("files_wanted", wanted).filter(
-        F.col("n_files") - F.col("files_wanted") >= threshold
-    )
+    is_due = (F.col("n_files") > threshold) & (F.col("n_files") >= 2 * wanted)
+    return counts.filter(is_due).withColumn("files_wanted", wanted)
 
 
 def limit_partitions(

@@ -16,7 +16,7 @@ from stationlake.operators.frames import local_frame, side_by_side
 from stationlake.schema import NULL_PARTITION, PARTITION_KEYS
 from stationlake.session import session_options
 from stationlake.sources.storage import escape_glob
-from stationlake.table.catalog import Table, scan_storage, scan_table, scan_whole_table
+from stationlake.table.catalog import Table, scan_storage, scan_whole_table
 
 _SPECS_PER_STATEMENT = 1000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -34,7 +34,7 @@ def rows_per_partition(rows: DataFrame, keys: Sequence[str]) -> dict[Partition,
 
 def list_partitions(table: Table) -> DataFrame:
     """The registered partitions that hold rows."""
-    return scan_table(table).select(*table.partition_keys).distinct()
+    return scan_whole_table(table).select(*table.partition_keys).distinct()
 
 
 def registered_partitions(table: Table) -> set[Partition]:

@@ -21,9 +21,9 @@ EXPORTS = (
 def run_sql(snapshot_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in EXPORTS:
-            database.execute(
-                f"CREATE VIEW {name} AS FROM read_parquet('{snapshot_dir}/{name}.parquet')"
-            )
+            # Parquet's bounds leave NaN out, and DuckDB trusts them unless it is told not to.
+            export = f"read_parquet('{snapshot_dir}/{name}.parquet', can_have_nan = true)"
+            database.execute(f"CREATE VIEW {name} AS FROM {export}")
         return database.sql(statement).to_arrow_table()
 
 

@@ -81,11 +81,12 @@ def test_resumed_publishing_loses_nothing_and_keeps_progress_per_file(spark, tmp
     }
 
 
-def test_backfill_takes_the_listed_years_once(spark, table, tmp_path):
+def test_backfill_takes_the_listed_years_once(spark, table, tmp_path, caplog):
     raw = deliver(tmp_path / "raw", FILES)
     batch_loads.backfill_years(table, raw, manifest_of(spark, LISTED), 2015, 2016)
     batch_loads.backfill_years(table, raw, manifest_of(spark, LISTED), 1990, 1991)
     assert bag(scan_table(table), "station_id") == {("A",): 2, ("B",): 1}
+    assert "Files with the status bad_header: 1, such as refused.csv" in caplog.text
 
 
 def test_reload_replaces_only_partitions_that_get_records(table, tmp_path):
@@ -119,7 +120,7 @@ def test_the_whole_load_stops_at_a_failure_and_doubles_nothing(
     layout = lake.LakeLayout(str(tmp_path / "lake"), f"{database.name}_lake")
     arguments = (manifest_of(spark, LISTED), deliver(tmp_path / "drop", FILES), layout, 2016, 2017)
 
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("the table's storage is down")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from stationlake.session import LakeSettings, session_options
+from stationlake.session import LakeSettings, session_options, session_with
 from stationlake.sources.scratch import scratch_root
 
 
@@ -36,6 +36,15 @@ def test_options_are_put_back_even_after_an_error(spark):
     assert [spark.conf.get(key, None) for key in changed] == ["8", None]
 
 
+def test_a_derived_session_inherits_options_and_leaves_its_parent_alone(spark):
+    zone, splits = "spark.sql.session.timeZone", "spark.sql.files.minPartitionNum"
+    with session_options(spark, {zone: "Asia/Tokyo"}):
+        derived = session_with(spark, {splits: 3})
+    assert (derived.conf.get(zone), derived.conf.get(splits)) == ("Asia/Tokyo", "3")
+    assert (spark.conf.get(zone), spark.conf.get(splits, None)) == ("UTC", None)
+    assert scratch_root(derived) == scratch_root(spark)
+
+
 def test_scratch_space_is_the_shared_folder(spark):
     assert scratch_root(spark) == spark.conf.get("spark.checkpoint.dir")
 
