@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import finite
-from stationlake.operators.messages import decode_messages, top_level_entries
+from stationlake.operators.messages import decode_messages, message_shape, top_level_entries
 from stationlake.operators.normalize import fill_defaults, through_32_bits
 from stationlake.operators.running import with_running
 from stationlake.schema import MEASURE_FIELDS, NUMBER_FIELDS, TEXT_FIELDS, UNKNOWN_COUNTRY
+from stationlake.session import session_options
+from stationlake.sources.scratch import materialize
 
 
 def offset_gaps(messages: DataFrame, committed: DataFrame) -> DataFrame:
@@ -41,21 +43,30 @@ def offset_gaps(messages: DataFrame, committed: DataFrame) -> DataFrame:
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """The keys and value types that producers really send, and whether the schema expects them."""
+    """The keys and value types that producers really send, and whether the schema expects them.
+
+    Messages come in few shapes, so these are counted first and only they are parsed.
+    """
     field, json_type = F.col("field_name"), F.col("json_type")
     is_expected = (field.isin(*TEXT_FIELDS) & json_type.isin("string", "null")) | (
         field.isin(*NUMBER_FIELDS) & json_type.isin("number", "null")
     )
-    return (
-        top_level_entries(messages.select("sent_at", "payload"))
+    shapes = messages.groupBy(message_shape(F.col("payload")).alias("payload")).agg(
+        F.count("*").alias("n"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
+    )
+    drift = (
+        top_level_entries(shapes)
         .groupBy("field_name", "json_type")
         .agg(
             is_expected.alias("is_expected"),
-            F.count("*").alias("n_messages"),
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
+            F.sum("n").alias("n_messages"),
+            F.min("first").alias("first_sent_at"),
+            F.max("last").alias("last_sent_at"),
         )
     )
+    # Without this option, a key repeated inside a nested object would break its message.
+    with session_options(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(drift)
 
 
 def default_value_bias(messages: DataFrame) -> DataFrame:

@@ -16,6 +16,13 @@ _QUOTED_NUMBERS = "'NaN', 'Infinity', '-Infinity'"
 _MAY_HAVE_FOREIGN_NUMBER = "(contains(_text, 'INF') OR contains(_text, '+Infinity'))"
 _BARE_FOREIGN_NUMBER = r'\A(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|I(?!NF)|\+(?!I))*+[I+]'
 
+# The next entry with a plain string or number, after any with null. `\G` ends the search at the
+# first thing that is less simple, so nothing inside a string is ever taken for an entry.
+_KEY = r'[{,] ?"\w++": ?'
+_PLAIN_STRING = r'(")[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,17}+)(?:\.\d{1,17}+)?(?=[,}])"
+_NEXT_PLAIN_ENTRY = rf"\G((?:{_KEY}null)*+{_KEY})(?:{_PLAIN_STRING}|{_PLAIN_NUMBER})"
+
 
 def encode_json(fields: DataFrame) -> DataFrame:
     """One `payload` per row of fields, with nulls spelled out."""
@@ -66,6 +73,11 @@ def decode_messages(messages: DataFrame, number_type: str = "float") -> DataFram
     return flatten_message(decode_json(messages, number_type))
 
 
+def message_shape(payload: Column) -> Column:
+    """The payload with plain values blanked. It keeps its keys and types, and any brokenness."""
+    return F.regexp_replace(decode_payload(payload), _NEXT_PLAIN_ENTRY, "$1$20$2")
+
+
 def top_level_entries(messages: DataFrame) -> DataFrame:
     """One row per message and top-level key: `field_name` and the `json_type` of its value."""
     last_of_each_key = """

@@ -178,6 +178,6 @@ def stream_new_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def load_lake(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The whole load of 2015 to 2020, from the drop folder to a maintained table."""
     sandbox = Sandbox(spark, snapshot_dir)
-    layout = lake.LakeLayout(sandbox.path("lake"), f"{sandbox.database.name}_lake")
+    layout = lake.LakeLayout(sandbox.root, sandbox.database.name)
     manifest, drop_folder = sandbox.snapshot.manifest(), sandbox.restore_files("drop")
     return scan_whole_table(lake.load_lake(manifest, drop_folder, layout, FIRST_YEAR, LAST_YEAR))

@@ -2,16 +2,15 @@
 
 import functools
 import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.sources.storage import NO_CHECKSUM_FILES, OwnFolder
 
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -26,25 +25,23 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet. Inside a `scratch_scope` it is removed with the scope."""
-    parent = f"{scratch_root(spark)}/stationlake"
-    made = _scope.get()
-    if made is None:
-        return f"{parent}/{purpose}-{uuid.uuid4().hex}"
-    made.append(OwnFolder(spark, parent, purpose))
-    return made[-1].path
+    folder = OwnFolder(spark, f"{scratch_root(spark)}/stationlake", purpose)
+    when_scope_ends(folder.remove)
+    return folder.path
+
+
+def when_scope_ends(clean_up: Callable[[], object]) -> None:
+    """Leaves `clean_up` to the enclosing `scratch_scope`; without one, it never happens."""
+    if scope := _scope.get():
+        scope.callback(clean_up)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Removes the scratch data made inside the block, for jobs whose results lie elsewhere."""
-    made: list[OwnFolder] = []
-    token = _scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scope.reset(token)
-        for folder in made:
-            folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

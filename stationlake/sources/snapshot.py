@@ -20,7 +20,7 @@ from stationlake.schema import BATCH_COLUMN, MESSAGE_SCHEMA, PARTITION_KEYS, TAB
 from stationlake.session import cores
 from stationlake.sources.files import archived_lines
 from stationlake.sources.line_writer import write_files
-from stationlake.sources.scratch import materialize, scratch_path
+from stationlake.sources.scratch import materialize, scratch_path, when_scope_ends
 from stationlake.sources.storage import Folder, escape_glob
 from stationlake.sources.topic import (
     BULK_SEGMENT_MESSAGES,
@@ -108,7 +108,9 @@ class Sandbox:
         self.spark = spark
         self.snapshot = Snapshot(spark, snapshot_folder)
         self.root = scratch_path(spark, "sandbox")
-        self.database = create_database(spark, self.path("tables"), f"sandbox_{uuid.uuid4().hex}")
+        name = f"sandbox_{uuid.uuid4().hex}"
+        self.database = create_database(spark, self.path(f"{name}.db"), name)
+        when_scope_ends(lambda: spark.sql(f"DROP DATABASE {name} CASCADE"))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -2,6 +2,8 @@
 
 import json
 import math
+import random
+from collections import Counter
 
 import pytest
 
@@ -9,7 +11,7 @@ from stationlake.analytics.traffic import schema_drift
 from stationlake.operators.frames import local_frame
 from stationlake.operators.messages import decode_messages, encode_json, to_fields
 from stationlake.operators.normalize import stored_form
-from stationlake.schema import FIELDS, TABLE_COLUMNS
+from stationlake.schema import FIELDS, NUMBER_FIELDS, TABLE_COLUMNS
 from stationlake.sources.topic import FolderTopic, KafkaTopic, from_kafka, open_topic, read_messages
 from tests.builders import NOON, bag, messages, observation, observations
 
@@ -60,6 +62,64 @@ def test_a_mistyped_field_nulls_only_itself(spark):
     assert found == {body: (False, *values) for body, values in READABLE.items()}
 
 
+def damaged_payloads(n: int) -> list[bytes]:
+    """Made-up messages with a few bytes cut out, put in or swapped for other JSON."""
+    chance = random.Random(3)
+    whole = (
+        '{"ghcn_din": "S1", "date": "2016-01-02", "prcp": 1.5, "snow": null, "tmax": -12, '
+        '"name": "É \\"A\\"", "extra": [1, {"a": 2}], "latitude": 4e1}'
+    ).encode()
+    pieces = [
+        *(bytes([byte]) for byte in b' \t\n\x00\x0c\xc3"\\/,:{}[]+-.0e'),
+        *b"NaN -NaN nan Infinity -Infinity +Infinity INF -INF true null 1e999".split(),
+        *(b'"NaN"', b'"INF"', b'"tmax": ', b'"a": 1, "a": 2, ', b"\\u00e9", "\ufeff".encode()),
+        b"1" * 45,
+    ]
+
+    def damaged() -> bytes:
+        body = whole
+        for _ in range(chance.randint(1, 2)):
+            at = chance.choice([0, len(body), *(chance.randrange(len(body)) for _ in range(8))])
+            piece = chance.choice(pieces) if chance.random() < 0.8 else b""
+            body = body[:at] + piece + body[at + chance.choice([0, 0, 1, 3, 4]) :]
+        return body
+
+    return list({damaged() for _ in range(n)})
+
+
+def read_by_python(body: bytes) -> dict | None:
+    try:
+        message = json.loads(body.decode(), parse_int=float)
+    except ValueError:
+        return None
+    return message if isinstance(message, dict) else None
+
+
+def test_damaged_payloads_are_read_as_python_reads_them(spark):
+    def comparable(value) -> str | None:
+        is_number = isinstance(value, float) or value in ("NaN", "Infinity", "-Infinity")
+        return repr(float(value) + 0.0) if is_number else None
+
+    decoded = decode_messages(messages(spark, damaged_payloads(20_000)), "double")
+    for row in decoded.collect():
+        message = read_by_python(bytes(row.payload))
+        assert row.is_broken == (message is None), row.payload
+        for field in NUMBER_FIELDS:
+            assert comparable(row[field]) == comparable((message or {}).get(field)), row.payload
+
+
+def test_drift_of_damaged_payloads_is_what_python_counts(spark):
+    bodies = [*damaged_payloads(20_000), b'{"extra": {"a": 1, "a": 2}}']
+    names = {str: "string", float: "number", bool: "boolean", dict: "object", list: "array"}
+    expected = Counter(
+        (key, names.get(type(value), "null"))
+        for body in bodies
+        for key, value in (read_by_python(body) or {}).items()
+    )
+    found = schema_drift(messages(spark, bodies)).collect()
+    assert {(row.field_name, row.json_type): row.n_messages for row in found} == expected
+
+
 def test_defaults_and_partition_keys(spark):
     bodies = [b"broken", b'{"date": "2016-02-03", "country_code": "", "tmax": 12.3, "prcp": NaN}']
     fields = decode_messages(messages(spark, bodies))

@@ -3,7 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from stationlake.session import LakeSettings, session_options, session_with
-from stationlake.sources.scratch import scratch_root
+from stationlake.sources.scratch import scratch_root, scratch_scope
+from stationlake.sources.snapshot import Sandbox
+from stationlake.sources.storage import Folder
 
 
 def test_default_settings_name_no_remote_service():
@@ -49,6 +51,14 @@ def test_scratch_space_is_the_shared_folder(spark):
     assert scratch_root(spark) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_a_scope_takes_its_sandbox_out_of_storage_and_catalog(spark, data_dir):
+    with scratch_scope():
+        sandbox = Sandbox(spark, f"{data_dir}/sf0.001")
+        assert sandbox.save("offsets", sandbox.snapshot.committed_offsets()).count() > 0
+    assert not Folder(spark, sandbox.root).exists()
+    assert not spark.catalog.databaseExists(sandbox.database.name)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
