@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.measures import has_station_day
 from stationlake.functions.partitions import Partition
 from stationlake.operators.frames import side_by_side
+from stationlake.operators.lookups import not_yet_stored, within_dates_of
 from stationlake.operators.normalize import stored_form
 from stationlake.operators.parsing import parse_observations
 from stationlake.operators.validation import check_for_load
@@ -19,7 +20,6 @@ from stationlake.sources.files import scan_delimited
 from stationlake.sources.landing import listed_for_years
 from stationlake.sources.scratch import materialize
 from stationlake.table.catalog import Table, scan_storage
-from stationlake.table.repairs import not_yet_stored, within_dates_of
 from stationlake.table.rewrite import Rewrite, append_rows, finish_interrupted_rewrite
 
 
@@ -62,8 +62,7 @@ def load_missing_observations(table: Table, raw_zone: str) -> DataFrame:
         .select(*STATION_DAY, *(f"last.{column}" for column in values)),
         table.spark,
     )
-    stored = within_dates_of(scan_storage(table), candidates)
-    missing = materialize(not_yet_stored(candidates, stored, STATION_DAY))
+    missing = materialize(not_yet_stored(candidates, scan_storage(table), STATION_DAY))
     append_rows(table, missing)
     return missing
 

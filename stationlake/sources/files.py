@@ -14,7 +14,7 @@ from stationlake.functions.delimited import BYTE_ORDER_MARK
 from stationlake.operators.running import with_running
 from stationlake.session import cores, session_with
 from stationlake.sources.scratch import materialize
-from stationlake.sources.storage import escape_glob
+from stationlake.sources.storage import BINARY_FILE_SCHEMA, escape_glob
 
 # Opening a file takes about as long as parsing this much text. At Spark's default of 4 MiB, a crowd
 # of small files inflates the split size until all the large ones are read by one task.
@@ -26,26 +26,29 @@ _ROW_IN_TASK = (1 << 33) - 1
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
-def split_options(spark: SparkSession) -> dict[str, object]:
-    """Cuts a mix of large and small text files into tasks of even work."""
-    return {
-        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
-        "spark.sql.files.minPartitionNum": 2 * cores(spark),
-    }
-
-
 def scan_delimited(
     spark: SparkSession, folder: str, names: Collection[str] | None = None
 ) -> DataFrame:
     """The lines of the files in `folder`, or of those in `names`.
 
-    Large files are read in parallel splits. Line numbers derive from these splits and must agree
-    between passes, so the scan keeps its split size even if executors come and go.
+    Large files are read in parallel splits, and a line is numbered by its split and its place in
+    it, without a shuffle. The numbers must agree between passes, so the scan has a session of its
+    own that keeps the split size even if executors come and go.
     """
-    text = session_with(spark, split_options(spark)).read.text(escape_glob(folder), lineSep="\n")
+    splits = {
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.files.minPartitionNum": 2 * cores(spark),
+    }
+    text = session_with(spark, splits).read.text(escape_glob(folder), lineSep="\n")
     if names is not None:
         text = text.filter(_is_named(names))
-    return number_lines(_with_origin(text))
+    return text.selectExpr(
+        f"{_FILE_NAME} AS file_name",
+        f"_metadata.file_block_start * {_NUMBERS_PER_BYTE}"
+        f" + (monotonically_increasing_id() & {_ROW_IN_TASK}) AS line_no",
+        "value AS line",
+        "value AS delivered",
+    )
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,24 +57,18 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr(f"{_FILE_NAME} AS file_name", "length AS size_bytes")
 
 
-def watch_delimited(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the lines of newly arrived whole files; `number_lines` completes each batch."""
+def watch_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """A stream of the `file_name` of each new file in `folder`, for `scan_delimited` to read.
+
+    A name can come several times in its batch: Spark repeats all files of a batch for each one
+    with a character such as `[` in its path. A stream of the lines would repeat those.
+    """
     # By default the source would pass over a file a week older than the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d").option("lineSep", "\n")
+    reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_origin(reader.text(escape_glob(folder)))
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Orders freshly scanned lines by their split and their place in it, without a shuffle."""
-    return text.selectExpr(
-        "file_name",
-        f"split_start * {_NUMBERS_PER_BYTE} + (monotonically_increasing_id() & {_ROW_IN_TASK})"
-        " AS line_no",
-        "line",
-        "line AS delivered",
-    )
+    files = reader.schema(BINARY_FILE_SCHEMA).load(escape_glob(folder))
+    return files.selectExpr(f"{_FILE_NAME} AS file_name")
 
 
 def count_from_one(lines: DataFrame) -> DataFrame:
@@ -110,9 +107,3 @@ def _is_named(names: Collection[str]) -> Column:
     """A filter on file metadata, so that the other files are never opened."""
     listed = ", ".join(f"'{name.encode().hex().upper()}'" for name in names)
     return F.expr(f"hex({_FILE_NAME}) IN ({listed})") if listed else F.lit(False)
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        f"{_FILE_NAME} AS file_name", "_metadata.file_block_start AS split_start", "value AS line"
-    )

@@ -17,6 +17,8 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 _PARALLEL_RENAMES = 16
 
 

@@ -117,12 +117,14 @@ class FolderTopic:
     ) -> DataFrame:
         if isinstance(start, str) and start != "earliest":
             raise ValueError(f"A folder topic starts at 'earliest' or at offsets, not at {start!r}")
+        if escape_glob(self.path) != self.path:
+            raise ValueError(f"Spark would stream each segment several times from {self.path}")
         Folder(spark, self.path).create()
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
         if max_per_trigger:
             segments = max(1, max_per_trigger // self.segment_messages)
             reader = reader.option("maxFilesPerTrigger", segments)
-        messages = reader.parquet(escape_glob(self.path))
+        messages = reader.parquet(self.path)
         if isinstance(start, str):
             return messages
         return (

@@ -12,7 +12,7 @@ from stationlake.operators.messages import encode_json
 from stationlake.operators.normalize import stored_form
 from stationlake.operators.parsing import parse_observations
 from stationlake.operators.validation import check_for_load
-from stationlake.sources.files import number_lines, split_options, watch_delimited
+from stationlake.sources.files import scan_delimited, watch_files
 from stationlake.sources.storage import Folder
 from stationlake.sources.topic import Topic
 from stationlake.streaming.runner import BatchHandler, Run, start
@@ -65,11 +65,12 @@ def _watch(
     report_sink = FolderSink(spark, reports) if reports else None
 
     def handle(batch: DataFrame, token: str) -> None:
-        files = check_for_load(number_lines(batch))
+        # File names only, which the stream's source holds in any case.
+        names = {row.file_name for row in batch.collect()}
+        files = check_for_load(scan_delimited(spark, raw_zone, names))
         handle_fields(parse_observations(files.records()), token)
         if report_sink:
             report_sink.write_batch(files.report(), token)
 
     Folder(spark, raw_zone).create()
-    lines = watch_delimited(spark, raw_zone, max_files)
-    return start(lines, handle, run, backlog_options=split_options(spark))
+    return start(watch_files(spark, raw_zone, max_files), handle, run)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.operators.lookups import date_bounds
 from stationlake.operators.running import with_running
 from stationlake.schema import MEASURE_FIELDS, MESSAGE_ID, SEND_ORDER, STATION_DAY
 from stationlake.sources.scratch import materialize
@@ -39,7 +40,7 @@ def stream_revision_history(
     def link(batch: DataFrame, token: str) -> None:
         finish_interrupted_rewrite(table)
         new = materialize(batch, table.spark)
-        first, last = map(F.lit, new.agg(F.min("record_date"), F.max("record_date")).first())
+        first, last = date_bounds(new)
         in_reach = scan_storage(table).filter(
             F.col(BUCKET).between(F.year(first), F.year(last))
             & F.col("record_date").between(first, last)

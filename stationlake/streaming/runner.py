@@ -1,7 +1,7 @@
 """Starts micro-batch jobs whose output must survive replays."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,16 +33,11 @@ class Run:
 
 
 def start(
-    stream: DataFrame,
-    handle: BatchHandler,
-    run: Run,
-    mode: str = "append",
-    backlog_options: Mapping[str, object] | None = None,
+    stream: DataFrame, handle: BatchHandler, run: Run, mode: str = "append"
 ) -> StreamingQuery:
     """Starts the stream, or carries on from its checkpoint. A drain returns when it is done.
 
-    An error in `handle` stops the job and leaves the batch to be replayed. `backlog_options` hold
-    for the length of a drain, whose batches may be of any size.
+    An error in `handle` stops the job and leaves the batch to be replayed.
     """
     spark = stream.sparkSession
     job = _job_id(Folder(spark, f"{run.checkpoint}/job"))
@@ -59,7 +54,7 @@ def start(
 
     if run.trigger_seconds is not None:
         return launch(processingTime=f"{round(run.trigger_seconds * 1000)} milliseconds")
-    with session_options(spark, {**listing_options(spark), **(backlog_options or {})}):
+    with session_options(spark, listing_options(spark)):
         query = launch(availableNow=True)
         query.awaitTermination()
     return query

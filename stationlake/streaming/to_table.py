@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlake.functions.measures import has_station_day
 from stationlake.functions.partitions import in_partitions
 from stationlake.functions.text import lenient_date
+from stationlake.operators.lookups import not_yet_stored
 from stationlake.operators.messages import decode_messages
 from stationlake.operators.normalize import stored_form
 from stationlake.schema import (
@@ -27,7 +28,7 @@ from stationlake.streaming.runner import Run, start
 from stationlake.streaming.sinks import MAX_FILES_PER_PARTITION, FolderSink, TableSink, cached
 from stationlake.table.catalog import Table, scan_storage
 from stationlake.table.partitions import register_partitions, rows_per_partition
-from stationlake.table.repairs import merge_observations, not_yet_stored, within_dates_of
+from stationlake.table.repairs import merge_observations
 from stationlake.table.rewrite import append_rows, finish_interrupted_rewrite
 
 DEAD_LETTER_SCHEMA = "topic_partition bigint, topic_offset bigint, reason string, payload binary"
@@ -77,7 +78,7 @@ def stream_distinct(messages: DataFrame, table: Table, run: Run) -> StreamingQue
         rows = materialize(batch.distinct(), table.spark)
         touched = rows_per_partition(rows, PARTITION_KEYS)
         stored = scan_storage(table).filter(in_partitions(PARTITION_KEYS, touched))
-        append_rows(table, not_yet_stored(rows, within_dates_of(stored, rows), TABLE_COLUMNS))
+        append_rows(table, not_yet_stored(rows, stored, TABLE_COLUMNS))
         # An attempt that was stopped may have stored rows without registering them.
         register_partitions(table, touched)
 

@@ -15,11 +15,10 @@ from stationlake.functions.partitions import Partition
 from stationlake.operators.frames import local_frame, side_by_side
 from stationlake.schema import NULL_PARTITION, PARTITION_KEYS
 from stationlake.session import session_options
-from stationlake.sources.storage import escape_glob
+from stationlake.sources.storage import BINARY_FILE_SCHEMA, escape_glob
 from stationlake.table.catalog import Table, scan_storage, scan_whole_table
 
 _SPECS_PER_STATEMENT = 1000
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def touched_partitions(rows: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> DataFrame:
@@ -65,7 +64,7 @@ def partition_file_counts(table: Table) -> DataFrame:
 
     Markers and checksum files don't count, and a folder that can't be listed is an error.
     """
-    schema = StructType([*StructType.fromDDL(_FILE_SCHEMA), *table.key_schema])
+    schema = StructType([*StructType.fromDDL(BINARY_FILE_SCHEMA), *table.key_schema])
     files = table.spark.read.format("binaryFile").schema(schema)
     return (
         files.load(escape_glob(table.location))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import has_station_day
-from stationlake.operators.frames import join_on_keys
+from stationlake.operators.lookups import within_dates_of
 from stationlake.operators.repeats import find_repeats
 from stationlake.schema import (
     BATCH_COLUMN,
@@ -124,25 +124,6 @@ def merge_observations(table: Table, rows: DataFrame) -> None:
     rewrite.replace(kept.unionByName(conform(table, rewrite.within(rows, changed))), changed)
 
 
-def within_dates_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The `stored` rows from the first to the last date of `rows`, and those without a date.
-
-    Parquet's statistics then spare the files of other dates, wherever their rows were filed.
-    """
-    first, last = rows.agg(F.min("record_date"), F.max("record_date")).first()
-    date = F.col("record_date")
-    return stored.filter(date.between(first, last) | date.isNull())
-
-
-def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The `rows` whose keys don't occur in `stored`, null matching null.
-
-    `stored` is first cut down to the keys in question, so with few `rows` it is never shuffled.
-    """
-    found = join_on_keys(stored.select(*keys), rows.select(*keys), keys, "left_semi").distinct()
-    return join_on_keys(rows, found, keys, "left_anti")
-
-
 def _partitions_with_balance(rows: DataFrame, column: str) -> set[tuple]:
     totals = rows.groupBy(*PARTITION_KEYS).agg(F.sum(column).alias("total"))
     return set(map(tuple, totals.filter("total > 0").select(*PARTITION_KEYS).collect()))

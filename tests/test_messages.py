@@ -191,6 +191,11 @@ def test_kafka_records_take_the_shape_of_folder_messages(spark):
     assert bag(from_kafka(records)) == bag(expected)
 
 
+def test_a_folder_topic_refuses_a_path_that_would_repeat_messages(spark, tmp_path):
+    with pytest.raises(ValueError, match="several times"):
+        read_messages(spark, FolderTopic(str(tmp_path / "topic[1]")))
+
+
 def test_a_folder_topic_has_no_latest(spark, tmp_path):
     with pytest.raises(ValueError, match="earliest"):
         read_messages(spark, FolderTopic(str(tmp_path)), "latest")

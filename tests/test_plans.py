@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from stationlake.analytics import climate, days, overview, quality, sketches
+from stationlake.operators.lookups import within_dates_of
 from stationlake.operators.messages import decode_messages, encode_json
 from stationlake.operators.normalize import stored_form
 from stationlake.operators.parsing import parse_observations
@@ -17,7 +18,7 @@ from stationlake.sources.files import scan_delimited
 from stationlake.sources.snapshot import Snapshot
 from stationlake.table.catalog import scan_table
 from stationlake.table.rewrite import Rewrite
-from tests.builders import HEADER, deliver, files_under, observation, record, store
+from tests.builders import HEADER, deliver, files_under, observation, observations, record, store
 
 
 @pytest.fixture
@@ -79,6 +80,12 @@ def test_rank_limits_apply_before_the_shuffle(snapshot, analysis):
     assert "Partial" in plan.split("WindowGroupLimit", 3)[-1]
 
 
+def test_a_lookup_pushes_its_dates_to_the_scan(spark, snapshot):
+    new = observations(spark, [observation(date="2020-03-01"), observation(date="2020-03-04")])
+    plan = plan_of(within_dates_of(snapshot.observations(), new))
+    assert "GreaterThanOrEqual(record_date,2020-03-01)" in plan
+
+
 def test_monthly_means_take_one_shuffle_of_months(snapshot):
     plan = plan_of(days.monthly_highs(snapshot.observations()))
     assert shuffles(plan) == 1

@@ -304,3 +304,28 @@ def test_each_new_file_is_loaded_once(spark, feed, table, tmp_path):
     assert bag(spark.read.parquet(reports), "status") == {
         ("ok",): 1, ("bad_header",): 1, ("aborted",): 1
     }
+
+
+def test_brackets_in_a_file_name_double_no_file(feed, table, tmp_path):
+    files = {name: [HEADER, record(name)] for name in ("a.csv", "b[1].csv", "c {é}%20.csv")}
+    stream_files_to_table(deliver(tmp_path / "raw [new]", files), table, feed.run)
+    assert bag(scan_table(table), "station_id") == {(name,): 1 for name in files}
+
+
+@pytest.mark.parametrize("job", [to_table.stream_distinct, to_table.stream_upserts])
+def test_dates_at_the_ends_of_the_calendar_are_looked_up(feed, table, job):
+    sent = [payload(date="0001-01-01"), payload(date="9999-12-31")]
+    feed_with_replays(feed, lambda messages: job(messages, table, feed.run), sent, sent)
+    assert bag(scan_table(table), "year") == {(1,): 1, (9999,): 1}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        live_tables.stream_latest_per_station,
+        sessions.stream_station_sessions,
+        revisions.stream_revision_history,
+    ],
+)
+def test_a_batch_without_a_usable_message_changes_nothing(feed, database, job):
+    assert live(feed, database, job, [None], [payload(date="0215")], [b"{"]).count() == 1

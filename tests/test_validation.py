@@ -66,7 +66,7 @@ def test_a_large_file_among_many_small_ones_is_read_by_many_tasks(spark, tmp_pat
 
 def test_scan_keeps_order_across_splits_and_reads_only_named_files(spark, tmp_path):
     name, expected = "a b+c%41[é].csv", [f"line {i}\rstill line {i}" for i in range(1, 501)]
-    folder = deliver(tmp_path / "raw [1]", {"other.csv": ["x"]})
+    folder = deliver(tmp_path / "raw [1]", {"other.csv.gz": ["made-up damage: opening this fails"]})
     (tmp_path / "raw [1]" / name).write_bytes((BOM + "\n".join(expected)).encode())
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
         lines = scan_delimited(spark, folder, [name, "absent.csv"])
