@@ -49,7 +49,11 @@ _OPTIONS = {
     "year": {"type": int},
     "folder": {"help": "folder to add the rows to"},
     "name": {"choices": list(_LIVE_TABLES)},
-    "report": {"choices": [*TABLE_REPORTS, *TOPIC_REPORTS], "metavar": "report"},
+    "report": {
+        "choices": [*TABLE_REPORTS, *TOPIC_REPORTS],
+        "metavar": "report",
+        "help": "one of %(choices)s",
+    },
     "target": {"choices": list(_FORECASTS)},
     "model_folder": {"help": "new folder to save the trained model in"},
     "statement": {"help": "SQL, with :name for each parameter"},

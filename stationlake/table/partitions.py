@@ -15,7 +15,7 @@ from stationlake.functions.partitions import Partition
 from stationlake.operators.frames import local_frame, side_by_side
 from stationlake.schema import NULL_PARTITION, PARTITION_KEYS
 from stationlake.session import session_options
-from stationlake.sources.storage import BINARY_FILE_SCHEMA, escape_glob
+from stationlake.sources.storage import BINARY_FILE_SCHEMA, escape_glob, input_files
 from stationlake.table.catalog import Table, scan_storage, scan_whole_table
 
 _SPECS_PER_STATEMENT = 1000
@@ -65,11 +65,12 @@ def partition_file_counts(table: Table) -> DataFrame:
     Markers and checksum files don't count, and a folder that can't be listed is an error.
     """
     schema = StructType([*StructType.fromDDL(BINARY_FILE_SCHEMA), *table.key_schema])
-    files = table.spark.read.format("binaryFile").schema(schema)
-    return (
-        files.load(escape_glob(table.location))
-        .groupBy(*table.partition_keys)
-        .agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
+    files = table.spark.read.format("binaryFile").schema(schema).load(escape_glob(table.location))
+    if not input_files(files):
+        # Without a folder to take the keys from, the reader would look for them in the files.
+        files = local_frame(table.spark, [], schema)
+    return files.groupBy(*table.partition_keys).agg(
+        F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
     )
 
 

@@ -202,6 +202,12 @@ def test_statistics_have_finite_bounds_and_go_stale_with_an_append(spark, table)
         statistics.stored_statistics(table)
 
 
+def test_upkeep_of_a_table_without_rows(table):
+    assert partitions.register_missing_partitions(table) == set()
+    assert partitions.partition_layout(table).isEmpty()
+    assert set(bag(lake.maintain_table(table), "n_rows", "min_number")) == {(0, None)}
+
+
 def test_no_statistics_after_a_failed_compaction(table, monkeypatch):
     def fail(*_):
         raise OSError("storage is down")
