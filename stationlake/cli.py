@@ -17,7 +17,7 @@ from stationlake.operators.validation import check_files
 from stationlake.plans import batch_loads, publish
 from stationlake.plans.lake import LakeLayout, load_lake, maintain_table
 from stationlake.queries import ingest, reports, science, topic, upkeep
-from stationlake.schema import STORED_DEFAULTS, TABLE_SCHEMA, UNKNOWN_COUNTRY
+from stationlake.schema import STORED_DEFAULTS, TABLE_SCHEMA, TRACKED_SCHEMA, UNKNOWN_COUNTRY
 from stationlake.session import lake_session
 from stationlake.sources.files import count_from_one, list_files, scan_delimited
 from stationlake.sources.landing import land_new_files
@@ -129,7 +129,7 @@ def command(name: str, *options: str) -> Callable:
 @command("create", "--track-batches")
 def _create(job: Job) -> Result:
     """Create the database and the table if absent, and show its columns."""
-    schema = catalog.TRACKED_SCHEMA if job.args.track_batches else TABLE_SCHEMA
+    schema = TRACKED_SCHEMA if job.args.track_batches else TABLE_SCHEMA
     table = catalog.create_table(job.database, schema=schema)
     return catalog.verify_table(job.spark, table.database, table.short_name)
 

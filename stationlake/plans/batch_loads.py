@@ -20,6 +20,7 @@ from stationlake.sources.files import scan_delimited
 from stationlake.sources.landing import listed_for_years
 from stationlake.sources.scratch import materialize
 from stationlake.table.catalog import Table, scan_storage
+from stationlake.table.partitions import register_missing_partitions
 from stationlake.table.rewrite import Rewrite, append_rows, finish_interrupted_rewrite
 
 
@@ -64,6 +65,8 @@ def load_missing_observations(table: Table, raw_zone: str) -> DataFrame:
     )
     missing = materialize(not_yet_stored(candidates, scan_storage(table), STATION_DAY))
     append_rows(table, missing)
+    # An attempt that was stopped may have stored rows without registering them.
+    register_missing_partitions(table)
     return missing
 
 

@@ -11,7 +11,7 @@ from stationlake.operators.parsing import parse_observations
 from stationlake.operators.validation import CheckedFiles, check_for_load
 from stationlake.sources.files import scan_delimited
 from stationlake.sources.scratch import materialize
-from stationlake.sources.storage import Folder, escape_glob
+from stationlake.sources.storage import Folder, append_options, escape_glob
 from stationlake.sources.topic import Topic, publish_messages
 
 PROGRESS_SCHEMA = "file_name string, record_count bigint"
@@ -63,7 +63,7 @@ def save_progress(counts: DataFrame, progress: str) -> None:
 
 def quarantine_rejects(files: CheckedFiles, quarantine: str) -> None:
     """Adds every line that a load would not publish, with the reason, to a Parquet folder."""
-    files.rejects().write.mode("append").parquet(quarantine)
+    files.rejects().write.options(**append_options()).mode("append").parquet(quarantine)
 
 
 def republish_table(observations: DataFrame, topic: Topic) -> None:

@@ -16,9 +16,10 @@ from stationlake.queries.readback import (
     per_partition,
     published,
 )
+from stationlake.queries.sandbox import Sandbox
 from stationlake.schema import PARTITION_KEYS, STATION_DAY
 from stationlake.sources import files
-from stationlake.sources.snapshot import Sandbox, Snapshot
+from stationlake.sources.snapshot import Snapshot
 from stationlake.streaming.from_files import stream_files_to_table
 from stationlake.table.catalog import scan_whole_table
 

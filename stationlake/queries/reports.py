@@ -5,7 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.analytics import overview, quality, sketches, stations
-from stationlake.sources.snapshot import Sandbox, Snapshot
+from stationlake.queries.sandbox import Sandbox
+from stationlake.sources.snapshot import Snapshot
 from stationlake.table import catalog
 
 # The collective id under which unregistered sites report, with its country and a year to look at.

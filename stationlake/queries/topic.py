@@ -15,8 +15,9 @@ from stationlake.queries.readback import (
     per_partition,
     published,
 )
+from stationlake.queries.sandbox import Sandbox
 from stationlake.schema import MESSAGE_ID, PARTITION_KEYS, UNKNOWN_COUNTRY
-from stationlake.sources.snapshot import Sandbox, Snapshot
+from stationlake.sources.snapshot import Snapshot
 from stationlake.streaming import consumers, drills, live_tables, revisions, sessions, to_table
 from stationlake.streaming.sinks import TableSink
 from stationlake.table import compaction, partitions

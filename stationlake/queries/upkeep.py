@@ -10,11 +10,11 @@ from stationlake.operators.messages import decode_messages
 from stationlake.operators.normalize import stored_form
 from stationlake.plans import lake
 from stationlake.queries.readback import N_DISTINCT_ROWS, N_ROWS, per_partition
-from stationlake.schema import BATCH_COLUMN, PARTITION_KEYS, TABLE_SCHEMA
+from stationlake.queries.sandbox import Sandbox
+from stationlake.schema import BATCH_COLUMN, PARTITION_KEYS, TABLE_SCHEMA, TRACKED_SCHEMA
 from stationlake.sources.scratch import materialize
-from stationlake.sources.snapshot import Sandbox
 from stationlake.table import catalog, compaction, partitions, repairs, statistics
-from stationlake.table.catalog import TRACKED_SCHEMA, scan_whole_table
+from stationlake.table.catalog import scan_whole_table
 from stationlake.table.rewrite import append_rows
 from stationlake.table.summary import refresh_summary
 

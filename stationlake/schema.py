@@ -1,6 +1,14 @@
 """The three fixed layouts of an observation: file cells, message fields and table columns."""
 
-from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # The cells of a delivered line, in order, and the first cell of a header line.
 CELLS = (
@@ -66,6 +74,13 @@ STATION_DAY = ("station_id", "record_date")
 
 # Optional table column that tells which append brought a row; greater is later.
 BATCH_COLUMN = "batch_id"
+TRACKED_SCHEMA = StructType(
+    [
+        *(TABLE_SCHEMA[column] for column in DATA_COLUMNS),
+        StructField(BATCH_COLUMN, LongType()),
+        *(TABLE_SCHEMA[key] for key in PARTITION_KEYS),
+    ]
+)
 
 # How Spark spells a null partition value in folder names and in the catalog.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -43,6 +43,8 @@ class LakeSettings:
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.cbo.enabled": "true",
+            # Whether to broadcast goes by file size, and rows are several times larger in memory.
+            "spark.sql.sources.fileCompressionFactor": "5",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.sql.streaming.stateStore.providerClass": (
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -3,6 +3,7 @@
 Only names and small markers pass through here; data is read and written by Spark tasks.
 """
 
+import secrets
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -118,6 +119,15 @@ class OwnFolder(Folder):
         self._fs.delete(self._at(""), True)
 
 
+def append_options() -> dict[str, object]:
+    """Writer options for one append to a folder that earlier jobs have written to.
+
+    Hadoop commits all finished tasks that it finds under its attempt number, which is always 0. A
+    number of its own keeps the append from taking in what a killed job left behind.
+    """
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31), **NO_CHECKSUM_FILES}
+
+
 def input_files(scan: DataFrame) -> list[str]:
     """The decoded paths of `scan.inputFiles()`, fetched in one call instead of two per file."""
     strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")

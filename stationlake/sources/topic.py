@@ -16,7 +16,7 @@ from stationlake.schema import MESSAGE_SCHEMA
 from stationlake.session import cores
 from stationlake.sources.appends import OnceAppender
 from stationlake.sources.scratch import materialize
-from stationlake.sources.storage import NO_CHECKSUM_FILES, Folder, escape_glob
+from stationlake.sources.storage import Folder, append_options, escape_glob
 
 MESSAGES_PER_BATCH = 10_000
 BULK_SEGMENT_MESSAGES = 1_000_000
@@ -106,7 +106,7 @@ class FolderTopic:
 
     def write_segments(self, messages: DataFrame, path: str) -> None:
         """Stores messages that already have their offsets."""
-        options = {"maxRecordsPerFile": self.segment_messages, **NO_CHECKSUM_FILES}
+        options = {"maxRecordsPerFile": self.segment_messages, **append_options()}
         messages.write.options(**options).mode("append").parquet(path)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -7,25 +7,16 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from stationlake.operators.frames import local_frame
-from stationlake.schema import BATCH_COLUMN, DATA_COLUMNS, PARTITION_KEYS, TABLE_SCHEMA
+from stationlake.schema import DATA_COLUMNS, PARTITION_KEYS, TABLE_SCHEMA
 from stationlake.session import listing_options, session_options
 from stationlake.sources.storage import Folder, escape_glob, input_files
 
 DEFAULT_DATABASE = "weather"
 DEFAULT_TABLE = "weather_data"
 
-# The observation table with a record of which append brought each row.
-TRACKED_SCHEMA = StructType(
-    [
-        *TABLE_SCHEMA[: len(DATA_COLUMNS)],
-        StructField(BATCH_COLUMN, LongType()),
-        *TABLE_SCHEMA[len(DATA_COLUMNS) :],
-    ]
-)
-
 
 @dataclass(frozen=True)
 class Database:

@@ -11,14 +11,13 @@ from stationlake.functions.partitions import Partition, label_of, partition_labe
 from stationlake.operators.frames import local_frame
 from stationlake.schema import BATCH_COLUMN, PARTITION_KEYS
 from stationlake.session import cores, session_options
-from stationlake.sources.storage import NO_CHECKSUM_FILES
+from stationlake.sources.storage import append_options
 from stationlake.table.catalog import Table
 
 ROWS_PER_FILE = 5_000_000
 ROW_GROUP_BYTES = 32 << 20
 
 _SMALL_WRITE_ROWS = 1_000_000
-_FILE_OPTIONS = {"parquet.block.size": ROW_GROUP_BYTES, **NO_CHECKSUM_FILES}
 
 
 def conform(table: Table, rows: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def insert_rows(table: Table, rows: DataFrame) -> None:
         "spark.sql.parquet.compression.codec": "snappy",
         # Opening files dominates small writes, so tasks are not merged for having few bytes.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        **_FILE_OPTIONS,
+        **_file_options(),
     }
     with session_options(rows.sparkSession, options):
         conform(table, rows).hint("rebalance", *table.partition_keys).write.insertInto(table.name)
@@ -92,4 +91,8 @@ def insert_rows(table: Table, rows: DataFrame) -> None:
 
 
 def _writer(rows: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
-    return rows.write.partitionBy(*keys).options(compression="snappy", **_FILE_OPTIONS)
+    return rows.write.partitionBy(*keys).options(compression="snappy", **_file_options())
+
+
+def _file_options() -> dict[str, object]:
+    return {"parquet.block.size": ROW_GROUP_BYTES, **append_options()}

@@ -9,11 +9,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from stationlake.operators.frames import local_frame
-from stationlake.schema import MESSAGE_SCHEMA, TABLE_COLUMNS
+from stationlake.schema import MESSAGE_SCHEMA, TABLE_COLUMNS, TRACKED_SCHEMA
 from stationlake.sources.files import archived_lines
 from stationlake.sources.topic import FolderTopic
 from stationlake.streaming.runner import Run
-from stationlake.table.catalog import TRACKED_SCHEMA, Table
+from stationlake.table.catalog import Table
 from stationlake.table.partitions import partition_file_counts, register_partitions
 from stationlake.table.writes import append_partitioned
 

@@ -114,6 +114,13 @@ def test_only_missing_station_days_are_inserted(table, tmp_path):
     ) == {("A", 2), ("B", 0), ("C", 12.5)}
 
 
+def test_a_rerun_registers_what_a_stopped_insert_had_stored(table, tmp_path):
+    store(table, [observation("A")], register=False)
+    raw_zone = deliver(tmp_path / "raw", {"a.csv": [HEADER, record("A")]})
+    assert batch_loads.load_missing_observations(table, raw_zone).isEmpty()
+    assert scan_table(table).count() == 1
+
+
 def test_the_whole_load_stops_at_a_failure_and_doubles_nothing(
     spark, database, tmp_path, monkeypatch
 ):

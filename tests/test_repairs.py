@@ -4,9 +4,9 @@ import math
 
 import pytest
 
-from stationlake.schema import TABLE_SCHEMA
+from stationlake.schema import TABLE_SCHEMA, TRACKED_SCHEMA
 from stationlake.table import repairs
-from stationlake.table.catalog import TRACKED_SCHEMA, create_table, scan_storage, scan_table
+from stationlake.table.catalog import create_table, scan_storage, scan_table
 from stationlake.table.partitions import registered_partitions
 from stationlake.table.rewrite import Rewrite
 from stationlake.table.summary import refresh_summary

@@ -2,9 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from stationlake.queries.sandbox import Sandbox
 from stationlake.session import LakeSettings, session_options, session_with
 from stationlake.sources.scratch import scratch_root, scratch_scope
-from stationlake.sources.snapshot import Sandbox
 from stationlake.sources.storage import Folder
 
 

@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stationlake.operators.frames import local_frame
+from stationlake.schema import TRACKED_SCHEMA
 from stationlake.sources.storage import Folder
 from stationlake.sources.topic import read_messages
 from stationlake.streaming import consumers, live_tables, revisions, sessions, sinks, to_table
 from stationlake.streaming.from_files import stream_files_to_table
 from stationlake.streaming.runner import Run
-from stationlake.table.catalog import TRACKED_SCHEMA, create_table, scan_table
+from stationlake.table.catalog import create_table, scan_table
 from tests.builders import (
     BAD_LINE,
     HEADER,

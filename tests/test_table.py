@@ -163,6 +163,14 @@ def test_a_copy_that_was_never_sealed_is_neither_applied_nor_removed(table, monk
     assert [copy.is_sealed() for copy in rewrite.staged_copies(table)] == [False]
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(table):
+    rows = observations(table.spark, [observation()])
+    finished_task = f"{table.location}/_temporary/0/task_0_0000_m_000000"
+    writes.append_partitioned(writes.conform(table, rows), finished_task)
+    append_rows(table, rows)
+    assert scan_table(table).count() == 1
+
+
 def test_a_rewrite_gives_up_if_another_job_wrote_meanwhile(table):
     fragment(table)
     begun = Rewrite(table)
