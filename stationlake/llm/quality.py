@@ -17,16 +17,15 @@ from stationlake.sources.scratch import materialize
 
 # Each class takes its characters from what the earlier ones left; the rest form a last class.
 CHARACTER_CLASSES = {
-    "lower": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
-    "space": r"[\x20\x09-\x0D]",
-    "upper": r"[\p{Lu}\p{Lt}]",
-    "symbol": r"[#*$%&|<>]",
-    "digit": r"\p{N}",
-    "punctuation": r"\p{P}",
+    "lower": r"[a-z]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
+    "space": r"[\x09-\x0D]+",
+    "upper": r"[\p{Lu}\p{Lt}]+",
+    "symbol": r"[#*$%&|<>]+",
+    "digit": r"\p{N}+",
+    "punctuation": r"\p{P}+",
 }
 UNDECLARED = "und"
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _REPEAT_WINDOW = 5
 _REFERENCES_TYPE = (
     "array<struct<lang: string, words: array<string>,"
@@ -55,28 +54,29 @@ class Limits:
     min_words: int = 10
     max_repeat_percent: int = 20
     class_distance: float = 0.17
-    class_noise: float = 8.0
-    min_characters: int = 40
+    class_noise: float = 4.0
+    min_characters: int = 80
     word_distance: float = 0.3
     word_noise: float = 6.0
-    min_tokens: int = 50
+    min_histogram_words: int = 50
 
 
 def fit_references(
-    docs: DataFrame, n_words: int = 20, min_tokens: int = 1000, max_languages: int = 500
+    docs: DataFrame, n_words: int = 20, min_words: int = 1000, max_languages: int = 500
 ) -> list[Reference]:
-    """Learns a reference from all rows of `text` for each `lang` with at least `min_tokens`.
+    """Learns a reference from all rows of `text` for each `lang` with at least `min_words`.
 
-    A class's share is its median over the distinct histograms, so neither junk nor a flood of
-    copies moves it. Only the `max_languages` largest languages are brought to the driver.
+    Words count as they are written. A class's share is its median over the distinct histograms, so
+    neither junk nor a flood of copies moves it. Only the `max_languages` largest languages are
+    brought to the driver. Rows without a language form the language 'und'.
     """
     texts = docs.select(_language("lang").alias("lang"), or_empty("text").alias("text"))
     counts = materialize(
-        texts.select("lang", F.explode(_tokens(F.col("text"))).alias("word"))
+        texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
         .groupBy("lang", "word")
         .agg(F.count("*").alias("n"))
     )
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size")).filter(F.col("size") >= min_tokens)
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size")).filter(F.col("size") >= min_words)
     commonest = (
         first_of_each(counts, ["lang"], [F.desc("n"), "word"], n_words)
         .groupBy("lang")
@@ -84,13 +84,14 @@ def fit_references(
     )
     # Rounding keeps the exact median's table of values to a thousand entries.
     medians = [
-        F.median(F.round(F.col("classes")[index] / F.col("length"), 3))
+        F.median(F.round(F.col("classes")[index] / F.col("size"), 3))
         for index in range(len(CHARACTER_CLASSES) + 1)
     ]
     usual = (
         texts.filter("text <> ''")
-        .select("lang", F.length("text").alias("length"), _class_counts("text").alias("classes"))
+        .select("lang", _class_counts(F.col("text")).alias("classes"))
         .distinct()
+        .withColumn("size", total(F.col("classes")))
         .groupBy("lang")
         .agg(F.array(*medians).alias("medians"))
     )
@@ -153,26 +154,26 @@ def _verdict(references: list[Reference], limits: Limits) -> Column:
     known = constant([asdict(reference) for reference in references], _REFERENCES_TYPE)
 
     def word_counts(words: Column) -> Column:
-        return F.struct(F.size(words).alias("n"), _n_repeat_words(words).alias("n_repeated"))
-
-    def common_words(tokens: Column) -> Column:
-        hits = F.filter(tokens, lambda token: token.isin(vocabulary))
-        return let(hits, lambda hits: _against_reference(hits, F.size(tokens), known))
+        hits = F.filter(words, lambda word: word.isin(vocabulary))
+        return F.struct(
+            F.size(words).alias("n"),
+            _n_repeat_words(words).alias("n_repeated"),
+            let(hits, lambda hits: _against_reference(hits, F.size(words), known)).alias("common"),
+        )
 
     measures = F.struct(
         F.length(text).alias("length"),
         _class_counts(text).alias("classes"),
-        let(F.regexp_extract_all(text, F.lit(_WORD), 0), word_counts).alias("words"),
-        let(_tokens(text), common_words).alias("common"),
+        let(_words(text), word_counts).alias("words"),
         _n_duplicate_lines(text).alias("n_dup_lines"),
     )
     return let(measures, lambda measured: _apply_limits(measured, limits))
 
 
 def _apply_limits(measured: Column, limits: Limits) -> Column:
-    length, classes, words, common = (measured[f] for f in ("length", "classes", "words", "common"))
+    length, classes, words = measured["length"], measured["classes"], measured["words"]
     of_class = {name: classes[index] for index, name in enumerate(CHARACTER_CLASSES)}
-    reference = common["reference"]
+    reference = words["common"]["reference"]
     is_short = words["n"] < limits.min_words
     is_repetitive = 100 * words["n_repeated"] > limits.max_repeat_percent * words["n"].cast("long")
 
@@ -184,12 +185,13 @@ def _apply_limits(measured: Column, limits: Limits) -> Column:
         return found * found > limit**2 + noise / F.greatest(n, F.lit(1))
 
     by_class = distance(classes, "class_shares", length >= max(limits.min_characters, 1))
-    by_word = distance(common["counts"], "word_shares", common["n"] >= max(limits.min_tokens, 1))
+    has_words = words["n"] >= max(limits.min_histogram_words, 1)
+    by_word = distance(words["common"]["counts"], "word_shares", has_words)
     reason = (
         F.when(is_short, "short")
         .when(is_repetitive, "repetitive")
         .when(exceeds(by_class, limits.class_distance, limits.class_noise, length), "characters")
-        .when(exceeds(by_word, limits.word_distance, limits.word_noise, common["n"]), "words")
+        .when(exceeds(by_word, limits.word_distance, limits.word_noise, words["n"]), "words")
     )
     return F.struct(
         words["n"].cast("long").alias("n_words"),
@@ -210,76 +212,92 @@ def _language(lang: str) -> Column:
     return F.coalesce(F.col(lang).cast("string"), F.lit(UNDECLARED))
 
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+def _words(text: Column) -> Column:
+    """Splitting at one plain character is several times faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
-def _class_counts(text: Column | str) -> Column:
-    """Takes out class after class, so that all but the first work on a small rest."""
+def _class_counts(text: Column) -> Column:
+    """Takes out class after class, so that all but the first work on a small rest.
 
-    def strip(patterns: list[str]) -> Callable[[Column], Column]:
-        if not patterns:
-            return lambda rest: F.array(F.length(rest))
-        return lambda before: let(
-            F.regexp_replace(before, patterns[0] + "+", ""),
-            lambda rest: F.array_prepend(strip(patterns[1:])(rest), F.length(before) - F.length(rest)),
-        )
+    Digits count once for each run of them, so that a phone number doesn't condemn a short text.
+    """
+    n_blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
-    return strip(list(CHARACTER_CLASSES.values()))(text)
+    def take_out(names: list[str], before: Column) -> Column:
+        if not names:
+            return F.array(F.length(before))
+        pattern = F.lit(CHARACTER_CLASSES[names[0]])
 
+        def counts(rest: Column) -> Column:
+            n = F.length(before) - F.length(rest)
+            special = {"space": n + n_blanks, "digit": F.regexp_count(before, pattern)}
+            return F.array_prepend(take_out(names[1:], rest), special.get(names[0], n))
 
-def _against_reference(hits: Column, n_tokens: Column, known: Column) -> Column:
-    """Chooses the `reference`, and `counts` its words among `hits`, then all other tokens."""
-    declared = F.filter(known, lambda reference: reference["lang"] == F.col("lang").cast("string"))
-    fits = F.transform(
-        known,
-        lambda reference, index: F.struct(
-            (-F.size(F.filter(hits, lambda hit: F.array_contains(reference["words"], hit)))).alias("n"),
-            index.alias("index"),
-        ),
-    )
+        return let(F.regexp_replace(before, pattern, ""), counts)
+
+    return let(F.replace(text, F.lit(" ")), lambda dense: take_out(list(CHARACTER_CLASSES), dense))
+
+
+def _against_reference(hits: Column, n_words: Column, known: Column) -> Column:
+    """Chooses the `reference`, and `counts` its words among `hits`, then all other words."""
+
+    def misfit(reference: Column, index: Column) -> Column:
+        used = F.filter(hits, lambda hit: F.array_contains(reference["words"], hit))
+        return F.struct(-F.size(used), index.alias("index"))
 
     def histogram(reference: Column) -> Column:
         counts = F.transform(
             reference["words"], lambda word: F.size(hits) - F.size(F.array_remove(hits, word))
         )
-        with_rest = let(counts, lambda c: F.array_append(c, n_tokens - total(c).cast("int")))
-        return F.struct(reference.alias("reference"), with_rest.alias("counts"), n_tokens.alias("n"))
+        with_rest = let(counts, lambda c: F.array_append(c, n_words - total(c).cast("int")))
+        return F.struct(reference.alias("reference"), with_rest.alias("counts"))
 
-    return let(F.coalesce(F.get(declared, 0), F.get(known, F.array_min(fits)["index"])), histogram)
+    declared = F.filter(known, lambda reference: reference["lang"] == F.col("lang").cast("string"))
+    likeliest = F.get(known, F.array_min(F.transform(known, misfit))["index"])
+    return let(F.coalesce(F.get(declared, 0), likeliest), histogram)
 
 
 def _n_duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together; their starts then tell how many words they cover."""
+    """Sorting brings equal windows together; their starts then tell how many words they cover.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+    Sorting texts is slow, so numbers go first: a hash of three of a window's words above its start.
+    Only windows whose hash comes twice can be repeats, and those are then compared word for word.
+    """
+    last = _REPEAT_WINDOW - 1
+
+    def number(word: Column, start: Column) -> Column:
+        digest = F.hash(word, F.get(words, start + last // 2), F.get(words, start + last))
+        return F.shiftleft(digest.cast("long"), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def window(number: Column) -> Column:
+        start = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        text = F.array_join(F.slice(words, start + 1, _REPEAT_WINDOW), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        new_words = F.transform(
-            starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WINDOW))
-        )
-        return total(new_words)
+        gaps = F.transform(starts, lambda start, at: start - F.get(starts, at - 1))
+        return total(F.transform(gaps, lambda gap: F.least(gap, F.lit(_REPEAT_WINDOW))))
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-        return F.when(
-            F.size(F.array_distinct(windows)) < F.size(windows),
-            let(let(F.sort_array(entries), repeated_starts), covered),
-        )
+    numbers = F.transform(F.slice(words, 1, F.greatest(F.size(words) - last, F.lit(0))), number)
+    suspects = _twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _twins(F.transform(suspects, window), lambda entry: entry["text"])
+    return let(F.sort_array(repeated["start"]), covered).cast("long")
 
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - (_REPEAT_WINDOW - 1)),
-        lambda start: F.array_join(F.slice(words, start, _REPEAT_WINDOW), " "),
-    )
-    n = F.when(F.size(words) > _REPEAT_WINDOW, let(windows, count))
-    return F.coalesce(n, F.lit(0.0)).cast("long")
+
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose `key`, by which they must sort first, is also that of another."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (key(entry) == key(before)) | (key(entry) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), with_twin)
