@@ -34,6 +34,15 @@ def utf8(text: Column | str) -> Column:
     return or_empty(text).cast("binary")
 
 
+def row_key(*columns: Column | str) -> Column:
+    """128 bits that stand for the values, nulls included.
+
+    As a join key a struct would do too, but Spark casts it wherever the two sides differ in what
+    may be null, and then shuffles again what it had already grouped by that key.
+    """
+    return F.unhex(F.md5(F.to_json(F.struct(*columns))))
+
+
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 

@@ -148,7 +148,7 @@ def _parse(source: str) -> list[Element]:
             continue
         if tag == "br":
             add_text(" ")
-        elif found["end"]:
+        elif found["end"] and (tag != "p" or n_open["p"]):
             shields = set() if tag in _BLOCKS or tag in _NEVER_TEXT else _BLOCKS
             close(_HEADINGS if tag in _HEADINGS else {tag}, shields)
         else:
@@ -159,7 +159,9 @@ def _parse(source: str) -> list[Element]:
             element = Element(tag, found["attributes"])
             stack[-1].children.append(element)
             elements.append(element)
-            if tag not in _VOID and not (element.is_hidden and found["attributes"].endswith("/")):
+            # A stray `</p>` stands for an empty paragraph.
+            is_empty = found["end"] or (element.is_hidden and found["attributes"].endswith("/"))
+            if tag not in _VOID and not is_empty:
                 stack.append(element)
                 n_open[tag] += 1
     add_text(source[at:])

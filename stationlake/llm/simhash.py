@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.columns import utf8
+from stationlake.llm.columns import row_key, utf8
 from stationlake.llm.gray_index import MAX_CELL_POINTS, spanning_links
 from stationlake.operators.components import with_components
 from stationlake.sources.scratch import materialize
@@ -62,9 +62,9 @@ def drop_near_duplicates(
     """
     classes = _classes(_fingerprints(docs, shingle_words), max_distance, MAX_CELL_POINTS)
     keepers = classes.filter("fingerprint = keeper.fingerprint").select(
-        F.struct("keeper.doc_id", "keeper.text_hash").alias("key")
+        row_key("keeper.doc_id", "keeper.text_hash").alias("key")
     )
-    keyed = docs.select(F.struct("doc_id", _text_hash()).alias("key"), F.struct("*").alias("row"))
+    keyed = docs.select(row_key("doc_id", _text_hash()).alias("key"), F.struct("*").alias("row"))
     return keyed.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
