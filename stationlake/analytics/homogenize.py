@@ -22,30 +22,41 @@ def homogenize_station_series(
     min_side: int = 6,
     min_shift: float = 0.5,
     min_significance: float = 5.0,
-    max_passes: int = 6,
+    max_passes: int = 20,
 ) -> DataFrame:
     """Every station-month's `mean_high`, its `adjustment` and the resulting `homogenized_high`.
 
     Each pass finds every station's clearest step and, if it is at least `min_shift` degrees and
     `min_significance` standard errors, moves the earlier months to the level of the later ones.
     The next pass sees the corrected neighbours. Passes end when no step is left, or after
-    `max_passes`; `n_breaks` counts the steps removed from the station.
+    `max_passes`; `n_breaks` counts the steps removed from the station, and `converged` says that
+    none is left.
+
+    Of its `k` nearest, a station's `n_neighbours` are those within `within_m`, and always the
+    nearest three. Without a position or enough months in common with them, it is not `examined`.
     """
-    neighbours = thermometer_neighbours(observations, k, within_m)
+    nearest = thermometer_neighbours(observations, k, None)
+    neighbours = nearest.filter((F.col("distance_m") <= within_m) | (F.col("rank") <= 3))
     series = materialize(
         monthly_highs(observations).selectExpr(
             "station_id", "year", "month", "mean_high", "0D AS adjustment", "0 AS n_breaks"
         )
     )
-    for _ in range(max_passes):
-        steps = _steps(_differences(series, neighbours), min_side).filter(
-            (F.abs("shift") >= min_shift) & (F.col("significance") >= min_significance)
-        )
-        steps = materialize(steps)
-        if steps.isEmpty():
+    is_step = (F.abs("shift") >= min_shift) & (F.col("significance") >= min_significance)
+    for passes_left in range(max_passes, -1, -1):
+        splits = materialize(_steps(_differences(series, neighbours), min_side))
+        if not passes_left or splits.filter(is_step).isEmpty():
             break
-        series = materialize(_corrected(series, _clearest_around(steps, neighbours)))
-    return series.withColumn("homogenized_high", F.col("mean_high") + F.col("adjustment"))
+        steps = _clearest_around(splits.filter(is_step), neighbours)
+        series = materialize(_corrected(series, steps))
+    counts = neighbours.groupBy("station_id").agg(F.count("*").alias("n_neighbours"))
+    verdicts = splits.select("station_id", F.lit(True).alias("examined"), (~is_step).alias("converged"))
+    return (
+        series.withColumn("homogenized_high", F.col("mean_high") + F.col("adjustment"))
+        .join(counts, "station_id", "left")
+        .join(verdicts, "station_id", "left")
+        .fillna({"n_neighbours": 0, "examined": False, "converged": False})
+    )
 
 
 def _differences(series: DataFrame, neighbours: DataFrame) -> DataFrame:

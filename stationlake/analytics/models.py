@@ -4,6 +4,7 @@ Features are trailing or centred windows over a station's days, stored once and
 and to predict. Forecast features end the day before, so nothing leaks from the day predicted.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -19,6 +20,8 @@ from stationlake.operators.frames import local_frame
 from stationlake.schema import STATION_DAY
 from stationlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # A high this many degrees off the week's mean is more likely a bad reading than new weather.
 _SPIKE = 8
 _RIDGE = 1e-4
@@ -171,7 +174,8 @@ def climate_zones(
     """Clusters stations by warmth, variability and wetness; zones are numbered from cold to warm.
 
     k-means can settle on a poor grouping, so it starts anew, up to `attempts` times, until all
-    zones are used and they account for three quarters of the variance. The best attempt is kept.
+    zones are used and they account for three quarters of the variance. The best attempt is kept,
+    with a warning if it falls short.
     """
     stations = materialize(
         station_days(observations, "high", "rain")
@@ -205,7 +209,10 @@ def climate_zones(
         fits.append((shortfall(model), seed, model))
         if fits[-1][0] <= (0, 0.25):
             break
-    assigned = min(fits)[-1].transform(points)
+    (unused, variance_left), _, best = min(fits)
+    if unused or variance_left > 0.35:
+        log.warning("Poor climate zones: %d unused, %.0f%% of the variance left", unused, 100 * variance_left)
+    assigned = best.transform(points)
     by_warmth = assigned.groupBy("prediction").avg("mean_high").collect()
     numbering = [row.prediction for row in sorted(by_warmth, key=lambda row: row[1])]
     zone = F.array_position(F.lit(numbering), F.col("prediction")).cast("int")

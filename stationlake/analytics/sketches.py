@@ -32,14 +32,21 @@ def partition_sketches(observations: DataFrame) -> DataFrame:
 
 def distinct_stations(sketches: DataFrame) -> DataFrame:
     """Distinct stations and station-days by year, country and overall, from the sketches."""
+    # A rollup of no rows has no grand total, so the sketches of no rows are always there.
+    empty = F.hll_sketch_agg("id", _SKETCH_BITS)
+    nothing = sketches.sparkSession.range(0).agg(
+        F.count("*").alias("n_rows"), empty.alias("stations"), empty.alias("days")
+    )
     return (
-        sketches.rollup(*_STRATUM)
+        sketches.unionByName(nothing, allowMissingColumns=True)
+        .rollup(*_STRATUM)
         .agg(
             F.expr("array('year', 'country', 'all')[bit_count(grouping_id())] AS level"),
             F.expr("sum(n_rows) AS n_rows"),
             F.expr("hll_sketch_estimate(hll_union_agg(stations)) AS n_stations"),
             F.expr("hll_sketch_estimate(hll_union_agg(days)) AS n_station_days"),
         )
+        .filter("n_rows > 0 OR level = 'all'")
         .selectExpr("level", "* EXCEPT (level)")
     )
 

@@ -21,17 +21,19 @@ _QUOTED_CELL = f'(?s)\\A"({_INSIDE_QUOTES})"?(.*)'
 
 
 def split_cells(line: Column) -> Column:
-    """The cells of a line, unquoted but not stripped."""
+    """The cells of a line, unquoted but not stripped. An empty line has none."""
     quoted = F.regexp_extract_all(_after_separator(line), F.lit(f"{SEPARATOR}({_CELL})"), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(
-        F.split(line, SEPARATOR)
+    return (
+        F.when(line.contains('"'), F.transform(quoted, _unquote))
+        .when(_is_empty(line), F.array().cast("array<string>"))
+        .otherwise(F.split(line, SEPARATOR))
     )
 
 
 def count_cells(line: Column) -> Column:
     """How many cells `split_cells` would give, without building them."""
     quoted = F.regexp_count(_after_separator(line), F.lit(SEPARATOR + _CELL))
-    return F.when(line.contains('"'), quoted).otherwise(count_pieces(line))
+    return F.when(line.contains('"'), quoted).when(_is_empty(line), 0).otherwise(count_pieces(line))
 
 
 def count_pieces(line: Column) -> Column:
@@ -57,6 +59,10 @@ def is_proper_header(line: Column) -> Column:
     return opens_with_mark & (count_pieces(line) == len(CELLS))
 
 
+def _is_empty(line: Column) -> Column:
+    return line.isin("", "\r")
+
+
 def _after_separator(line: Column) -> Column:
     return F.concat(F.lit(SEPARATOR), line)
 

@@ -4,11 +4,17 @@ A payload that is not exactly one JSON object in UTF-8 is *broken*; it decodes t
 and is never dropped. Unknown keys are ignored, and a field of the wrong type nulls only itself.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.schema import FIELD_COLUMNS, FIELDS, TEXT_FIELDS
 
+# Names the envelope around a payload and marks its end. A payload that closes the envelope early
+# can't guess it, and so can't make it look whole again.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 # The spellings of NaN and the infinities that count as numbers even in quotes.
 _QUOTED_NUMBERS = "'NaN', 'Infinity', '-Infinity'"
 # Spark's parser also knows spellings of infinity that the message format does not. The pattern
@@ -47,11 +53,11 @@ def decode_json(messages: DataFrame, number_type: str = "float") -> DataFrame:
     Nearly all payloads are parsed once, straight into their types. That parse can't tell a
     mistyped field from bad syntax, so the few it balks at are parsed again with open types.
     """
-    fields = ", ".join(f"{_typed_field('open.message[0]', field)} AS {field}" for field in FIELDS)
+    fields = ", ".join(f"{_typed_field(f'open.{_SEAL}[0]', field)} AS {field}" for field in FIELDS)
     # As a generator's output, the message is parsed once and later filters can't repeat that.
     message = f"""
         explode(if({_is_one_object("_typed")} AND NOT {_MAY_HAVE_FOREIGN_NUMBER},
-                   _typed.message,
+                   array(_typed.{_SEAL}[0]),
                    transform(array({_parse_open(_fields_type("variant"))}),
                              open -> if({_is_one_object("open")}, struct({fields}), NULL))))"""
     return (
@@ -95,8 +101,8 @@ def top_level_entries(messages: DataFrame) -> DataFrame:
         .filter(_is_one_object("_open"))
         .selectExpr(
             *others,
-            "map_keys(_open.message[0]) AS _keys",
-            "map_entries(_open.message[0]) AS _entries",
+            f"map_keys(_open.{_SEAL}[0]) AS _keys",
+            f"map_entries(_open.{_SEAL}[0]) AS _entries",
         )
         .selectExpr(*others, f"inline({last_of_each_key}) AS (field_name, _value)")
         .selectExpr(*others, "field_name", f"{json_type} AS json_type")
@@ -111,8 +117,8 @@ def _fields_type(number_type: str) -> str:
 def _parse(message_type: str) -> str:
     """Parses `_text` inside an envelope, since `from_json` overlooks what follows an object."""
     return f"""
-        from_json(concat('{{"message":[', _text, '],"is_complete":true}}'),
-                  'message array<{message_type}>, is_complete boolean, error string',
+        from_json(concat('{{"{_SEAL}":[', _text, ',{{"name":"{_SEAL}"}}]}}'),
+                  '{_SEAL} array<{message_type}>, error string',
                   map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'error'))"""
 
 
@@ -122,9 +128,10 @@ def _parse_open(message_type: str) -> str:
 
 
 def _is_one_object(parsed: str) -> str:
+    objects = f"{parsed}.{_SEAL}"
     return (
-        f"({parsed}.error IS NULL AND {parsed}.is_complete "
-        f"AND size({parsed}.message) = 1 AND get({parsed}.message, 0) IS NOT NULL)"
+        f"({parsed}.error IS NULL AND size({objects}) = 2 AND get({objects}, 0) IS NOT NULL "
+        f"AND string(get({objects}, 1)['name']) = '{_SEAL}')"
     )
 
 

@@ -104,8 +104,8 @@ WHERE kind <> 'header'
 SCANNED_LINES = f"""
 WITH {FILES}
 SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY lines.line_no) AS line_no,
-       kind,
-       len(cells)::INT AS n_cells, array_to_string(cells, chr(10)) AS cells
+       kind, if(text IN ('', chr(13)), 0, len(cells))::INT AS n_cells,
+       array_to_string(cells, chr(10)) AS cells
 FROM lines
 """
 

@@ -211,3 +211,12 @@ def test_homogenization_removes_planted_shifts_and_keeps_the_shared_weather(spar
             row.adjustment + error(row.station_id, months.index((row.year, row.month)))
         )
     assert max(left.values()) / 72 < 0.25
+    assert {(row.n_neighbours, row.examined, row.converged) for row in found} == {(5, True, True)}
+
+    # A far station borrows its nearest, and one without a position can't be examined.
+    first = [row for row in rows if row["station_id"] == "S0"]
+    rows += [{**row, "station_id": "FAR", "latitude": 10.0} for row in first]
+    rows += [{**row, "station_id": "LOST", "latitude": 0.0} for row in first]
+    stopped = homogenize.homogenize_station_series(observations(spark, rows), max_passes=0)
+    states = {row[0]: row[1:] for row in stopped.select("station_id", "n_neighbours", "examined", "converged").collect()}
+    assert (states["FAR"], states["LOST"]) == ((3, True, False), (0, False, False))

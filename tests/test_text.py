@@ -89,11 +89,16 @@ def test_cells_are_those_of_a_lenient_csv_reader(spark, lines):
             delimited.split_cells(line), delimited.count_cells(line), delimited.is_header(line)
         )
 
-    cells = [next(csv.reader([line], delimiter=";")) or [""] for line in lines]
-    expected = [(found, len(found), found[0].strip() == "GHCN_DIN") for found in cells]
+    cells = [next(csv.reader([line], delimiter=";")) for line in lines]
+    expected = [(found, len(found), "".join(found[:1]).strip() == "GHCN_DIN") for found in cells]
     assert apply(spark, facts, lines) == expected
 
 
+def test_an_empty_line_has_no_cells(spark):
+    assert apply(spark, delimited.split_cells, ["", "\r", " "]) == [[], [], [" "]]
+    assert apply(spark, delimited.count_cells, ["", "\r", " "]) == [0, 0, 1]
+
+
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     cell = 'ab";' * 100_000
     line = 'x;"' + cell.replace('"', '""') + '";y'
