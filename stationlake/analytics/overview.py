@@ -8,7 +8,7 @@ from stationlake.functions.measures import WET_DAY, amount, finite, temperature
 from stationlake.operators.frames import join_on_keys
 from stationlake.operators.running import with_running
 from stationlake.schema import PARTITION_KEYS
-from stationlake.table.catalog import query_table
+from stationlake.table.sql import query_table
 
 PERCENTS = (5, 25, 50, 75, 95)
 
@@ -109,8 +109,11 @@ def country_period_rollup(observations: DataFrame) -> DataFrame:
         F.sum(rain).alias("rain"),
         F.count(rain).alias("n_rain"),
     )
+    # A rollup of no rows has no grand total, so a row that adds nothing is always there.
+    nothing = observations.sparkSession.sql("SELECT 0L AS n")
     return (
-        station_months.rollup(*PARTITION_KEYS)
+        station_months.unionByName(nothing, allowMissingColumns=True)
+        .rollup(*PARTITION_KEYS)
         .agg(
             F.expr("array('month', 'year', 'country', 'all')[bit_count(grouping_id())] AS level"),
             F.expr("sum(n) AS n_observations"),
@@ -118,6 +121,7 @@ def country_period_rollup(observations: DataFrame) -> DataFrame:
             F.expr("try_divide(sum(highs), sum(n_highs)) AS mean_temperature_max"),
             F.expr("try_divide(sum(rain), sum(n_rain)) AS mean_precipitation"),
         )
+        .filter("n_observations > 0 OR level = 'all'")
         .selectExpr("level", "* EXCEPT (level)")
     )
 

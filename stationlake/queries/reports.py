@@ -8,6 +8,7 @@ from stationlake.analytics import overview, quality, sketches, stations
 from stationlake.queries.sandbox import Sandbox
 from stationlake.sources.snapshot import Snapshot
 from stationlake.table import catalog
+from stationlake.table.sql import query_table
 
 # The collective id under which unregistered sites report, with its country and a year to look at.
 LOOKUP = {"country_code": "XA", "year": 2018, "station_id": "XA999999999"}
@@ -37,8 +38,8 @@ def adhoc_sql(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, snapshot_dir)
     table, target = sandbox.restore_table(), f"{sandbox.database.name}.hot_days"
     args = {"table": table.name, "target": target, "least": 30, "most": 60}
-    catalog.query_table(spark, SAVE_EXTREMES_STATEMENT, args, [table.name])
-    return catalog.query_table(spark, "SELECT * FROM IDENTIFIER(:target)", {"target": target})
+    query_table(spark, SAVE_EXTREMES_STATEMENT, args, [table.name])
+    return query_table(spark, "SELECT * FROM IDENTIFIER(:target)", {"target": target})
 
 
 def lookup_station_year(spark: SparkSession, snapshot_dir: str) -> DataFrame:

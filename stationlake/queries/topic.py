@@ -36,7 +36,7 @@ def stream_to_table_keep_nulls(spark: SparkSession, snapshot_dir: str) -> DataFr
     """The same stream with only the country defaulted, so that missing differs from zero."""
     sandbox = Sandbox(spark, snapshot_dir)
     table, defaults = sandbox.empty_table(), {"country_code": UNKNOWN_COUNTRY}
-    messages = sandbox.restore_stream(batches=1)
+    messages = sandbox.restore_stream()
     to_table.stream_to_table(messages, table, sandbox.drain(), defaults)
     return scan_whole_table(table)
 
@@ -61,7 +61,7 @@ def recover_stream_after_stop(spark: SparkSession, snapshot_dir: str) -> DataFra
 def stream_dead_letters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Stores the usable messages, and gives the dead-letter folder that the others went to."""
     sandbox = Sandbox(spark, snapshot_dir)
-    table, messages = sandbox.empty_table(), sandbox.restore_stream(batches=1)
+    table, messages = sandbox.empty_table(), sandbox.restore_stream()
     to_table.stream_with_dead_letters(messages, table, sandbox.path("dead"), sandbox.drain())
     return sandbox.read("dead", to_table.DEAD_LETTER_SCHEMA)
 
@@ -77,7 +77,7 @@ def stream_distinct_observations(spark: SparkSession, snapshot_dir: str) -> Data
 def upsert_messages_into_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Merges the stream into the stored table, so that corrections replace rows."""
     sandbox = Sandbox(spark, snapshot_dir)
-    table, messages = sandbox.restore_table(), sandbox.restore_stream(batches=1)
+    table, messages = sandbox.restore_table(), sandbox.restore_stream(batches=3)
     to_table.stream_upserts(messages, table, sandbox.drain())
     return scan_whole_table(table)
 

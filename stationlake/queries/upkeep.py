@@ -18,6 +18,8 @@ from stationlake.table.catalog import scan_whole_table
 from stationlake.table.rewrite import append_rows
 from stationlake.table.summary import refresh_summary
 
+NAMED_PARTITION = ("XA", 2018, 7)
+
 
 def create_weather_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Creates and fills the table, creates it again, and shows its columns and their set values."""
@@ -90,6 +92,14 @@ def compact_partitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
 
 
+def compact_named_partition(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Compacts one partition on demand, however few its files; the files and rows of all."""
+    table = Sandbox(spark, snapshot_dir).restore_table(fragmented=True)
+    compaction.compact_partition(table, *NAMED_PARTITION, threshold=1)
+    rows = per_partition(scan_whole_table(table), n_rows=N_ROWS)
+    return compaction.with_files_after(table, rows)
+
+
 def compact_worst_partitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Three runs with a budget of one partition each, and how many are still waiting after each."""
     table = Sandbox(spark, snapshot_dir).restore_table(fragmented=True)

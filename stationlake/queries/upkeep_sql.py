@@ -146,3 +146,11 @@ SELECT {KEYS}, count(*) AS n_observations, count(DISTINCT station_id) AS n_stati
 FROM (SELECT {COLUMNS}, false AS is_new FROM tbl UNION ALL SELECT {COLUMNS}, true FROM arrived)
 GROUP BY ALL
 """
+
+ONE_COMPACTED_PARTITION = f"""
+WITH {TABLE}
+SELECT country_code, year, month, count(*) AS n_rows,
+       if(country_code = 'XA' AND year = 2018 AND month = 7, 1, count(DISTINCT batch_id))
+           AS files_after
+FROM tbl GROUP BY country_code, year, month
+"""

@@ -18,6 +18,7 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+MOUNTS_ARE_SHARED = "spark.stationlake.mountsAreShared"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _PARALLEL_RENAMES = 16
@@ -38,8 +39,21 @@ class Folder:
 
     @property
     def is_mounted(self) -> bool:
-        """Whether it is an ordinary path, where several tasks can write parts of one file."""
-        return self.path.startswith("file:")
+        """Whether it is an ordinary path, where several tasks can write parts of one file.
+
+        On a cluster each machine has such paths of its own. So there it must lie in the shared
+        scratch folder, or `spark.stationlake.mountsAreShared` must vouch for it.
+        """
+        if not self.path.startswith("file:"):
+            return False
+        spark, scratch = self.spark, self.spark.conf.get("spark.checkpoint.dir", None)
+        if not (
+            spark.sparkContext.master.startswith("local")
+            or spark.conf.get(MOUNTS_ARE_SHARED, "false").lower() == "true"
+            or (scratch and self.path.startswith(Folder(spark, scratch).path + "/"))
+        ):
+            raise ValueError(f"Set {MOUNTS_ARE_SHARED} if all executors see the same {self.path}")
+        return True
 
     def setting(self, key: str) -> str | None:
         """A Hadoop setting of the folder's file system."""
@@ -135,6 +149,11 @@ def input_files(scan: DataFrame) -> list[str]:
     return [unquote(uri) for uri in uris.split("\n") if uri]
 
 
+def count_input_files(scan: DataFrame) -> int:
+    """Has the scan list its files, without bringing their paths to Python."""
+    return len(scan._jdf.inputFiles())
+
+
 def escape_glob(path: str) -> str:
     """Makes Spark's readers take the path literally."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)

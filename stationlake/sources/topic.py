@@ -8,6 +8,7 @@ import json
 import secrets
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,10 @@ _EARLIEST = -2
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector. `options` go to both reader and writer."""
+    """A Kafka topic; needs Spark's Kafka connector. `options` go to both reader and writer.
+
+    The number of `partitions` matters only for a start at committed offsets, which must name all.
+    """
 
     servers: str
     name: str = "weather-topic"
@@ -79,9 +83,9 @@ class KafkaTopic:
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def _offsets_json(self, committed: DataFrame) -> str:
-        offsets = dict.fromkeys(range(self.partitions), _EARLIEST)
-        offsets.update(committed.select("topic_partition", "next_offset").collect())
-        return json.dumps({self.name: offsets})
+        known = dict(committed.select("topic_partition", "next_offset").collect())
+        n_partitions = max(self.partitions, max(known, default=0) + 1)
+        return json.dumps({self.name: dict.fromkeys(range(n_partitions), _EARLIEST) | known})
 
 
 @dataclass(frozen=True)
@@ -112,11 +116,20 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(escape_glob(self.path))
 
+    def end_offsets(self, spark: SparkSession, keep_in: str) -> DataFrame:
+        """The start that stands for 'latest'. The first call saves it in the folder `keep_in`, so
+        that a restarted stream doesn't pass over what came while it was down."""
+        Folder(spark, self.path).create()
+        next_offset = (F.max("topic_offset") + 1).alias("next_offset")
+        ends = self.read(spark).groupBy("topic_partition").agg(next_offset)
+        OnceAppender(spark, keep_in).append("start", ends.write.parquet)
+        return spark.read.schema(ends.schema).parquet(escape_glob(keep_in))
+
     def subscribe(
         self, spark: SparkSession, start: Start, max_per_trigger: int | None
     ) -> DataFrame:
         if isinstance(start, str) and start != "earliest":
-            raise ValueError(f"A folder topic starts at 'earliest' or at offsets, not at {start!r}")
+            raise ValueError(f"A folder topic starts at 'earliest' or its end_offsets, not {start!r}")
         if escape_glob(self.path) != self.path:
             raise ValueError(f"Spark would stream each segment several times from {self.path}")
         Folder(spark, self.path).create()
@@ -138,11 +151,13 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(address: str) -> Topic:
-    """`kafka://host:port[,host:port]/name` is a Kafka topic; anything else is a folder."""
+    """`kafka://host:port[,host:port]/name[?partitions=n]` is Kafka; anything else is a folder."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name) if name else KafkaTopic(servers)
+    address, _, settings = address.removeprefix("kafka://").partition("?")
+    servers, _, name = address.partition("/")
+    partitions = int(dict(parse_qsl(settings)).get("partitions", KafkaTopic.partitions))
+    return KafkaTopic(servers, name or KafkaTopic.name, partitions)
 
 
 def publish_messages(messages: DataFrame, topic: Topic) -> None:

@@ -5,7 +5,6 @@ No message is dropped for being late, so there are no watermarks. Each table is
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +30,6 @@ from stationlake.table.rewrite import upsert
 STATION_BUCKETS = 8
 INTAKE_WINDOW = "10 seconds"
 
-# Totals by country and period, or by time window, are few however many messages go into them.
-_PARTITIONS_OF_SMALL_STATE = 2
-
 # Bookkeeping columns: the partition of a row, and the batch that last changed it.
 BUCKET, LAST_BATCH = "bucket", "last_batch"
 
@@ -55,7 +51,6 @@ def stream_monthly_summary(
         .groupBy(*PARTITION_KEYS)
         .agg(F.count("*").alias("n_observations"), *weather_totals())
     )
-    run = replace(run, state_partitions=_PARTITIONS_OF_SMALL_STATE)
     return _keep_current(summary, PARTITION_KEYS, F.lit(0), database, name, run)
 
 
@@ -76,7 +71,6 @@ def stream_intake_windows(
         .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
     day = day_bucket(F.col("window_start"))
-    run = replace(run, state_partitions=_PARTITIONS_OF_SMALL_STATE)
     return _keep_current(traffic, ["window_start", "topic_partition"], day, database, name, run)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.functions.measures import has_station_day
-from stationlake.functions.partitions import in_partitions
 from stationlake.functions.text import lenient_date
 from stationlake.operators.lookups import not_yet_stored
 from stationlake.operators.messages import decode_messages
@@ -26,8 +25,8 @@ from stationlake.schema import (
 from stationlake.sources.scratch import materialize
 from stationlake.streaming.runner import Run, start
 from stationlake.streaming.sinks import MAX_FILES_PER_PARTITION, FolderSink, TableSink, cached
-from stationlake.table.catalog import Table, scan_storage
-from stationlake.table.partitions import register_partitions, rows_per_partition
+from stationlake.table.catalog import Table
+from stationlake.table.partitions import register_partitions, rows_per_partition, scan_partitions
 from stationlake.table.repairs import merge_observations
 from stationlake.table.rewrite import append_rows, finish_interrupted_rewrite
 
@@ -77,8 +76,7 @@ def stream_distinct(messages: DataFrame, table: Table, run: Run) -> StreamingQue
         finish_interrupted_rewrite(table)
         rows = materialize(batch.distinct(), table.spark)
         touched = rows_per_partition(rows, PARTITION_KEYS)
-        stored = scan_storage(table).filter(in_partitions(PARTITION_KEYS, touched))
-        append_rows(table, not_yet_stored(rows, stored, TABLE_COLUMNS))
+        append_rows(table, not_yet_stored(rows, scan_partitions(table, touched), TABLE_COLUMNS))
         # An attempt that was stopped may have stored rows without registering them.
         register_partitions(table, touched)
 

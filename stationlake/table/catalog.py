@@ -1,7 +1,7 @@
 """Defines, finds and reads partitioned Parquet tables."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationlake.operators.frames import local_frame
-from stationlake.schema import DATA_COLUMNS, PARTITION_KEYS, TABLE_SCHEMA
+from stationlake.schema import PARTITION_KEYS, TABLE_SCHEMA
 from stationlake.session import listing_options, session_options
-from stationlake.sources.storage import Folder, escape_glob, input_files
+from stationlake.sources.storage import Folder, count_input_files, escape_glob
 
 DEFAULT_DATABASE = "weather"
 DEFAULT_TABLE = "weather_data"
@@ -149,7 +149,7 @@ def scan_whole_table(table: Table) -> DataFrame:
     """`scan_table` for a reader of all partitions, with their files listed up front."""
     rows = scan_table(table)
     with session_options(table.spark, listing_options(table.spark)):
-        input_files(rows)
+        count_input_files(rows)
     return rows
 
 
@@ -172,20 +172,4 @@ def filter_partition(
 
 def select_data_columns(rows: DataFrame) -> DataFrame:
     """The columns inside a partition's files, in the order a positional insert needs."""
-    return rows.select(*DATA_COLUMNS)
-
-
-def query_table(
-    spark: SparkSession,
-    statement: str,
-    args: Mapping[str, object] | None = None,
-    tables: Sequence[str] = (),
-) -> DataFrame:
-    """Runs one SQL statement, reading or writing, with `:name` parameters bound to `args`.
-
-    Spark remembers a table's files, so `tables` are refreshed first to see what other jobs wrote.
-    """
-    for name in tables:
-        spark.catalog.refreshTable(name)
-    with session_options(spark, listing_options(spark)):
-        return spark.sql(statement, dict(args or {}))
+    return rows.drop(*PARTITION_KEYS)

@@ -1,5 +1,6 @@
 """Rewrites fragmented partitions as one file each, with the same rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,13 +11,11 @@ from pyspark.sql.types import StructType
 from stationlake.functions.partitions import Partition
 from stationlake.operators.frames import join_on_keys, local_frame
 from stationlake.schema import PARTITION_KEYS
-from stationlake.table.catalog import Table
-from stationlake.table.partitions import partition_file_counts
+from stationlake.table.catalog import Table, filter_partition, select_data_columns
+from stationlake.table.partitions import as_frame, partition_file_counts, partition_files
 from stationlake.table.rewrite import Rewrite, StagedCopy
 
 FILE_THRESHOLD = 10
-# A partition beyond this size becomes several files, so that no task has to write all of it.
-MAX_FILE_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -27,16 +26,9 @@ class StagedCompaction:
     files_before: dict[Partition, int]
 
 
-def compaction_candidates(
-    counts: DataFrame, threshold: int = FILE_THRESHOLD, max_file_bytes: int = MAX_FILE_BYTES
-) -> DataFrame:
-    """The partitions with strictly more than `threshold` files, and the `files_wanted` for each.
-
-    A partition so large that it needs several files is due only if their number would be halved.
-    """
-    wanted = F.greatest(F.ceil(F.col("n_bytes") / max_file_bytes), F.lit(1))
-    is_due = (F.col("n_files") > threshold) & (F.col("n_files") >= 2 * wanted)
-    return counts.filter(is_due).withColumn("files_wanted", wanted)
+def compaction_candidates(counts: DataFrame, threshold: int = FILE_THRESHOLD) -> DataFrame:
+    """The partitions with strictly more than `threshold` files, whatever their size."""
+    return counts.filter(F.col("n_files") > threshold)
 
 
 def limit_partitions(
@@ -52,18 +44,21 @@ def stage_compaction(
     table: Table,
     threshold: int = FILE_THRESHOLD,
     max_partitions: int | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    max_file_bytes: int | None = None,
 ) -> StagedCompaction | None:
     """Chooses the partitions by their files in storage and stages them; None if none is due."""
     rewrite, keys = Rewrite(table), table.partition_keys
-    candidates = compaction_candidates(partition_file_counts(table), threshold, max_file_bytes)
+    candidates = compaction_candidates(partition_file_counts(table), threshold)
     chosen = {
         tuple(row[key] for key in keys): row
         for row in limit_partitions(candidates, max_partitions, keys).collect()
     }
     if not chosen:
         return None
-    files = {partition: row.files_wanted for partition, row in chosen.items()}
+    files = {
+        partition: math.ceil(row.n_bytes / max_file_bytes) if max_file_bytes else 1
+        for partition, row in chosen.items()
+    }
     copy = rewrite.stage_rows(rewrite.rows_of(chosen), chosen, files)
     return StagedCompaction(copy, {partition: row.n_files for partition, row in chosen.items()})
 
@@ -72,12 +67,13 @@ def compact_partitions(
     table: Table,
     threshold: int = FILE_THRESHOLD,
     max_partitions: int | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    max_file_bytes: int | None = None,
 ) -> DataFrame:
     """Compacts all due partitions in one job, after finishing any interrupted rewrite.
 
     Rows are neither sorted nor deduplicated. Returns `files_before` and the verified `n_rows` of
-    each partition rewritten.
+    each partition rewritten. One task writes each file, so for very large partitions give
+    `max_file_bytes`: they then become several files. It has no say in which are due.
     """
     staged = stage_compaction(table, threshold, max_partitions, max_file_bytes)
     row_counts = staged.copy.swap_in() if staged else {}
@@ -86,6 +82,28 @@ def compact_partitions(
     return local_frame(table.spark, done, StructType([*table.key_schema, *counts]))
 
 
+def compact_partition(
+    table: Table,
+    country_code: str | None,
+    year: int | None,
+    month: int | None,
+    threshold: int = FILE_THRESHOLD,
+) -> DataFrame:
+    """Compacts one partition of the observation table if it is due; None names a null key.
+
+    No other partition's folder is listed. Returns the partition with its `files_before` and
+    `files_after`, which are 0 if it doesn't exist.
+    """
+    rewrite, partition = Rewrite(table), (country_code, year, month)
+    files_before = len(partition_files(table, [partition]))
+    if files_before > threshold:
+        rows = filter_partition(rewrite.rows_of([partition]), *partition)
+        keys = {key: F.lit(value).cast(table.schema[key].dataType) for key, value in zip(PARTITION_KEYS, partition)}
+        rewrite.stage_rows(select_data_columns(rows).withColumns(keys), [partition], {partition: 1}).swap_in()
+    counts = {"files_before": files_before, "files_after": len(partition_files(table, [partition]))}
+    return as_frame(table, [partition]).withColumns({name: F.lit(n).cast("bigint") for name, n in counts.items()})
+
+
 def with_files_after(table: Table, partitions: DataFrame) -> DataFrame:
     """Adds `files_after`: how many files each of the partitions has in storage now."""
     keys = table.partition_keys

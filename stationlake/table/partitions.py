@@ -4,6 +4,7 @@ Partition keys are the only thing collected here. Their number is bounded by the
 countries, not by the rows, and the catalog holds each of them anyway.
 """
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
@@ -14,11 +15,19 @@ from pyspark.sql.types import StringType, StructType
 from stationlake.functions.partitions import Partition
 from stationlake.operators.frames import local_frame, side_by_side
 from stationlake.schema import NULL_PARTITION, PARTITION_KEYS
-from stationlake.session import session_options
-from stationlake.sources.storage import BINARY_FILE_SCHEMA, escape_glob, input_files
+from stationlake.session import listing_options, session_options
+from stationlake.sources.storage import (
+    BINARY_FILE_SCHEMA,
+    Folder,
+    count_input_files,
+    escape_glob,
+    input_files,
+)
 from stationlake.table.catalog import Table, scan_storage, scan_whole_table
 
 _SPECS_PER_STATEMENT = 1000
+# The characters that Spark percent-encodes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def touched_partitions(rows: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> DataFrame:
@@ -55,6 +64,26 @@ def partition_in(table: Table, path: str) -> Partition:
     return tuple(typed(key) for key in table.partition_keys)
 
 
+def scan_partitions(table: Table, partitions: Iterable[Partition]) -> DataFrame:
+    """`scan_storage` for some partitions, listing only their folders."""
+    spark, root = table.spark, Folder(table.spark, table.location)
+    names = (_folder_name(table, partition) for partition in partitions)
+    folders = [escape_glob(root / name) for name in names if root.exists(name)]
+    if not folders:
+        return local_frame(spark, [], table.schema)
+    with session_options(spark, listing_options(spark)):
+        return spark.read.schema(table.schema).option("basePath", root.path).parquet(*folders)
+
+
+def partition_files(table: Table, partitions: Iterable[Partition]) -> set[str]:
+    """The files that the partitions have in storage now, relative to the table's folder."""
+    return relative_files(table, input_files(scan_partitions(table, partitions)))
+
+
+def relative_files(table: Table, paths: Iterable[str]) -> set[str]:
+    return {"/".join(path.split("/")[-len(table.partition_keys) - 1 :]) for path in paths}
+
+
 def as_frame(table: Table, partitions: Iterable[Partition]) -> DataFrame:
     return local_frame(table.spark, partitions, table.key_schema)
 
@@ -66,7 +95,7 @@ def partition_file_counts(table: Table) -> DataFrame:
     """
     schema = StructType([*StructType.fromDDL(BINARY_FILE_SCHEMA), *table.key_schema])
     files = table.spark.read.format("binaryFile").schema(schema).load(escape_glob(table.location))
-    if not input_files(files):
+    if not count_input_files(files):
         # Without a folder to take the keys from, the reader would look for them in the files.
         files = local_frame(table.spark, [], schema)
     return files.groupBy(*table.partition_keys).agg(
@@ -138,6 +167,14 @@ def drop_partitions(table: Table, partitions: Sequence[Partition]) -> None:
         table.spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS {', '.join(specs)}", args)
 
 
+def _folder_name(table: Table, partition: Partition) -> str:
+    values = (
+        NULL_PARTITION if value in (None, "") else _ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", str(value))
+        for value in partition
+    )
+    return "/".join(f"{key}={value}" for key, value in zip(table.partition_keys, values))
+
+
 def _specs(
     table: Table, partitions: Iterable[Partition], per_statement: int = _SPECS_PER_STATEMENT
 ) -> Iterator[tuple[list[str], dict[str, str]]]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import has_station_day
+from stationlake.functions.partitions import in_partitions
 from stationlake.operators.lookups import within_dates_of
 from stationlake.operators.repeats import find_repeats
 from stationlake.schema import (
@@ -17,11 +18,10 @@ from stationlake.schema import (
 )
 from stationlake.sources.appends import OnceAppender
 from stationlake.sources.scratch import materialize
-from stationlake.sources.storage import input_files
 from stationlake.table.catalog import Table
-from stationlake.table.partitions import rows_per_partition
+from stationlake.table.partitions import register_partitions, rows_per_partition
 from stationlake.table.rewrite import Rewrite
-from stationlake.table.writes import conform
+from stationlake.table.writes import conform, insert_rows
 
 
 def deduplicate_table(table: Table) -> None:
@@ -57,13 +57,13 @@ def deduplicate_table(table: Table) -> None:
 def purge_unusable_rows(table: Table, archive: str) -> None:
     """Moves the rows without a station or a date to the Parquet folder `archive`.
 
-    The archive is written first and once per state of the table, so a rerun after a stop between
+    The archive is written first and once per state of those partitions, so a rerun after a stop between
     the two steps doubles nothing.
     """
     rewrite = Rewrite(table)
     losing = rows_per_partition(rewrite.stored.filter(~has_station_day()), PARTITION_KEYS)
     rows = rewrite.rows_of(losing)
-    state = hashlib.sha256("\n".join(sorted(input_files(rewrite.stored))).encode()).hexdigest()
+    state = hashlib.sha256("\n".join(sorted(rewrite.files_of(losing))).encode()).hexdigest()
     OnceAppender(table.spark, archive).append(state, rows.filter(~has_station_day()).write.parquet)
     rewrite.replace(rows.filter(has_station_day()), losing)
 
@@ -107,21 +107,28 @@ def repair_unknown_country(table: Table) -> DataFrame:
 def merge_observations(table: Table, rows: DataFrame) -> None:
     """Makes each of `rows`, one per station-day, the only stored row of its station-day.
 
-    The rows it replaces may lie in any partition. `rows` are read several times, and merging them
-    again rewrites nothing.
+    Only a partition that loses a row is rewritten, wherever it is; to the others the new rows are
+    appended. `rows` are read several times, and merging them again writes nothing.
     """
     rewrite = Rewrite(table)
     keys = rows.select(*STATION_DAY)
     replaced = within_dates_of(rewrite.stored, rows).join(keys, list(STATION_DAY), "left_semi")
-    difference = (
+    difference = materialize(
         rows.select(*TABLE_COLUMNS, F.lit(1).alias("weight"))
         .union(replaced.select(*TABLE_COLUMNS, F.lit(-1)))
         .groupBy(*TABLE_COLUMNS)
-        .agg(F.abs(F.sum("weight")).alias("weight"))
+        .agg(F.sum("weight").alias("weight"))
+        .filter("weight <> 0")
     )
-    changed = _partitions_with_balance(difference, "weight")
-    kept = rewrite.rows_of(changed).join(keys, list(STATION_DAY), "left_anti")
-    rewrite.replace(kept.unionByName(conform(table, rewrite.within(rows, changed))), changed)
+    losing = rows_per_partition(difference.filter("weight < 0"), PARTITION_KEYS)
+    kept = rewrite.rows_of(losing).join(keys, list(STATION_DAY), "left_anti")
+    rewrite.replace(kept.unionByName(conform(table, rewrite.within(rows, losing))), losing)
+
+    is_new = (F.col("weight") > 0) & ~in_partitions(PARTITION_KEYS, losing)
+    new_keys = difference.filter(is_new).select(*STATION_DAY)
+    insert_rows(table, rows.join(new_keys, list(STATION_DAY), "left_semi"))
+    # An attempt that was stopped may have stored rows without registering them.
+    register_partitions(table, rows_per_partition(rows, PARTITION_KEYS))
 
 
 def _partitions_with_balance(rows: DataFrame, column: str) -> set[tuple]:

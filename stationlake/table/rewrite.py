@@ -6,6 +6,7 @@ the table's row counts match the plan, and only then is the staging table droppe
 this package first finishes a sealed rewrite that it finds.
 
 A table takes one writer at a time. A rewrite that notices another's files gives up before the swap.
+The plan names the files that it replaces, so a later recovery notices newer ones as well.
 """
 
 import json
@@ -13,6 +14,7 @@ import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -22,9 +24,12 @@ from stationlake.sources.storage import Folder, escape_glob, input_files
 from stationlake.table.catalog import Table, database_location, qualified_name, scan_storage
 from stationlake.table.partitions import (
     drop_partitions,
+    partition_files,
     partition_in,
     register_partitions,
+    relative_files,
     rows_per_partition,
+    scan_partitions,
 )
 from stationlake.table.writes import (
     conform,
@@ -62,23 +67,50 @@ class StagedCopy:
     def is_pending(self) -> bool:
         return self.is_sealed() and not self.folder.exists(_APPLIED)
 
-    def seal(self, row_counts: Mapping[Partition, int], files: Mapping[Partition, int]) -> None:
-        plan = [{"partition": key, "rows": n, "files": files[key]} for key, n in row_counts.items()]
-        self.folder.write_text(_PLAN, json.dumps(plan))
+    def seal(
+        self,
+        row_counts: Mapping[Partition, int],
+        files: Mapping[Partition, int],
+        replaced: Collection[str],
+    ) -> None:
+        steps = [{"partition": key, "rows": n, "files": files[key]} for key, n in row_counts.items()]
+        self.folder.write_text(_PLAN, json.dumps({"steps": steps, "replaced": sorted(replaced)}))
+
+    def resume(self) -> dict[Partition, int]:
+        """`swap_in` after a stop, unless something was written to the partitions since.
+
+        Then the copy is out of date. It is given up if the table is still whole, and otherwise
+        nothing is touched.
+        """
+        plan, replaced = self._plan()
+        present = partition_files(self.table, plan)
+        own = {path for path in present if path.rpartition("/")[2].startswith(self._file_prefix)}
+        newer = present - replaced - own
+        if not _have_rows(self.table, newer):
+            return self.swap_in()
+        if not replaced <= present:
+            raise RewriteError(
+                f"{self.table.name} was written to during a swap. Move {sorted(newer)} aside, let "
+                f"{self.folder.path} be swapped in, and move them back"
+            )
+        log.warning("Giving up a rewrite of %s, which was written to since", self.table.name)
+        self.folder.write_text(_APPLIED, "")
+        self.drop()
+        return {}
 
     def swap_in(self) -> dict[Partition, int]:
         """Carries out the plan, drops the copy and returns the rows now in each partition."""
         table, keys = self.table, self.table.partition_keys
-        plan = {tuple(step["partition"]): step for step in json.loads(self.folder.read_text(_PLAN))}
+        plan, _ = self._plan()
         filled = {key: step["rows"] for key, step in plan.items() if step["rows"]}
 
         files = {key: plan[key]["files"] for key in filled}
-        overwrite_partitions(table, shape_batch(self.rows(), filled, files, keys))
+        overwrite_partitions(table, shape_batch(self.rows(), filled, files, keys), self._file_prefix)
         register_partitions(table, filled)
         if emptied := [key for key in plan if key not in filled]:
             drop_partitions(table, emptied)
 
-        found = rows_per_partition(scan_storage(table).filter(in_partitions(keys, plan)), keys)
+        found = rows_per_partition(scan_partitions(table, plan), keys)
         if found != filled:
             raise RewriteError(f"{table.name} does not match its staged copy {self.folder.path}")
         self.folder.write_text(_APPLIED, "")
@@ -92,18 +124,46 @@ class StagedCopy:
         else:
             log.warning("%s is unknown to this catalog and can be removed", self.folder.path)
 
+    @property
+    def _file_prefix(self) -> str:
+        """Tells the files of an earlier attempt at the swap from those of other writers."""
+        return f"part-{self.short_name.rpartition('_')[2]}"
+
+    def _plan(self) -> tuple[dict[Partition, dict], set[str]]:
+        plan = json.loads(self.folder.read_text(_PLAN))
+        return {tuple(step["partition"]): step for step in plan["steps"]}, set(plan["replaced"])
+
 
 class Rewrite:
-    """One replacement of partitions, worked out from `stored`: the table as it was at the start."""
+    """One replacement of partitions, worked out from `stored` or from the `rows_of` some."""
 
     def __init__(self, table: Table):
         finish_interrupted_rewrite(table)
         self.table = table
-        self.stored = scan_storage(table)
+        self._stored: DataFrame | None = None
+        self._partitions_read: set[Partition] = set()
+        self._files_read: set[str] = set()
+
+    @property
+    def stored(self) -> DataFrame:
+        """The whole table, as it was when first asked for."""
+        if self._stored is None:
+            self._stored = scan_storage(self.table)
+        return self._stored
 
     def rows_of(self, partitions: Collection[Partition]) -> DataFrame:
-        """The stored rows of the partitions; no other file is read."""
-        return self.within(self.stored, partitions)
+        """The stored rows of the partitions; no other folder is listed or read."""
+        if self._stored is not None:
+            return self.within(self._stored, partitions)
+        rows = scan_partitions(self.table, partitions)
+        self._partitions_read.update(partitions)
+        self._files_read |= relative_files(self.table, input_files(rows))
+        return rows
+
+    def files_of(self, partitions: Collection[Partition]) -> set[str]:
+        """The files of `stored` that hold the rows of the partitions."""
+        paths = self.within(self.stored, partitions).select("_metadata.file_path").distinct()
+        return relative_files(self.table, (unquote(row.file_path) for row in paths.collect()))
 
     def within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         return rows.filter(in_partitions(self.table.partition_keys, partitions))
@@ -137,17 +197,24 @@ class Rewrite:
                 if strays := row_counts.keys() - set(partitions):
                     raise RewriteError(f"Rows fall outside the partitions to replace: {strays}")
                 row_counts = {key: row_counts.get(key, 0) for key in partitions}
-            self._require_unchanged(row_counts)
+            replaced = self._unchanged_files(row_counts)
         except BaseException:
             staged.drop()
             raise
-        staged.seal(row_counts, files or files_needed(row_counts))
+        staged.seal(row_counts, files or files_needed(row_counts), replaced)
         return staged
 
-    def _require_unchanged(self, partitions: Collection[Partition]) -> None:
-        changed = set(input_files(scan_storage(self.table))) ^ set(input_files(self.stored))
-        if any(partition_in(self.table, path) in partitions for path in changed):
-            raise RewriteError(f"Another job wrote to {self.table.name} during the rewrite")
+    def _unchanged_files(self, partitions: Collection[Partition]) -> set[str]:
+        """The files of the partitions, which must still be those that were read."""
+        table, present = self.table, partition_files(self.table, partitions)
+        if self._stored is None:
+            read, watched = self._files_read, self._partitions_read & set(partitions)
+        else:
+            read, watched = self.files_of(partitions), set(partitions)
+        changed = {path for path in read ^ present if partition_in(table, path) in watched}
+        if changed - present or _have_rows(table, changed):
+            raise RewriteError(f"Another job wrote to {table.name} during the rewrite")
+        return present
 
 
 def staged_copies(table: Table) -> Iterator[StagedCopy]:
@@ -167,7 +234,7 @@ def finish_interrupted_rewrite(table: Table) -> dict[Partition, int]:
     for staged in staged_copies(table):
         if staged.is_pending():
             log.warning("Finishing an interrupted rewrite of %s", table.name)
-            finished.update(staged.swap_in())
+            finished.update(staged.resume())
         elif staged.is_sealed():
             staged.drop()
         else:
@@ -192,6 +259,12 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     rewrite.replace(kept.unionByName(rows), partitions)
 
 
+def _have_rows(table: Table, files: Collection[str]) -> bool:
+    """Emptying a partition may leave a file without rows, which nobody would miss."""
+    paths = [escape_glob(f"{table.location}/{file}") for file in files]
+    return bool(paths) and not table.spark.read.parquet(*paths).isEmpty()
+
+
 def _staging_prefix(table: Table) -> str:
     return f"{table.short_name.lower()}__staged_"
 

@@ -12,7 +12,7 @@ from stationlake.functions.measures import finite
 from stationlake.operators.frames import local_frame
 from stationlake.schema import NUMBER_COLUMNS, PARTITION_KEYS
 from stationlake.session import listing_options, session_options
-from stationlake.table.catalog import Table, describe_table, scan_whole_table
+from stationlake.table.catalog import Database, Table, describe_table, save_table, scan_whole_table
 
 # Standard error of the distinct counts; Spark's default of 5% too often misses by a seventh.
 DISTINCT_COUNT_ERROR = 0.03
@@ -28,7 +28,8 @@ def analyze_table(table: Table) -> DataFrame:
     """Collects column statistics, stores them in the catalog and returns them as stored.
 
     One NaN or infinity spoils the bounds that ANALYZE finds. Only such columns are read again, and
-    their finite bounds are kept in a table property.
+    their finite bounds are kept in a table property. Since a catalog may end with its session, the
+    result is also saved beside the table, as the table `<name>_statistics`.
     """
     spark, rows = table.spark, scan_whole_table(table)
     options = {
@@ -50,7 +51,10 @@ def analyze_table(table: Table) -> DataFrame:
     found = rows.agg(*bounds).collect()[0].asDict() if spoiled else {}
     statement = f"ALTER TABLE {table.name} SET TBLPROPERTIES ('{_FINITE_BOUNDS}' = :bounds)"
     spark.sql(statement, {"bounds": json.dumps(found)})
-    return stored_statistics(table)
+    statistics = stored_statistics(table)
+    database = Database(spark, table.database, table.location.rpartition("/")[0])
+    save_table(database, f"{table.short_name}_statistics", statistics.coalesce(1))
+    return statistics
 
 
 def stored_statistics(table: Table) -> DataFrame:

@@ -17,8 +17,6 @@ from stationlake.table.catalog import Table
 ROWS_PER_FILE = 5_000_000
 ROW_GROUP_BYTES = 32 << 20
 
-_SMALL_WRITE_ROWS = 1_000_000
-
 
 def conform(table: Table, rows: DataFrame) -> DataFrame:
     """`rows` in the table's column order, stamped with the time if it tracks its batches."""
@@ -47,9 +45,7 @@ def shape_batch(
     tasks = max(1, min(sum(files.values()), max(cores(spark), 2 * n_rows // ROWS_PER_FILE)))
     split = [(label_of(partition), n) for partition, n in files.items() if n > 1]
     if not split:
-        # In a small write, making folders is the work; a task that owns a year makes it once.
-        is_small = len(keys) > 1 and n_rows < _SMALL_WRITE_ROWS and len(files) > 32 * tasks
-        return rows.repartition(tasks, *(keys[:-1] if is_small else keys))
+        return rows.repartition(tasks, *keys)
     # One row per split partition, and these were just held in memory.
     shares = F.broadcast(local_frame(spark, split, "_label string, _files bigint"))
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.coalesce("_files", F.lit(1)))
@@ -67,14 +63,14 @@ def append_partitioned(rows: DataFrame, path: str, keys: Sequence[str] = PARTITI
     _writer(rows, keys).mode("append").parquet(path)
 
 
-def overwrite_partitions(table: Table, rows: DataFrame) -> None:
+def overwrite_partitions(table: Table, rows: DataFrame, file_prefix: str = "part") -> None:
     """Replaces the partitions that get rows and leaves all others alone. This is not atomic.
 
     The write goes by path because `insertInto` ignores the option that limits it to these
     partitions, and would erase the table in a session set to static overwrites.
     """
     writer = _writer(rows, table.partition_keys).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(table.location)
+    writer.option("mapreduce.output.basename", file_prefix).mode("overwrite").parquet(table.location)
 
 
 def insert_rows(table: Table, rows: DataFrame) -> None:

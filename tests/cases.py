@@ -58,6 +58,7 @@ EXACT = [
     (upkeep.scan_registered_partitions, upkeep_sql.HIDDEN_ROWS),
     (upkeep.register_missing_partitions, upkeep_sql.REPAIRED_CATALOG),
     (upkeep.compact_partitions, upkeep_sql.COMPACTED_PARTITIONS),
+    (upkeep.compact_named_partition, upkeep_sql.ONE_COMPACTED_PARTITION),
     (upkeep.compact_worst_partitions, upkeep_sql.WORST_PARTITIONS),
     (upkeep.partition_statistics, upkeep_sql.PARTITION_STATISTICS),
     (upkeep.deduplicate_table, upkeep_sql.DEDUPLICATED_TABLE),

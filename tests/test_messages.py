@@ -28,6 +28,10 @@ BROKEN = [
     b'{"ghcn_din": "S1"}{"ghcn_din": "S2"}',
     b'{"ghcn_din": "S1"},{"ghcn_din": "S2"}',
     b'{"ghcn_din": "S1"}]}',
+    b'{"ghcn_din":"A","date":"2016-01-02"}],"x":[1',
+    b'{"ghcn_din":"A"}],"is_complete":true} junk',
+    b'{"ghcn_din":"A"}],"message":[{"ghcn_din":"B"}',
+    b'{"ghcn_din":"A"},{"name":"seal"}],"x":[1',
     b"{'ghcn_din': 'S1'}",
     b'{"ghcn_din": "S1",}',
     b'{"ghcn_din": "S1", "tmax": +INF}',
@@ -181,6 +185,8 @@ def test_kafka_options(spark):
     committed = local_frame(spark, [(1, 42)], "topic_partition bigint, next_offset bigint")
     offsets = json.loads(topic.reader_options(committed, None)["startingOffsets"])
     assert offsets == {"readings": {"0": -2, "1": 42, "2": -2}}
+    larger = open_topic("kafka://a:9092/readings?partitions=12").reader_options(committed, None)
+    assert len(json.loads(larger["startingOffsets"])["readings"]) == 12
 
 
 def test_kafka_records_take_the_shape_of_folder_messages(spark):
@@ -196,6 +202,6 @@ def test_a_folder_topic_refuses_a_path_that_would_repeat_messages(spark, tmp_pat
         read_messages(spark, FolderTopic(str(tmp_path / "topic[1]")))
 
 
-def test_a_folder_topic_has_no_latest(spark, tmp_path):
+def test_a_folder_topic_needs_its_end_offsets_for_latest(spark, tmp_path):
     with pytest.raises(ValueError, match="earliest"):
         read_messages(spark, FolderTopic(str(tmp_path)), "latest")

@@ -165,6 +165,28 @@ def test_an_older_message_arriving_later_replaces_nothing(feed, table):
     assert bag(scan_table(table), "station_id", "temperature_max") == expected
 
 
+def test_a_batch_of_new_station_days_rewrites_no_stored_file(feed, table):
+    store(table, [observation("A"), observation("B", "2016-02-01")])
+    before = files_under(table.location)
+    feed.send(payload("C"), payload("A", "2016-01-03"), payload("B", "2016-02-02"))
+    to_table.stream_upserts(feed.stream(), table, feed.run)
+    appended = files_under(table.location)
+    assert before < appended
+
+    feed.send(payload("B", "2016-02-01", tmax=7))
+    to_table.stream_upserts(feed.stream(), table, feed.run)
+    assert all("month=2" in str(path) for path in appended - files_under(table.location))
+    assert bag(scan_table(table), "temperature_max") == {(0,): 4, (7,): 1}
+
+
+def test_a_start_at_the_latest_offsets_holds_across_restarts(spark, feed, table, tmp_path):
+    for station in ("BEFORE", "WHILE DOWN", "LATER"):
+        feed.send(payload(station))
+        start = feed.topic.end_offsets(spark, str(tmp_path / "start"))
+        to_table.stream_to_table(read_messages(spark, feed.topic, start), table, feed.run)
+    assert bag(scan_table(table), "station_id") == {("WHILE DOWN",): 1, ("LATER",): 1}
+
+
 def test_live_summary(feed, database):
     summary = live(
         feed,

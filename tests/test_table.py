@@ -5,11 +5,13 @@ import math
 
 import pytest
 
+from stationlake.operators.frames import local_frame
 from stationlake.plans import lake
 from stationlake.schema import TABLE_COLUMNS
 from stationlake.table import catalog, compaction, partitions, rewrite, statistics, writes
 from stationlake.table.catalog import create_database, create_table, scan_storage, scan_table
 from stationlake.table.rewrite import Rewrite, RewriteError, append_rows
+from stationlake.table.sql import query_table
 from tests.builders import bag, file_counts, files_under, observation, observations, store
 
 ODD_CODES = ["XA", "xa", "01", "X'Q", "X/Q", "a b+%41", "a\\b${c}", "a=b:[*]", None]
@@ -72,16 +74,16 @@ def test_sql_binds_parameters_and_sees_new_files(spark, table):
     count = "SELECT count(*) FROM IDENTIFIER(:table) WHERE name = :name"
     args = {"table": table.name, "name": "O'BRIEN'; --"}
     store(table, [observation(name=args["name"]), observation()])
-    assert catalog.query_table(spark, count, args, [table.name]).first()[0] == 1
+    assert query_table(spark, count, args, [table.name]).first()[0] == 1
     store(table, [observation(name=args["name"])], register=False)
-    assert catalog.query_table(spark, count, args, [table.name]).first()[0] == 2
+    assert query_table(spark, count, args, [table.name]).first()[0] == 2
 
     view = f"{table.database}_rows"
     catalog.select_data_columns(scan_table(table)).createTempView(view)
     target = f"{table.name} PARTITION (country_code = :code, year = 1, month = 2)"
     insert = f"INSERT INTO {target} FROM {view} SELECT *"
-    catalog.query_table(spark, insert, {"code": "X'Q"})
-    assert catalog.query_table(spark, count, args, [table.name]).first()[0] == 4
+    query_table(spark, insert, {"code": "X'Q"})
+    assert query_table(spark, count, args, [table.name]).first()[0] == 4
 
 
 def test_compaction_rewrites_only_partitions_of_more_than_ten_files(table):
@@ -98,6 +100,61 @@ def test_compaction_rewrites_only_partitions_of_more_than_ten_files(table):
     assert compaction.compact_partitions(table).isEmpty()
 
 
+def test_size_has_no_say_in_what_is_due(spark):
+    sizes = [(11, 6 << 30), (150, 80 << 30), (11, 1), (10, 1 << 40)]
+    counts = local_frame(spark, sizes, "n_files bigint, n_bytes bigint")
+    assert set(bag(compaction.compaction_candidates(counts))) == set(sizes[:3])
+
+
+def test_one_named_partition_is_compacted_and_no_other_listed(table, monkeypatch):
+    store(table, [observation(date=None, country=code) for code in ODD_CODES * 2], rows_per_file=1)
+    rows = bag(scan_table(table))
+    monkeypatch.setattr(rewrite, "scan_storage", None)
+    for code in ("X'Q", "a=b:[*]", "a\\b${c}", "a b+%41", None):
+        before = files_under(table.location)
+        done = compaction.compact_partition(table, code, None, None, threshold=1)
+        assert bag(done) == {(code, None, None, 2, 1): 1}
+        assert len(before - files_under(table.location)) == 2
+    assert bag(compaction.compact_partition(table, "XA", None, None)) == {(*NO_DATE, 2, 2): 1}
+    assert bag(compaction.compact_partition(table, *MARCH)) == {(*MARCH, 0, 0): 1}
+    assert bag(scan_table(table)) == rows
+
+
+def insert_into_march(table, tables=()) -> None:
+    view = f"{table.database}_new"
+    rows = observations(table.spark, [observation("NEW", "2016-03-02")])
+    writes.conform(table, rows).createOrReplaceTempView(view)
+    query_table(table.spark, f"INSERT INTO {table.name} SELECT * FROM {view}", tables=tables)
+
+
+@pytest.mark.parametrize("names_the_table", [True, False])
+def test_a_row_inserted_by_sql_after_a_stop_survives_the_recovery(table, names_the_table):
+    fragment(table)
+    compaction.stage_compaction(table)
+    insert_into_march(table, [table.name] * names_the_table)
+    compaction.compact_partitions(table)
+    assert scan_table(table).count() == 35
+    assert not list(rewrite.staged_copies(table))
+
+
+def test_sql_sees_all_rows_after_a_half_done_swap(spark, table):
+    fragment(table)
+    compaction.stage_compaction(table)
+    partitions.empty_partitions(table, [NO_DATE])
+    assert query_table(spark, f"SELECT * FROM {table.name}", tables=[table.name]).count() == 34
+
+
+def test_a_half_done_swap_is_not_finished_over_newer_files(table):
+    fragment(table)
+    compaction.stage_compaction(table)
+    partitions.empty_partitions(table, [NO_DATE])
+    insert_into_march(table)
+    with pytest.raises(RewriteError, match="written to during a swap"):
+        compaction.compact_partitions(table)
+    assert scan_table(table).filter("station_id = 'NEW'").count() == 1
+    assert [copy.is_pending() for copy in rewrite.staged_copies(table)] == [True]
+
+
 def test_a_budget_takes_the_worst_partition_first(table):
     fragment(table)
     runs = [compaction.compact_partitions(table, max_partitions=1).collect() for _ in range(3)]
@@ -171,12 +228,14 @@ def test_an_append_does_not_commit_what_a_killed_one_left_behind(table):
     assert scan_table(table).count() == 1
 
 
-def test_a_rewrite_gives_up_if_another_job_wrote_meanwhile(table):
+@pytest.mark.parametrize("reads_whole_table", [False, True])
+def test_a_rewrite_gives_up_if_another_job_wrote_meanwhile(table, reads_whole_table):
     fragment(table)
     begun = Rewrite(table)
+    rows = begun.within(begun.stored, [MARCH]) if reads_whole_table else begun.rows_of([MARCH])
     store(table, [observation("NEW", "2016-03-02")])
     with pytest.raises(RewriteError, match="Another job"):
-        begun.replace(begun.rows_of([MARCH]), [MARCH])
+        begun.replace(rows, [MARCH])
     assert scan_table(table).count() == 35
     assert not list(rewrite.staged_copies(table))
 
@@ -185,7 +244,7 @@ def test_the_staged_copy_stays_until_the_counts_match(table, monkeypatch):
     fragment(table)
     write = rewrite.overwrite_partitions
     with monkeypatch.context() as patch:
-        patch.setattr(rewrite, "overwrite_partitions", lambda to, rows: write(to, rows.limit(5)))
+        patch.setattr(rewrite, "overwrite_partitions", lambda to, rows, prefix: write(to, rows.limit(5), prefix))
         with pytest.raises(RewriteError, match="does not match"):
             compaction.compact_partitions(table)
     rewrite.finish_interrupted_rewrite(table)
@@ -205,6 +264,9 @@ def test_statistics_have_finite_bounds_and_go_stale_with_an_append(spark, table)
     assert stored["record_date"] == (5, 1, 1, None, None, day, day)
     assert stored["station_id"] == (5, 1, 1, None, None, None, None)
 
+    beside = spark.read.parquet(f"{table.location}_statistics")
+    assert {row[0]: row[1:] for row in beside.collect()} == stored
+
     append_rows(table, observations(spark, [observation()]))
     with pytest.raises(RuntimeError, match="No current statistics"):
         statistics.stored_statistics(table)
