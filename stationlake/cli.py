@@ -22,10 +22,17 @@ from stationlake.session import lake_session
 from stationlake.sources.files import count_from_one, list_files, scan_delimited
 from stationlake.sources.landing import land_new_files
 from stationlake.sources.scratch import scratch_scope
-from stationlake.sources.topic import MESSAGES_PER_BATCH, Topic, open_topic, read_messages
+from stationlake.sources.topic import (
+    MESSAGES_PER_BATCH,
+    FolderTopic,
+    Topic,
+    open_topic,
+    read_messages,
+)
 from stationlake.streaming import consumers, from_files, live_tables, revisions, sessions, to_table
 from stationlake.streaming.runner import TRIGGER_SECONDS, Run
 from stationlake.table import catalog, compaction, partitions, repairs
+from stationlake.table.sql import query_table
 
 _MANIFEST_SCHEMA = "file_name string, data_year int"
 _SHOWN_ROWS = 50
@@ -70,6 +77,10 @@ _OPTIONS = {
     "--track-batches": {"action": "store_true", "help": "add a batch_id column to a new table"},
     "--threshold": {"type": int, "default": compaction.FILE_THRESHOLD},
     "--budget": {"type": int, "help": "most partitions to compact in this run"},
+    "--max-file-bytes": {"type": int, "help": "write a larger partition as several files"},
+    "--country": {"help": "the partition's country code; null if left out"},
+    "--year": {"type": int, "help": "the partition's year; null if left out"},
+    "--month": {"type": int, "help": "the partition's month; null if left out"},
     "--save-as": {"metavar": "TABLE", "help": "keep the result as this table of the database"},
     "--args": {"type": json.loads, "default": {}, "help": "parameters as a JSON object"},
 }
@@ -110,7 +121,11 @@ class Job:
 
     @property
     def messages(self) -> DataFrame:
-        return read_messages(self.spark, self.topic, self.args.start, self.args.intake)
+        start = self.args.start
+        if start == "latest" and isinstance(self.topic, FolderTopic):
+            job = getattr(self.args, "name", self.args.command)
+            start = self.topic.end_offsets(self.spark, self.lake.checkpoint(f"{job}-start"))
+        return read_messages(self.spark, self.topic, start, self.args.intake)
 
     def run(self, checkpoint: str) -> Run:
         return Run(self.lake.checkpoint(checkpoint), None if self.args.drain else self.args.trigger)
@@ -158,9 +173,20 @@ def _audit(job: Job) -> Result:
 
 @command("publish", "--files", "--topic")
 def _publish(job: Job) -> Result:
-    """Publish the records of the raw zone that this command has not sent yet."""
-    raw_zone, progress = job.lake.raw_zone, job.lake.checkpoint("sent_records")
-    return publish.resume_publishing(job.spark, raw_zone, job.topic, progress, job.args.files)
+    """Publish the records of the raw zone that have not been sent yet."""
+    lake, names = job.lake, job.args.files
+    return publish.resume_publishing(
+        job.spark, lake.raw_zone, job.topic, lake.sent_records, names, lake.ingest_reports
+    )
+
+
+@command("stream-publish", "--topic", "--trigger", "--drain")
+def _stream_publish(job: Job) -> Result:
+    """Publish each new file of the raw zone as it lands."""
+    lake, run = job.lake, job.run("landed")
+    return from_files.resume_ingest(
+        job.spark, lake.raw_zone, job.topic, lake.sent_records, run, lake.ingest_reports
+    )
 
 
 @command("quarantine", "folder", "--files")
@@ -247,10 +273,18 @@ def _alerts(job: Job) -> Result:
     return consumers.stream_record_alerts(job.messages, stored, job.args.folder, job.run("alerts"))
 
 
-@command("compact", "--threshold", "--budget")
+@command("compact", "--threshold", "--budget", "--max-file-bytes")
 def _compact(job: Job) -> Result:
     """Rewrite each partition that has too many files."""
-    return compaction.compact_partitions(job.table, job.args.threshold, job.args.budget)
+    args = job.args
+    return compaction.compact_partitions(job.table, args.threshold, args.budget, args.max_file_bytes)
+
+
+@command("compact-one", "--country", "--year", "--month", "--threshold")
+def _compact_one(job: Job) -> Result:
+    """Rewrite one partition if it has too many files."""
+    partition = job.args.country, job.args.year, job.args.month
+    return compaction.compact_partition(job.table, *partition, job.args.threshold)
 
 
 @command("maintain", "--threshold")
@@ -304,7 +338,7 @@ def _forecast(job: Job) -> Result:
 @command("sql", "statement", "--args")
 def _sql(job: Job) -> Result:
     """Run a statement on the table."""
-    return catalog.query_table(job.spark, job.args.statement, job.args.args, [job.table.name])
+    return query_table(job.spark, job.args.statement, job.args.args, [job.table.name])
 
 
 @command("query", "query", "snapshot")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from stationlake.plans.publish import resume_publishing
 from stationlake.sources.landing import land_new_files, listed_for_years
 from stationlake.sources.topic import (
     BULK_SEGMENT_MESSAGES,
@@ -13,7 +14,6 @@ from stationlake.sources.topic import (
     bulk_intake,
     read_messages,
 )
-from stationlake.streaming.from_files import resume_ingest
 from stationlake.streaming.runner import Run
 from stationlake.streaming.to_table import stream_to_table
 from stationlake.table.catalog import DEFAULT_DATABASE, Table, create_database, create_table
@@ -44,6 +44,11 @@ class LakeLayout:
     def ingest_reports(self) -> str:
         return f"{self.root}/ingest_reports"
 
+    @property
+    def sent_records(self) -> str:
+        """The one ledger of every job that publishes the raw zone."""
+        return self.checkpoint("sent_records")
+
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
 
@@ -65,7 +70,7 @@ def load_lake(
     """Creates the table, lands the years' files, publishes and streams them, then maintains it.
 
     A failed step stops those after it. Every step remembers what it has done, so running the load
-    again finishes it without doubling a row. Whatever lies in the raw zone is published once.
+    again finishes it without doubling a row. Files of other years are left where they are.
     """
     spark = manifest.sparkSession
     topic = topic or FolderTopic(lake.topic_folder, BULK_SEGMENT_MESSAGES)
@@ -76,8 +81,7 @@ def load_lake(
     for failure in landing.filter("status = 'failed'").take(1):
         raise OSError(f"Could not land {failure.file_name}: {failure.error}")
 
-    publishing = Run(lake.checkpoint("publish"), trigger_seconds=None)
-    resume_ingest(spark, lake.raw_zone, topic, publishing, lake.ingest_reports)
+    resume_publishing(spark, lake.raw_zone, topic, lake.sent_records, listed, lake.ingest_reports)
 
     storing = Run(lake.checkpoint("store"), trigger_seconds=None)
     messages = read_messages(spark, topic, max_per_trigger=bulk_intake(spark))

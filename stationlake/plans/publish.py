@@ -1,21 +1,32 @@
 """Batch jobs that put observations on the topic."""
 
+import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.operators.frames import local_frame
 from stationlake.operators.messages import encode_json, to_fields
 from stationlake.operators.parsing import parse_observations
 from stationlake.operators.validation import CheckedFiles, check_for_load
-from stationlake.sources.files import scan_delimited
-from stationlake.sources.scratch import materialize
+from stationlake.sources.files import FILES_PER_GROUP, list_files, scan_delimited
+from stationlake.sources.scratch import materialize, scratch_path
 from stationlake.sources.storage import Folder, append_options, escape_glob
 from stationlake.sources.topic import Topic, publish_messages
+from stationlake.streaming.sinks import FolderSink
 
+BYTES_PER_GROUP = 32 << 30
 PROGRESS_SCHEMA = "file_name string, record_count bigint"
 
+_REPORT_SCHEMA = (
+    "file_name string, status string, n_lines bigint, n_valid bigint, n_invalid bigint,"
+    " n_header bigint, n_unread bigint"
+)
+# Beside the counts, the progress folder has the names in each group begun, and a mark for each done.
+_BEGUN, _DONE = "_begun", "_done"
+
 
 def publish_files(
     spark: SparkSession, folder: str, topic: Topic, names: Collection[str] | None = None
@@ -34,31 +45,64 @@ def resume_publishing(
     folder: str,
     topic: Topic,
     progress: str,
-    names: Collection[str] | None = None,
+    names: Collection[str] | DataFrame | None = None,
+    reports: str | None = None,
+    group_files: int = FILES_PER_GROUP,
+    group_bytes: int = BYTES_PER_GROUP,
 ) -> DataFrame:
     """`publish_files`, leaving out the records that the folder `progress` counts as sent.
 
-    Progress is saved only after the messages are out, so a stop may repeat records but loses none.
+    `names` may also be rows of `file_name`. Files go out in groups of bounded number and size, and
+    progress is saved after each. A group is noted before it is sent, so after a stop it is taken up
+    again as it was: a folder topic gets it once, and Kafka at most that one group twice. Finished
+    files are not read again. Returns the report of this run's files, and adds it to `reports`.
     """
-    files = check_for_load(scan_delimited(spark, folder, names))
-    remaining = files.records_after(materialize(load_progress(spark, progress)))
-    publish_messages(encode_json(parse_observations(remaining)), topic)
-    report = files.report()
-    save_progress(report.selectExpr("file_name", "n_valid AS record_count"), progress)
-    return report
+    Folder(spark, progress).create()
+    begun, done = (Folder(spark, f"{progress}/{name}") for name in (_BEGUN, _DONE))
+    publish, this_run = topic.batch_publisher(spark), scratch_path(spark, "report")
+    report_sink = FolderSink(spark, reports) if reports else None
+
+    def send(group: list[str], token: str) -> None:
+        files = check_for_load(scan_delimited(spark, folder, group))
+        sent = materialize(load_progress(spark, progress))
+        publish(encode_json(parse_observations(files.records_after(sent))), token)
+        files.report().write.parquet(f"{this_run}/{token}")
+        report = _read_all(spark, f"{this_run}/{token}", _REPORT_SCHEMA)
+        if report_sink:
+            report_sink.write_batch(report, token)
+        save_progress(report.selectExpr("file_name", "n_valid AS record_count"), progress, True)
+        done.create(token)
+
+    wanted = list_files(spark, folder)
+    if names is not None:
+        listed = names if isinstance(names, DataFrame) else _as_names(spark, names)
+        wanted = wanted.join(listed, "file_name", "left_semi")
+    for note in begun.names():
+        if note.endswith(".json") and not done.exists(token := note.removesuffix(".json")):
+            group = json.loads(begun.read_text(note))
+            # A group without any of the wanted files may be another load's, and under way.
+            if not wanted.join(_as_names(spark, group), "file_name").isEmpty():
+                send(group, token)
+
+    finished = _saved_progress(spark, progress).filter("is_finished")
+    waiting = materialize(wanted.join(finished, "file_name", "left_anti"))
+    for group in _groups(waiting, group_files, group_bytes):
+        token = uuid.uuid4().hex
+        begun.write_text(f"{token}.json", json.dumps(group))
+        send(group, token)
+    return _read_all(spark, this_run, _REPORT_SCHEMA)
 
 
 def load_progress(spark: SparkSession, progress: str) -> DataFrame:
     """How many records of each file have been sent."""
-    Folder(spark, progress).create()
-    reader = spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", "true")
-    saved = reader.parquet(escape_glob(progress))
+    saved = _saved_progress(spark, progress)
     return saved.groupBy("file_name").agg(F.max("record_count").alias("record_count"))
 
 
-def save_progress(counts: DataFrame, progress: str) -> None:
+def save_progress(counts: DataFrame, progress: str, is_finished: bool = False) -> None:
     """Adds counts in a subfolder of their own, so that parallel loads overwrite nothing."""
-    counts.select("file_name", "record_count").write.parquet(f"{progress}/{uuid.uuid4().hex}")
+    rows = counts.select("file_name", "record_count", F.lit(is_finished).alias("is_finished"))
+    rows.write.parquet(f"{progress}/{uuid.uuid4().hex}")
 
 
 def quarantine_rejects(files: CheckedFiles, quarantine: str) -> None:
@@ -69,3 +113,30 @@ def quarantine_rejects(files: CheckedFiles, quarantine: str) -> None:
 def republish_table(observations: DataFrame, topic: Topic) -> None:
     """Sends every stored row as a message again, to feed a new consumer or rebuild the table."""
     publish_messages(encode_json(to_fields(observations)), topic)
+
+
+def _saved_progress(spark: SparkSession, progress: str) -> DataFrame:
+    return _read_all(spark, progress, f"{PROGRESS_SCHEMA}, is_finished boolean")
+
+
+def _read_all(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    Folder(spark, folder).create()
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
+    return reader.parquet(escape_glob(folder))
+
+
+def _as_names(spark: SparkSession, names: Collection[str]) -> DataFrame:
+    return local_frame(spark, ((name,) for name in names), "file_name string")
+
+
+def _groups(files: DataFrame, max_files: int, max_bytes: int) -> Iterator[list[str]]:
+    """The names in groups within both limits; a file above `max_bytes` is a group of its own."""
+    group, size = [], 0
+    for name, n_bytes in files.select("file_name", "size_bytes").toLocalIterator():
+        if group and (len(group) == max_files or size + n_bytes > max_bytes):
+            yield group
+            group, size = [], 0
+        group.append(name)
+        size += n_bytes
+    if group:
+        yield group

@@ -165,7 +165,7 @@ def stream_new_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     table, lines = sandbox.empty_table(), sandbox.snapshot.raw_lines()
     comes_first = F.xxhash64("file_name") < 0
     for delivery in (lines.filter(comes_first), lines.filter(~comes_first)):
-        raw_zone = sandbox.restore_files("raw", delivery)
+        raw_zone = sandbox.restore_files(delivery)
         stream_files_to_table(raw_zone, table, sandbox.drain())
     return per_partition(
         scan_whole_table(table),
@@ -180,5 +180,5 @@ def load_lake(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The whole load of 2015 to 2020, from the drop folder to a maintained table."""
     sandbox = Sandbox(spark, snapshot_dir)
     layout = lake.LakeLayout(sandbox.root, sandbox.database.name)
-    manifest, drop_folder = sandbox.snapshot.manifest(), sandbox.restore_files("drop")
+    manifest, drop_folder = sandbox.snapshot.manifest(), sandbox.restore_drop_folder()
     return scan_whole_table(lake.load_lake(manifest, drop_folder, layout, FIRST_YEAR, LAST_YEAR))

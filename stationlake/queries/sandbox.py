@@ -89,10 +89,14 @@ class Sandbox:
         register_partitions(table, listed)
         return table
 
-    def restore_files(self, name: str = "raw", raw_lines: DataFrame | None = None) -> str:
-        """Writes the delivered files, or those of `raw_lines`, into a folder and returns it."""
-        write_files(self.snapshot.raw_lines() if raw_lines is None else raw_lines, self.path(name))
-        return self.path(name)
+    def restore_files(self, raw_lines: DataFrame | None = None) -> str:
+        """Adds the delivered files, or those of `raw_lines`, to the raw zone and returns it."""
+        write_files(self.snapshot.raw_lines() if raw_lines is None else raw_lines, self.path("raw"))
+        return self.path("raw")
+
+    def restore_drop_folder(self) -> str:
+        write_files(self.snapshot.raw_lines(), self.path("drop"), as_delivered=True)
+        return self.path("drop")
 
     def restore_stream(self, batches: int = 2, start: Start = "earliest") -> DataFrame:
         """The topic as a stream, with an intake that takes at least `batches` to drain."""

@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.delimited import BYTE_ORDER_MARK
+from stationlake.functions.file_names import delivered_name
 from stationlake.operators.running import with_running
 from stationlake.session import cores, session_with
 from stationlake.sources.scratch import materialize
 from stationlake.sources.storage import BINARY_FILE_SCHEMA, escape_glob
 
+FILES_PER_GROUP = 5_000
+
 # Opening a file takes about as long as parsing this much text. At Spark's default of 4 MiB, a crowd
 # of small files inflates the split size until all the large ones are read by one task.
 _OPEN_COST_BYTES = 32 << 10
@@ -23,7 +26,7 @@ _OPEN_COST_BYTES = 32 << 10
 _NUMBERS_PER_BYTE = 1 << 10
 _ROW_IN_TASK = (1 << 33) - 1
 # Spark reports a file's name percent-encoded, but with `+` standing for itself.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_FILE_NAME = delivered_name("url_decode(replace(_metadata.file_name, '+', '%2B'))")
 
 
 def scan_delimited(
@@ -57,7 +60,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr(f"{_FILE_NAME} AS file_name", "length AS size_bytes")
 
 
-def watch_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, max_files: int = FILES_PER_GROUP) -> DataFrame:
     """A stream of the `file_name` of each new file in `folder`, for `scan_delimited` to read.
 
     A name can come several times in its batch: Spark repeats all files of a batch for each one
@@ -65,8 +68,7 @@ def watch_files(spark: SparkSession, folder: str, max_files: int | None = None)
     """
     # By default the source would pass over a file a week older than the newest it has seen.
     reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = reader.option("maxFilesPerTrigger", max_files)
     files = reader.schema(BINARY_FILE_SCHEMA).load(escape_glob(folder))
     return files.selectExpr(f"{_FILE_NAME} AS file_name")
 

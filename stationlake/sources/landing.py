@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.file_names import stored_name
 from stationlake.session import cores
 from stationlake.sources import transfer
 from stationlake.sources.scratch import materialize
@@ -31,6 +32,7 @@ def land_new_files(
     A copy grows under a hidden name and is renamed once whole, so a stopped copy never counts as
     landed. On mounted storage a large file is copied in ranges by many tasks; an object store takes
     each file as one stream. Each phase is stored before the next, so a retry changes no outcome.
+    A name that Spark's readers would pass over is stored in an escaped form, which they undo.
     """
     spark = manifest.sparkSession
     drop, raw = Folder(spark, drop_folder), Folder(spark, raw_zone)
@@ -38,7 +40,7 @@ def land_new_files(
     source = transfer.arrow_folder(drop.path, drop.setting)
     target = transfer.arrow_folder(raw.path, raw.setting)
 
-    names = manifest.select("file_name").distinct()
+    names = manifest.selectExpr("file_name", f"{stored_name('file_name')} AS stored").distinct()
     files = _on_executors(
         names.selectExpr("*", "'failed' AS status", "0L AS size", "string(NULL) AS error"),
         partial(transfer.inspect, source, target),
@@ -50,6 +52,7 @@ def land_new_files(
         .withColumn("start", F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {step}))"))
         .selectExpr(
             "file_name",
+            "stored",
             f"concat('.landing-{uuid.uuid4().hex}-', md5(file_name)) AS draft",
             "size",
             "start",
@@ -60,7 +63,7 @@ def land_new_files(
     )
     copied = _on_executors(ranges, partial(transfer.copy_range, source, target))
 
-    drafts = copied.groupBy("file_name", "draft").agg(
+    drafts = copied.groupBy("file_name", "stored", "draft").agg(
         F.sum("n_lines").alias("n_lines"), F.max("error").alias("error")
     )
     landed = _on_executors(

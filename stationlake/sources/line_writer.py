@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.file_names import stored_name
 from stationlake.sources import transfer
 from stationlake.sources.storage import Folder, OwnFolder
 
 _LINES_PER_CHUNK = 1 << 12
-# Spark's readers hide, reject or decompress files with such names.
-_UNREADABLE_NAME = r"\A(?:[._]|\z)|[/:\x00]|\.(?:gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)\z"
+_NO_FILE_NAME = r"\A\.{0,2}\z|[/\x00]"
 
 
-def write_files(raw_lines: DataFrame, folder: str) -> None:
-    """Writes each `file_name` with its lines in `line_no` order, each followed by a line feed."""
+def write_files(raw_lines: DataFrame, folder: str, as_delivered: bool = False) -> None:
+    """Writes each `file_name` with its lines in `line_no` order, each followed by a line feed.
+
+    Files are named as in the raw zone or, if `as_delivered`, as in a drop folder. That can't hold
+    what is no file's name, such as `a/b`; landing then reports it as missing.
+    """
     destination = Folder(raw_lines.sparkSession, folder)
     destination.create()
-    name = F.col("file_name")
-    refusal = F.raise_error(F.concat(F.lit("Spark could not read a file named "), name))
-    lines = raw_lines.withColumn(
-        "file_name", F.when(name.rlike(_UNREADABLE_NAME), refusal).otherwise(name)
-    )
+    if as_delivered:
+        lines = raw_lines.filter(~F.col("file_name").rlike(_NO_FILE_NAME))
+    else:
+        lines = raw_lines.withColumn("file_name", F.expr(stored_name("file_name")))
     write = _write_in_chunks if destination.is_mounted else _write_in_one_go
     write(lines, destination)
 

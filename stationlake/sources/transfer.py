@@ -7,6 +7,7 @@ module imports nothing from the package and is shipped by value, so executors ne
 import fcntl
 import os
 import sys
+import time
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 8 << 20
+# The pauses before each further attempt at a file, in seconds.
+_RETRY_AFTER = (0.1, 0.5, 2.0)
 
 
 def arrow_folder(path: str, setting: Callable[[str], str | None]) -> fs.SubTreeFileSystem:
@@ -42,7 +45,7 @@ def arrow_folder(path: str, setting: Callable[[str], str | None]) -> fs.SubTreeF
 def per_file(step: Callable[[dict], dict]) -> Callable:
     """Applies `step` to each row, which stands for a file or a range of one, updating the row.
 
-    A failure is noted in the row's `error` and doesn't stop the other files.
+    A step that keeps failing is noted in the row's `error` and doesn't stop the other files.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +53,8 @@ def per_file(step: Callable[[dict], dict]) -> Callable:
             rows = batch.to_pylist()
             for row in rows:
                 try:
-                    row.update(step(row))
-                except (OSError, pa.ArrowException) as error:
+                    row.update(_with_retries(step, row))
+                except (OSError, ValueError, pa.ArrowException) as error:
                     row["error"] = f"{type(error).__name__}: {error}"
             yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
@@ -62,14 +65,14 @@ def inspect(source: fs.SubTreeFileSystem, target: fs.SubTreeFileSystem, row: dic
     """Finds out whether a file is missing, already there or new."""
     name = row["file_name"]
     if ".." in name.split("/") or name.startswith("/"):
-        raise OSError("the name leads out of the folder")
+        raise ValueError("the name leads out of the folder")
     found = source.get_file_info(name)
     if found.type == fs.FileType.NotFound:
         return {"status": "missing"}
-    if target.get_file_info(name).type != fs.FileType.NotFound:
+    if target.get_file_info(row["stored"]).type != fs.FileType.NotFound:
         return {"status": "skipped"}
     if not found.is_file:
-        raise OSError("not a file")
+        raise ValueError("not a file")
     return {"status": "new", "size": found.size}
 
 
@@ -78,7 +81,7 @@ def copy_range(source: fs.SubTreeFileSystem, target: fs.SubTreeFileSystem, row:
     n_lines, at, chunk = 0, row["start"], b"\n"
     with (
         source.open_input_file(row["file_name"]) as reader,
-        _open_at(target, row["draft"], at) as writer,
+        _open_at(target, row["draft"], at, row["end"]) as writer,
     ):
         while at < row["end"]:
             chunk = reader.read_at(min(_BUFFER_BYTES, row["end"] - at), at)
@@ -93,7 +96,7 @@ def copy_range(source: fs.SubTreeFileSystem, target: fs.SubTreeFileSystem, row:
 
 def complete(target: fs.SubTreeFileSystem, row: dict) -> dict:
     """Gives a whole draft its final name, or discards this run's draft of a failed copy."""
-    name, draft = row["file_name"], row["draft"]
+    name, draft = row["stored"], row["draft"]
     is_there = target.get_file_info(name).is_file
     if target.get_file_info(draft).is_file:
         if row["error"] or is_there:
@@ -110,23 +113,33 @@ def write_chunks(mounted_folder: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in batch.to_pylist():
-                with _open_mounted(f"{folder}/{chunk['file_name']}", chunk["start"]) as writer:
-                    # Without a lock, an NFS client may write back bytes beside its own.
-                    fcntl.lockf(writer, fcntl.LOCK_EX, len(chunk["data"]), chunk["start"])
+                start, end = chunk["start"], chunk["start"] + len(chunk["data"])
+                with _open_mounted(f"{folder}/{chunk['file_name']}", start, end) as writer:
                     writer.write(chunk["data"])
             yield batch.select(["file_name"])
 
     return run
 
 
-def _open_at(folder: fs.SubTreeFileSystem, name: str, start: int):
+def _with_retries(step: Callable[[dict], dict], row: dict) -> dict:
+    for pause in _RETRY_AFTER:
+        try:
+            return step(row)
+        except OSError:
+            time.sleep(pause)
+    return step(row)
+
+
+def _open_at(folder: fs.SubTreeFileSystem, name: str, start: int, end: int):
     if isinstance(folder.base_fs, fs.LocalFileSystem):
-        return _open_mounted(folder.base_path + name, start)
+        return _open_mounted(folder.base_path + name, start, end)
     return folder.open_output_stream(name, compression=None)
 
 
-def _open_mounted(path: str, start: int):
-    """Opens the file for writing at `start`, keeping what other tasks have written to it."""
+def _open_mounted(path: str, start: int, end: int):
+    """Opens a range of the file for writing, keeping what other tasks have written to it."""
     writer = open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+    # Without a lock, an NFS client may write back bytes beside its own.
+    fcntl.lockf(writer, fcntl.LOCK_EX, end - start, start)
     writer.seek(start)
     return writer

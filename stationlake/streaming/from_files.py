@@ -4,18 +4,19 @@ Progress is kept per file, and a batch always holds whole files, so each is vali
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlake.operators.messages import encode_json
 from stationlake.operators.normalize import stored_form
 from stationlake.operators.parsing import parse_observations
 from stationlake.operators.validation import check_for_load
-from stationlake.sources.files import scan_delimited, watch_files
+from stationlake.plans.publish import resume_publishing
+from stationlake.sources.files import FILES_PER_GROUP, scan_delimited, watch_files
 from stationlake.sources.storage import Folder
 from stationlake.sources.topic import Topic
-from stationlake.streaming.runner import BatchHandler, Run, start
+from stationlake.streaming.runner import Run, start
 from stationlake.streaming.sinks import FolderSink, TableSink
 from stationlake.table.catalog import Table
 
@@ -24,17 +25,20 @@ def resume_ingest(
     spark: SparkSession,
     raw_zone: str,
     topic: Topic,
+    progress: str,
     run: Run,
     reports: str | None = None,
-    max_files: int | None = None,
+    max_files: int = FILES_PER_GROUP,
 ) -> StreamingQuery:
-    """Publishes the records of new files, and appends each file's outcome to `reports`."""
-    publish = topic.batch_publisher(spark)
+    """Publishes the records of new files, and appends each file's outcome to `reports`.
 
-    def send(fields: DataFrame, token: str) -> None:
-        publish(encode_json(fields), token)
+    It shares the ledger `progress` with the batch loads, so it sends nothing that they have sent.
+    """
 
-    return _watch(spark, raw_zone, send, run, reports, max_files)
+    def send(names: set[str], token: str) -> None:
+        resume_publishing(spark, raw_zone, topic, progress, names, reports)
+
+    return _watch(spark, raw_zone, send, run, max_files)
 
 
 def stream_files_to_table(
@@ -42,35 +46,31 @@ def stream_files_to_table(
     table: Table,
     run: Run,
     reports: str | None = None,
-    max_files: int | None = None,
+    max_files: int = FILES_PER_GROUP,
 ) -> StreamingQuery:
     """Appends the records of new files straight to the table, bypassing the topic."""
     # A batch of files has no size limit, so neither has the number of files it may add.
     sink = TableSink(table, max_files=math.inf)
+    report_sink = FolderSink(table.spark, reports) if reports else None
 
-    def store(fields: DataFrame, token: str) -> None:
-        sink.write_batch(stored_form(fields), token)
+    def store(names: set[str], token: str) -> None:
+        files = check_for_load(scan_delimited(table.spark, raw_zone, names))
+        sink.write_batch(stored_form(parse_observations(files.records())), token)
+        if report_sink:
+            report_sink.write_batch(files.report(), token)
 
-    return _watch(table.spark, raw_zone, store, run, reports, max_files)
+    return _watch(table.spark, raw_zone, store, run, max_files)
 
 
 def _watch(
     spark: SparkSession,
     raw_zone: str,
-    handle_fields: BatchHandler,
+    handle_files: Callable[[set[str], str], None],
     run: Run,
-    reports: str | None,
-    max_files: int | None,
+    max_files: int,
 ) -> StreamingQuery:
-    report_sink = FolderSink(spark, reports) if reports else None
-
     def handle(batch: DataFrame, token: str) -> None:
-        # File names only, which the stream's source holds in any case.
-        names = {row.file_name for row in batch.collect()}
-        files = check_for_load(scan_delimited(spark, raw_zone, names))
-        handle_fields(parse_observations(files.records()), token)
-        if report_sink:
-            report_sink.write_batch(files.report(), token)
+        handle_files({row.file_name for row in batch.distinct().collect()}, token)
 
     Folder(spark, raw_zone).create()
     return start(watch_files(spark, raw_zone, max_files), handle, run)

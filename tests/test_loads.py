@@ -10,7 +10,7 @@ from stationlake.plans import batch_loads, lake, publish
 from stationlake.queries.readback import published
 from stationlake.sources.landing import land_new_files
 from stationlake.sources.topic import FolderTopic
-from stationlake.table.catalog import scan_table
+from stationlake.table.catalog import open_table, scan_table
 from tests.builders import HEADER, bag, deliver, files_under, observation, record, store
 
 FILES = {
@@ -66,7 +66,7 @@ def test_resumed_publishing_loses_nothing_and_keeps_progress_per_file(spark, tmp
         raise OSError("the topic is down")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(publish, "publish_messages", fail)
+        patch.setattr(FolderTopic, "write_segments", fail)
         publish.resume_publishing(spark, raw, topic, progress)
     publish.resume_publishing(spark, raw, topic, progress, ["2017.csv"])
     publish.resume_publishing(spark, raw, topic, progress)
@@ -81,6 +81,47 @@ def test_resumed_publishing_loses_nothing_and_keeps_progress_per_file(spark, tmp
     }
 
 
+def test_a_stop_repeats_only_its_group_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    raw, progress = deliver(tmp_path / "raw", FILES), str(tmp_path / "progress")
+    topic, save, saved = FolderTopic(str(tmp_path / "topic")), publish.save_progress, []
+
+    def save_only_once(*arguments):
+        if saved:
+            raise OSError("stopped after the messages were out")
+        saved.append(save(*arguments))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(publish, "save_progress", save_only_once)
+        publish.resume_publishing(spark, raw, topic, progress, group_files=1)
+    assert publish.load_progress(spark, progress).count() == 1
+
+    assert publish.resume_publishing(spark, raw, topic, progress).count() == 2
+    assert publish.resume_publishing(spark, raw, topic, progress).isEmpty()
+    assert bag(published(spark, topic), "ghcn_din") == {("A",): 3, ("B",): 1, ("C",): 1}
+
+
+def test_all_commands_share_one_ledger_and_a_load_keeps_to_its_years(spark, database, tmp_path):
+    odd = {name: [HEADER, record(name)] for name in ("_a.csv", ".a.csv", "a.gz")}
+    drop = deliver(tmp_path / "drop", {**FILES, **odd})
+    listed = [*LISTED, *((name, 2016) for name in odd)]
+    manifest = tmp_path / "manifest.csv"
+    manifest.write_text("file_name,data_year\n" + "".join(f"{n},{year}\n" for n, year in listed))
+
+    def stations_after(*arguments: str):
+        name = f"{database.name}_ledger"
+        cli.main(["--lake", str(tmp_path / "lake"), "--database", name, *arguments], spark)
+        return bag(scan_table(open_table(spark, name)), "station_id")
+
+    stations_after("create")
+    stations_after("land", str(manifest), drop)
+    stations_after("publish", "--files", "2016.csv")
+    of_2016 = {("A",): 2, ("B",): 1, **{(name,): 1 for name in odd}}
+    assert stations_after("load", str(manifest), drop, "2016", "2016") == of_2016
+    stations_after("stream-publish", "--drain")
+    everything = {**of_2016, ("A",): 3, ("C",): 1}
+    assert stations_after("load", str(manifest), drop, "2016", "2017") == everything
+
+
 def test_backfill_takes_the_listed_years_once(spark, table, tmp_path, caplog):
     raw = deliver(tmp_path / "raw", FILES)
     batch_loads.backfill_years(table, raw, manifest_of(spark, LISTED), 2015, 2016)

@@ -3,14 +3,16 @@
 import pickle
 import uuid
 
+import pyarrow as pa
 import pytest
 
 from stationlake.operators.frames import local_frame
 from stationlake.session import session_options
 from stationlake.sources import transfer
 from stationlake.sources.appends import OnceAppender
-from stationlake.sources.files import list_files
+from stationlake.sources.files import list_files, scan_delimited
 from stationlake.sources.line_writer import write_files
+from stationlake.sources.storage import MOUNTS_ARE_SHARED, Folder
 from stationlake.table.catalog import create_database, create_table, scan_table
 from stationlake.table.compaction import compact_partitions
 from tests.builders import bag, file_counts, observation, store
@@ -44,9 +46,33 @@ def test_archived_lines_become_the_very_files(spark, root, tmp_path):
     }
 
 
-def test_a_name_that_spark_would_hide_is_an_error(spark, root):
-    with pytest.raises(Exception, match="could not read a file named _a.csv"):
-        write_files(local_frame(spark, [("_a.csv", 1, "x")], LINES), f"{root}/raw")
+def test_names_that_spark_would_hide_or_unpack_are_read_like_any_other(spark, root):
+    names = ["_a.csv", ".a b+c", "a.gz", "a:b", "a/b", "%_a.csv%", "%", "", "a%b"]
+    write_files(local_frame(spark, [(name, 1, f"<{name}>") for name in names], LINES), f"{root}/raw")
+    found = bag(scan_delimited(spark, f"{root}/raw"), "file_name", "line")
+    assert found == {(name, f"<{name}>"): 1 for name in names}
+    assert bag(scan_delimited(spark, f"{root}/raw", ["a.gz"]), "line") == {("<a.gz>",): 1}
+
+
+def test_a_cluster_must_vouch_for_its_mounted_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert Folder(spark, f"{spark.conf.get('spark.checkpoint.dir')}/rows").is_mounted
+    with pytest.raises(ValueError, match="all executors"):
+        write_files(local_frame(spark, [], LINES), str(tmp_path))
+    with session_options(spark, {MOUNTS_ARE_SHARED: "true"}):
+        assert Folder(spark, str(tmp_path)).is_mounted
+
+
+def test_a_passing_error_is_tried_again():
+    errors = [OSError("busy"), OSError("still busy")]
+
+    def step(row: dict) -> dict:
+        if errors:
+            raise errors.pop()
+        return {"status": "done"}
+
+    batch = pa.record_batch({"status": ["new"], "error": pa.nulls(1, pa.string())})
+    assert next(transfer.per_file(step)([batch])).to_pylist() == [{"status": "done", "error": None}]
 
 
 def test_a_token_is_appended_once(spark, root):
