@@ -62,10 +62,8 @@ def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def main_text(sources: pa.Array, hashes: pa.Array) -> pa.Array:
-        texts = (
-            _page(source).text(frozenset(known.as_py() or ())) for source, known in zip(sources, hashes)
-        )
-        return pa.array(texts, pa.string())
+        known = (frozenset(found.as_py() or ()) for found in hashes)
+        return pa.array(map(Page.text, map(_page, sources), known), pa.string())
 
     return (
         pages.select("page_id", "url", "html", url_host("url").alias("host"))

@@ -106,9 +106,8 @@ def _descend(pairs: DataFrame, cells: DataFrame, max_distance: int) -> DataFrame
         )
         pairs = pairs.join(children, ["band", side])
     differences = "bit_count((node_a.pattern ^ node_b.pattern) & node_a.mask & node_b.mask)"
-    return pairs.filter(f"node_a.cell <= node_b.cell AND {differences} <= {max_distance}").selectExpr(
-        "band", "node_a.cell AS a", "node_b.cell AS b"
-    )
+    near = pairs.filter(f"node_a.cell <= node_b.cell AND {differences} <= {max_distance}")
+    return near.selectExpr("band", "node_a.cell AS a", "node_b.cell AS b")
 
 
 class _Level(NamedTuple):

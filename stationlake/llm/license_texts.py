@@ -9,15 +9,37 @@ NAMES = {
     "Apache": ["Apache License, Version 2.0", "Apache License", "Apache-2.0"],
     "BSD": ["BSD License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-style license"],
     "CC-BY": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Attribution-NonCommercial"],
+    "CC-BY-NC": [
+        "CC BY-NC 4.0",
+        "CC BY-NC",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+        "Attribution-NonCommercial",
+    ],
     "CC-BY-ND": ["CC BY-ND 4.0", "CC BY-ND", "Creative Commons Attribution-NoDerivatives License"],
     "CC-BY-SA": ["CC BY-SA 4.0", "CC BY-SA", "Creative Commons Attribution-ShareAlike License"],
-    "GPL": ["GNU General Public License, version 3", "GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"],
+    "GPL": [
+        "GNU General Public License, version 3",
+        "GNU General Public License",
+        "GNU GPL",
+        "GPL-2.0",
+        "GPL-3.0",
+        "GPLv2",
+        "GPLv3",
+    ],
     "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPLv3"],
     "MIT": ["MIT License", "Expat License"],
     "MPL": ["Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"],
     "public-domain": ["CC0 1.0", "CC0", "Unlicense", "Public Domain Dedication"],
-    UNKNOWN: ["Example Community License", "Sample Public License, version 2", "Eclipse Public License", "Open Font License", "Artistic License 2.0", "end user license agreement", "license in this folder"],
+    UNKNOWN: [
+        "Example Community License",
+        "Sample Public License, version 2",
+        "Eclipse Public License",
+        "Open Font License",
+        "Artistic License 2.0",
+        "end user license agreement",
+        "license in this folder",
+    ],
 }
 
 # Sentences that grant any licence.
@@ -37,7 +59,8 @@ GRANTS = [
 PASSAGES = {
     "Apache": [
         "you may not use this file except in compliance with the License",
-        "Licensed to the Apache Software Foundation under one or more contributor license agreements",
+        "Licensed to the Apache Software Foundation under one or more contributor license"
+        " agreements",
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are"
@@ -89,7 +112,19 @@ LOOKALIKES = [
 ]
 
 # Phrases that show a paragraph to be about licensing, whichever the licence.
-CUES = ["licensed under", "released under", "terms of the license", "license agreement", "public license", "license identifier", "distributed under", "available under"]
+CUES = [
+    "licensed under",
+    "released under",
+    "terms of the license",
+    "license agreement",
+    "public license",
+    "license identifier",
+    "distributed under",
+    "available under",
+]
 
 # Words too common to be evidence on their own.
-STOP_WORDS = "a above all an and any are as be by can for from has he her in into is it may more must no not of on one or she that the this to under was with you".split()
+STOP_WORDS = (
+    "a above all an and any are as be by can for from has he her in into is it may more must no not"
+    " of on one or she that the this to under was with you"
+).split()

@@ -5,7 +5,7 @@ probabilities are calibrated on held-out examples, and a comparison with the fam
 confirm it. The scan is one projection of built-in expressions, without a shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -35,7 +35,9 @@ class LicenseModel:
     temperature: float = 1.0
 
 
-def train_classifier(docs: DataFrame, max_documents: int = 200, max_paragraphs: int = 2000) -> LicenseModel:
+def train_classifier(
+    docs: DataFrame, max_documents: int = 200, max_paragraphs: int = 2000
+) -> LicenseModel:
     """Learns the families from built-in notices, and what is no notice from the corpus.
 
     Each notice is also shown with words left out. Ordinary text is a sample of at most
@@ -62,11 +64,9 @@ def train_classifier(docs: DataFrame, max_documents: int = 200, max_paragraphs:
     fitted = LogisticRegression(
         family="multinomial", regParam=2e-4, standardization=False, maxIter=40, tol=1e-4
     ).fit(vectorizer.transform(examples.filter("NOT is_held_out")))
-    weights, intercepts = fitted.coefficientMatrix.toArray().T.tolist(), fitted.interceptVector.tolist()
-
-    uncalibrated = LicenseModel(classes, features, weights, intercepts)
-    temperature = _best_temperature(examples.filter("is_held_out"), uncalibrated)
-    return LicenseModel(classes, features, weights, intercepts, temperature)
+    weights = fitted.coefficientMatrix.toArray().T.tolist()
+    model = LicenseModel(classes, features, weights, fitted.interceptVector.tolist())
+    return replace(model, temperature=_best_temperature(examples.filter("is_held_out"), model))
 
 
 def scan_licenses(
@@ -76,32 +76,37 @@ def scan_licenses(
     min_similarity: float = 0.75,
     paragraph_break: str = "\n",
 ) -> DataFrame:
-    """For each row of `doc_id` and `text`, its `findings`, their sorted `licenses` and one `license`.
+    """For each row of `doc_id` and `text`, its `findings`, their `licenses` and one `license`.
 
     A finding has the `paragraph`'s number from 0, its `family`, the calibrated `probability` of the
-    class predicted, and the `similarity`: the largest share of a template's bigrams that it holds. A
-    family needs both minimums. A paragraph that misses one, or is predicted as no listed family, is
-    'unknown' if it speaks of licensing at all. `license` is the likeliest confirmed family, else
-    'unknown', else 'none', which a null or empty text gets too. Repeated rows each get their result.
+    class predicted, and the `similarity`: the largest share of a template's bigrams that it holds.
+    A family needs both minimums. A paragraph that misses one, or is predicted as no listed family,
+    is 'unknown' if it speaks of licensing at all. `license` is the likeliest confirmed family, else
+    'unknown', else 'none', which a null or empty text gets too. Repeated rows each get their
+    result.
     """
     evidence = [feature for feature in model.features if " " not in feature]
 
+    def classify(grams: Column) -> Column:
+        return _classify(grams, model, min_probability, min_similarity)
+
     def finding(paragraph: Column, number: Column) -> Column:
         def judge(tokens: Column) -> Column:
             # Every feature has one of these words, so other paragraphs have nothing to weigh.
             has_features = F.exists(tokens, lambda token: token.isin(evidence))
-            verdict = let(_grams(tokens), lambda g: _classify(g, model, min_probability, min_similarity))
+            verdict = let(_grams(tokens), classify)
             return F.when(has_features, verdict.withField("paragraph", number))
 
         return let(_tokens(paragraph), judge)
 
+    def rank(found: Column) -> Column:
+        family = found["family"]
+        return F.struct(family != UNKNOWN, found["probability"], family.alias("family"))
+
     def summary(findings: Column) -> Column:
-        ranked = F.transform(
-            findings,
-            lambda found: F.struct(found["family"] != UNKNOWN, found["probability"], found["family"].alias("family")),
-        )
+        best = F.array_max(F.transform(findings, rank))["family"]
         return F.struct(
-            F.coalesce(F.array_max(ranked)["family"], F.lit(NONE)).alias("license"),
+            F.coalesce(best, F.lit(NONE)).alias("license"),
             F.sort_array(F.array_distinct(findings["family"])).alias("licenses"),
             findings.alias("findings"),
         )
@@ -121,7 +126,8 @@ def _notices() -> list[dict[str, str]]:
     # Wordings come in no such variety, and are repeated to weigh as much as a name.
     worded = [(family, text) for family, passages in texts.PASSAGES.items() for text in passages]
     worded += [(NONE, text) for text in texts.LOOKALIKES]
-    return [{"family": family, "text": text} for family, text in granted + worded * len(texts.GRANTS)]
+    notices = granted + worded * len(texts.GRANTS)
+    return [{"family": family, "text": text} for family, text in notices]
 
 
 def _with_variants(notices: DataFrame) -> DataFrame:
@@ -189,7 +195,10 @@ def _logits(grams: Column, model: LicenseModel) -> Column:
 
 
 def _softmax(logits: Column, temperature: float) -> Column:
-    odds = let(F.array_max(logits), lambda top: F.transform(logits, lambda z: F.exp((z - top) / temperature)))
+    def against(top: Column) -> Column:
+        return F.transform(logits, lambda logit: F.exp((logit - top) / temperature))
+
+    odds = let(F.array_max(logits), against)
     return let(odds, lambda odds: let(total(odds), lambda n: F.transform(odds, lambda x: x / n)))
 
 
@@ -220,7 +229,9 @@ def _similarity(grams: Column, templates: Column) -> Column:
     return F.coalesce(F.array_max(F.transform(templates, share)), F.lit(0.0))
 
 
-def _classify(grams: Column, model: LicenseModel, min_probability: float, min_similarity: float) -> Column:
+def _classify(
+    grams: Column, model: LicenseModel, min_probability: float, min_similarity: float
+) -> Column:
     def similarity(family: Column) -> Column:
         return _similarity(grams, F.filter(_templates(), lambda known: known["family"] == family))
 
@@ -234,7 +245,9 @@ def _classify(grams: Column, model: LicenseModel, min_probability: float, min_si
                 .when(similarity(F.lit(UNKNOWN)) >= min_similarity, UNKNOWN)
                 .otherwise(NONE)
             )
-            return F.struct(named.alias("family"), probability.alias("probability"), alike.alias("similarity"))
+            return F.struct(
+                named.alias("family"), probability.alias("probability"), alike.alias("similarity")
+            )
 
         return F.when(family != NONE, let(similarity(family), verdict))
 
@@ -242,6 +255,6 @@ def _classify(grams: Column, model: LicenseModel, min_probability: float, min_si
     guesses = F.zip_with(
         probabilities,
         F.lit(model.classes),
-        lambda probability, family: F.struct(probability.alias("probability"), family.alias("family")),
+        lambda p, family: F.struct(p.alias("probability"), family.alias("family")),
     )
     return let(F.array_max(guesses), confirm)

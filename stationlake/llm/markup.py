@@ -21,10 +21,10 @@ _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 # Words of a class, id or role that mark what surrounds an article.
 _COMMENT_HINTS = {"comment", "comments", "disqus", "related", "replies", "reply", "teaser"}
 _FURNITURE_HINTS = _COMMENT_HINTS | set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
-    " complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal"
-    " nav navbar navigation newsletter notice pager pagination popup promo search share sharing"
-    " sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
+    " breadcrumbs complementary consent contentinfo cookie cookies dialog footer gdpr header"
+    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
+    " search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 # Start tags that end an open element without its end tag, and the elements that shield it.
 _IMPLIED_ENDS = {

@@ -14,8 +14,8 @@ from stationlake.operators.frames import local_frame
 from stationlake.operators.running import with_running
 from stationlake.sources.scratch import materialize
 
-# Sizes are rounded up to this many leading bits, so the histogram has at most 213,000 entries. Up to
-# 8 KiB they are exact, and beyond that less than 0.025% of a shard is left unused.
+# Sizes are rounded up to this many leading bits, so the histogram has at most 213,000 entries. Up
+# to 8 KiB they are exact, and beyond that less than 0.025% of a shard is left unused.
 _SIZE_BITS = 13
 _BLOCK_BITS = 12
 

@@ -84,7 +84,8 @@ def _classes(prints: DataFrame, max_distance: int, max_cell_points: int) -> Data
     links = spanning_links(points.select("fingerprint"), max_distance, max_cell_points)
     members = materialize(with_components(points.withColumnRenamed("fingerprint", "node"), links))
     keepers = materialize(members.groupBy("component").agg(F.min("first").alias("keeper")))
-    return materialize(members.join(keepers, "component").selectExpr("node AS fingerprint", "keeper"))
+    classes = members.join(keepers, "component").selectExpr("node AS fingerprint", "keeper")
+    return materialize(classes)
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

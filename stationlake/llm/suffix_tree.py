@@ -10,7 +10,8 @@ two parts:
 
 A context is retained if its next-symbol distribution diverges enough from that of its suffix. Each
 token is predicted by the longest retained context before it, whose counts are smoothed towards the
-next shorter one. In every context the probabilities of the known tokens and of one unknown sum to 1.
+next shorter one. In every context the probabilities of the known tokens and of one unknown sum to
+1.
 """
 
 import math
@@ -72,8 +73,8 @@ def train(
     """Learns from every row of `text`; a null text is an end alone, and repeats count each time.
 
     Contexts have up to `max_depth` symbols. One is retained if its count times its Kullback-Leibler
-    divergence from its suffix exceeds `divergence_factor` times the log of the number of tokens, for
-    each next symbol that it lists. `prior_weight` is how many observations the suffix is worth.
+    divergence from its suffix exceeds `divergence_factor` times the log of the number of tokens,
+    for each next symbol that it lists. `prior_weight` is how many observations the suffix is worth.
     """
     texts = docs.select(utf8("text").alias("text"))
     lexicon = materialize(
@@ -238,7 +239,7 @@ class _Symbols:
         self.is_token[self.bounds[:-1]] = False
 
     def extensions(self, shorter: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where two frequent sequences overlap in all but a symbol, and the keys of their unions."""
+        """Where two frequent sequences overlap in all but a symbol, and their unions' keys."""
         at = np.flatnonzero((shorter[:-1] >= 0) & (shorter[1:] >= 0) & self.is_token[1:]) + 1
         return at, shorter[at - 1] * n_symbols + self.values[at]
 
@@ -255,7 +256,9 @@ class _Symbols:
         return np.add.reduceat(values * self.is_token, self.bounds[:-1])
 
 
-def _count_sequences(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_sequences(
+    tree: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     frequent_words, levels = tree.value
     for batch in arrays.sliced(batches):
         symbols = _Symbols(batch["text"], frequent_words)
@@ -279,6 +282,7 @@ def _score_symbols(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         is_counted = symbols.values != _RARE
         probability[~is_counted] /= root["probabilities"][_RARE]
         counts = root["counts"][symbols.values]
+        rare_words = symbols.words.values.filter(symbols.is_rare)
         rare_bounds = np.append(0, np.cumsum(symbols.is_rare))[symbols.words.bounds]
         yield pa.record_batch(
             {
@@ -287,6 +291,6 @@ def _score_symbols(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
                 "n_known": symbols.per_text((is_counted & (counts > 0)).astype(np.int64)),
                 "base": symbols.per_text(is_counted * np.log10(counts + _BASE_PSEUDO_COUNT)),
                 "in_context": symbols.per_text(np.log10(probability)),
-                "rare_words": arrays.lists(symbols.words.values.filter(symbols.is_rare), rare_bounds),
+                "rare_words": arrays.lists(rare_words, rare_bounds),
             }
         )

@@ -1,9 +1,9 @@
 """Allow and block lists for URLs, applied by a sort-merge range join.
 
-Written with its host's labels reversed, the rule `example.net/en/` is the key `net.example/en/`, and
-fits the interval of keys that start with it. Such intervals nest or lie apart, so one sweep over
-sorted rules and addresses, with a stack of the rules that are open, finds the innermost for each.
-Neither side is broadcast, and a list may have any length.
+Written with its host's labels reversed, the rule `example.net/en/` is the key `net.example/en/`,
+and fits the interval of keys that start with it. Such intervals nest or lie apart, so one sweep
+over sorted rules and addresses, with a stack of the rules that are open, finds the innermost for
+each. Neither side is broadcast, and a list may have any length.
 """
 
 from bisect import bisect_right
@@ -31,7 +31,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     `rule` is null and the verdict is `default`, as for a null URL or one without `://`, whose host
     and path are empty. Repeated rows each get their result.
     """
-    addresses = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
+    host, path = url_host("url").alias("host"), url_path("url").alias("path")
+    addresses = pages.select("page_id", host, path)
     rules = materialize(
         rules.filter("host <> '' AND verdict IS NOT NULL")
         .groupBy(ascii_lower(F.col("host")).alias("host"), or_empty("path").alias("path"))
@@ -75,7 +76,8 @@ def _range_join(probes: DataFrame, rules: DataFrame) -> DataFrame:
     # The host is appended because all sites of a domain share keys such as `com//`.
     route = F.concat("key", F.col("host").cast("binary"))
     sample = bounded_sample(probes, _SAMPLES_PER_RANGE * n_ranges, route)
-    drawn = sorted(bytes(row[0]) for row in sample.select(route.substr(1, _BOUNDARY_BYTES)).collect())
+    starts = sample.select(route.substr(1, _BOUNDARY_BYTES))
+    drawn = sorted(bytes(row[0]) for row in starts.collect())
     boundaries = [drawn[len(drawn) * cut // n_ranges] for cut in range(1, n_ranges) if drawn]
 
     @F.arrow_udf("int")

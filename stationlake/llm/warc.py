@@ -39,7 +39,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     marked as truncated. What is absent or unreadable is null; a null record gives a row of nulls.
     """
     block_start = F.octet_length("warc_head") + len(_BLANK_LINE) + 1
-    http_head = F.substring_index(F.col("block").cast("string"), _BLANK_LINE, 1)
+    message = F.col("block").cast("string")
+    http_head = F.when(message.startswith("HTTP/"), F.substring_index(message, _BLANK_LINE, 1))
     payload_start = F.octet_length("http_head") + len(_BLANK_LINE) + 1
     status = F.regexp_extract("http_head", r"\AHTTP/\S+ +([0-9]{3})", 1).try_cast("int")
     return (
@@ -47,7 +48,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         .withColumn("warc_head", F.substring_index(F.col("record").cast("string"), _BLANK_LINE, 1))
         .withColumn("length", _field("Content-Length").try_cast("int"))
         .withColumn("block", F.substr("record", block_start, "length"))
-        .withColumn("http_head", F.when(F.col("block").cast("string").startswith("HTTP/"), http_head))
+        .withColumn("http_head", http_head)
         .select(
             _field("WARC-Record-ID").alias("record_id"),
             F.lower(_field("WARC-Type")).alias("type"),
@@ -103,7 +104,9 @@ def _headers(head: Column) -> Column:
     )
 
 
-def _read_files(store: fs.FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    store: fs.FileSystem, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for name in (name for batch in batches for name in batch["name"].to_pylist()):
         records, size = [], 0
         with store.open_input_stream(name) as stream:

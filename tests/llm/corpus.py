@@ -20,7 +20,8 @@ def prose(seed: int, n_words: int = 120) -> str:
         return "".join(draw.choices(SYLLABLES, k=draw.randint(2, 4)))
 
     words = [word() for _ in range(n_words)]
-    return " ".join(" ".join(words[at : at + 12]).capitalize() + "." for at in range(0, n_words, 12))
+    sentences = (" ".join(words[at : at + 12]) for at in range(0, n_words, 12))
+    return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
 ODD_TEXTS = [
@@ -46,15 +47,20 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def documents(spark: SparkSession, rows: list[tuple], lang: str | None = "en") -> DataFrame:
     """Rows of `doc_id` and `text`, with more columns named as the operators name their own."""
-    clashing = "row key overlap fingerprint text_hash digest size draw n words kept data word".split()
+    names = "row key overlap fingerprint text_hash digest size draw n words kept data word a.b"
+    clashing = (f"'{name}' AS `{name}`" for name in names.split())
     frame = local_frame(spark, rows, "doc_id bigint, text string").repartition(3)
     language = f"'{lang}'" if lang else "string(NULL)"
-    return frame.selectExpr("*", f"{language} AS lang", *(f"'{c}' AS `{c}`" for c in [*clashing, "a.b"]))
+    return frame.selectExpr("*", f"{language} AS lang", *clashing)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, frame.select(*columns or frame.columns).collect()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def in_order(rows) -> list[tuple]:
     return sorted(rows, key=repr)

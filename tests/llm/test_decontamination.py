@@ -7,7 +7,8 @@ from stationlake.operators.frames import local_frame
 from tests.llm.corpus import documents, in_order, odd_rows, prose, rows_of
 
 LONG = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mü"
-ITEMS = [(9, LONG), (10, LONG), (2, "Two, words!"), (3, None), (4, "..."), (None, "line"), (2, "a a a")]
+ITEMS = [(9, LONG), (10, LONG), (2, "Two, words!"), (2, "a a a")]
+ITEMS += [(3, None), (4, "..."), (None, "line")]
 ROWS = [
     (20, f"Intro: {LONG.upper().replace(' ', ', ')}. Outro"),
     (21, "alpha beta gamma delta epsilon zeta eta theta iota"),

@@ -50,7 +50,8 @@ def row(page_id, url, text) -> tuple:
 
 def test_what_recurs_on_a_host_goes_there_and_only_there(spark):
     def page(n: int) -> str:
-        return f"<div data-n={n}><p>Welcome,\n{' ' * n}reader!</p></div><p>{prose(n)}</p><div>Bye</div>"
+        greeting = f"<div data-n={n}><p>Welcome,\n{' ' * n}reader!</p></div>"
+        return f"{greeting}<p>{prose(n)}</p><div>Bye</div>"
 
     site = [(n, f"https://A.example/{n}", page(n)) for n in range(5)]
     other = (9, "https://b.example/", page(9))
@@ -75,6 +76,6 @@ def test_copies_shared_passages_and_common_headings_stay(spark):
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None, "<p>\U0001f600</p>"), (2, "x", None), (None, "http://a/", ""), (3, "", long)]
-    expected = [row(1, None, "\U0001f600"), row(2, "x", ""), row(None, "http://a/", ""), row(3, "", long)]
+    expected = [row(*page[:2], text) for page, text in zip(rows, ["\U0001f600", "", "", long])]
     assert extracted(spark, rows * 2) == in_order(expected * 2)
     assert extracted(spark, []) == []

@@ -3,7 +3,7 @@ import re
 import pytest
 
 from stationlake.llm import licenses
-from tests.llm.corpus import documents, in_order, odd_rows, prose, rows_of
+from tests.llm.corpus import documents, in_order, odd_rows, plan_of, prose, rows_of
 
 # Wordings that are made up for the test, and that the classifier was not trained on.
 UNSEEN = {
@@ -26,21 +26,23 @@ UNSEEN = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return licenses.train_classifier(documents(spark, odd_rows() + [(n, prose(n)) for n in range(80)]))
+    rows = odd_rows() + [(n, prose(n)) for n in range(80)]
+    return licenses.train_classifier(documents(spark, rows))
 
 
 def test_unseen_wordings_get_their_family(spark, model):
     rows = [(n, f"{prose(n, 30)}\n{text}\n{prose(n + 50, 30)}") for n, text in enumerate(UNSEEN)]
     scanned = licenses.scan_licenses(documents(spark, rows), model)
     assert [row.license for row in scanned.orderBy("doc_id").collect()] == list(UNSEEN.values())
-    assert not re.search("Python|ArrowEval|MapIn", scanned._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|ArrowEval|MapIn", plan_of(scanned))
 
 
 def test_every_paragraph_of_a_long_text_is_read(spark, model):
     text = f"All rights reserved.\n{prose(1, 30_000)} Released under the MIT License.\n\nGPLv3"
     row = licenses.scan_licenses(documents(spark, [(1, text)]), model).first()
     assert row.licenses == ["GPL", "MIT", "proprietary"]
-    assert [(f.paragraph, f.family) for f in row.findings] == [(0, "proprietary"), (1, "MIT"), (3, "GPL")]
+    places = [(found.paragraph, found.family) for found in row.findings]
+    assert places == [(0, "proprietary"), (1, "MIT"), (3, "GPL")]
     assert all(0.5 < found.probability <= 1 and found.similarity == 1 for found in row.findings)
 
 
@@ -51,7 +53,8 @@ def test_an_unsure_prediction_is_unknown(spark, model):
 
 def test_odd_rows_have_no_licence(spark, model):
     expected = [(doc_id, "none", [], []) for doc_id, _ in odd_rows()]
-    assert rows_of(licenses.scan_licenses(documents(spark, odd_rows()), model)) == in_order(expected)
+    scanned = licenses.scan_licenses(documents(spark, odd_rows()), model)
+    assert rows_of(scanned) == in_order(expected)
 
 
 def test_an_empty_corpus_still_gives_a_model(spark):

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stationlake.llm import quality
 from stationlake.llm.queries import quality_verdicts, read_table
-from tests.llm.corpus import documents, in_order, odd_rows, prose, rows_of
+from tests.llm.corpus import documents, in_order, odd_rows, plan_of, prose, rows_of
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -24,10 +24,12 @@ def plain_counts(doc_id, text) -> tuple:
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = len({at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(5)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({at + k for at in starts for k in range(5)})
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
+    duplicates = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, duplicates, repeats, failed
 
 
 def test_the_counts_are_those_of_plain_counting(spark, references):
@@ -88,7 +90,8 @@ def test_without_references_only_the_base_rules_apply(spark):
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     verdicts = quality_verdicts(spark, folder)
-    assert not re.search("Python|Arrow|Exchange", verdicts._jdf.queryExecution().executedPlan().toString())
-    labelled = verdicts.filter("NOT base_failed").join(read_table(spark, folder, "labels"), "doc_id")
+    assert not re.search("Python|Arrow|Exchange", plan_of(verdicts))
+    labels = read_table(spark, folder, "labels")
+    labelled = verdicts.filter("NOT base_failed").join(labels, "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.15

@@ -106,7 +106,8 @@ def test_files_are_cut_by_length_whatever_their_records_hold(spark, tmp_path):
     folder = tmp_path / "the crawl" / "day 1"
     folder.mkdir(parents=True)
     (folder / "a.warc").write_bytes(b"\r\n\r\n".join([*records, inner[:-1]]))
-    (folder / "b.warc.gz").write_bytes(b"".join(gzip.compress(raw + b"\r\n\r\n") for raw in records))
+    members = [gzip.compress(raw + b"\r\n\r\n") for raw in records]
+    (folder / "b.warc.gz").write_bytes(b"".join(members))
     (folder / "notes.txt").write_bytes(inner)
     expected = [(raw,) for raw in [*records, *records, inner[:-1]]]
     assert rows_of(read_warc(spark, str(folder.parent))) == in_order(expected)

@@ -14,7 +14,8 @@ def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, 1))] if words else []
     hashes = [xxhash.xxh64(" ".join(shingle).encode(), 42).intdigest() for shingle in shingles]
-    return signed(sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64)))
+    votes = [sum(h >> bit & 1 for h in hashes) for bit in range(64)]
+    return signed(sum((2 * n > len(hashes)) << bit for bit, n in enumerate(votes)))
 
 
 def signed(bits: int) -> int:
@@ -44,15 +45,16 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     points = {bits for _, bits in prints}
     members = classes(points, near_pairs(points))
+    named = [(doc_id, bits) for doc_id, bits in prints if doc_id is not None]
     expected = [
-        (doc_id, bits, min((i for i, b in prints if b in members[bits] and i is not None), default=None))
+        (doc_id, bits, min((i for i, b in named if b in members[bits]), default=None))
         for doc_id, bits in prints
     ]
     assert rows_of(simhash.near_duplicate_classes(documents(spark, rows))) == in_order(expected)
     assert sum(component == 199 for _, _, component in expected) > 5
 
 
-@pytest.mark.parametrize(("distance", "max_cell_points"), [(3, 10_000), (3, 25), (0, 25), (5, 10_000)])
+@pytest.mark.parametrize("distance, max_cell_points", [(3, 9999), (3, 25), (0, 25), (5, 9999)])
 def test_the_index_loses_no_link_however_crowded_its_cells(spark, distance, max_cell_points):
     draw, points = random.Random(1), {0, -1, 2**63 - 1, -(2**63)}
     for spread in (range(64), range(12), range(52, 64)):

@@ -53,7 +53,8 @@ class PlainTree:
         shorter = {symbol: self.probability(symbol, context[1:]) for symbol in listed}
         outcomes = [(n, shorter[symbol]) for symbol, n in listed.items()]
         rest, shorter_rest = seen - sum(listed.values()), 1 - sum(shorter.values())
-        divergence = sum(n * math.log(n / seen / p) for n, p in [*outcomes, (rest, shorter_rest)] if n)
+        outcomes.append((rest, shorter_rest))
+        divergence = sum(n * math.log(n / seen / p) for n, p in outcomes if n)
         if divergence > len(listed) * math.log(self.n):
             own = {symbol: (n + 4 * shorter[symbol]) / (seen + 4) for symbol, n in listed.items()}
             self.tables[context] = own, (1 - sum(own.values())) / shorter_rest

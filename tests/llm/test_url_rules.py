@@ -21,8 +21,10 @@ RULES = [
     (None, "/", "block"),
     ("com", "/", None),
 ]
-HOSTS = "net example.net a.example.net x.A.EXAMPLE.net examples.net example.net:80 b.org ab.org com É.net .net net.".split()
-PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/é/x?q=/", "/en/éa#x", "/fr/1", "?/en/", "/en/a/very/long/path/"]
+HOSTS = "net example.net a.example.net x.A.EXAMPLE.net examples.net".split()
+HOSTS += "example.net:80 b.org ab.org com É.net .net net.".split()
+PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/é/x?q=/", "/en/éa#x", "/fr/1", "?/en/"]
+PATHS += ["/en/a/very/long/path/"]
 
 
 def plain_verdict(page_id, url) -> tuple:
@@ -40,7 +42,8 @@ def plain_verdict(page_id, url) -> tuple:
 def judged(spark, rows, rules=RULES) -> list[tuple]:
     pages = local_frame(spark, rows, "page_id bigint, url string")
     pages = pages.selectExpr("*", "1 AS host", "2 AS rule", "3 AS verdict")
-    return rows_of(judge_urls(pages, local_frame(spark, rules, "host string, path string, verdict string")))
+    listed = local_frame(spark, rules, "host string, path string, verdict string")
+    return rows_of(judge_urls(pages, listed))
 
 
 @pytest.mark.parametrize("n_ranges", [1, 23])
