@@ -1,8 +1,8 @@
-"""From raw documents to token ids: quality rules, near-duplicate removal, decontamination, encoding.
+"""From raw documents to token ids: quality rules, deduplication, decontamination, encoding.
 
 Each stage takes all that the one before it kept, and all but the last return the rows that stay
-with the columns they came in. The operators' docstrings say what becomes of odd rows: null and empty
-texts go in the first stage, repeated rows in the second, and no rows give no rows.
+with the columns they came in. The operators' docstrings say what becomes of odd rows: null and
+empty texts go in the first stage, repeated rows in the second, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
