@@ -73,6 +73,7 @@ _OPTIONS = {
     "--trigger": {"type": float, "default": TRIGGER_SECONDS, "help": "seconds between batches"},
     "--drain": {"action": "store_true", "help": "stop once everything there is has been taken"},
     "--keep-nulls": {"action": "store_true", "help": "store missing numbers and names as null"},
+    "--against-table": {"action": "store_true", "help": "drop what other jobs stored, too"},
     "--compact-every": {"type": int, "metavar": "BATCHES"},
     "--track-batches": {"action": "store_true", "help": "add a batch_id column to a new table"},
     "--threshold": {"type": int, "default": compaction.FILE_THRESHOLD},
@@ -240,10 +241,12 @@ def _stream_usable(job: Job) -> Result:
     return to_table.stream_with_dead_letters(job.messages, job.table, job.args.folder, run)
 
 
-@command("stream-distinct", *_STREAM_OPTIONS)
+@command("stream-distinct", *_STREAM_OPTIONS, "--against-table")
 def _stream_distinct(job: Job) -> Result:
-    """Append the messages that the table doesn't hold yet."""
-    return to_table.stream_distinct(job.messages, job.table, job.run("distinct"))
+    """Append the first copy of each message."""
+    if job.args.against_table:
+        return to_table.stream_unstored(job.messages, job.table, job.run("unstored"))
+    return to_table.stream_distinct(job.messages, job.table, job.run("first_copies"))
 
 
 @command("stream-upserts", *_STREAM_OPTIONS)
@@ -276,8 +279,8 @@ def _alerts(job: Job) -> Result:
 @command("compact", "--threshold", "--budget", "--max-file-bytes")
 def _compact(job: Job) -> Result:
     """Rewrite each partition that has too many files."""
-    args = job.args
-    return compaction.compact_partitions(job.table, args.threshold, args.budget, args.max_file_bytes)
+    limits = job.args.threshold, job.args.budget, job.args.max_file_bytes
+    return compaction.compact_partitions(job.table, *limits)
 
 
 @command("compact-one", "--country", "--year", "--month", "--threshold")

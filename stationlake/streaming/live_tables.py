@@ -1,9 +1,11 @@
 """Tables that a stream keeps up to date: after each batch, the changed rows are upserted.
 
-No message is dropped for being late, so there are no watermarks. Each table is partitioned by a
-`bucket` that follows from its key, and a batch rewrites only the buckets it changes.
+No message is dropped for being late, so there are no watermarks. An upsert only appends the new
+version of a row, so its cost follows the batch; `read_live_table` takes the latest of each key. Now
+and then the versions are folded into one, in each `bucket` of keys that has gathered many files.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.analytics.overview import weather_totals
 from stationlake.functions.measures import has_station_day
+from stationlake.operators.frames import first_of_each
 from stationlake.operators.messages import decode_messages
 from stationlake.operators.normalize import stored_form, with_station_day
 from stationlake.schema import (
+    BATCH_COLUMN,
     FIELD_COLUMNS,
     MEASURE_FIELDS,
     MEASURES,
@@ -22,21 +26,36 @@ from stationlake.schema import (
     SEND_ORDER,
     UNKNOWN_COUNTRY,
 )
-from stationlake.sources.scratch import materialize
 from stationlake.streaming.runner import Run, start
-from stationlake.table.catalog import Database, create_table, open_table, scan_table
-from stationlake.table.rewrite import upsert
+from stationlake.streaming.sinks import TableSink
+from stationlake.table.catalog import Database, Table, create_table, open_table, scan_table
+from stationlake.table.compaction import FILE_THRESHOLD, compaction_candidates
+from stationlake.table.partitions import partition_file_counts
+from stationlake.table.rewrite import Rewrite
 
 STATION_BUCKETS = 8
 INTAKE_WINDOW = "10 seconds"
+FOLD_EVERY = 30
 
 # Bookkeeping columns: the partition of a row, and the batch that last changed it.
 BUCKET, LAST_BATCH = "bucket", "last_batch"
+# In a table with several versions of a row: its key, as JSON.
+_ROW_KEY = "row_key"
 
 
 def read_live_table(database: Database, name: str) -> DataFrame:
     """The current rows of a table that a stream keeps."""
-    return scan_table(open_table(database.spark, database.name, name)).drop(BUCKET, LAST_BATCH)
+    rows = scan_table(open_table(database.spark, database.name, name))
+    current = _latest_versions(rows) if _ROW_KEY in rows.columns else rows
+    return current.drop(BUCKET, LAST_BATCH, _ROW_KEY, BATCH_COLUMN)
+
+
+def fold_versions(table: Table, threshold: int = FILE_THRESHOLD) -> None:
+    """Keeps only the latest version of each row in the buckets of more than `threshold` files."""
+    rewrite = Rewrite(table)
+    due = compaction_candidates(partition_file_counts(table), threshold).select(BUCKET).collect()
+    buckets = [tuple(row) for row in due]
+    rewrite.replace(_latest_versions(rewrite.rows_of(buckets)), buckets)
 
 
 def stream_monthly_summary(
@@ -116,11 +135,20 @@ def _keep_current(
     name: str,
     run: Run,
 ) -> StreamingQuery:
-    """Stores a streaming aggregate. Its updates are totals, so a replay writes the same again."""
-    rows = aggregate.withColumn(BUCKET, bucket)
-    table = create_table(database, name, rows.schema, [BUCKET])
+    """Stores a streaming aggregate. Its updates are totals, so the latest says all."""
+    key = F.to_json(F.struct(*keys), {"timeZone": "UTC"})
+    rows = aggregate.withColumns({_ROW_KEY: key, BUCKET: bucket})
+    schema = rows.withColumn(BATCH_COLUMN, F.lit(0).cast("bigint")).schema
+    table = create_table(database, name, schema, [BUCKET])
+    sink, n_batches = TableSink(table), itertools.count()
 
     def store(batch: DataFrame, token: str) -> None:
-        upsert(table, materialize(batch, table.spark), keys)
+        sink.write_batch(batch, token)
+        if next(n_batches) % FOLD_EVERY == 0:
+            fold_versions(table)
 
     return start(rows, store, run, "update")
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    return first_of_each(rows, [_ROW_KEY], [F.desc(BATCH_COLUMN)], 1)

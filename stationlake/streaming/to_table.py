@@ -16,6 +16,7 @@ from stationlake.operators.messages import decode_messages
 from stationlake.operators.normalize import stored_form
 from stationlake.schema import (
     MESSAGE_ID,
+    NUMBER_COLUMNS,
     PARTITION_KEYS,
     SEND_ORDER,
     STATION_DAY,
@@ -66,7 +67,19 @@ def stream_with_dead_letters(
 
 
 def stream_distinct(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
-    """Stores only the rows that the table doesn't hold yet.
+    """Stores the first copy of each row that the stream brings, however late the others come.
+
+    The stream's state keeps a digest of every row stored, so a batch reads nothing of the table.
+    """
+    # Adding zero turns -0 into 0, which it equals.
+    values = (F.col(c) + 0.0 if c in NUMBER_COLUMNS else F.col(c) for c in TABLE_COLUMNS)
+    digest = F.unhex(F.md5(F.to_json(F.struct(*values))))
+    rows = stored_form(decode_messages(messages)).withColumn("digest", digest)
+    return start(rows.dropDuplicates(["digest"]), TableSink(table).write_batch, run)
+
+
+def stream_unstored(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
+    """`stream_distinct` that also drops rows stored by other jobs, at the cost of looking for them.
 
     The table is the memory: a repeat lies in the same partition as its original, so it is found
     however late it comes, with no state that grows. A replayed batch is a repeat like any other.

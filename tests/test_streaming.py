@@ -13,7 +13,7 @@ from stationlake.sources.topic import read_messages
 from stationlake.streaming import consumers, live_tables, revisions, sessions, sinks, to_table
 from stationlake.streaming.from_files import stream_files_to_table
 from stationlake.streaming.runner import Run
-from stationlake.table.catalog import create_table, scan_table
+from stationlake.table.catalog import create_table, open_table, scan_table
 from tests.builders import (
     BAD_LINE,
     HEADER,
@@ -142,12 +142,13 @@ def test_every_message_is_either_stored_or_diverted(spark, feed, table, tmp_path
     ]
 
 
-def test_repeats_are_recognized_after_a_restart(feed, table):
+@pytest.mark.parametrize("job", [to_table.stream_distinct, to_table.stream_unstored])
+def test_repeats_are_recognized_after_a_restart(feed, table, job):
     feed_with_replays(
         feed,
-        lambda messages: to_table.stream_distinct(messages, table, feed.run),
+        lambda messages: job(messages, table, feed.run),
         [payload(tmax=0), payload(tmax=0), payload(tmax="NaN"), b"broken"],
-        [payload(extra=1), payload(tmax="NaN"), payload(tmax=2), None],
+        [payload(extra=1), payload(tmax=-0.0), payload(tmax="NaN"), payload(tmax=2), None],
     )
     expected = {("S1", 0): 1, ("S1", "NaN"): 1, ("S1", 2): 1, (None, 0): 1}
     assert bag(scan_table(table), "station_id", "temperature_max") == expected
@@ -187,6 +188,20 @@ def test_a_start_at_the_latest_offsets_holds_across_restarts(spark, feed, table,
     assert bag(scan_table(table), "station_id") == {("WHILE DOWN",): 1, ("LATER",): 1}
 
 
+def test_a_live_table_appends_versions_and_folds_them_later(spark, feed, database):
+    for tmax in (1, 2):
+        feed.send((tmax, payload("A", tmax=tmax)), payload(f"S{tmax}", tmax=9))
+    live_tables.stream_latest_per_station(feed.stream(), database, "live", feed.run, buckets=1)
+    table = open_table(spark, database.name, "live")
+    for n_files, n_versions in ((2, 4), (1, 3)):
+        assert len(files_under(table.location)) == n_files
+        assert scan_table(table).count() == n_versions
+        rows = live_tables.read_live_table(database, "live")
+        current = bag(rows, "station_id", "temperature_max")
+        assert current == {("A", 2): 1, ("S1", 9): 1, ("S2", 9): 1}
+        live_tables.fold_versions(table, threshold=1)
+
+
 def test_live_summary(feed, database):
     summary = live(
         feed,
@@ -335,7 +350,7 @@ def test_brackets_in_a_file_name_double_no_file(feed, table, tmp_path):
     assert bag(scan_table(table), "station_id") == {(name,): 1 for name in files}
 
 
-@pytest.mark.parametrize("job", [to_table.stream_distinct, to_table.stream_upserts])
+@pytest.mark.parametrize("job", [to_table.stream_unstored, to_table.stream_upserts])
 def test_dates_at_the_ends_of_the_calendar_are_looked_up(feed, table, job):
     sent = [payload(date="0001-01-01"), payload(date="9999-12-31")]
     feed_with_replays(feed, lambda messages: job(messages, table, feed.run), sent, sent)
