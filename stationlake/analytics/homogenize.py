@@ -50,7 +50,9 @@ def homogenize_station_series(
         steps = _clearest_around(splits.filter(is_step), neighbours)
         series = materialize(_corrected(series, steps))
     counts = neighbours.groupBy("station_id").agg(F.count("*").alias("n_neighbours"))
-    verdicts = splits.select("station_id", F.lit(True).alias("examined"), (~is_step).alias("converged"))
+    verdicts = splits.select(
+        "station_id", F.lit(True).alias("examined"), (~is_step).alias("converged")
+    )
     return (
         series.withColumn("homogenized_high", F.col("mean_high") + F.col("adjustment"))
         .join(counts, "station_id", "left")

@@ -211,7 +211,7 @@ def climate_zones(
             break
     (unused, variance_left), _, best = min(fits)
     if unused or variance_left > 0.35:
-        log.warning("Poor climate zones: %d unused, %.0f%% of the variance left", unused, 100 * variance_left)
+        log.warning("Poor zones: %d unused, %.2f of the variance left", unused, variance_left)
     assigned = best.transform(points)
     by_warmth = assigned.groupBy("prediction").avg("mean_high").collect()
     numbering = [row.prediction for row in sorted(by_warmth, key=lambda row: row[1])]

@@ -24,7 +24,7 @@ _REPORT_SCHEMA = (
     "file_name string, status string, n_lines bigint, n_valid bigint, n_invalid bigint,"
     " n_header bigint, n_unread bigint"
 )
-# Beside the counts, the progress folder has the names in each group begun, and a mark for each done.
+# Beside its counts, the ledger has the names in each group begun, and a mark for each done.
 _BEGUN, _DONE = "_begun", "_done"
 
 

@@ -129,7 +129,7 @@ class FolderTopic:
         self, spark: SparkSession, start: Start, max_per_trigger: int | None
     ) -> DataFrame:
         if isinstance(start, str) and start != "earliest":
-            raise ValueError(f"A folder topic starts at 'earliest' or its end_offsets, not {start!r}")
+            raise ValueError(f"A folder topic starts at 'earliest' or end_offsets, not {start!r}")
         if escape_glob(self.path) != self.path:
             raise ValueError(f"Spark would stream each segment several times from {self.path}")
         Folder(spark, self.path).create()

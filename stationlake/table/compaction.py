@@ -12,7 +12,7 @@ from stationlake.functions.partitions import Partition
 from stationlake.operators.frames import join_on_keys, local_frame
 from stationlake.schema import PARTITION_KEYS
 from stationlake.table.catalog import Table, filter_partition, select_data_columns
-from stationlake.table.partitions import as_frame, partition_file_counts, partition_files
+from stationlake.table.partitions import partition_file_counts, partition_files
 from stationlake.table.rewrite import Rewrite, StagedCopy
 
 FILE_THRESHOLD = 10
@@ -97,11 +97,13 @@ def compact_partition(
     rewrite, partition = Rewrite(table), (country_code, year, month)
     files_before = len(partition_files(table, [partition]))
     if files_before > threshold:
-        rows = filter_partition(rewrite.rows_of([partition]), *partition)
-        keys = {key: F.lit(value).cast(table.schema[key].dataType) for key, value in zip(PARTITION_KEYS, partition)}
-        rewrite.stage_rows(select_data_columns(rows).withColumns(keys), [partition], {partition: 1}).swap_in()
-    counts = {"files_before": files_before, "files_after": len(partition_files(table, [partition]))}
-    return as_frame(table, [partition]).withColumns({name: F.lit(n).cast("bigint") for name, n in counts.items()})
+        rows = select_data_columns(filter_partition(rewrite.rows_of([partition]), *partition))
+        for key, value in zip(table.key_schema, partition):
+            rows = rows.withColumn(key.name, F.lit(value).cast(key.dataType))
+        rewrite.stage_rows(rows, [partition], {partition: 1}).swap_in()
+    done = (*partition, files_before, len(partition_files(table, [partition])))
+    counts = StructType.fromDDL("files_before bigint, files_after bigint")
+    return local_frame(table.spark, [done], StructType([*table.key_schema, *counts]))
 
 
 def with_files_after(table: Table, partitions: DataFrame) -> DataFrame:

@@ -168,10 +168,8 @@ def drop_partitions(table: Table, partitions: Sequence[Partition]) -> None:
 
 
 def _folder_name(table: Table, partition: Partition) -> str:
-    values = (
-        NULL_PARTITION if value in (None, "") else _ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", str(value))
-        for value in partition
-    )
+    texts = (NULL_PARTITION if value in (None, "") else str(value) for value in partition)
+    values = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", text) for text in texts)
     return "/".join(f"{key}={value}" for key, value in zip(table.partition_keys, values))
 
 

@@ -57,8 +57,8 @@ def deduplicate_table(table: Table) -> None:
 def purge_unusable_rows(table: Table, archive: str) -> None:
     """Moves the rows without a station or a date to the Parquet folder `archive`.
 
-    The archive is written first and once per state of those partitions, so a rerun after a stop between
-    the two steps doubles nothing.
+    The archive is written first and once per state of those partitions, so a rerun after a stop
+    between the two steps doubles nothing.
     """
     rewrite = Rewrite(table)
     losing = rows_per_partition(rewrite.stored.filter(~has_station_day()), PARTITION_KEYS)

@@ -73,8 +73,8 @@ class StagedCopy:
         files: Mapping[Partition, int],
         replaced: Collection[str],
     ) -> None:
-        steps = [{"partition": key, "rows": n, "files": files[key]} for key, n in row_counts.items()]
-        self.folder.write_text(_PLAN, json.dumps({"steps": steps, "replaced": sorted(replaced)}))
+        plan = [{"partition": key, "rows": n, "files": files[key]} for key, n in row_counts.items()]
+        self.folder.write_text(_PLAN, json.dumps({"steps": plan, "replaced": sorted(replaced)}))
 
     def resume(self) -> dict[Partition, int]:
         """`swap_in` after a stop, unless something was written to the partitions since.
@@ -105,7 +105,8 @@ class StagedCopy:
         filled = {key: step["rows"] for key, step in plan.items() if step["rows"]}
 
         files = {key: plan[key]["files"] for key in filled}
-        overwrite_partitions(table, shape_batch(self.rows(), filled, files, keys), self._file_prefix)
+        shaped = shape_batch(self.rows(), filled, files, keys)
+        overwrite_partitions(table, shaped, self._file_prefix)
         register_partitions(table, filled)
         if emptied := [key for key in plan if key not in filled]:
             drop_partitions(table, emptied)

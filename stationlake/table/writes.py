@@ -70,7 +70,8 @@ def overwrite_partitions(table: Table, rows: DataFrame, file_prefix: str = "part
     partitions, and would erase the table in a session set to static overwrites.
     """
     writer = _writer(rows, table.partition_keys).option("partitionOverwriteMode", "dynamic")
-    writer.option("mapreduce.output.basename", file_prefix).mode("overwrite").parquet(table.location)
+    writer = writer.option("mapreduce.output.basename", file_prefix)
+    writer.mode("overwrite").parquet(table.location)
 
 
 def insert_rows(table: Table, rows: DataFrame) -> None:

@@ -218,5 +218,5 @@ def test_homogenization_removes_planted_shifts_and_keeps_the_shared_weather(spar
     rows += [{**row, "station_id": "FAR", "latitude": 10.0} for row in first]
     rows += [{**row, "station_id": "LOST", "latitude": 0.0} for row in first]
     stopped = homogenize.homogenize_station_series(observations(spark, rows), max_passes=0)
-    states = {row[0]: row[1:] for row in stopped.select("station_id", "n_neighbours", "examined", "converged").collect()}
+    states = {row.station_id: row[-3:] for row in stopped.collect()}
     assert (states["FAR"], states["LOST"]) == ((3, True, False), (0, False, False))

@@ -48,7 +48,8 @@ def test_archived_lines_become_the_very_files(spark, root, tmp_path):
 
 def test_names_that_spark_would_hide_or_unpack_are_read_like_any_other(spark, root):
     names = ["_a.csv", ".a b+c", "a.gz", "a:b", "a/b", "%_a.csv%", "%", "", "a%b"]
-    write_files(local_frame(spark, [(name, 1, f"<{name}>") for name in names], LINES), f"{root}/raw")
+    lines = [(name, 1, f"<{name}>") for name in names]
+    write_files(local_frame(spark, lines, LINES), f"{root}/raw")
     found = bag(scan_delimited(spark, f"{root}/raw"), "file_name", "line")
     assert found == {(name, f"<{name}>"): 1 for name in names}
     assert bag(scan_delimited(spark, f"{root}/raw", ["a.gz"]), "line") == {("<a.gz>",): 1}

@@ -244,7 +244,9 @@ def test_the_staged_copy_stays_until_the_counts_match(table, monkeypatch):
     fragment(table)
     write = rewrite.overwrite_partitions
     with monkeypatch.context() as patch:
-        patch.setattr(rewrite, "overwrite_partitions", lambda to, rows, prefix: write(to, rows.limit(5), prefix))
+        patch.setattr(
+            rewrite, "overwrite_partitions", lambda to, rows, name: write(to, rows.limit(5), name)
+        )
         with pytest.raises(RewriteError, match="does not match"):
             compaction.compact_partitions(table)
     rewrite.finish_interrupted_rewrite(table)
