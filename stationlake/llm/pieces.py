@@ -37,7 +37,12 @@ def load_model(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
-def encode(docs: DataFrame, model: bytes, max_shared_chunks: int = MAX_SHARED_CHUNKS) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    model: bytes,
+    max_shared_chunks: int = MAX_SHARED_CHUNKS,
+    with_decoded: bool = False,
+) -> DataFrame:
     """`doc_id` and `token_ids` for each row of `doc_id` and `text`, as the library would give them.
 
     No begin or end id is added. A null or empty text has no ids, and repeated rows each get their
@@ -46,6 +51,9 @@ def encode(docs: DataFrame, model: bytes, max_shared_chunks: int = MAX_SHARED_CH
     The commonest chunks, at most `max_shared_chunks` of up to 64 bytes, are segmented once for the
     corpus and broadcast. Any other is segmented once for each few megabytes of text that hold it,
     which costs less than shuffling its positions. The text is never shuffled.
+
+    `with_decoded` adds the text `decoded` from the ids. Calling `decode` on the result gives the
+    same, but takes a second Python worker for every task.
     """
     _refuse_crossing_pieces(model)
     context = docs.sparkSession.sparkContext
@@ -53,7 +61,8 @@ def encode(docs: DataFrame, model: bytes, max_shared_chunks: int = MAX_SHARED_CH
     texts = docs.select("doc_id", utf8("text").alias("text"))
     table = context.broadcast(_chunk_table(texts.select("text"), shared_model, max_shared_chunks))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids array<int>"
-    return texts.mapInArrow(partial(_encode, shared_model, table), schema)
+    schema += ", decoded string" if with_decoded else ""
+    return texts.mapInArrow(partial(_encode, shared_model, table, with_decoded), schema)
 
 
 def decode(token_ids: Column | str, model: bytes) -> Column:
@@ -62,13 +71,16 @@ def decode(token_ids: Column | str, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
-        for rows in batches:
-            texts = (processor.decode(row.values.to_numpy().tolist()) if row else "" for row in rows)
-            yield pa.array(texts, pa.string())
+        return (_decode(processor, rows) for rows in batches)
 
     return decode_pieces(F.coalesce(token_ids, F.array().cast("array<int>")))
 
 
+def _decode(processor: SentencePieceProcessor, token_ids: pa.Array) -> pa.Array:
+    rows = (row.values.to_numpy().tolist() for row in token_ids)
+    return pa.array((processor.decode(ids) if ids else "" for ids in rows), pa.string())
+
+
 def _refuse_crossing_pieces(model: bytes) -> None:
     processor = SentencePieceProcessor(model_proto=model)
     for piece in processor.id_to_piece(list(range(processor.get_piece_size()))):
@@ -125,14 +137,16 @@ def _segmenter(model: Broadcast):
     return lambda chunks: pa.array(processor.encode(chunks.to_pylist(), num_threads=1), _IDS)
 
 
-def _segment_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _segment_batches(
+    model: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     segment = _segmenter(model)
     for batch in batches:
         yield batch.append_column("ids", segment(batch["chunk"]))
 
 
 def _encode(
-    model: Broadcast, table: Broadcast, batches: Iterator[pa.RecordBatch]
+    model: Broadcast, table: Broadcast, with_decoded: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     processor, segment = SentencePieceProcessor(model_proto=model.value), _segmenter(model)
     for batch in arrays.sliced(batches):
@@ -144,4 +158,5 @@ def _encode(
         ids = pa.concat_arrays([table.value["ids"], segment(distinct.dictionary.filter(is_rare))])
         in_place = ids.take(rows[distinct.indices.to_numpy()])
         token_ids = arrays.lists(in_place.values, in_place.offsets.to_numpy()[bounds])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
+        decoded = {"decoded": _decode(processor, token_ids)} if with_decoded else {}
+        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids, **decoded})

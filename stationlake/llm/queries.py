@@ -82,13 +82,12 @@ def piece_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """`piece_round_trip` for any documents, with their `token_ids`."""
-    model = pieces.load_model(TOKENIZER)
     ids = F.col("token_ids")
-    return pieces.encode(docs, model).select(
+    return pieces.encode(docs, pieces.load_model(TOKENIZER), with_decoded=True).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(ids, model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         ids,
     )
 
