@@ -88,13 +88,14 @@ class Page:
         elements = _parse(source)
         for element in reversed(elements):
             _summarize(element)
-        self._body = _article(elements[0])
-        self._is_marked = self._body is not elements[0]
+        self._root = elements[0]
+        marked = _marked_content(self._root)
+        self._body, self._is_marked = marked or _around_title(self._root), bool(marked)
 
     def subtree_hashes(self) -> list[int]:
-        """The hashes of the blocks that `text` would delete if they were templates."""
-        blocks = _visible(self._body)
-        return sorted({element.digest for element in blocks if self._may_be_template(element)})
+        """The hashes of all blocks with text that the page doesn't give away as furniture."""
+        blocks = (element for element in _visible(self._root) if element.tag in _BLOCKS)
+        return sorted({block.digest for block in blocks if block.size})
 
     def text(self, templates: frozenset[int] = frozenset()) -> str:
         """The article's blocks in page order, an empty line between them."""
@@ -189,6 +190,7 @@ def _summarize(element: Element) -> None:
         element.link_size = element.size
     if element.tag == "article":
         _restore_headline(element)
+        _hide_replies(element)
         element.has_content |= element.has_title
     element.is_furniture = element.is_hidden or _is_furniture(element)
 
@@ -214,6 +216,19 @@ def _restore_headline(article: Element) -> None:
             article.has_title |= header.has_title
 
 
+def _hide_replies(article: Element) -> None:
+    """Articles inside one that has a title of its own are comments on it."""
+    pending, inner, has_own_title = article.elements(), [], False
+    while pending:
+        if (element := pending.pop()).tag == "article":
+            inner.append(element)
+        else:
+            has_own_title |= element.tag == "h1"
+            pending += element.elements()
+    for reply in inner if has_own_title else ():
+        reply.is_furniture |= not reply.has_title
+
+
 def _visible(root: Element) -> Iterator[Element]:
     """The elements outside furniture, in page order."""
     pending = [root]
@@ -222,11 +237,24 @@ def _visible(root: Element) -> Iterator[Element]:
         pending += [child for child in reversed(element.elements()) if not child.is_furniture]
 
 
-def _article(root: Element) -> Element:
-    """The page's one leading article, or else its main element, or else the root."""
-    main = next((element for element in _visible(root) if element.is_main), root)
-    articles = [element for element in _visible(main) if element.tag == "article"]
+def _marked_content(root: Element) -> Element | None:
+    """The page's one leading article, or else its main element."""
+    main = next((element for element in _visible(root) if element.is_main), None)
+    scope = main or root
+    articles = [element for element in _visible(scope) if element.tag == "article"]
     best = max(articles, key=lambda article: (article.has_title, article.size), default=None)
-    if best and (best.has_title or best.size >= _MIN_ARTICLE_SHARE * main.size):
+    if best and (best.has_title or best.size >= _MIN_ARTICLE_SHARE * scope.size):
         return best
     return main
+
+
+def _around_title(root: Element) -> Element:
+    """The innermost element with the title, more beside it, and most of the text outside links."""
+    holders = (
+        element
+        for element in _visible(root)
+        if element.has_title
+        and len(element.elements()) > 1
+        and 2 * (element.size - element.link_size) > root.size - root.link_size
+    )
+    return [root, *holders][-1]

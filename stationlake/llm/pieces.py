@@ -33,7 +33,7 @@ _NO_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 def load_model(name: str, folder: str | None = None) -> bytes:
-    """A model file from `folder`, by default `TOKENIZER_DIR`. Only the driver needs to see it."""
+    """A model file from `folder`, by default `TOKENIZER_DIR`. Executors need not see it."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 

@@ -68,7 +68,7 @@ def fit_references(
 
     Words count as they are written. A class's share is its median over the distinct histograms, so
     neither junk nor a flood of copies moves it. Only the `max_languages` largest languages are
-    brought to the driver. Rows without a language form the language 'und'.
+    collected. Rows without a language form the language 'und'.
     """
     texts = docs.select(_language("lang").alias("lang"), or_empty("text").alias("text"))
     counts = materialize(

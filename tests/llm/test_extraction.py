@@ -24,6 +24,9 @@ text</b>&nbsp;&#233;&#x41;<br>more<!-- <p>no</p> --><p>Second <a href=x>link</a>
         (FULL_PAGE, "Fish & chips\n\nFirst bold text éA more\n\nSecond link.\n\nOne\n\nTwo"),
         ("<div>Menu</div><div role=main><h2>Head</h2>a < b</div><div>Other</div>", "Head\n\na < b"),
         ("<div><a href=a>Home</a> <a href=b>News</a></div><p>Plain <a>text</a></p>", "Plain text"),
+        ("<div><h1>Title</h1><p>Most of it</div><div>A remark</div>", "Title\n\nMost of it"),
+        ("<div><h1>A</h1><p>Lead</div><div>Most of it</div>", "A\n\nLead\n\nMost of it"),
+        ("<article><h1>Title</h1>Text<div><article>A reply</article></div>", "Title\n\nText"),
         ("<form><main><p>Inside a form</main><footer>no</footer></form>", "Inside a form"),
         ("<table><tr><td>a<td>b<tr><td>c</table>after</p>last", "a\n\nb\n\nc\n\nafter\n\nlast"),
         ("<p>Cut <i>off<a href='x", "Cut off"),
