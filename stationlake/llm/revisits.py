@@ -7,6 +7,7 @@ response for the same URL, provided that the validators agree (RFC 9111, section
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.llm.columns import row_key
 from stationlake.llm.frames import salted_lookup
 from stationlake.llm.warc import canonical_url, header
 from stationlake.operators.running import with_running
@@ -30,10 +31,11 @@ _MOMENT = ["canonical_url", "date"]
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row for each revisit among parsed `records`, with its `resolution`.
 
-    Revisits are the records of the server-not-modified profile and the responses of status 304. Full
-    responses are whole and have status 200; of several at one instant the greatest id is taken.
+    Revisits are the records of the server-not-modified profile and the responses of status 304.
+    Full responses are whole and have status 200; of several at one instant the greatest id is
+    taken.
 
-    - 'resolved': `headers` are the original's with the permitted ones updated, and `payload` is its.
+    - 'resolved': `payload` and `headers` are the original's, with the permitted ones updated.
     - 'validator_mismatch': the entity tags differ or, without two tags, the modification times.
     - 'no_validator': the two have no validator in common, so nothing proves the content the same.
     - 'no_earlier_response': none is strictly earlier, or the revisit's URL or date is unreadable.
@@ -47,10 +49,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         (F.col("type") == "revisit") & not_modified
     )
     is_full = F.expr("type = 'response' AND status = 200 AND is_whole")
-    key = F.struct("record_id", "url", "date", F.xxhash64("payload").alias("payload_hash"))
+    key = row_key("record_id", "url", F.unix_micros("date"), F.xxhash64("payload"))
     captures = materialize(
         records.select(
-            key.alias("key"),
+            "record_id",
+            "url",
+            F.when(is_full, key).alias("key"),
             F.coalesce(is_revisit, F.lit(False)).alias("is_revisit"),
             F.coalesce(is_full, F.lit(False)).alias("is_full"),
             canonical_url("url").alias("canonical_url"),
@@ -66,18 +70,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         revisits.join(_latest_earlier(captures), _MOMENT, "left")
         .withColumn("resolution", _resolution())
         .select(
-            "key.record_id",
-            "key.url",
+            "record_id",
+            "url",
             *_MOMENT,
             "resolution",
-            F.col("original.key.record_id").alias("original_id"),
+            F.col("original.record_id").alias("original_id"),
             F.col("original.date").alias("original_date"),
             F.when(is_resolved, _merged_headers()).alias("headers"),
             F.when(is_resolved, F.col("original.key")).alias("key"),
         )
     )
     payloads = records.select(F.when(is_full, key).alias("key"), "payload").dropna(subset="key")
-    resolved = salted_lookup(matched.filter(is_resolved), payloads, "key", F.struct("record_id", "date"))
+    spread = F.struct("record_id", "date")
+    resolved = salted_lookup(matched.filter(is_resolved), payloads, "key", spread)
     return matched.filter(~is_resolved).unionByName(resolved, allowMissingColumns=True).drop("key")
 
 
@@ -86,7 +91,7 @@ def _latest_earlier(captures: DataFrame) -> DataFrame:
 
     A URL's captures are combined by instant and then cut into hours, so no task holds all of them.
     """
-    response = F.struct("date", "key", "etag", "modified", "headers")
+    response = F.struct("date", "record_id", "key", "etag", "modified", "headers")
     moments = (
         captures.filter("is_revisit OR is_full")
         .dropna(subset=_MOMENT)
