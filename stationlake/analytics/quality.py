@@ -16,6 +16,8 @@ from stationlake.operators.running import with_running
 from stationlake.schema import BATCH_COLUMN, MEASURES, PARTITION_KEYS, STATION_DAY
 from stationlake.sources.scratch import materialize
 
+_BLOCKS = 1024
+
 
 def conflicting_observations(observations: DataFrame) -> DataFrame:
     """The station-days stored more than once; one version of the measures means mere re-sends."""
@@ -105,13 +107,17 @@ def late_rows_per_batch(observations: DataFrame, grace_days: int = 31) -> DataFr
     """
     days = materialize(observations.groupBy(BATCH_COLUMN, *PARTITION_KEYS, "record_date").count())
     newest = days.groupBy(BATCH_COLUMN).agg(F.max("record_date").alias("newest"))
+    # Ids may be small numbers or microseconds, so the blocks are cut from their range.
+    bounds = days.agg(F.min(BATCH_COLUMN), F.max(BATCH_COLUMN)).first()
+    first, last = (bound or 0 for bound in bounds)
+    block = F.floor((F.col(BATCH_COLUMN).cast("double") - first) / ((last - first) / _BLOCKS + 1))
     newest_before = with_running(
         newest,
         "newest_before",
         F.col("newest"),
         keys=[],
         order=[BATCH_COLUMN],
-        block=F.shiftright(BATCH_COLUMN, 16),
+        block=block,
         combine=F.max,
     )
     opened = (
