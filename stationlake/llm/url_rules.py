@@ -46,7 +46,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .agg(F.max(rank).alias("best"))
         .select(*_ADDRESS, "best.rule", "best.verdict")
     )
-    return addresses.join(best, _ADDRESS, "left").select(
+    # Addresses compress so well that Spark would broadcast far more of them than it means to.
+    return addresses.join(best.hint("merge"), _ADDRESS, "left").select(
         "page_id", *_ADDRESS, "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 
