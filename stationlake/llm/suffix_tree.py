@@ -28,12 +28,15 @@ from pyspark.sql import functions as F
 
 from stationlake.llm import arrays
 from stationlake.llm.columns import utf8
+from stationlake.session import session_options
 from stationlake.sources.scratch import materialize
 
 _END, _RARE, _FIRST_WORD = 0, 1, 2
 _END_WORD = b""
 _DISCOUNT = 0.75
 _BASE_PSEUDO_COUNT = 0.1
+# By default a whole split is one batch, which the JVM and Python both hold outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 
 @dataclass(frozen=True)
@@ -77,11 +80,8 @@ def train(
     for each next symbol that it lists. `prior_weight` is how many observations the suffix is worth.
     """
     texts = docs.select(utf8("text").alias("text"))
-    lexicon = materialize(
-        texts.mapInArrow(_count_words, "word binary, n bigint")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-    )
+    with session_options(docs.sparkSession, _SMALL_BATCHES):
+        lexicon = materialize(_summed(texts.mapInArrow(_count_words, "word binary, n bigint")))
     n_tokens, n_types = lexicon.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     threshold = max(min_count, math.ceil(min_probability * n_tokens))
     is_end = F.col("word") == F.lit(_END_WORD)
@@ -94,14 +94,9 @@ def train(
     penalty = divergence_factor * math.log(max(n_tokens, 1))
     for _ in range(max_depth):
         tree = _broadcast(model)
-        sequences = (
-            texts.mapInArrow(partial(_count_sequences, tree), "key bigint, n bigint")
-            .groupBy("key")
-            .agg(F.sum("n").alias("n"))
-            .filter(F.col("n") >= threshold)
-            .toArrow()
-            .sort_by("key")
-        )
+        counted = _summed(texts.mapInArrow(partial(_count_sequences, tree), "key bigint, n bigint"))
+        with session_options(docs.sparkSession, _SMALL_BATCHES):
+            sequences = counted.filter(F.col("n") >= threshold).toArrow().sort_by("key")
         tree.unpersist()
         if not len(sequences):
             break
@@ -123,11 +118,12 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, n_known bigint,"
         " base double, in_context double, rare_words array<binary>"
     )
-    scanned = materialize(
-        docs.select("doc_id", utf8("text").alias("text"))
-        .mapInArrow(partial(_score_symbols, _broadcast(model)), schema)
-        .withColumn("row", F.monotonically_increasing_id())
-    )
+    with session_options(docs.sparkSession, _SMALL_BATCHES):
+        scanned = materialize(
+            docs.select("doc_id", utf8("text").alias("text"))
+            .mapInArrow(partial(_score_symbols, _broadcast(model)), schema)
+            .withColumn("row", F.monotonically_increasing_id())
+        )
     count = F.coalesce("n", F.lit(0))
     discounted = F.greatest(count - _DISCOUNT, F.lit(0.0)) + model.unknown_count
     rare = (
@@ -156,6 +152,10 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     )
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(counts.columns[0]).agg(F.sum("n").alias("n"))
+
+
 def _exact_sum(logs: Column) -> Column:
     """Adds in fixed point, so that equal texts get equal scores in whatever order rows arrive."""
     unit = 2.0**30
