@@ -80,7 +80,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             F.when(is_resolved, F.col("original.key")).alias("key"),
         )
     )
-    payloads = records.select(F.when(is_full, key).alias("key"), "payload").dropna(subset="key")
+    # The other records share an empty key. A filter, or a null key that the join would turn into
+    # one, is pushed below the parsing and repeats it for every field that it names.
+    payloads = records.select(
+        F.coalesce(F.when(is_full, key), F.lit(b"")).alias("key"),
+        F.when(is_full, F.col("payload")).alias("payload"),
+    )
     spread = F.struct("record_id", "date")
     resolved = salted_lookup(matched.filter(is_resolved), payloads, "key", spread)
     return matched.filter(~is_resolved).unionByName(resolved, allowMissingColumns=True).drop("key")
