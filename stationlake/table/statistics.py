@@ -27,6 +27,8 @@ _STATISTICS_SCHEMA = (
 def analyze_table(table: Table) -> DataFrame:
     """Collects column statistics, stores them in the catalog and returns them as stored.
 
+    Each partition also gets its rows and bytes, by which the planner sizes a pruned scan.
+
     One NaN or infinity spoils the bounds that ANALYZE finds. Only such columns are read again, and
     their finite bounds are kept in a table property. Since a catalog may end with its session, the
     result is also saved beside the table, as the table `<name>_statistics`.
@@ -39,6 +41,8 @@ def analyze_table(table: Table) -> DataFrame:
         **listing_options(spark),
     }
     with session_options(spark, options):
+        keys = ", ".join(table.partition_keys)
+        spark.sql(f"ANALYZE TABLE {table.name} PARTITION ({keys}) COMPUTE STATISTICS")
         spark.sql(f"ANALYZE TABLE {table.name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
     spoiled = [

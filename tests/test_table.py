@@ -280,6 +280,16 @@ def test_upkeep_of_a_table_without_rows(table):
     assert set(bag(lake.maintain_table(table), "n_rows", "min_number")) == {(0, None)}
 
 
+def test_each_partition_gets_its_row_count(spark, table):
+    store(table, [observation(), observation(), observation(country="XB"), observation(None, None)])
+    lake.maintain_table(table)
+    for country, n_rows in (("XA", 2), ("XB", 1)):
+        partition = f"PARTITION (country_code = '{country}', year = 2016, month = 1)"
+        described = spark.sql(f"DESCRIBE EXTENDED {table.name} {partition}")
+        stored = described.filter("col_name = 'Partition Statistics'").first().data_type
+        assert stored.endswith(f" {n_rows} rows")
+
+
 def test_no_statistics_after_a_failed_compaction(table, monkeypatch):
     def fail(*_):
         raise OSError("storage is down")
