@@ -74,6 +74,7 @@ _OPTIONS = {
     "--drain": {"action": "store_true", "help": "stop once everything there is has been taken"},
     "--keep-nulls": {"action": "store_true", "help": "store missing numbers and names as null"},
     "--against-table": {"action": "store_true", "help": "drop what other jobs stored, too"},
+    "--busy": {"nargs": "+", "default": (), "help": "stations that flood revision_history"},
     "--compact-every": {"type": int, "metavar": "BATCHES"},
     "--track-batches": {"action": "store_true", "help": "add a batch_id column to a new table"},
     "--threshold": {"type": int, "default": compaction.FILE_THRESHOLD},
@@ -262,11 +263,12 @@ def _stream_files(job: Job) -> Result:
     return from_files.stream_files_to_table(lake.raw_zone, job.table, run, lake.ingest_reports)
 
 
-@command("live", "name", *_STREAM_OPTIONS)
+@command("live", "name", "--busy", *_STREAM_OPTIONS)
 def _live(job: Job) -> Result:
     """Keep a live table of the topic up to date."""
     name = job.args.name
-    return _LIVE_TABLES[name](job.messages, job.database, name, job.run(name))
+    options = {"busy_stations": job.args.busy} if name == "revision_history" else {}
+    return _LIVE_TABLES[name](job.messages, job.database, name, job.run(name), **options)
 
 
 @command("alerts", "folder", *_STREAM_OPTIONS)

@@ -1,6 +1,7 @@
 """The topic: streaming it into tables, keeping live views of it and auditing it."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -125,12 +126,14 @@ def stream_latest_per_station(spark: SparkSession, snapshot_dir: str) -> DataFra
 
 def stream_station_sessions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each station's upload sessions, separated by more than five minutes of silence."""
-    return _drained(spark, snapshot_dir, sessions.stream_station_sessions)
+    return sessions.whole_sessions(_drained(spark, snapshot_dir, sessions.stream_station_sessions))
 
 
 def stream_corrections(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The change feed of measures that revise those sent earlier for the same station-day."""
-    return revisions.corrections(_drained(spark, snapshot_dir, revisions.stream_revision_history))
+    busy = [row.station_id for row in frequent_stations(spark, snapshot_dir).collect()]
+    job = partial(revisions.stream_revision_history, busy_stations=busy)
+    return revisions.corrections(_drained(spark, snapshot_dir, job))
 
 
 def normalize_messages(spark: SparkSession, snapshot_dir: str) -> DataFrame:

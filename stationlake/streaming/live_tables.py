@@ -6,7 +6,7 @@ and then the versions are folded into one, in each `bucket` of keys that has gat
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from stationlake.schema import (
     SEND_ORDER,
     UNKNOWN_COUNTRY,
 )
-from stationlake.streaming.runner import Run, start
+from stationlake.streaming.runner import BatchHandler, Run, start
 from stationlake.streaming.sinks import TableSink
 from stationlake.table.catalog import Database, Table, create_table, open_table, scan_table
 from stationlake.table.compaction import FILE_THRESHOLD, compaction_candidates
@@ -37,25 +37,37 @@ STATION_BUCKETS = 8
 INTAKE_WINDOW = "10 seconds"
 FOLD_EVERY = 30
 
-# Bookkeeping columns: the partition of a row, and the batch that last changed it.
-BUCKET, LAST_BATCH = "bucket", "last_batch"
+# The partition of a row.
+BUCKET = "bucket"
 # In a table with several versions of a row: its key, as JSON.
 _ROW_KEY = "row_key"
 
+Merge = Callable[[DataFrame], DataFrame]
+"""Turns the rows of some buckets into fewer that say the same, within those buckets."""
+
 
 def read_live_table(database: Database, name: str) -> DataFrame:
     """The current rows of a table that a stream keeps."""
     rows = scan_table(open_table(database.spark, database.name, name))
     current = _latest_versions(rows) if _ROW_KEY in rows.columns else rows
-    return current.drop(BUCKET, LAST_BATCH, _ROW_KEY, BATCH_COLUMN)
+    return current.drop(BUCKET, _ROW_KEY, BATCH_COLUMN)
 
 
 def fold_versions(table: Table, threshold: int = FILE_THRESHOLD) -> None:
     """Keeps only the latest version of each row in the buckets of more than `threshold` files."""
-    rewrite = Rewrite(table)
-    due = compaction_candidates(partition_file_counts(table), threshold).select(BUCKET).collect()
-    buckets = [tuple(row) for row in due]
-    rewrite.replace(_latest_versions(rewrite.rows_of(buckets)), buckets)
+    _fold(table, _latest_versions, threshold)
+
+
+def folding_sink(table: Table, merge: Merge, fold_every: int = FOLD_EVERY) -> BatchHandler:
+    """Appends each batch once. The first of every `fold_every` also merges the crowded buckets."""
+    sink, n_batches = TableSink(table), itertools.count()
+
+    def store(batch: DataFrame, token: str) -> None:
+        sink.write_batch(batch, token)
+        if next(n_batches) % fold_every == 0:
+            _fold(table, merge, FILE_THRESHOLD)
+
+    return store
 
 
 def stream_monthly_summary(
@@ -70,7 +82,7 @@ def stream_monthly_summary(
         .groupBy(*PARTITION_KEYS)
         .agg(F.count("*").alias("n_observations"), *weather_totals())
     )
-    return _keep_current(summary, PARTITION_KEYS, F.lit(0), database, name, run)
+    return keep_current(summary, PARTITION_KEYS, F.lit(0), database, name, run)
 
 
 def stream_intake_windows(
@@ -90,7 +102,7 @@ def stream_intake_windows(
         .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
     day = day_bucket(F.col("window_start"))
-    return _keep_current(traffic, ["window_start", "topic_partition"], day, database, name, run)
+    return keep_current(traffic, ["window_start", "topic_partition"], day, database, name, run)
 
 
 def stream_latest_per_station(
@@ -114,7 +126,7 @@ def stream_latest_per_station(
         )
     )
     bucket = F.pmod(F.hash("station_id"), F.lit(buckets))
-    return _keep_current(latest, ["station_id"], bucket, database, name, run)
+    return keep_current(latest, ["station_id"], bucket, database, name, run)
 
 
 def dated_messages(messages: DataFrame) -> DataFrame:
@@ -127,27 +139,28 @@ def day_bucket(instant: Column) -> Column:
     return F.floor(F.unix_seconds(instant) / 86_400).cast("int")
 
 
-def _keep_current(
+def keep_current(
     aggregate: DataFrame,
     keys: Sequence[str],
     bucket: Column,
     database: Database,
     name: str,
     run: Run,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Stores a streaming aggregate. Its updates are totals, so the latest says all."""
     key = F.to_json(F.struct(*keys), {"timeZone": "UTC"})
     rows = aggregate.withColumns({_ROW_KEY: key, BUCKET: bucket})
     schema = rows.withColumn(BATCH_COLUMN, F.lit(0).cast("bigint")).schema
     table = create_table(database, name, schema, [BUCKET])
-    sink, n_batches = TableSink(table), itertools.count()
+    return start(rows, folding_sink(table, _latest_versions, fold_every), run, "update")
 
-    def store(batch: DataFrame, token: str) -> None:
-        sink.write_batch(batch, token)
-        if next(n_batches) % FOLD_EVERY == 0:
-            fold_versions(table)
 
-    return start(rows, store, run, "update")
+def _fold(table: Table, merge: Merge, threshold: int) -> None:
+    rewrite = Rewrite(table)
+    due = compaction_candidates(partition_file_counts(table), threshold).select(BUCKET).collect()
+    buckets = [tuple(row) for row in due]
+    rewrite.replace(merge(rewrite.rows_of(buckets)), buckets)
 
 
 def _latest_versions(rows: DataFrame) -> DataFrame:

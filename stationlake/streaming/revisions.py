@@ -1,27 +1,29 @@
 """A change feed of the measures that later messages revise.
 
-The state is a history table that links every message to the one sent just before it for the same
-station-day. A late message slips in between two others and so gives its successor a closer
-predecessor. That new link is appended too and the closest one counts, so nothing is rewritten.
+The stream's state holds the messages of each station-day. When one arrives, however late, that
+day's revisions are worked out anew and appended as a new version of its row. So a batch reads
+nothing of the table, and a day that was never revised is not stored at all.
+
+A *busy* station would gather too many messages under one key. Its days are cut into slots by the
+time of sending, each with a row of its own, and `corrections` links each slot to the one before.
 """
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlake.operators.lookups import date_bounds
-from stationlake.operators.running import with_running
 from stationlake.schema import MEASURE_FIELDS, MESSAGE_ID, SEND_ORDER, STATION_DAY
-from stationlake.sources.scratch import materialize
-from stationlake.streaming.live_tables import BUCKET, dated_messages
-from stationlake.streaming.runner import Run, start
-from stationlake.streaming.sinks import TableSink
-from stationlake.table.catalog import Database, create_table, scan_storage
-from stationlake.table.rewrite import finish_interrupted_rewrite
+from stationlake.sources.storage import Folder
+from stationlake.streaming.live_tables import FOLD_EVERY, dated_messages, keep_current
+from stationlake.streaming.runner import Run
+from stationlake.table.catalog import Database
 
-COMPACT_EVERY = 20
+SLOT_SECONDS = 60
 
-_MESSAGE = (*STATION_DAY, *SEND_ORDER, *MEASURE_FIELDS)
+_BUSY_STATIONS = "busy_stations.json"
 
 
 def stream_revision_history(
@@ -29,58 +31,66 @@ def stream_revision_history(
     database: Database,
     name: str,
     run: Run,
-    compact_every: int = COMPACT_EVERY,
+    busy_stations: Collection[str] = (),
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Keeps the history table, which `corrections` turns into the change feed."""
-    sent = dated_messages(messages).select(*_MESSAGE, F.year("record_date").alias(BUCKET))
-    schema = sent.withColumn("previous", F.struct(*SEND_ORDER, *MEASURE_FIELDS)).schema
-    table = create_table(database, name, schema, [BUCKET])
-    sink = TableSink(table, compact_every)
-
-    def link(batch: DataFrame, token: str) -> None:
-        finish_interrupted_rewrite(table)
-        new = materialize(batch, table.spark)
-        first, last = date_bounds(new)
-        in_reach = scan_storage(table).filter(
-            F.col(BUCKET).between(F.year(first), F.year(last))
-            & F.col("record_date").between(first, last)
-        )
-        sink.write_batch(materialize(_new_links(new, in_reach)), token)
+    """Keeps the history table, which `corrections` turns into the change feed.
 
-    return start(sent, link, run)
+    Name in `busy_stations` the few ids that send very many messages for one date, such as those of
+    `traffic.frequent_stations`. That bounds the state of a key and doesn't change the feed. The
+    choice takes effect at the first start only.
+    """
+    busy = _first_choice(Folder(database.spark, run.checkpoint), busy_stations)
+    is_busy = F.col("station_id").isin(busy)
+    slot = F.when(is_busy, F.floor(F.unix_seconds("sent_at") / SLOT_SECONDS)).otherwise(0)
+    message = F.struct(*SEND_ORDER, F.struct(*MEASURE_FIELDS).alias("measures"))
+    sent = F.col("sent")
+    slots = (
+        dated_messages(messages)
+        .groupBy(*STATION_DAY, slot.alias("slot"))
+        .agg(F.sort_array(F.collect_list(message)).alias("sent"))
+        .select(
+            *STATION_DAY,
+            "slot",
+            F.element_at(sent, 1).alias("opening"),
+            F.element_at(sent, -1).alias("closing"),
+            _revisions(sent).alias("revisions"),
+        )
+        .filter(is_busy | (F.size("revisions") > 0))
+    )
+    keys, year = [*STATION_DAY, "slot"], F.year("record_date")
+    return keep_current(slots, keys, year, database, name, run, fold_every)
 
 
 def corrections(history: DataFrame) -> DataFrame:
     """One row per message and measure that differs from the message before; null is not 0."""
-    pairs = ", ".join(f"'{field}', previous.{field}, {field}" for field in MEASURE_FIELDS)
+    slot_before = F.lag("closing").over(Window.partitionBy(*STATION_DAY).orderBy("slot"))
+    across_slots = _revision(slot_before, F.col("opening"))
+    pairs = ", ".join(f"'{f}', previous.measures.{f}, message.measures.{f}" for f in MEASURE_FIELDS)
     per_measure = f"stack({len(MEASURE_FIELDS)}, {pairs}) AS (measure, old_value, new_value)"
     return (
-        history.filter("previous IS NOT NULL")
-        .groupBy(*_MESSAGE)
-        .agg(F.max("previous").alias("previous"))
-        .selectExpr("*", per_measure)
+        history.withColumn("revisions", F.concat(F.array(across_slots), "revisions"))
+        .select(*STATION_DAY, F.inline("revisions"))
+        .filter("previous IS NOT NULL")
+        .selectExpr(*STATION_DAY, *(f"message.{column}" for column in MESSAGE_ID), per_measure)
         .filter("old_value IS DISTINCT FROM new_value")
         .select(*MESSAGE_ID, "measure", *STATION_DAY, "old_value", "new_value")
     )
 
 
-def _new_links(new: DataFrame, history: DataFrame) -> DataFrame:
-    """The `previous` message of each new one, and of each stored one that now has another."""
-    same_days = history.join(new.select(*STATION_DAY), list(STATION_DAY), "left_semi")
-    known = (
-        new.withColumn("is_new", F.lit(True))
-        .unionByName(same_days, allowMissingColumns=True)
-        .groupBy(*_MESSAGE, BUCKET)
-        .agg(F.max("is_new").alias("is_new"), F.max("previous").alias("stored_previous"))
-    )
-    linked = with_running(
-        known,
-        "previous",
-        F.struct(*SEND_ORDER, *MEASURE_FIELDS),
-        keys=STATION_DAY,
-        order=SEND_ORDER,
-        block=F.unix_seconds("sent_at"),
-        combine=F.max,
-    )
-    changed = linked.filter("is_new OR previous IS DISTINCT FROM stored_previous")
-    return changed.select(*history.columns)
+def _revisions(sent: Column) -> Column:
+    """Of messages in the order of sending, the neighbours whose measures differ."""
+    n_pairs = F.size(sent) - 1
+    pairs = F.zip_with(F.slice(sent, 1, n_pairs), F.slice(sent, 2, n_pairs), _revision)
+    return F.filter(pairs, lambda pair: pair.previous.measures != pair.message.measures)
+
+
+def _revision(previous: Column, message: Column) -> Column:
+    return F.struct(previous.alias("previous"), message.alias("message"))
+
+
+def _first_choice(checkpoint: Folder, busy_stations: Collection[str]) -> list[str]:
+    """The busy stations are part of the state's keys, so they are saved with it."""
+    if not checkpoint.exists(_BUSY_STATIONS):
+        checkpoint.write_text(_BUSY_STATIONS, json.dumps(sorted(busy_stations)))
+    return json.loads(checkpoint.read_text(_BUSY_STATIONS))

@@ -1,28 +1,28 @@
 """Each station's upload sessions: runs of messages with no long silence between them.
 
 Spark's session windows need a watermark, which would drop the late message that joins two
-sessions. So the stored sessions are the state, and each batch is merged into them. They are
-partitioned by the day on which they end, so a batch reads and rewrites only the days it reaches.
+sessions. But parts of sessions can be joined in any order. So a batch appends its own parts and
+reads nothing, the parts of a day are folded together now and then, and `whole_sessions` joins those
+that are still apart.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stationlake.operators.messages import decode_messages
 from stationlake.operators.normalize import with_station_day
-from stationlake.sources.scratch import materialize
-from stationlake.streaming.live_tables import BUCKET, LAST_BATCH, day_bucket
+from stationlake.streaming.live_tables import BUCKET, FOLD_EVERY, day_bucket, folding_sink
 from stationlake.streaming.runner import Run, start
-from stationlake.table.catalog import Database, Table, create_table
-from stationlake.table.rewrite import Rewrite
+from stationlake.table.catalog import Database, create_table
 
 SESSION_GAP_SECONDS = 300
 
-_SESSION_SCHEMA = (
+# A message up to `open_until` continues the part, so its readers need not know the gap.
+_PART_SCHEMA = (
     "station_id string, session_start timestamp, session_end timestamp, n_messages bigint, "
-    f"first_date date, last_date date, {LAST_BATCH} string, {BUCKET} int"
+    f"first_date date, last_date date, open_until timestamp, {BUCKET} int"
 )
 
 
@@ -32,14 +32,14 @@ def stream_station_sessions(
     name: str,
     run: Run,
     gap_seconds: int = SESSION_GAP_SECONDS,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Keeps a table of sessions, in which messages are no more than `gap_seconds` apart.
+    """Keeps a table of parts of sessions, in which messages are at most `gap_seconds` apart.
 
     A batch is first reduced to one span per station and gap-long slot, so even a station that
     floods the topic brings few rows.
     """
-    table = create_table(database, name, StructType.fromDDL(_SESSION_SCHEMA), [BUCKET])
-    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    table = create_table(database, name, StructType.fromDDL(_PART_SCHEMA), [BUCKET])
     spans = (
         with_station_day(decode_messages(messages))
         .filter("station_id IS NOT NULL")
@@ -50,35 +50,17 @@ def stream_station_sessions(
             "1L AS n_messages",
             "record_date AS first_date",
             "record_date AS last_date",
+            f"sent_at + make_dt_interval(0, 0, 0, {gap_seconds}) AS open_until",
             f"floor(unix_seconds(sent_at) / {gap_seconds}) AS span",
         )
     )
+    store = folding_sink(table, _join_spans, fold_every)
+    return start(spans, lambda batch, token: store(_join_spans(_merge_spans(batch)), token), run)
 
-    def merge(batch: DataFrame, token: str) -> None:
-        _merge_into(table, materialize(_merge_spans(batch), table.spark), gap, token)
 
-    return start(spans, merge, run)
-
-
-def _merge_into(table: Table, new: DataFrame, gap: Column, token: str) -> None:
-    """Joins `new` spans with the stored sessions near them, unless `token` has been merged."""
-    rewrite = Rewrite(table)
-    reach = new.groupBy("station_id").agg(
-        (F.min("session_start") - gap).alias("earliest"),
-        (F.max("session_end") + gap).alias("latest"),
-    )
-    first_day = new.agg(day_bucket(F.min("session_start") - gap)).first()[0]
-    recent = rewrite.stored.filter(F.col(BUCKET) >= first_day).join(reach, "station_id", "left")
-    is_near = F.expr("coalesce(session_end >= earliest AND session_start <= latest, false)")
-    spans = new.unionByName(recent.filter(is_near), allowMissingColumns=True)
-
-    days = spans.groupBy(BUCKET).agg(F.bool_or(F.col(LAST_BATCH) == token)).collect()
-    if any(is_replay for _, is_replay in days):
-        return
-    touched = [(day,) for day, _ in days]
-    others = rewrite.within(recent.filter(~is_near), touched).select(*table.schema.names)
-    sessions = _join_spans(spans, gap).withColumn(LAST_BATCH, F.lit(token))
-    rewrite.replace(others.unionByName(sessions), touched)
+def whole_sessions(parts: DataFrame) -> DataFrame:
+    """One row per session, those still open included, from the table's rows."""
+    return _join_spans(parts).drop("open_until", BUCKET)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -90,15 +72,16 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
             F.sum("n_messages").alias("n_messages"),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
+            F.max("open_until").alias("open_until"),
         )
         .withColumn(BUCKET, day_bucket(F.col("session_end")))
         .drop("span")
     )
 
 
-def _join_spans(spans: DataFrame, gap: Column) -> DataFrame:
+def _join_spans(spans: DataFrame) -> DataFrame:
     """Joins a station's spans that overlap or lie within the gap of each other."""
     in_order = Window.partitionBy("station_id").orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = spans.withColumn("is_new", F.col("session_start") > reached + gap)
+    reached = F.max("open_until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = spans.withColumn("is_new", F.col("session_start") > reached)
     return _merge_spans(starts.withColumn("span", F.count_if("is_new").over(in_order)))

@@ -2,6 +2,7 @@
 
 import datetime
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -241,13 +242,14 @@ def test_an_old_date_never_replaces_a_newer_one(feed, database):
 
 
 def test_a_late_message_joins_two_sessions(feed, database):
-    stored = live(
+    parts = live(
         feed,
         database,
         sessions.stream_station_sessions,
         [(0, payload("A")), (600, payload("A")), (0, payload("B", None)), (0, payload("C"))],
         [(300, payload("A", "2015")), (300.001, payload("B", None)), (0, payload(None))],
     )
+    stored = sessions.whole_sessions(parts)
     length = "unix_seconds(session_end) - unix_seconds(session_start)"
     assert bag(stored.selectExpr("station_id", length, "n_messages", "first_date")) == {
         ("A", 600, 3, datetime.date(2015, 1, 1)): 1,
@@ -256,43 +258,58 @@ def test_a_late_message_joins_two_sessions(feed, database):
     }
 
 
-def test_sessions_cross_midnight_and_leave_other_days_alone(feed, database):
+def test_sessions_cross_midnight_without_a_rewrite(feed, database):
     midnight, day = 12 * 3600, 24 * 3600
     first = [(-2 * day, payload("A")), (midnight - 100, payload("A")), (3 * day, payload("B"))]
     live(feed, database, sessions.stream_station_sessions, first)
     before = files_under(database.location)
 
     late = [(midnight + 100, payload("A"))]
-    stored = live(feed, database, sessions.stream_station_sessions, late)
+    stored = sessions.whole_sessions(live(feed, database, sessions.stream_station_sessions, late))
 
     assert bag(stored, "station_id", "n_messages") == {("A", 1): 1, ("A", 2): 1, ("B", 1): 1}
-    assert len(before) == 3 and len(before & files_under(database.location)) == 2
+    assert len(before) == 3 and before < files_under(database.location)
 
 
-def test_a_late_message_withdraws_a_correction_without_a_rewrite(feed, database):
-    def changes(*sent):
-        history = live(feed, database, revisions.stream_revision_history, list(sent))
+def test_parts_of_sessions_are_folded_and_a_replay_adds_none(feed, database):
+    for minute in range(11):
+        feed.send((60 * minute, payload("A")), (120 * minute, payload("B")))
+    job = partial(sessions.stream_station_sessions, gap_seconds=60, fold_every=10)
+    job(feed.stream(), database, "live", feed.run)
+    parts = live(feed, database, job)
+    assert len(files_under(database.location)) == 1
+    assert bag(parts, "station_id", "n_messages") == {("A", 11): 1, ("B", 1): 11}
+
+
+@pytest.mark.parametrize("busy", [(), ("S1",)])
+def test_a_late_message_withdraws_a_correction_without_a_rewrite(feed, database, busy):
+    def changes(busy_stations, *sent):
+        job = partial(revisions.stream_revision_history, busy_stations=busy_stations)
+        history = live(feed, database, job, list(sent))
         shown = ("topic_offset", "measure", "old_value", "new_value")
         return bag(revisions.corrections(history), *shown)
 
     first = (0, payload(tmax=1, snow="NaN")), (7200, payload(tmax=2, snow="NaN"))
-    assert changes(*first) == {(1, "tmax", 1, 2): 1}
+    assert changes(busy, *first) == {(1, "tmax", 1, 2): 1}
     before = files_under(database.location)
 
-    late = (3600, payload(tmax=2, snow="NaN")), (9000, payload(tmax=2, snow="NaN", prcp=0))
-    assert changes(*late) == {(2, "tmax", 1, 2): 1, (3, "prcp", None, 0): 1}
+    # The restart names other busy stations, which must not split the day's state.
+    late = (3600, payload(tmax=2, snow="NaN")), (7201, payload(tmax=2, snow="NaN", prcp=0))
+    assert changes({"S1"} - set(busy), *late) == {(2, "tmax", 1, 2): 1, (3, "prcp", None, 0): 1}
     assert before < files_under(database.location)
-    links = bag(
-        live_tables.read_live_table(database, "live"), "topic_offset", "previous.topic_offset"
-    )
-    assert links == {(0, None): 1, (1, 0): 1, (2, 0): 1, (1, 2): 1, (3, 1): 1}
+    assert live_tables.read_live_table(database, "live").count() == (3 if busy else 1)
+
+
+def test_a_day_that_is_only_sent_again_is_not_stored(feed, database):
+    batches = [payload(tmax=0, snow="NaN")], [payload(tmax=-0.0, snow="NaN")]
+    history = live(feed, database, revisions.stream_revision_history, *batches)
+    assert history.isEmpty() and revisions.corrections(history).isEmpty()
 
 
 def test_the_revision_history_is_compacted_as_it_grows(feed, database):
     for reading in range(12):
         feed.send((-reading, payload(tmax=reading)))
-    job = revisions.stream_revision_history(feed.stream(), database, "live", feed.run, 12)
-    job.awaitTermination()
+    revisions.stream_revision_history(feed.stream(), database, "live", feed.run, fold_every=11)
     assert len(files_under(database.location)) == 1
     found = revisions.corrections(live_tables.read_live_table(database, "live"))
     assert bag(found, "old_value", "new_value") == {(n + 1, n): 1 for n in range(11)}
@@ -362,7 +379,7 @@ def test_dates_at_the_ends_of_the_calendar_are_looked_up(feed, table, job):
     [
         live_tables.stream_latest_per_station,
         sessions.stream_station_sessions,
-        revisions.stream_revision_history,
+        partial(revisions.stream_revision_history, busy_stations=["S1"]),
     ],
 )
 def test_a_batch_without_a_usable_message_changes_nothing(feed, database, job):
