@@ -19,8 +19,8 @@ from stationlake.plans.lake import LakeLayout, load_lake, maintain_table
 from stationlake.queries import ingest, reports, science, topic, upkeep
 from stationlake.schema import STORED_DEFAULTS, TABLE_SCHEMA, TRACKED_SCHEMA, UNKNOWN_COUNTRY
 from stationlake.session import lake_session
-from stationlake.sources.files import count_from_one, list_files, scan_delimited
-from stationlake.sources.landing import land_new_files
+from stationlake.sources.files import count_from_one, scan_delimited
+from stationlake.sources.landing import land_new_files, list_delivered, list_landed
 from stationlake.sources.scratch import scratch_scope
 from stationlake.sources.topic import (
     MESSAGES_PER_BATCH,
@@ -169,8 +169,8 @@ def _land(job: Job) -> Result:
 @command("audit", "manifest", "drop_folder")
 def _audit(job: Job) -> Result:
     """Compare the raw zone with the drop folder and the manifest."""
-    folders = (job.args.drop_folder, job.lake.raw_zone)
-    return audit_raw_zone(job.manifest, *(list_files(job.spark, folder) for folder in folders))
+    delivered = list_delivered(job.spark, job.args.drop_folder)
+    return audit_raw_zone(job.manifest, delivered, list_landed(job.spark, job.lake.raw_zone))
 
 
 @command("publish", "--files", "--topic")

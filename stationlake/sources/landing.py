@@ -3,10 +3,11 @@
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.file_names import stored_name
+from stationlake.functions.file_names import delivered_name, stored_name
+from stationlake.operators.frames import local_frame
 from stationlake.session import cores
 from stationlake.sources import transfer
 from stationlake.sources.scratch import materialize
@@ -14,6 +15,9 @@ from stationlake.sources.storage import Folder
 
 RANGE_BYTES = 256 << 20
 
+# Drafts and checksums; no landed file is stored under such a name.
+_HIDDEN = r"(?:\A|/)[._]"
+
 
 def listed_for_years(manifest: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """The distinct `file_name` values that the manifest lists for a range of years."""
@@ -78,6 +82,23 @@ def land_new_files(
     ).union(files.filter("status <> 'new'").selectExpr("file_name", "status", "0L", "0L", "error"))
 
 
+def list_delivered(spark: SparkSession, drop_folder: str) -> DataFrame:
+    """`file_name` and `size_bytes` of each file in the folder, if there is such a folder.
+
+    Spark's own listing would leave out empty files and names that start with `_` or `.`.
+    """
+    drop = Folder(spark, drop_folder)
+    roots = local_frame(spark, [("",)] if drop.exists() else [], "subfolder string")
+    listing = partial(transfer.list_sizes, transfer.arrow_folder(drop.path, drop.setting))
+    return roots.mapInArrow(listing, "file_name string, size_bytes bigint")
+
+
+def list_landed(spark: SparkSession, raw_zone: str) -> DataFrame:
+    """`list_delivered` for the raw zone: its whole copies, under the names that they came with."""
+    stored = list_delivered(spark, raw_zone).filter(~F.col("file_name").rlike(_HIDDEN))
+    return stored.withColumn("file_name", F.expr(delivered_name("file_name")))
+
+
 def _on_executors(rows: DataFrame, step) -> DataFrame:
     spread = rows.repartition(cores(rows.sparkSession), *rows.columns)
     return materialize(spread.mapInArrow(transfer.per_file(step), rows.schema.toNullable()))

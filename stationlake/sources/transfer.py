@@ -106,6 +106,22 @@ def complete(target: fs.SubTreeFileSystem, row: dict) -> dict:
     return {} if row["error"] else {"n_bytes": target.get_file_info(name).size}
 
 
+def list_sizes(
+    folder: fs.SubTreeFileSystem, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The `file_name` and `size_bytes` of the files at any depth below each row's `subfolder`."""
+    for batch in batches:
+        for subfolder in batch["subfolder"].to_pylist():
+            entries = folder.get_file_info(fs.FileSelector(subfolder, recursive=True))
+            files = [entry for entry in entries if entry.is_file]
+            yield pa.record_batch(
+                {
+                    "file_name": pa.array([file.path for file in files], pa.string()),
+                    "size_bytes": pa.array([file.size for file in files], pa.int64()),
+                }
+            )
+
+
 def write_chunks(mounted_folder: str) -> Callable:
     """Writes rows of `file_name`, `start` and `data` to their place in their file."""
     folder = mounted_folder.removeprefix("file:")
