@@ -10,8 +10,20 @@ from stationlake.plans import batch_loads, lake, publish
 from stationlake.queries.readback import published
 from stationlake.sources.landing import land_new_files
 from stationlake.sources.topic import FolderTopic
-from stationlake.table.catalog import open_table, scan_table
-from tests.builders import HEADER, bag, deliver, files_under, observation, record, store
+from stationlake.streaming.live_tables import read_live_table
+from stationlake.streaming.revisions import corrections
+from stationlake.table.catalog import create_database, open_table, scan_table
+from tests.builders import (
+    HEADER,
+    Feed,
+    bag,
+    deliver,
+    files_under,
+    observation,
+    payload,
+    record,
+    store,
+)
 
 FILES = {
     "2016.csv": [HEADER, record("A"), record("A", tmax="1"), record("B", "2015-12-31")],
@@ -57,6 +69,30 @@ def test_landing(spark, tmp_path):
     assert land_new_files(manifest, str(drop), str(raw)).filter("status = 'landed'").isEmpty()
 
 
+def test_the_audit_sees_every_file_that_landing_takes(spark, tmp_path):
+    odd = {name: ["x"] for name in ("_a.csv", ".a.csv", "a.gz", "a:b", "%_a.csv%")}
+    listed = {**odd, "empty.csv": []}
+    drop = deliver(tmp_path / "drop", {**listed, "_unlisted": ["x"]})
+    deliver(tmp_path / "drop" / "late", {"b.csv": ["x"]})
+    names = [*listed, "late/b.csv"]
+    manifest = tmp_path / "manifest.csv"
+    manifest.write_text("file_name,data_year\n" + "".join(f"{name},2016\n" for name in names))
+
+    def states(command: str, output: str) -> dict:
+        path = str(tmp_path / output)
+        arguments = ["--lake", str(tmp_path / "lake"), "--output", path, command]
+        cli.main([*arguments, str(manifest), drop], spark)
+        return dict(spark.read.parquet(path).select("file_name", "status").collect())
+
+    unlisted = {"_unlisted": "unlisted"}
+    assert states("audit", "before") == {**dict.fromkeys(names, "pending"), **unlisted}
+    assert states("land", "landed") == dict.fromkeys(names, "landed")
+    deliver(tmp_path / "drop", {"_a.csv": ["longer"]})
+    deliver(Path(lake.LakeLayout(str(tmp_path / "lake")).raw_zone), {".landing-stopped": ["half"]})
+    expected = {**dict.fromkeys(names, "current"), "_a.csv": "stale", **unlisted}
+    assert states("audit", "after") == expected
+
+
 def test_resumed_publishing_loses_nothing_and_keeps_progress_per_file(spark, tmp_path, monkeypatch):
     raw, progress = deliver(tmp_path / "raw", FILES), str(tmp_path / "progress")
     topic = FolderTopic(str(tmp_path / "topic"))
@@ -210,3 +246,17 @@ def test_the_command_line_runs_a_lake_step_by_step(spark, database, tmp_path, ca
     run("report", "station_directory", "--save-as", "stations")
     assert spark.table(f"{database.name}_cli.stations").count() == 3
     assert set(scratch.glob("*")) == scratch_before
+
+
+def test_the_command_line_cuts_the_days_of_busy_stations_into_slots(spark, database, tmp_path):
+    feed, name = Feed(spark, tmp_path), f"{database.name}_busy"
+    feed.send(*((3600 * n, payload(station, tmax=n)) for station in "AB" for n in range(3)))
+    arguments = ["revision_history", "--topic", feed.topic.path, "--drain", "--busy", "A"]
+    cli.main(["--lake", str(tmp_path / "lake"), "--database", name, "live", *arguments], spark)
+
+    warehouse = lake.LakeLayout(str(tmp_path / "lake")).warehouse
+    history = read_live_table(create_database(spark, warehouse, name), "revision_history")
+    assert bag(history, "station_id") == {("A",): 3, ("B",): 1}
+    assert bag(corrections(history), "station_id", "old_value", "new_value") == {
+        (station, n, n + 1): 1 for station in "AB" for n in range(2)
+    }
