@@ -76,6 +76,7 @@ _OPTIONS = {
     "--against-table": {"action": "store_true", "help": "drop what other jobs stored, too"},
     "--busy": {"nargs": "+", "default": (), "help": "stations that flood revision_history"},
     "--compact-every": {"type": int, "metavar": "BATCHES"},
+    "--merge-every": {"type": int, "default": 1, "metavar": "BATCHES"},
     "--track-batches": {"action": "store_true", "help": "add a batch_id column to a new table"},
     "--threshold": {"type": int, "default": compaction.FILE_THRESHOLD},
     "--budget": {"type": int, "help": "most partitions to compact in this run"},
@@ -250,10 +251,11 @@ def _stream_distinct(job: Job) -> Result:
     return to_table.stream_distinct(job.messages, job.table, job.run("first_copies"))
 
 
-@command("stream-upserts", *_STREAM_OPTIONS)
+@command("stream-upserts", "--merge-every", *_STREAM_OPTIONS)
 def _stream_upserts(job: Job) -> Result:
     """Let messages replace the stored rows of their station-day."""
-    return to_table.stream_upserts(job.messages, job.table, job.run("upserts"))
+    run = job.run("upserts")
+    return to_table.stream_upserts(job.messages, job.table, run, job.args.merge_every)
 
 
 @command("stream-files", "--trigger", "--drain")

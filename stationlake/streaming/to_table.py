@@ -19,16 +19,15 @@ from stationlake.schema import (
     NUMBER_COLUMNS,
     PARTITION_KEYS,
     SEND_ORDER,
-    STATION_DAY,
     STORED_DEFAULTS,
     TABLE_COLUMNS,
 )
 from stationlake.sources.scratch import materialize
 from stationlake.streaming.runner import Run, start
 from stationlake.streaming.sinks import MAX_FILES_PER_PARTITION, FolderSink, TableSink, cached
+from stationlake.streaming.upserts import UpsertSink, last_sent
 from stationlake.table.catalog import Table
 from stationlake.table.partitions import register_partitions, rows_per_partition, scan_partitions
-from stationlake.table.repairs import merge_observations
 from stationlake.table.rewrite import append_rows, finish_interrupted_rewrite
 
 DEAD_LETTER_SCHEMA = "topic_partition bigint, topic_offset bigint, reason string, payload binary"
@@ -96,25 +95,26 @@ def stream_unstored(messages: DataFrame, table: Table, run: Run) -> StreamingQue
     return start(stored_form(decode_messages(messages)), append_new, run)
 
 
-def stream_upserts(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
+def stream_upserts(
+    messages: DataFrame, table: Table, run: Run, merge_every: int = 1
+) -> StreamingQuery:
     """Lets the last message sent for a station-day replace all of its stored rows.
 
     The stream's state holds the winner so far, so an older message that arrives late changes
     nothing. Messages without a station or a date are skipped.
-    """
-    values = [column for column in TABLE_COLUMNS if column not in STATION_DAY]
-    winners = (
-        stored_form(decode_messages(messages), keep=SEND_ORDER)
-        .filter(has_station_day())
-        .groupBy(*STATION_DAY)
-        .agg(F.max(F.struct(*SEND_ORDER, *values)).alias("winner"))
-        .select(*STATION_DAY, *(f"winner.{column}" for column in values))
-    )
 
-    def merge(batch: DataFrame, token: str) -> None:
-        merge_observations(table, materialize(batch, table.spark))
-
-    return start(winners, merge, run, "update")
+    A merge rewrites every partition that loses a row, however few. With `merge_every` above 1,
+    that many batches share one merge, and the table lags by those that wait in the checkpoint.
+    They are also merged at the end of a drain and at the next start.
+    """
+    rows = stored_form(decode_messages(messages), keep=SEND_ORDER)
+    winners = last_sent(rows.filter(has_station_day()))
+    sink = UpsertSink(table, f"{run.checkpoint}/upserts", winners.schema, merge_every)
+    sink.merge_waiting()
+    query = start(winners, sink.write_batch, run, "update")
+    if run.trigger_seconds is None:
+        sink.merge_waiting()
+    return query
 
 
 def _unusable_because() -> Column:

@@ -2,7 +2,9 @@
 
 import datetime
 import time
+from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,10 +13,19 @@ from stationlake.operators.frames import local_frame
 from stationlake.schema import TRACKED_SCHEMA
 from stationlake.sources.storage import Folder
 from stationlake.sources.topic import read_messages
-from stationlake.streaming import consumers, live_tables, revisions, sessions, sinks, to_table
+from stationlake.streaming import (
+    consumers,
+    live_tables,
+    revisions,
+    sessions,
+    sinks,
+    to_table,
+    upserts,
+)
 from stationlake.streaming.from_files import stream_files_to_table
 from stationlake.streaming.runner import Run
 from stationlake.table.catalog import create_table, open_table, scan_table
+from stationlake.table.repairs import merge_observations
 from tests.builders import (
     BAD_LINE,
     HEADER,
@@ -181,6 +192,43 @@ def test_a_batch_of_new_station_days_rewrites_no_stored_file(feed, table):
     assert bag(scan_table(table), "temperature_max") == {(0,): 4, (7,): 1}
 
 
+def test_gathered_batches_share_a_merge_and_a_drain_merges_the_rest(feed, table, monkeypatch):
+    merged_sizes = []
+
+    def merge(table, rows):
+        merged_sizes.append(rows.count())
+        merge_observations(table, rows)
+
+    monkeypatch.setattr(upserts, "merge_observations", merge)
+    store(table, [observation("A", country="XB"), observation("A"), observation("KEPT")])
+    feed.send((10, payload("A", tmax=1)), (10, payload("B", tmax=1)))
+    feed.send((30, payload("A", tmax=3)), (5, payload("B", tmax=0)))
+    feed.send((20, payload("A", tmax=2)), (20, payload("C", tmax=2)), (20, payload("D", tmax=2)))
+    to_table.stream_upserts(feed.stream(), table, feed.run, merge_every=2)
+
+    assert merged_sizes == [2, 3]
+    expected = {("A", 3): 1, ("B", 1): 1, ("C", 2): 1, ("D", 2): 1, ("KEPT", 0): 1}
+    assert bag(scan_table(table), "station_id", "temperature_max") == expected
+    assert not list(Path(feed.run.checkpoint, "upserts", "waiting").iterdir())
+
+
+def test_batches_left_waiting_by_a_stop_are_merged_once(feed, table):
+    store(table, [observation("A")])
+    before = files_under(table.location)
+    feed.send((10, payload("A", tmax=1)), (10, payload("B", tmax=1)))
+    running = replace(feed.run, trigger_seconds=0.1)
+    query = to_table.stream_upserts(feed.stream(), table, running, merge_every=5)
+    query.processAllAvailable()
+    query.stop()
+    assert files_under(table.location) == before
+
+    job = partial(to_table.stream_upserts, table=table, run=feed.run)
+    feed.send((20, payload("A", tmax=2)))
+    job(feed.stream())
+    job(feed.stream())
+    assert bag(scan_table(table), "station_id", "temperature_max") == {("A", 2): 1, ("B", 1): 1}
+
+
 def test_a_start_at_the_latest_offsets_holds_across_restarts(spark, feed, table, tmp_path):
     for station in ("BEFORE", "WHILE DOWN", "LATER"):
         feed.send(payload(station))
