@@ -1,23 +1,27 @@
 """Scores texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
 A token is a word, in lower case and between ASCII white space, or the end of a text. The model has
-two parts:
+two parts, which both grow with the corpus and stay DataFrames:
 
-- The *lexicon* counts every distinct token. It grows with the corpus and stays a DataFrame.
-- The *tree* says how a context changes those odds. Its symbols are the frequent words, the end, and
-  one symbol for all rare words. It is grown a level at a time from the sequences that have at least
-  `min_probability`, so a level holds at most 1 / `min_probability` of them and can be broadcast.
+- The *lexicon* counts every distinct token.
+- The *tree* says how a context changes those odds. Its symbols are the words seen `min_count`
+  times, the end, and one symbol for all rarer words. It is grown a level at a time from all
+  sequences seen `min_count` times, however large the corpus is.
 
 A context is retained if its next-symbol distribution diverges enough from that of its suffix. Each
 token is predicted by the longest retained context before it, whose counts are smoothed towards the
 next shorter one. In every context the probabilities of the known tokens and of one unknown sum to
 1.
+
+The commonest words and sequences are broadcast, and all others are found by joins. A *sieve*, a
+bitmap of hashes, spares the shuffle of sequences that cannot match. It may let too many through but
+never too few, so it changes the cost and no result.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,130 +32,161 @@ from pyspark.sql import functions as F
 
 from stationlake.llm import arrays
 from stationlake.llm.columns import utf8
+from stationlake.operators.frames import local_frame
 from stationlake.session import session_options
 from stationlake.sources.scratch import materialize
 
 _END, _RARE, _FIRST_WORD = 0, 1, 2
 _END_WORD = b""
+_SYMBOL = np.dtype(">u8")
+_WIDTH = _SYMBOL.itemsize
 _DISCOUNT = 0.75
 _BASE_PSEUDO_COUNT = 0.1
-# By default a whole split is one batch, which the JVM and Python both hold outside the heap.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
+_SIEVE_BITS = 27
+_OPTIONS = {
+    # By default a whole split is one batch, which the JVM and Python both hold outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model. `levels[k]` holds arrays over the frequent sequences of k + 1 symbols.
+    """A trained model.
 
-    - `keys`: the number of the sequence without its last symbol, times the number of symbols, plus
-      that symbol; sorted.
-    - `counts`, and `probabilities` of the last symbol after the others.
-    - `back_off`: as a context, the factor for the symbols not listed after it; 1 unless retained.
+    - `lexicon` has each `word` with its count `n` and its `symbol`.
+    - `weights` has sequences, as a `key` of their symbols, with their count `n` and a `weight`:
+      what each occurrence adds to the log10 probability that a text has by its single tokens. That
+      is its gain over backing off, plus the price of backing off from it if it is a context.
     """
 
     lexicon: DataFrame
+    weights: DataFrame
     n_tokens: int
     n_types: int
-    frequent_words: pa.Array
-    levels: list[dict[str, np.ndarray]]
+    n_contexts: int
+    max_depth: int
 
     @property
     def unknown_count(self) -> float:
-        """What discounting takes from all counts, shared among the known tokens and the unknown."""
-        return _DISCOUNT * self.n_types / (self.n_types + 1) if self.n_types else 1.0
-
-    @property
-    def n_contexts(self) -> int:
-        return sum(int((level["back_off"] != 1).sum()) for level in self.levels)
+        return _unknown_count(self.n_types)
 
 
 def train(
     docs: DataFrame,
     max_depth: int = 3,
-    min_probability: float = 1e-6,
     min_count: int = 5,
     prior_weight: float = 4.0,
     divergence_factor: float = 1.0,
+    max_broadcast: int = 500_000,
 ) -> SuffixTreeModel:
     """Learns from every row of `text`; a null text is an end alone, and repeats count each time.
 
     Contexts have up to `max_depth` symbols. One is retained if its count times its Kullback-Leibler
     divergence from its suffix exceeds `divergence_factor` times the log of the number of tokens,
     for each next symbol that it lists. `prior_weight` is how many observations the suffix is worth.
+    `max_broadcast` is how many words are looked up without a join; it changes no result.
     """
-    texts = docs.select(utf8("text").alias("text"))
-    with session_options(docs.sparkSession, _SMALL_BATCHES):
-        lexicon = materialize(_summed(texts.mapInArrow(_count_words, "word binary, n bigint")))
-    n_tokens, n_types = lexicon.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    threshold = max(min_count, math.ceil(min_probability * n_tokens))
-    is_end = F.col("word") == F.lit(_END_WORD)
-    frequent = lexicon.filter(~is_end & (F.col("n") >= threshold)).toArrow().sort_by("word")
-    n_ends = sum(row.n for row in lexicon.filter(is_end).collect())
-
-    words = frequent["word"].cast(pa.binary()).combine_chunks()
-    model = SuffixTreeModel(lexicon, n_tokens, n_types, words, [])
-    model.levels.append(_root(model, n_ends, frequent["n"].to_numpy()))
-    penalty = divergence_factor * math.log(max(n_tokens, 1))
-    for _ in range(max_depth):
-        tree = _broadcast(model)
-        counted = _summed(texts.mapInArrow(partial(_count_sequences, tree), "key bigint, n bigint"))
-        with session_options(docs.sparkSession, _SMALL_BATCHES):
-            sequences = counted.filter(F.col("n") >= threshold).toArrow().sort_by("key")
-        tree.unpersist()
-        if not len(sequences):
-            break
-        keys, counts = sequences["key"].to_numpy(), sequences["n"].to_numpy()
-        _add_level(model.levels, keys, counts, prior_weight, penalty)
-    return model
+    spark, texts = docs.sparkSession, docs.select(utf8("text").alias("text"))
+    symbol = (
+        F.when(F.col("word") == F.lit(_END_WORD), _END)
+        .when(F.col("n") < min_count, _RARE)
+        .otherwise(F.monotonically_increasing_id() + _FIRST_WORD)
+    )
+    with session_options(spark, _OPTIONS):
+        words = _summed(texts.mapInArrow(_count_words, "word binary, n bigint"))
+        lexicon = materialize(words.withColumn("symbol", symbol))
+        n_tokens, n_types = lexicon.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        scanned = _scan(texts, lexicon, max_broadcast)
+        found = _other_words(scanned).join(lexicon.filter(F.col("symbol") != _RARE), "word")
+        late = materialize(found.groupBy("row").agg(_late_symbols()))
+        encoded = materialize(scanned.join(late, "row", "left").select("symbols", "late"))
+
+        level = _root(lexicon, n_tokens, n_types)
+        penalty = divergence_factor * math.log(max(n_tokens, 1))
+        parts, n_contexts = [local_frame(spark, [], "key binary, n bigint, weight double")], 0
+        for depth in range(1, max_depth + 1):
+            count = partial(_count_sequences, _sieve(level), depth)
+            counts = _summed(encoded.mapInArrow(count, "key binary, n bigint"))
+            listed = materialize(counts.filter(F.col("n") >= min_count))
+            if listed.isEmpty():
+                break
+            contexts, level = _next_level(level, listed, depth, prior_weight, penalty)
+            n_contexts += contexts.count()
+            parts.append(contexts.selectExpr("context", "seen", "log10(back_off)"))
+            parts.append(level.filter("weight IS NOT NULL").select("key", "n", "weight"))
+        weights = materialize(
+            reduce(lambda so_far, part: so_far.union(part), parts)
+            .groupBy("key")
+            .agg(F.max("n").alias("n"), F.sum("weight").alias("weight"))
+        )
+    return SuffixTreeModel(lexicon, weights, n_tokens, n_types, n_contexts, max_depth)
 
 
-def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
+def score(docs: DataFrame, model: SuffixTreeModel, max_broadcast: int = 500_000) -> DataFrame:
     """For each row of `doc_id` and `text`, the `score`: the log10 probability of the whole text.
 
     Beside it are `n_tokens`, the `n_known` of them that training saw, and a `base_score` to compare
     with, from single tokens with 0.1 added to every count. A null or empty text is an end alone.
     Repeated rows each get their result. A model that saw nothing gives scores of 0.
 
-    Only rare words are shuffled, to meet their counts in the lexicon.
+    At most `max_broadcast` words, and as many sequences, are looked up without a join.
     """
-    schema = (
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, n_known bigint,"
-        " base double, in_context double, rare_words array<binary>"
-    )
-    with session_options(docs.sparkSession, _SMALL_BATCHES):
-        scanned = materialize(
-            docs.select("doc_id", utf8("text").alias("text"))
-            .mapInArrow(partial(_score_symbols, _broadcast(model)), schema)
-            .withColumn("row", F.monotonically_increasing_id())
-        )
+    spark, texts = docs.sparkSession, docs.select("doc_id", utf8("text").alias("text"))
     count = F.coalesce("n", F.lit(0))
     discounted = F.greatest(count - _DISCOUNT, F.lit(0.0)) + model.unknown_count
-    rare = (
-        scanned.select("row", F.explode("rare_words").alias("word"))
-        .join(model.lexicon, "word", "left")
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("rare_known"),
-            _exact_sum(F.log10(count + _BASE_PSEUDO_COUNT)).alias("rare_base"),
-            _exact_sum(F.log10(discounted / max(model.n_tokens, 1))).alias("rare_score"),
+    with session_options(spark, _OPTIONS):
+        scanned = _scan(texts, model.lexicon, max_broadcast, model.unknown_count)
+        others = materialize(
+            _other_words(scanned)
+            .join(model.lexicon, "word", "left")
+            .groupBy("row")
+            .agg(
+                _late_symbols(),
+                F.count("n").alias("other_known"),
+                _exact_sum(F.log10(count + _BASE_PSEUDO_COUNT)).alias("other_base"),
+                _exact_sum(F.log10(discounted)).alias("other_alone"),
+            )
         )
+        head = spark.sparkContext.broadcast(_commonest(model.weights, max_broadcast))
+        weigh = partial(_weigh_sequences, head, _sieve(model.weights), model.max_depth)
+        weighed = materialize(
+            scanned.select("row", "symbols")
+            .join(others.select("row", "late").filter("size(late) > 0"), "row", "left")
+            .mapInArrow(weigh, "row bigint, in_context double, keys array<binary>")
+        )
+    tail = (
+        weighed.select("row", F.explode("keys").alias("key"))
+        .join(model.weights, "key")
+        .groupBy("row")
+        .agg(_exact_sum(F.col("weight")).alias("other_in_context"))
     )
     base_total = model.n_tokens + _BASE_PSEUDO_COUNT * (model.n_types + 1)
-    base = F.col("base") + F.col("rare_base") - F.col("n_tokens") * math.log10(base_total)
+    n_tokens = F.col("n_tokens")
+    base = F.col("base") + F.col("other_base") - n_tokens * math.log10(base_total)
+    alone = F.col("alone") + F.col("other_alone") - n_tokens * math.log10(max(model.n_tokens, 1))
     return (
-        scanned.drop("rare_words")
-        .join(rare, "row", "left")
-        .fillna(0, ["rare_known", "rare_base", "rare_score"])
+        scanned.drop("symbols", "others")
+        .join(weighed.drop("keys"), "row")
+        .join(others.drop("late"), "row", "left")
+        .join(tail, "row", "left")
+        .fillna(0, ["other_known", "other_base", "other_alone", "other_in_context"])
         .select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.col("rare_known")).alias("n_known"),
+            (F.col("n_known") + F.col("other_known")).alias("n_known"),
             base.alias("base_score"),
-            (F.col("in_context") + F.col("rare_score")).alias("score"),
+            (alone + F.col("in_context") + F.col("other_in_context")).alias("score"),
         )
     )
 
 
+def _unknown_count(n_types: int) -> float:
+    """What discounting takes from all counts, shared among the known tokens and the unknown."""
+    return _DISCOUNT * n_types / (n_types + 1) if n_types else 1.0
+
+
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(counts.columns[0]).agg(F.sum("n").alias("n"))
 
@@ -162,58 +197,138 @@ def _exact_sum(logs: Column) -> Column:
     return F.sum(F.rint(logs * unit).cast("long")) / unit
 
 
-def _broadcast(model: SuffixTreeModel) -> Broadcast:
-    return model.lexicon.sparkSession.sparkContext.broadcast((model.frequent_words, model.levels))
+def _commonest(rows: DataFrame, most: int) -> pa.Table:
+    """At most `most` rows, those with the largest `n`."""
+    too_rare = 0
+    for n, n_rows in sorted(rows.groupBy("n").count().collect(), reverse=True):
+        if (most := most - n_rows) < 0:
+            too_rare = n
+            break
+    return rows.filter(F.col("n") > too_rare).toArrow().combine_chunks()
 
 
-def _root(model: SuffixTreeModel, n_ends: int, word_counts: np.ndarray) -> dict[str, np.ndarray]:
-    counts = np.concatenate([[n_ends, model.n_tokens - n_ends - word_counts.sum()], word_counts])
-    n_known = np.ones(len(counts))
-    n_known[_END] = n_ends > 0
-    n_known[_RARE] = model.n_types - len(word_counts) - n_known[_END]
-    mass = counts + n_known * (model.unknown_count - _DISCOUNT)
-    mass[_RARE] += model.unknown_count
-    return {
-        "keys": np.arange(len(counts)),
-        "counts": counts,
-        "probabilities": np.where(mass > 0, mass, 1) / max(model.n_tokens, 1),
-        "back_off": np.ones(len(counts)),
-    }
+def _scan(
+    texts: DataFrame, lexicon: DataFrame, max_broadcast: int, unknown_count: float = 1.0
+) -> DataFrame:
+    """Replaces `text` by its `symbols`, with sums over the end and the commonest words.
 
+    The `others` stand as the rare symbol until they have met the lexicon.
+    """
+    n_ends = sum(row.n for row in lexicon.filter(F.col("symbol") == _END).collect())
+    head = _commonest(lexicon.filter(F.col("symbol") >= _FIRST_WORD), max_broadcast)
+    shared = texts.sparkSession.sparkContext.broadcast(head)
+    fields = [f"{name} {kind}" for name, kind in texts.dtypes if name != "text"] + [
+        "symbols binary, others array<struct<at: int, word: binary>>",
+        "n_tokens bigint, n_known bigint, base double, alone double",
+    ]
+    scanned = texts.mapInArrow(partial(_encode, shared, n_ends, unknown_count), ", ".join(fields))
+    return materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _other_words(scanned: DataFrame) -> DataFrame:
+    return scanned.select("row", F.inline("others"))
+
+
+def _late_symbols() -> Column:
+    """The places in a text whose word has a symbol of its own, though it was not broadcast."""
+    return F.collect_list(F.when(F.col("symbol") != _RARE, F.struct("at", "symbol"))).alias("late")
+
+
+def _root(lexicon: DataFrame, n_tokens: int, n_types: int) -> DataFrame:
+    """Each symbol as a `key`, with its count `n` and its `probability` without a context."""
+    unknown = _unknown_count(n_types)
+    mass = F.col("n") + F.col("n_known") * (unknown - _DISCOUNT)
+    mass += F.when(F.col("symbol") == _RARE, unknown).otherwise(0.0)
+    return materialize(
+        lexicon.groupBy("symbol")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_known"))
+        .select(
+            F.unhex(F.lpad(F.hex("symbol"), 2 * _WIDTH, "0")).alias("key"),
+            "n",
+            (mass / max(n_tokens, 1)).alias("probability"),
+        )
+    )
 
-def _add_level(
-    levels: list[dict], keys: np.ndarray, counts: np.ndarray, prior_weight: float, penalty: float
-) -> None:
-    """Tests the last level's sequences as contexts, given the frequent ones a symbol longer."""
-    above, n_symbols = levels[-1], len(levels[0]["keys"])
-    context, suffix = np.divmod(keys, n_symbols)
-    if len(levels) > 1:
-        suffix = np.searchsorted(above["keys"], above["suffixes"][context] * n_symbols + suffix)
-    inherited, seen = above["probabilities"][suffix], above["counts"]
 
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(context, values, minlength=len(seen))
+def _next_level(
+    above: DataFrame, listed: DataFrame, depth: int, prior_weight: float, penalty: float
+) -> tuple[DataFrame, DataFrame]:
+    """The sequences of `above` that are retained as contexts, and the level of the longer ones."""
+    n, seen, inherited = F.col("n"), F.col("seen"), F.col("inherited")
+    extended = materialize(
+        listed.withColumn("suffix", F.substring("key", _WIDTH + 1, depth * _WIDTH))
+        .join(above.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
+        .select("key", "n", "inherited")
+    ).withColumn("context", F.substring("key", 1, depth * _WIDTH))
 
     # The symbols not listed after a context are one outcome in its test.
-    rest = seen - per_context(counts)
-    inherited_rest = np.maximum(1 - per_context(inherited), np.finfo(float).eps)
-    divergence = per_context(counts * np.log(counts / (seen[context] * inherited)))
-    divergence += rest * np.log(np.maximum(rest, 1) / (np.maximum(seen, 1) * inherited_rest))
-    n_listed = per_context(np.ones(len(keys)))
-    is_retained = (n_listed > 0) & (divergence > penalty * n_listed)
-
-    smoothed = (counts + prior_weight * inherited) / (seen[context] + prior_weight)
+    rest = seen - F.col("n_followed")
+    inherited_rest = F.greatest(1 - inherited, F.lit(float(np.finfo(float).eps)))
+    divergence = F.col("surprise") - F.col("n_followed") * F.log(seen)
+    divergence += rest * F.log(F.greatest(rest, F.lit(1)) / (seen * inherited_rest))
     left_over = (rest + prior_weight * inherited_rest) / (seen + prior_weight)
-    above["back_off"] = np.where(is_retained, left_over / inherited_rest, 1.0)
-    levels.append(
-        {
-            "keys": keys,
-            "counts": counts,
-            "suffixes": suffix,
-            "probabilities": np.where(is_retained[context], smoothed, inherited),
-            "back_off": np.ones(len(keys)),
-        }
+    contexts = materialize(
+        extended.groupBy("context")
+        .agg(
+            F.count("*").alias("n_listed"),
+            F.sum(n).alias("n_followed"),
+            F.sum(n * F.log(n / inherited)).alias("surprise"),
+            F.sum(inherited).alias("inherited"),
+        )
+        .join(above.selectExpr("key AS context", "n AS seen"), "context")
+        .filter(divergence > penalty * F.col("n_listed"))
+        .select("context", "seen", (left_over / inherited_rest).alias("back_off"))
     )
+    smoothed = (n + prior_weight * inherited) / (seen + prior_weight)
+    level = extended.join(contexts, "context", "left").select(
+        "key",
+        "n",
+        F.coalesce(smoothed, inherited).alias("probability"),
+        F.log10(smoothed / (inherited * F.col("back_off"))).alias("weight"),
+    )
+    return contexts, materialize(level)
+
+
+def _sieve(sequences: DataFrame) -> Broadcast:
+    """A bitmap in which the hash of every `key` is set."""
+    cells = (
+        sequences.select("key")
+        .mapInArrow(_sieve_cells, "cell int, bits bigint")
+        .groupBy("cell")
+        .agg(F.bit_or("bits").alias("bits"))
+        .toArrow()
+    )
+    bitmap = np.zeros(2**_SIEVE_BITS // 64, np.int64)
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return sequences.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _places(values: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell and the bit in a sieve of the sequences of `length` symbols that end at `ends`."""
+    hashes = np.full(len(ends), length, np.uint64)
+    for back in range(length):
+        hashes = (hashes ^ values[ends - back]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    places = (hashes >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)
+    return (places >> 6).astype(np.int32), np.int64(1) << (places & 63)
+
+
+def _sieve_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values, bounds = _unpacked(batch["key"])
+        lengths = np.diff(bounds)
+        for length in np.unique(lengths).tolist():
+            places = _places(values, bounds[1:][lengths == length] - 1, length)
+            yield pa.record_batch(list(places), ["cell", "bits"])
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = arrays.raw_bytes(packed)
+    return data.view(_SYMBOL).astype(np.uint64), bounds // _WIDTH
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return arrays.cut_bytes(values.astype(_SYMBOL).ravel().view(np.uint8), starts * _WIDTH)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,73 +339,99 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(counts.flatten(), ["word", "n"])
 
 
+def _encode(
+    head: Broadcast, n_ends: int, unknown_count: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """An end stands after each text, and one as context before it."""
+    known = head.value["word"].cast(pa.binary()).combine_chunks()
+    # The last symbol is that of the other words, and the last count that of the end.
+    symbols = np.append(head.value["symbol"].to_numpy(), _RARE)
+    counts = np.append(head.value["n"].to_numpy(), n_ends)
+    terms = {
+        "n_known": (counts > 0).astype(np.int64),
+        "base": np.log10(counts + _BASE_PSEUDO_COUNT),
+        "alone": np.log10(np.maximum(counts - _DISCOUNT, 0) + unknown_count),
+    }
+    for batch in arrays.sliced(batches):
+        words = arrays.split_words(batch["text"], arrays.WHITE_SPACE)
+        places, owners = arrays.index_in(words.values, known), arrays.owners(words.bounds)
+        bounds = words.bounds + 2 * np.arange(len(batch) + 1)
+        at = np.arange(len(places)) + 2 * owners + 1
+        values = np.full(bounds[-1], _END, np.int64)
+        values[at] = symbols[places]
+        is_other = places < 0
+        others = pa.StructArray.from_arrays(
+            [(at - bounds[owners])[is_other].astype(np.int32), words.values.filter(is_other)],
+            ["at", "word"],
+        )
+        columns = {name: batch[name] for name in batch.schema.names if name != "text"}
+        columns["symbols"] = _packed(values, bounds[:-1])
+        columns["others"] = arrays.lists(others, np.append(0, np.cumsum(is_other))[words.bounds])
+        columns["n_tokens"] = np.diff(bounds) - 1
+        for name, term in terms.items():
+            sums = np.bincount(owners, term[places] * ~is_other, len(batch)) + term[-1]
+            columns[name] = sums.astype(term.dtype)
+        yield pa.record_batch(columns)
+
+
 class _Symbols:
-    """Texts as one run of symbols. An end stands after each text, and one as context before it."""
-
-    def __init__(self, texts: pa.Array, frequent_words: pa.Array):
-        self.words = arrays.split_words(texts, arrays.WHITE_SPACE)
-        places = arrays.index_in(self.words.values, frequent_words)
-        self.is_rare = places < 0
-        self.bounds = self.words.bounds + 2 * np.arange(len(texts) + 1)
-        self.values = np.full(self.bounds[-1], _END, np.int64)
-        at = np.arange(len(places)) + 2 * arrays.owners(self.words.bounds) + 1
-        self.values[at] = np.where(self.is_rare, _RARE, places + _FIRST_WORD)
-        self.is_token = np.ones(len(self.values), np.bool_)
-        self.is_token[self.bounds[:-1]] = False
-
-    def extensions(self, shorter: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where two frequent sequences overlap in all but a symbol, and their unions' keys."""
-        at = np.flatnonzero((shorter[:-1] >= 0) & (shorter[1:] >= 0) & self.is_token[1:]) + 1
-        return at, shorter[at - 1] * n_symbols + self.values[at]
-
-    def sequences(self, levels: list[dict]) -> Iterator[np.ndarray]:
-        """For each level, the number of its sequence that ends at each position, or -1."""
-        yield (numbers := self.values)
-        for level in levels[1:]:
-            at, keys = self.extensions(numbers, len(levels[0]["keys"]))
-            numbers = np.full(len(self.values), -1)
-            numbers[at] = arrays.index_in(pa.array(keys), pa.array(level["keys"]))
-            yield numbers
-
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values * self.is_token, self.bounds[:-1])
+    """Encoded texts as one run of symbols, with the `late` ones put in their places."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.values, bounds = _unpacked(batch["symbols"])
+        at, symbols = (field.to_numpy() for field in batch["late"].flatten().flatten())
+        n_late = pc.list_value_length(batch["late"]).fill_null(0).to_numpy()
+        self.values[np.repeat(bounds[:-1], n_late) + at] = symbols
+        self.owners = arrays.owners(bounds)
+        self.offsets = np.arange(len(self.values)) - bounds[self.owners]
+
+    def ends(self, length: int) -> np.ndarray:
+        """Where `length` symbols of one text end in a token."""
+        return np.flatnonzero(self.offsets >= max(length - 1, 1))
+
+    def sifted(self, sieve: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+        cells, bits = _places(self.values, ends, length)
+        return ends[sieve[cells] & bits != 0]
+
+    def keys(self, ends: np.ndarray, length: int) -> pa.Array:
+        windows = self.values[ends[:, None] + np.arange(1 - length, 1)]
+        return _packed(windows, np.arange(len(ends)) * length)
 
 
 def _count_sequences(
-    tree: Broadcast, batches: Iterator[pa.RecordBatch]
+    sieve: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    frequent_words, levels = tree.value
-    for batch in arrays.sliced(batches):
-        symbols = _Symbols(batch["text"], frequent_words)
-        *_, longest = symbols.sequences(levels)
-        _, keys = symbols.extensions(longest, len(levels[0]["keys"]))
-        yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "n"])
+    """A sequence can be frequent only if it is so without its first and without its last symbol."""
+    for batch in arrays.sliced(batches, "symbols"):
+        symbols = _Symbols(batch)
+        ends = symbols.sifted(sieve.value, symbols.ends(depth + 1), depth)
+        ends = symbols.sifted(sieve.value, ends - 1, depth) + 1
+        counts = pc.value_counts(symbols.keys(ends, depth + 1))
+        yield pa.record_batch(counts.flatten(), ["key", "n"])
 
 
-def _score_symbols(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    frequent_words, levels = tree.value
-    root = levels[0]
-    for batch in arrays.sliced(batches):
-        symbols = _Symbols(batch["text"], frequent_words)
-        numbers = list(symbols.sequences(levels))
-        probability = root["probabilities"][symbols.values]
-        for above, level, contexts, listed in zip(levels, levels[1:], numbers, numbers[1:]):
-            after = np.flatnonzero(contexts[:-1] >= 0) + 1
-            probability[after] *= above["back_off"][contexts[after - 1]]
-            probability[listed >= 0] = level["probabilities"][listed[listed >= 0]]
-        # A rare word takes its share of the rare symbol from the lexicon later.
-        is_counted = symbols.values != _RARE
-        probability[~is_counted] /= root["probabilities"][_RARE]
-        counts = root["counts"][symbols.values]
-        rare_words = symbols.words.values.filter(symbols.is_rare)
-        rare_bounds = np.append(0, np.cumsum(symbols.is_rare))[symbols.words.bounds]
+def _weigh_sequences(
+    head: Broadcast, sieve: Broadcast, max_depth: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Sums the broadcast weights of each text, and lists the `keys` that may have one too.
+
+    The end after a text pays for backing off from the one before it.
+    """
+    known = head.value["key"].cast(pa.binary()).combine_chunks()
+    weights = np.append(head.value["weight"].to_numpy(), 0.0)
+    lengths = range(1, max_depth + 2)
+    for batch in arrays.sliced(batches, "symbols"):
+        symbols = _Symbols(batch)
+        ends = [symbols.sifted(sieve.value, symbols.ends(length), length) for length in lengths]
+        keys = pa.concat_arrays(list(map(symbols.keys, ends, lengths)))
+        places, owners = arrays.index_in(keys, known), symbols.owners[np.concatenate(ends)]
+        missed = np.flatnonzero(places < 0)
+        missed = missed[np.argsort(owners[missed], kind="stable")]
+        bounds = np.searchsorted(owners[missed], np.arange(len(batch) + 1))
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(symbols.bounds) - 1,
-                "n_known": symbols.per_text((is_counted & (counts > 0)).astype(np.int64)),
-                "base": symbols.per_text(is_counted * np.log10(counts + _BASE_PSEUDO_COUNT)),
-                "in_context": symbols.per_text(np.log10(probability)),
-                "rare_words": arrays.lists(rare_words, rare_bounds),
+                "row": batch["row"],
+                "in_context": np.bincount(owners, weights[places], len(batch)).astype(np.float64),
+                "keys": arrays.lists(keys.take(missed), bounds),
             }
         )

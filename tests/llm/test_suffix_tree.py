@@ -114,6 +114,25 @@ def test_a_longer_context_decides_where_the_shorter_cannot(spark, model):
     assert likely.score > unlikely.score + 3
 
 
+def test_what_is_not_broadcast_is_found_by_joins(spark, training):
+    plain = PlainTree([text for _, text in training])
+    model = suffix_tree.train(documents(spark, training), max_broadcast=4)
+    rows = odd_rows() + [(200 + n, chained(140 + n)) for n in range(20)]
+    found = rows_of(suffix_tree.score(documents(spark, rows), model, max_broadcast=4))
+    for row, expected in zip(found, in_order(plain.row(*row) for row in rows), strict=True):
+        assert row[:3] == expected[:3] and row[3:] == pytest.approx(expected[3:])
+    assert model.n_contexts == len(plain.tables)
+
+
+def test_five_sightings_teach_a_phrase_among_millions_of_tokens(spark):
+    filler = spark.range(600).select(F.repeat(F.lit("pad "), 10_000).alias("text"))
+    phrases = documents(spark, [(0, "pad north snow pad south sun pad")] * 5).select("text")
+    model = suffix_tree.train(filler.union(phrases))
+    rows = [(1, "pad north snow pad south sun pad"), (2, "pad north sun pad south snow pad")]
+    likely, unlikely = suffix_tree.score(documents(spark, rows), model).orderBy("doc_id").collect()
+    assert likely.score > unlikely.score + 3
+
+
 def test_empty_tables(spark, model):
     assert suffix_tree.score(documents(spark, []), model).isEmpty()
     untrained = suffix_tree.train(documents(spark, []))
