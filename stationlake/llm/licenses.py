@@ -2,7 +2,7 @@
 
 Logistic regression over sparse word unigrams and bigrams proposes a family for each paragraph. Its
 probabilities are calibrated on held-out examples, and a comparison with the family's templates must
-confirm it. The scan is one projection of built-in expressions, without a shuffle.
+confirm it. The scan is made of built-in expressions, without a shuffle.
 """
 
 from dataclasses import dataclass, replace
@@ -84,20 +84,21 @@ def scan_licenses(
     is 'unknown' if it speaks of licensing at all. `license` is the likeliest confirmed family, else
     'unknown', else 'none', which a null or empty text gets too. Repeated rows each get their
     result.
+
+    Notices are often wrapped, so each run of consecutive paragraphs with words is also judged as
+    one. What that adds to the findings of its paragraphs has the number of the first of them.
     """
     evidence = [feature for feature in model.features if " " not in feature]
 
     def classify(grams: Column) -> Column:
         return _classify(grams, model, min_probability, min_similarity)
 
-    def finding(paragraph: Column, number: Column) -> Column:
-        def judge(tokens: Column) -> Column:
-            # Every feature has one of these words, so other paragraphs have nothing to weigh.
-            has_features = F.exists(tokens, lambda token: token.isin(evidence))
-            verdict = let(_grams(tokens), classify)
-            return F.when(has_features, verdict.withField("paragraph", number))
-
-        return let(_tokens(paragraph), judge)
+    def judge(passage: Column) -> Column:
+        # Every feature has one of these words, so other passages have nothing to weigh.
+        has_features = F.exists(passage["tokens"], lambda token: token.isin(evidence))
+        verdict = let(_grams(passage["tokens"]), classify).withField("paragraph", passage["first"])
+        found = F.when(has_features, verdict).alias("found")
+        return F.struct(found, passage["last"].alias("last"))
 
     def rank(found: Column) -> Column:
         family = found["family"]
@@ -111,9 +112,53 @@ def scan_licenses(
             findings.alias("findings"),
         )
 
-    judged = F.transform(F.split(or_empty("text"), paragraph_break), finding)
-    findings = F.filter(judged, lambda found: found["family"] != NONE)
-    return docs.select("doc_id", F.inline(F.array(let(findings, summary))))
+    def notices(passages: Column) -> Column:
+        return F.filter(F.transform(passages, judge), lambda one: one["found"]["family"] != NONE)
+
+    paragraphs = F.transform(F.split(or_empty("text"), paragraph_break), _tokens)
+    # Exploding an array of one keeps Spark from nesting these steps, which is slow to plan.
+    judged = docs.select("doc_id", F.explode(F.array(let(paragraphs, _passages))).alias("passages"))
+    judged = judged.select("doc_id", F.explode(F.array(notices(F.col("passages")))).alias("judged"))
+    return judged.select("doc_id", F.inline(F.array(let(_findings(F.col("judged")), summary))))
+
+
+def _passages(paragraphs: Column) -> Column:
+    """The `tokens` of each paragraph and of each run of several, with their `first` and `last`."""
+
+    def passage(first: Column, last: Column, tokens: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), tokens.alias("tokens"))
+
+    def edges(step: int) -> Column:
+        def edge(tokens: Column, at: Column) -> Column:
+            goes_on = F.coalesce(F.size(F.get(paragraphs, at + step)) > 0, F.lit(False))
+            return F.when((F.size(tokens) > 0) & ~goes_on, at)
+
+        return F.filter(F.transform(paragraphs, edge), lambda at: at.isNotNull())
+
+    def run(first: Column, last: Column) -> Column:
+        tokens = F.flatten(F.slice(paragraphs, first + 1, last - first + 1))
+        return F.when(last > first, passage(first, last, tokens))
+
+    runs = F.filter(F.zip_with(edges(-1), edges(1), run), lambda run: run.isNotNull())
+    return F.concat(F.transform(paragraphs, lambda tokens, at: passage(at, at, tokens)), runs)
+
+
+def _findings(judged: Column) -> Column:
+    """Those of single paragraphs, and those of runs that say more than their paragraphs do."""
+
+    def is_new(one: Column) -> Column:
+        first, family = one["found"]["paragraph"], one["found"]["family"]
+
+        def says_as_much(other: Column) -> Column:
+            at = other["found"]["paragraph"]
+            is_part = (at == other["last"]) & at.between(first, one["last"])
+            return is_part & ((family == UNKNOWN) | (family == other["found"]["family"]))
+
+        return (first == one["last"]) | ~F.exists(judged, says_as_much)
+
+    return F.array_sort(
+        F.filter(judged, is_new)["found"], lambda a, b: a["paragraph"] - b["paragraph"]
+    )
 
 
 def _notices() -> list[dict[str, str]]:

@@ -23,6 +23,18 @@ UNSEEN = {
     "All seats are reserved, and the public has rights.": "none",
 }
 
+WRAPPED_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+WRAPPED_BSD = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:
+ * 1. Redistributions of source code must retain the above copyright
+ *    notice, this list of conditions and the following disclaimer."""
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -46,6 +58,17 @@ def test_every_paragraph_of_a_long_text_is_read(spark, model):
     assert all(0.5 < found.probability <= 1 and found.similarity == 1 for found in row.findings)
 
 
+def test_wrapped_notices_are_read_across_their_lines(spark, model):
+    # The copyright line is made up for the test.
+    header = f" * Copyright (c) 2001 Some Press.\n * All rights reserved.\n *\n{WRAPPED_BSD}"
+    texts = [f"{prose(1, 30)}\n\n{WRAPPED_MIT}", WRAPPED_BSD, header, "All rights\n\nreserved"]
+    scanned = licenses.scan_licenses(documents(spark, list(enumerate(texts))), model)
+    rows = scanned.orderBy("doc_id").collect()
+    places = [[(found.paragraph, found.family) for found in row.findings] for row in rows]
+    assert places == [[(2, "MIT")], [(0, "BSD")], [(1, "proprietary"), (3, "BSD")], []]
+    assert [row.license for row in rows] == ["MIT", "BSD", "BSD", "none"]
+
+
 def test_an_unsure_prediction_is_unknown(spark, model):
     docs = documents(spark, [(1, "Released under the MIT License.")])
     assert licenses.scan_licenses(docs, model, min_probability=1.0).first().license == "unknown"
