@@ -16,13 +16,16 @@ from stationlake.llm.markup import Page
 from stationlake.sources.scratch import materialize
 
 
-def site_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6) -> DataFrame:
-    """Each `host` of rows of `url` and `html` with its `templates`: the hashes of its subtrees that
-    are on at least `min_pages` and `min_share` of its pages.
+def site_templates(
+    pages: DataFrame, min_pages: int = 4, min_share: float = 0.6, enough_pages: int = 1000
+) -> DataFrame:
+    """The templates of rows of `url` and `html`, each as a `host` and the hash of a `subtree`.
+
+    A template is on at least `min_pages` of its host's pages, and on either `min_share` or
+    `enough_pages` of them: a large host has several layouts, none of which need be the usual one.
 
     Pages of one host with the same text count once, so an article that is served under many
-    addresses doesn't turn into a template. A host has at most 1 / `min_share` times as many
-    templates as its pages have subtrees on average. Pages without a host teach nothing.
+    addresses doesn't turn into a template. Pages without a host teach nothing.
     """
     distinct_pages = (
         pages.select(url_host("url").alias("host"), utf8("html").alias("html"))
@@ -43,21 +46,22 @@ def site_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6)
     return materialize(
         counts.filter("subtree IS NOT NULL")
         .join(hosts, "host")
-        .filter(F.col("n") >= min_share * F.col("n_pages"))
-        .groupBy("host")
-        .agg(F.collect_list("subtree").alias("templates"))
+        .filter((F.col("n") >= min_share * F.col("n_pages")) | (F.col("n") >= enough_pages))
+        .select("host", "subtree")
     )
 
 
-def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, templates: DataFrame, max_listed: int = 1000) -> DataFrame:
     """`page_id`, `url`, `text` and its `n_chars` for each row of `page_id`, `url` and `html`.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line. A null page, or one without an article, gives an empty text. Broken
     markup is read as far as it goes. Repeated rows each get their result.
 
-    The templates are stored, so Spark knows their size: it broadcasts a small table, and otherwise
-    shuffles by host and splits the hosts that are too large for one task.
+    A host's templates travel with each of its pages as a list. The lists are stored, so Spark knows
+    their size: it broadcasts a small table, and otherwise shuffles by host and splits the hosts
+    that are too large for one task. A host with over `max_listed` templates gets no list; its
+    pages find theirs by a join on host and hash, with the same result.
     """
 
     @F.arrow_udf("string")
@@ -65,12 +69,42 @@ def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         known = (frozenset(found.as_py() or ()) for found in hashes)
         return pa.array(map(Page.text, map(_page, sources), known), pa.string())
 
-    return (
-        pages.select("page_id", "url", "html", url_host("url").alias("host"))
-        .join(templates, "host", "left")
-        .select("page_id", "url", main_text(utf8("html"), "templates").alias("text"))
-        .withColumn("n_chars", F.length("text").cast("long"))
+    hosted = pages.select("page_id", "url", "html", url_host("url").alias("host"))
+    crowded = materialize(
+        templates.groupBy("host").count().filter(F.col("count") > max_listed).select("host")
+    )
+    lists = materialize(
+        templates.join(crowded, "host", "anti")
+        .groupBy("host")
+        .agg(F.collect_list("subtree").alias("templates"))
+    )
+    matched = hosted.join(lists, "host", "left")
+    if not crowded.isEmpty():
+        matched = matched.join(crowded, "host", "anti").unionByName(
+            _with_own_templates(hosted.join(crowded, "host", "semi"), templates)
+        )
+    text = main_text(utf8("html"), "templates").alias("text")
+    return matched.select("page_id", "url", text).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
+
+
+def _with_own_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Gives each page the `templates` of its host that it holds."""
+
+    @F.arrow_udf("array<bigint>")
+    def subtrees(sources: pa.Array) -> pa.Array:
+        hashes = [page.subtree_hashes() for page in map(_page, sources)]
+        return pa.array(hashes, pa.list_(pa.int64()))
+
+    keyed = pages.withColumn("digest", F.unhex(F.sha2(utf8("html"), 256)))
+    held = (
+        keyed.select("host", "digest", F.explode(subtrees(utf8("html"))).alias("subtree"))
+        .join(templates, ["host", "subtree"], "semi")
+        .groupBy("host", "digest")
+        .agg(F.collect_set("subtree").alias("templates"))
     )
+    return keyed.join(held, ["host", "digest"], "left").drop("digest")
 
 
 def _page(source: pa.Scalar) -> Page:

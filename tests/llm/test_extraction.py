@@ -82,3 +82,18 @@ def test_odd_rows(spark):
     expected = [row(*page[:2], text) for page, text in zip(rows, ["\U0001f600", "", "", long])]
     assert extracted(spark, rows * 2) == in_order(expected * 2)
     assert extracted(spark, []) == []
+
+
+def test_each_layout_of_a_large_host_is_a_template(spark):
+    def page(n: int) -> tuple:
+        section = ("en", "de", "fr")[n % 3]
+        html = f"<div>Greetings from the {section} desk</div><div>{prose(n, 12)}</div>"
+        return n, f"https://big.example/{section}/{n}", html
+
+    rows = [*map(page, range(3000)), (3000, "https://small.example/", page(0)[2])]
+    expected = [row(n, url, prose(n, 12)) for n, url, _ in rows[:-1]]
+    expected.append(row(*rows[-1][:2], f"Greetings from the en desk\n\n{prose(0, 12)}"))
+    pages = local_frame(spark, rows, "page_id bigint, url string, html string")
+    templates = site_templates(pages)
+    assert rows_of(extract_text(pages, templates)) == in_order(expected)
+    assert rows_of(extract_text(pages, templates, max_listed=2)) == in_order(expected)
