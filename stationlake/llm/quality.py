@@ -61,14 +61,11 @@ class Limits:
     min_histogram_words: int = 50
 
 
-def fit_references(
-    docs: DataFrame, n_words: int = 20, min_words: int = 1000, max_languages: int = 500
-) -> list[Reference]:
+def fit_references(docs: DataFrame, n_words: int = 20, min_words: int = 1000) -> list[Reference]:
     """Learns a reference from all rows of `text` for each `lang` with at least `min_words`.
 
     Words count as they are written. A class's share is its median over the distinct histograms, so
-    neither junk nor a flood of copies moves it. Only the `max_languages` largest languages are
-    collected. Rows without a language form the language 'und'.
+    neither junk nor a flood of copies moves it. Rows without a language form the language 'und'.
     """
     texts = docs.select(_language("lang").alias("lang"), or_empty("text").alias("text"))
     counts = materialize(
@@ -97,7 +94,7 @@ def fit_references(
     )
     languages = sizes.join(commonest, "lang").join(usual, "lang")
     references = []
-    for row in languages.orderBy(F.desc("size"), "lang").limit(max_languages).collect():
+    for row in languages.orderBy(F.desc("size"), "lang").collect():
         common = [entry.n for entry in row.commonest]
         references.append(
             Reference(
@@ -121,9 +118,10 @@ def judge_quality(
     - `base_failed` says that there are too few words, or too many repeated ones.
     - `reason` is the first rule broken: 'short', 'repetitive', 'characters' or 'words'.
 
-    A null text is empty, and so too short. A text whose language is null or has no reference is
-    held against the one whose common words it uses most. A distance is null, and rejects nothing,
-    below its minimum length or without references. Repeated rows each get their result.
+    A null text is empty, and so too short. A text that declares no language is held against the
+    reference whose common words it uses most, and any other only against that of its own language.
+    A distance is null, and rejects nothing, below its minimum length or without such a reference.
+    Repeated rows each get their result.
     """
     return docs.select("doc_id", F.inline(F.array(_verdict(references, limits))))
 
@@ -255,7 +253,8 @@ def _against_reference(hits: Column, n_words: Column, known: Column) -> Column:
 
     declared = F.filter(known, lambda reference: reference["lang"] == F.col("lang").cast("string"))
     likeliest = F.get(known, F.array_min(F.transform(known, misfit))["index"])
-    return let(F.coalesce(F.get(declared, 0), likeliest), histogram)
+    is_undeclared = _language("lang").isin(UNDECLARED, "")
+    return let(F.coalesce(F.get(declared, 0), F.when(is_undeclared, likeliest)), histogram)
 
 
 def _n_duplicate_lines(text: Column) -> Column:

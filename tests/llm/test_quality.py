@@ -44,7 +44,7 @@ def test_the_counts_are_those_of_plain_counting(spark, references):
     assert rows_of(judged, *BASE) == in_order(plain_counts(*row) for row in rows)
 
 
-@pytest.mark.parametrize("lang", ["en", "xx", None])
+@pytest.mark.parametrize("lang", ["en", "und", None])
 def test_each_kind_of_junk_is_rejected_for_its_reason(spark, references, lang):
     keywords = " ".join(word for word in prose(105, 600).split() if len(word) > 5)
     texts = {
@@ -64,6 +64,23 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark, references, lang):
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id") == [(0,), (1,), (2,)]
 
 
+def test_a_declared_language_is_never_held_against_another(spark, references):
+    foreign = " ".join(word for word in prose(105, 600).split() if len(word) > 5)
+    docs = documents(spark, [(0, foreign), (1, prose(106, 24) * 3), (2, "Too short.")], "xx")
+    judged = quality.judge_quality(docs, references)
+    found = rows_of(judged, "doc_id", "reason", "reference_lang", "class_distance", "word_distance")
+    reasons = [None, "repetitive", "short"]
+    assert found == [(n, reason, None, None, None) for n, reason in enumerate(reasons)]
+    assert rows_of(quality.drop_low_quality(docs, references), "doc_id") == [(0,)]
+
+
+def test_every_language_gets_its_own_reference(spark):
+    docs = documents(spark, [(n, prose(n, 1000)) for n in range(510)])
+    docs = docs.withColumn("lang", F.concat(F.lit("l"), F.col("doc_id").cast("string")))
+    judged = quality.judge_quality(docs, quality.fit_references(docs))
+    assert rows_of(judged, "doc_id", "reference_lang") == in_order((n, f"l{n}") for n in range(510))
+
+
 def test_the_distance_is_in_bits(spark):
     def distance(counts, shares):
         return quality.jensen_shannon(F.lit(counts), F.lit(shares))
