@@ -14,28 +14,33 @@ from stationlake.analytics import models
 from stationlake.analytics.backlog import audit_raw_zone
 from stationlake.analytics.registry import TABLE_REPORTS, TOPIC_REPORTS
 from stationlake.operators.validation import check_files
-from stationlake.plans import batch_loads, publish
+from stationlake.plans import batch_loads, curated, publish
 from stationlake.plans.lake import LakeLayout, load_lake, maintain_table
-from stationlake.queries import ingest, reports, science, topic, upkeep
+from stationlake.plans.rollback import roll_back_loads
+from stationlake.queries import ingest, recovery, reports, science, topic, upkeep
 from stationlake.schema import STORED_DEFAULTS, TABLE_SCHEMA, TRACKED_SCHEMA, UNKNOWN_COUNTRY
-from stationlake.session import lake_session
-from stationlake.sources.files import count_from_one, scan_delimited
-from stationlake.sources.landing import land_new_files, list_delivered, list_landed
-from stationlake.sources.scratch import scratch_scope
-from stationlake.sources.topic import (
-    MESSAGES_PER_BATCH,
-    FolderTopic,
-    Topic,
-    open_topic,
-    read_messages,
+from stationlake.session import lake_session, session_options
+from stationlake.sources.files import MULTILINE_CELLS, count_from_one, scan_delimited
+from stationlake.sources.landing import (
+    RANGE_BYTES,
+    land_new_files,
+    landed_checksums,
+    list_delivered,
+    list_landed,
 )
+from stationlake.sources.ledger import Ledger
+from stationlake.sources.scratch import scratch_scope
+from stationlake.sources.topic import MESSAGES_PER_BATCH, Topic, open_topic, read_messages
 from stationlake.streaming import consumers, from_files, live_tables, revisions, sessions, to_table
 from stationlake.streaming.runner import TRIGGER_SECONDS, Run
-from stationlake.table import catalog, compaction, partitions, repairs
+from stationlake.table import catalog, clustering, compaction, lease, partitions, repairs, snapshots
+from stationlake.table.added_measures import add_measure
 from stationlake.table.sql import query_table
+from stationlake.table.statistics import stored_partition_statistics
 
 _MANIFEST_SCHEMA = "file_name string, data_year int"
 _SHOWN_ROWS = 50
+_BY_STATION = "observations_by_station"
 
 _LIVE_TABLES = {
     "monthly_summary": live_tables.stream_monthly_summary,
@@ -66,6 +71,16 @@ _OPTIONS = {
     "statement": {"help": "SQL, with :name for each parameter"},
     "query": {"help": "name of a function in stationlake.queries"},
     "snapshot": {"help": "folder of Parquet exports"},
+    "snapshot_name": {"help": "letters, digits, '_', '.' and '-'"},
+    "snapshot_names": {"nargs": "*"},
+    "station_id": {},
+    "column": {"help": "name of the new column"},
+    "message_key": {"help": "the key under which messages carry it"},
+    "--part-bytes": {"type": int, "default": RANGE_BYTES, "help": "what one task copies"},
+    "--in-parts": {"action": "store_true", "help": "keep resumable parts on mounted storage too"},
+    "--max-unsaved": {"type": int, "default": publish.MAX_UNSAVED, "metavar": "RECORDS"},
+    "--rows-per-file": {"type": int, "default": clustering.ROWS_PER_FILE},
+    "--as-of": {"metavar": "SNAPSHOT", "help": "read the table as it was at this snapshot"},
     "--files": {"nargs": "+", "help": "only these files of the raw zone"},
     "--topic": {"help": "kafka://servers/name or a folder (default: the lake's topic folder)"},
     "--start": {"choices": ["earliest", "latest"], "default": "earliest"},
@@ -122,13 +137,10 @@ class Job:
     def manifest(self) -> DataFrame:
         return self.spark.read.csv(self.args.manifest, _MANIFEST_SCHEMA, header=True)
 
-    @property
-    def messages(self) -> DataFrame:
-        start = self.args.start
-        if start == "latest" and isinstance(self.topic, FolderTopic):
-            job = getattr(self.args, "name", self.args.command)
-            start = self.topic.end_offsets(self.spark, self.lake.checkpoint(f"{job}-start"))
-        return read_messages(self.spark, self.topic, start, self.args.intake)
+    def stream(self, checkpoint: str) -> tuple[DataFrame, Run]:
+        """The topic's messages for the stream with that checkpoint, and how it runs."""
+        run, start, intake = self.run(checkpoint), self.args.start, self.args.intake
+        return read_messages(self.spark, self.topic, start, intake, run.checkpoint), run
 
     def run(self, checkpoint: str) -> Run:
         return Run(self.lake.checkpoint(checkpoint), None if self.args.drain else self.args.trigger)
@@ -161,10 +173,17 @@ def _load(job: Job) -> Result:
     return partitions.partition_file_counts(table)
 
 
-@command("land", "manifest", "drop_folder")
+@command("land", "manifest", "drop_folder", "--part-bytes", "--in-parts")
 def _land(job: Job) -> Result:
     """Copy the listed files that are new into the raw zone."""
-    return land_new_files(job.manifest, job.args.drop_folder, job.lake.raw_zone)
+    parts = job.args.part_bytes, job.args.in_parts
+    return land_new_files(job.manifest, job.args.drop_folder, job.lake.raw_zone, *parts)
+
+
+@command("checksums")
+def _checksums(job: Job) -> Result:
+    """Give the size and CRC-32 of each landed file."""
+    return landed_checksums(job.spark, job.lake.raw_zone)
 
 
 @command("audit", "manifest", "drop_folder")
@@ -174,13 +193,24 @@ def _audit(job: Job) -> Result:
     return audit_raw_zone(job.manifest, delivered, list_landed(job.spark, job.lake.raw_zone))
 
 
-@command("publish", "--files", "--topic")
+@command("publish", "--files", "--topic", "--max-unsaved")
 def _publish(job: Job) -> Result:
     """Publish the records of the raw zone that have not been sent yet."""
     lake, names = job.lake, job.args.files
-    return publish.resume_publishing(
-        job.spark, lake.raw_zone, job.topic, lake.sent_records, names, lake.ingest_reports
-    )
+    what = lake.raw_zone, job.topic, lake.sent_records, names, lake.ingest_reports
+    return publish.resume_publishing(job.spark, *what, max_unsaved=job.args.max_unsaved)
+
+
+@command("progress")
+def _progress(job: Job) -> Result:
+    """Show which ranges of each file's records have been published."""
+    return Ledger(job.spark, job.lake.sent_records).sent_ranges()
+
+
+@command("roll-back", "--files")
+def _roll_back(job: Job) -> Result:
+    """Take the records of unfinished loads, or of the named files, out of the table again."""
+    return roll_back_loads(job.table, job.lake.raw_zone, job.lake.sent_records, job.args.files)
 
 
 @command("stream-publish", "--topic", "--trigger", "--drain")
@@ -204,7 +234,7 @@ def _quarantine(job: Job) -> Result:
 @command("republish", "--topic")
 def _republish(job: Job) -> Result:
     """Send every stored row to a topic again."""
-    return publish.republish_table(catalog.scan_table(job.table), job.topic)
+    return publish.republish_table(catalog.scan_table(job.table), job.topic, job.table.measures)
 
 
 @command("backfill", "manifest", "first_year", "last_year")
@@ -232,30 +262,32 @@ def _load_missing(job: Job) -> Result:
 def _stream(job: Job) -> Result:
     """Append every message to the table."""
     defaults = {"country_code": UNKNOWN_COUNTRY} if job.args.keep_nulls else STORED_DEFAULTS
-    run = job.run("store")
-    return to_table.stream_to_table(job.messages, job.table, run, defaults, job.args.compact_every)
+    messages, run = job.stream("store")
+    return to_table.stream_to_table(messages, job.table, run, defaults, job.args.compact_every)
 
 
 @command("stream-usable", "folder", *_STREAM_OPTIONS)
 def _stream_usable(job: Job) -> Result:
     """Append usable messages to the table, and the others to a dead-letter folder."""
-    run = job.run("usable")
-    return to_table.stream_with_dead_letters(job.messages, job.table, job.args.folder, run)
+    messages, run = job.stream("usable")
+    return to_table.stream_with_dead_letters(messages, job.table, job.args.folder, run)
 
 
 @command("stream-distinct", *_STREAM_OPTIONS, "--against-table")
 def _stream_distinct(job: Job) -> Result:
     """Append the first copy of each message."""
     if job.args.against_table:
-        return to_table.stream_unstored(job.messages, job.table, job.run("unstored"))
-    return to_table.stream_distinct(job.messages, job.table, job.run("first_copies"))
+        messages, run = job.stream("unstored")
+        return to_table.stream_unstored(messages, job.table, run)
+    messages, run = job.stream("first_copies")
+    return to_table.stream_distinct(messages, job.table, run)
 
 
 @command("stream-upserts", "--merge-every", *_STREAM_OPTIONS)
 def _stream_upserts(job: Job) -> Result:
     """Let messages replace the stored rows of their station-day."""
-    run = job.run("upserts")
-    return to_table.stream_upserts(job.messages, job.table, run, job.args.merge_every)
+    messages, run = job.stream("upserts")
+    return to_table.stream_upserts(messages, job.table, run, job.args.merge_every)
 
 
 @command("stream-files", "--trigger", "--drain")
@@ -270,14 +302,16 @@ def _live(job: Job) -> Result:
     """Keep a live table of the topic up to date."""
     name = job.args.name
     options = {"busy_stations": job.args.busy} if name == "revision_history" else {}
-    return _LIVE_TABLES[name](job.messages, job.database, name, job.run(name), **options)
+    messages, run = job.stream(name)
+    return _LIVE_TABLES[name](messages, job.database, name, run, **options)
 
 
 @command("alerts", "folder", *_STREAM_OPTIONS)
 def _alerts(job: Job) -> Result:
     """Add an alert to a folder whenever a message beats its station's stored record."""
     stored = catalog.scan_table(job.table)
-    return consumers.stream_record_alerts(job.messages, stored, job.args.folder, job.run("alerts"))
+    messages, run = job.stream("alerts")
+    return consumers.stream_record_alerts(messages, stored, job.args.folder, run)
 
 
 @command("compact", "--threshold", "--budget", "--max-file-bytes")
@@ -300,6 +334,64 @@ def _maintain(job: Job) -> Result:
     return maintain_table(job.table, job.args.threshold)
 
 
+@command("statistics")
+def _statistics(job: Job) -> Result:
+    """Show the statistics of each partition and column, as the last upkeep stored them."""
+    return stored_partition_statistics(job.table)
+
+
+@command("snapshot", "snapshot_name")
+def _snapshot(job: Job) -> Result:
+    """Name the table's present state, and list the snapshots."""
+    snapshots.take_snapshot(job.table, job.args.snapshot_name)
+    return snapshots.list_snapshots(job.table)
+
+
+@command("snapshots")
+def _snapshots(job: Job) -> Result:
+    """List the snapshots that have not expired."""
+    return snapshots.list_snapshots(job.table)
+
+
+@command("restore", "snapshot_name")
+def _restore(job: Job) -> Result:
+    """Return the table to a snapshot."""
+    return snapshots.restore_snapshot(job.table, job.args.snapshot_name)
+
+
+@command("expire", "snapshot_names")
+def _expire(job: Job) -> Result:
+    """End the named snapshots, if any, and list the retired files that can now be deleted."""
+    return snapshots.expire_snapshots(job.table, job.args.snapshot_names)
+
+
+@command("add-measure", "column", "message_key")
+def _add_measure(job: Job) -> Result:
+    """Give the table a column for one more number of the messages, and show its columns."""
+    table = add_measure(job.table, job.args.column, job.args.message_key)
+    return catalog.verify_table(job.spark, table.database, table.short_name)
+
+
+@command("cluster", "--rows-per-file")
+def _cluster(job: Job) -> Result:
+    """Write a copy of the table in the order of station and date, and show its files."""
+    rows, limit = catalog.scan_whole_table(job.table), job.args.rows_per_file
+    return clustering.cluster_by_station(rows, job.database, _BY_STATION, limit).ranges()
+
+
+@command("station", "station_id")
+def _station(job: Job) -> Result:
+    """Read one station's whole history from that copy."""
+    return clustering.ClusteredCopy(job.database, _BY_STATION).station_rows(job.args.station_id)
+
+
+@command("curate", "--topic")
+def _curate(job: Job) -> Result:
+    """Store one clean row per station-day from the table, the raw zone and the topic."""
+    stored, messages = catalog.scan_whole_table(job.table), job.topic.read(job.spark)
+    return curated.build_curated(job.database, stored, job.lake.raw_zone, messages)
+
+
 @command("register")
 def _register(job: Job) -> Result:
     """Register the stored partitions that the catalog lacks."""
@@ -324,11 +416,13 @@ def _repair_countries(job: Job) -> Result:
     return repairs.repair_unknown_country(job.table)
 
 
-@command("report", "report", "--topic", "--save-as")
+@command("report", "report", "--topic", "--as-of", "--save-as")
 def _report(job: Job) -> Result:
     """Run an analysis of the table or of the topic."""
     name = job.args.report
-    if name in TABLE_REPORTS:
+    if name in TABLE_REPORTS and job.args.as_of:
+        rows = TABLE_REPORTS[name](snapshots.read_snapshot(job.table, job.args.as_of))
+    elif name in TABLE_REPORTS:
         rows = TABLE_REPORTS[name](catalog.scan_whole_table(job.table))
     else:
         rows = TOPIC_REPORTS[name](job.topic.read(job.spark))
@@ -353,7 +447,7 @@ def _query(job: Job) -> Result:
     """Run a report, or rehearse a job, on a snapshot."""
     known = {
         name: function
-        for module in (ingest, topic, upkeep, reports, science)
+        for module in (ingest, topic, upkeep, recovery, reports, science)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -367,6 +461,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--lake", help="root folder of the lake: a path or a storage URI")
     parser.add_argument("--database", default=catalog.DEFAULT_DATABASE)
     parser.add_argument("--output", help="write the result to this new Parquet folder")
+    parser.add_argument("--multiline", action="store_true", default=None, help="cells span lines")
+    parser.add_argument("--wait", type=float, help="seconds to wait for the table's other writers")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (function, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -377,8 +473,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(argv)
-    with scratch_scope():
-        result = _COMMANDS[args.command][0](Job(spark or lake_session(), args))
+    spark = spark or lake_session()
+    settings = {MULTILINE_CELLS: args.multiline, lease.WAIT_SECONDS: args.wait}
+    given = {key: value for key, value in settings.items() if value is not None}
+    with session_options(spark, given), scratch_scope():
+        result = _COMMANDS[args.command][0](Job(spark, args))
         if isinstance(result, StreamingQuery):
             result.awaitTermination()
         elif result is not None and args.output:

@@ -1,9 +1,10 @@
 """Cells of a semicolon-separated line.
 
 A cell that begins with `"` is quoted up to the closing quote, or to the end of the line if there
-is none. Inside, `;` is text and `""` is one quote. Any other quote is text, and no cell spans
-lines. `from_csv` can't tell how many cells a bad line has and recovers from stray quotes in its
-own way, so the rule is spelled out here; lines without quotes never reach a regular expression.
+is none. Inside, `;` is text and `""` is one quote. Any other quote is text. A cell spans lines
+only if `operators.multiline` has joined them. `from_csv` can't tell how many cells a bad line has
+and recovers from stray quotes in its own way, so the rule is spelled out here; lines without quotes
+never reach a regular expression.
 """
 
 from pyspark.sql import Column
@@ -41,6 +42,12 @@ def count_pieces(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR))) + 1
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line's last cell opens a quote and doesn't close it."""
+    closed_cell = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^{SEPARATOR}]*+'
+    return line.rlike(f'\\A(?:{closed_cell}{SEPARATOR})*+"{_INSIDE_QUOTES}\\z')
+
+
 def is_blank(line: Column) -> Column:
     """Whether the line holds nothing but white space."""
     return F.ltrim(line, F.lit(WHITE_SPACE)) == ""

@@ -2,9 +2,12 @@
 
 Spark's readers pass over a file whose name starts with `_` or `.`, stumble over a colon, and unpack
 what ends like an archive. Such a file is kept as `%<URL-encoded name>%`, and so is one whose own
-name starts with `%`, so that every name can be told back.
+name starts with `%`, so that every name can be told back. A file that was landed in parts has a
+note named `%<URL-encoded name>%parts` instead, which says where they are.
 """
 
+NOTE_PATTERN = "%*%parts"
+
 _NEEDS_ESCAPE = r"\A(?:[._%]|\z)|[/:\x00]|\.(?:gz|gzip|bz2|zst|zstd|lz4|snappy|deflate|_COPYING_)\z"
 
 
@@ -18,3 +21,17 @@ def delivered_name(stored: str) -> str:
     """The inverse of `stored_name`. A name that it can't have made stays as it is."""
     inside = rf"try_url_decode(regexp_extract({stored}, r'\A%(.*)%\z', 1))"
     return f"if(startswith({stored}, '%') AND {stored_name(inside)} = {stored}, {inside}, {stored})"
+
+
+def note_name(delivered: str) -> str:
+    """SQL for the name of the note of a file in parts."""
+    return f"concat('%', url_encode({delivered}), '%parts')"
+
+
+def is_note(stored: str) -> str:
+    return f"(startswith({stored}, '%') AND endswith({stored}, '%parts'))"
+
+
+def noted_name(note: str) -> str:
+    """The inverse of `note_name`."""
+    return rf"try_url_decode(regexp_extract({note}, r'\A%(.*)%parts\z', 1))"

@@ -16,6 +16,11 @@ def as_partition_value(text: Column) -> Column:
     return F.when(~text.isin("", NULL_PARTITION), text)
 
 
+def as_partition(*keys: str | int | None) -> Partition:
+    """`as_partition_value` for keys that are known."""
+    return tuple(None if key in ("", NULL_PARTITION) else key for key in keys)
+
+
 def partition_label(keys: Sequence[str]) -> Column:
     """One never-null string per partition. It is hexadecimal, so any key is safe in SQL text."""
     return F.expr(_label_sql(keys))

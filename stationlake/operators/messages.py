@@ -5,11 +5,12 @@ and is never dropped. Unknown keys are ignored, and a field of the wrong type nu
 """
 
 import secrets
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.schema import FIELD_COLUMNS, FIELDS, TEXT_FIELDS
+from stationlake.schema import FIELD_COLUMNS, FIELDS, NO_MEASURES, TEXT_FIELDS
 
 # Names the envelope around a payload and marks its end. A payload that closes the envelope early
 # can't guess it, and so can't make it look whole again.
@@ -30,16 +31,20 @@ _PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,17}+)(?:\.\d{1,17}+)?(?=[,}])"
 _NEXT_PLAIN_ENTRY = rf"\G((?:{_KEY}null)*+{_KEY})(?:{_PLAIN_STRING}|{_PLAIN_NUMBER})"
 
 
-def encode_json(fields: DataFrame) -> DataFrame:
-    """One `payload` per row of fields, with nulls spelled out."""
-    text = F.to_json(F.struct(*FIELDS), {"ignoreNullFields": "false"})
-    return fields.select(text.cast("binary").alias("payload"))
+def encode_json(
+    fields: DataFrame, keep: Sequence[str] = (), measures: Mapping[str, str] = NO_MEASURES
+) -> DataFrame:
+    """One `payload` per row of fields, with nulls spelled out, after the columns in `keep`."""
+    added = (F.col(column).alias(key) for column, key in measures.items())
+    text = F.to_json(F.struct(*FIELDS, *added), {"ignoreNullFields": "false"})
+    return fields.select(*keep, text.cast("binary").alias("payload"))
 
 
-def to_fields(observations: DataFrame) -> DataFrame:
+def to_fields(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Table rows under their field names, ready to be sent again. Values are unchanged."""
     renamed = (f"{column} AS {field}" for field, column in FIELD_COLUMNS.items())
-    return observations.selectExpr(*renamed).withColumn("date", F.col("date").cast("string"))
+    fields = observations.select(*map(F.expr, renamed), *keep)
+    return fields.withColumn("date", F.col("date").cast("string"))
 
 
 def decode_payload(payload: Column) -> Column:
@@ -47,24 +52,30 @@ def decode_payload(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def decode_json(messages: DataFrame, number_type: str = "float") -> DataFrame:
+def decode_json(
+    messages: DataFrame, number_type: str = "float", measures: Mapping[str, str] = NO_MEASURES
+) -> DataFrame:
     """Adds `message`, a struct of the fields, which is null if the `payload` is broken.
 
     Nearly all payloads are parsed once, straight into their types. That parse can't tell a
     mistyped field from bad syntax, so the few it balks at are parsed again with open types.
+
+    Each of `measures` is one more number field, read from its key and named as its column.
     """
-    fields = ", ".join(f"{_typed_field(f'open.{_SEAL}[0]', field)} AS {field}" for field in FIELDS)
+    keys = (*FIELDS, *measures.values())
+    fields = ", ".join(f"{_typed_field(f'open.{_SEAL}[0]', key)} AS `{key}`" for key in keys)
     # As a generator's output, the message is parsed once and later filters can't repeat that.
     message = f"""
         explode(if({_is_one_object("_typed")} AND NOT {_MAY_HAVE_FOREIGN_NUMBER},
                    array(_typed.{_SEAL}[0]),
-                   transform(array({_parse_open(_fields_type("variant"))}),
+                   transform(array({_parse_open(_fields_type(keys, "variant"))}),
                              open -> if({_is_one_object("open")}, struct({fields}), NULL))))"""
+    named_type = _fields_type((*FIELDS, *measures), number_type)
     return (
         messages.withColumn("_text", decode_payload(F.col("payload")))
-        .withColumn("_typed", F.expr(_parse(_fields_type("double"))))
+        .withColumn("_typed", F.expr(_parse(_fields_type(keys, "double"))))
         .withColumn("message", F.expr(message))
-        .withColumn("message", F.col("message").cast(_fields_type(number_type)))
+        .withColumn("message", F.col("message").cast(named_type))
         .drop("_text", "_typed")
     )
 
@@ -74,9 +85,11 @@ def flatten_message(decoded: DataFrame) -> DataFrame:
     return decoded.selectExpr("*", "message.*", "message IS NULL AS is_broken").drop("message")
 
 
-def decode_messages(messages: DataFrame, number_type: str = "float") -> DataFrame:
+def decode_messages(
+    messages: DataFrame, number_type: str = "float", measures: Mapping[str, str] = NO_MEASURES
+) -> DataFrame:
     """The messages with their fields as columns. Numbers travel as 32-bit floats by default."""
-    return flatten_message(decode_json(messages, number_type))
+    return flatten_message(decode_json(messages, number_type, measures))
 
 
 def message_shape(payload: Column) -> Column:
@@ -109,8 +122,8 @@ def top_level_entries(messages: DataFrame) -> DataFrame:
     )
 
 
-def _fields_type(number_type: str) -> str:
-    types = (f"{field}: {'string' if field in TEXT_FIELDS else number_type}" for field in FIELDS)
+def _fields_type(fields: Iterable[str], number_type: str) -> str:
+    types = (f"`{field}`: {'string' if field in TEXT_FIELDS else number_type}" for field in fields)
     return f"struct<{', '.join(types)}>"
 
 
@@ -137,7 +150,7 @@ def _is_one_object(parsed: str) -> str:
 
 def _typed_field(message: str, field: str) -> str:
     """The field of an openly typed message; a number field that holds no number is null."""
-    value = f"{message}.{field}"
+    value = f"{message}.`{field}`"
     if field in TEXT_FIELDS:
         return value
     return (

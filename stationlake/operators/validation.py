@@ -72,11 +72,13 @@ def index_lines(lines: DataFrame) -> DataFrame:
     """One stored row per 64 line numbers of a file, from `start` on.
 
     `records`, `malformed` and `headers` have a bit set for each line of that kind. `first_text` is
-    the first non-blank line and `first_proper` the first that could open a file.
+    the first non-blank line and `first_proper` the first that could open a file. The `split` of
+    the lines is kept if they have one.
     """
     line, line_no = F.col("line"), F.col("line_no")
+    origin = [column for column in ("file_name", "split") if column in lines.columns]
     marks = lines.select(
-        "file_name",
+        *origin,
         F.expr("line_no & -64").alias("start"),
         F.expr("shiftleft(1L, int(line_no & 63))").alias("bit"),
         line_kind().alias("kind"),
@@ -84,7 +86,7 @@ def index_lines(lines: DataFrame) -> DataFrame:
         F.when(delimited.is_proper_header(line), line_no).alias("proper"),
     )
     return materialize(
-        marks.groupBy("file_name", "start").agg(
+        marks.groupBy(*origin, "start").agg(
             F.expr("bit_or(if(kind = 'record', bit, 0)) AS records"),
             F.expr("bit_or(if(kind = 'malformed', bit, 0)) AS malformed"),
             F.expr("bit_or(if(kind = 'header', bit, 0)) AS headers"),
@@ -151,6 +153,31 @@ class CheckedFiles:
             .drop("resume_at")
         )
 
+    def records_within(self, ranges: DataFrame) -> DataFrame:
+        """The `records` in `ranges`: of a `file_name`, from `first_record` to before `end_record`.
+
+        They are counted from 0. Ranges meet records block by block, so no file is one key.
+        """
+        sizes = self.report().select("file_name", "n_valid")
+        last = "least(end_record, n_valid) - 1"
+        blocks = f"sequence(first_record div {_LINES_PER_BLOCK}, ({last}) div {_LINES_PER_BLOCK})"
+        wanted = (
+            ranges.join(sizes, "file_name")
+            .filter(f"first_record <= {last}")
+            .withColumn("block", F.explode(F.expr(blocks)))
+        )
+        lines = (
+            _lines_of(_with_records_before(self.index), "records")
+            .withColumn("block", F.expr(f"records_before div {_LINES_PER_BLOCK}"))
+            .join(wanted, ["file_name", "block"])
+            .filter("records_before >= first_record AND records_before < end_record")
+        )
+        return self.records().join(lines, ["file_name", "line_no"], "left_semi")
+
+    def records_per_split(self) -> DataFrame:
+        """Each `file_name` and `split` with its number of records, before any verdict."""
+        return self.index.groupBy("file_name", "split").agg(F.sum(F.bit_count("records")))
+
     def rejects(self) -> DataFrame:
         """Each line that is neither a header nor published, as delivered, with the reason."""
         line = F.col("line")

@@ -21,7 +21,7 @@ from stationlake.sources.landing import listed_for_years
 from stationlake.sources.scratch import materialize
 from stationlake.table.catalog import Table, scan_storage
 from stationlake.table.partitions import register_missing_partitions
-from stationlake.table.rewrite import Rewrite, append_rows, finish_interrupted_rewrite
+from stationlake.table.rewrite import Rewrite, append_rows, writes_table
 
 
 def delivered_observations(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,6 +38,7 @@ def backfill_years(
     append_rows(table, delivered_observations(scan_delimited(table.spark, raw_zone, names)))
 
 
+@writes_table
 def reload_year(table: Table, raw_zone: str, year: int) -> dict[Partition, int]:
     """Replaces each partition of `year` for which the files have records, and no other.
 
@@ -47,12 +48,12 @@ def reload_year(table: Table, raw_zone: str, year: int) -> dict[Partition, int]:
     return Rewrite(table).replace(delivered.filter(F.col("year") == year))
 
 
+@writes_table
 def load_missing_observations(table: Table, raw_zone: str) -> DataFrame:
     """Inserts the station-days that the table lacks, so a rerun adds nothing, and returns them.
 
     Of several records for one station-day, the last one of the file with the greatest name wins.
     """
-    finish_interrupted_rewrite(table)
     origin = ("file_name", "line_no")
     values = [column for column in TABLE_COLUMNS if column not in STATION_DAY]
     candidates = materialize(

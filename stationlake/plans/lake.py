@@ -18,6 +18,8 @@ from stationlake.streaming.runner import Run
 from stationlake.streaming.to_table import stream_to_table
 from stationlake.table.catalog import DEFAULT_DATABASE, Table, create_database, create_table
 from stationlake.table.compaction import FILE_THRESHOLD, compact_partitions
+from stationlake.table.file_index import fold_index
+from stationlake.table.rewrite import writes_table
 from stationlake.table.statistics import analyze_table
 
 
@@ -53,9 +55,14 @@ class LakeLayout:
         return f"{self.root}/checkpoints/{job}"
 
 
+@writes_table
 def maintain_table(table: Table, threshold: int = FILE_THRESHOLD) -> DataFrame:
-    """Compacts and, only if that succeeded, stores and returns the column statistics."""
+    """Compacts and, only if that succeeded, stores and returns the column statistics.
+
+    It reads no row of a partition that has not changed since the last run.
+    """
     compact_partitions(table, threshold)
+    fold_index(table, threshold)
     return analyze_table(table)
 
 

@@ -1,31 +1,47 @@
 """Batch jobs that put observations on the topic."""
 
+import hashlib
 import json
-import uuid
-from collections.abc import Collection, Iterator
+import logging
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators.frames import local_frame
 from stationlake.operators.messages import encode_json, to_fields
 from stationlake.operators.parsing import parse_observations
 from stationlake.operators.validation import CheckedFiles, check_for_load
-from stationlake.sources.files import FILES_PER_GROUP, list_files, scan_delimited
-from stationlake.sources.scratch import materialize, scratch_path
+from stationlake.schema import NO_MEASURES
+from stationlake.sources.files import (
+    FILES_PER_GROUP,
+    has_multiline_cells,
+    list_files,
+    scan_delimited,
+)
+from stationlake.sources.ledger import Ledger
+from stationlake.sources.scratch import materialize, scratch_folder, scratch_scope
+from stationlake.sources.senders import Sender, Split, send_records
 from stationlake.sources.storage import Folder, append_options, escape_glob
 from stationlake.sources.topic import Topic, publish_messages
 from stationlake.streaming.sinks import FolderSink
 
+log = logging.getLogger(__name__)
+
 BYTES_PER_GROUP = 32 << 30
-PROGRESS_SCHEMA = "file_name string, record_count bigint"
+MAX_UNSAVED = 5_000
 
 _REPORT_SCHEMA = (
     "file_name string, status string, n_lines bigint, n_valid bigint, n_invalid bigint,"
     " n_header bigint, n_unread bigint"
 )
-# Beside its counts, the ledger has the names in each group begun, and a mark for each done.
-_BEGUN, _DONE = "_begun", "_done"
+_SPLIT = ["file_name", "split"]
+
+
+class PublishingStopped(OSError):
+    """The topic or the ledger failed. What was sent is saved, and a restart sends the rest."""
 
 
 def publish_files(
@@ -49,60 +65,44 @@ def resume_publishing(
     reports: str | None = None,
     group_files: int = FILES_PER_GROUP,
     group_bytes: int = BYTES_PER_GROUP,
+    max_unsaved: int = MAX_UNSAVED,
 ) -> DataFrame:
-    """`publish_files`, leaving out the records that the folder `progress` counts as sent.
+    """`publish_files`, leaving out the records that the ledger in `progress` counts as sent.
 
-    `names` may also be rows of `file_name`. Files go out in groups of bounded number and size, and
-    progress is saved after each. A group is noted before it is sent, so after a stop it is taken up
-    again as it was: a folder topic gets it once, and Kafka at most that one group twice. Finished
-    files are not read again. Returns the report of this run's files, and adds it to `reports`.
+    `names` may also be rows of `file_name`. Files are validated in groups of bounded number and
+    size, and each group is sent by one job, whose tasks save their progress as they go. After a
+    stop, Kafka gets at most `max_unsaved` records of each file again, however many tasks were
+    reading it, and a folder topic none. Finished files are not read again. Returns the report of
+    the files that this run finished, and adds it to `reports`.
     """
-    Folder(spark, progress).create()
-    begun, done = (Folder(spark, f"{progress}/{name}") for name in (_BEGUN, _DONE))
-    publish, this_run = topic.batch_publisher(spark), scratch_path(spark, "report")
-    report_sink = FolderSink(spark, reports) if reports else None
-
-    def send(group: list[str], token: str) -> None:
-        files = check_for_load(scan_delimited(spark, folder, group))
-        sent = materialize(load_progress(spark, progress))
-        publish(encode_json(parse_observations(files.records_after(sent))), token)
-        files.report().write.parquet(f"{this_run}/{token}")
-        report = _read_all(spark, f"{this_run}/{token}", _REPORT_SCHEMA)
-        if report_sink:
-            report_sink.write_batch(report, token)
-        save_progress(report.selectExpr("file_name", "n_valid AS record_count"), progress, True)
-        done.create(token)
-
+    if max_unsaved < 1:
+        raise ValueError("max_unsaved must be at least 1")
+    ledger, sender = Ledger(spark, progress), topic.sender(spark)
     wanted = list_files(spark, folder)
     if names is not None:
         listed = names if isinstance(names, DataFrame) else _as_names(spark, names)
         wanted = wanted.join(listed, "file_name", "left_semi")
-    for note in begun.names():
-        if note.endswith(".json") and not done.exists(token := note.removesuffix(".json")):
-            group = json.loads(begun.read_text(note))
-            # A group without any of the wanted files may be another load's, and under way.
-            if not wanted.join(_as_names(spark, group), "file_name").isEmpty():
-                send(group, token)
-
-    finished = _saved_progress(spark, progress).filter("is_finished")
-    waiting = materialize(wanted.join(finished, "file_name", "left_anti"))
-    for group in _groups(waiting, group_files, group_bytes):
-        token = uuid.uuid4().hex
-        begun.write_text(f"{token}.json", json.dumps(group))
-        send(group, token)
-    return _read_all(spark, this_run, _REPORT_SCHEMA)
-
-
-def load_progress(spark: SparkSession, progress: str) -> DataFrame:
-    """How many records of each file have been sent."""
-    saved = _saved_progress(spark, progress)
-    return saved.groupBy("file_name").agg(F.max("record_count").alias("record_count"))
-
-
-def save_progress(counts: DataFrame, progress: str, is_finished: bool = False) -> None:
-    """Adds counts in a subfolder of their own, so that parallel loads overwrite nothing."""
-    rows = counts.select("file_name", "record_count", F.lit(is_finished).alias("is_finished"))
-    rows.write.parquet(f"{progress}/{uuid.uuid4().hex}")
+    states = wanted.join(ledger.file_states(), "file_name", "left")
+    waiting = materialize(states.filter("is_finished IS NOT TRUE"))
+
+    this_run = scratch_folder(spark, "report")
+    this_run.create()
+    reader = spark.read.schema(_REPORT_SCHEMA).option("recursiveFileLookup", "true")
+    for number, group in enumerate(_groups(waiting, group_files, group_bytes)):
+        journals = ledger.new_journals()
+        with scratch_scope():
+            files = check_for_load(scan_delimited(spark, folder, group, with_splits=True))
+            if sender:
+                _send_saving_progress(files, group, sender, journals, max_unsaved)
+            else:
+                _send_all_at_once(files, topic, ledger)
+            files.report().write.parquet(this_run / str(number))
+        report = reader.parquet(escape_glob(this_run / str(number)))
+        if reports:
+            FolderSink(spark, reports).write_batch(report, _token(group))
+        ledger.save_progress(report.selectExpr("file_name", "n_valid AS record_count"), True)
+        journals.remove()
+    return reader.parquet(escape_glob(this_run.path))
 
 
 def quarantine_rejects(files: CheckedFiles, quarantine: str) -> None:
@@ -110,33 +110,88 @@ def quarantine_rejects(files: CheckedFiles, quarantine: str) -> None:
     files.rejects().write.options(**append_options()).mode("append").parquet(quarantine)
 
 
-def republish_table(observations: DataFrame, topic: Topic) -> None:
-    """Sends every stored row as a message again, to feed a new consumer or rebuild the table."""
-    publish_messages(encode_json(to_fields(observations)), topic)
-
+def republish_table(
+    observations: DataFrame, topic: Topic, measures: Mapping[str, str] = NO_MEASURES
+) -> None:
+    """Sends every stored row as a message again, to feed a new consumer or rebuild the table.
 
-def _saved_progress(spark: SparkSession, progress: str) -> DataFrame:
-    return _read_all(spark, progress, f"{PROGRESS_SCHEMA}, is_finished boolean")
-
-
-def _read_all(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    Folder(spark, folder).create()
-    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
-    return reader.parquet(escape_glob(folder))
+    The table's added `measures` go under their message keys.
+    """
+    fields = to_fields(observations, list(measures))
+    publish_messages(encode_json(fields, measures=measures), topic)
+
+
+def _send_saving_progress(
+    files: CheckedFiles,
+    states: Mapping[str, Row],
+    sender: Sender,
+    journals: Folder,
+    max_unsaved: int,
+) -> None:
+    """Sends the records that `states` don't count as sent. No line is shuffled to number them."""
+    spark, splits = files.lines.sparkSession, _open_splits(files, states)
+    if not splits:
+        return
+    readers = Counter(file_name for file_name, _ in splits)
+    for key, split in splits.items():
+        share = sender.chunk_messages if sender.is_exact else max(1, max_unsaved // readers[key[0]])
+        splits[key] = split._replace(share=share)
+
+    open_splits = F.broadcast(local_frame(spark, splits, "file_name string, split bigint"))
+    records = files.records().join(open_splits, _SPLIT, "left_semi")
+    if has_multiline_cells(spark):
+        # Records of several lines come from a shuffle, and must rejoin their splits.
+        records = records.repartition(*_SPLIT)
+    if not sender.is_exact and max(readers.values()) > max_unsaved:
+        records = records.coalesce(max_unsaved)
+    fields = parse_observations(records.sortWithinPartitions("line_no"), _SPLIT)
+    send = partial(send_records, sender, journals.for_tasks(), splits)
+    errors = encode_json(fields, _SPLIT).mapInArrow(send, "error string").collect()
+    if errors:
+        raise PublishingStopped(f"{len(errors)} tasks stopped sending: {errors[0].error}")
+
+
+def _open_splits(files: CheckedFiles, states: Mapping[str, Row]) -> dict[tuple[str, int], Split]:
+    """The splits with a record still to send. Spark holds an entry per split to plan the scan."""
+    splits, n_before = {}, Counter()
+    for file_name, offset, n_records in sorted(files.records_per_split().collect()):
+        state, first = states[file_name], n_before[file_name]
+        end = n_before[file_name] = first + n_records
+        sent = sorted((a, b) for a, b in state.sent or () if a < end and b > first)
+        reached = first
+        for a, b in sent:
+            reached = max(reached, b) if a <= reached else reached
+        if reached < end:
+            splits[file_name, offset] = Split(first, state.attempt or 0, n_records, sent)
+    return splits
+
+
+def _send_all_at_once(files: CheckedFiles, topic: Topic, ledger: Ledger) -> None:
+    """Spark's Kafka writer tells of success only when the whole job has ended."""
+    log.warning("Without kafka-python, progress is saved only after each group of files")
+    from_start = ledger.sent_ranges().filter("first_record = 0")
+    sent = materialize(from_start.selectExpr("file_name", "end_record AS record_count"))
+    publish_messages(encode_json(parse_observations(files.records_after(sent))), topic)
+
+
+def _token(group: Mapping[str, Row]) -> str:
+    """The same for a group that is taken up again, so that it is reported once."""
+    attempts = sorted((name, state.attempt or 0) for name, state in group.items())
+    return hashlib.sha256(json.dumps(attempts).encode()).hexdigest()
 
 
 def _as_names(spark: SparkSession, names: Collection[str]) -> DataFrame:
     return local_frame(spark, ((name,) for name in names), "file_name string")
 
 
-def _groups(files: DataFrame, max_files: int, max_bytes: int) -> Iterator[list[str]]:
-    """The names in groups within both limits; a file above `max_bytes` is a group of its own."""
-    group, size = [], 0
-    for name, n_bytes in files.select("file_name", "size_bytes").toLocalIterator():
-        if group and (len(group) == max_files or size + n_bytes > max_bytes):
+def _groups(files: DataFrame, max_files: int, max_bytes: int) -> Iterator[dict[str, Row]]:
+    """The files by name, in groups within both limits; one above `max_bytes` is a group alone."""
+    group, size = {}, 0
+    for file in files.toLocalIterator():
+        if group and (len(group) == max_files or size + file.size_bytes > max_bytes):
             yield group
-            group, size = [], 0
-        group.append(name)
-        size += n_bytes
+            group, size = {}, 0
+        group[file.file_name] = file
+        size += file.size_bytes
     if group:
         yield group

@@ -130,7 +130,7 @@ texts AS (
 ), delivered AS ({stored("sent")})"""
 
 
-def _json_number(field: str) -> str:
+def json_number(field: str) -> str:
     text = f"(object ->> '$.{field}')"
     is_number = (
         f"json_type(object, '$.{field}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
@@ -147,9 +147,9 @@ objects AS MATERIALIZED (
 ), decoded AS (
     SELECT topic_partition, topic_offset, sent_at, payload, object IS NULL AS is_broken,
            object ->> '$.ghcn_din' AS ghcn_din, object ->> '$.date' AS date,
-           {_json_number("prcp")}, {_json_number("snow")}, {_json_number("tmax")},
-           {_json_number("tmin")}, {_json_number("elevation")}, object ->> '$.name' AS name,
-           {_json_number("latitude")}, {_json_number("longitude")},
+           {json_number("prcp")}, {json_number("snow")}, {json_number("tmax")},
+           {json_number("tmin")}, {json_number("elevation")}, object ->> '$.name' AS name,
+           {json_number("latitude")}, {json_number("longitude")},
            object ->> '$.country_code' AS country_code
     FROM objects
 ), arrived AS ({stored("decoded")}

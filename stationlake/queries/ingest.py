@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.analytics import backlog
-from stationlake.functions.delimited import split_cells
+from stationlake.functions.delimited import count_cells, split_cells
 from stationlake.functions.text import strip
 from stationlake.operators import parsing, validation
 from stationlake.operators.frames import local_frame, side_by_side
-from stationlake.plans import batch_loads, lake, publish
+from stationlake.plans import batch_loads, curated, lake, publish
 from stationlake.queries.readback import (
     N_DISTINCT_ROWS,
     N_ROWS,
@@ -17,8 +17,10 @@ from stationlake.queries.readback import (
     published,
 )
 from stationlake.queries.sandbox import Sandbox
-from stationlake.schema import PARTITION_KEYS, STATION_DAY
+from stationlake.schema import FIELDS, PARTITION_KEYS, STATION_DAY
 from stationlake.sources import files
+from stationlake.sources.ledger import Ledger
+from stationlake.sources.scratch import materialize
 from stationlake.sources.snapshot import Snapshot
 from stationlake.streaming.from_files import stream_files_to_table
 from stationlake.table.catalog import scan_whole_table
@@ -86,6 +88,32 @@ def scan_delimited_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return sandbox.save("lines", described)
 
 
+def parse_multiline_records(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Reads real files with quoted cells that may span lines: every entry, and a record's fields.
+
+    Its first and last line are given by the numbers that they have in the snapshot.
+    """
+    sandbox = Sandbox(spark, snapshot_dir)
+    entries = files.scan_delimited(spark, sandbox.restore_files(), multiline=True)
+    described = files.count_from_one(entries).select(
+        "file_name",
+        F.col("line_no").alias("first"),
+        F.expr("line_no + n_lines - 1 AS last"),
+        count_cells(F.col("line")).alias("n_cells"),
+        validation.line_kind().alias("kind"),
+        "line",
+    )
+    only_records = described.withColumn("line", F.expr("if(kind = 'record', line, NULL)"))
+    parsed = parsing.parse_observations(only_records, described.columns[:-1])
+
+    numbers = sandbox.snapshot.raw_lines().selectExpr("file_name", "line_no", "line_no AS archived")
+    places = materialize(files.count_from_one(numbers))
+    for end in ("first", "last"):
+        parsed = parsed.join(places.toDF("file_name", end, f"{end}_line_no"), ["file_name", end])
+    shown = parsed.select("file_name", "first_line_no", "last_line_no", "n_cells", "kind", *FIELDS)
+    return sandbox.save("entries", shown)
+
+
 def cut_at_invalid_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The lines of each file, less headers, up to the run of malformed lines that ends it."""
     read = validation.cut_at_invalid_run(Snapshot(spark, snapshot_dir).lines())
@@ -112,7 +140,7 @@ def resume_file_ingest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Continues interrupted loads from their saved progress; gives the messages of this run."""
     sandbox = Sandbox(spark, snapshot_dir)
     topic, progress = sandbox.empty_topic(), sandbox.path("progress")
-    publish.save_progress(sandbox.snapshot.ingest_progress(), progress)
+    Ledger(spark, progress).save_progress(sandbox.snapshot.ingest_progress())
     publish.resume_publishing(spark, sandbox.restore_files(), topic, progress)
     return published(spark, topic)
 
@@ -159,6 +187,13 @@ def reconcile_files_with_table(spark: SparkSession, snapshot_dir: str) -> DataFr
     return batch_loads.reconcile(snapshot.lines(), snapshot.observations())
 
 
+def build_curated_observations(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Stores one clean row per station-day from the table, the files and the topic together."""
+    sandbox = Sandbox(spark, snapshot_dir)
+    stored, messages = sandbox.snapshot.observations(), sandbox.snapshot.messages()
+    return curated.build_curated(sandbox.database, stored, sandbox.restore_files(), messages)
+
+
 def stream_new_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Streams files into the table as they arrive in two deliveries, with a restart between."""
     sandbox = Sandbox(spark, snapshot_dir)

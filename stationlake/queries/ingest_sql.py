@@ -6,9 +6,11 @@ from stationlake.queries.common_sql import (
     FIELDS,
     FILES,
     KEYS,
+    MESSAGES,
     TABLE,
     number,
     readable_date,
+    stored,
 )
 
 _LISTED = "file_name IN (SELECT file_name FROM load_manifest WHERE data_year BETWEEN 2015 AND 2020)"
@@ -181,3 +183,61 @@ FROM delivered GROUP BY ALL
 """
 
 LOADED_TABLE = f"WITH {FILES} SELECT {COLUMNS} FROM delivered WHERE {_LISTED}"
+
+_SPANNING_CELL = r'(?:"(?:[^"]|"")*"?)?[^;\n]*'
+
+# Entries are cut from each file's whole text, and then stand in for its lines.
+MULTILINE_ENTRIES = rf"""
+WITH whole AS (
+    SELECT file_name, list(line_no ORDER BY line_no) AS numbers,
+           regexp_extract_all(
+               regexp_replace(string_agg(line || chr(10), '' ORDER BY line_no), '^\x{{FEFF}}', ''),
+               '{_SPANNING_CELL}(?:;{_SPANNING_CELL})*\n') AS parts
+    FROM main.raw_lines GROUP BY file_name
+), counted AS (
+    SELECT *, len(string_split(part, chr(10))) - 1 AS n_lines,
+           sum(n_lines) OVER (PARTITION BY file_name ORDER BY place)::BIGINT AS last
+    FROM (SELECT file_name, unnest(parts) AS part, generate_subscripts(parts, 1) AS place
+          FROM whole)
+), entries AS MATERIALIZED (
+    SELECT file_name, place, part[:-2] AS entry, numbers[last - n_lines + 1] AS line_no,
+           numbers[last] AS last_line_no
+    FROM counted JOIN whole USING (file_name)
+), raw_lines AS (
+    SELECT file_name, line_no, if(place = 1, chr(65279), '') || entry AS line FROM entries
+), {FILES}
+SELECT file_name, line_no AS first_line_no, last_line_no,
+       if(text IN ('', chr(13)), 0, len(cells))::INT AS n_cells, kind, {FIELDS}
+FROM entries JOIN lines USING (file_name, line_no) LEFT JOIN records USING (file_name, line_no)
+"""
+
+
+def _newest(measure: str, low: int, high: int) -> str:
+    return (
+        f"first({measure} ORDER BY source DESC, place DESC, {measure} DESC)"
+        f" FILTER ({measure} BETWEEN {low} AND {high}) AS {measure}"
+    )
+
+
+CURATED_OBSERVATIONS = f"""
+WITH {FILES}, {MESSAGES}, entries AS (
+    SELECT station_id, record_date, nullif(temperature_max, 0) AS temperature_max,
+           nullif(temperature_min, 0) AS temperature_min, precipitation, snow,
+           1 AS source, batch_id AS place
+    FROM weather_data
+    UNION ALL
+    SELECT station_id, record_date, temperature_max, temperature_min, precipitation, snow,
+           2, dense_rank() OVER (ORDER BY file_name, line_no)
+    FROM ({stored("sent", "NULL")})
+    UNION ALL
+    SELECT station_id, record_date, temperature_max, temperature_min, precipitation, snow,
+           3, dense_rank() OVER (ORDER BY sent_at, topic_partition, topic_offset)
+    FROM arrived_with_nulls
+)
+SELECT station_id, record_date,
+       {_newest("temperature_max", -90, 60)}, {_newest("temperature_min", -90, 60)},
+       {_newest("precipitation", 0, 2000)}, {_newest("snow", 0, 2000)},
+       count(*) AS n_entries, ['table', 'files', 'topic'][max(source)] AS newest_source
+FROM entries WHERE station_id IS NOT NULL AND record_date IS NOT NULL
+GROUP BY station_id, record_date
+"""

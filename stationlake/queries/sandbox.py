@@ -5,7 +5,7 @@ Rows are restored unchanged, and the snapshot itself is never written to.
 
 import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,20 +14,14 @@ from pyspark.sql.types import StructType
 from stationlake.functions.partitions import Partition
 from stationlake.operators.frames import join_on_keys
 from stationlake.schema import BATCH_COLUMN, PARTITION_KEYS, TABLE_SCHEMA
-from stationlake.session import cores
+from stationlake.session import cores, session_with
 from stationlake.sources.line_writer import write_files
-from stationlake.sources.scratch import materialize, scratch_path, when_scope_ends
+from stationlake.sources.scratch import materialize, scratch_folder, when_scope_ends
 from stationlake.sources.snapshot import Snapshot
 from stationlake.sources.storage import Folder, escape_glob
-from stationlake.sources.topic import (
-    BULK_SEGMENT_MESSAGES,
-    FolderTopic,
-    Start,
-    bulk_intake,
-    read_messages,
-)
+from stationlake.sources.topic import BULK_SEGMENT_MESSAGES, FolderTopic, Start, read_messages
 from stationlake.streaming.runner import Run
-from stationlake.table.catalog import Table, create_database, create_table, save_table
+from stationlake.table.catalog import Table, create_database, create_table, open_table, save_table
 from stationlake.table.partitions import register_partitions, rows_per_partition
 from stationlake.table.writes import (
     ROWS_PER_FILE,
@@ -37,6 +31,10 @@ from stationlake.table.writes import (
     shape_batch,
 )
 
+# The messages in each batch of a rehearsed stream, however many there are in all.
+INTAKE = 25_000
+_SEGMENTS_PER_BATCH = 8
+
 
 class Sandbox:
     """A fresh folder and database in the shared scratch space, filled from a snapshot."""
@@ -44,7 +42,8 @@ class Sandbox:
     def __init__(self, spark: SparkSession, snapshot_folder: str):
         self.spark = spark
         self.snapshot = Snapshot(spark, snapshot_folder)
-        self.root = scratch_path(spark, "sandbox")
+        self._folder = scratch_folder(spark, "sandbox")
+        self.root = self._folder.path
         name = f"sandbox_{uuid.uuid4().hex}"
         self.database = create_database(spark, self.path(f"{name}.db"), name)
         when_scope_ends(lambda: spark.sql(f"DROP DATABASE {name} CASCADE"))
@@ -60,6 +59,13 @@ class Sandbox:
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         return save_table(self.database, name, rows)
 
+    def discard(self, paths: Iterable[str]) -> None:
+        """Deletes files of this sandbox, all of which this run has made; any other is an error."""
+        for path in paths:
+            if not path.startswith(f"{self.root}/"):
+                raise ValueError(f"{path} was not made in this sandbox")
+            self._folder.remove(path.removeprefix(f"{self.root}/"))
+
     def drain(self, job: str = "stream") -> Run:
         """Runs a stream until it has taken all there is, keeping its checkpoint here."""
         return Run(self.path(f"checkpoints/{job}"), None, cores(self.spark))
@@ -98,20 +104,28 @@ class Sandbox:
         write_files(self.snapshot.raw_lines(), self.path("drop"), as_delivered=True)
         return self.path("drop")
 
-    def restore_stream(self, batches: int = 2, start: Start = "earliest") -> DataFrame:
-        """The topic as a stream, with an intake that takes at least `batches` to drain."""
-        messages = self.snapshot.messages()
-        per_task = math.ceil(messages.count() / batches / cores(self.spark))
-        topic = FolderTopic(self.path("topic"), max(1, min(per_task, BULK_SEGMENT_MESSAGES)))
-        topic.write_segments(messages, topic.path)
-        n_segments = len(Folder(self.spark, topic.path).data_files())
-        intake = math.ceil(n_segments / batches) * topic.segment_messages
-        return read_messages(self.spark, topic, start, min(intake, bulk_intake(self.spark)))
+    def restore_topic(self, messages: DataFrame | None = None) -> FolderTopic:
+        """Adds the topic's messages, or only `messages`, to the sandbox's topic and returns it."""
+        topic = FolderTopic(self.path("topic"), INTAKE // _SEGMENTS_PER_BATCH)
+        topic.write_segments(self.snapshot.messages() if messages is None else messages, topic.path)
+        return topic
+
+    def restore_stream(self, start: Start = "earliest") -> DataFrame:
+        """The whole topic as a stream."""
+        return self.subscribe(self.restore_topic(), start)
+
+    def subscribe(self, topic: FolderTopic, start: Start, run: Run | None = None) -> DataFrame:
+        return read_messages(self.spark, topic, start, INTAKE, run and run.checkpoint)
 
     def empty_topic(self) -> FolderTopic:
         return FolderTopic(self.path("published"), BULK_SEGMENT_MESSAGES)
 
 
+def as_another_job(table: Table, options: Mapping[str, object] | None = None) -> Table:
+    """The table as it is opened by a job with a session of its own, which has cached nothing."""
+    return open_table(session_with(table.spark, options or {}), table.database, table.short_name)
+
+
 def _batches_apart(rows: DataFrame, row_counts: Mapping[Partition, int]) -> DataFrame:
     """Sends a partition's batches to different tasks, so that each becomes a file of its own."""
     file_key = [*PARTITION_KEYS, BATCH_COLUMN]

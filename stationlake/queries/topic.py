@@ -4,10 +4,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlake.analytics import backlog, traffic
 from stationlake.operators.messages import decode_messages
 from stationlake.operators.normalize import stored_form
+from stationlake.operators.running import with_running
 from stationlake.plans.publish import republish_table
 from stationlake.queries.readback import (
     N_DISTINCT_ROWS,
@@ -16,12 +18,14 @@ from stationlake.queries.readback import (
     per_partition,
     published,
 )
-from stationlake.queries.sandbox import Sandbox
+from stationlake.queries.sandbox import Sandbox, as_another_job
 from stationlake.schema import MESSAGE_ID, PARTITION_KEYS, UNKNOWN_COUNTRY
+from stationlake.sources.scratch import materialize
 from stationlake.sources.snapshot import Snapshot
 from stationlake.streaming import consumers, drills, live_tables, revisions, sessions, to_table
 from stationlake.streaming.sinks import TableSink
 from stationlake.table import compaction, partitions
+from stationlake.table.added_measures import add_measure
 from stationlake.table.catalog import scan_whole_table
 
 
@@ -59,6 +63,36 @@ def recover_stream_after_stop(spark: SparkSession, snapshot_dir: str) -> DataFra
     )
 
 
+def stream_from_latest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Starts the stream at the topic's end, and so leaves out a backlog of a third of it.
+
+    The other thirds each arrive while the stream is stopped, the second before it has taken any
+    message. Gives the rows per partition.
+    """
+    sandbox = Sandbox(spark, snapshot_dir)
+    table, run = sandbox.empty_table(), sandbox.drain()
+    for arrived in _in_thirds(sandbox.snapshot.messages()):
+        messages = sandbox.subscribe(sandbox.restore_topic(arrived), "latest", run)
+        to_table.stream_to_table(messages, table, run)
+    return per_partition(
+        scan_whole_table(table),
+        n_rows=N_ROWS,
+        n_stations=N_STATIONS,
+        n_distinct_rows=N_DISTINCT_ROWS,
+    )
+
+
+def add_measure_column(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """One job adds `wind` to the table; the stream and compaction keep it without being told."""
+    sandbox = Sandbox(spark, snapshot_dir)
+    table = sandbox.restore_table(fragmented=True)
+    for _ in range(2):
+        add_measure(as_another_job(table), "wind", message_key="wind")
+    to_table.stream_to_table(sandbox.restore_stream(), table, sandbox.drain())
+    compaction.compact_partitions(table)
+    return scan_whole_table(table)
+
+
 def stream_dead_letters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Stores the usable messages, and gives the dead-letter folder that the others went to."""
     sandbox = Sandbox(spark, snapshot_dir)
@@ -78,7 +112,7 @@ def stream_distinct_observations(spark: SparkSession, snapshot_dir: str) -> Data
 def upsert_messages_into_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Merges the stream into the stored table, so that corrections replace rows."""
     sandbox = Sandbox(spark, snapshot_dir)
-    table, messages = sandbox.restore_table(), sandbox.restore_stream(batches=3)
+    table, messages = sandbox.restore_table(), sandbox.restore_stream()
     to_table.stream_upserts(messages, table, sandbox.drain())
     return scan_whole_table(table)
 
@@ -181,6 +215,19 @@ def frequent_stations(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return traffic.frequent_stations(Snapshot(spark, snapshot_dir).messages())
 
 
+def _in_thirds(messages: DataFrame) -> list[DataFrame]:
+    """The first, second and last third of each topic partition, cut at the offsets rounded down."""
+    keys, block = ["topic_partition"], F.shiftright("topic_offset", 20)
+    numbered = with_running(
+        messages, "n_before", F.expr("1L"), keys=keys, order=["topic_offset"], block=block
+    )
+    place = "coalesce(n_before, 0)"
+    third = F.expr(f"int({place} >= count div 3) + int({place} >= 2 * count div 3) AS third")
+    sizes = materialize(messages.groupBy(*keys).count())
+    thirds = materialize(numbered.join(sizes, keys).select(*messages.columns, third))
+    return [thirds.filter(F.col("third") == number).drop("third") for number in range(3)]
+
+
 def _drained(spark: SparkSession, snapshot_dir: str, job: Callable) -> DataFrame:
     sandbox = Sandbox(spark, snapshot_dir)
     job(sandbox.restore_stream(), sandbox.database, "live", sandbox.drain())

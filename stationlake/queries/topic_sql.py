@@ -10,6 +10,7 @@ from stationlake.queries.common_sql import (
     TOTALS,
     amount,
     finite,
+    json_number,
     temperature,
 )
 
@@ -209,3 +210,22 @@ MESSAGES_PER_STATION = f"""
 WITH {MESSAGES}
 SELECT ghcn_din AS station_id, count(*) AS n FROM decoded WHERE ghcn_din IS NOT NULL GROUP BY ALL
 """
+
+PARTITIONS_WITHOUT_BACKLOG = f"""
+WITH {MESSAGES}, later AS (
+    SELECT * FROM arrived
+    QUALIFY row_number() OVER (PARTITION BY topic_partition ORDER BY topic_offset)
+            > count(*) OVER (PARTITION BY topic_partition) // 3
+)
+SELECT {KEYS}, count(*) AS n_rows, count(DISTINCT station_id) AS n_stations,
+       count(DISTINCT ({DATA})) AS n_distinct_rows
+FROM later GROUP BY ALL
+"""
+
+TABLE_WITH_WIND = f"""
+WITH {MESSAGES}, {TABLE}, winds AS (
+    SELECT topic_partition, topic_offset, {json_number("wind")} FROM objects
+)
+SELECT {DATA}, NULL::DOUBLE AS wind, {KEYS} FROM tbl
+UNION ALL SELECT {DATA}, wind, {KEYS} FROM arrived JOIN winds USING (topic_partition, topic_offset)
+"""

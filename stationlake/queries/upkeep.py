@@ -10,15 +10,25 @@ from stationlake.operators.messages import decode_messages
 from stationlake.operators.normalize import stored_form
 from stationlake.plans import lake
 from stationlake.queries.readback import N_DISTINCT_ROWS, N_ROWS, per_partition
-from stationlake.queries.sandbox import Sandbox
+from stationlake.queries.sandbox import Sandbox, as_another_job
 from stationlake.schema import BATCH_COLUMN, PARTITION_KEYS, TABLE_SCHEMA, TRACKED_SCHEMA
 from stationlake.sources.scratch import materialize
-from stationlake.table import catalog, compaction, partitions, repairs, statistics
+from stationlake.table import catalog, clustering, compaction, partitions, repairs, statistics
 from stationlake.table.catalog import scan_whole_table
 from stationlake.table.rewrite import append_rows
 from stationlake.table.summary import refresh_summary
 
-NAMED_PARTITION = ("XA", 2018, 7)
+NAMED_PARTITIONS = (
+    ("XA", 2020, 12),
+    ("XA", 2020, 11),
+    ("XA", 2020, 10),
+    ("UNKNOWN", None, None),
+    ("X'Q", 2018, 6),
+    (None, 2018, 6),
+    ("ZZ", 2020, 1),
+    ("XA", 2020, 12),
+)
+BATCHES_BETWEEN_ANALYSES = 20
 
 
 def create_weather_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -93,11 +103,13 @@ def compact_partitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def compact_named_partition(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Compacts one partition on demand, however few its files; the files and rows of all."""
+    """Asks for some partitions to be compacted, one after the other; what each call did."""
     table = Sandbox(spark, snapshot_dir).restore_table(fragmented=True)
-    compaction.compact_partition(table, *NAMED_PARTITION, threshold=1)
-    rows = per_partition(scan_whole_table(table), n_rows=N_ROWS)
-    return compaction.with_files_after(table, rows)
+    calls = (
+        compaction.compact_partition(table, *partition).selectExpr(f"{call_no} AS call_no", "*")
+        for call_no, partition in enumerate(NAMED_PARTITIONS, 1)
+    )
+    return reduce(DataFrame.union, calls)
 
 
 def compact_worst_partitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -137,6 +149,35 @@ def partition_statistics(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return sandbox.save("statistics", statistics.partition_statistics(rows))
 
 
+def refresh_stored_statistics(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Stores statistics, appends the latest batches, and lets another job find what changed.
+
+    Gives the updated statistics of each partition and data column, and what became of them.
+    """
+    sandbox = Sandbox(spark, snapshot_dir)
+    table, rows, batch = sandbox.empty_table(), sandbox.snapshot.table_rows(), F.col(BATCH_COLUMN)
+    latest = rows.select(batch).distinct().orderBy(batch.desc()).take(BATCHES_BETWEEN_ANALYSES)
+    comes_later = batch.isin([row[0] for row in latest])
+    append_rows(table, rows.filter(~comes_later))
+    statistics.refresh_statistics(table)
+    append_rows(table, rows.filter(comes_later))
+
+    outcome = statistics.refresh_statistics(as_another_job(table))
+    stored = statistics.stored_partition_statistics(table)
+    return (
+        join_on_keys(stored, outcome, PARTITION_KEYS, "inner")
+        .filter(~F.col("column_name").isin(*PARTITION_KEYS))
+        .select(*PARTITION_KEYS, "column_name", "status", "n_rows_before", *stored.columns[4:-2])
+    )
+
+
+def cluster_table_by_station(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Writes a copy of the table in the order of station and date; where each station then lies."""
+    sandbox = Sandbox(spark, snapshot_dir)
+    rows = sandbox.snapshot.table_rows().drop(BATCH_COLUMN)
+    return clustering.station_files(clustering.cluster_by_station(rows, sandbox.database, "copy"))
+
+
 def deduplicate_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Rewrites the table so that each station-day keeps only its latest row."""
     table = Sandbox(spark, snapshot_dir).restore_table(TRACKED_SCHEMA)

@@ -147,10 +147,44 @@ FROM (SELECT {COLUMNS}, false AS is_new FROM tbl UNION ALL SELECT {COLUMNS}, tru
 GROUP BY ALL
 """
 
-ONE_COMPACTED_PARTITION = f"""
-WITH {TABLE}
-SELECT country_code, year, month, count(*) AS n_rows,
-       if(country_code = 'XA' AND year = 2018 AND month = 7, 1, count(DISTINCT batch_id))
-           AS files_after
-FROM tbl GROUP BY country_code, year, month
+NAMED_COMPACTIONS = f"""
+WITH {TABLE}, calls(call_no, {KEYS}) AS (
+    VALUES (1, 'XA', 2020, 12), (2, 'XA', 2020, 11), (3, 'XA', 2020, 10),
+           (4, 'UNKNOWN', NULL, NULL), (5, 'X''Q', 2018, 6), (6, NULL, 2018, 6),
+           (7, 'ZZ', 2020, 1), (8, 'XA', 2020, 12)
+), found AS (
+    SELECT calls.*, count(DISTINCT batch_id) AS n_files, count(batch_id) AS n_rows
+    FROM calls LEFT JOIN tbl ON calls.country_code IS NOT DISTINCT FROM tbl.country_code
+        AND calls.year IS NOT DISTINCT FROM tbl.year AND calls.month IS NOT DISTINCT FROM tbl.month
+    GROUP BY ALL
+)
+SELECT call_no, {KEYS},
+       if(n_files > 10 AND call_no > min(call_no) OVER (PARTITION BY {KEYS}), 1, n_files)
+           AS files_before,
+       if(n_files > 10, 1, n_files) AS files_after, n_rows, files_before > 10 AS rewritten
+FROM found
+"""
+
+# With exact distinct counts, which the stored statistics only estimate.
+REFRESHED_STATISTICS = f"""
+WITH {TABLE}, marked AS (
+    SELECT *, dense_rank() OVER (ORDER BY batch_id DESC) > 20 AS is_old FROM tbl
+) """ + " UNION ALL ".join(
+    f"""
+    SELECT * EXCLUDE (min_date, max_date) FROM (
+        SELECT {KEYS}, '{column}' AS column_name,
+               if(bool_and(is_old), 'kept', if(bool_or(is_old), 'refreshed', 'added')) AS status,
+               nullif(count(*) FILTER (is_old), 0) AS n_rows_before, count(*) AS n_rows,
+               count(*) - count({column}) AS n_nulls, count(DISTINCT {column}) AS n_distinct,
+               {_bounds(column)}
+        FROM marked GROUP BY {KEYS}
+    )"""
+    for column in DATA.split(", ")
+)
+
+# Without the files, which depend on where the ranges were cut.
+STATION_SPANS = """
+SELECT station_id, count(*) AS n_rows, count(DISTINCT record_date) AS n_days,
+       min(record_date) AS first_date, max(record_date) AS last_date
+FROM weather_data GROUP BY station_id
 """

@@ -1,5 +1,7 @@
 """The three fixed layouts of an observation: file cells, message fields and table columns."""
 
+from types import MappingProxyType
+
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -72,6 +74,9 @@ MEASURES = ("temperature_max", "temperature_min", "precipitation", "snow")
 NUMBER_COLUMNS = (*MEASURES, "elevation", "latitude", "longitude")
 STATION_DAY = ("station_id", "record_date")
 
+# Measures added to a table later are given as the message key of each column.
+NO_MEASURES = MappingProxyType({})
+
 # Optional table column that tells which append brought a row; greater is later.
 BATCH_COLUMN = "batch_id"
 TRACKED_SCHEMA = StructType(

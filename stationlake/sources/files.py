@@ -11,13 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.delimited import BYTE_ORDER_MARK
-from stationlake.functions.file_names import delivered_name
+from stationlake.functions.file_names import NOTE_PATTERN, delivered_name, is_note, noted_name
+from stationlake.operators.frames import local_frame
+from stationlake.operators.multiline import join_quoted_lines
 from stationlake.operators.running import with_running
 from stationlake.session import cores, session_with
 from stationlake.sources.scratch import materialize
-from stationlake.sources.storage import BINARY_FILE_SCHEMA, escape_glob
+from stationlake.sources.storage import BINARY_FILE_SCHEMA, Folder, escape_glob
+from stationlake.sources.transfer import MAX_PART_BYTES, PARTS
 
 FILES_PER_GROUP = 5_000
+# The session setting that lets quoted cells span lines in every job that reads files.
+MULTILINE_CELLS = "spark.stationlake.multilineCells"
 
 # Opening a file takes about as long as parsing this much text. At Spark's default of 4 MiB, a crowd
 # of small files inflates the split size until all the large ones are read by one task.
@@ -26,38 +31,72 @@ _OPEN_COST_BYTES = 32 << 10
 _NUMBERS_PER_BYTE = 1 << 10
 _ROW_IN_TASK = (1 << 33) - 1
 # Spark reports a file's name percent-encoded, but with `+` standing for itself.
-_FILE_NAME = delivered_name("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+_STORED_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_FILE_NAME = delivered_name(_STORED_NAME)
+_NOTE_SCHEMA = "file_name string, size_bytes bigint, parts string"
 
 
 def scan_delimited(
-    spark: SparkSession, folder: str, names: Collection[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    names: Collection[str] | None = None,
+    multiline: bool | None = None,
+    with_splits: bool = False,
 ) -> DataFrame:
     """The lines of the files in `folder`, or of those in `names`.
 
     Large files are read in parallel splits, and a line is numbered by its split and its place in
     it, without a shuffle. The numbers must agree between passes, so the scan has a session of its
-    own that keeps the split size even if executors come and go.
+    own that keeps the split size even if executors come and go. `with_splits` adds each line's
+    `split`, which rises along its file.
+
+    With `multiline`, by default as `MULTILINE_CELLS` says, the lines that a quoted cell spans come
+    as one, and each row has its `n_lines`.
     """
-    splits = {
+    multiline = has_multiline_cells(spark) if multiline is None else multiline
+    options = {
         "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
         "spark.sql.files.minPartitionNum": 2 * cores(spark),
+        MULTILINE_CELLS: multiline,
     }
-    text = session_with(spark, splits).read.text(escape_glob(folder), lineSep="\n")
-    if names is not None:
-        text = text.filter(_is_named(names))
-    return text.selectExpr(
-        f"{_FILE_NAME} AS file_name",
-        f"_metadata.file_block_start * {_NUMBERS_PER_BYTE}"
-        f" + (monotonically_increasing_id() & {_ROW_IN_TASK}) AS line_no",
-        "value AS line",
-        "value AS delivered",
-    )
+    session = session_with(spark, options)
+
+    def numbered(text: DataFrame, split: str) -> DataFrame:
+        return text.selectExpr(
+            f"{_FILE_NAME} AS file_name",
+            f"({split}) * {_NUMBERS_PER_BYTE}"
+            f" + (monotonically_increasing_id() & {_ROW_IN_TASK}) AS line_no",
+            "value AS line",
+            "value AS delivered",
+            *[f"{split} AS split"] * with_splits,
+        )
+
+    whole = session.read.text(escape_glob(folder), lineSep="\n")
+    whole = whole.filter(~F.expr(is_note(_STORED_NAME)) & _is_named(_FILE_NAME, names))
+    lines = numbered(whole, "_metadata.file_block_start")
+    if (parts := _scan_parts(session, folder, names)) is not None:
+        split = f"part * {2 * MAX_PART_BYTES} + _metadata.file_block_start"
+        lines = lines.union(numbered(parts, split))
+    return join_quoted_lines(lines) if multiline else lines
+
+
+def has_multiline_cells(spark: SparkSession) -> bool:
+    return spark.conf.get(MULTILINE_CELLS, "false").lower() == "true"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name` and `size_bytes` of the files in `folder` that have any; none is opened."""
     files = spark.read.format("binaryFile").load(escape_glob(folder))
-    return files.selectExpr(f"{_FILE_NAME} AS file_name", "length AS size_bytes")
+    whole = files.filter(f"NOT {is_note(_STORED_NAME)}")
+    sizes = whole.selectExpr(f"{_FILE_NAME} AS file_name", "length AS size_bytes")
+    return sizes.union(list_parted_files(spark, folder).drop("parts"))
+
+
+def list_parted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name` and `size_bytes` of each file landed in parts, and their subfolder `parts`."""
+    if not Folder(spark, folder).exists(PARTS):
+        return local_frame(spark, [], _NOTE_SCHEMA)
+    return spark.read.schema(_NOTE_SCHEMA).json(escape_glob(folder), pathGlobFilter=NOTE_PATTERN)
 
 
 def watch_files(spark: SparkSession, folder: str, max_files: int = FILES_PER_GROUP) -> DataFrame:
@@ -70,15 +109,19 @@ def watch_files(spark: SparkSession, folder: str, max_files: int = FILES_PER_GRO
     reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
     reader = reader.option("maxFilesPerTrigger", max_files)
     files = reader.schema(BINARY_FILE_SCHEMA).load(escape_glob(folder))
-    return files.selectExpr(f"{_FILE_NAME} AS file_name")
+    name = f"if({is_note(_STORED_NAME)}, {noted_name(_STORED_NAME)}, {_FILE_NAME})"
+    return files.selectExpr(f"{name} AS file_name")
 
 
 def count_from_one(lines: DataFrame) -> DataFrame:
-    """Renumbers each file's lines 1, 2, 3, as an editor shows them. This shuffles the text."""
+    """Renumbers each file's lines 1, 2, 3, as an editor shows them. This shuffles the text.
+
+    A row of `n_lines` gets the number of its first line.
+    """
     counted = with_running(
         lines,
         "lines_before",
-        F.lit(1).cast("bigint"),
+        F.expr("n_lines" if "n_lines" in lines.columns else "1L"),
         keys=["file_name"],
         order=["line_no"],
         block=F.shiftright("line_no", 20),
@@ -105,7 +148,23 @@ def archived_lines(archive: DataFrame) -> DataFrame:
     )
 
 
-def _is_named(names: Collection[str]) -> Column:
-    """A filter on file metadata, so that the other files are never opened."""
-    listed = ", ".join(f"'{name.encode().hex().upper()}'" for name in names)
-    return F.expr(f"hex({_FILE_NAME}) IN ({listed})") if listed else F.lit(False)
+def _scan_parts(
+    spark: SparkSession, folder: str, names: Collection[str] | None
+) -> DataFrame | None:
+    """The text of the files that were landed in parts, if any, with the number of each `part`."""
+    raw = Folder(spark, folder)
+    # Only a file larger than a part has a note, and the scan needs a path for each anyway.
+    notes = list_parted_files(spark, folder).filter(_is_named("file_name", names)).collect()
+    if not notes:
+        return None
+    reader = spark.read.schema("value string, version string, step bigint, part bigint")
+    paths = [escape_glob(raw / note.parts) for note in notes]
+    return reader.option("basePath", raw / PARTS).text(paths, lineSep="\n")
+
+
+def _is_named(name: str, names: Collection[str] | None) -> Column:
+    """As a filter on file metadata, this keeps the other files from being opened."""
+    if not names:
+        return F.lit(names is None)
+    listed = ", ".join(f"'{each.encode().hex().upper()}'" for each in names)
+    return F.expr(f"hex({name}) IN ({listed})")

@@ -3,13 +3,14 @@
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.file_names import delivered_name, stored_name
+from stationlake.functions.file_names import delivered_name, is_note, note_name, stored_name
 from stationlake.operators.frames import local_frame
 from stationlake.session import cores
 from stationlake.sources import transfer
+from stationlake.sources.files import list_parted_files
 from stationlake.sources.scratch import materialize
 from stationlake.sources.storage import Folder
 
@@ -26,60 +27,80 @@ def listed_for_years(manifest: DataFrame, first_year: int, last_year: int) -> Da
 
 
 def land_new_files(
-    manifest: DataFrame, drop_folder: str, raw_zone: str, range_bytes: int = RANGE_BYTES
+    manifest: DataFrame,
+    drop_folder: str,
+    raw_zone: str,
+    range_bytes: int = RANGE_BYTES,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Copies each file named in `manifest` unless the raw zone already has that name.
 
     Returns one row per name with its `status` ('landed', 'skipped', 'missing' or 'failed'), the
-    `n_lines` and `n_bytes` of a new copy, and the `error` of a failed one.
+    `n_lines` and `n_bytes` of a new copy, the bytes that this run copied as `n_copied`, and the
+    `error` of a failed one.
 
-    A copy grows under a hidden name and is renamed once whole, so a stopped copy never counts as
-    landed. On mounted storage a large file is copied in ranges by many tasks; an object store takes
-    each file as one stream. Each phase is stored before the next, so a retry changes no outcome.
+    A large file is copied in ranges by many tasks, and appears only once all are there, so a
+    stopped copy never counts as landed. On mounted storage the tasks fill one hidden draft. Other
+    storage takes one writer per file: there, and anywhere if `in_parts`, each range is kept as a
+    part of its own, which the readers put together, and which a later run doesn't copy again.
     A name that Spark's readers would pass over is stored in an escaped form, which they undo.
     """
-    spark = manifest.sparkSession
-    drop, raw = Folder(spark, drop_folder), Folder(spark, raw_zone)
-    raw.create()
-    source = transfer.arrow_folder(drop.path, drop.setting)
-    target = transfer.arrow_folder(raw.path, raw.setting)
-
-    names = manifest.selectExpr("file_name", f"{stored_name('file_name')} AS stored").distinct()
-    files = _on_executors(
-        names.selectExpr("*", "'failed' AS status", "0L AS size", "string(NULL) AS error"),
-        partial(transfer.inspect, source, target),
-    )
-
-    step = f"{range_bytes}L" if raw.is_mounted else "greatest(size, 1)"
-    ranges = (
-        files.filter("status = 'new'")
-        .withColumn("start", F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {step}))"))
-        .selectExpr(
+    landing = Landing(manifest, drop_folder, raw_zone, range_bytes, in_parts)
+    return landing.carry_out(landing.ranges())
+
+
+class Landing:
+    """The phases of `land_new_files`. Each is stored before the next, so a retry changes none."""
+
+    def __init__(
+        self, manifest: DataFrame, drop_folder: str, raw_zone: str, range_bytes: int, in_parts: bool
+    ):
+        if not 0 < range_bytes <= transfer.MAX_PART_BYTES:
+            raise ValueError(f"range_bytes must be from 1 to {transfer.MAX_PART_BYTES}")
+        spark = manifest.sparkSession
+        raw = Folder(spark, raw_zone)
+        raw.create()
+        self._source, self._target = Folder(spark, drop_folder).for_tasks(), raw.for_tasks()
+        names = manifest.select("file_name").distinct()
+        uninspected = names.selectExpr(
             "file_name",
-            "stored",
+            f"{stored_name('file_name')} AS stored",
+            f"{note_name('file_name')} AS note",
             f"concat('.landing-{uuid.uuid4().hex}-', md5(file_name)) AS draft",
-            "size",
-            "start",
-            f"least(start + {step}, size) AS end",
-            "0L AS n_lines",
+            f"{not raw.is_mounted or in_parts} AS in_parts",
+            f"{range_bytes}L AS step",
+            "string(NULL) AS parts",
+            "'failed' AS status",
+            "0L AS size",
+            "string(NULL) AS error",
+        )
+        inspect = partial(transfer.inspect, self._source, self._target)
+        self._files = _on_executors(uninspected, inspect)
+
+    def ranges(self) -> DataFrame:
+        """The `start` and `end` of each range of the new files, beside its file's `size`."""
+        return _in_ranges(self._files.filter("status = 'new'"), "step")
+
+    def carry_out(self, ranges: DataFrame) -> DataFrame:
+        """Copies the `ranges`, lets the files appear that are then whole, and reports."""
+        counts = "n_lines", "n_bytes", "n_copied"
+        copied = _on_executors(
+            ranges.withColumns(dict.fromkeys(counts, F.expr("0L"))),
+            partial(transfer.copy_range, self._source, self._target),
+        )
+        files = copied.groupBy("file_name", "stored", "note", "draft", "parts", "size").agg(
+            *(F.sum(count).alias(count) for count in counts), F.max("error").alias("error")
+        )
+        tried = _on_executors(files, partial(transfer.complete, self._target)).selectExpr(
+            "file_name",
+            "if(error IS NULL, 'landed', 'failed') AS status",
+            "if(error IS NULL, n_lines, 0) AS n_lines",
+            "if(error IS NULL, n_bytes, 0) AS n_bytes",
+            "n_copied",
             "error",
         )
-    )
-    copied = _on_executors(ranges, partial(transfer.copy_range, source, target))
-
-    drafts = copied.groupBy("file_name", "stored", "draft").agg(
-        F.sum("n_lines").alias("n_lines"), F.max("error").alias("error")
-    )
-    landed = _on_executors(
-        drafts.withColumn("n_bytes", F.expr("0L")), partial(transfer.complete, target)
-    )
-    return landed.selectExpr(
-        "file_name",
-        "if(error IS NULL, 'landed', 'failed') AS status",
-        "if(error IS NULL, n_lines, 0) AS n_lines",
-        "n_bytes",
-        "error",
-    ).union(files.filter("status <> 'new'").selectExpr("file_name", "status", "0L", "0L", "error"))
+        others = self._files.filter("status <> 'new'")
+        return tried.union(others.selectExpr("file_name", "status", "0L", "0L", "0L", "error"))
 
 
 def list_delivered(spark: SparkSession, drop_folder: str) -> DataFrame:
@@ -89,14 +110,75 @@ def list_delivered(spark: SparkSession, drop_folder: str) -> DataFrame:
     """
     drop = Folder(spark, drop_folder)
     roots = local_frame(spark, [("",)] if drop.exists() else [], "subfolder string")
-    listing = partial(transfer.list_sizes, transfer.arrow_folder(drop.path, drop.setting))
+    listing = partial(transfer.list_sizes, drop.for_tasks())
     return roots.mapInArrow(listing, "file_name string, size_bytes bigint")
 
 
 def list_landed(spark: SparkSession, raw_zone: str) -> DataFrame:
     """`list_delivered` for the raw zone: its whole copies, under the names that they came with."""
-    stored = list_delivered(spark, raw_zone).filter(~F.col("file_name").rlike(_HIDDEN))
-    return stored.withColumn("file_name", F.expr(delivered_name("file_name")))
+    sizes = _whole_files(spark, raw_zone).select("file_name", F.col("size").alias("size_bytes"))
+    return sizes.union(list_parted_files(spark, raw_zone).drop("parts"))
+
+
+def saved_bytes(spark: SparkSession, raw_zone: str) -> DataFrame:
+    """Per `file_name`, the `n_bytes` that the raw zone holds, landed or in parts that wait."""
+    pieces = _whole_files(spark, raw_zone).unionByName(_parts(spark, raw_zone), True)
+    return pieces.groupBy("file_name").agg(F.sum("size").alias("n_bytes"))
+
+
+def landed_checksums(
+    spark: SparkSession, raw_zone: str, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """The `n_bytes` and the CRC-32 `checksum` of each landed file, to compare with its sender's.
+
+    Many tasks read a large file, and their results are combined.
+    """
+    landed_parts = _parts(spark, raw_zone).join(list_parted_files(spark, raw_zone), "parts", "semi")
+    later = Window.partitionBy("file_name").orderBy(F.desc("part"))
+    pieces = _whole_files(spark, raw_zone).unionByName(landed_parts, True)
+    to_the_end = pieces.withColumn("rest", F.sum("size").over(later))
+    ranges = _in_ranges(to_the_end, f"{range_bytes}L").selectExpr(
+        "file_name",
+        "path",
+        "start",
+        "end",
+        "rest - end AS bytes_after",
+        "0L AS term",
+        "string(NULL) AS error",
+    )
+    read = partial(transfer.checksum_range, Folder(spark, raw_zone).for_tasks())
+    return (
+        _on_executors(ranges, read)
+        .groupBy("file_name")
+        .agg(
+            F.expr("sum(end - start) AS n_bytes"),
+            F.expr("bit_xor(if(error IS NULL, term, raise_error(error))) AS checksum"),
+        )
+    )
+
+
+def _whole_files(spark: SparkSession, raw_zone: str) -> DataFrame:
+    stored = list_delivered(spark, raw_zone).toDF("path", "size")
+    whole = stored.filter(~F.col("path").rlike(_HIDDEN)).filter(f"NOT {is_note('path')}")
+    return whole.withColumn("file_name", F.expr(delivered_name("path")))
+
+
+def _parts(spark: SparkSession, raw_zone: str) -> DataFrame:
+    """Every saved part, with the subfolder of its file's `parts` and its number."""
+    below = list_delivered(spark, f"{raw_zone}/{transfer.PARTS}").toDF("below", "size")
+    return below.filter(~F.col("below").rlike(_HIDDEN)).selectExpr(
+        f"'{transfer.PARTS}/' || below AS path",
+        "size",
+        f"""{delivered_name("substring_index(below, '/', -1)")} AS file_name""",
+        "substring_index(path, '/', 3) AS parts",
+        "bigint(regexp_extract(below, '/part=([0-9]+)/', 1)) AS part",
+    )
+
+
+def _in_ranges(files: DataFrame, step: str) -> DataFrame:
+    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {step}))")
+    end = F.expr(f"least(start + {step}, size)")
+    return files.withColumn("start", starts).withColumn("end", end)
 
 
 def _on_executors(rows: DataFrame, step) -> DataFrame:

@@ -23,11 +23,15 @@ def scratch_root(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet. Inside a `scratch_scope` it is removed with the scope."""
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A folder that nothing uses yet. Inside a `scratch_scope` it is removed with the scope."""
     folder = OwnFolder(spark, f"{scratch_root(spark)}/stationlake", purpose)
     when_scope_ends(folder.remove)
-    return folder.path
+    return folder
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    return scratch_folder(spark, purpose).path
 
 
 def when_scope_ends(clean_up: Callable[[], object]) -> None:
@@ -52,7 +56,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     a large one falls back to a shuffle join.
     """
     spark = spark or rows.sparkSession
+    return _stored_at(scratch_path(spark, "rows"), rows, spark)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` for the result of `step`, whose own scratch data goes once that is stored."""
     path = scratch_path(spark, "rows")
+    with scratch_scope():
+        return _stored_at(path, step(), spark)
+
+
+def _stored_at(path: str, rows: DataFrame, spark: SparkSession) -> DataFrame:
     rows.write.options(**NO_CHECKSUM_FILES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -5,12 +5,16 @@ Only names and small markers pass through here; data is read and written by Spar
 
 import secrets
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyarrow.fs import SubTreeFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlake.sources.transfer import arrow_folder
+
 # Writer options for mounted (`file:`) storage, without effect elsewhere. Parquet has its own
 # checksums, and Hadoop's extra `.crc` beside each file makes many small writes a third slower.
 NO_CHECKSUM_FILES = {
@@ -37,6 +41,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
+    def subfolder(self, name: str) -> "Folder":
+        return Folder(self.spark, self / name)
+
     @property
     def is_mounted(self) -> bool:
         """Whether it is an ordinary path, where several tasks can write parts of one file.
@@ -59,9 +66,22 @@ class Folder:
         """A Hadoop setting of the folder's file system."""
         return self._fs.getConf().get(key) or None
 
+    def for_tasks(self) -> SubTreeFileSystem:
+        """The folder as Python tasks reach it. A `viewfs:` path leads to the store behind it."""
+        if not self.path.startswith("viewfs:"):
+            return arrow_folder(self.path, self.setting)
+        known = self._at("")
+        while not self._fs.exists(known):
+            known = known.getParent()
+        behind = self._fs.resolvePath(known).toString() + self.path.removeprefix(known.toString())
+        return Folder(self.spark, behind).for_tasks()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._fs.isDirectory(self._at(name))
+
     def create(self, name: str = "") -> None:
         if not self._fs.mkdirs(self._at(name)):
             raise OSError(f"Could not create {self / name}")
@@ -96,9 +116,33 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
-    def move(self, name: str, new_name: str) -> None:
-        if not self._fs.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"Could not move {self / name} to {self / new_name}")
+    def move(self, name: str, new_name: str, target: "Folder | None" = None) -> None:
+        """Renames an entry, within this folder or into `target` on the same storage."""
+        target = target or self
+        failure = OSError(f"Could not move {self / name} to {target / new_name}")
+        try:
+            moved = self._fs.rename(self._at(name), target._at(new_name))
+        except Py4JJavaError as error:
+            raise failure from error
+        if not moved:
+            raise failure
+
+    def hand_over(self, files: Collection[str], target: "Folder") -> None:
+        """Moves `files` to the same relative place in `target`, passing over those that are there.
+
+        So the move can be repeated after an interruption.
+        """
+
+        def hand(file: str) -> None:
+            try:
+                self.move(file, file, target)
+            except OSError:
+                if self.exists(file) or not target.exists(file):
+                    raise
+
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(target.create, {file.rpartition("/")[0] for file in files}))
+            list(pool.map(hand, files))
 
     def adopt(self, source: str, files: Iterable[str]) -> None:
         """Moves `files` from the subfolder `source` to the same relative place in this folder.
@@ -129,8 +173,11 @@ class OwnFolder(Folder):
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._at(""), True)
+    def remove(self, name: str = "") -> None:
+        """Removes the folder, or an entry of it."""
+        if ".." in name.split("/"):
+            raise ValueError(f"{name} leads out of {self.path}")
+        self._fs.delete(self._at(name), True)
 
 
 def append_options() -> dict[str, object]:

@@ -4,10 +4,12 @@ Both take a DataFrame with a binary `payload`, and both give messages as `topic_
 `topic_offset`, `sent_at` and `payload`.
 """
 
+import importlib.util
 import json
 import secrets
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from stationlake.schema import MESSAGE_SCHEMA
 from stationlake.session import cores
 from stationlake.sources.appends import OnceAppender
 from stationlake.sources.scratch import materialize
+from stationlake.sources.senders import KafkaSender, SegmentSender
 from stationlake.sources.storage import Folder, append_options, escape_glob
 
 MESSAGES_PER_BATCH = 10_000
@@ -25,10 +28,9 @@ BULK_SEGMENT_MESSAGES = 1_000_000
 Start = str | DataFrame
 """'earliest', 'latest', or rows of `topic_partition` and the `next_offset` to read."""
 
-BatchPublisher = Callable[[DataFrame, str], None]
-
 # Kafka's code for the earliest offset of a partition.
 _EARLIEST = -2
+_KAFKA_CHUNK_MESSAGES = 50_000
 
 
 @dataclass(frozen=True)
@@ -36,12 +38,14 @@ class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector. `options` go to both reader and writer.
 
     The number of `partitions` matters only for a start at committed offsets, which must name all.
+    `producer_options` are for `kafka-python`, which saves progress while a file is being sent.
     """
 
     servers: str
     name: str = "weather-topic"
     partitions: int = 3
     options: Mapping[str, str] = field(default_factory=dict)
+    producer_options: Mapping[str, object] = field(default_factory=dict)
 
     def writer_options(self) -> dict[str, str]:
         return {
@@ -68,9 +72,19 @@ class KafkaTopic:
         values = messages.select(F.col("payload").alias("value"))
         values.write.format("kafka").options(**self.writer_options()).save()
 
-    def batch_publisher(self, spark: SparkSession) -> BatchPublisher:
-        """Publishes at least once: Spark's Kafka writer sends a replayed batch again."""
-        return lambda messages, token: self.publish(messages)
+    def sender(self, spark: SparkSession) -> KafkaSender | None:
+        """For tasks that must know when a message is out; None without `kafka-python`."""
+        if not importlib.util.find_spec("kafka"):
+            return None
+        settings = {
+            "bootstrap_servers": self.servers.split(","),
+            "acks": "all",
+            "batch_size": 32 << 10,
+            "linger_ms": 10,
+            **self.producer_options,
+        }
+        open_producer = partial(importlib.import_module("kafka").KafkaProducer, **settings)
+        return KafkaSender(open_producer, self.name, _KAFKA_CHUNK_MESSAGES)
 
     def read(self, spark: SparkSession) -> DataFrame:
         options = self.reader_options("earliest", None)
@@ -101,12 +115,11 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         self.write_segments(_with_offsets(messages), self.path)
 
-    def batch_publisher(self, spark: SparkSession) -> BatchPublisher:
-        """Publishes exactly once per token."""
-        appender = OnceAppender(spark, self.path)
-        return lambda messages, token: appender.append(
-            token, lambda path: self.write_segments(_with_offsets(messages), path)
-        )
+    def sender(self, spark: SparkSession) -> SegmentSender:
+        """For tasks that must know when a message is out."""
+        folder = Folder(spark, self.path)
+        folder.create()
+        return SegmentSender(folder.for_tasks(), folder.path, self.segment_messages)
 
     def write_segments(self, messages: DataFrame, path: str) -> None:
         """Stores messages that already have their offsets."""
@@ -116,6 +129,11 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(escape_glob(self.path))
 
+    def origins(self, spark: SparkSession) -> DataFrame:
+        """The `file_name` and `record_no` of each message; null unless a `sender` sent it."""
+        reader = spark.read.schema("file_name string, record_no bigint")
+        return reader.parquet(escape_glob(self.path))
+
     def end_offsets(self, spark: SparkSession, keep_in: str) -> DataFrame:
         """The start that stands for 'latest'. The first call saves it in the folder `keep_in`, so
         that a restarted stream doesn't pass over what came while it was down."""
@@ -170,9 +188,19 @@ def read_messages(
     topic: Topic,
     start: Start = "earliest",
     max_per_trigger: int | None = MESSAGES_PER_BATCH,
+    checkpoint: str | None = None,
 ) -> DataFrame:
-    """The topic as a stream. `start` matters only until a checkpoint exists; offsets that the
-    topic no longer holds are passed over. `max_per_trigger` limits the intake of one batch."""
+    """The topic as a stream, of at most `max_per_trigger` messages a batch.
+
+    `start` matters only at the stream's first start, and offsets that the topic no longer holds
+    are passed over. For 'latest', give the stream's `checkpoint`: the topic's end is saved there at
+    once, so a restart misses nothing that came meanwhile, even if no message had been taken yet.
+    """
+    # Spark's Kafka source saves its first offsets in the checkpoint by itself.
+    if checkpoint and isinstance(topic, FolderTopic) and isinstance(start, str):
+        saved = Folder(spark, checkpoint)
+        if saved.exists("start") or (start == "latest" and not saved.exists("metadata")):
+            start = topic.end_offsets(spark, saved / "start")
     return topic.subscribe(spark, start, max_per_trigger)
 
 

@@ -4,11 +4,18 @@ Each function maps Arrow batches for `mapInArrow` and may be repeated after a lo
 module imports nothing from the package and is shipped by value, so executors need only PyArrow.
 """
 
+import codecs
 import fcntl
+import hashlib
+import json
 import os
+import re
 import sys
 import time
+import uuid
+import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,7 +23,17 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The hidden subfolder of the raw zone in which the parts of files lie.
+PARTS = "_parts"
+# The readers' line numbers have room for this many parts of this size.
+MAX_PARTS, MAX_PART_BYTES = 1 << 20, 4 << 30
+
 _BUFFER_BYTES = 8 << 20
+_SEARCH_BYTES = 64 << 10
+# Spark would drop a byte order mark at the start of a part, so no part starts with one.
+_CUT = re.compile(b"\n(?!" + codecs.BOM_UTF8 + b")")
+# The polynomial of CRC-32, with its lowest power in the highest bit.
+_CRC_POLYNOMIAL = 0xEDB88320
 # The pauses before each further attempt at a file, in seconds.
 _RETRY_AFTER = (0.1, 0.5, 2.0)
 
@@ -62,48 +79,93 @@ def per_file(step: Callable[[dict], dict]) -> Callable:
 
 
 def inspect(source: fs.SubTreeFileSystem, target: fs.SubTreeFileSystem, row: dict) -> dict:
-    """Finds out whether a file is missing, already there or new."""
+    """Finds out whether a file is missing, already there or new, and where its `parts` belong.
+
+    That folder depends on the delivery's name, size and time, so a later run finds the same parts
+    unless the file was delivered again. It then keeps to the `step` by which they were cut.
+    """
     name = row["file_name"]
     if ".." in name.split("/") or name.startswith("/"):
         raise ValueError("the name leads out of the folder")
     found = source.get_file_info(name)
     if found.type == fs.FileType.NotFound:
         return {"status": "missing"}
-    if target.get_file_info(row["stored"]).type != fs.FileType.NotFound:
+    landed = target.get_file_info([row["stored"], row["note"]])
+    if any(entry.type != fs.FileType.NotFound for entry in landed):
         return {"status": "skipped"}
     if not found.is_file:
         raise ValueError("not a file")
-    return {"status": "new", "size": found.size}
+    delivery = hashlib.sha256(f"{found.size} {found.mtime_ns} {name}".encode()).hexdigest()[:32]
+    folder = f"{PARTS}/version={delivery}"
+    begun = target.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    steps = (int(entry.base_name.removeprefix("step=")) for entry in begun)
+    step = min(steps, default=max(row["step"], -(-found.size // MAX_PARTS)))
+    is_parted = found.size > step and (row["in_parts"] or begun)
+    parts = f"{folder}/step={step}" if is_parted else None
+    return {"status": "new", "size": found.size, "step": step, "parts": parts}
 
 
 def copy_range(source: fs.SubTreeFileSystem, target: fs.SubTreeFileSystem, row: dict) -> dict:
-    """Copies one range of a file into its draft, counting the lines that end in it."""
-    n_lines, at, chunk = 0, row["start"], b"\n"
-    with (
-        source.open_input_file(row["file_name"]) as reader,
-        _open_at(target, row["draft"], at, row["end"]) as writer,
-    ):
-        while at < row["end"]:
-            chunk = reader.read_at(min(_BUFFER_BYTES, row["end"] - at), at)
-            if not chunk:
-                raise OSError("the file shrank while it was copied")
-            writer.write(chunk)
-            n_lines += chunk.count(b"\n")
-            at += len(chunk)
-    is_unterminated = at == row["size"] and not chunk.endswith(b"\n")
-    return {"n_lines": n_lines + is_unterminated}
+    """Copies one range of a file, counting the lines that end in it.
+
+    It goes into the file's draft, or becomes one of its parts. Parts are cut at the next line ends,
+    so each can be read alone. One that an earlier run has saved is only counted.
+    """
+    start, end, size = row["start"], row["end"], row["size"]
+    with source.open_input_file(row["file_name"]) as reader:
+        if not row["parts"]:
+            with _open_at(target, row["draft"], start, end) as writer:
+                n_lines = _pass_on(reader, start, end, end == size, writer.write)
+            return {"n_lines": n_lines, "n_bytes": end - start, "n_copied": end - start}
+
+        part = f"{row['parts']}/part={start // row['step']}/{row['stored']}"
+        first = _next_cut(reader, start, end)
+        length = _next_cut(reader, end, size) - first if first < end else 0
+        is_last = first + length == size
+        if not length:
+            return {}
+        if target.get_file_info(part).size == length:
+            with target.open_input_file(part) as saved:
+                return {"n_lines": _pass_on(saved, 0, length, is_last, len), "n_bytes": length}
+        with _appearing_whole(target, part) as writer:
+            n_lines = _pass_on(reader, first, first + length, is_last, writer.write)
+        return {"n_lines": n_lines, "n_bytes": length, "n_copied": length}
 
 
 def complete(target: fs.SubTreeFileSystem, row: dict) -> dict:
-    """Gives a whole draft its final name, or discards this run's draft of a failed copy."""
+    """Makes a file appear if all of its bytes are there: by its draft's new name, or by a note.
+
+    This run's draft of a failed copy is discarded. Saved parts stay for the next run.
+    """
     name, draft = row["stored"], row["draft"]
-    is_there = target.get_file_info(name).is_file
-    if target.get_file_info(draft).is_file:
-        if row["error"] or is_there:
+    error = row["error"] or (None if row["n_bytes"] == row["size"] else "not wholly copied")
+    if row["parts"] and not error:
+        note = {"file_name": row["file_name"], "size_bytes": row["size"], "parts": row["parts"]}
+        with _appearing_whole(target, row["note"]) as writer:
+            writer.write(json.dumps(note).encode())
+    elif target.get_file_info(draft).is_file:
+        if error or target.get_file_info(name).is_file:
             target.delete_file(draft)
         else:
             target.move(draft, name)
-    return {} if row["error"] else {"n_bytes": target.get_file_info(name).size}
+    return {"error": error}
+
+
+def checksum_range(folder: fs.SubTreeFileSystem, row: dict) -> dict:
+    """What a range of the file `path` adds to the CRC-32 of a whole with `bytes_after` it.
+
+    The checksum is linear, so the exclusive or of these terms over all ranges is that of the whole.
+    """
+    checksum = 0
+    with folder.open_input_file(row["path"]) as reader:
+        for chunk in _chunks(reader, row["start"], row["end"]):
+            checksum = zlib.crc32(chunk, checksum)
+    shift, bytes_after = 1 << 23, row["bytes_after"]
+    while bytes_after:
+        if bytes_after & 1:
+            checksum = _crc_product(shift, checksum)
+        shift, bytes_after = _crc_product(shift, shift), bytes_after >> 1
+    return {"term": checksum}
 
 
 def list_sizes(
@@ -146,6 +208,59 @@ def _with_retries(step: Callable[[dict], dict], row: dict) -> dict:
     return step(row)
 
 
+def _chunks(reader: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
+    while start < end:
+        if not (chunk := reader.read_at(min(_BUFFER_BYTES, end - start), start)):
+            raise OSError("the file shrank while it was read")
+        yield chunk
+        start += len(chunk)
+
+
+def _pass_on(reader: pa.NativeFile, start: int, end: int, is_last: bool, take: Callable) -> int:
+    """Gives a range to `take` and returns its lines. A file's last line needs no line feed."""
+    n_lines, chunk = 0, b"\n"
+    for chunk in _chunks(reader, start, end):
+        take(chunk)
+        n_lines += chunk.count(b"\n")
+    return n_lines + (is_last and not chunk.endswith(b"\n"))
+
+
+def _next_cut(reader: pa.NativeFile, start: int, limit: int) -> int:
+    """The first place from `start` on at which a part may begin, or else `limit`."""
+    if start == 0:
+        return 0
+    for at in range(start - 1, limit - 1, _SEARCH_BYTES):
+        found = _CUT.search(reader.read_at(_SEARCH_BYTES + len(codecs.BOM_UTF8), at))
+        if found and found.start() < _SEARCH_BYTES:
+            return min(at + found.end(), limit)
+    return limit
+
+
+@contextmanager
+def _appearing_whole(folder: fs.SubTreeFileSystem, name: str) -> Iterator[pa.NativeFile]:
+    parent, slash, _ = name.rpartition("/")
+    draft = f"{parent}{slash}.landing-{uuid.uuid4().hex}"
+    if parent:
+        folder.create_dir(parent)
+    try:
+        with folder.open_output_stream(draft, compression=None) as writer:
+            yield writer
+        folder.move(draft, name)
+    except BaseException:
+        with suppress(OSError):
+            folder.delete_file(draft)
+        raise
+
+
+def _crc_product(a: int, b: int) -> int:
+    """The product of two polynomials, modulo that of the checksum."""
+    product = 0
+    for bit in range(31, -1, -1):
+        product ^= b * (a >> bit & 1)
+        b = b >> 1 ^ _CRC_POLYNOMIAL * (b & 1)
+    return product
+
+
 def _open_at(folder: fs.SubTreeFileSystem, name: str, start: int, end: int):
     if isinstance(folder.base_fs, fs.LocalFileSystem):
         return _open_mounted(folder.base_path + name, start, end)

@@ -31,7 +31,7 @@ from stationlake.streaming.sinks import TableSink
 from stationlake.table.catalog import Database, Table, create_table, open_table, scan_table
 from stationlake.table.compaction import FILE_THRESHOLD, compaction_candidates
 from stationlake.table.partitions import partition_file_counts
-from stationlake.table.rewrite import Rewrite
+from stationlake.table.rewrite import Rewrite, writes_table
 
 STATION_BUCKETS = 8
 INTAKE_WINDOW = "10 seconds"
@@ -156,6 +156,7 @@ def keep_current(
     return start(rows, folding_sink(table, _latest_versions, fold_every), run, "update")
 
 
+@writes_table
 def _fold(table: Table, merge: Merge, threshold: int) -> None:
     rewrite = Rewrite(table)
     due = compaction_candidates(partition_file_counts(table), threshold).select(BUCKET).collect()

@@ -6,11 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.sources.appends import OnceAppender
-from stationlake.sources.storage import NO_CHECKSUM_FILES
+from stationlake.sources.storage import NO_CHECKSUM_FILES, Folder
 from stationlake.table.catalog import Table
 from stationlake.table.compaction import FILE_THRESHOLD, compact_partitions
+from stationlake.table.index_entries import has_index, index_files
+from stationlake.table.lease import leased
 from stationlake.table.partitions import register_partitions, rows_per_partition
-from stationlake.table.rewrite import finish_interrupted_rewrite
+from stationlake.table.rewrite import sole_writer
 from stationlake.table.writes import append_partitioned, conform, files_needed, shape_batch
 
 MAX_FILES_PER_PARTITION = 4
@@ -19,8 +21,8 @@ MAX_FILES_PER_PARTITION = 4
 class TableSink:
     """Appends batches to a partitioned table and registers their partitions.
 
-    With `compact_every`, the table is compacted after every so many batches. Doing that between
-    batches, in the stream's own thread, is what keeps compaction from overwriting new rows.
+    The table's lease is held for one batch at a time, so other jobs get their turn in between. With
+    `compact_every`, the stream itself compacts the table after every so many batches.
     """
 
     def __init__(
@@ -38,13 +40,20 @@ class TableSink:
         self._batches = 0
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
-        table, keys = self._table, self._table.partition_keys
-        finish_interrupted_rewrite(table)
-        with cached(conform(table, batch)) as rows:
+        keys = self._table.partition_keys
+        with sole_writer(self._table) as table, cached(conform(table, batch)) as rows:
             row_counts = rows_per_partition(rows, keys)
             shaped = shape_batch(rows, row_counts, files_needed(row_counts, self._max_files), keys)
-            self._appender.append(token, lambda path: append_partitioned(shaped, path, keys))
-        register_partitions(table, row_counts)
+
+            def write_aside(path: str) -> None:
+                append_partitioned(shaped, path, keys)
+                with leased(table) as lease:
+                    if has_index(table):
+                        index_files(table, Folder(table.spark, path).data_files(), path)
+                        lease.renew()
+
+            self._appender.append(token, write_aside)
+            register_partitions(table, row_counts)
 
         self._batches += 1
         if self._compact_every and self._batches % self._compact_every == 0:

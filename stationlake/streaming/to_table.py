@@ -3,7 +3,7 @@
 None of them has a watermark: a message goes to the partition of its own date, however late.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,9 @@ from stationlake.sources.scratch import materialize
 from stationlake.streaming.runner import Run, start
 from stationlake.streaming.sinks import MAX_FILES_PER_PARTITION, FolderSink, TableSink, cached
 from stationlake.streaming.upserts import UpsertSink, last_sent
-from stationlake.table.catalog import Table
+from stationlake.table.catalog import Table, with_current_columns
 from stationlake.table.partitions import register_partitions, rows_per_partition, scan_partitions
-from stationlake.table.rewrite import append_rows, finish_interrupted_rewrite
+from stationlake.table.rewrite import append_rows, sole_writer
 
 DEAD_LETTER_SCHEMA = "topic_partition bigint, topic_offset bigint, reason string, payload binary"
 
@@ -46,7 +46,7 @@ def stream_to_table(
     Started again with the same checkpoint, it carries on without losing or doubling a row. A batch
     adds at most `max_files` to a partition.
     """
-    rows = stored_form(decode_messages(messages), defaults)
+    rows = _rows_for(table, messages, defaults)
     return start(rows, TableSink(table, compact_every, max_files=max_files).write_batch, run)
 
 
@@ -55,14 +55,17 @@ def stream_with_dead_letters(
 ) -> StreamingQuery:
     """Stores usable messages and diverts the others, with their bytes, to `dead_letters`."""
     stored, diverted = TableSink(table), FolderSink(table.spark, dead_letters)
+    measures = with_current_columns(table).measures
 
     def route(batch: DataFrame, token: str) -> None:
         with cached(batch):
             letters = batch.filter("reason IS NOT NULL").select(*MESSAGE_ID, "reason", "payload")
             diverted.write_batch(letters, token)
-            stored.write_batch(stored_form(batch.filter("reason IS NULL")), token)
+            usable = stored_form(batch.filter("reason IS NULL"), keep=list(measures))
+            stored.write_batch(usable, token)
 
-    return start(decode_messages(messages).withColumn("reason", _unusable_because()), route, run)
+    decoded = decode_messages(messages, measures=measures)
+    return start(decoded.withColumn("reason", _unusable_because()), route, run)
 
 
 def stream_distinct(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
@@ -72,8 +75,9 @@ def stream_distinct(messages: DataFrame, table: Table, run: Run) -> StreamingQue
     """
     # Adding zero turns -0 into 0, which it equals.
     values = (F.col(c) + 0.0 if c in NUMBER_COLUMNS else F.col(c) for c in TABLE_COLUMNS)
-    digest = F.unhex(F.md5(F.to_json(F.struct(*values))))
-    rows = stored_form(decode_messages(messages)).withColumn("digest", digest)
+    added = (F.col(column) + 0.0 for column in with_current_columns(table).measures)
+    digest = F.unhex(F.md5(F.to_json(F.struct(*values, *added))))
+    rows = _rows_for(table, messages).withColumn("digest", digest)
     return start(rows.dropDuplicates(["digest"]), TableSink(table).write_batch, run)
 
 
@@ -85,14 +89,15 @@ def stream_unstored(messages: DataFrame, table: Table, run: Run) -> StreamingQue
     """
 
     def append_new(batch: DataFrame, token: str) -> None:
-        finish_interrupted_rewrite(table)
         rows = materialize(batch.distinct(), table.spark)
         touched = rows_per_partition(rows, PARTITION_KEYS)
-        append_rows(table, not_yet_stored(rows, scan_partitions(table, touched), TABLE_COLUMNS))
-        # An attempt that was stopped may have stored rows without registering them.
-        register_partitions(table, touched)
+        with sole_writer(table) as current:
+            stored = scan_partitions(current, touched)
+            append_rows(current, not_yet_stored(rows, stored, rows.columns))
+            # Another job may have stored the same rows without registering them.
+            register_partitions(current, touched)
 
-    return start(stored_form(decode_messages(messages)), append_new, run)
+    return start(_rows_for(table, messages), append_new, run)
 
 
 def stream_upserts(
@@ -103,11 +108,12 @@ def stream_upserts(
     The stream's state holds the winner so far, so an older message that arrives late changes
     nothing. Messages without a station or a date are skipped.
 
-    A merge rewrites every partition that loses a row, however few. With `merge_every` above 1,
-    that many batches share one merge, and the table lags by those that wait in the checkpoint.
-    They are also merged at the end of a drain and at the next start.
+    A merge finds the files of its station-days through the table's index, and replaces those that
+    lose a row. With `merge_every` above 1, that many batches share one merge, and the table lags by
+    those that wait in the checkpoint. They are also merged at the end of a drain and at the next
+    start.
     """
-    rows = stored_form(decode_messages(messages), keep=SEND_ORDER)
+    rows = _rows_for(table, messages, keep=SEND_ORDER)
     winners = last_sent(rows.filter(has_station_day()))
     sink = UpsertSink(table, f"{run.checkpoint}/upserts", winners.schema, merge_every)
     sink.merge_waiting()
@@ -117,6 +123,17 @@ def stream_upserts(
     return query
 
 
+def _rows_for(
+    table: Table,
+    messages: DataFrame,
+    defaults: Mapping[str, object] = STORED_DEFAULTS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The messages in stored form, with the measures that have been added to the table."""
+    measures = with_current_columns(table).measures
+    return stored_form(decode_messages(messages, measures=measures), defaults, [*keep, *measures])
+
+
 def _unusable_because() -> Column:
     return (
         F.when(F.expr("coalesce(length(payload), 0) = 0"), "empty")

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.schema import SEND_ORDER, STATION_DAY, TABLE_COLUMNS
+from stationlake.schema import SEND_ORDER, STATION_DAY
 from stationlake.sources.scratch import materialize, scratch_scope
 from stationlake.sources.storage import NO_CHECKSUM_FILES, Folder, OwnFolder, escape_glob
 from stationlake.table.catalog import Table
+from stationlake.table.file_index import FileIndex, fold_index
 from stationlake.table.repairs import merge_observations
 
+FOLD_INDEX_EVERY = 30
+
 
 def last_sent(rows: DataFrame) -> DataFrame:
     """Of stored rows with their order of sending, the last one of each station-day."""
-    values = [column for column in TABLE_COLUMNS if column not in STATION_DAY]
+    values = [column for column in rows.columns if column not in (*STATION_DAY, *SEND_ORDER)]
     return (
         rows.groupBy(*STATION_DAY)
         .agg(F.max(F.struct(*SEND_ORDER, *values)).alias("winner"))
@@ -38,7 +41,8 @@ class UpsertSink:
         self._schema = schema
         self._merge_every = merge_every
         self._gathered: OwnFolder | None = None
-        self._batches = 0
+        self._index = FileIndex(table)
+        self._batches = self._merges = 0
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         if self._merge_every == 1:
@@ -64,5 +68,8 @@ class UpsertSink:
 
     def _merge(self, winners: DataFrame) -> None:
         with scratch_scope():
-            rows = materialize(winners.select(*TABLE_COLUMNS), self._table.spark)
-            merge_observations(self._table, rows)
+            rows = materialize(winners.drop(*SEND_ORDER), self._table.spark)
+            merge_observations(self._table, rows, self._index)
+        self._merges += 1
+        if self._merges % FOLD_INDEX_EVERY == 0:
+            fold_index(self._table)

@@ -1,7 +1,7 @@
 """Defines, finds and reads partitioned Parquet tables."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationlake.functions.partitions import as_partition
 from stationlake.operators.frames import local_frame
 from stationlake.schema import PARTITION_KEYS, TABLE_SCHEMA
 from stationlake.session import listing_options, session_options
@@ -17,6 +18,9 @@ from stationlake.sources.storage import Folder, count_input_files, escape_glob
 DEFAULT_DATABASE = "weather"
 DEFAULT_TABLE = "weather_data"
 
+# The part of a table's state with an entry `<number>=<column>=<message key>` per added measure.
+ADDED_MEASURES = "measures"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -29,7 +33,7 @@ class Database:
 
 @dataclass(frozen=True)
 class Table:
-    """What the catalog says about a table."""
+    """What the catalog says about a table. `measures` has the message key of each added column."""
 
     spark: SparkSession
     database: str
@@ -38,6 +42,7 @@ class Table:
     schema: StructType
     partition_keys: tuple[str, ...]
     is_managed: bool
+    measures: Mapping[str, str]
 
     @property
     def name(self) -> str:
@@ -48,6 +53,10 @@ class Table:
     def key_schema(self) -> StructType:
         return StructType([self.schema[key] for key in self.partition_keys])
 
+    def state(self, part: str) -> Folder:
+        """A folder for what jobs keep about the table. It lies beside it, safe from overwrites."""
+        return _state(self.spark, self.location, part)
+
 
 def qualified_name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -95,16 +104,35 @@ def create_table(
     return open_table(spark, database.name, name)
 
 
+def companion_table(
+    table: Table, suffix: str, schema: StructType, partition_keys: Sequence[str] = ()
+) -> Table:
+    """`create_table` for the table `<name>_<suffix>`, which is kept beside `table`."""
+    return create_table(database_of(table), f"{table.short_name}_{suffix}", schema, partition_keys)
+
+
+def database_of(table: Table) -> Database:
+    """The table's database, for putting other tables beside it."""
+    return Database(table.spark, table.database, table.location.rpartition("/")[0])
+
+
 def open_table(
     spark: SparkSession, database: str = DEFAULT_DATABASE, name: str = DEFAULT_TABLE
 ) -> Table:
-    """Looks the table up, failing unless the catalog lists both it and its database."""
+    """Looks the table up, failing unless the catalog lists both it and its database.
+
+    A catalog that doesn't know of an added measure learns of it from storage.
+    """
     full_name = qualified_name(database, name)
     if not spark.catalog.databaseExists(qualified_name(database)):
         raise LookupError(f"The catalog lists no database {database}")
     if not spark.catalog.tableExists(full_name):
         raise LookupError(f"The catalog lists no table {full_name}")
     facts = describe_table(spark, full_name)
+    measures = _added_measures(spark, facts["location"])
+    known = {column["name"] for column in facts["columns"]}
+    if missing := [f"`{column}` double" for column in measures if column not in known]:
+        spark.sql(f"ALTER TABLE {full_name} ADD COLUMNS ({', '.join(missing)})")
     return Table(
         spark,
         database,
@@ -113,9 +141,17 @@ def open_table(
         spark.table(full_name).schema,
         tuple(facts.get("partition_columns", ())),
         facts["type"] == "MANAGED",
+        measures,
     )
 
 
+def with_current_columns(table: Table) -> Table:
+    """The table with any measure that another job has added since it was opened."""
+    if _added_measures(table.spark, table.location) == table.measures:
+        return table
+    return open_table(table.spark, table.database, table.short_name)
+
+
 def describe_table(spark: SparkSession, full_name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").collect()[0][0])
 
@@ -164,8 +200,8 @@ def scan_storage(table: Table) -> DataFrame:
 def filter_partition(
     rows: DataFrame, country_code: str | None, year: int | None, month: int | None
 ) -> DataFrame:
-    """The rows of one partition; None addresses a null key."""
-    for key, value in zip(PARTITION_KEYS, (country_code, year, month)):
+    """The rows of one partition. None addresses a null key, and so does an empty code."""
+    for key, value in zip(PARTITION_KEYS, as_partition(country_code, year, month)):
         rows = rows.filter(F.col(key).eqNullSafe(value))
     return rows
 
@@ -173,3 +209,11 @@ def filter_partition(
 def select_data_columns(rows: DataFrame) -> DataFrame:
     """The columns inside a partition's files, in the order a positional insert needs."""
     return rows.drop(*PARTITION_KEYS)
+
+
+def _state(spark: SparkSession, location: str, part: str) -> Folder:
+    return Folder(spark, f"{location}__state/{part}")
+
+
+def _added_measures(spark: SparkSession, location: str) -> dict[str, str]:
+    return dict(name.split("=")[1:] for name in _state(spark, location, ADDED_MEASURES).names())

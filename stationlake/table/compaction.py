@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.functions.partitions import Partition
+from stationlake.functions.partitions import Partition, as_partition
 from stationlake.operators.frames import join_on_keys, local_frame
 from stationlake.schema import PARTITION_KEYS
 from stationlake.table.catalog import Table, filter_partition, select_data_columns
-from stationlake.table.partitions import partition_file_counts, partition_files
-from stationlake.table.rewrite import Rewrite, StagedCopy
+from stationlake.table.partitions import partition_file_counts, partition_files, scan_partitions
+from stationlake.table.rewrite import Rewrite, StagedCopy, writes_table
 
 FILE_THRESHOLD = 10
 
@@ -40,6 +40,7 @@ def limit_partitions(
     return candidates.orderBy(F.desc("n_files"), *keys).limit(max_partitions)
 
 
+@writes_table
 def stage_compaction(
     table: Table,
     threshold: int = FILE_THRESHOLD,
@@ -59,10 +60,11 @@ def stage_compaction(
         partition: math.ceil(row.n_bytes / max_file_bytes) if max_file_bytes else 1
         for partition, row in chosen.items()
     }
-    copy = rewrite.stage_rows(rewrite.rows_of(chosen), chosen, files)
+    copy = rewrite.stage_rows(rewrite.rows_of(chosen), chosen, files, keeps_all_rows=True)
     return StagedCompaction(copy, {partition: row.n_files for partition, row in chosen.items()})
 
 
+@writes_table
 def compact_partitions(
     table: Table,
     threshold: int = FILE_THRESHOLD,
@@ -82,6 +84,7 @@ def compact_partitions(
     return local_frame(table.spark, done, StructType([*table.key_schema, *counts]))
 
 
+@writes_table
 def compact_partition(
     table: Table,
     country_code: str | None,
@@ -89,21 +92,23 @@ def compact_partition(
     month: int | None,
     threshold: int = FILE_THRESHOLD,
 ) -> DataFrame:
-    """Compacts one partition of the observation table if it is due; None names a null key.
+    """Compacts one partition of the observation table if it is due.
 
-    No other partition's folder is listed. Returns the partition with its `files_before` and
-    `files_after`, which are 0 if it doesn't exist.
+    None names a null key, and so does an empty code. No other partition's folder is listed. Returns
+    the partition with its `files_before`, `files_after` and `n_rows`, which are 0 if it doesn't
+    exist, and whether it was `rewritten`.
     """
-    rewrite, partition = Rewrite(table), (country_code, year, month)
+    rewrite, partition = Rewrite(table), as_partition(country_code, year, month)
     files_before = len(partition_files(table, [partition]))
-    if files_before > threshold:
+    if is_due := files_before > threshold:
         rows = select_data_columns(filter_partition(rewrite.rows_of([partition]), *partition))
         for key, value in zip(table.key_schema, partition):
             rows = rows.withColumn(key.name, F.lit(value).cast(key.dataType))
-        rewrite.stage_rows(rows, [partition], {partition: 1}).swap_in()
-    done = (*partition, files_before, len(partition_files(table, [partition])))
-    counts = StructType.fromDDL("files_before bigint, files_after bigint")
-    return local_frame(table.spark, [done], StructType([*table.key_schema, *counts]))
+        rewrite.stage_rows(rows, [partition], {partition: 1}, keeps_all_rows=True).swap_in()
+    after = len(partition_files(table, [partition])), scan_partitions(table, [partition]).count()
+    outcome = "files_before bigint, files_after bigint, n_rows bigint, rewritten boolean"
+    schema = StructType([*table.key_schema, *StructType.fromDDL(outcome)])
+    return local_frame(table.spark, [(*partition, files_before, *after, is_due)], schema)
 
 
 def with_files_after(table: Table, partitions: DataFrame) -> DataFrame:

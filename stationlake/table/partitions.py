@@ -10,20 +10,16 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from stationlake.functions.partitions import Partition
 from stationlake.operators.frames import local_frame, side_by_side
 from stationlake.schema import NULL_PARTITION, PARTITION_KEYS
 from stationlake.session import listing_options, session_options
-from stationlake.sources.storage import (
-    BINARY_FILE_SCHEMA,
-    Folder,
-    count_input_files,
-    escape_glob,
-    input_files,
-)
+from stationlake.sources.storage import Folder, escape_glob, input_files
 from stationlake.table.catalog import Table, scan_storage, scan_whole_table
+from stationlake.table.files import list_data_files
+from stationlake.table.lease import leased
 
 _SPECS_PER_STATEMENT = 1000
 # The characters that Spark percent-encodes in the name of a partition's folder.
@@ -93,11 +89,7 @@ def partition_file_counts(table: Table) -> DataFrame:
 
     Markers and checksum files don't count, and a folder that can't be listed is an error.
     """
-    schema = StructType([*StructType.fromDDL(BINARY_FILE_SCHEMA), *table.key_schema])
-    files = table.spark.read.format("binaryFile").schema(schema).load(escape_glob(table.location))
-    if not count_input_files(files):
-        # Without a folder to take the keys from, the reader would look for them in the files.
-        files = local_frame(table.spark, [], schema)
+    files = list_data_files(table)
     return files.groupBy(*table.partition_keys).agg(
         F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
     )
@@ -120,15 +112,16 @@ def partition_layout(table: Table) -> DataFrame:
 def register_partitions(table: Table, partitions: Iterable[Partition]) -> None:
     """Adds the partitions to the catalog unless they are there."""
     for specs, args in _specs(table, partitions):
-        table.spark.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS {' '.join(specs)}", args)
+        _change(table, f"ALTER TABLE {table.name} ADD IF NOT EXISTS {' '.join(specs)}", args)
     table.spark.catalog.refreshTable(table.name)
 
 
 def register_missing_partitions(table: Table) -> set[Partition]:
     """Registers the partitions that have files but no catalog entry, and returns them."""
-    stored = partition_file_counts(table).select(*table.partition_keys).collect()
-    missing = set(map(tuple, stored)) - registered_partitions(table)
-    register_partitions(table, missing)
+    with leased(table):
+        stored = partition_file_counts(table).select(*table.partition_keys).collect()
+        missing = set(map(tuple, stored)) - registered_partitions(table)
+        register_partitions(table, missing)
     return missing
 
 
@@ -154,7 +147,7 @@ def empty_partitions(table: Table, partitions: Iterable[Partition]) -> None:
     }
     with session_options(table.spark, lenient):
         for specs, args in _specs(table, by_folder_name, per_statement=1):
-            table.spark.sql(f"INSERT OVERWRITE {table.name} {specs[0]} {nothing}", args)
+            _change(table, f"INSERT OVERWRITE {table.name} {specs[0]} {nothing}", args)
 
 
 def drop_partitions(table: Table, partitions: Sequence[Partition]) -> None:
@@ -163,8 +156,18 @@ def drop_partitions(table: Table, partitions: Sequence[Partition]) -> None:
     register_partitions(table, partitions)
     if not table.is_managed:
         empty_partitions(table, partitions)
+    unregister_partitions(table, partitions)
+
+
+def unregister_partitions(table: Table, partitions: Iterable[Partition]) -> None:
+    """Takes partitions that have no rows left out of the catalog."""
     for specs, args in _specs(table, partitions):
-        table.spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS {', '.join(specs)}", args)
+        _change(table, f"ALTER TABLE {table.name} DROP IF EXISTS {', '.join(specs)}", args)
+
+
+def _change(table: Table, statement: str, args: dict[str, str]) -> None:
+    with leased(table):
+        table.spark.sql(statement, args)
 
 
 def _folder_name(table: Table, partition: Partition) -> str:

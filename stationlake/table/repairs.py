@@ -1,13 +1,12 @@
-"""Jobs that change stored observations, each rewriting only the partitions it must."""
+"""Jobs that change stored observations, each rewriting only the partitions or files it must."""
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import has_station_day
-from stationlake.functions.partitions import in_partitions
-from stationlake.operators.lookups import within_dates_of
+from stationlake.operators.frames import join_on_keys
 from stationlake.operators.repeats import find_repeats
 from stationlake.schema import (
     BATCH_COLUMN,
@@ -19,11 +18,15 @@ from stationlake.schema import (
 from stationlake.sources.appends import OnceAppender
 from stationlake.sources.scratch import materialize
 from stationlake.table.catalog import Table
-from stationlake.table.partitions import register_partitions, rows_per_partition
-from stationlake.table.rewrite import Rewrite
-from stationlake.table.writes import conform, insert_rows
+from stationlake.table.file_index import FileIndex
+from stationlake.table.file_swap import stage_swap
+from stationlake.table.files import PATH, WRITTEN_AT, file_at, file_names, scan_files
+from stationlake.table.partitions import rows_per_partition
+from stationlake.table.rewrite import Rewrite, writes_table
+from stationlake.table.writes import conform
 
 
+@writes_table
 def deduplicate_table(table: Table) -> None:
     """Keeps one row per station-day: that of the latest batch, then that with the greatest values.
 
@@ -33,7 +36,7 @@ def deduplicate_table(table: Table) -> None:
     rewrite = Rewrite(table)
     repeats = find_repeats(rewrite.stored)
 
-    values = [column for column in TABLE_COLUMNS if column not in STATION_DAY]
+    values = _value_columns(table)
     ranking = [BATCH_COLUMN, *values] if BATCH_COLUMN in table.schema.names else values
     best_per_partition = materialize(
         repeats.among(rewrite.stored)
@@ -54,6 +57,7 @@ def deduplicate_table(table: Table) -> None:
     rewrite.replace(untouched.unionByName(rewrite.within(winners, losing)), losing)
 
 
+@writes_table
 def purge_unusable_rows(table: Table, archive: str) -> None:
     """Moves the rows without a station or a date to the Parquet folder `archive`.
 
@@ -68,6 +72,7 @@ def purge_unusable_rows(table: Table, archive: str) -> None:
     rewrite.replace(rows.filter(has_station_day()), losing)
 
 
+@writes_table
 def repair_unknown_country(table: Table) -> DataFrame:
     """Gives rows without a country their station's most frequent one, ties going to the least.
 
@@ -104,31 +109,71 @@ def repair_unknown_country(table: Table) -> DataFrame:
     return balance
 
 
-def merge_observations(table: Table, rows: DataFrame) -> None:
+@writes_table
+def merge_observations(table: Table, rows: DataFrame, index: FileIndex | None = None) -> None:
     """Makes each of `rows`, one per station-day, the only stored row of its station-day.
 
-    Only a partition that loses a row is rewritten, wherever it is; to the others the new rows are
-    appended. `rows` are read several times, and merging them again writes nothing.
+    Only the files that hold those station-days are read, in whatever partition, and only those
+    that lose a row are replaced. `rows` are read several times, and merging them again writes
+    nothing. A job that merges repeatedly passes its own `index`, and then never lists the table.
     """
-    rewrite = Rewrite(table)
-    keys = rows.select(*STATION_DAY)
-    replaced = within_dates_of(rewrite.stored, rows).join(keys, list(STATION_DAY), "left_semi")
-    difference = materialize(
-        rows.select(*TABLE_COLUMNS, F.lit(1).alias("weight"))
-        .union(replaced.select(*TABLE_COLUMNS, F.lit(-1)))
-        .groupBy(*TABLE_COLUMNS)
-        .agg(F.sum("weight").alias("weight"))
-        .filter("weight <> 0")
+    keys, values = list(STATION_DAY), F.struct(*_value_columns(table))
+    rows = conform(table, rows)
+    stored = scan_files(table, (index or FileIndex(table)).files_holding(rows))
+    met = (
+        stored.join(rows.select(*keys, values.alias("_new")), keys)
+        .groupBy(*keys)
+        .agg(
+            F.collect_set(PATH).alias("_paths"),
+            ((F.count("*") == 1) & F.bool_and(values.eqNullSafe(F.col("_new")))).alias("_is_same"),
+        )
+    )
+    changed = materialize(rows.join(met, keys, "left").filter("_is_same IS NOT TRUE"))
+    losing = file_names(changed.select(F.explode("_paths").alias(PATH)).select(file_at(table)))
+    kept = scan_files(table, losing).join(changed.select(*keys), keys, "left_anti")
+    stage_swap(table, conform(table, kept).union(conform(table, changed)), losing).swap_in()
+
+
+@writes_table
+def remove_observations(table: Table, rows: DataFrame, receipt: str | None = None) -> DataFrame:
+    """Lets each of `rows` remove one stored row that equals it, if any is left.
+
+    Null equals null and NaN equals NaN; added measures are not compared. Of equal rows, those of
+    the latest batch go first, or else those of the newest file. Only the files that hold the
+    station-days are read, and only those that lose a row are replaced. The swap leaves `receipt`.
+    Returns each replaced `file` with its partition and its `n_removed`.
+    """
+    wanted = materialize(rows.groupBy(*TABLE_COLUMNS).count(), table.spark)
+    station_days = wanted.select(*STATION_DAY).distinct()
+    stored = scan_files(table, FileIndex(table).files_holding(station_days))
+    is_tracked = BATCH_COLUMN in table.schema.names
+    place = [*TABLE_COLUMNS, PATH, *[BATCH_COLUMN] * is_tracked]
+    latest_first = Window.partitionBy(*TABLE_COLUMNS).orderBy(
+        F.desc(BATCH_COLUMN if is_tracked else WRITTEN_AT), PATH
     )
-    losing = rows_per_partition(difference.filter("weight < 0"), PARTITION_KEYS)
-    kept = rewrite.rows_of(losing).join(keys, list(STATION_DAY), "left_anti")
-    rewrite.replace(kept.unionByName(conform(table, rewrite.within(rows, losing))), losing)
-
-    is_new = (F.col("weight") > 0) & ~in_partitions(PARTITION_KEYS, losing)
-    new_keys = difference.filter(is_new).select(*STATION_DAY)
-    insert_rows(table, rows.join(new_keys, list(STATION_DAY), "left_semi"))
-    # An attempt that was stopped may have stored rows without registering them.
-    register_partitions(table, rows_per_partition(rows, PARTITION_KEYS))
+    n_later = F.sum("n_stored").over(latest_first) - F.col("n_stored")
+    shares = materialize(
+        join_on_keys(stored, wanted, TABLE_COLUMNS, "inner")
+        .groupBy(*place, WRITTEN_AT, "count")
+        .agg(F.count("*").alias("n_stored"))
+        .select(*place, F.least("n_stored", F.col("count") - n_later).alias("n_removed"))
+        .filter("n_removed > 0")
+    )
+    removed = shares.groupBy(file_at(table), *PARTITION_KEYS).agg(
+        F.sum("n_removed").alias("n_removed")
+    )
+
+    losing = file_names(removed)
+    marked = join_on_keys(scan_files(table, losing), shares, place, "left")
+    copy_no = F.row_number().over(Window.partitionBy(*place).orderBy(PATH, *table.measures))
+    spared = marked.filter("n_removed > 0").withColumn("_copy", copy_no).filter("_copy > n_removed")
+    kept = conform(table, marked.filter("n_removed IS NULL")).union(conform(table, spared))
+    stage_swap(table, kept, losing, receipt=receipt).swap_in()
+    return removed
+
+
+def _value_columns(table: Table) -> list[str]:
+    return [column for column in (*TABLE_COLUMNS, *table.measures) if column not in STATION_DAY]
 
 
 def _partitions_with_balance(rows: DataFrame, column: str) -> set[tuple]:

@@ -5,15 +5,19 @@ table, which is sealed with a plan of what goes where. From then on the swap can
 the table's row counts match the plan, and only then is the staging table dropped. Every writer of
 this package first finishes a sealed rewrite that it finds.
 
-A table takes one writer at a time. A rewrite that notices another's files gives up before the swap.
-The plan names the files that it replaces, so a later recovery notices newer ones as well.
+Jobs write under the table's lease, which they renew before every step that changes it. A rewrite
+that notices the files of a writer without the lease gives up before the swap. The plan names the
+files that it replaces, so a later recovery notices newer ones as well.
 """
 
+import functools
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Concatenate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -21,23 +25,28 @@ from pyspark.sql import DataFrame
 from stationlake.functions.partitions import Partition, in_partitions
 from stationlake.operators.frames import join_on_keys
 from stationlake.sources.storage import Folder, escape_glob, input_files
-from stationlake.table.catalog import Table, database_location, qualified_name, scan_storage
+from stationlake.table.catalog import (
+    Table,
+    database_location,
+    qualified_name,
+    scan_storage,
+    with_current_columns,
+)
+from stationlake.table.file_swap import open_swaps, stage_swap
+from stationlake.table.index_entries import index_files
+from stationlake.table.lease import leased
+from stationlake.table.manifests import keep_for_snapshots
 from stationlake.table.partitions import (
     drop_partitions,
     partition_files,
     partition_in,
     register_partitions,
+    registered_partitions,
     relative_files,
     rows_per_partition,
     scan_partitions,
 )
-from stationlake.table.writes import (
-    conform,
-    files_needed,
-    insert_rows,
-    overwrite_partitions,
-    shape_batch,
-)
+from stationlake.table.writes import conform, files_needed, overwrite_partitions, shape_batch
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +70,9 @@ class StagedCopy:
         reader = self.table.spark.read.schema(self.table.schema)
         return reader.parquet(escape_glob(self.folder.path))
 
+    def partitions(self) -> set[Partition]:
+        return set(self._plan()[0])
+
     def is_sealed(self) -> bool:
         return self.folder.exists(_PLAN)
 
@@ -94,30 +106,42 @@ class StagedCopy:
                 f"{self.folder.path} be swapped in, and move them back"
             )
         log.warning("Giving up a rewrite of %s, which was written to since", self.table.name)
-        self.folder.write_text(_APPLIED, "")
+        self.close()
         self.drop()
         return {}
 
     def swap_in(self) -> dict[Partition, int]:
         """Carries out the plan, drops the copy and returns the rows now in each partition."""
         table, keys = self.table, self.table.partition_keys
-        plan, _ = self._plan()
-        filled = {key: step["rows"] for key, step in plan.items() if step["rows"]}
-
-        files = {key: plan[key]["files"] for key in filled}
-        shaped = shape_batch(self.rows(), filled, files, keys)
-        overwrite_partitions(table, shaped, self._file_prefix)
-        register_partitions(table, filled)
-        if emptied := [key for key in plan if key not in filled]:
-            drop_partitions(table, emptied)
-
-        found = rows_per_partition(scan_partitions(table, plan), keys)
-        if found != filled:
-            raise RewriteError(f"{table.name} does not match its staged copy {self.folder.path}")
-        self.folder.write_text(_APPLIED, "")
-        self.drop()
+        with leased(table) as lease:
+            if not self.is_pending():
+                raise RewriteError(f"Another job has dealt with {self.folder.path}")
+            plan, replaced = self._plan()
+            filled = {key: step["rows"] for key, step in plan.items() if step["rows"]}
+            files = {key: plan[key]["files"] for key in filled}
+            shaped = shape_batch(self.rows(), filled, files, keys)
+
+            keep_for_snapshots(table, replaced)
+            lease.renew()
+            overwrite_partitions(table, shaped, self._file_prefix)
+            register_partitions(table, filled)
+            if emptied := [key for key in plan if key not in filled]:
+                drop_partitions(table, emptied)
+
+            written = scan_partitions(table, plan)
+            if rows_per_partition(written, keys) != filled:
+                raise RewriteError(f"{table.name} does not match its copy {self.folder.path}")
+            index_files(table, relative_files(table, input_files(written)))
+            lease.renew()
+            self.close()
+            self.drop()
         return {key: step["rows"] for key, step in plan.items()}
 
+    def close(self) -> None:
+        """From now on nobody swaps the copy in, even if it is sealed later."""
+        if not self.folder.exists(_APPLIED):
+            self.folder.write_text(_APPLIED, "")
+
     def drop(self) -> None:
         name = qualified_name(self.table.database, self.short_name)
         if self.table.spark.catalog.tableExists(name):
@@ -139,8 +163,8 @@ class Rewrite:
     """One replacement of partitions, worked out from `stored` or from the `rows_of` some."""
 
     def __init__(self, table: Table):
-        finish_interrupted_rewrite(table)
-        self.table = table
+        self.table = with_current_columns(table)
+        finish_interrupted_rewrite(self.table)
         self._stored: DataFrame | None = None
         self._partitions_read: set[Partition] = set()
         self._files_read: set[str] = set()
@@ -185,8 +209,13 @@ class Rewrite:
         rows: DataFrame,
         partitions: Collection[Partition] | None = None,
         files: Mapping[Partition, int] | None = None,
+        keeps_all_rows: bool = False,
     ) -> StagedCopy:
-        """The first half of `replace`, which leaves the table as it is."""
+        """The first half of `replace`, which leaves the table as it is.
+
+        With `keeps_all_rows`, the copy is refused unless each partition has as many rows in it as
+        the footers of its files count.
+        """
         table = self.table
         short_name = _staging_prefix(table) + uuid.uuid4().hex[:12]
         name = qualified_name(table.database, short_name)
@@ -199,12 +228,21 @@ class Rewrite:
                     raise RewriteError(f"Rows fall outside the partitions to replace: {strays}")
                 row_counts = {key: row_counts.get(key, 0) for key in partitions}
             replaced = self._unchanged_files(row_counts)
+            if keeps_all_rows:
+                self._check_nothing_lost(row_counts)
         except BaseException:
             staged.drop()
             raise
-        staged.seal(row_counts, files or files_needed(row_counts), replaced)
+        with leased(table):
+            staged.seal(row_counts, files or files_needed(row_counts), replaced)
         return staged
 
+    def _check_nothing_lost(self, staged: Mapping[Partition, int]) -> None:
+        table = self.table
+        stored = rows_per_partition(scan_partitions(table, staged), table.partition_keys)
+        if stored != {partition: n_rows for partition, n_rows in staged.items() if n_rows}:
+            raise RewriteError(f"The staged copy of {table.name} doesn't have all of its rows")
+
     def _unchanged_files(self, partitions: Collection[Partition]) -> set[str]:
         """The files of the partitions, which must still be those that were read."""
         table, present = self.table, partition_files(self.table, partitions)
@@ -227,28 +265,69 @@ def staged_copies(table: Table) -> Iterator[StagedCopy]:
 
 
 def finish_interrupted_rewrite(table: Table) -> dict[Partition, int]:
-    """Completes a rewrite that was stopped after staging; its copy may be the only one left.
+    """Completes a rewrite or file swap that was stopped after it was sealed, under the lease.
 
-    A copy without a plan may be another job's work in progress, so it is only reported.
+    A staged copy may be the only one left. Work without a plan belongs to a writer that no longer
+    has the lease, and is closed in case that writer wakes up and seals it.
     """
     finished: dict[Partition, int] = {}
-    for staged in staged_copies(table):
-        if staged.is_pending():
-            log.warning("Finishing an interrupted rewrite of %s", table.name)
-            finished.update(staged.resume())
-        elif staged.is_sealed():
-            staged.drop()
-        else:
-            log.warning("%s was never sealed; remove it if no job is writing", staged.folder.path)
+    with leased(table):
+        for swap in open_swaps(table):
+            if swap.is_sealed():
+                log.warning("Finishing an interrupted swap of files of %s", table.name)
+                swap.swap_in()
+            else:
+                swap.close()
+        for staged in staged_copies(with_current_columns(table)):
+            if staged.is_pending():
+                log.warning("Finishing an interrupted rewrite of %s", table.name)
+                finished.update(staged.resume())
+            elif staged.is_sealed():
+                staged.drop()
+            else:
+                staged.close()
+                log.warning("%s was never sealed and can be removed", staged.folder.path)
     return finished
 
 
+def rows_after_pending_swap(table: Table) -> DataFrame | None:
+    """For readers: the table's rows once its sealed work is done; None if it has no such work."""
+    copies = (staged for staged in staged_copies(table) if staged.is_pending())
+    swaps = (swap for swap in open_swaps(table) if swap.is_sealed())
+    if not (pending := next(copies, None) or next(swaps, None)):
+        return None
+    untouched = registered_partitions(table) - pending.partitions()
+    return scan_partitions(table, untouched).unionByName(pending.rows())
+
+
+@contextmanager
+def sole_writer(table: Table) -> Iterator[Table]:
+    """Holds the lease for a block, which gets the table whole and with its current columns."""
+    with leased(table):
+        finish_interrupted_rewrite(table)
+        yield with_current_columns(table)
+
+
+def writes_table[**P, R](
+    job: Callable[Concatenate[Table, P], R],
+) -> Callable[Concatenate[Table, P], R]:
+    """Runs a job as the `sole_writer` of the table that is its first argument."""
+
+    @functools.wraps(job)
+    def run(table: Table, *args: P.args, **kwargs: P.kwargs) -> R:
+        with sole_writer(table) as current:
+            return job(current, *args, **kwargs)
+
+    return run
+
+
+@writes_table
 def append_rows(table: Table, rows: DataFrame) -> None:
-    """Appends rows and registers their partitions. Nothing is deduplicated."""
-    finish_interrupted_rewrite(table)
-    insert_rows(table, rows)
+    """Appends all of the rows or none, and registers their partitions. Nothing is deduplicated."""
+    stage_swap(table, rows).swap_in()
 
 
+@writes_table
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Replaces the stored rows of every key that occurs in `rows`, which are read several times.
 

@@ -1,12 +1,24 @@
 """A user's own SQL on the lake's tables."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.session import listing_options, session_options
-from stationlake.table.catalog import open_table
-from stationlake.table.rewrite import finish_interrupted_rewrite
+from stationlake.table.catalog import Table, open_table, qualified_name
+from stationlake.table.file_index import refresh_index
+from stationlake.table.index_entries import has_index
+from stationlake.table.manifests import live_manifests
+from stationlake.table.rewrite import RewriteError, rows_after_pending_swap, sole_writer
+from stationlake.table.snapshots import SnapshotError
+
+# Kinds of parsed statements: those that only tell facts, and those that take files from a table.
+_TELLS = ("Show", "Describe", "Explain")
+_TAKES_FILES = ("Truncate", "DropPartitions", "DropTable", "RenamePartitions", "RenameTable")
+_QUOTED_TEXT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 
 
 def query_table(
@@ -17,14 +29,97 @@ def query_table(
 ) -> DataFrame:
     """Runs one SQL statement, reading or writing, with `:name` parameters bound to `args`.
 
-    The `tables` or views that it uses are first brought up to date: a rewrite that was stopped is
-    finished, and the files that Spark remembers are listed anew. Since that may write, don't name
-    a table that another job is rewriting at this moment.
+    Name the `tables` or views that it uses; their files are listed anew.
+
+    A statement that only reads changes nothing and waits for nobody. If a writer has stopped in
+    the middle of a swap, it sees the rows that the finished swap will leave. Any other statement
+    runs as the sole writer of the tables, and is refused if it would delete files of a snapshot.
     """
-    for name in tables:
-        entry = spark.catalog.getTable(name)
-        if entry.tableType in ("MANAGED", "EXTERNAL"):
-            finish_interrupted_rewrite(open_table(spark, entry.database, entry.name))
-        spark.catalog.refreshTable(name)
-    with session_options(spark, listing_options(spark)):
-        return spark.sql(statement, dict(args or {}))
+    entries = [spark.catalog.getTable(name) for name in tables]
+    names = {(e.database, e.name) for e in entries if e.tableType in ("MANAGED", "EXTERNAL")}
+    stored, args = [open_table(spark, *name) for name in sorted(names)], dict(args or {})
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    outline = _with_literals(statement, args)
+    plan, is_query = parser.parsePlan(outline), _is_query(parser, outline)
+    writes = not is_query and not plan.nodeName().startswith(_TELLS)
+
+    with ExitStack() as held, session_options(spark, listing_options(spark)):
+        for table in stored if writes else ():
+            held.enter_context(sole_writer(table))
+            if live_manifests(table) and _takes_files_from(table, plan):
+                raise SnapshotError(f"Expire the snapshots of {table.name} before this statement")
+        for name in tables:
+            spark.catalog.refreshTable(name)
+        result = _read(spark, statement, args, stored) if is_query else spark.sql(statement, args)
+        for table in stored if writes else ():
+            if has_index(table) and spark.catalog.tableExists(table.name):
+                refresh_index(table)
+    return result
+
+
+def _read(spark: SparkSession, statement: str, args: dict, tables: Sequence[Table]) -> DataFrame:
+    """Runs a query in which a view of the same name stands in for each half-swapped table."""
+    swapped = []
+    with ExitStack() as views:
+        for table in tables:
+            if (rows := rows_after_pending_swap(table)) is not None:
+                rows.createTempView(table.short_name)
+                views.callback(spark.catalog.dropTempView, table.short_name)
+                statement = _unqualified(table, statement)
+                args = {name: _unqualified(table, value) for name, value in args.items()}
+                swapped.append(table)
+        result = spark.sql(statement, args)
+    for table in swapped:
+        relation = f"{table.database}.{table.short_name}[".lower()
+        if relation in result._jdf.queryExecution().analyzed().toString().lower():
+            raise RewriteError(f"{table.name} is being swapped; until then, name it directly")
+    return result
+
+
+def _unqualified(table: Table, value: object) -> object:
+    """A text with the table's name freed of its database, except in quotes."""
+    if not isinstance(value, str):
+        return value
+    parts = (f"`?{re.escape(part)}`?" for part in (table.database, table.short_name))
+    name = r"(?<![\w`])(?:`?spark_catalog`?\.)?" + r"\.".join(parts) + r"(?![\w`])"
+    pattern = re.compile(f"({_QUOTED_TEXT})|{name}", re.IGNORECASE)
+    return pattern.sub(lambda found: found[1] or qualified_name(table.short_name), value)
+
+
+def _with_literals(statement: str, args: Mapping[str, object]) -> str:
+    """The statement with its parameters spelled out. It is only parsed, to tell its kind."""
+
+    def spelled(found: re.Match) -> str:
+        if found[2] not in args:
+            return found[0]
+        value = args[found[2]]
+        return repr(value if isinstance(value, int) else re.sub(r"[^\w.`]", "_", str(value)))
+
+    return re.sub(rf"({_QUOTED_TEXT})|(?<![:\w]):(\w+)", spelled, statement)
+
+
+def _is_query(parser, statement: str) -> bool:
+    try:
+        parser.parseQuery(statement.rstrip().rstrip(";"))
+    except ParseException:
+        return False
+    return not any("Insert" in node.nodeName() for node in _nodes(parser.parsePlan(statement)))
+
+
+def _takes_files_from(table: Table, plan) -> bool:
+    """Whether the statement overwrites, empties or moves the table."""
+    is_target = re.compile(rf"\b{re.escape(table.short_name)}\b", re.IGNORECASE)
+    for node in _nodes(plan):
+        if node.nodeName() == "InsertIntoStatement":
+            if node.overwrite() and is_target.search(node.table().toString()):
+                return True
+        elif node.nodeName().startswith(_TAKES_FILES) and is_target.search(node.toString()):
+            return True
+    return False
+
+
+def _nodes(plan) -> Iterator:
+    yield plan
+    children = plan.children().iterator()
+    while children.hasNext():
+        yield from _nodes(children.next())

@@ -1,84 +1,110 @@
-"""Statistics for the query planner and for spotting bad loads."""
+"""Statistics for the query planner and for spotting bad loads.
 
-import datetime
-import json
-import math
+They are kept per partition, in the table `<name>_partition_statistics`, in a form that can be
+merged: counts, bounds and a HyperLogLog sketch for each column. Beside them lies a fingerprint of
+the partition's files, so a run that shares only storage with the last one can tell from a listing
+which partitions it has to read.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
+from pyspark.sql.types import DateType, NumericType, StringType, StructField
 
 from stationlake.functions.measures import finite
-from stationlake.operators.frames import local_frame
+from stationlake.functions.partitions import Partition, in_partitions
+from stationlake.operators.frames import join_on_keys, local_frame, side_by_side
 from stationlake.schema import NUMBER_COLUMNS, PARTITION_KEYS
-from stationlake.session import listing_options, session_options
-from stationlake.table.catalog import Database, Table, describe_table, save_table, scan_whole_table
-
-# Standard error of the distinct counts; Spark's default of 5% too often misses by a seventh.
-DISTINCT_COUNT_ERROR = 0.03
-
-_FINITE_BOUNDS = "stationlake.finite_bounds"
-_STATISTICS_SCHEMA = (
-    "column_name string, n_rows bigint, n_nulls bigint, n_distinct bigint, "
-    "min_number double, max_number double, min_date date, max_date date"
+from stationlake.session import session_options
+from stationlake.sources.scratch import materialize, scratch_scope
+from stationlake.sources.storage import Folder, escape_glob
+from stationlake.table.catalog import Table, database_of, save_table
+from stationlake.table.files import list_data_files
+from stationlake.table.partitions import scan_partitions
+from stationlake.table.planner_statistics import tell_planner
+from stationlake.table.rewrite import writes_table
+
+# A sketch has 2 to the power of this many counters, for a standard error of 1.6%.
+SKETCH_BITS = 12
+
+_PER_PARTITION = "partition_statistics"
+_COLUMN_FACTS = (
+    "struct<n_values: bigint, sketch: binary, min_number: double, max_number: double,"
+    " min_date: date, max_date: date, total_length: bigint, max_length: bigint>"
+)
+_PARTITION_FACTS = (
+    f"fingerprint string, n_bytes bigint, n_rows bigint, columns map<string, {_COLUMN_FACTS}>"
 )
+_OPTIONS = {
+    # Each task sets up many aggregates, so small files should share one.
+    "spark.sql.files.openCostInBytes": "128k",
+    # Beyond this many partitions, a task would sort its rows instead of keeping their sketches.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 2048,
+}
 
 
-def analyze_table(table: Table) -> DataFrame:
-    """Collects column statistics, stores them in the catalog and returns them as stored.
+@writes_table
+def refresh_statistics(table: Table) -> DataFrame:
+    """Analyzes the partitions whose files changed since their statistics were stored, and no other.
 
-    Each partition also gets its rows and bytes, by which the planner sizes a pruned scan.
+    Returns each partition's `status` ('added', 'refreshed', 'kept' or 'dropped') with the
+    `n_rows_before` that were stored for it.
+    """
+    spark, keys = table.spark, table.partition_keys
+    compared = _compared(table)
+    states = compared.collect()
+
+    def having(*statuses: str) -> list[Partition]:
+        return [tuple(row[key] for key in keys) for row in states if row.status in statuses]
+
+    listed = local_frame(spark, states, compared.schema)
+    if len(having("kept")) < len(states) or not _folder(table).names():
+        changed = having("added", "refreshed")
+        analyzed = _analyze(scan_partitions(table, changed), table)
+        fresh = join_on_keys(listed.filter(in_partitions(keys, changed)), analyzed, keys, "left")
+        fresh = fresh.fillna(0, "n_rows")
+        kept = _saved(table).filter(in_partitions(keys, having("kept")))
+        with scratch_scope(), session_options(spark, _OPTIONS):
+            updated = materialize(kept.unionByName(fresh.select(*kept.columns)).hint("rebalance"))
+            stored = save_table(database_of(table), f"{table.short_name}_{_PER_PARTITION}", updated)
+        if stored.count() != len(states) - len(having("dropped")):
+            raise RuntimeError(f"The statistics of {table.name} were not stored")
+    return listed.select(*keys, "status", "n_rows_before")
+
+
+@writes_table
+def analyze_table(table: Table) -> DataFrame:
+    """Refreshes the statistics, and stores and returns those of the whole table, a row per column.
 
-    One NaN or infinity spoils the bounds that ANALYZE finds. Only such columns are read again, and
-    their finite bounds are kept in a table property. Since a catalog may end with its session, the
-    result is also saved beside the table, as the table `<name>_statistics`.
+    They are merged from the partitions' without reading a row. They are saved as the table
+    `<name>_statistics`, and the catalog gets them too, with the rows and bytes of each partition.
+    Bounds leave NaN and the infinities out, and only `n_distinct` is an estimate.
     """
-    spark, rows = table.spark, scan_whole_table(table)
-    options = {
-        "spark.sql.statistics.ndv.maxError": DISTINCT_COUNT_ERROR,
-        # Each task generates code for thousands of counters, so small files should share one.
-        "spark.sql.files.openCostInBytes": "128k",
-        **listing_options(spark),
-    }
-    with session_options(spark, options):
-        keys = ", ".join(table.partition_keys)
-        spark.sql(f"ANALYZE TABLE {table.name} PARTITION ({keys}) COMPUTE STATISTICS")
-        spark.sql(f"ANALYZE TABLE {table.name} COMPUTE STATISTICS FOR ALL COLUMNS")
-
-    spoiled = [
-        field.name
-        for field in table.schema
-        if isinstance(field.dataType, NumericType)
-        and not all(math.isfinite(float(bound or 0)) for bound in _analyzed(table, field.name)[2:])
-    ]
-    bounds = (F.array(F.min(finite(name)), F.max(finite(name))).alias(name) for name in spoiled)
-    found = rows.agg(*bounds).collect()[0].asDict() if spoiled else {}
-    statement = f"ALTER TABLE {table.name} SET TBLPROPERTIES ('{_FINITE_BOUNDS}' = :bounds)"
-    spark.sql(statement, {"bounds": json.dumps(found)})
-    statistics = stored_statistics(table)
-    database = Database(spark, table.database, table.location.rpartition("/")[0])
-    save_table(database, f"{table.short_name}_statistics", statistics.coalesce(1))
-    return statistics
+    refresh_statistics(table)
+    saved, keys = _saved(table), table.partition_keys
+    # As text, since Python's dates end with the year 9999.
+    dates = {day: F.col(day).cast("string") for day in ("min_date", "max_date")}
+    columns = _merged(table, saved).withColumns(dates)
+    facts = columns.collect()
+    sizes = {row[:-2]: row[-2:] for row in saved.select(*keys, "n_bytes", "n_rows").collect()}
+    tell_planner(table, sizes, facts)
+    shown = _shown(local_frame(table.spark, facts, columns.schema))
+    save_table(database_of(table), f"{table.short_name}_statistics", shown.coalesce(1))
+    return shown
 
 
 def stored_statistics(table: Table) -> DataFrame:
-    """One row per column, with finite bounds; fails unless the catalog holds them all."""
-    facts = describe_table(table.spark, table.name)
-    n_rows = facts.get("statistics", {}).get("num_rows")
-    finite_bounds = facts.get("table_properties", {}).get(_FINITE_BOUNDS)
-    if n_rows is None or finite_bounds is None:
+    """`analyze_table`'s result from storage alone; fails if a partition has changed since."""
+    if not _folder(table).names() or not _compared(table).filter("status <> 'kept'").isEmpty():
         raise RuntimeError(f"No current statistics are stored for {table.name}")
+    return _shown(_merged(table, _saved(table)))
 
-    def row_of(field) -> tuple:
-        n_nulls, n_distinct, *bounds = _analyzed(table, field.name)
-        numbers = dates = [None, None]
-        if isinstance(field.dataType, NumericType):
-            numbers = json.loads(finite_bounds).get(field.name, [b and float(b) for b in bounds])
-        elif isinstance(field.dataType, DateType):
-            dates = [bound and datetime.date.fromisoformat(bound) for bound in bounds]
-        return field.name, n_rows, n_nulls, n_distinct, *numbers, *dates
 
-    return local_frame(table.spark, map(row_of, table.schema), _STATISTICS_SCHEMA)
+def stored_partition_statistics(table: Table) -> DataFrame:
+    """The statistics as last stored, with a row for each partition and column."""
+    if not _folder(table).names():
+        raise RuntimeError(f"No statistics are stored for {table.name}")
+    per_column = _per_column(table, _saved(table)).withColumns(_estimates())
+    return _shown(per_column, *table.partition_keys)
 
 
 def partition_statistics(observations: DataFrame) -> DataFrame:
@@ -101,10 +127,97 @@ def partition_statistics(observations: DataFrame) -> DataFrame:
     )
 
 
-def _analyzed(table: Table, column: str) -> tuple[int, int, str | None, str | None]:
-    """The nulls, distinct values, minimum and maximum that ANALYZE stored for the column."""
-    described = table.spark.sql(f"DESCRIBE EXTENDED {table.name} `{column}`").collect()
-    facts = {name: value for name, value in described if value != "NULL"}
-    if "num_nulls" not in facts:
-        raise RuntimeError(f"No statistics are stored for {column} of {table.name}")
-    return int(facts["num_nulls"]), int(facts["distinct_count"]), facts.get("min"), facts.get("max")
+def _folder(table: Table) -> Folder:
+    return Folder(table.spark, f"{table.location}_{_PER_PARTITION}")
+
+
+def _saved(table: Table) -> DataFrame:
+    folder, schema = _folder(table), f"{table.key_schema.toDDL()}, {_PARTITION_FACTS}"
+    if not folder.exists():
+        return local_frame(table.spark, [], schema)
+    return table.spark.read.schema(schema).parquet(escape_glob(folder.path))
+
+
+def _compared(table: Table) -> DataFrame:
+    """Each partition's files in storage now, set against what its statistics were made from."""
+    keys = table.partition_keys
+    now = (
+        list_data_files(table)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) || '-' || hex(bit_xor(xxhash64(file, length, modified))) fingerprint"),
+            F.sum("length").alias("n_bytes"),
+        )
+    )
+    before = _saved(table).selectExpr(*keys, "fingerprint AS earlier", "n_rows AS n_rows_before")
+    status = """
+        CASE WHEN earlier IS NULL THEN 'added' WHEN fingerprint IS NULL THEN 'dropped'
+             WHEN fingerprint = earlier THEN 'kept' ELSE 'refreshed' END"""
+    return side_by_side(keys, now, before).withColumn("status", F.expr(status)).drop("earlier")
+
+
+def _analyze(rows: DataFrame, table: Table) -> DataFrame:
+    names = F.array(*map(F.lit, table.schema.names))
+    columns = F.map_from_arrays(names, F.array(*map(_column_facts, table.schema)))
+    return rows.groupBy(*table.partition_keys).agg(
+        F.count("*").alias("n_rows"), columns.alias("columns")
+    )
+
+
+def _column_facts(field: StructField) -> Column:
+    value = f"`{field.name}`"
+
+    def of_type(kind: type, *aggregates: str) -> list[str]:
+        return [each if isinstance(field.dataType, kind) else "NULL" for each in aggregates]
+
+    is_finite = f"FILTER (WHERE abs(double({value})) < double('Infinity'))"
+    facts = (
+        f"count({value})",
+        # A sketch takes neither dates nor doubles, and passes over an empty text.
+        f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})",
+        *of_type(NumericType, f"min({value}) {is_finite}", f"max({value}) {is_finite}"),
+        *of_type(DateType, f"min({value})", f"max({value})"),
+        *of_type(StringType, f"sum(octet_length({value}))", f"max(octet_length({value}))"),
+    )
+    return F.expr(f"CAST(struct({', '.join(facts)}) AS {_COLUMN_FACTS})")
+
+
+def _per_column(table: Table, saved: DataFrame) -> DataFrame:
+    """A column that was added after a partition was analyzed has only nulls there."""
+    names = F.explode(F.array(*map(F.lit, table.schema.names)))
+    return (
+        saved.withColumn("column_name", names)
+        .withColumn("facts", F.expr("try_element_at(columns, column_name)"))
+        .select(*table.partition_keys, "column_name", "n_rows", "facts.*")
+    )
+
+
+def _merged(table: Table, saved: DataFrame) -> DataFrame:
+    # This row of nothing gives every column a result when there is no partition.
+    nothing = local_frame(table.spark, [(0,)], "n_rows bigint")
+    return (
+        _per_column(table, saved.unionByName(nothing, allowMissingColumns=True))
+        .groupBy("column_name")
+        .agg(
+            F.hll_union_agg("sketch").alias("sketch"),
+            *(F.sum(fact).alias(fact) for fact in ("n_rows", "n_values", "total_length")),
+            *(F.min(fact).alias(fact) for fact in ("min_number", "min_date")),
+            *(F.max(fact).alias(fact) for fact in ("max_number", "max_date", "max_length")),
+        )
+        .withColumns(_estimates())
+        .drop("sketch")
+    )
+
+
+def _estimates() -> dict[str, Column]:
+    return {
+        "n_nulls": F.expr("n_rows - coalesce(n_values, 0)"),
+        "n_distinct": F.expr("least(hll_sketch_estimate(sketch), coalesce(n_values, 0))"),
+        "mean_length": F.expr("ceil(try_divide(total_length, n_values))"),
+    }
+
+
+def _shown(statistics: DataFrame, *keys: str) -> DataFrame:
+    counts = "column_name", "n_rows", "n_nulls", "n_distinct", "min_number", "max_number"
+    dates = (f"date({day}) AS {day}" for day in ("min_date", "max_date"))
+    return statistics.selectExpr(*keys, *counts, *dates)

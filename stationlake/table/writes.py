@@ -19,7 +19,13 @@ ROW_GROUP_BYTES = 32 << 20
 
 
 def conform(table: Table, rows: DataFrame) -> DataFrame:
-    """`rows` in the table's column order, stamped with the time if it tracks its batches."""
+    """`rows` in the table's column order, stamped with the time if it tracks its batches.
+
+    An added measure that `rows` lack is null.
+    """
+    for column in table.measures:
+        value = F.col(column) if column in rows.columns else F.lit(None)
+        rows = rows.withColumn(column, value.cast("double"))
     if BATCH_COLUMN in table.schema.names and BATCH_COLUMN not in rows.columns:
         rows = rows.withColumn(BATCH_COLUMN, F.lit(time.time_ns() // 1000))
     return rows.select(*table.schema.names)
@@ -74,17 +80,12 @@ def overwrite_partitions(table: Table, rows: DataFrame, file_prefix: str = "part
     writer.mode("overwrite").parquet(table.location)
 
 
-def insert_rows(table: Table, rows: DataFrame) -> None:
-    """Appends and registers rows of unknown size in one pass; Spark splits large partitions."""
-    options = {
-        "spark.sql.parquet.compression.codec": "snappy",
-        # Opening files dominates small writes, so tasks are not merged for having few bytes.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        **_file_options(),
-    }
+def append_balanced(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """`append_partitioned` for rows of unknown size, in one pass; Spark splits large partitions."""
+    # Opening files dominates small writes, so tasks are not merged for having few bytes.
+    options = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     with session_options(rows.sparkSession, options):
-        conform(table, rows).hint("rebalance", *table.partition_keys).write.insertInto(table.name)
-    table.spark.catalog.refreshTable(table.name)
+        append_partitioned(rows.hint("rebalance", *keys), path, keys)
 
 
 def _writer(rows: DataFrame, keys: Sequence[str]) -> DataFrameWriter:

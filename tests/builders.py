@@ -3,6 +3,7 @@
 import datetime
 import json
 import math
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -84,6 +85,14 @@ def files_under(location: str) -> set[Path]:
     return set(Path(location.removeprefix("file:")).rglob("*.parquet"))
 
 
+def damage(paths) -> None:
+    """Makes reading the files fail, while a listing shows their size and time as before."""
+    for path in paths:
+        before = path.stat()
+        path.write_bytes(b"?" * before.st_size)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset, with NaN made comparable."""
     chosen = rows.select(*columns) if columns else rows

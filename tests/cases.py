@@ -3,6 +3,8 @@
 from stationlake.queries import (
     ingest,
     ingest_sql,
+    recovery,
+    recovery_sql,
     reports,
     reports_sql,
     science,
@@ -32,6 +34,14 @@ EXACT = [
     (ingest.reconcile_files_with_table, ingest_sql.RECONCILED_DAYS),
     (ingest.stream_new_files, ingest_sql.STREAMED_FILE_PARTITIONS),
     (ingest.load_lake, ingest_sql.LOADED_TABLE),
+    (ingest.build_curated_observations, ingest_sql.CURATED_OBSERVATIONS),
+    (ingest.parse_multiline_records, ingest_sql.MULTILINE_ENTRIES),
+    (recovery.snapshot_and_restore_table, recovery_sql.RESTORED_PARTITIONS),
+    (recovery.expire_snapshots, recovery_sql.FILES_AFTER_EXPIRY),
+    (recovery.coordinate_table_writers, recovery_sql.PARTITIONS_AFTER_TAKEOVER),
+    (recovery.roll_back_partial_loads, recovery_sql.ROLLED_BACK_PARTITIONS),
+    (topic.stream_from_latest, topic_sql.PARTITIONS_WITHOUT_BACKLOG),
+    (topic.add_measure_column, topic_sql.TABLE_WITH_WIND),
     (topic.stream_messages_to_table, topic_sql.STREAMED_TABLE),
     (topic.stream_to_table_keep_nulls, topic_sql.STREAMED_TABLE_WITH_NULLS),
     (topic.recover_stream_after_stop, topic_sql.STREAMED_PARTITIONS),
@@ -58,7 +68,7 @@ EXACT = [
     (upkeep.scan_registered_partitions, upkeep_sql.HIDDEN_ROWS),
     (upkeep.register_missing_partitions, upkeep_sql.REPAIRED_CATALOG),
     (upkeep.compact_partitions, upkeep_sql.COMPACTED_PARTITIONS),
-    (upkeep.compact_named_partition, upkeep_sql.ONE_COMPACTED_PARTITION),
+    (upkeep.compact_named_partition, upkeep_sql.NAMED_COMPACTIONS),
     (upkeep.compact_worst_partitions, upkeep_sql.WORST_PARTITIONS),
     (upkeep.partition_statistics, upkeep_sql.PARTITION_STATISTICS),
     (upkeep.deduplicate_table, upkeep_sql.DEDUPLICATED_TABLE),

@@ -9,6 +9,8 @@ from stationlake.operators.frames import local_frame
 from stationlake.plans import batch_loads, lake, publish
 from stationlake.queries.readback import published
 from stationlake.sources.landing import land_new_files
+from stationlake.sources.ledger import PROGRESS_SCHEMA, Ledger
+from stationlake.sources.outages import TopicWithOutage
 from stationlake.sources.topic import FolderTopic
 from stationlake.streaming.live_tables import read_live_table
 from stationlake.streaming.revisions import corrections
@@ -93,24 +95,21 @@ def test_the_audit_sees_every_file_that_landing_takes(spark, tmp_path):
     assert states("audit", "after") == expected
 
 
-def test_resumed_publishing_loses_nothing_and_keeps_progress_per_file(spark, tmp_path, monkeypatch):
+def test_resumed_publishing_loses_nothing_and_keeps_progress_per_file(spark, tmp_path):
     raw, progress = deliver(tmp_path / "raw", FILES), str(tmp_path / "progress")
     topic = FolderTopic(str(tmp_path / "topic"))
-    publish.save_progress(local_frame(spark, [("2016.csv", 2)], publish.PROGRESS_SCHEMA), progress)
+    Ledger(spark, progress).save_progress(local_frame(spark, [("2016.csv", 2)], PROGRESS_SCHEMA))
 
-    def fail(*_):
-        raise OSError("the topic is down")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(FolderTopic, "write_segments", fail)
-        publish.resume_publishing(spark, raw, topic, progress)
+    with pytest.raises(OSError):
+        failing = TopicWithOutage(FolderTopic(topic.path, segment_messages=1), n_chunks=1)
+        publish.resume_publishing(spark, raw, failing, progress)
     publish.resume_publishing(spark, raw, topic, progress, ["2017.csv"])
     publish.resume_publishing(spark, raw, topic, progress)
 
     assert bag(
         published(spark, topic), "ghcn_din", "tmax"
     ) == {("B", 12.5): 1, ("C", 12.5): 1, ("A", 2): 1}
-    assert dict(publish.load_progress(spark, progress).collect()) == {
+    assert dict(Ledger(spark, progress).progress().collect()) == {
         "2016.csv": 3,
         "2017.csv": 2,
         "refused.csv": 0,
@@ -119,7 +118,7 @@ def test_resumed_publishing_loses_nothing_and_keeps_progress_per_file(spark, tmp
 
 def test_a_stop_repeats_only_its_group_and_doubles_nothing(spark, tmp_path, monkeypatch):
     raw, progress = deliver(tmp_path / "raw", FILES), str(tmp_path / "progress")
-    topic, save, saved = FolderTopic(str(tmp_path / "topic")), publish.save_progress, []
+    topic, save, saved = FolderTopic(str(tmp_path / "topic")), Ledger.save_progress, []
 
     def save_only_once(*arguments):
         if saved:
@@ -127,9 +126,9 @@ def test_a_stop_repeats_only_its_group_and_doubles_nothing(spark, tmp_path, monk
         saved.append(save(*arguments))
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(publish, "save_progress", save_only_once)
+        patch.setattr(Ledger, "save_progress", save_only_once)
         publish.resume_publishing(spark, raw, topic, progress, group_files=1)
-    assert publish.load_progress(spark, progress).count() == 1
+    assert Ledger(spark, progress).file_states().filter("is_finished").count() == 1
 
     assert publish.resume_publishing(spark, raw, topic, progress).count() == 2
     assert publish.resume_publishing(spark, raw, topic, progress).isEmpty()

@@ -1,12 +1,23 @@
 """Every snapshot query against its SQL: on the given snapshots and on one with odd rows."""
 
 import random
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stationlake.queries import reports, science, topic, topic_sql, upkeep, upkeep_sql
+from stationlake.queries import (
+    recovery,
+    recovery_sql,
+    reports,
+    sandbox,
+    science,
+    topic,
+    topic_sql,
+    upkeep,
+    upkeep_sql,
+)
 from tests.cases import EXACT
 from tests.compare import EXPORTS, assert_same, run_sql
 
@@ -19,6 +30,12 @@ def each(cases):
     return pytest.mark.parametrize("query, sql", cases, ids=[query.__name__ for query, _ in cases])
 
 
+@pytest.fixture(autouse=True)
+def several_batches(monkeypatch):
+    """The smallest snapshot's 500 messages would fit in one batch."""
+    monkeypatch.setattr(sandbox, "INTAKE", 200)
+
+
 @pytest.fixture(scope="module")
 def odd_snapshot(data_dir, tmp_path_factory) -> str:
     """A snapshot whose keys are null at random, with repeated rows and one dominant station."""
@@ -67,3 +84,42 @@ def test_stored_statistics_are_exact_but_for_distinct_counts(spark, odd_snapshot
     assert found["n_distinct"].to_pylist() == pytest.approx(
         exact["n_distinct"].to_pylist(), 0.15, 2
     )
+
+
+def test_refreshed_statistics_are_exact_but_for_distinct_counts(spark, odd_snapshot):
+    order = [(key, "ascending") for key in ("country_code", "year", "month", "column_name")]
+    found = upkeep.refresh_stored_statistics(spark, odd_snapshot).toArrow().sort_by(order)
+    exact = run_sql(odd_snapshot, upkeep_sql.REFRESHED_STATISTICS).sort_by(order)
+    assert_same(found.drop_columns("n_distinct"), exact.drop_columns("n_distinct"))
+    assert set(found["status"].to_pylist()) == {"added", "refreshed", "kept"}
+    assert found["n_distinct"].to_pylist() == pytest.approx(
+        exact["n_distinct"].to_pylist(), 0.15, 2
+    )
+
+
+def test_the_clustered_copy_has_every_station_whole(spark, odd_snapshot):
+    found = upkeep.cluster_table_by_station(spark, odd_snapshot)
+    spans = found.drop("first_file", "last_file", "max_file_rows")
+    assert_same(spans, run_sql(odd_snapshot, upkeep_sql.STATION_SPANS))
+
+
+def test_the_restart_publishes_just_what_the_stopped_run_had_not_saved(spark, data_dir):
+    snapshot = f"{data_dir}/sf0.01"
+    found = recovery.recover_interrupted_publish(spark, snapshot).toArrow()
+    expected = run_sql(snapshot, recovery_sql.RECORDS_PER_FILE)
+    assert_same(found.select(expected.column_names), expected)
+    files = found.to_pandas()
+    assert (files.n_sent_before == files.n_saved).all()
+    assert (files.n_sent_after == files.n_records - files.n_saved).all()
+    assert ((files.n_saved > 0) & (files.n_saved < files.n_records)).any()
+
+
+def test_the_restart_lands_just_what_the_stopped_run_had_not_saved(spark, data_dir):
+    snapshot = f"{data_dir}/sf0.01"
+    found = recovery.recover_interrupted_landing(spark, snapshot).collect()
+    delivered = run_sql(snapshot, recovery_sql.LISTED_FILE_CONTENTS).to_pydict().values()
+    expected = [(name, len(content), zlib.crc32(content)) for name, content in zip(*delivered)]
+    assert sorted(row[:3] for row in found) == sorted(expected)
+    assert all(row.bytes_saved + row.bytes_resumed == row.n_bytes for row in found)
+    assert all(row.landed_at_stop == (row.bytes_resumed == 0) for row in found)
+    assert any(row.bytes_saved and row.bytes_resumed for row in found)

@@ -20,17 +20,6 @@ from tests.builders import bag, file_counts, observation, store
 LINES = "file_name string, line_no bigint, line string"
 
 
-@pytest.fixture(params=["mounted", "hadoop_only"])
-def root(request, spark, tmp_path):
-    """`tmp_path`, by its own name or through a file system that only Hadoop can reach."""
-    if request.param == "mounted":
-        yield str(tmp_path)
-        return
-    name = f"lake{uuid.uuid4().hex}"
-    with session_options(spark, {f"fs.viewfs.mounttable.{name}.link./root": tmp_path.as_uri()}):
-        yield f"viewfs://{name}/root"
-
-
 def test_archived_lines_become_the_very_files(spark, root, tmp_path):
     files = {
         "a b%41é.csv": ["\ufefffirst\r", "", *(f"line {i}" for i in range(9_000))],

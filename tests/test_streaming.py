@@ -195,9 +195,9 @@ def test_a_batch_of_new_station_days_rewrites_no_stored_file(feed, table):
 def test_gathered_batches_share_a_merge_and_a_drain_merges_the_rest(feed, table, monkeypatch):
     merged_sizes = []
 
-    def merge(table, rows):
+    def merge(table, rows, index):
         merged_sizes.append(rows.count())
-        merge_observations(table, rows)
+        merge_observations(table, rows, index)
 
     monkeypatch.setattr(upserts, "merge_observations", merge)
     store(table, [observation("A", country="XB"), observation("A"), observation("KEPT")])
@@ -237,6 +237,30 @@ def test_a_start_at_the_latest_offsets_holds_across_restarts(spark, feed, table,
     assert bag(scan_table(table), "station_id") == {("WHILE DOWN",): 1, ("LATER",): 1}
 
 
+@pytest.mark.parametrize("backlog", [["BACKLOG"], []])
+@pytest.mark.parametrize("restart", ["latest", "earliest"])
+def test_latest_means_the_end_at_the_first_start(spark, feed, table, backlog, restart):
+    def run_from(start: str) -> None:
+        messages = read_messages(spark, feed.topic, start, checkpoint=feed.run.checkpoint)
+        to_table.stream_to_table(messages, table, feed.run)
+
+    for station in backlog:
+        feed.send(payload(station))
+    run_from("latest")
+    assert scan_table(table).isEmpty()
+    feed.send(payload("WHILE DOWN"))
+    run_from(restart)
+    assert bag(scan_table(table), "station_id") == {("WHILE DOWN",): 1}
+
+
+def test_asking_for_latest_at_a_restart_skips_nothing(spark, feed, table):
+    for start in ("earliest", "latest"):
+        feed.send(payload(start))
+        messages = read_messages(spark, feed.topic, start, checkpoint=feed.run.checkpoint)
+        to_table.stream_to_table(messages, table, feed.run)
+    assert bag(scan_table(table), "station_id") == {("earliest",): 1, ("latest",): 1}
+
+
 def test_a_live_table_appends_versions_and_folds_them_later(spark, feed, database):
     for tmax in (1, 2):
         feed.send((tmax, payload("A", tmax=tmax)), payload(f"S{tmax}", tmax=9))

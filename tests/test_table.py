@@ -113,13 +113,29 @@ def test_one_named_partition_is_compacted_and_no_other_listed(table, monkeypatch
     for code in ("X'Q", "a=b:[*]", "a\\b${c}", "a b+%41", None):
         before = files_under(table.location)
         done = compaction.compact_partition(table, code, None, None, threshold=1)
-        assert bag(done) == {(code, None, None, 2, 1): 1}
+        assert bag(done) == {(code, None, None, 2, 1, 2, True): 1}
         assert len(before - files_under(table.location)) == 2
-    assert bag(compaction.compact_partition(table, "XA", None, None)) == {(*NO_DATE, 2, 2): 1}
-    assert bag(compaction.compact_partition(table, *MARCH)) == {(*MARCH, 0, 0): 1}
+    assert bag(compaction.compact_partition(table, *NO_DATE)) == {(*NO_DATE, 2, 2, 2, False): 1}
+    assert bag(compaction.compact_partition(table, *MARCH)) == {(*MARCH, 0, 0, 0, False): 1}
     assert bag(scan_table(table)) == rows
 
 
+def test_an_empty_code_names_the_null_partition(table):
+    store(table, [observation(country=None)] * 12, rows_per_file=1)
+    done = compaction.compact_partition(table, "", 2016, 1)
+    assert bag(done) == {(None, 2016, 1, 12, 1, 12, True): 1}
+
+
+def test_a_compaction_that_would_lose_a_row_is_refused_before_it_is_sealed(table, monkeypatch):
+    fragment(table)
+    monkeypatch.setattr(compaction, "filter_partition", lambda rows, *_: rows.limit(10))
+    with pytest.raises(RewriteError, match="all of its rows"):
+        compaction.compact_partition(table, *MARCH)
+    assert not list(rewrite.staged_copies(table))
+    append_rows(table, observations(table.spark, [observation()]))
+    assert scan_table(table).count() == 35
+
+
 def insert_into_march(table, tables=()) -> None:
     view = f"{table.database}_new"
     rows = observations(table.spark, [observation("NEW", "2016-03-02")])
