@@ -7,10 +7,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _SLICE_BYTES = 4 << 20
+# Values up to this long are hashed together, eight bytes at a step; longer ones one by one.
+_SHORT_BYTES = 64
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -21,15 +25,17 @@ class Words(NamedTuple):
     starts: np.ndarray  # Where each word begins, in bytes from the start of the first text.
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
+def slices(texts: pa.Array, n_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of a few megabytes, which bound what a task holds at once."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // n_bytes)) + 1
     return (slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(texts)]) if b > a)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in slices(batch[column]))
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in slices(batch[column], n_bytes))
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,10 +62,10 @@ def run_starts(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return begins
 
 
-def split_words(texts: pa.Array, separators: bytes) -> Words:
-    """Lower-cases A-Z and cuts the texts at every byte of `separators`."""
+def split_words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words:
+    """Cuts the texts at every byte of `separators`, with A-Z in lower case if `lower`."""
     data, bounds = raw_bytes(texts)
-    lowered = data.tobytes().lower()
+    lowered = data.tobytes().lower() if lower else data.tobytes()
     in_word = bytes(byte not in separators for byte in range(256))
     is_word = np.frombuffer(lowered.translate(in_word), np.bool_)
     begins = run_starts(is_word, bounds)
@@ -69,6 +75,39 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     return Words(values, np.searchsorted(starts, bounds), starts)
 
 
+def is_one_of(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """Marks the bytes of `data` that are among `wanted`."""
+    marks = data.tobytes().translate(bytes(byte in wanted for byte in range(256)))
+    return np.frombuffer(marks, np.bool_)
+
+
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """Spreads unsigned 64-bit numbers evenly over their range, one to one."""
+    for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        numbers = numbers ^ numbers >> 31
+        numbers *= np.uint64(multiplier)
+    return numbers ^ numbers >> 31
+
+
+def hashes(values: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each value."""
+    data, bounds = raw_bytes(values)
+    starts, lengths = bounds[:-1].astype(np.intp), np.diff(bounds).astype(np.intp)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+    def piece(which: np.ndarray | slice, offset: int) -> np.ndarray:
+        return eights[starts[which] + offset] & _FIRST_BYTES[np.minimum(lengths[which] - offset, 8)]
+
+    result = mixed(piece(slice(None), 0) + lengths.astype(np.uint64) * 0x9E3779B97F4A7C15)
+    longer = np.flatnonzero(lengths > 8)
+    for offset in range(8, _SHORT_BYTES, 8):
+        result[longer] = mixed(result[longer] + piece(longer, offset))
+        longer = longer[lengths[longer] > offset + 8]
+    for at in longer:
+        result[at] = xxhash.xxh64_intdigest(data[bounds[at] : bounds[at + 1]])
+    return result
+
+
 def index_in(values: pa.Array, known: pa.Array) -> np.ndarray:
     """The place of each value in `known`, or -1."""
     return pc.index_in(values, value_set=known).fill_null(-1).to_numpy()

@@ -1,12 +1,29 @@
 """DataFrame steps that several operators share."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.session import session_options
+
+_BULK_OPTIONS = {
+    # By default a whole split is one batch, which the JVM and Python both hold outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Otherwise a shuffle's files stay until the driver happens to collect its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _ROWS_PER_SALT = 20_000
 _MOST_HOT_KEYS = 10_000
 
 
+def bulk_passes(rows: DataFrame) -> AbstractContextManager[None]:
+    """Settings for a block that passes over a whole corpus several times, storing each result."""
+    return session_options(rows.sparkSession, _BULK_OPTIONS)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
