@@ -1,7 +1,8 @@
 """Each operator with its production settings, as `query(spark, corpus_dir)`.
 
 A corpus folder holds the Parquet tables `documents` (doc_id, text, lang), `pages` (page_id, url,
-html) and `benchmark` (item_id, text). Long results are given as digests, to compare runs by.
+html), `labels` (doc_id, quality) and `benchmark` (item_id, text). Long results are given as
+digests, to compare runs by.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from stationlake.llm import (
     decontamination,
     extraction,
     licenses,
+    phrases,
     pieces,
     quality,
+    quality_classifier,
     sharding,
     simhash,
     suffix_tree,
@@ -24,6 +27,7 @@ from stationlake.sources.storage import escape_glob
 
 TOKENIZER = "piece_bpe_32k.model"
 N_SHARDS = 16
+GOOD_FROM_SCORE = 0.7
 URL_RULES = [
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -132,3 +136,25 @@ def packed_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def phrase_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together most firmly."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return phrases.top_collocations(phrases.frequent_phrases(docs))
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's probability of being good, learned from the labels that are not held out.
+
+    The CRC-32 of the id holds out a quarter of the documents.
+    """
+    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(utf8(F.col("doc_id").cast("string"))) % 4 == 2
+    model = quality_classifier.train_classifier(docs, labels.filter(~held_out))
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted"),
+    )
