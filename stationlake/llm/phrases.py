@@ -7,7 +7,7 @@ A sample, mined with a lowered threshold, *proposes* phrases. Their *negative bo
 phrase that is proposed both without its first and without its last word, single words included.
 One pass over the corpus counts both. If nothing on the border is frequent, then nothing beyond it
 can be. Otherwise those failures are proposed too, and further passes count what that adds, until
-the border holds.
+the border holds. Once the failures are few, one pass takes all of their extensions together.
 
 Proposals reach the tasks as a sieve of hashes, and whatever it lets through counts as proposed.
 They are counted by their spelling. The border, which is far larger, is counted by 64-bit hashes; a
@@ -32,7 +32,7 @@ from stationlake.llm.counting import Counts, count_keys, counted
 from stationlake.llm.frames import bulk_passes, salted_lookup
 from stationlake.llm.sieve import Sieve, sieve_of, widened
 from stationlake.session import session_options
-from stationlake.sources.scratch import materialize
+from stationlake.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +45,6 @@ _DIVIDER, _ALL_WORDS = b"\n", b" "
 _IS_HASH = "startswith(key, X'0A')"
 _HASH = "bigint(conv(hex(substring(key, 2)), 16, -10)) AS hash"
 _BYTES_PER_WORD = 6
-# A pass after the first counts only the surroundings of the failures.
-_SHARE_OF_LATER_PASSES = 0.05
 
 
 @dataclass(frozen=True)
@@ -79,21 +77,23 @@ def frequent_phrases(
     lang = F.coalesce("lang", F.lit(UNDECLARED)) if "lang" in docs.columns else F.lit(UNDECLARED)
     texts = docs.select(utf8(lang).alias("lang"), utf8("text").alias("text"))
     with bulk_passes(docs):
-        n_keys = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+        n_words = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _BYTES_PER_WORD
         threshold = max(2, int(min_count * sample_share * lowering))
-        sample = texts.sample(float(sample_share), seed=0)
-        proposed = _propose(sample, int(n_keys * sample_share), threshold, max_words)
+        with scratch_scope():
+            sample = materialize(texts.sample(float(sample_share), seed=0))
+            proposed = _propose(sample, int(n_words * sample_share), threshold, max_words)
 
-        passes, counted_before = [], None
+        passes, plan, n_keys = [], _Pass(max_words, proposed), n_words
         while True:
-            count = partial(_count_proposed_and_border, proposed, counted_before, max_words)
-            share = _SHARE_OF_LATER_PASSES if passes else 1
-            passes.append(materialize(count_keys(texts, count, int(n_keys * share), min_count)))
-            failures = passes[-1].filter(_IS_HASH).selectExpr(_HASH)
-            if not (n_failures := failures.count()):
+            count = partial(_count_proposed_and_border, plan)
+            passes.append(materialize(count_keys(texts, count, n_keys, min_count)))
+            failures = passes[-1].filter(_IS_HASH)
+            if not (n_failed := failures.agg(F.sum("n")).first()[0]):
                 break
-            log.info("Pass %d found %d frequent phrases on the border", len(passes), n_failures)
-            proposed, counted_before = widened(proposed, failures), proposed
+            log.info("Pass %d found %d occurrences of border failures", len(passes), n_failed)
+            n_keys = n_failed * max_words
+            wider = widened(plan.proposed, failures.selectExpr(_HASH))
+            plan = _Pass(max_words, wider, plan.proposed, closes=n_keys <= n_words)
 
     spelled = reduce(lambda so_far, found: so_far.union(found), passes).filter(f"NOT {_IS_HASH}")
     found = spelled.selectExpr(
@@ -184,6 +184,16 @@ def _propose(sample: DataFrame, n_words: int, threshold: int, max_words: int) ->
     return proposed
 
 
+class _Pass(NamedTuple):
+    """What a pass over the corpus counts: the `proposed` phrases and their border, less what was
+    counted under the proposals `before`. One that `closes` takes any new border as proposed."""
+
+    max_words: int
+    proposed: Sieve
+    before: Sieve | None = None
+    closes: bool = False
+
+
 class _Phrases(NamedTuple):
     """Occurrences of phrases of one length, by the place of their first word."""
 
@@ -246,17 +256,15 @@ def _count_in_sample(
         yield _by_hash(phrases)
 
 
-def _count_proposed_and_border(
-    proposed: Sieve, before: Sieve | None, max_words: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Counts]:
-    """Leaves out what the passes up to the one with the proposals `before` have counted."""
+def _count_proposed_and_border(plan: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
+    max_words, proposed, before, closes = plan
     for texts in map(_Texts, arrays.sliced(batches)):
         if not before:
             yield texts.totals()
         phrases = texts.single_words()
         was_counted = np.full(len(phrases.places), bool(before))
         while phrases.length <= max_words:
-            is_proposed = proposed.holds(phrases.hashes)
+            is_proposed = proposed.holds(phrases.hashes) | closes & ~was_counted
             yield _by_hash(phrases.where(~is_proposed & ~was_counted))
             phrases, was_proposed = phrases.where(is_proposed), was_counted[is_proposed]
             if before:
