@@ -165,8 +165,7 @@ def stream_station_sessions(spark: SparkSession, snapshot_dir: str) -> DataFrame
 
 def stream_corrections(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The change feed of measures that revise those sent earlier for the same station-day."""
-    busy = [row.station_id for row in frequent_stations(spark, snapshot_dir).collect()]
-    job = partial(revisions.stream_revision_history, busy_stations=busy)
+    job = partial(revisions.stream_revision_history, busy_stations=None)
     return revisions.corrections(_drained(spark, snapshot_dir, job))
 
 

@@ -125,5 +125,7 @@ class Ledger:
         return whole.filter(is_true).drop("proof", "_corrupt_record")
 
     def _read_all(self, name: str, file_format: str, schema: str) -> DataFrame:
+        # The journals of a load that is running come and go.
         reader = self._spark.read.format(file_format).schema(schema)
+        reader = reader.option("ignoreMissingFiles", name == _JOURNALS)
         return reader.load(escape_glob(self._folder / name), recursiveFileLookup=True)

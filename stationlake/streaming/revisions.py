@@ -31,17 +31,18 @@ def stream_revision_history(
     database: Database,
     name: str,
     run: Run,
-    busy_stations: Collection[str] = (),
+    busy_stations: Collection[str] | None = (),
     fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Keeps the history table, which `corrections` turns into the change feed.
 
     Name in `busy_stations` the few ids that send very many messages for one date, such as those of
-    `traffic.frequent_stations`. That bounds the state of a key and doesn't change the feed. The
-    choice takes effect at the first start only.
+    `traffic.frequent_stations`. That bounds the state of a key and doesn't change the feed. If
+    they aren't known beforehand, None takes every station for busy, at the price of a stored row
+    for every slot. The choice takes effect at the first start only.
     """
     busy = _first_choice(Folder(database.spark, run.checkpoint), busy_stations)
-    is_busy = F.col("station_id").isin(busy)
+    is_busy = F.lit(True) if busy is None else F.col("station_id").isin(busy)
     slot = F.when(is_busy, F.floor(F.unix_seconds("sent_at") / SLOT_SECONDS)).otherwise(0)
     message = F.struct(*SEND_ORDER, F.struct(*MEASURE_FIELDS).alias("measures"))
     sent = F.col("sent")
@@ -89,8 +90,9 @@ def _revision(previous: Column, message: Column) -> Column:
     return F.struct(previous.alias("previous"), message.alias("message"))
 
 
-def _first_choice(checkpoint: Folder, busy_stations: Collection[str]) -> list[str]:
+def _first_choice(checkpoint: Folder, busy_stations: Collection[str] | None) -> list[str] | None:
     """The busy stations are part of the state's keys, so they are saved with it."""
     if not checkpoint.exists(_BUSY_STATIONS):
-        checkpoint.write_text(_BUSY_STATIONS, json.dumps(sorted(busy_stations)))
+        chosen = None if busy_stations is None else sorted(busy_stations)
+        checkpoint.write_text(_BUSY_STATIONS, json.dumps(chosen))
     return json.loads(checkpoint.read_text(_BUSY_STATIONS))

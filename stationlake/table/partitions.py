@@ -20,6 +20,7 @@ from stationlake.sources.storage import Folder, escape_glob, input_files
 from stationlake.table.catalog import Table, scan_storage, scan_whole_table
 from stationlake.table.files import list_data_files
 from stationlake.table.lease import leased
+from stationlake.table.manifests import keep_for_snapshots, live_manifests
 
 _SPECS_PER_STATEMENT = 1000
 # The characters that Spark percent-encodes in the name of a partition's folder.
@@ -151,12 +152,15 @@ def empty_partitions(table: Table, partitions: Iterable[Partition]) -> None:
 
 
 def drop_partitions(table: Table, partitions: Sequence[Partition]) -> None:
-    """Takes the partitions out of the catalog and their rows out of storage."""
-    # The catalog removes only what it knows, and leaves the files of an external table alone.
-    register_partitions(table, partitions)
-    if not table.is_managed:
-        empty_partitions(table, partitions)
-    unregister_partitions(table, partitions)
+    """Takes the partitions out of the catalog and their rows out of the table's folder."""
+    with leased(table):
+        if live_manifests(table):
+            keep_for_snapshots(table, partition_files(table, partitions))
+        # The catalog removes only what it knows, and leaves the files of an external table alone.
+        register_partitions(table, partitions)
+        if not table.is_managed:
+            empty_partitions(table, partitions)
+        unregister_partitions(table, partitions)
 
 
 def unregister_partitions(table: Table, partitions: Iterable[Partition]) -> None:

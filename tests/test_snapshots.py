@@ -51,6 +51,7 @@ def test_a_snapshot_outlasts_merges_and_dropped_partitions(spark, table, tmp_pat
     store(table, [observation(date=None, country=code) for code in ODD_CODES] + [observation()])
     before = state(table)
     snapshots.take_snapshot(table, "before")
+    partitions.drop_partitions(table, [("XA", None, None)])
     repairs.purge_unusable_rows(table, str(tmp_path / "archive"))
     repairs.merge_observations(table, observations(spark, [observation(country="XB")]))
     assert bag(scan_storage(table), "country_code") == {("XB",): 1}
