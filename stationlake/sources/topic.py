@@ -197,10 +197,11 @@ def read_messages(
     once, so a restart misses nothing that came meanwhile, even if no message had been taken yet.
     """
     # Spark's Kafka source saves its first offsets in the checkpoint by itself.
-    if checkpoint and isinstance(topic, FolderTopic) and isinstance(start, str):
+    if checkpoint and isinstance(topic, FolderTopic) and start in ("earliest", "latest"):
         saved = Folder(spark, checkpoint)
-        if saved.exists("start") or (start == "latest" and not saved.exists("metadata")):
-            start = topic.end_offsets(spark, saved / "start")
+        is_first_start = not saved.exists("metadata")
+        skips_backlog = saved.exists("start") or (start == "latest" and is_first_start)
+        start = topic.end_offsets(spark, saved / "start") if skips_backlog else "earliest"
     return topic.subscribe(spark, start, max_per_trigger)
 
 
