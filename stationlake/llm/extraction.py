@@ -4,6 +4,7 @@ What a page marks as menu, advert or comment is known from the page alone. The r
 shows only across pages: it is the element subtrees that recur on many pages of one host.
 """
 
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,8 +25,9 @@ def site_templates(
     A template is on at least `min_pages` of its host's pages, and on either `min_share` or
     `enough_pages` of them: a large host has several layouts, none of which need be the usual one.
 
-    Pages of one host with the same text count once, so an article that is served under many
-    addresses doesn't turn into a template. Pages without a host teach nothing.
+    Pages of one host whose texts differ at most in digits count once, so an article that is served
+    under many addresses, even with a date or a counter, doesn't turn into a template. Pages without
+    a host teach nothing.
     """
     distinct_pages = (
         pages.select(url_host("url").alias("host"), utf8("html").alias("html"))
@@ -56,7 +58,8 @@ def extract_text(pages: DataFrame, templates: DataFrame, max_listed: int = 1000)
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line. A null page, or one without an article, gives an empty text. Broken
-    markup is read as far as it goes. Repeated rows each get their result.
+    markup is read as far as it goes. Repeated rows each get their result, other columns are
+    ignored, and no rows give no rows. A page may have any length that fits in a task's memory.
 
     A host's templates travel with each of its pages as a list. The lists are stored, so Spark knows
     their size: it broadcasts a small table, and otherwise shuffles by host and splits the hosts
@@ -115,7 +118,8 @@ def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         contents, subtrees = [], []
         for page in map(_page, batch["html"]):
-            contents.append(xxhash.xxh64_intdigest(page.text().encode()) >> 1)
+            wording = page.text().encode().translate(None, string.digits.encode())
+            contents.append(xxhash.xxh64_intdigest(wording) >> 1)
             subtrees.append(page.subtree_hashes())
         yield pa.record_batch(
             {

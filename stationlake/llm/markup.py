@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import xxhash
@@ -15,6 +15,8 @@ _BLOCKS = _FRAGMENTS | set(
     " footer form header hgroup hr main menu nav ol p pre section summary table tbody tfoot"
     " ul".split()
 )
+# Blocks in which an inline element is a part of the running text.
+_TEXT_BLOCKS = _FRAGMENTS | {"p", "blockquote", "pre", "figcaption"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_TEXT = set("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
@@ -44,10 +46,13 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class that tells what an element has or allows, not what it is: `has-sidebar`, `comments-open`.
+_MODIFIER = re.compile(
+    r"(?:\A|[-_])(?:has|with|without|no)[-_A-Z]|comments?[-_](?:open|closed|enabled|disabled)\Z"
+)
 _OUT_OF_RANGE = re.compile(r"&#[0-9]{20,};?")
 _MAX_LINK_SHARE = 0.8
 _MIN_ARTICLE_SHARE = 0.2
-_MIN_WRAPPED_CHARACTERS = 300
 
 
 class Element:
@@ -58,6 +63,7 @@ class Element:
         "hints",
         "is_main",
         "is_hidden",
+        "is_wrapper",
         "children",
         "digest",
         "size",
@@ -69,8 +75,9 @@ class Element:
 
     def __init__(self, tag: str, attributes: str = ""):
         named = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        labels = " ".join(named.get(name, "") for name in ("class", "id", "role"))
-        self.tag = tag
+        given = " ".join(named.get(name, "").strip("\"'") for name in ("class", "id", "role"))
+        labels = " ".join(label for label in given.split() if not _MODIFIER.search(label))
+        self.tag, self.is_wrapper = tag, False
         self.is_main = tag == "main" or named.get("role", "").strip("\"'") == "main"
         self.hints = {word.lower() for word in _HINT_WORD.findall(labels)} & _FURNITURE_HINTS
         style = named.get("style", "").replace(" ", "").lower()
@@ -90,6 +97,11 @@ class Page:
             _summarize(element)
         self._root = elements[0]
         marked = _marked_content(self._root)
+        if wrapper := _mistaken_wrapper(marked or self._root):
+            wrapper.is_wrapper = True
+            for element in reversed(elements):
+                _summarize(element)
+            marked = _marked_content(self._root)
         self._body, self._is_marked = marked or _around_title(self._root), bool(marked)
 
     def subtree_hashes(self) -> list[int]:
@@ -126,17 +138,16 @@ class Page:
 def _parse(source: str) -> list[Element]:
     """All elements in page order, the root first."""
     elements = [Element("")]
-    stack, n_open, at = elements[:], Counter(), 0
+    # For each tag, how deep its open elements lie, so that no end tag has to search the stack.
+    stack, depths, at = elements[:], defaultdict(list), 0
+
+    def innermost(tags: set[str]) -> int:
+        return max((depths[tag][-1] for tag in tags if depths[tag]), default=0)
 
     def close(tags: set[str], shields: set[str]) -> None:
-        if any(n_open[tag] for tag in tags):
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in tags:
-                    n_open.subtract(element.tag for element in stack[depth:])
-                    del stack[depth:]
-                    return
-                if stack[depth].tag in shields:
-                    return
+        if (depth := innermost(tags)) and (depth == len(stack) - 1 or depth >= innermost(shields)):
+            while len(stack) > depth:
+                depths[stack.pop().tag].pop()
 
     def add_text(text: str) -> None:
         if text:
@@ -149,7 +160,7 @@ def _parse(source: str) -> list[Element]:
             continue
         if tag == "br":
             add_text(" ")
-        elif found["end"] and (tag != "p" or n_open["p"]):
+        elif found["end"] and (tag != "p" or depths["p"]):
             shields = set() if tag in _BLOCKS or tag in _NEVER_TEXT else _BLOCKS
             close(_HEADINGS if tag in _HEADINGS else {tag}, shields)
         else:
@@ -163,8 +174,8 @@ def _parse(source: str) -> list[Element]:
             # A stray `</p>` stands for an empty paragraph.
             is_empty = found["end"] or (element.is_hidden and found["attributes"].endswith("/"))
             if tag not in _VOID and not is_empty:
+                depths[tag].append(len(stack))
                 stack.append(element)
-                n_open[tag] += 1
     add_text(source[at:])
     return elements
 
@@ -173,7 +184,9 @@ def _summarize(element: Element) -> None:
     """Fills in what follows from the children. The hash ignores attributes and white space."""
     digest = xxhash.xxh64(element.tag.encode())
     element.size = element.link_size = 0
-    element.has_title, element.has_content = element.tag == "h1", element.is_main
+    element.has_title = element.tag == "h1"
+    element.has_content = element.is_main or element.is_wrapper
+    _restore_running_text(element)
     for child in element.children:
         if isinstance(child, str):
             letters = "".join(child.split())
@@ -196,15 +209,42 @@ def _summarize(element: Element) -> None:
 
 
 def _is_furniture(element: Element) -> bool:
-    """A suspect name is no reason to drop what wraps the content, as in `class="has-sidebar"`."""
+    """A suspect name is no reason to drop what wraps the content."""
     if element.has_content or element.tag in _HEADINGS:
         return False
     if element.tag == "article":
         return bool(element.hints & _COMMENT_HINTS)
-    if element.tag in _FURNITURE_TAGS:
-        return True
-    is_wrapper = element.has_title and element.size >= _MIN_WRAPPED_CHARACTERS
-    return bool(element.hints) and not is_wrapper
+    return element.tag in _FURNITURE_TAGS or bool(element.hints)
+
+
+def _restore_running_text(element: Element) -> None:
+    """No class name takes words out of a sentence."""
+    inline = [e for e in element.elements() if e.hints and e.tag not in _BLOCKS]
+    texts = (child.strip() for child in element.children if isinstance(child, str))
+    if inline and (element.tag in _TEXT_BLOCKS or any(texts)):
+        for child in inline:
+            child.is_furniture = child.is_hidden
+
+
+def _mistaken_wrapper(scope: Element) -> Element | None:
+    """A form or suspect block that holds the title, and more text than `scope` has without it.
+
+    A form needs no title if `scope` is a page that has no other text.
+    """
+    has_no_text = not scope.tag and scope.size == scope.link_size
+    suspects, pending = [], scope.elements()
+    while pending:
+        element = pending.pop()
+        is_form = element.tag == "form"
+        if element.is_hidden or element.hints & _COMMENT_HINTS:
+            continue
+        if is_form or element.tag not in _FURNITURE_TAGS:
+            pending += element.elements()
+            if element.is_furniture and (element.has_title or (is_form and has_no_text)):
+                suspects.append(element)
+    largest = max([scope, *suspects], key=lambda element: element.size - element.link_size)
+    blocks = (e for e in _visible(largest) if e is not largest and e.tag in _BLOCKS and e.size)
+    return largest if largest is not scope and any(e.tag not in _HEADINGS for e in blocks) else None
 
 
 def _restore_headline(article: Element) -> None:
@@ -238,16 +278,34 @@ def _visible(root: Element) -> Iterator[Element]:
 
 
 def _marked_content(root: Element) -> Element | None:
-    """The page's one leading article, or else its main element."""
+    """The page's leading article, the first of equals, with its sequels; or its main element."""
     main = next((element for element in _visible(root) if element.is_main), None)
     scope = main or root
     articles = [element for element in _visible(scope) if element.tag == "article"]
     best = max(articles, key=lambda article: (article.has_title, article.size), default=None)
     if best and (best.has_title or best.size >= _MIN_ARTICLE_SHARE * scope.size):
-        return best
+        return _with_sequels(best, scope) if len(articles) > 1 or not best.has_title else best
     return main
 
 
+def _with_sequels(article: Element, scope: Element) -> Element:
+    """The articles beside one continue it, unless a heading links to a page of their own.
+
+    A title beside it is its own if it has none.
+    """
+
+    def is_part(element: Element) -> bool:
+        links_away = (e.tag in _HEADINGS and e.link_size for e in _visible(element))
+        is_title = element.tag == "h1" and not article.has_title
+        return element is article or is_title or (element.tag == "article" and not any(links_away))
+
+    parents = (element for element in _visible(scope) if article in element.children)
+    story = Element("div")
+    story.children = list(filter(is_part, next((p.elements() for p in parents), [article])))
+    _summarize(story)
+    return story if len(story.children) > 1 else article
+
+
 def _around_title(root: Element) -> Element:
     """The innermost element with the title, more beside it, and most of the text outside links."""
     holders = (

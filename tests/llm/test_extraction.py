@@ -34,6 +34,16 @@ text</b>&nbsp;&#233;&#x41;<br>more<!-- <p>no</p> --><p>Second <a href=x>link</a>
         ("<![if odd]><p>&#" + "9" * 5000 + ";&bogus; &lt;p&gt;", "\ufffd&bogus; <p>"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("<nav>only a menu</nav>", ""),
+        ('<p>Keep <span class="search-highlight">these words</span> too.', "Keep these words too."),
+        ('<main><h1>T</h1><div class="entry-content has-share-buttons">Body', "T\n\nBody"),
+        ('<main><h1>T</h1><article class="post comments-open">Body</article>', "T\n\nBody"),
+        ('<div class="layout has-sidebar"><h1>T</h1><p>Short', "T\n\nShort"),
+        ('<div class="sidebar-layout"><h1>T</h1><p>Short<div class="ad">Buy it', "T\n\nShort"),
+        ("<form><nav>Menu</nav><div><p>All of the page</div></form>", "All of the page"),
+        ('<div class="header"><h1>Site</h1></div><form><label>Mail</label></form>', ""),
+        ("<article><h1>T</h1><p>Start</article><article>End</article>", "T\n\nStart\n\nEnd"),
+        ("<article><h1>T</h1>Text</article><article><h2><a>Other</a></h2>Lead", "T\n\nText"),
+        ("<b><div>" + "<i>" * 100_000 + "stray" + "</b>" * 100_000, "stray"),
     ],
     ids=lambda value: value[:12],
 )
@@ -76,6 +86,15 @@ def test_copies_shared_passages_and_common_headings_stay(spark):
     assert extracted(spark, rows) == in_order(expected)
 
 
+def test_an_article_under_many_addresses_is_no_template_despite_its_counter(spark):
+    def page(n: int) -> str:
+        return f"<article><h1>Title</h1><p>{prose(1)}</p><p>{n**3} views</p></article>"
+
+    rows = [(n, f"http://a.example/{n}", page(n)) for n in range(6)]
+    expected = [row(n, url, f"Title\n\n{prose(1)}\n\n{n**3} views") for n, url, _ in rows]
+    assert extracted(spark, rows) == in_order(expected)
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None, "<p>\U0001f600</p>"), (2, "x", None), (None, "http://a/", ""), (3, "", long)]
