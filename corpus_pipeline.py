@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.llm import decontamination, quality, simhash
 from stationlake.llm.queries import read_table, round_trip
-from stationlake.sources.scratch import materialize
+from stationlake.sources.scratch import materialize_step
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +41,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the table `documents`, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Applies the stages to the table `documents`, storing each result as Parquet for the next.
+
+    Once a stage's result is stored, the one before it and its own scratch data are removed.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_step(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))

@@ -35,9 +35,12 @@ _REFERENCES_TYPE = (
 
 @dataclass(frozen=True)
 class Reference:
-    """The usual histograms of a language. `word_shares` ends with the share of all other words."""
+    """The usual histograms of a language. `word_shares` ends with the share of all other words.
 
-    lang: str
+    The *pooled* reference, whose `lang` is None, has the classes of all languages and no words.
+    """
+
+    lang: str | None
     words: list[str]
     word_shares: list[float]
     class_shares: list[float]
@@ -65,9 +68,10 @@ def fit_references(docs: DataFrame, n_words: int = 20, min_words: int = 1000) ->
     """Learns a reference from all rows of `text` for each `lang` with at least `min_words`.
 
     Words count as they are written. A class's share is its median over the distinct histograms, so
-    neither junk nor a flood of copies moves it. Rows without a language form the language 'und'.
+    neither junk nor a flood of copies moves it. Rows without a language, or all rows if there is no
+    such column, form the language 'und'. The pooled reference comes last, if there is any text.
     """
-    texts = docs.select(_language("lang").alias("lang"), or_empty("text").alias("text"))
+    texts = docs.select(_language(docs).alias("lang"), or_empty("text").alias("text"))
     counts = materialize(
         texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
         .groupBy("lang", "word")
@@ -84,12 +88,12 @@ def fit_references(docs: DataFrame, n_words: int = 20, min_words: int = 1000) ->
         F.median(F.round(F.col("classes")[index] / F.col("size"), 3))
         for index in range(len(CHARACTER_CLASSES) + 1)
     ]
-    usual = (
+    usual = materialize(
         texts.filter("text <> ''")
         .select("lang", _class_counts(F.col("text")).alias("classes"))
         .distinct()
         .withColumn("size", total(F.col("classes")))
-        .groupBy("lang")
+        .rollup("lang")
         .agg(F.array(*medians).alias("medians"))
     )
     languages = sizes.join(commonest, "lang").join(usual, "lang")
@@ -101,10 +105,11 @@ def fit_references(docs: DataFrame, n_words: int = 20, min_words: int = 1000) ->
                 lang=row.lang,
                 words=[entry.word for entry in row.commonest],
                 word_shares=[n / row.size for n in [*common, row.size - sum(common)]],
-                class_shares=[median / (sum(row.medians) or 1) for median in row.medians],
+                class_shares=_as_shares(row.medians),
             )
         )
-    return references
+    pooled = usual.filter("lang IS NULL").collect()
+    return references + [Reference(None, [], [1.0], _as_shares(row.medians)) for row in pooled]
 
 
 def judge_quality(
@@ -119,18 +124,21 @@ def judge_quality(
     - `reason` is the first rule broken: 'short', 'repetitive', 'characters' or 'words'.
 
     A null text is empty, and so too short. A text that declares no language is held against the
-    reference whose common words it uses most, and any other only against that of its own language.
-    A distance is null, and rejects nothing, below its minimum length or without such a reference.
-    Repeated rows each get their result.
+    reference whose common words it uses most, and any other against that of its own language. If
+    there is none, `reference_lang` is null and its characters are held against the pooled
+    reference, with spaces counting as letters since some scripts have none. A distance is null, and
+    rejects nothing, where its test doesn't apply; `tests` names those that did. Repeated rows each
+    get their result, other columns are ignored, no rows give no rows, and a text may be of any
+    length.
     """
-    return docs.select("doc_id", F.inline(F.array(_verdict(references, limits))))
+    return docs.select("doc_id", F.inline(F.array(_verdict(_language(docs), references, limits))))
 
 
 def drop_low_quality(
     docs: DataFrame, references: list[Reference], limits: Limits = Limits()
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
-    return docs.filter(_verdict(references, limits)["kept"])
+    return docs.filter(_verdict(_language(docs), references, limits)["kept"])
 
 
 def jensen_shannon(counts: Column, shares: Column) -> Column:
@@ -146,17 +154,22 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
     return F.sqrt(F.greatest(nats, F.lit(0.0)) / math.log(2))
 
 
-def _verdict(references: list[Reference], limits: Limits) -> Column:
+def _as_shares(numbers: list[float]) -> list[float]:
+    return [number / (sum(numbers) or 1) for number in numbers]
+
+
+def _verdict(lang: Column, references: list[Reference], limits: Limits) -> Column:
     text = or_empty("text")
     vocabulary = sorted({word for reference in references for word in reference.words})
     known = constant([asdict(reference) for reference in references], _REFERENCES_TYPE)
 
     def word_counts(words: Column) -> Column:
         hits = F.filter(words, lambda word: word.isin(vocabulary))
+        common = let(hits, lambda hits: _against_reference(lang, hits, F.size(words), known))
         return F.struct(
             F.size(words).alias("n"),
             _n_repeat_words(words).alias("n_repeated"),
-            let(hits, lambda hits: _against_reference(hits, F.size(words), known)).alias("common"),
+            common.alias("common"),
         )
 
     measures = F.struct(
@@ -174,17 +187,24 @@ def _apply_limits(measured: Column, limits: Limits) -> Column:
     reference = words["common"]["reference"]
     is_short = words["n"] < limits.min_words
     is_repetitive = 100 * words["n_repeated"] > limits.max_repeat_percent * words["n"].cast("long")
+    has_language = reference["lang"].isNotNull()
 
-    def distance(counts: Column, shares: str, is_long_enough: Column) -> Column:
-        applies = is_long_enough & reference.isNotNull()
-        return F.when(applies, jensen_shannon(counts, reference[shares]))
+    def comparable(histogram: Column) -> Column:
+        others = F.slice(histogram, 3, len(CHARACTER_CLASSES))
+        spaces_as_letters = F.array_prepend(others, histogram[0] + histogram[1])
+        return F.when(has_language, histogram).otherwise(spaces_as_letters)
 
     def exceeds(found: Column, limit: float, noise: float, n: Column) -> Column:
         return found * found > limit**2 + noise / F.greatest(n, F.lit(1))
 
-    by_class = distance(classes, "class_shares", length >= max(limits.min_characters, 1))
-    has_words = words["n"] >= max(limits.min_histogram_words, 1)
-    by_word = distance(words["common"]["counts"], "word_shares", has_words)
+    applies = {
+        "characters": reference.isNotNull() & (length >= max(limits.min_characters, 1)),
+        "words": has_language & (words["n"] >= max(limits.min_histogram_words, 1)),
+    }
+    class_histograms = comparable(classes), comparable(reference["class_shares"])
+    by_class = F.when(applies["characters"], jensen_shannon(*class_histograms))
+    word_histograms = words["common"]["counts"], reference["word_shares"]
+    by_word = F.when(applies["words"], jensen_shannon(*word_histograms))
     reason = (
         F.when(is_short, "short")
         .when(is_repetitive, "repetitive")
@@ -203,11 +223,13 @@ def _apply_limits(measured: Column, limits: Limits) -> Column:
         reference["lang"].alias("reference_lang"),
         by_class.alias("class_distance"),
         by_word.alias("word_distance"),
+        F.array_compact(F.array(*map(F.when, applies.values(), applies))).alias("tests"),
     )
 
 
-def _language(lang: str) -> Column:
-    return F.coalesce(F.col(lang).cast("string"), F.lit(UNDECLARED))
+def _language(docs: DataFrame) -> Column:
+    declared = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    return F.coalesce(declared.cast("string"), F.lit(UNDECLARED))
 
 
 def _words(text: Column) -> Column:
@@ -237,7 +259,7 @@ def _class_counts(text: Column) -> Column:
     return let(F.replace(text, F.lit(" ")), lambda dense: take_out(list(CHARACTER_CLASSES), dense))
 
 
-def _against_reference(hits: Column, n_words: Column, known: Column) -> Column:
+def _against_reference(lang: Column, hits: Column, n_words: Column, known: Column) -> Column:
     """Chooses the `reference`, and `counts` its words among `hits`, then all other words."""
 
     def misfit(reference: Column, index: Column) -> Column:
@@ -251,10 +273,11 @@ def _against_reference(hits: Column, n_words: Column, known: Column) -> Column:
         with_rest = let(counts, lambda c: F.array_append(c, n_words - total(c).cast("int")))
         return F.struct(reference.alias("reference"), with_rest.alias("counts"))
 
-    declared = F.filter(known, lambda reference: reference["lang"] == F.col("lang").cast("string"))
+    declared = F.filter(known, lambda reference: reference["lang"] == lang)
+    pooled = F.get(F.filter(known, lambda reference: reference["lang"].isNull()), 0)
     likeliest = F.get(known, F.array_min(F.transform(known, misfit))["index"])
-    is_undeclared = _language("lang").isin(UNDECLARED, "")
-    return let(F.coalesce(F.get(declared, 0), F.when(is_undeclared, likeliest)), histogram)
+    is_undeclared = lang.isin(UNDECLARED, "")
+    return let(F.coalesce(F.get(declared, 0), F.when(is_undeclared, likeliest), pooled), histogram)
 
 
 def _n_duplicate_lines(text: Column) -> Column:

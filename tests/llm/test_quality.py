@@ -68,12 +68,26 @@ def test_a_declared_language_is_never_held_against_another(spark, references):
     foreign = " ".join(word for word in prose(105, 600).split() if len(word) > 5)
     docs = documents(spark, [(0, foreign), (1, prose(106, 24) * 3), (2, "Too short.")], "xx")
     judged = quality.judge_quality(docs, references)
-    found = rows_of(judged, "doc_id", "reason", "reference_lang", "class_distance", "word_distance")
+    found = rows_of(judged, "doc_id", "reason", "reference_lang", "word_distance")
     reasons = [None, "repetitive", "short"]
-    assert found == [(n, reason, None, None, None) for n, reason in enumerate(reasons)]
+    assert found == [(n, reason, None, None) for n, reason in enumerate(reasons)]
     assert rows_of(quality.drop_low_quality(docs, references), "doc_id") == [(0,)]
 
 
+def test_a_language_too_small_for_a_reference_still_has_its_characters_tested(spark, references):
+    unspaced = "\n".join(prose(seed, 40).lower().replace(" ", "") for seed in range(12))
+    docs = documents(spark, list(enumerate([prose(1), prose(2).upper(), unspaced])), "xx")
+    found = rows_of(quality.judge_quality(docs, references), "doc_id", "kept", "tests")
+    assert found == [(n, n != 1, ["characters"]) for n in range(3)]
+
+
+def test_an_absent_language_column_declares_no_language(spark):
+    docs = documents(spark, [(n, prose(n)) for n in range(20)]).drop("lang")
+    judged = quality.judge_quality(docs, quality.fit_references(docs))
+    expected = ("und", True, ["characters", "words"])
+    assert rows_of(judged, "reference_lang", "kept", "tests") == [expected] * 20
+
+
 def test_every_language_gets_its_own_reference(spark):
     docs = documents(spark, [(n, prose(n, 1000)) for n in range(510)])
     docs = docs.withColumn("lang", F.concat(F.lit("l"), F.col("doc_id").cast("string")))
@@ -100,7 +114,7 @@ def test_a_flood_of_copies_leaves_the_class_shares_alone(spark, references):
 def test_without_references_only_the_base_rules_apply(spark):
     assert quality.fit_references(documents(spark, [])) == []
     docs = documents(spark, [(1, prose(1).upper()), (2, None)], lang=None)
-    judged = quality.judge_quality(docs, quality.fit_references(docs))
+    judged = quality.judge_quality(docs, [])
     assert rows_of(judged, "kept", "class_distance") == [(False, None), (True, None)]
 
 
