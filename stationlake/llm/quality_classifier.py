@@ -31,8 +31,8 @@ _STEPS, _BATCH_ROWS = 1500, 64
 _LEARNING_RATE, _MOMENTUM, _WEIGHT_DECAY = 0.02, 0.9, 1e-3
 # A feature is cut off this many standard deviations from its mean.
 _FURTHEST = 6.0
-# The many numbers of a mean vector together weigh as much as one of the single features after them.
-_EMPHASIS = np.repeat([DIMENSIONS**-0.5, 1], [N_MEANS * DIMENSIONS, N_MEANS + 1]) * 2
+# The many numbers of a mean vector together weigh as much as its length does.
+_EMPHASIS = np.repeat([DIMENSIONS**-0.5, 1], [N_FEATURES, N_MEANS]) * 2
 _TEMPERATURES = np.geomspace(1 / 16, 64, 401)
 
 
@@ -128,14 +128,15 @@ def score_quality(docs: DataFrame, model: QualityClassifier) -> DataFrame:
 
 
 def steadied(pooled: np.ndarray, typical: np.ndarray) -> np.ndarray:
-    """The network's features: the mean vectors, their lengths, and the log of the number of words.
+    """The network's features: the mean vectors, how far they can be trusted, and their lengths.
 
     A mean of few words is mostly chance, so it is drawn towards the `typical` one.
     """
     means, n_words = pooled[:, :-1], pooled[:, -1:]
-    drawn = (n_words * means + _PRIOR_WORDS * typical[:-1]) / (n_words + _PRIOR_WORDS)
+    trust = n_words / (n_words + _PRIOR_WORDS)
+    drawn = trust * means + (1 - trust) * typical[:-1]
     lengths = np.linalg.norm(drawn.reshape(len(drawn), N_MEANS, DIMENSIONS), axis=2)
-    return np.column_stack([drawn, lengths, np.log1p(n_words, dtype=float)])
+    return np.column_stack([drawn, trust, lengths])
 
 
 def fit_network(
