@@ -40,6 +40,8 @@ def sliced(
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the offsets at which they begin and end."""
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int32)
     texts = texts.cast(pa.binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
