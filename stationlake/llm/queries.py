@@ -103,13 +103,13 @@ def suffix_tree_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """
     docs = read_table(spark, corpus_dir, "documents")
     held_out = F.crc32(utf8(F.col("doc_id").cast("string"))) % 10 == 0
-    model = suffix_tree.train(docs.filter(~held_out))
-    return suffix_tree.score(docs, model).select(
+    model, scores = suffix_tree.train_and_score(docs, is_training=~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(model.lexicon.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

@@ -13,9 +13,9 @@ token is predicted by the longest retained context before it, whose counts are s
 next shorter one. In every context the probabilities of the known tokens and of one unknown sum to
 1.
 
-The commonest words and sequences are broadcast, and all others are found by joins. A *sieve*, a
-bitmap of hashes, spares the shuffle of sequences that cannot match. It may let too many through but
-never too few, so it changes the cost and no result.
+Texts are encoded once, with as few bytes to a symbol as the lexicon needs. The commonest words and
+sequences are broadcast, and all others are found by joins. Sieves spare the shuffle of sequences
+that cannot match; they change the cost and no result.
 """
 
 import math
@@ -32,169 +32,215 @@ from pyspark.sql import functions as F
 
 from stationlake.llm import arrays
 from stationlake.llm.columns import utf8
+from stationlake.llm.counting import Counts, count_keys, counted
+from stationlake.llm.frames import bulk_passes
+from stationlake.llm.sieve import Sieve, sieve_of
 from stationlake.operators.frames import local_frame
-from stationlake.session import session_options
-from stationlake.sources.scratch import materialize
+from stationlake.operators.running import with_running
+from stationlake.sources.scratch import materialize, materialize_step
 
 _END, _RARE, _FIRST_WORD = 0, 1, 2
 _END_WORD = b""
-_SYMBOL = np.dtype(">u8")
-_WIDTH = _SYMBOL.itemsize
 _DISCOUNT = 0.75
 _BASE_PSEUDO_COUNT = 0.1
-_SIEVE_BITS = 27
-_OPTIONS = {
-    # By default a whole split is one batch, which the JVM and Python both hold outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
-}
+_UNITS = 2.0**30
+_WORDS_PER_BLOCK = 100_000
+# Roughly how much text a task reads for each distinct word that it passes on.
+_BYTES_PER_DISTINCT_WORD = 24
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Contexts have up to `max_depth` symbols. One is retained if its count times its
+    Kullback-Leibler divergence from its suffix exceeds `divergence_factor` times the log of the
+    number of tokens, for each next symbol that it lists. `prior_weight` is how many observations
+    the suffix is worth.
+
+    `max_broadcast` words, and as many sequences, are looked up without a join; that changes no
+    result.
+    """
+
+    max_depth: int = 3
+    min_count: int = 5
+    prior_weight: float = 4.0
+    divergence_factor: float = 1.0
+    max_broadcast: int = 500_000
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """`words` has each `word` with its count `n` and its `symbol`, which takes `width` bytes."""
+
+    words: DataFrame
+    n_tokens: int
+    n_types: int
+    width: int
+
+    @property
+    def unknown_count(self) -> float:
+        """What discounting takes from all counts, shared among the known tokens and the unknown."""
+        return _DISCOUNT * self.n_types / (self.n_types + 1) if self.n_types else 1.0
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """A trained model.
 
-    - `lexicon` has each `word` with its count `n` and its `symbol`.
-    - `weights` has sequences, as a `key` of their symbols, with their count `n` and a `weight`:
-      what each occurrence adds to the log10 probability that a text has by its single tokens. That
-      is its gain over backing off, plus the price of backing off from it if it is a context.
+    `weights` has sequences, as a `key` of their symbols, with their count `n` and a `weight`: what
+    each occurrence adds to the log10 probability that a text has by its single tokens. That is its
+    gain over backing off, plus the price of backing off from it if it `is_context`.
     """
 
-    lexicon: DataFrame
+    lexicon: Lexicon
     weights: DataFrame
-    n_tokens: int
-    n_types: int
-    n_contexts: int
     max_depth: int
 
     @property
-    def unknown_count(self) -> float:
-        return _unknown_count(self.n_types)
-
-
-def train(
-    docs: DataFrame,
-    max_depth: int = 3,
-    min_count: int = 5,
-    prior_weight: float = 4.0,
-    divergence_factor: float = 1.0,
-    max_broadcast: int = 500_000,
-) -> SuffixTreeModel:
-    """Learns from every row of `text`; a null text is an end alone, and repeats count each time.
-
-    Contexts have up to `max_depth` symbols. One is retained if its count times its Kullback-Leibler
-    divergence from its suffix exceeds `divergence_factor` times the log of the number of tokens,
-    for each next symbol that it lists. `prior_weight` is how many observations the suffix is worth.
-    `max_broadcast` is how many words are looked up without a join; it changes no result.
-    """
-    spark, texts = docs.sparkSession, docs.select(utf8("text").alias("text"))
-    symbol = (
-        F.when(F.col("word") == F.lit(_END_WORD), _END)
-        .when(F.col("n") < min_count, _RARE)
-        .otherwise(F.monotonically_increasing_id() + _FIRST_WORD)
-    )
-    with session_options(spark, _OPTIONS):
-        words = _summed(texts.mapInArrow(_count_words, "word binary, n bigint"))
-        lexicon = materialize(words.withColumn("symbol", symbol))
-        n_tokens, n_types = lexicon.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        scanned = _scan(texts, lexicon, max_broadcast)
-        found = _other_words(scanned).join(lexicon.filter(F.col("symbol") != _RARE), "word")
-        late = materialize(found.groupBy("row").agg(_late_symbols()))
-        encoded = materialize(scanned.join(late, "row", "left").select("symbols", "late"))
-
-        level = _root(lexicon, n_tokens, n_types)
-        penalty = divergence_factor * math.log(max(n_tokens, 1))
-        parts, n_contexts = [local_frame(spark, [], "key binary, n bigint, weight double")], 0
-        for depth in range(1, max_depth + 1):
-            count = partial(_count_sequences, _sieve(level), depth)
-            counts = _summed(encoded.mapInArrow(count, "key binary, n bigint"))
-            listed = materialize(counts.filter(F.col("n") >= min_count))
-            if listed.isEmpty():
-                break
-            contexts, level = _next_level(level, listed, depth, prior_weight, penalty)
-            n_contexts += contexts.count()
-            parts.append(contexts.selectExpr("context", "seen", "log10(back_off)"))
-            parts.append(level.filter("weight IS NOT NULL").select("key", "n", "weight"))
-        weights = materialize(
-            reduce(lambda so_far, part: so_far.union(part), parts)
-            .groupBy("key")
-            .agg(F.max("n").alias("n"), F.sum("weight").alias("weight"))
-        )
-    return SuffixTreeModel(lexicon, weights, n_tokens, n_types, n_contexts, max_depth)
+    def n_contexts(self) -> int:
+        return self.weights.filter("is_context").count()
+
 
+def train(docs: DataFrame, settings: Settings = Settings()) -> SuffixTreeModel:
+    """Learns from every row of `text`; a null text is an end alone, and repeats count each time."""
+    texts = docs.select(utf8("text").alias("text"))
+    with bulk_passes(docs):
+        lexicon = _lexicon(texts, settings.min_count)
+        return _tree(_encoded(texts, lexicon, settings.max_broadcast), lexicon, settings)
 
-def score(docs: DataFrame, model: SuffixTreeModel, max_broadcast: int = 500_000) -> DataFrame:
+
+def score(
+    docs: DataFrame, model: SuffixTreeModel, max_broadcast: int = Settings.max_broadcast
+) -> DataFrame:
     """For each row of `doc_id` and `text`, the `score`: the log10 probability of the whole text.
 
     Beside it are `n_tokens`, the `n_known` of them that training saw, and a `base_score` to compare
     with, from single tokens with 0.1 added to every count. A null or empty text is an end alone.
-    Repeated rows each get their result. A model that saw nothing gives scores of 0.
-
-    At most `max_broadcast` words, and as many sequences, are looked up without a join.
+    Repeated rows each get their result, other columns are ignored, and no rows give no rows. A text
+    may have any length that fits in a task's memory. A model that saw nothing gives scores of 0.
     """
-    spark, texts = docs.sparkSession, docs.select("doc_id", utf8("text").alias("text"))
+    texts = docs.select("doc_id", utf8("text").alias("text"))
+    with bulk_passes(docs):
+        return _scored(_encoded(texts, model.lexicon, max_broadcast), model, max_broadcast)
+
+
+def train_and_score(
+    docs: DataFrame, is_training: Column, settings: Settings = Settings()
+) -> tuple[SuffixTreeModel, DataFrame]:
+    """`train` on the rows that `is_training` marks and `score` all, encoding each text once."""
+    texts = docs.select("doc_id", is_training.alias("is_training"), utf8("text").alias("text"))
+    with bulk_passes(docs):
+        lexicon = _lexicon(texts.filter("is_training").select("text"), settings.min_count)
+        encoded = _encoded(texts, lexicon, settings.max_broadcast)
+        model = _tree(encoded.filter("is_training"), lexicon, settings)
+        return model, _scored(encoded, model, settings.max_broadcast)
+
+
+def _lexicon(texts: DataFrame, min_count: int) -> Lexicon:
+    is_end = F.col("word") == F.lit(_END_WORD)
+    has_symbol = (F.col("n") >= min_count) & ~is_end
+
+    def numbered_words() -> DataFrame:
+        n_keys = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _BYTES_PER_DISTINCT_WORD
+        counts = materialize(count_keys(texts, _count_words, n_keys).toDF("word", "n"))
+        block = F.pmod(F.xxhash64("word"), F.lit(n_keys // _WORDS_PER_BLOCK + 1))
+        common = with_running(
+            counts.filter(has_symbol), "symbol", F.expr("1L"), keys=[], order=["word"], block=block
+        ).withColumn("symbol", F.coalesce("symbol", F.lit(0)) + _FIRST_WORD)
+        shared_symbol = F.when(is_end, _END).otherwise(_RARE)
+        return common.unionByName(counts.filter(~has_symbol).withColumn("symbol", shared_symbol))
+
+    words = materialize_step(texts.sparkSession, numbered_words)
+    n_tokens, n_types, last = words.agg(F.sum("n"), F.count("*"), F.max("symbol")).first()
+    return Lexicon(words, n_tokens or 0, n_types, math.ceil((last or _RARE).bit_length() / 8))
+
+
+def _encoded(texts: DataFrame, lexicon: Lexicon, max_broadcast: int) -> DataFrame:
+    """Replaces `text` by its `symbols`, its counts of tokens and its sums over single tokens."""
     count = F.coalesce("n", F.lit(0))
-    discounted = F.greatest(count - _DISCOUNT, F.lit(0.0)) + model.unknown_count
-    with session_options(spark, _OPTIONS):
-        scanned = _scan(texts, model.lexicon, max_broadcast, model.unknown_count)
+    discounted = F.greatest(count - _DISCOUNT, F.lit(0.0)) + lexicon.unknown_count
+
+    def completed() -> DataFrame:
+        scanned = _scan(texts, lexicon, max_broadcast)
         others = materialize(
-            _other_words(scanned)
-            .join(model.lexicon, "word", "left")
+            scanned.select("row", F.inline("others"))
+            .join(lexicon.words.hint("shuffle_hash"), "word", "left")
+            .repartition("row")
             .groupBy("row")
             .agg(
                 _late_symbols(),
-                F.count("n").alias("other_known"),
+                F.count("n").alias("other_n_known"),
                 _exact_sum(F.log10(count + _BASE_PSEUDO_COUNT)).alias("other_base"),
                 _exact_sum(F.log10(discounted)).alias("other_alone"),
             )
         )
-        head = spark.sparkContext.broadcast(_commonest(model.weights, max_broadcast))
-        weigh = partial(_weigh_sequences, head, _sieve(model.weights), model.max_depth)
-        weighed = materialize(
-            scanned.select("row", "symbols")
-            .join(others.select("row", "late").filter("size(late) > 0"), "row", "left")
-            .mapInArrow(weigh, "row bigint, in_context double, keys array<binary>")
+        sums = {c: F.expr(f"{c} + coalesce(other_{c}, 0)") for c in ("n_known", "base", "alone")}
+        whole = scanned.drop("others", "row")
+        joined = scanned.join(others, "row", "left").withColumns(sums)
+        fill_in = partial(_fill_in, lexicon.width)
+        return joined.select(*whole.columns, "late").mapInArrow(fill_in, whole.schema)
+
+    return materialize_step(texts.sparkSession, completed)
+
+
+def _tree(encoded: DataFrame, lexicon: Lexicon, settings: Settings) -> SuffixTreeModel:
+    spark, symbols, width = encoded.sparkSession, encoded.select("symbols"), lexicon.width
+    penalty = settings.divergence_factor * math.log(max(lexicon.n_tokens, 1))
+
+    def weights() -> DataFrame:
+        level, n_keys = _root(lexicon), lexicon.n_tokens
+        parts = [local_frame(spark, [], "key binary, n bigint, weight double, is_context boolean")]
+        for depth in range(1, settings.max_depth + 1):
+            count = partial(_count_sequences, _sieve(level, width), width, depth)
+            listed = materialize(count_keys(symbols, count, n_keys, settings.min_count))
+            # Each longer sequence that is counted begins with an occurrence of one of these.
+            if not (n_keys := listed.agg(F.sum("n")).first()[0]):
+                break
+            contexts, level = _next_level(level, listed, width, settings.prior_weight, penalty)
+            parts.append(contexts.selectExpr("context", "seen", "log10(back_off)", "true"))
+            parts.append(level.dropna(subset="weight").selectExpr("key", "n", "weight", "false"))
+        return (
+            reduce(lambda so_far, part: so_far.union(part), parts)
+            .groupBy("key")
+            .agg(*map(F.expr, ("max(n) n", "sum(weight) weight", "max(is_context) is_context")))
         )
+
+    return SuffixTreeModel(lexicon, materialize_step(spark, weights), settings.max_depth)
+
+
+def _scored(encoded: DataFrame, model: SuffixTreeModel, max_broadcast: int) -> DataFrame:
+    lexicon, sums = model.lexicon, encoded.select("doc_id", "n_tokens", "n_known", "base", "alone")
+    head = encoded.sparkSession.sparkContext.broadcast(_commonest(model.weights, max_broadcast))
+    sieve = _sieve(model.weights, lexicon.width)
+    weigh = partial(_weigh_sequences, head, sieve, lexicon.width, model.max_depth)
+    weighed = materialize(
+        encoded.select(*sums.columns, "symbols")
+        .mapInArrow(weigh, f"{sums.schema.toDDL()}, in_context double, keys array<binary>")
+        .withColumn("row", F.monotonically_increasing_id())
+    )
     tail = (
         weighed.select("row", F.explode("keys").alias("key"))
-        .join(model.weights, "key")
+        .join(model.weights.hint("shuffle_hash"), "key")
         .groupBy("row")
-        .agg(_exact_sum(F.col("weight")).alias("other_in_context"))
+        .agg(F.sum(_in_units(F.col("weight"))).alias("total"))
     )
-    base_total = model.n_tokens + _BASE_PSEUDO_COUNT * (model.n_types + 1)
-    n_tokens = F.col("n_tokens")
-    base = F.col("base") + F.col("other_base") - n_tokens * math.log10(base_total)
-    alone = F.col("alone") + F.col("other_alone") - n_tokens * math.log10(max(model.n_tokens, 1))
-    return (
-        scanned.drop("symbols", "others")
-        .join(weighed.drop("keys"), "row")
-        .join(others.drop("late"), "row", "left")
-        .join(tail, "row", "left")
-        .fillna(0, ["other_known", "other_base", "other_alone", "other_in_context"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.col("other_known")).alias("n_known"),
-            base.alias("base_score"),
-            (alone + F.col("in_context") + F.col("other_in_context")).alias("score"),
-        )
+    base_total = lexicon.n_tokens + _BASE_PSEUDO_COUNT * (lexicon.n_types + 1)
+    alone = F.col("alone") - F.col("n_tokens") * math.log10(max(lexicon.n_tokens, 1))
+    return weighed.join(tail, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        (F.col("base") - F.col("n_tokens") * math.log10(base_total)).alias("base_score"),
+        (alone + F.col("in_context") + F.coalesce("total", F.lit(0)) / _UNITS).alias("score"),
     )
 
 
-def _unknown_count(n_types: int) -> float:
-    """What discounting takes from all counts, shared among the known tokens and the unknown."""
-    return _DISCOUNT * n_types / (n_types + 1) if n_types else 1.0
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(counts.columns[0]).agg(F.sum("n").alias("n"))
-
-
 def _exact_sum(logs: Column) -> Column:
     """Adds in fixed point, so that equal texts get equal scores in whatever order rows arrive."""
-    unit = 2.0**30
-    return F.sum(F.rint(logs * unit).cast("long")) / unit
+    return F.sum(_in_units(logs)) / _UNITS
+
+
+def _in_units(logs: Column) -> Column:
+    return F.rint(logs * _UNITS).cast("long")
 
 
 def _commonest(rows: DataFrame, most: int) -> pa.Table:
@@ -207,59 +253,54 @@ def _commonest(rows: DataFrame, most: int) -> pa.Table:
     return rows.filter(F.col("n") > too_rare).toArrow().combine_chunks()
 
 
-def _scan(
-    texts: DataFrame, lexicon: DataFrame, max_broadcast: int, unknown_count: float = 1.0
-) -> DataFrame:
+def _scan(texts: DataFrame, lexicon: Lexicon, max_broadcast: int) -> DataFrame:
     """Replaces `text` by its `symbols`, with sums over the end and the commonest words.
 
     The `others` stand as the rare symbol until they have met the lexicon.
     """
-    n_ends = sum(row.n for row in lexicon.filter(F.col("symbol") == _END).collect())
-    head = _commonest(lexicon.filter(F.col("symbol") >= _FIRST_WORD), max_broadcast)
+    n_ends = sum(row.n for row in lexicon.words.filter(F.col("symbol") == _END).collect())
+    head = _commonest(lexicon.words.filter(F.col("symbol") >= _FIRST_WORD), max_broadcast)
     shared = texts.sparkSession.sparkContext.broadcast(head)
     fields = [f"{name} {kind}" for name, kind in texts.dtypes if name != "text"] + [
         "symbols binary, others array<struct<at: int, word: binary>>",
         "n_tokens bigint, n_known bigint, base double, alone double",
     ]
-    scanned = texts.mapInArrow(partial(_encode, shared, n_ends, unknown_count), ", ".join(fields))
+    encode = partial(_encode, shared, n_ends, lexicon.unknown_count, lexicon.width)
+    scanned = texts.mapInArrow(encode, ", ".join(fields))
     return materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _other_words(scanned: DataFrame) -> DataFrame:
-    return scanned.select("row", F.inline("others"))
-
-
 def _late_symbols() -> Column:
     """The places in a text whose word has a symbol of its own, though it was not broadcast."""
     return F.collect_list(F.when(F.col("symbol") != _RARE, F.struct("at", "symbol"))).alias("late")
 
 
-def _root(lexicon: DataFrame, n_tokens: int, n_types: int) -> DataFrame:
+def _root(lexicon: Lexicon) -> DataFrame:
     """Each symbol as a `key`, with its count `n` and its `probability` without a context."""
-    unknown = _unknown_count(n_types)
+    unknown = lexicon.unknown_count
     mass = F.col("n") + F.col("n_known") * (unknown - _DISCOUNT)
     mass += F.when(F.col("symbol") == _RARE, unknown).otherwise(0.0)
     return materialize(
-        lexicon.groupBy("symbol")
+        lexicon.words.groupBy("symbol")
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_known"))
         .select(
-            F.unhex(F.lpad(F.hex("symbol"), 2 * _WIDTH, "0")).alias("key"),
+            F.unhex(F.lpad(F.hex("symbol"), 2 * lexicon.width, "0")).alias("key"),
             "n",
-            (mass / max(n_tokens, 1)).alias("probability"),
+            (mass / max(lexicon.n_tokens, 1)).alias("probability"),
         )
     )
 
 
 def _next_level(
-    above: DataFrame, listed: DataFrame, depth: int, prior_weight: float, penalty: float
+    above: DataFrame, listed: DataFrame, width: int, prior_weight: float, penalty: float
 ) -> tuple[DataFrame, DataFrame]:
     """The sequences of `above` that are retained as contexts, and the level of the longer ones."""
     n, seen, inherited = F.col("n"), F.col("seen"), F.col("inherited")
     extended = materialize(
-        listed.withColumn("suffix", F.substring("key", _WIDTH + 1, depth * _WIDTH))
+        listed.withColumn("suffix", F.expr(f"substring(key, {width + 1})"))
         .join(above.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
         .select("key", "n", "inherited")
-    ).withColumn("context", F.substring("key", 1, depth * _WIDTH))
+    ).withColumn("context", F.expr(f"substring(key, 1, length(key) - {width})"))
 
     # The symbols not listed after a context are one outcome in its test.
     rest = seen - F.col("n_followed")
@@ -289,58 +330,36 @@ def _next_level(
     return contexts, materialize(level)
 
 
-def _sieve(sequences: DataFrame) -> Broadcast:
-    """A bitmap in which the hash of every `key` is set."""
-    cells = (
-        sequences.select("key")
-        .mapInArrow(_sieve_cells, "cell int, bits bigint")
-        .groupBy("cell")
-        .agg(F.bit_or("bits").alias("bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(2**_SIEVE_BITS // 64, np.int64)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return sequences.sparkSession.sparkContext.broadcast(bitmap)
-
-
-def _places(values: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell and the bit in a sieve of the sequences of `length` symbols that end at `ends`."""
-    hashes = np.full(len(ends), length, np.uint64)
-    for back in range(length):
-        hashes = (hashes ^ values[ends - back]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(32)
-    places = (hashes >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)
-    return (places >> 6).astype(np.int32), np.int64(1) << (places & 63)
-
-
-def _sieve_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values, bounds = _unpacked(batch["key"])
-        lengths = np.diff(bounds)
-        for length in np.unique(lengths).tolist():
-            places = _places(values, bounds[1:][lengths == length] - 1, length)
-            yield pa.record_batch(list(places), ["cell", "bits"])
+def _sieve(sequences: DataFrame, width: int) -> Sieve:
+    hashes = sequences.select("key").mapInArrow(partial(_hash_keys, width), "hash bigint")
+    return sieve_of(hashes, 2 * sequences.count())
 
 
-def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = arrays.raw_bytes(packed)
-    return data.view(_SYMBOL).astype(np.uint64), bounds // _WIDTH
+def _hash_keys(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        symbols = _Symbols(batch["key"], width)
+        lengths, ends = np.diff(symbols.bounds), symbols.bounds[1:] - 1
+        for length, hashes in enumerate(symbols.hashes(lengths.max()), 1):
+            yield pa.record_batch({"hash": hashes[ends[lengths == length]].view(np.int64)})
 
 
-def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return arrays.cut_bytes(values.astype(_SYMBOL).ravel().view(np.uint8), starts * _WIDTH)
+def _digits(values: np.ndarray, width: int) -> np.ndarray:
+    """A row of `width` bytes for each symbol, the highest first."""
+    return np.ascontiguousarray(values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -width:])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
     for batch in arrays.sliced(batches):
-        words = arrays.split_words(batch["text"], arrays.WHITE_SPACE).values
-        ends = pa.array([_END_WORD] * len(batch), pa.binary())
-        counts = pc.value_counts(pa.concat_arrays([words, ends]))
-        yield pa.record_batch(counts.flatten(), ["word", "n"])
+        yield counted(arrays.split_words(batch["text"], arrays.WHITE_SPACE).values)
+        yield pa.array([_END_WORD]), np.array([len(batch)])
 
 
 def _encode(
-    head: Broadcast, n_ends: int, unknown_count: float, batches: Iterator[pa.RecordBatch]
+    head: Broadcast,
+    n_ends: int,
+    unknown_count: float,
+    width: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """An end stands after each text, and one as context before it."""
     known = head.value["word"].cast(pa.binary()).combine_chunks()
@@ -365,7 +384,7 @@ def _encode(
             ["at", "word"],
         )
         columns = {name: batch[name] for name in batch.schema.names if name != "text"}
-        columns["symbols"] = _packed(values, bounds[:-1])
+        columns["symbols"] = arrays.cut_bytes(_digits(values, width).ravel(), bounds[:-1] * width)
         columns["others"] = arrays.lists(others, np.append(0, np.cumsum(is_other))[words.bounds])
         columns["n_tokens"] = np.diff(bounds) - 1
         for name, term in terms.items():
@@ -374,44 +393,62 @@ def _encode(
         yield pa.record_batch(columns)
 
 
-class _Symbols:
-    """Encoded texts as one run of symbols, with the `late` ones put in their places."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        self.values, bounds = _unpacked(batch["symbols"])
+def _fill_in(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts the `late` symbols in their places."""
+    for batch in arrays.sliced(batches, "symbols"):
+        data, bounds = arrays.raw_bytes(batch["symbols"])
         at, symbols = (field.to_numpy() for field in batch["late"].flatten().flatten())
         n_late = pc.list_value_length(batch["late"]).fill_null(0).to_numpy()
-        self.values[np.repeat(bounds[:-1], n_late) + at] = symbols
-        self.owners = arrays.owners(bounds)
-        self.offsets = np.arange(len(self.values)) - bounds[self.owners]
+        digits = data.reshape(-1, width).copy()
+        digits[np.repeat(bounds[:-1] // width, n_late) + at] = _digits(symbols, width)
+        columns = {name: batch[name] for name in batch.schema.names if name != "late"}
+        yield pa.record_batch(columns | {"symbols": arrays.cut_bytes(digits.ravel(), bounds[:-1])})
 
-    def ends(self, length: int) -> np.ndarray:
-        """Where `length` symbols of one text end in a token."""
-        return np.flatnonzero(self.offsets >= max(length - 1, 1))
 
-    def sifted(self, sieve: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-        cells, bits = _places(self.values, ends, length)
-        return ends[sieve[cells] & bits != 0]
+class _Symbols:
+    """Encoded texts as one run of symbols."""
+
+    def __init__(self, texts: pa.Array, width: int):
+        self._data, bounds = arrays.raw_bytes(texts)
+        self._width, self.bounds = width, bounds // width
+        self.owners = arrays.owners(self.bounds)
+        self._offsets = np.arange(len(self.owners)) - self.bounds[self.owners]
+
+    def hashes(self, max_length: int) -> Iterator[np.ndarray]:
+        """For each length from 1 on, the hash of the sequence that ends at each place."""
+        values = np.zeros(len(self.owners), np.uint64)
+        for digit in self._data.reshape(-1, self._width).T:
+            values = values << 8 | digit
+        hashes = np.ones_like(values)
+        for _ in range(max_length):
+            yield (hashes := arrays.mixed(np.roll(hashes, 1) + values))
+
+    def is_end_of(self, length: int) -> np.ndarray:
+        """Marks where `length` symbols of one text end in a token."""
+        return self._offsets >= max(length - 1, 1)
 
     def keys(self, ends: np.ndarray, length: int) -> pa.Array:
-        windows = self.values[ends[:, None] + np.arange(1 - length, 1)]
-        return _packed(windows, np.arange(len(ends)) * length)
+        size = length * self._width
+        n_windows = max(len(self.owners) - length + 1, 0)
+        windows = np.ndarray(n_windows, f"V{size}", self._data, strides=(self._width,))
+        chosen = windows[ends - length + 1]
+        return arrays.cut_bytes(chosen.view(np.uint8), np.arange(len(ends)) * size)
 
 
 def _count_sequences(
-    sieve: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    sieve: Sieve, width: int, depth: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Counts]:
     """A sequence can be frequent only if it is so without its first and without its last symbol."""
     for batch in arrays.sliced(batches, "symbols"):
-        symbols = _Symbols(batch)
-        ends = symbols.sifted(sieve.value, symbols.ends(depth + 1), depth)
-        ends = symbols.sifted(sieve.value, ends - 1, depth) + 1
-        counts = pc.value_counts(symbols.keys(ends, depth + 1))
-        yield pa.record_batch(counts.flatten(), ["key", "n"])
+        symbols = _Symbols(batch["symbols"], width)
+        *_, hashes = symbols.hashes(depth)
+        is_listed = sieve.holds(hashes)
+        ends = np.flatnonzero(symbols.is_end_of(depth + 1) & is_listed & np.roll(is_listed, 1))
+        yield counted(symbols.keys(ends, depth + 1))
 
 
 def _weigh_sequences(
-    head: Broadcast, sieve: Broadcast, max_depth: int, batches: Iterator[pa.RecordBatch]
+    head: Broadcast, sieve: Sieve, width: int, max_depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Sums the broadcast weights of each text, and lists the `keys` that may have one too.
 
@@ -421,17 +458,17 @@ def _weigh_sequences(
     weights = np.append(head.value["weight"].to_numpy(), 0.0)
     lengths = range(1, max_depth + 2)
     for batch in arrays.sliced(batches, "symbols"):
-        symbols = _Symbols(batch)
-        ends = [symbols.sifted(sieve.value, symbols.ends(length), length) for length in lengths]
+        symbols = _Symbols(batch["symbols"], width)
+        ends = [
+            np.flatnonzero(symbols.is_end_of(length) & sieve.holds(hashes))
+            for length, hashes in zip(lengths, symbols.hashes(max_depth + 1))
+        ]
         keys = pa.concat_arrays(list(map(symbols.keys, ends, lengths)))
         places, owners = arrays.index_in(keys, known), symbols.owners[np.concatenate(ends)]
         missed = np.flatnonzero(places < 0)
         missed = missed[np.argsort(owners[missed], kind="stable")]
         bounds = np.searchsorted(owners[missed], np.arange(len(batch) + 1))
-        yield pa.record_batch(
-            {
-                "row": batch["row"],
-                "in_context": np.bincount(owners, weights[places], len(batch)).astype(np.float64),
-                "keys": arrays.lists(keys.take(missed), bounds),
-            }
-        )
+        columns = {name: batch[name] for name in batch.schema.names if name != "symbols"}
+        columns["in_context"] = np.bincount(owners, weights[places], len(batch)).astype(np.float64)
+        columns["keys"] = arrays.lists(keys.take(missed), bounds)
+        yield pa.record_batch(columns)

@@ -1,12 +1,13 @@
 import math
 import random
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from stationlake.llm import suffix_tree
-from stationlake.llm.queries import suffix_tree_scores
+from stationlake.llm.queries import read_table, suffix_tree_scores
 from tests.llm.corpus import documents, in_order, odd_rows, rows_of
 
 END, RARE = b"", b" "
@@ -116,7 +117,7 @@ def test_a_longer_context_decides_where_the_shorter_cannot(spark, model):
 
 def test_what_is_not_broadcast_is_found_by_joins(spark, training):
     plain = PlainTree([text for _, text in training])
-    model = suffix_tree.train(documents(spark, training), max_broadcast=4)
+    model = suffix_tree.train(documents(spark, training), suffix_tree.Settings(max_broadcast=4))
     rows = odd_rows() + [(200 + n, chained(140 + n)) for n in range(20)]
     found = rows_of(suffix_tree.score(documents(spark, rows), model, max_broadcast=4))
     for row, expected in zip(found, in_order(plain.row(*row) for row in rows), strict=True):
@@ -140,7 +141,16 @@ def test_empty_tables(spark, model):
     assert tuple(scored) == pytest.approx((1, 3, 0, 0, 0), abs=1e-6)
 
 
-def test_held_out_texts_are_likelier_than_by_single_words(spark, data_dir):
-    held_out = suffix_tree_scores(spark, f"{data_dir}/sf0.01").filter("held_out")
-    score, base = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+def test_the_query_scores_as_a_plain_tree_and_beats_single_words(spark, data_dir):
+    scores = suffix_tree_scores(spark, f"{data_dir}/sf0.01")
+    score, base = scores.filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert base < score < 0
+
+    docs = dict(rows_of(read_table(spark, f"{data_dir}/sf0.01", "documents"), "doc_id", "text"))
+    is_held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 10 == 0 for doc_id in docs}
+    plain = PlainTree([text for doc_id, text in docs.items() if not is_held_out[doc_id]])
+    for doc_id, held_out, n_tokens, n_known, train_tokens, *sums in scores.collect():
+        assert (held_out, train_tokens) == (is_held_out[doc_id], plain.n)
+        expected = plain.row(doc_id, docs.pop(doc_id))
+        assert (doc_id, n_tokens, n_known, *sums) == pytest.approx(expected)
+    assert not docs
