@@ -5,6 +5,9 @@ probabilities are calibrated on held-out examples, and a comparison with the fam
 confirm it. The scan is made of built-in expressions, without a shuffle.
 """
 
+import itertools
+import re
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +25,8 @@ _VARIANTS = 8
 _DROPPED_PERCENT = 12
 _TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
 _EXAMPLES = "array<struct<family: string, text: string>>"
+_TEMPLATES = "array<struct<family: string, tokens: array<string>, grams: array<string>>>"
+_VERDICTS = "array<struct<family: string, probability: double, similarity: double>>"
 
 
 @dataclass(frozen=True)
@@ -82,8 +87,12 @@ def scan_licenses(
     class predicted, and the `similarity`: the largest share of a template's bigrams that it holds.
     A family needs both minimums. A paragraph that misses one, or is predicted as no listed family,
     is 'unknown' if it speaks of licensing at all. `license` is the likeliest confirmed family, else
-    'unknown', else 'none', which a null or empty text gets too. Repeated rows each get their
-    result.
+    'unknown', else 'none', which a null or empty text gets too; of equally likely families it is
+    the last by name. Repeated rows each get their result, other columns are ignored, no rows give
+    no rows, and a text may be of any length.
+
+    A paragraph may grant several licences, so it is judged again without the wording of each family
+    that is confirmed.
 
     Notices are often wrapped, so each run of consecutive paragraphs with words is also judged as
     one. What that adds to the findings of its paragraphs has the number of the first of them.
@@ -96,9 +105,13 @@ def scan_licenses(
     def judge(passage: Column) -> Column:
         # Every feature has one of these words, so other passages have nothing to weigh.
         has_features = F.exists(passage["tokens"], lambda token: token.isin(evidence))
-        verdict = let(_grams(passage["tokens"]), classify).withField("paragraph", passage["first"])
-        found = F.when(has_features, verdict).alias("found")
-        return F.struct(found, passage["last"].alias("last"))
+        verdicts = _all_verdicts(_grams(passage["tokens"]), classify, len(model.classes))
+
+        def placed(verdict: Column) -> Column:
+            found = verdict.withField("paragraph", passage["first"])
+            return F.struct(found.alias("found"), passage["last"].alias("last"))
+
+        return F.when(has_features, F.transform(verdicts, placed))
 
     def rank(found: Column) -> Column:
         family = found["family"]
@@ -113,7 +126,7 @@ def scan_licenses(
         )
 
     def notices(passages: Column) -> Column:
-        return F.filter(F.transform(passages, judge), lambda one: one["found"]["family"] != NONE)
+        return F.flatten(F.array_compact(F.transform(passages, judge)))
 
     paragraphs = F.transform(F.split(or_empty("text"), paragraph_break), _tokens)
     # Exploding an array of one keeps Spark from nesting these steps, which is slow to plan.
@@ -122,6 +135,30 @@ def scan_licenses(
     return judged.select("doc_id", F.inline(F.array(let(_findings(F.col("judged")), summary))))
 
 
+def _all_verdicts(grams: Column, classify: Callable[[Column], Column], n_families: int) -> Column:
+    """The confirmed families of a passage, one after the other, or else 'unknown' or nothing."""
+
+    def state(left: Column, verdicts: Column) -> Column:
+        return F.struct(left.alias("left"), verdicts.alias("verdicts"))
+
+    def step(before: Column, _: Column) -> Column:
+        left, verdicts = before["left"], before["verdicts"]
+
+        def after(verdict: Column) -> Column:
+            family = verdict["family"]
+            own = F.filter(_templates(), lambda template: template["family"] == family)
+            rest = F.array_except(left, F.flatten(F.concat(own["tokens"], own["grams"])))
+            is_confirmed = ~family.isin(NONE, UNKNOWN)
+            counts = is_confirmed | ((family == UNKNOWN) & (F.size(verdicts) == 0))
+            with_it = F.when(counts, F.array_append(verdicts, verdict)).otherwise(verdicts)
+            return state(F.when(is_confirmed, rest), with_it)
+
+        return F.when(left.isNull(), before).otherwise(let(classify(left), after))
+
+    start = state(grams, constant([], _VERDICTS))
+    return F.aggregate(F.lit([0] * n_families), start, step)["verdicts"]
+
+
 def _passages(paragraphs: Column) -> Column:
     """The `tokens` of each paragraph and of each run of several, with their `first` and `last`."""
 
@@ -249,21 +286,19 @@ def _softmax(logits: Column, temperature: float) -> Column:
 
 def _templates() -> Column:
     """The names and passages of each family, and the cues of the unknown class, as `grams`."""
-    wordings = [
-        {"family": family, "text": text}
+
+    def template(family: str, text: str) -> dict:
+        tokens = re.findall("[a-z0-9]+", text.lower())
+        bigrams = {" ".join(pair) for pair in itertools.pairwise(tokens)}
+        return {"family": family, "tokens": tokens, "grams": sorted(bigrams) or tokens}
+
+    templates = [
+        template(family, text)
         for source in (texts.NAMES, texts.PASSAGES, {UNKNOWN: texts.CUES})
         for family, family_texts in source.items()
         for text in family_texts
     ]
-
-    def template(wording: Column) -> Column:
-        grams = let(
-            _tokens(wording["text"]),
-            lambda tokens: F.when(F.size(tokens) > 1, _bigrams(tokens)).otherwise(tokens),
-        )
-        return F.struct(wording["family"].alias("family"), F.array_distinct(grams).alias("grams"))
-
-    return F.transform(constant(wordings, _EXAMPLES), template)
+    return constant(templates, _TEMPLATES)
 
 
 def _similarity(grams: Column, templates: Column) -> Column:

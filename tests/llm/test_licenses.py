@@ -3,6 +3,7 @@ import re
 import pytest
 
 from stationlake.llm import licenses
+from stationlake.llm.license_texts import PASSAGES
 from tests.llm.corpus import documents, in_order, odd_rows, plan_of, prose, rows_of
 
 # Wordings that are made up for the test, and that the classifier was not trained on.
@@ -69,6 +70,17 @@ def test_wrapped_notices_are_read_across_their_lines(spark, model):
     assert [row.license for row in rows] == ["MIT", "BSD", "BSD", "none"]
 
 
+def test_a_passage_gives_each_of_its_licences_and_no_relative(spark, model):
+    expected = {
+        "Dual licensed under the MIT License or the Apache License, Version 2.0": ["Apache", "MIT"],
+        f"{WRAPPED_MIT}\n{WRAPPED_BSD}": ["BSD", "MIT"],
+        **{text: [family] for text, family in UNSEEN.items() if family != "none"},
+        **{text: [family] for family in PASSAGES for text in PASSAGES[family]},
+    }
+    scanned = licenses.scan_licenses(documents(spark, list(enumerate(expected))), model)
+    assert [row.licenses for row in sorted(scanned.collect())] == list(expected.values())
+
+
 def test_an_unsure_prediction_is_unknown(spark, model):
     docs = documents(spark, [(1, "Released under the MIT License.")])
     assert licenses.scan_licenses(docs, model, min_probability=1.0).first().license == "unknown"
