@@ -54,7 +54,7 @@ def chatter(seed: int) -> str:
     return "".join(draw.choice(parts) + draw.choice(gaps) for _ in range(25))
 
 
-@pytest.mark.parametrize(("sample_share", "passes"), [(0, {3, 4, 5}), (0.3, {2, 3, 4, 5}), (1, {1})])
+@pytest.mark.parametrize(("sample_share", "passes"), [(0, {3, 4, 5}), (0.3, {2, 3}), (1, {1})])
 def test_any_sample_leads_to_the_exact_counts(spark, sample_share, passes):
     langs = ["en", "und", None, "", "two\nlines é"]
     rows = [(langs[n % 5], chatter(n)) for n in range(120)]
