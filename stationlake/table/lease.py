@@ -18,6 +18,8 @@ from contextvars import ContextVar
 from types import MappingProxyType
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+
 from stationlake.sources.storage import Folder
 from stationlake.table.catalog import Table
 
@@ -102,7 +104,7 @@ class Lease:
                 self.renew()
             except LeaseLost:
                 return
-            except OSError as error:
+            except (OSError, Py4JJavaError) as error:
                 log.warning("Could not renew the lease of %s: %s", self.table.name, error)
 
     def _set_expiry(self, expiry: int) -> None:
@@ -156,21 +158,22 @@ def _try_to_take(table: Table, folder: Folder, seconds: float) -> Lease | None:
     earlier = _markers(folder)
     if any(marker.is_live for marker in earlier):
         return None
-    last = max(earlier, default=None)
-    own = Marker(last.fence + 1 if last else 1, uuid.uuid4().hex, _in_seconds(seconds))
-    if not last:
+    last = max(earlier, default=Marker(0, "", _RELEASED))
+    own = Marker(last.fence + 1, uuid.uuid4().hex, _in_seconds(seconds))
+    if not earlier:
         folder.create(own.name)
     elif not _rename(folder, last, own):
         return None
 
-    lease = Lease(table, folder, own, seconds)
-    if any(other.is_live or other.fence > own.fence for other in _markers(folder) - {own}):
-        lease.release()
+    # One listing can miss a marker that is being renamed.
+    others = (_markers(folder) | _markers(folder)) - {own}
+    if any(other.is_live or other.fence > own.fence for other in others):
+        _rename(folder, own, last._replace(holder=own.holder))
         return None
-    if last and last.expiry != _RELEASED:
+    if last.expiry != _RELEASED:
         log.warning("Taking over %s from a writer whose lease has expired", table.name)
         _cut_off_overwrites(table)
-    return lease
+    return Lease(table, folder, own, seconds)
 
 
 def _cut_off_overwrites(table: Table) -> None:

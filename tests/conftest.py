@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from stationlake.session import session_options
 from stationlake.table.catalog import Database, Table, create_database, create_table
 
+# Without its native library, Hadoop starts a process for each file that it writes.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn512m -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -16,7 +19,10 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        # Small jobs mostly compile code, which these two let all tests and sessions share.
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(root / "warehouse"))
