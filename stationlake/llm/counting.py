@@ -1,4 +1,4 @@
-"""Exact counts of very many short keys, such as all word pairs of a corpus.
+"""Exact counts and lookups of very many short keys, such as all word pairs of a corpus.
 
 As rows of their own, such keys cost Spark several times their bytes. Here each task counts the keys
 of a few megabytes of input, deals them into buckets by hash, and shuffles one row per bucket. So a
@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationlake.llm import arrays
 from stationlake.session import cores
@@ -34,20 +35,48 @@ def count_keys(
 
     `n_keys`, a rough guess at the number of keys given, only sets the number of buckets.
     """
-    n_buckets = max(cores(rows.sparkSession), math.ceil(n_keys / KEYS_PER_BUCKET))
-    schema = "bucket int, keys binary, lengths binary, counts binary"
+    n_buckets = _n_buckets(rows, n_keys)
     return (
-        rows.mapInArrow(partial(_deal, counts_of, n_buckets), schema)
+        _dealt(rows, counts_of, n_buckets)
         .repartitionById(n_buckets, "bucket")
         .mapInArrow(partial(_add_up, min_count), "key binary, n bigint")
     )
 
 
+def sum_values(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """For each `row` number with a list of `keys`, the `total` of their values in `table`.
+
+    `table` has distinct `key`s with a whole `value`; a row with none of them is left out. A task
+    holds one bucket of the table, and the rows' keys stream past it.
+    """
+    n_buckets = _n_buckets(rows, table.count() + (rows.agg(F.sum(F.size("keys"))).first()[0] or 0))
+    entries = _dealt(table.select("key", "value"), _as_entries, n_buckets)
+    lookups = _dealt(rows.select("keys", "row"), _as_lookups, n_buckets)
+    return (
+        entries.withColumn("is_lookup", F.lit(False))
+        .union(lookups.withColumn("is_lookup", F.lit(True)))
+        .repartitionById(n_buckets, "bucket")
+        .sortWithinPartitions("is_lookup")
+        .mapInArrow(_look_up, "row bigint, total bigint")
+        .groupBy("row")
+        .agg(F.sum("total").alias("total"))
+    )
+
+
 def counted(keys: pa.Array) -> Counts:
     distinct, counts = pc.value_counts(keys).flatten()
     return distinct, counts.to_numpy()
 
 
+def _n_buckets(rows: DataFrame, n_keys: int) -> int:
+    return max(cores(rows.sparkSession), math.ceil(n_keys / KEYS_PER_BUCKET))
+
+
+def _dealt(rows: DataFrame, counts_of: Callable, n_buckets: int) -> DataFrame:
+    schema = "bucket int, keys binary, lengths binary, counts binary"
+    return rows.mapInArrow(partial(_deal, counts_of, n_buckets), schema)
+
+
 def _deal(
     counts_of: Callable, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -72,14 +101,18 @@ def _cut_numbers(numbers: np.ndarray, firsts: np.ndarray) -> pa.Array:
     return arrays.cut_bytes(numbers.view(np.uint8), firsts * numbers.itemsize)
 
 
+def _unpacked(batch: pa.RecordBatch) -> Counts:
+    data, lengths, counts = (arrays.raw_bytes(batch[c])[0] for c in ("keys", "lengths", "counts"))
+    lengths = lengths.view(np.int32)
+    return arrays.cut_bytes(data, np.cumsum(lengths) - lengths), counts.view(np.int64)
+
+
 def _add_up(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts: list[Counts] = []
     n_waiting = 0
     for batch in batches:
-        data, lengths, counts = (arrays.raw_bytes(column)[0] for column in batch.columns[1:])
-        lengths = lengths.view(np.int32)
-        parts.append((arrays.cut_bytes(data, np.cumsum(lengths) - lengths), counts.view(np.int64)))
-        if (n_waiting := n_waiting + len(lengths)) > max(KEYS_PER_BUCKET, len(parts[0][0])):
+        parts.append(_unpacked(batch))
+        if (n_waiting := n_waiting + len(parts[-1][0])) > max(KEYS_PER_BUCKET, len(parts[0][0])):
             parts, n_waiting = [_merged(parts)], 0
     if parts:
         keys, counts = _merged(parts)
@@ -92,3 +125,33 @@ def _merged(parts: list[Counts]) -> Counts:
     totals = np.zeros(len(coded.dictionary), np.int64)
     np.add.at(totals, coded.indices.to_numpy(), np.concatenate(counts))
     return coded.dictionary, totals
+
+
+def _as_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
+    for batch in batches:
+        yield batch["key"], batch["value"].to_numpy()
+
+
+def _as_lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
+    for batch in batches:
+        n_keys = pc.list_value_length(batch["keys"]).to_numpy()
+        yield batch["keys"].flatten(), np.repeat(batch["row"].to_numpy(), n_keys)
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries, lookups, n_waiting = [], [], 0
+    for batch in batches:
+        entries.append(_unpacked(batch.filter(pc.invert(batch["is_lookup"]))))
+        lookups.append(_unpacked(batch.filter(batch["is_lookup"])))
+        if (n_waiting := n_waiting + len(lookups[-1][0])) > KEYS_PER_BUCKET:
+            yield _totals(entries, lookups)
+            lookups, n_waiting = [], 0
+    if n_waiting:
+        yield _totals(entries, lookups)
+
+
+def _totals(entries: list[Counts], lookups: list[Counts]) -> pa.RecordBatch:
+    (known, values), (keys, rows) = zip(*entries), zip(*lookups)
+    places = arrays.index_in(pa.concat_arrays(keys), pa.concat_arrays(known))
+    rows, values = np.concatenate(rows)[places >= 0], np.concatenate(values)[places[places >= 0]]
+    return pa.record_batch(list(_merged([(pa.array(rows), values)])), ["row", "total"])

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm import arrays
 from stationlake.llm.columns import utf8
-from stationlake.llm.counting import Counts, count_keys, counted
+from stationlake.llm.counting import Counts, count_keys, counted, sum_values
 from stationlake.llm.frames import bulk_passes
 from stationlake.llm.sieve import Sieve, sieve_of
 from stationlake.operators.frames import local_frame
@@ -217,12 +217,7 @@ def _scored(encoded: DataFrame, model: SuffixTreeModel, max_broadcast: int) -> D
         .mapInArrow(weigh, f"{sums.schema.toDDL()}, in_context double, keys array<binary>")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    tail = (
-        weighed.select("row", F.explode("keys").alias("key"))
-        .join(model.weights.hint("shuffle_hash"), "key")
-        .groupBy("row")
-        .agg(F.sum(_in_units(F.col("weight"))).alias("total"))
-    )
+    tail = sum_values(weighed, model.weights.withColumn("value", _in_units(F.col("weight"))))
     base_total = lexicon.n_tokens + _BASE_PSEUDO_COUNT * (lexicon.n_types + 1)
     alone = F.col("alone") - F.col("n_tokens") * math.log10(max(lexicon.n_tokens, 1))
     return weighed.join(tail, "row", "left").select(

@@ -20,6 +20,14 @@ def test_counts_are_exact_however_often_a_bucket_is_merged(spark, monkeypatch):
     assert dict(found.collect()) == {key: n for key, n in Counter(keys).items() if n >= 4}
 
 
+def test_each_row_gets_the_sum_of_its_keys_values(spark, monkeypatch):
+    monkeypatch.setattr(counting, "KEYS_PER_BUCKET", 500)
+    lists = [(1, [b"hot"] * 3000 + [b"", b"absent"]), (2, []), (3, [b"absent"]), (1 << 40, [b""])]
+    rows = local_frame(spark, lists, "row bigint, keys array<binary>")
+    table = local_frame(spark, [(b"hot", 2), (b"", -7), (b"unused", 1)], "key binary, value bigint")
+    assert dict(counting.sum_values(rows, table).collect()) == {1: 5993, 1 << 40: -7}
+
+
 def test_a_hash_depends_on_all_bytes_of_its_value_and_on_no_others():
     values = list({b"\0" * n + tail for n in range(90) for tail in (b"", b"a", b"b", b"a\0")})
     together = arrays.hashes(pa.array([b"before", *values])[1:])
