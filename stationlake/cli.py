@@ -23,8 +23,8 @@ from stationlake.session import lake_session, session_options
 from stationlake.sources.files import MULTILINE_CELLS, count_from_one, scan_delimited
 from stationlake.sources.landing import (
     RANGE_BYTES,
+    checksum_landed,
     land_new_files,
-    landed_checksums,
     list_delivered,
     list_landed,
 )
@@ -183,7 +183,7 @@ def _land(job: Job) -> Result:
 @command("checksums")
 def _checksums(job: Job) -> Result:
     """Give the size and CRC-32 of each landed file."""
-    return landed_checksums(job.spark, job.lake.raw_zone)
+    return checksum_landed(job.spark, job.lake.raw_zone)
 
 
 @command("audit", "manifest", "drop_folder")

@@ -90,7 +90,7 @@ def recover_interrupted_landing(spark: SparkSession, snapshot_dir: str) -> DataF
     second, third = (landing.land_new_files(*job, in_parts=True) for _ in range(2))
     resumed = second.union(third).groupBy("file_name").agg(F.sum("n_copied").alias("bytes_resumed"))
     return (
-        side_by_side(["file_name"], landing.landed_checksums(spark, raw_zone), at_stop, resumed)
+        side_by_side(["file_name"], landing.checksum_landed(spark, raw_zone), at_stop, resumed)
         .filter("n_bytes IS NOT NULL")
         .selectExpr(
             "file_name",

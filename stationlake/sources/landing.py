@@ -126,7 +126,7 @@ def saved_bytes(spark: SparkSession, raw_zone: str) -> DataFrame:
     return pieces.groupBy("file_name").agg(F.sum("size").alias("n_bytes"))
 
 
-def landed_checksums(
+def checksum_landed(
     spark: SparkSession, raw_zone: str, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
     """The `n_bytes` and the CRC-32 `checksum` of each landed file, to compare with its sender's.

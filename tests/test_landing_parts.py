@@ -52,7 +52,7 @@ def test_parts_appear_together_and_are_not_copied_twice(spark, job, tmp_path):
     sizes = {NAME: len(CONTENT), "small.csv": len(HEADER) + 1}
     assert dict(list_files(spark, raw).collect()) == sizes
     assert dict(landing.list_landed(spark, raw).collect()) == sizes
-    checksums = landing.landed_checksums(spark, raw, range_bytes=300)
+    checksums = landing.checksum_landed(spark, raw, range_bytes=300)
     assert (NAME, len(CONTENT), zlib.crc32(CONTENT)) in bag(checksums)
     lines = scan_delimited(spark, raw, [NAME]).collect()
     assert [row.line for row in sorted(lines, key=lambda row: row.line_no)] == LINES
@@ -76,7 +76,7 @@ def test_the_parts_of_an_earlier_delivery_are_not_used_for_a_new_one(spark, job,
     (tmp_path / "drop" / NAME).write_bytes(delivered_again)
     os.utime(tmp_path / "drop" / NAME, (1, 1))
     landing.land_new_files(*job, PART_BYTES, in_parts=True)
-    checksums = bag(landing.landed_checksums(spark, job[-1]))
+    checksums = bag(landing.checksum_landed(spark, job[-1]))
     assert (NAME, len(CONTENT), zlib.crc32(delivered_again)) in checksums
 
 
