@@ -51,7 +51,7 @@ def test_the_digests_are_of_the_ids_and_of_their_decoded_text(spark, corpus, tex
     )
 
 
-def test_shards_come_with_each_texts_size_and_checksum(spark, corpus, texts):
+def test_shards_come_with_each_texts_size_and_crc(spark, corpus, texts):
     found = queries.packed_shards(spark, corpus)
     assert found.columns == "doc_id size text_crc32 law shard slot grown_shard".split()
     assert rows_of(found.drop("shard", "slot")) == in_order(
