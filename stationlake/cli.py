@@ -181,7 +181,7 @@ def _land(job: Job) -> Result:
 
 
 @command("checksums")
-def _checksums(job: Job) -> Result:
+def _crc(job: Job) -> Result:
     """Give the size and CRC-32 of each landed file."""
     return checksum_landed(job.spark, job.lake.raw_zone)
 
