@@ -49,18 +49,18 @@ def sum_values(rows: DataFrame, table: DataFrame) -> DataFrame:
     `table` has distinct `key`s with a whole `value`; a row with none of them is left out. A task
     holds one bucket of the table, and the rows' keys stream past it.
     """
-    n_buckets = _n_buckets(rows, table.count() + (rows.agg(F.sum(F.size("keys"))).first()[0] or 0))
+    n_rows, n_keys = rows.selectExpr("count(*)", "coalesce(sum(size(keys)), 0)").first()
+    n_buckets = _n_buckets(rows, table.count() + n_keys)
     entries = _dealt(table.select("key", "value"), _as_entries, n_buckets)
     lookups = _dealt(rows.select("keys", "row"), _as_lookups, n_buckets)
-    return (
+    buckets = (
         entries.withColumn("is_lookup", F.lit(False))
         .union(lookups.withColumn("is_lookup", F.lit(True)))
         .repartitionById(n_buckets, "bucket")
         .sortWithinPartitions("is_lookup")
-        .mapInArrow(_look_up, "row bigint, total bigint")
-        .groupBy("row")
-        .agg(F.sum("total").alias("total"))
     )
+    totals = count_keys(buckets, _look_up, min(n_keys, n_rows * n_buckets), min_count=-(2**63))
+    return totals.selectExpr("bigint(conv(hex(key), 16, -10)) AS row", "n AS total")
 
 
 def counted(keys: pa.Array) -> Counts:
@@ -138,7 +138,7 @@ def _as_lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
         yield batch["keys"].flatten(), np.repeat(batch["row"].to_numpy(), n_keys)
 
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
     entries, lookups, n_waiting = [], [], 0
     for batch in batches:
         entries.append(_unpacked(batch.filter(pc.invert(batch["is_lookup"]))))
@@ -150,8 +150,9 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _totals(entries, lookups)
 
 
-def _totals(entries: list[Counts], lookups: list[Counts]) -> pa.RecordBatch:
+def _totals(entries: list[Counts], lookups: list[Counts]) -> Counts:
+    """Each row's share of its total, under its number as a key."""
     (known, values), (keys, rows) = zip(*entries), zip(*lookups)
     places = arrays.index_in(pa.concat_arrays(keys), pa.concat_arrays(known))
     rows, values = np.concatenate(rows)[places >= 0], np.concatenate(values)[places[places >= 0]]
-    return pa.record_batch(list(_merged([(pa.array(rows), values)])), ["row", "total"])
+    return _merged([(_cut_numbers(rows.astype(">i8"), np.arange(len(rows))), values)])
