@@ -17,6 +17,7 @@ _BULK_OPTIONS = {
 }
 _ROWS_PER_SALT = 20_000
 _MOST_HOT_KEYS = 10_000
+_MAX_BROADCAST_BYTES = 16 << 20
 
 
 def bulk_passes(rows: DataFrame) -> AbstractContextManager[None]:
@@ -38,6 +39,19 @@ def bounded_sample(rows: DataFrame, n: int, key: Column) -> DataFrame:
     return rows.filter(F.pmod(draw, F.lit(step)) == 0).orderBy(draw).limit(n)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measures the rows' values, of which the size of a compressed file says little."""
+    n_bytes = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (n_bytes or 0) <= _MAX_BROADCAST_BYTES
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-joins a stored `table` with one row per `key`: broadcast if it fits, else salted."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+    return salted_lookup(rows, table, key, F.spark_partition_id())
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
     """Left-joins to each row one row of `table` with its `key`, shuffling `table` once.
 

@@ -6,14 +6,15 @@ classes, or that of the language's commonest words. Everything here is built-in
 
 import math
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.columns import constant, let, or_empty, total
-from stationlake.operators.frames import first_of_each
-from stationlake.sources.scratch import materialize
+from stationlake.llm.columns import constant, let, or_empty, row_key, total
+from stationlake.llm.frames import fits_broadcast, lookup
+from stationlake.llm.heavy_hitters import commonest_words
+from stationlake.sources.scratch import materialize, materialize_step
 
 # Each class takes its characters from what the earlier ones left; the rest form a last class.
 CHARACTER_CLASSES = {
@@ -27,23 +28,8 @@ CHARACTER_CLASSES = {
 UNDECLARED = "und"
 
 _REPEAT_WINDOW = 5
-_REFERENCES_TYPE = (
-    "array<struct<lang: string, words: array<string>,"
-    " word_shares: array<double>, class_shares: array<double>>>"
-)
-
-
-@dataclass(frozen=True)
-class Reference:
-    """The usual histograms of a language. `word_shares` ends with the share of all other words.
-
-    The *pooled* reference, whose `lang` is None, has the classes of all languages and no words.
-    """
-
-    lang: str | None
-    words: list[str]
-    word_shares: list[float]
-    class_shares: list[float]
+_NO_LANGUAGE = {UNDECLARED, ""}
+_REFERENCE = ["lang", "words", "word_shares", "class_shares"]
 
 
 @dataclass(frozen=True)
@@ -64,57 +50,38 @@ class Limits:
     min_histogram_words: int = 50
 
 
-def fit_references(docs: DataFrame, n_words: int = 20, min_words: int = 1000) -> list[Reference]:
+def fit_references(docs: DataFrame, n_words: int = 20, min_words: int = 1000) -> DataFrame:
     """Learns a reference from all rows of `text` for each `lang` with at least `min_words`.
 
-    Words count as they are written. A class's share is its median over the distinct histograms, so
-    neither junk nor a flood of copies moves it. Rows without a language, or all rows if there is no
-    such column, form the language 'und'. The pooled reference comes last, if there is any text.
+    A reference is a row with the language's `size` in words, its `n_words` commonest `words`, their
+    `word_shares` followed by the share of all others, and its `class_shares`. The *pooled* one,
+    whose `lang` is null, has the class shares of all languages together. They can be stored, and
+    used on other documents.
+
+    Words count as they are written, and of equally common ones the least in code point order goes
+    first. A class's share is its median over the distinct histograms, so neither junk nor a flood
+    of copies moves it. Rows without a language, or all rows if there is no such column, form the
+    language 'und'. Null texts and other columns are ignored, and no text gives no reference.
     """
     texts = docs.select(_language(docs).alias("lang"), or_empty("text").alias("text"))
-    counts = materialize(
-        texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
-        .groupBy("lang", "word")
-        .agg(F.count("*").alias("n"))
-    )
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size")).filter(F.col("size") >= min_words)
-    commonest = (
-        first_of_each(counts, ["lang"], [F.desc("n"), "word"], n_words)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "word")), asc=False).alias("commonest"))
-    )
-    # Rounding keeps the exact median's table of values to a thousand entries.
-    medians = [
-        F.median(F.round(F.col("classes")[index] / F.col("size"), 3))
-        for index in range(len(CHARACTER_CLASSES) + 1)
-    ]
-    usual = materialize(
-        texts.filter("text <> ''")
-        .select("lang", _class_counts(F.col("text")).alias("classes"))
-        .distinct()
-        .withColumn("size", total(F.col("classes")))
-        .rollup("lang")
-        .agg(F.array(*medians).alias("medians"))
-    )
-    languages = sizes.join(commonest, "lang").join(usual, "lang")
-    references = []
-    for row in languages.orderBy(F.desc("size"), "lang").collect():
-        common = [entry.n for entry in row.commonest]
-        references.append(
-            Reference(
-                lang=row.lang,
-                words=[entry.word for entry in row.commonest],
-                word_shares=[n / row.size for n in [*common, row.size - sum(common)]],
-                class_shares=_as_shares(row.medians),
-            )
+
+    def fit() -> DataFrame:
+        occurrences = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+        counts, size = F.col("commonest.n").cast("array<double>"), F.col("size")
+        words = commonest_words(occurrences, n_words, min_words).select(
+            "lang",
+            size,
+            F.col("commonest.word").alias("words"),
+            _as_shares(F.array_append(counts, size - total(counts))).alias("word_shares"),
         )
-    pooled = usual.filter("lang IS NULL").collect()
-    return references + [Reference(None, [], [1.0], _as_shares(row.medians)) for row in pooled]
+        classes = materialize(_usual_classes(texts))
+        pooled = classes.filter("lang IS NULL")
+        return words.join(classes, "lang").unionByName(pooled, allowMissingColumns=True)
 
+    return materialize_step(docs.sparkSession, fit)
 
-def judge_quality(
-    docs: DataFrame, references: list[Reference], limits: Limits = Limits()
-) -> DataFrame:
+
+def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """For each row of `doc_id`, `text` and `lang`: its counts, distances and whether it is `kept`.
 
     - `n_words` and `word_chars` count words between ASCII white space, and their code points.
@@ -123,22 +90,27 @@ def judge_quality(
     - `base_failed` says that there are too few words, or too many repeated ones.
     - `reason` is the first rule broken: 'short', 'repetitive', 'characters' or 'words'.
 
-    A null text is empty, and so too short. A text that declares no language is held against the
-    reference whose common words it uses most, and any other against that of its own language. If
-    there is none, `reference_lang` is null and its characters are held against the pooled
-    reference, with spaces counting as letters since some scripts have none. A distance is null, and
-    rejects nothing, where its test doesn't apply; `tests` names those that did. Repeated rows each
-    get their result, other columns are ignored, no rows give no rows, and a text may be of any
-    length.
+    A null text is empty, and so too short. A text is held against the reference of its language.
+    If it declares none and 'und' has no reference, it gets the one whose common words it uses most,
+    the largest of equals. For any other language without one, `reference_lang` is null and the
+    characters are held against the pooled reference, with spaces counting as letters since some
+    scripts have none. A distance is null, and rejects nothing, where its test doesn't apply;
+    `tests` names those that did. Repeated rows each get their result, other columns are ignored, no
+    rows give no rows, and a text may be of any length.
+
+    The references are joined, so there may be any number. Texts are shuffled only where the
+    references are too large to broadcast.
     """
-    return docs.select("doc_id", F.inline(F.array(_verdict(_language(docs), references, limits))))
+    rows = docs.select("doc_id", "text", _language(docs).alias("lang"))
+    verdict = F.inline(F.array(_verdict(limits)))
+    return _with_reference(rows, references).select("row.doc_id", verdict)
 
 
 def drop_low_quality(
-    docs: DataFrame, references: list[Reference], limits: Limits = Limits()
+    docs: DataFrame, references: DataFrame, limits: Limits = Limits()
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
-    return docs.filter(_verdict(_language(docs), references, limits)["kept"])
+    return _with_reference(docs, references).filter(_verdict(limits)["kept"]).select("row.*")
 
 
 def jensen_shannon(counts: Column, shares: Column) -> Column:
@@ -154,22 +126,72 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
     return F.sqrt(F.greatest(nats, F.lit(0.0)) / math.log(2))
 
 
-def _as_shares(numbers: list[float]) -> list[float]:
-    return [number / (sum(numbers) or 1) for number in numbers]
+def _as_shares(numbers: Column) -> Column:
+    def shares(n: Column) -> Column:
+        return F.transform(numbers, lambda number: F.when(n > 0, number / n).otherwise(0.0))
+
+    return let(total(numbers), shares)
+
+
+def _usual_classes(texts: DataFrame) -> DataFrame:
+    """The `class_shares` of each `lang`, and under a null one those of all."""
+    # Rounding keeps the exact median's table of values to a thousand entries.
+    medians = [
+        F.median(F.round(F.col("classes")[index] / F.col("size"), 3))
+        for index in range(len(CHARACTER_CLASSES) + 1)
+    ]
+    return (
+        texts.filter("text <> ''")
+        .select("lang", _class_counts(F.col("text")).alias("classes"))
+        .distinct()
+        .withColumn("size", total(F.col("classes")))
+        .rollup("lang")
+        .agg(_as_shares(F.array(*medians)).alias("class_shares"))
+    )
+
+
+def _with_reference(docs: DataFrame, references: DataFrame) -> DataFrame:
+    """Each `row` with the `reference` that it is held against, null if there is none at all."""
+    languages = references.filter("lang IS NOT NULL")
+    rows = docs.select(F.struct("*").alias("row"), _language(docs).alias("lang"))
+    table = languages.select("lang", F.struct(*_REFERENCE).alias("reference"))
+    matched = lookup(_with_guessed_languages(rows, languages), table, "lang")
+    if pooled := references.filter("lang IS NULL").select("class_shares").first():
+        fallback = constant(pooled.asDict(), table.schema["reference"].dataType.simpleString())
+        return matched.withColumn("reference", F.coalesce("reference", fallback))
+    return matched
+
+
+def _with_guessed_languages(rows: DataFrame, languages: DataFrame) -> DataFrame:
+    """Replaces a `lang` that declares nothing and has no reference by the likeliest that has."""
+    served = languages.select("lang").filter(F.col("lang").isin(_NO_LANGUAGE)).collect()
+    is_open = F.col("lang").isin(_NO_LANGUAGE - {row.lang for row in served})
+    largest = languages.orderBy(F.desc("size"), "lang").select("lang").first()
+    if not largest or rows.filter(is_open).isEmpty():
+        return rows
+
+    undeclared = rows.filter(is_open).select("row", row_key("row.text").alias("key"))
+    common = languages.select("lang", "size", F.explode("words").alias("word"))
+    guesses = materialize(
+        undeclared.select("key", F.explode(_words(or_empty("row.text"))).alias("word"))
+        .join(F.broadcast(common) if fits_broadcast(common) else common, "word")
+        .groupBy("key", "lang", "size")
+        .count()
+        .groupBy("key")
+        .agg(F.expr("min(struct(-count, -size, lang)).lang AS guess"))
+    )
+    lang = F.coalesce("guess", F.lit(largest.lang)).alias("lang")
+    return rows.filter(~is_open).union(lookup(undeclared, guesses, "key").select("row", lang))
 
 
-def _verdict(lang: Column, references: list[Reference], limits: Limits) -> Column:
-    text = or_empty("text")
-    vocabulary = sorted({word for reference in references for word in reference.words})
-    known = constant([asdict(reference) for reference in references], _REFERENCES_TYPE)
+def _verdict(limits: Limits) -> Column:
+    text, reference = or_empty("row.text"), F.col("reference")
 
     def word_counts(words: Column) -> Column:
-        hits = F.filter(words, lambda word: word.isin(vocabulary))
-        common = let(hits, lambda hits: _against_reference(lang, hits, F.size(words), known))
         return F.struct(
             F.size(words).alias("n"),
             _n_repeat_words(words).alias("n_repeated"),
-            common.alias("common"),
+            let(reference["words"], lambda common: _word_histogram(words, common)).alias("counts"),
         )
 
     measures = F.struct(
@@ -178,13 +200,12 @@ def _verdict(lang: Column, references: list[Reference], limits: Limits) -> Colum
         let(_words(text), word_counts).alias("words"),
         _n_duplicate_lines(text).alias("n_dup_lines"),
     )
-    return let(measures, lambda measured: _apply_limits(measured, limits))
+    return let(measures, lambda measured: _apply_limits(measured, reference, limits))
 
 
-def _apply_limits(measured: Column, limits: Limits) -> Column:
+def _apply_limits(measured: Column, reference: Column, limits: Limits) -> Column:
     length, classes, words = measured["length"], measured["classes"], measured["words"]
     of_class = {name: classes[index] for index, name in enumerate(CHARACTER_CLASSES)}
-    reference = words["common"]["reference"]
     is_short = words["n"] < limits.min_words
     is_repetitive = 100 * words["n_repeated"] > limits.max_repeat_percent * words["n"].cast("long")
     has_language = reference["lang"].isNotNull()
@@ -203,7 +224,7 @@ def _apply_limits(measured: Column, limits: Limits) -> Column:
     }
     class_histograms = comparable(classes), comparable(reference["class_shares"])
     by_class = F.when(applies["characters"], jensen_shannon(*class_histograms))
-    word_histograms = words["common"]["counts"], reference["word_shares"]
+    word_histograms = words["counts"], reference["word_shares"]
     by_word = F.when(applies["words"], jensen_shannon(*word_histograms))
     reason = (
         F.when(is_short, "short")
@@ -259,25 +280,20 @@ def _class_counts(text: Column) -> Column:
     return let(F.replace(text, F.lit(" ")), lambda dense: take_out(list(CHARACTER_CLASSES), dense))
 
 
-def _against_reference(lang: Column, hits: Column, n_words: Column, known: Column) -> Column:
-    """Chooses the `reference`, and `counts` its words among `hits`, then all other words."""
-
-    def misfit(reference: Column, index: Column) -> Column:
-        used = F.filter(hits, lambda hit: F.array_contains(reference["words"], hit))
-        return F.struct(-F.size(used), index.alias("index"))
+def _word_histogram(words: Column, common: Column) -> Column:
+    """How often each of the `common` words is among `words`, and then all others."""
 
-    def histogram(reference: Column) -> Column:
-        counts = F.transform(
-            reference["words"], lambda word: F.size(hits) - F.size(F.array_remove(hits, word))
+    def hits(longest: Column) -> Column:
+        return F.filter(
+            words, lambda word: (F.octet_length(word) <= longest) & F.array_contains(common, word)
         )
-        with_rest = let(counts, lambda c: F.array_append(c, n_words - total(c).cast("int")))
-        return F.struct(reference.alias("reference"), with_rest.alias("counts"))
-
-    declared = F.filter(known, lambda reference: reference["lang"] == lang)
-    pooled = F.get(F.filter(known, lambda reference: reference["lang"].isNull()), 0)
-    likeliest = F.get(known, F.array_min(F.transform(known, misfit))["index"])
-    is_undeclared = lang.isin(UNDECLARED, "")
-    return let(F.coalesce(F.get(declared, 0), F.when(is_undeclared, likeliest), pooled), histogram)
+
+    def counts(found: Column) -> Column:
+        return F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+
+    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    counted = let(let(longest, hits), counts)
+    return let(counted, lambda n: F.array_append(n, F.size(words) - total(n).cast("int")))
 
 
 def _n_duplicate_lines(text: Column) -> Column:

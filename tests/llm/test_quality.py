@@ -1,11 +1,14 @@
 import math
 import re
+import statistics
+import unicodedata
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from stationlake.llm import quality
+from stationlake.llm import frames, quality
 from stationlake.llm.queries import quality_verdicts, read_table
 from tests.llm.corpus import documents, in_order, odd_rows, plan_of, prose, rows_of
 
@@ -32,6 +35,88 @@ def plain_counts(doc_id, text) -> tuple:
     return doc_id, len(words), len("".join(words)), symbols, duplicates, repeats, failed
 
 
+def plain_classes(text: str) -> tuple[int, ...]:
+    """Lower case, space, upper case, symbols, runs of digits, punctuation and the rest."""
+
+    def kind(char: str) -> str:
+        category = unicodedata.category(char)
+        if char in " \t\n\v\f\r" or char in "#*$%&|<>":
+            return "s" if char.isspace() else "y"
+        by_letter = {"L": "l", "M": "l", "N": "d", "P": "p"}
+        return "u" if category in ("Lu", "Lt") else by_letter.get(category[0], "r")
+
+    kinds = "".join(map(kind, text))
+    numbers = re.findall("d+", re.sub("[lsuy]", "", kinds))
+    return tuple(len(numbers) if name == "d" else kinds.count(name) for name in "lsuydpr")
+
+
+def plain_class_shares(texts: list[tuple[str, str]]) -> list[float]:
+    def rounded(share: float) -> float:
+        return float(Decimal(repr(share)).quantize(Decimal("0.001"), ROUND_HALF_UP))
+
+    histograms = {(lang, plain_classes(text)) for lang, text in texts if text}
+    shares = [[rounded(n / sum(counts)) for n in counts] for _, counts in histograms]
+    medians = [statistics.median(column) for column in zip(*shares)]
+    return [median / sum(medians) for median in medians]
+
+
+def plain_distance(counts, usual) -> float:
+    def entropy(shares) -> float:
+        return -sum(share * math.log2(share) for share in shares if share)
+
+    p, q = ([n / sum(histogram) for n in histogram] for histogram in (counts, usual))
+    mixed = entropy((a + b) / 2 for a, b in zip(p, q))
+    return math.sqrt(max(mixed - (entropy(p) + entropy(q)) / 2, 0))
+
+
+def plain_verdicts(texts: list[tuple[str, str]]) -> list[tuple]:
+    """The two distances and `kept` for each language and text."""
+    pooled, verdicts, fitted = plain_class_shares(texts), [], {}
+    for lang in dict(texts):
+        own = [entry for entry in texts if entry[0] == lang]
+        vocabulary = Counter(word for _, text in own for word in re.findall(WORD, text))
+        if vocabulary.total() >= 1000:
+            fitted[lang] = vocabulary, plain_class_shares(own)
+    for lang, text in texts:
+        words, classes = Counter(re.findall(WORD, text)), plain_classes(text)
+        vocabulary, usual = fitted.get(lang, (None, pooled))
+        by_class = by_word = None
+        is_kept = not plain_counts(0, text)[-1]
+        if not vocabulary:
+            classes, usual = ([shares[0] + shares[1], *shares[2:]] for shares in (classes, usual))
+        if len(text) >= 80:
+            by_class = plain_distance(classes, usual)
+            is_kept &= by_class**2 <= 0.17**2 + 4 / len(text)
+        if vocabulary and words.total() >= 50:
+            common = sorted(vocabulary, key=lambda word: (-vocabulary[word], word))[:20]
+            counts = ([[n[word] for word in common], n.total()] for n in (words, vocabulary))
+            by_word = plain_distance(*([*some, size - sum(some)] for some, size in counts))
+            is_kept &= by_word**2 <= 0.3**2 + 6 / words.total()
+        verdicts.append((by_class, by_word, is_kept))
+    return verdicts
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_the_verdicts_are_those_of_plain_arithmetic(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(frames, "_MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    monkeypatch.setattr(frames, "_ROWS_PER_SALT", 10)
+    spoilt = [prose(n)[: 25 * n].upper() + prose(n)[25 * n :] for n in range(20)]
+    spoilt += [re.sub(r" \w{1,3}\b", "", prose(n, 400), count=10 * n) for n in range(1, 12)]
+    by_language = {
+        "en": [*map(prose, range(40)), *spoilt, *(text for _, text in odd_rows())],
+        "ne": [f"{prose(n)[::-1]} {n}.{n}a{n} € ½" for n in range(12)] + [prose(1, 400)],
+        "xx": [prose(1), prose(2).upper()],
+    }
+    texts = [(lang, text) for lang, own in by_language.items() for text in own]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(texts)])
+    docs = docs.withColumn("lang", F.lit([lang for lang, _ in texts])[F.col("doc_id").cast("int")])
+
+    judged = quality.judge_quality(docs, quality.fit_references(docs))
+    found = sorted(judged.select("doc_id", "class_distance", "word_distance", "kept").collect())
+    expected = plain_verdicts([(lang, text or "") for lang, text in texts])
+    assert [row[1:] for row in found] == [pytest.approx(row, abs=1e-6) for row in expected]
+
+
 def test_the_counts_are_those_of_plain_counting(spark, references):
     rows = [
         *odd_rows(),
@@ -64,6 +149,15 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark, references, lang):
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id") == [(0,), (1,), (2,)]
 
 
+def test_an_undeclared_text_meets_the_language_whose_words_it_uses(spark):
+    backwards = documents(spark, [(n, prose(n)[::-1]) for n in range(10)], "ne")
+    fitted = quality.fit_references(documents(spark, [(0, prose(0, 2000))]).union(backwards))
+    rows = [(1, prose(50)), (2, prose(51)[::-1]), (2, prose(51)[::-1]), (3, "?"), (4, None)]
+    judged = quality.judge_quality(documents(spark, rows, None), fitted)
+    expected = [(1, "en"), (2, "ne"), (2, "ne"), (3, "en"), (4, "en")]
+    assert rows_of(judged, "doc_id", "reference_lang") == expected
+
+
 def test_a_declared_language_is_never_held_against_another(spark, references):
     foreign = " ".join(word for word in prose(105, 600).split() if len(word) > 5)
     docs = documents(spark, [(0, foreign), (1, prose(106, 24) * 3), (2, "Too short.")], "xx")
@@ -108,20 +202,22 @@ def test_the_distance_is_in_bits(spark):
 def test_a_flood_of_copies_leaves_the_class_shares_alone(spark, references):
     rows = [(n, prose(n)) for n in range(60)] + [(n, "### " * 9) for n in range(60, 200)]
     flooded = quality.fit_references(documents(spark, rows))
-    assert flooded[0].class_shares == pytest.approx(references[0].class_shares, abs=0.002)
+    found, usual = (fit.filter("lang = 'en'").first() for fit in (flooded, references))
+    assert found.class_shares == pytest.approx(usual.class_shares, abs=0.002)
 
 
 def test_without_references_only_the_base_rules_apply(spark):
-    assert quality.fit_references(documents(spark, [])) == []
+    nothing = quality.fit_references(documents(spark, []))
+    assert nothing.isEmpty() and quality.judge_quality(documents(spark, []), nothing).isEmpty()
     docs = documents(spark, [(1, prose(1).upper()), (2, None)], lang=None)
-    judged = quality.judge_quality(docs, [])
+    judged = quality.judge_quality(docs, nothing)
     assert rows_of(judged, "kept", "class_distance") == [(False, None), (True, None)]
 
 
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     verdicts = quality_verdicts(spark, folder)
-    assert not re.search("Python|Arrow|Exchange", plan_of(verdicts))
+    assert not re.search("Python|Arrow|(?<!Broadcast)Exchange", plan_of(verdicts))
     labels = read_table(spark, folder, "labels")
     labelled = verdicts.filter("NOT base_failed").join(labels, "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
