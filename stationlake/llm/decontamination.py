@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm import arrays
 from stationlake.llm.columns import utf8
+from stationlake.llm.frames import lookup
 from stationlake.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -43,7 +44,8 @@ def find_overlaps(
     `spans` of hit words as UTF-8 byte offsets, the end excluded.
 
     A null text has no words. Items that share an id count as one; an item without an id hits but
-    is not listed. Repeated documents each get their result. A benchmark of more than
+    is not listed. Repeated documents each get their result, other columns are ignored, and no rows
+    give no rows. A text may have any length that fits in a task's memory. A benchmark of more than
     `max_broadcast_bytes` is taken in several passes, with the same result.
     """
     rows = docs.select("doc_id", "text")
@@ -81,13 +83,21 @@ def remove_overlaps(
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, max_bytes: int) -> DataFrame:
-    """Each `row` with its `overlap`. Passes are stored, so tasks hold one broadcast at a time."""
-    rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_OVERLAP).alias("overlap"))
-    for number, items in enumerate(_portions(benchmark, max_bytes)):
+    """Each `row` with its `overlap`. Passes run in turn, so tasks hold one broadcast at a time."""
+    rows, scanned = docs.select(F.struct("*").alias("row")), None
+    unscanned = rows.withColumn("overlap", F.lit(None).cast(_OVERLAP))
+    for items in _portions(benchmark, max_bytes):
+        so_far = unscanned if scanned is None else _with_earlier_hits(rows, scanned)
         window_set = docs.sparkSession.sparkContext.broadcast(_window_set(items, window_words))
-        rows = materialize(rows) if number else rows
-        rows = rows.withColumn("overlap", _scanner(window_set)(utf8("row.text"), "overlap"))
-    return rows
+        scanned = so_far.withColumn("overlap", _scanner(window_set)(utf8("row.text"), "overlap"))
+    return scanned
+
+
+def _with_earlier_hits(rows: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Carries a pass's findings to the next. Only those of distinct texts with a hit are stored."""
+    digest = F.unhex(F.sha2(utf8("row.text"), 256)).alias("digest")
+    hits = scanned.filter("overlap.n_hit > 0").select(digest, "overlap").dropDuplicates(["digest"])
+    return lookup(rows.select("row", digest), materialize(hits), "digest").drop("digest")
 
 
 def _portions(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:

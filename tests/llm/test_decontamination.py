@@ -49,6 +49,20 @@ def test_overlaps_are_those_of_trying_every_window(spark, max_broadcast_bytes):
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == expected
 
 
+def test_passes_store_only_the_distinct_texts_with_a_hit(spark, monkeypatch):
+    stored, materialize = [], decontamination.materialize
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    docs = documents(spark, [ROWS[0]] * 30 + [(n, prose(n)) for n in range(50)])
+    found = decontamination.find_overlaps(docs, benchmark(spark, ITEMS[:2]), max_broadcast_bytes=1)
+    assert rows_of(found.filter("n_hit > 0"), "item_ids") == [(["10", "9"],)] * 30
+    assert [(rows.columns, rows.count()) for rows in stored] == [(["digest", "overlap"], 1)]
+
+
 def test_windows_of_one_hash_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_MULTIPLIER", decontamination._MULTIPLIER * 0)
     found = decontamination.find_overlaps(documents(spark, ROWS), benchmark(spark))
