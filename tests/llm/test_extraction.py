@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import pytest
 
 from stationlake.llm.extraction import extract_text, site_templates
@@ -73,6 +76,25 @@ def test_what_recurs_on_a_host_goes_there_and_only_there(spark):
     assert extracted(spark, [*site, other]) == in_order(expected)
 
 
+def test_pages_without_telling_tags_lose_what_a_plain_count_finds(spark):
+    draw, sites = random.Random(2), {}
+    shared = {prose(n, 8): share for n, share in enumerate([1, 0.8, 0.65, 0.55, 0.4, 0.1])}
+    for host, n_pages in {"a": 3, "b": 4, "c": 5, "d": 10, "e": 40}.items():
+        pages = [[b for b in shared if draw.random() < shared[b]] for _ in range(n_pages)]
+        for n, blocks in enumerate(pages):
+            blocks.insert(draw.randint(0, len(blocks)), prose(100 + n))
+        sites[f"https://{host}.example/"] = [*map(tuple, pages + pages[:1] * 9)]
+
+    rows, expected = [], []
+    for url, pages in sites.items():
+        counts = Counter(block for blocks in set(pages) for block in blocks)
+        for blocks in pages:
+            kept = (block for block in blocks if counts[block] < max(4, 0.6 * len(set(pages))))
+            expected.append(row(len(rows), url, "\n\n".join(kept)))
+            rows.append((len(rows), url, "".join(f"<div><p>{b}</p></div>" for b in blocks)))
+    assert extracted(spark, rows) == in_order(expected)
+
+
 def test_copies_shared_passages_and_common_headings_stay(spark):
     def blocks(n: int) -> list[str]:
         return [prose(min(n, 10)), *["A passage in many."] * (n < 5)]

@@ -1,9 +1,12 @@
+import itertools
+import random
 import re
 
+import numpy as np
 import pytest
 
 from stationlake.llm import licenses
-from stationlake.llm.license_texts import PASSAGES
+from stationlake.llm.license_texts import CUES, NAMES, PASSAGES
 from tests.llm.corpus import documents, in_order, odd_rows, plan_of, prose, rows_of
 
 # Wordings that are made up for the test, and that the classifier was not trained on.
@@ -43,6 +46,64 @@ def model(spark):
     return licenses.train_classifier(documents(spark, rows))
 
 
+def plain_tokens(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+
+
+def plain_bigrams(tokens: list[str]) -> set[str]:
+    return set(map(" ".join, itertools.pairwise(tokens)))
+
+
+def templates_of(family: str) -> list[list[str]]:
+    cues = CUES if family == "unknown" else []
+    return [plain_tokens(t) for t in [*NAMES.get(family, []), *PASSAGES.get(family, []), *cues]]
+
+
+def resembles(grams: set[str], family: str) -> bool:
+    wanted = (plain_bigrams(tokens) or set(tokens) for tokens in templates_of(family))
+    return any(len(template & grams) >= 0.75 * len(template) for template in wanted)
+
+
+def plain_verdicts(model, tokens: list[str]) -> dict[str, float]:
+    grams, verdicts = {*tokens, *plain_bigrams(tokens)}, {}
+    while True:
+        present = np.array([feature in grams for feature in model.features])
+        odds = np.exp((present @ np.array(model.weights) + model.intercepts) / model.temperature)
+        probability, family = max(zip(odds / odds.sum(), model.classes))
+        if family in ("none", "unknown") or probability < 0.5 or not resembles(grams, family):
+            is_unknown = not verdicts and family != "none" and resembles(grams, "unknown")
+            return {"unknown": probability} if is_unknown else verdicts
+        verdicts[family] = probability
+        for template in templates_of(family):
+            grams -= {*template, *plain_bigrams(template)}
+
+
+def plain_findings(model, text: str) -> dict[tuple[int, str], float]:
+    """The probability of each paragraph's number and family."""
+    findings, paragraphs = {}, enumerate(map(plain_tokens, text.split("\n")))
+    for _, run in itertools.groupby(paragraphs, key=lambda paragraph: bool(paragraph[1])):
+        run, named = list(run), set()
+        for number, tokens in run:
+            verdicts = plain_verdicts(model, tokens)
+            findings |= {(number, family): p for family, p in verdicts.items()}
+            named |= {"unknown", *verdicts} if verdicts else set()
+        joined = plain_verdicts(model, [token for _, tokens in run for token in tokens])
+        findings |= {(run[0][0], family): p for family, p in joined.items() if family not in named}
+    return findings
+
+
+def test_the_findings_are_those_of_plain_arithmetic(spark, model):
+    draw = random.Random(1)
+    parts = [*UNSEEN, WRAPPED_MIT, WRAPPED_BSD, *(prose(n, 20) for n in range(8))]
+    rows = [
+        (n, "".join(part + draw.choice([" ", "\n", "\n\n"]) for part in draw.sample(parts, n % 5)))
+        for n in range(80)
+    ]
+    scanned = sorted(licenses.scan_licenses(documents(spark, rows), model).collect())
+    found = [{(f.paragraph, f.family): f.probability for f in row.findings} for row in scanned]
+    assert found == [pytest.approx(plain_findings(model, text)) for _, text in rows]
+
+
 def test_unseen_wordings_get_their_family(spark, model):
     rows = [(n, f"{prose(n, 30)}\n{text}\n{prose(n + 50, 30)}") for n, text in enumerate(UNSEEN)]
     scanned = licenses.scan_licenses(documents(spark, rows), model)

@@ -1,4 +1,5 @@
 import gzip
+import random
 
 from pyspark.sql import functions as F
 
@@ -34,7 +35,38 @@ def revisit(name, hour, *headers, url=URL) -> bytes:
 
 def resolved(spark, records):
     frame = local_frame(spark, [(raw,) for raw in records], "record binary")
-    return resolve_revisits(parse_records(frame.selectExpr("*", "1 AS block", "2 AS key")))
+    parsed = parse_records(frame.selectExpr("*", "1 AS block", "2 AS key"))
+    clashing = (f"3 AS {name}" for name in ("key", "etag", "original", "is_full", "canonical_url"))
+    return resolve_revisits(parsed.selectExpr("*", *clashing))
+
+
+def test_the_resolutions_are_those_of_searching_all_responses(spark):
+    draw = random.Random(4)
+
+    def capture(n: int) -> tuple:
+        validators = {"ETag": ['"1"', '"2"', None], "Last-Modified": ["Monday", "Friday", None]}
+        chosen = {name: value for name in validators if (value := draw.choice(validators[name]))}
+        time = f"{draw.randrange(12):02}:{draw.choice(['00', '30'])}"
+        return time, f"c{n}", URL + draw.choice("aaabc"), draw.choice([200, 304, 304, 404]), chosen
+
+    captures, records, expected = [*map(capture, range(300))], [], []
+    for time, name, url, status, given in captures:
+        headers = (f"{header}: {value}" for header, value in given.items())
+        if status != 304:
+            records.append(response(name, time, name.encode(), *headers, url=url, status=status))
+            continue
+        records.append(revisit(name, time, *headers, url=url))
+        earlier = [other for other in captures if other[2:4] == (url, 200) and other[0] < time]
+        if not earlier:
+            expected.append((name, "no_earlier_response", None, None))
+            continue
+        _, original, _, _, stored = max(earlier)
+        agrees = next((given[key] == stored[key] for key in given if key in stored), None)
+        resolution = {True: "resolved", False: "validator_mismatch", None: "no_validator"}[agrees]
+        expected.append((name, resolution, original, original.encode() if agrees else None))
+
+    found = rows_of(resolved(spark, records), "record_id", "resolution", "original_id", "payload")
+    assert found == in_order(expected) and len({row[1] for row in found}) == 4
 
 
 def test_each_revisit_meets_the_latest_earlier_full_response(spark):
@@ -86,7 +118,8 @@ def test_only_permitted_headers_are_updated_even_for_a_hot_original(spark, monke
     assert rows_of(found, "headers", "payload") == [(merged, b"body")] * 40
 
 
-def test_no_records_give_no_rows(spark):
+def test_no_records_give_no_rows(spark, tmp_path):
+    assert read_warc(spark, str(tmp_path)).isEmpty()
     assert resolved(spark, []).isEmpty()
 
 

@@ -37,6 +37,20 @@ def test_the_least_capacity_suffices(items, n_bins):
     assert len(one_at_a_time(items, least_capacity(Counter(items), n_bins))) <= n_bins
 
 
+def test_spark_places_the_groups_as_one_at_a_time_would(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_BLOCK_BITS", 2)
+    texts = [f"{n:03}" + "é" * (n % 7) ** 2 for n in range(300) for _ in range(1 + n % 3)]
+    texts += ["larger than a shard"] * 60
+    groups = {text: n * (len(text.encode()) + 1) for text, n in Counter(texts).items()}
+
+    shards = defaultdict(set)
+    docs = documents(spark, list(enumerate(texts)))
+    for row in sharding.assign_shards(docs, capacity=1000).collect():
+        shards[row.shard].add(texts[row.doc_id])
+    found = [sorted(map(groups.get, shards[n]), reverse=True) for n in range(len(shards))]
+    assert found == one_at_a_time(list(groups.values()), 1000)
+
+
 def test_shards_are_even_and_whole_despite_a_giant_group(spark):
     rows = odd_rows() + [(100 + n, prose(n, 1 + n % 90)) for n in range(600)]
     rows += [(1000 + n, "the same text") for n in range(6000)]
