@@ -46,7 +46,8 @@ def encode(
     """`doc_id` and `token_ids` for each row of `doc_id` and `text`, as the library would give them.
 
     No begin or end id is added. A null or empty text has no ids, and repeated rows each get their
-    result. A model whose pieces cross markers is refused.
+    result. Other columns are ignored, no rows give no rows, and a text may have any length that
+    fits in a task's memory. A model whose pieces cross markers is refused.
 
     The commonest chunks, at most `max_shared_chunks` of up to 64 bytes, are segmented once for the
     corpus and broadcast. Any other is segmented once for each few megabytes of text that hold it,

@@ -41,8 +41,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - 'no_earlier_response': none is strictly earlier, or the revisit's URL or date is unreadable.
 
     `original_id` and `original_date` name the response that was tried. Repeated revisits each get
-    their result, and repeated responses count once. Only headers take part in the as-of join;
-    payloads are shuffled once, at the end.
+    their result, and repeated responses count once. Other columns are ignored, no rows give no
+    rows, and a payload may have any length that fits in a task's memory. Only headers take part in
+    the as-of join; payloads are shuffled once, at the end.
     """
     not_modified = F.col("profile").endswith("/server-not-modified")
     is_revisit = F.expr("type = 'response' AND status = 304") | (

@@ -31,6 +31,7 @@ def assign_shards(
     from 0 without gaps, in an order that looks random but is the same on every run.
 
     A null text is an empty one. Repeated rows each get a slot. With few groups, shards stay empty.
+    Other columns are ignored, no rows give no rows, and a text may be of any length.
     """
     rows = materialize(docs.select("doc_id", *_measures()))
     placed = rows.join(_place_groups(rows, capacity, n_shards), "digest")

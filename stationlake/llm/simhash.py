@@ -44,7 +44,8 @@ def near_duplicate_classes(
 
     Fingerprints that differ in at most `max_distance` bits are linked, and `component_id` is the
     smallest `doc_id` that links lead to. Texts without words all fall in one class. Repeated rows
-    each get their result, and a null id names a class only if it has no other.
+    each get their result, and a null id names a class only if it has no other. Other columns are
+    ignored, no rows give no rows, and a text may have any length that fits in a task's memory.
     """
     prints = _fingerprints(docs, shingle_words)
     classes = _classes(prints, max_distance, max_cell_points)

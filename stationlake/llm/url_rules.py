@@ -29,7 +29,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     starts with its own; a null path fits all. The longest rule wins, then that of the longer host,
     and 'block' wins between equal rules. Rules without a host or verdict are ignored. If none fits,
     `rule` is null and the verdict is `default`, as for a null URL or one without `://`, whose host
-    and path are empty. Repeated rows each get their result.
+    and path are empty. Repeated rows each get their result, other columns are ignored, no rows give
+    no rows, and a URL may be of any length.
     """
     host, path = url_host("url").alias("host"), url_path("url").alias("path")
     addresses = pages.select("page_id", host, path)
