@@ -16,9 +16,17 @@ from stationlake.operators.normalize import stored_form
 from stationlake.operators.parsing import parse_observations
 from stationlake.operators.validation import check_for_load
 from stationlake.schema import MEASURES, STATION_DAY, TABLE_COLUMNS
-from stationlake.sources.files import scan_delimited
+from stationlake.sources.files import (
+    BYTES_PER_GROUP,
+    FILES_PER_GROUP,
+    DeliveredFiles,
+    file_groups,
+    list_files,
+    scan_delimited,
+)
 from stationlake.sources.landing import listed_for_years
-from stationlake.sources.scratch import materialize
+from stationlake.sources.scratch import materialize, scratch_scope
+from stationlake.table.bulk_append import BulkAppend
 from stationlake.table.catalog import Table, scan_storage
 from stationlake.table.partitions import register_missing_partitions
 from stationlake.table.rewrite import Rewrite, append_rows, writes_table
@@ -29,13 +37,32 @@ def delivered_observations(lines: DataFrame, keep: Sequence[str] = ()) -> DataFr
     return stored_form(parse_observations(check_for_load(lines).records(), keep), keep=keep)
 
 
+@writes_table
 def backfill_years(
-    table: Table, raw_zone: str, manifest: DataFrame, first_year: int, last_year: int
+    table: Table,
+    raw_zone: str,
+    manifest: DataFrame,
+    first_year: int,
+    last_year: int,
+    group_files: int = FILES_PER_GROUP,
+    group_bytes: int = BYTES_PER_GROUP,
 ) -> None:
-    """Appends the files that `manifest` lists for the years, once each, deduplicating nothing."""
-    # File names only: Spark holds one entry per file to plan the scan in any case.
-    names = [row.file_name for row in listed_for_years(manifest, first_year, last_year).collect()]
-    append_rows(table, delivered_observations(scan_delimited(table.spark, raw_zone, names)))
+    """Appends the files that `manifest` lists for the years, once each, deduplicating nothing.
+
+    Files are staged in groups of bounded number and size, and the table gets all of them or none.
+    After a stop, the next backfill of the same years takes over the groups that were staged, and
+    reads only the other files.
+    """
+    spark, append = table.spark, BulkAppend(table, f"backfill-{first_year}-{last_year}")
+    listed = listed_for_years(manifest, first_year, last_year)
+    wanted = list_files(spark, raw_zone).join(listed, "file_name", "left_semi")
+    waiting = wanted.join(append.sources().toDF("file_name"), "file_name", "left_anti")
+    delivered = DeliveredFiles(spark, raw_zone)
+    with scratch_scope():
+        for group in file_groups(materialize(waiting), group_files, group_bytes):
+            with scratch_scope():
+                append.add(delivered_observations(delivered.lines(group)), group)
+    append.commit()
 
 
 @writes_table

@@ -4,7 +4,7 @@ import hashlib
 import json
 import logging
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,7 +16,10 @@ from stationlake.operators.parsing import parse_observations
 from stationlake.operators.validation import CheckedFiles, check_for_load
 from stationlake.schema import NO_MEASURES
 from stationlake.sources.files import (
+    BYTES_PER_GROUP,
     FILES_PER_GROUP,
+    DeliveredFiles,
+    file_groups,
     has_multiline_cells,
     list_files,
     scan_delimited,
@@ -30,7 +33,6 @@ from stationlake.streaming.sinks import FolderSink
 
 log = logging.getLogger(__name__)
 
-BYTES_PER_GROUP = 32 << 30
 MAX_UNSAVED = 5_000
 
 _REPORT_SCHEMA = (
@@ -88,10 +90,11 @@ def resume_publishing(
     this_run = scratch_folder(spark, "report")
     this_run.create()
     reader = spark.read.schema(_REPORT_SCHEMA).option("recursiveFileLookup", "true")
-    for number, group in enumerate(_groups(waiting, group_files, group_bytes)):
+    delivered = DeliveredFiles(spark, folder)
+    for number, group in enumerate(file_groups(waiting, group_files, group_bytes)):
         journals = ledger.new_journals()
         with scratch_scope():
-            files = check_for_load(scan_delimited(spark, folder, group, with_splits=True))
+            files = check_for_load(delivered.lines(group, with_splits=True))
             if sender:
                 _send_saving_progress(files, group, sender, journals, max_unsaved)
             else:
@@ -182,16 +185,3 @@ def _token(group: Mapping[str, Row]) -> str:
 
 def _as_names(spark: SparkSession, names: Collection[str]) -> DataFrame:
     return local_frame(spark, ((name,) for name in names), "file_name string")
-
-
-def _groups(files: DataFrame, max_files: int, max_bytes: int) -> Iterator[dict[str, Row]]:
-    """The files by name, in groups within both limits; one above `max_bytes` is a group alone."""
-    group, size = {}, 0
-    for file in files.toLocalIterator():
-        if group and (len(group) == max_files or size + file.size_bytes > max_bytes):
-            yield group
-            group, size = {}, 0
-        group[file.file_name] = file
-        size += file.size_bytes
-    if group:
-        yield group

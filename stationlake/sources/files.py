@@ -5,9 +5,10 @@ Every reader here gives `file_name`, `line_no` (the order within the file; it ma
 in place: it is white space, and goes when the last cell is stripped.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.delimited import BYTE_ORDER_MARK
@@ -21,6 +22,7 @@ from stationlake.sources.storage import BINARY_FILE_SCHEMA, Folder, escape_glob
 from stationlake.sources.transfer import MAX_PART_BYTES, PARTS
 
 FILES_PER_GROUP = 5_000
+BYTES_PER_GROUP = 32 << 30
 # The session setting that lets quoted cells span lines in every job that reads files.
 MULTILINE_CELLS = "spark.stationlake.multilineCells"
 
@@ -36,6 +38,70 @@ _FILE_NAME = delivered_name(_STORED_NAME)
 _NOTE_SCHEMA = "file_name string, size_bytes bigint, parts string"
 
 
+class DeliveredFiles:
+    """The files in `folder`, which is listed once, at the first of any number of scans.
+
+    With `multiline`, by default as `MULTILINE_CELLS` says, the lines that a quoted cell spans come
+    as one, and each row has its `n_lines`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, multiline: bool | None = None):
+        self._folder = folder
+        self._multiline = has_multiline_cells(spark) if multiline is None else multiline
+        options = {
+            "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+            "spark.sql.files.minPartitionNum": 2 * cores(spark),
+            MULTILINE_CELLS: self._multiline,
+        }
+        self._session = session_with(spark, options)
+
+    def lines(self, names: Collection[str] | None = None, with_splits: bool = False) -> DataFrame:
+        """The lines of all files, or of those in `names`.
+
+        Large files are read in parallel splits, and a line is numbered by its split and its place
+        in it, without a shuffle. The numbers must agree between passes, so the scan has a session
+        of its own that keeps the split size even if executors come and go. `with_splits` adds each
+        line's `split`, which rises along its file.
+        """
+
+        def numbered(text: DataFrame, split: str) -> DataFrame:
+            return text.selectExpr(
+                f"{_FILE_NAME} AS file_name",
+                f"({split}) * {_NUMBERS_PER_BYTE}"
+                f" + (monotonically_increasing_id() & {_ROW_IN_TASK}) AS line_no",
+                "value AS line",
+                "value AS delivered",
+                *[f"{split} AS split"] * with_splits,
+            )
+
+        whole = self._whole_files.filter(_is_named(_FILE_NAME, names))
+        lines = numbered(whole, "_metadata.file_block_start")
+        if (parts := self._parts(names)) is not None:
+            split = f"part * {2 * MAX_PART_BYTES} + _metadata.file_block_start"
+            lines = lines.union(numbered(parts, split))
+        return join_quoted_lines(lines) if self._multiline else lines
+
+    @cached_property
+    def _whole_files(self) -> DataFrame:
+        text = self._session.read.text(escape_glob(self._folder), lineSep="\n")
+        return text.filter(~F.expr(is_note(_STORED_NAME)))
+
+    @cached_property
+    def _notes(self) -> DataFrame:
+        return list_parted_files(self._session, self._folder)
+
+    def _parts(self, names: Collection[str] | None) -> DataFrame | None:
+        """The text of the files landed in parts, if any, with the number of each `part`."""
+        # Only a file larger than a part has a note, and the scan needs a path for each anyway.
+        notes = self._notes.filter(_is_named("file_name", names)).collect()
+        if not notes:
+            return None
+        raw = Folder(self._session, self._folder)
+        reader = self._session.read.schema("value string, version string, step bigint, part bigint")
+        paths = [escape_glob(raw / note.parts) for note in notes]
+        return reader.option("basePath", raw / PARTS).text(paths, lineSep="\n")
+
+
 def scan_delimited(
     spark: SparkSession,
     folder: str,
@@ -43,41 +109,21 @@ def scan_delimited(
     multiline: bool | None = None,
     with_splits: bool = False,
 ) -> DataFrame:
-    """The lines of the files in `folder`, or of those in `names`.
+    """`DeliveredFiles.lines`, for a job that scans the folder only once."""
+    return DeliveredFiles(spark, folder, multiline).lines(names, with_splits)
 
-    Large files are read in parallel splits, and a line is numbered by its split and its place in
-    it, without a shuffle. The numbers must agree between passes, so the scan has a session of its
-    own that keeps the split size even if executors come and go. `with_splits` adds each line's
-    `split`, which rises along its file.
 
-    With `multiline`, by default as `MULTILINE_CELLS` says, the lines that a quoted cell spans come
-    as one, and each row has its `n_lines`.
-    """
-    multiline = has_multiline_cells(spark) if multiline is None else multiline
-    options = {
-        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
-        "spark.sql.files.minPartitionNum": 2 * cores(spark),
-        MULTILINE_CELLS: multiline,
-    }
-    session = session_with(spark, options)
-
-    def numbered(text: DataFrame, split: str) -> DataFrame:
-        return text.selectExpr(
-            f"{_FILE_NAME} AS file_name",
-            f"({split}) * {_NUMBERS_PER_BYTE}"
-            f" + (monotonically_increasing_id() & {_ROW_IN_TASK}) AS line_no",
-            "value AS line",
-            "value AS delivered",
-            *[f"{split} AS split"] * with_splits,
-        )
-
-    whole = session.read.text(escape_glob(folder), lineSep="\n")
-    whole = whole.filter(~F.expr(is_note(_STORED_NAME)) & _is_named(_FILE_NAME, names))
-    lines = numbered(whole, "_metadata.file_block_start")
-    if (parts := _scan_parts(session, folder, names)) is not None:
-        split = f"part * {2 * MAX_PART_BYTES} + _metadata.file_block_start"
-        lines = lines.union(numbered(parts, split))
-    return join_quoted_lines(lines) if multiline else lines
+def file_groups(files: DataFrame, max_files: int, max_bytes: int) -> Iterator[dict[str, Row]]:
+    """Listed files by name, in groups within both limits; one above `max_bytes` comes alone."""
+    group, size = {}, 0
+    for file in files.toLocalIterator():
+        if group and (len(group) == max_files or size + file.size_bytes > max_bytes):
+            yield group
+            group, size = {}, 0
+        group[file.file_name] = file
+        size += file.size_bytes
+    if group:
+        yield group
 
 
 def has_multiline_cells(spark: SparkSession) -> bool:
@@ -148,20 +194,6 @@ def archived_lines(archive: DataFrame) -> DataFrame:
     )
 
 
-def _scan_parts(
-    spark: SparkSession, folder: str, names: Collection[str] | None
-) -> DataFrame | None:
-    """The text of the files that were landed in parts, if any, with the number of each `part`."""
-    raw = Folder(spark, folder)
-    # Only a file larger than a part has a note, and the scan needs a path for each anyway.
-    notes = list_parted_files(spark, folder).filter(_is_named("file_name", names)).collect()
-    if not notes:
-        return None
-    reader = spark.read.schema("value string, version string, step bigint, part bigint")
-    paths = [escape_glob(raw / note.parts) for note in notes]
-    return reader.option("basePath", raw / PARTS).text(paths, lineSep="\n")
-
-
 def _is_named(name: str, names: Collection[str] | None) -> Column:
     """As a filter on file metadata, this keeps the other files from being opened."""
     if not names:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from stationlake.functions.partitions import Partition
 from stationlake.sources.storage import Folder, OwnFolder
 from stationlake.table.catalog import Table
-from stationlake.table.files import retired_folder, scan_files
+from stationlake.table.files import RETIRED, retired_folder, scan_files
 from stationlake.table.index_entries import index_files
 from stationlake.table.lease import leased
 from stationlake.table.partitions import (
@@ -38,6 +38,7 @@ class SwapPlan:
     retired: list[str]
     recalled: list[str]
     receipt: str | None
+    recalled_from: str = RETIRED
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,8 @@ class FileSwap:
         table, plan = self.table, self._plan()
         present = partition_files(table, self.partitions()) - set(plan.retired)
         waiting = scan_files(table, set(plan.added) - present, self.folder / _NEW_FILES)
-        recalled = scan_files(table, set(plan.recalled) - present, retired_folder(table).path)
+        outside = table.state(plan.recalled_from)
+        recalled = scan_files(table, set(plan.recalled) - present, outside.path)
         return conform(table, scan_files(table, present).union(waiting).union(recalled))
 
     def swap_in(self) -> None:
@@ -76,7 +78,7 @@ class FileSwap:
             plan = self._plan()
             filled = self._partitions_of([*plan.added, *plan.recalled])
             root.hand_over(plan.retired, retired)
-            retired.hand_over(plan.recalled, root)
+            table.state(plan.recalled_from).hand_over(plan.recalled, root)
             if plan.added:
                 source = (self.folder / _NEW_FILES).removeprefix(f"{root.path}/")
                 root.adopt(source, root.data_files(source))
@@ -105,11 +107,13 @@ def stage_swap(
     retired: Collection[str] = (),
     recalled: Collection[str] = (),
     receipt: str | None = None,
+    recalled_from: str = RETIRED,
 ) -> FileSwap:
     """Seals a swap that adds `rows`, takes the `retired` files out and puts the `recalled` back.
 
     The table stays as it is until `swap_in`. A job that must not repeat its change names a
-    `receipt`, and asks `has_receipt` after a restart.
+    `receipt`, and asks `has_receipt` after a restart. `recalled_from` is the part of the table's
+    state in which the recalled files lie.
     """
     folder = OwnFolder(table.spark, f"{table.location}/{_SWAPS}", "swap")
     with leased(table) as lease:
@@ -120,12 +124,12 @@ def stage_swap(
             added = folder.data_files(_NEW_FILES)
             lease.renew()
             index_files(table, added, folder / _NEW_FILES)
-            index_files(table, recalled, retired_folder(table).path)
+            index_files(table, recalled, table.state(recalled_from).path)
             lease.renew()
         except BaseException:
             folder.remove()
             raise
-        plan = SwapPlan(added, sorted(retired), sorted(recalled), receipt)
+        plan = SwapPlan(added, sorted(retired), sorted(recalled), receipt, recalled_from)
         folder.write_text(_PLAN, json.dumps(asdict(plan)))
     return FileSwap(table, folder)
 

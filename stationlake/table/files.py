@@ -16,6 +16,7 @@ from stationlake.table.catalog import Table
 
 # The columns in which `scan_files` gives the address of each row's file, and when it was written.
 PATH, WRITTEN_AT = "_path", "_written_at"
+RETIRED = "retired"
 
 
 def file_at(table: Table, path: str = PATH) -> Column:
@@ -62,7 +63,7 @@ def file_names(files: DataFrame) -> set[str]:
 
 def retired_folder(table: Table) -> Folder:
     """Where files are kept that have left the table, under the names that they had in it."""
-    return table.state("retired")
+    return table.state(RETIRED)
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:

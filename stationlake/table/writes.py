@@ -64,9 +64,11 @@ def shape_batch(
     )
 
 
-def append_partitioned(rows: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS) -> None:
+def append_partitioned(
+    rows: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS, file_prefix: str = "part"
+) -> None:
     """Adds files to the partition folders under `path`, without telling any catalog."""
-    _writer(rows, keys).mode("append").parquet(path)
+    _writer(rows, keys, file_prefix).mode("append").parquet(path)
 
 
 def overwrite_partitions(table: Table, rows: DataFrame, file_prefix: str = "part") -> None:
@@ -75,21 +77,23 @@ def overwrite_partitions(table: Table, rows: DataFrame, file_prefix: str = "part
     The write goes by path because `insertInto` ignores the option that limits it to these
     partitions, and would erase the table in a session set to static overwrites.
     """
-    writer = _writer(rows, table.partition_keys).option("partitionOverwriteMode", "dynamic")
-    writer = writer.option("mapreduce.output.basename", file_prefix)
-    writer.mode("overwrite").parquet(table.location)
+    writer = _writer(rows, table.partition_keys, file_prefix)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(table.location)
 
 
-def append_balanced(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+def append_balanced(
+    rows: DataFrame, path: str, keys: Sequence[str], file_prefix: str = "part"
+) -> None:
     """`append_partitioned` for rows of unknown size, in one pass; Spark splits large partitions."""
     # Opening files dominates small writes, so tasks are not merged for having few bytes.
     options = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     with session_options(rows.sparkSession, options):
-        append_partitioned(rows.hint("rebalance", *keys), path, keys)
+        append_partitioned(rows.hint("rebalance", *keys), path, keys, file_prefix)
 
 
-def _writer(rows: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
-    return rows.write.partitionBy(*keys).options(compression="snappy", **_file_options())
+def _writer(rows: DataFrame, keys: Sequence[str], file_prefix: str) -> DataFrameWriter:
+    writer = rows.write.partitionBy(*keys).option("mapreduce.output.basename", file_prefix)
+    return writer.options(compression="snappy", **_file_options())
 
 
 def _file_options() -> dict[str, object]:
