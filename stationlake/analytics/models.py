@@ -4,7 +4,6 @@ Features are trailing or centred windows over a station's days, stored once and
 and to predict. Forecast features end the day before, so nothing leaks from the day predicted.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -20,11 +19,11 @@ from stationlake.operators.frames import local_frame
 from stationlake.schema import STATION_DAY
 from stationlake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # A high this many degrees off the week's mean is more likely a bad reading than new weather.
 _SPIKE = 8
 _RIDGE = 1e-4
+# Fewer stations are too scattered for the variance within their zones to say anything.
+_STATIONS_TO_JUDGE_ZONES = 30
 
 _HIGH_FEATURES = (
     "week_high - previous_high",
@@ -169,13 +168,18 @@ def impute_missing_highs(observations: DataFrame, held_out_day: int | None = 15)
 
 
 def climate_zones(
-    observations: DataFrame, zones: int = 5, min_highs: int = 30, attempts: int = 5
+    observations: DataFrame,
+    zones: int = 5,
+    min_highs: int = 30,
+    attempts: int = 5,
+    max_variance_left: float = 0.35,
 ) -> DataFrame:
     """Clusters stations by warmth, variability and wetness; zones are numbered from cold to warm.
 
     k-means can settle on a poor grouping, so it starts anew, up to `attempts` times, until all
-    zones are used and they account for three quarters of the variance. The best attempt is kept,
-    with a warning if it falls short.
+    zones are used and they account for three quarters of the variance. The best attempt is kept.
+    It is an error if that leaves a zone unused though there are enough distinct stations, or if,
+    of 30 stations or more, it leaves over `max_variance_left` within the zones.
     """
     stations = materialize(
         station_days(observations, "high", "rain")
@@ -205,13 +209,19 @@ def climate_zones(
 
     fits = []
     for seed in range(attempts):
-        model = KMeans(k=zones, seed=seed, initSteps=2 + seed, maxIter=100).fit(points)
+        # The default solver fails on fewer distinct points than zones.
+        kmeans = KMeans(k=zones, seed=seed, initSteps=2 + seed, maxIter=100, solver="row")
+        model = kmeans.fit(points)
         fits.append((shortfall(model), seed, model))
         if fits[-1][0] <= (0, 0.25):
             break
     (unused, variance_left), _, best = min(fits)
-    if unused or variance_left > 0.35:
-        log.warning("Poor zones: %d unused, %.2f of the variance left", unused, variance_left)
+    is_loose = n_stations >= _STATIONS_TO_JUDGE_ZONES and variance_left > max_variance_left
+    if is_loose or (unused and stations.select(*_CLIMATE).distinct().count() >= zones):
+        raise ValueError(
+            f"The best of {attempts} groupings leaves {unused} zones unused and"
+            f" {variance_left:.2f} of the variance; allow more attempts, zones or variance"
+        )
     assigned = best.transform(points)
     by_warmth = assigned.groupBy("prediction").avg("mean_high").collect()
     numbering = [row.prediction for row in sorted(by_warmth, key=lambda row: row[1])]

@@ -178,6 +178,14 @@ def test_climate_zones_are_tight_and_numbered_by_warmth(spark, snapshot):
     assert distances[np.arange(len(points)), stations.zone - 1].sum() <= 0.35 * points.size
 
 
+def test_zones_that_leave_too_much_variance_are_refused(spark):
+    rows = [observation(f"S{n}", temperature_max=n + 1.0, precipitation=n % 7.0) for n in range(30)]
+    settings = {"zones": 2, "min_highs": 1, "attempts": 1, "max_variance_left": 0.1}
+    with pytest.raises(ValueError, match="of the variance"):
+        models.climate_zones(observations(spark, rows), **settings)
+    assert models.climate_zones(observations(spark, rows[:1]), **settings).first().zone == 1
+
+
 def test_homogenization_removes_planted_shifts_and_keeps_the_shared_weather(spark):
     chance = random.Random(3)
     months = [(year, month) for year in range(2015, 2021) for month in range(1, 13)]
