@@ -81,6 +81,7 @@ _OPTIONS = {
     "--max-unsaved": {"type": int, "default": publish.MAX_UNSAVED, "metavar": "RECORDS"},
     "--rows-per-file": {"type": int, "default": clustering.ROWS_PER_FILE},
     "--as-of": {"metavar": "SNAPSHOT", "help": "read the table as it was at this snapshot"},
+    "--until": {"metavar": "SNAPSHOT", "help": "compare with this snapshot, not with the table"},
     "--files": {"nargs": "+", "help": "only these files of the raw zone"},
     "--topic": {"help": "kafka://servers/name or a folder (default: the lake's topic folder)"},
     "--start": {"choices": ["earliest", "latest"], "default": "earliest"},
@@ -353,6 +354,12 @@ def _snapshots(job: Job) -> Result:
     return snapshots.list_snapshots(job.table)
 
 
+@command("changes", "snapshot_name", "--until")
+def _changes(job: Job) -> Result:
+    """List the rows that were added or removed since a snapshot."""
+    return snapshots.changes_since(job.table, job.args.snapshot_name, job.args.until)
+
+
 @command("restore", "snapshot_name")
 def _restore(job: Job) -> Result:
     """Return the table to a snapshot."""

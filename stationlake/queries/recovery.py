@@ -125,6 +125,17 @@ def snapshot_and_restore_table(spark: SparkSession, snapshot_dir: str) -> DataFr
     )
 
 
+def changes_since_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The rows that an append, a compaction and a purge have added and removed between them."""
+    sandbox = Sandbox(spark, snapshot_dir)
+    table = sandbox.restore_table(fragmented=True)
+    snapshots.take_snapshot(table, "before_load")
+    append_rows(table, stored_form(decode_messages(sandbox.snapshot.messages())))
+    compaction.compact_partitions(table)
+    repairs.purge_unusable_rows(table, sandbox.path("archive"))
+    return snapshots.changes_since(table, "before_load")
+
+
 def expire_snapshots(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Expires the snapshot from before a compaction, and keeps the one from before a purge.
 

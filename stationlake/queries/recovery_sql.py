@@ -27,6 +27,12 @@ SELECT {KEYS}, count(*) AS n_loaded, count(*) FILTER (is_old) AS n_restored,
 FROM {_STORED_AND_ARRIVED} GROUP BY {KEYS}
 """
 
+NET_CHANGES = f"""
+WITH {MESSAGES}, {TABLE}
+SELECT {COLUMNS}, if(is_old, 'removed', 'added') AS change, count(*) AS n_copies
+FROM {_STORED_AND_ARRIVED} WHERE is_old = (station_id IS NULL OR record_date IS NULL) GROUP BY ALL
+"""
+
 FILES_AFTER_EXPIRY = f"""
 WITH {TABLE}, parts AS (
     SELECT {KEYS}, count(DISTINCT batch_id) AS n_files, count(*) AS n_snapshot_rows,

@@ -1,4 +1,4 @@
-"""Named states of a table that can be read, or returned to, after any later writes.
+"""Named states of a table that can be read, compared or returned to after any later writes.
 
 Taking, restoring and expiring a snapshot only list and rename files; no row is read or copied.
 """
@@ -58,12 +58,30 @@ def read_snapshot(table: Table, name: str) -> DataFrame:
 
     The files are looked for now, so use the result before a later write retires some of them.
     """
-    files = _manifest(table, name).files()
-    present = list_data_files(table)
-    in_table = file_names(files.join(present, "file", "left_semi"))
-    retired = _retired(table, name, files.join(present, "file", "left_anti"))
-    rows = scan_files(table, in_table).union(scan_files(table, retired, retired_folder(table).path))
-    return rows.select(*table.schema.names)
+    return _rows_in(table, name, _manifest(table, name).files(), list_data_files(table))
+
+
+def changes_since(table: Table, name: str, until: str | None = None) -> DataFrame:
+    """How the table, or the snapshot `until`, differs from a snapshot. Nothing is changed.
+
+    Gives each distinct row whose number of copies differs, with the `change` 'added' or 'removed'
+    and by `n_copies`. That is what a restore would undo, and what a copy of the snapshot needs to
+    catch up. Files that both states share are not opened, and rows that a compaction only moved
+    cancel out. Null equals null and NaN equals NaN.
+    """
+    present, before = list_data_files(table), _manifest(table, name).files()
+    after = _manifest(table, until).files() if until else present.select(*before.columns)
+    gone = _rows_in(table, name, before.join(after, "file", "left_anti"), present)
+    come = _rows_in(table, until or name, after.join(before, "file", "left_anti"), present)
+    return (
+        gone.withColumn("_gain", F.lit(-1))
+        .union(come.withColumn("_gain", F.lit(1)))
+        .groupBy(*table.schema.names)
+        .agg(F.sum("_gain").alias("_gain"))
+        .filter("_gain <> 0")
+        .selectExpr("*", "if(_gain > 0, 'added', 'removed') AS change", "abs(_gain) AS n_copies")
+        .drop("_gain")
+    )
 
 
 @writes_table
@@ -119,6 +137,14 @@ def _manifest(table: Table, name: str) -> Manifest:
     raise LookupError(f"{table.name} has no snapshot {name!r}, or it has expired")
 
 
+def _rows_in(table: Table, name: str, files: DataFrame, present: DataFrame) -> DataFrame:
+    """The rows of a snapshot's `files`, each of which is either `present` or retired."""
+    in_table = file_names(files.join(present, "file", "left_semi"))
+    retired = _retired(table, name, files.join(present, "file", "left_anti"))
+    rows = scan_files(table, in_table).union(scan_files(table, retired, retired_folder(table).path))
+    return rows.select(*table.schema.names)
+
+
 def _retired(table: Table, name: str, files: DataFrame) -> set[str]:
     """The names of a snapshot's `files`, which must all be among the retired ones, and whole."""
     kept = list_data_files(table, retired_folder(table)).select("file", "length", "modified")

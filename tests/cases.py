@@ -37,6 +37,7 @@ EXACT = [
     (ingest.build_curated_observations, ingest_sql.CURATED_OBSERVATIONS),
     (ingest.parse_multiline_records, ingest_sql.MULTILINE_ENTRIES),
     (recovery.snapshot_and_restore_table, recovery_sql.RESTORED_PARTITIONS),
+    (recovery.changes_since_snapshot, recovery_sql.NET_CHANGES),
     (recovery.expire_snapshots, recovery_sql.FILES_AFTER_EXPIRY),
     (recovery.coordinate_table_writers, recovery_sql.PARTITIONS_AFTER_TAKEOVER),
     (recovery.roll_back_partial_loads, recovery_sql.ROLLED_BACK_PARTITIONS),

@@ -1,5 +1,6 @@
 """Taking, reading, restoring and expiring snapshots of the table."""
 
+import math
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from stationlake.table.catalog import scan_storage, scan_table
 from stationlake.table.files import retired_folder
 from stationlake.table.rewrite import append_rows
 from stationlake.table.sql import query_table
-from tests.builders import bag, files_under, observation, observations, store
+from tests.builders import bag, damage, files_under, observation, observations, store
 from tests.test_table import ODD_CODES, fragment, in_a_new_catalog
 
 
@@ -47,6 +48,28 @@ def test_restoring_undoes_an_append_and_a_compaction_and_can_be_undone(table, re
     assert listed == {("before", 34): 1, ("after", 14): 1}
 
 
+def test_changes_are_net_of_compaction_and_open_no_shared_file(spark, table):
+    def changes(*names: str):
+        found = snapshots.changes_since(table, *names)
+        return set(bag(found, "station_id", "snow", "change", "n_copies"))
+
+    store(table, [observation("UNTOUCHED", "2015-01-01")])
+    shared = files_under(table.location)
+    rows = [observation("A", snow=1.0)] * 3 + [observation(None, snow=math.nan)] * 9
+    store(table, rows, rows_per_file=1)
+    snapshots.take_snapshot(table, "first")
+    compaction.compact_partitions(table)
+    assert changes("first") == set()
+
+    repairs.merge_observations(table, observations(spark, [observation("A", snow=2.0)]))
+    snapshots.take_snapshot(table, "second")
+    store(table, rows[-1:])
+    damage(shared)
+    assert changes("second", "first") == {("A", 1.0, "added", 3), ("A", 2.0, "removed", 1)}
+    corrected = {("A", 1.0, "removed", 3), ("A", 2.0, "added", 1)}
+    assert changes("first") == {*corrected, (None, "NaN", "added", 1)}
+
+
 def test_a_snapshot_outlasts_merges_and_dropped_partitions(spark, table, tmp_path):
     store(table, [observation(date=None, country=code) for code in ODD_CODES] + [observation()])
     before = state(table)
