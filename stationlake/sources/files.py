@@ -107,10 +107,9 @@ def scan_delimited(
     folder: str,
     names: Collection[str] | None = None,
     multiline: bool | None = None,
-    with_splits: bool = False,
 ) -> DataFrame:
     """`DeliveredFiles.lines`, for a job that scans the folder only once."""
-    return DeliveredFiles(spark, folder, multiline).lines(names, with_splits)
+    return DeliveredFiles(spark, folder, multiline).lines(names)
 
 
 def file_groups(files: DataFrame, max_files: int, max_bytes: int) -> Iterator[dict[str, Row]]:
