@@ -28,6 +28,7 @@ CHARACTER_CLASSES = {
 UNDECLARED = "und"
 
 _REPEAT_WINDOW = 5
+_SHORT_LIST_BYTES = 512
 _NO_LANGUAGE = {UNDECLARED, ""}
 _REFERENCE = ["lang", "words", "word_shares", "class_shares"]
 
@@ -281,18 +282,19 @@ def _class_counts(text: Column) -> Column:
 
 
 def _word_histogram(words: Column, common: Column) -> Column:
-    """How often each of the `common` words is among `words`, and then all others."""
+    """How often each of the `common` words is among `words`, and then all others.
 
-    def hits(longest: Column) -> Column:
-        return F.filter(
-            words, lambda word: (F.octet_length(word) <= longest) & F.array_contains(common, word)
-        )
+    Most words are no part of the common ones written in a row, which is quickly seen.
+    """
+
+    def suspects(listed: Column) -> Column:
+        is_short = F.octet_length(listed) <= _SHORT_LIST_BYTES
+        return F.when(is_short, F.filter(words, lambda w: listed.contains(w))).otherwise(words)
 
     def counts(found: Column) -> Column:
         return F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
 
-    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
-    counted = let(let(longest, hits), counts)
+    counted = let(let(F.array_join(common, " "), suspects), counts)
     return let(counted, lambda n: F.array_append(n, F.size(words) - total(n).cast("int")))
 
 
