@@ -1,8 +1,9 @@
 """Finds each language's commonest words exactly, without shuffling its vocabulary.
 
-Words are first counted by a few thousand hash buckets, and no word outnumbers its bucket. Only the
-words of the fullest buckets are then counted by their spelling. If some other bucket could still
-hide a winner, its words are counted as well. Everything here is built-in Spark expressions.
+Words are hashed to a few thousand buckets, and a sample tells which are the fullest. One pass over
+all words counts those of these buckets by their spelling, and the others by their bucket. No word
+outnumbers its bucket, so a second pass is needed only for buckets that could still hide a winner.
+The sample decides the cost and no result. Everything here is built-in Spark expressions.
 """
 
 from pyspark.sql import DataFrame
@@ -17,41 +18,52 @@ _BUCKETS_PER_WINNER = 4
 _BUCKET = ["lang", "bucket"]
 
 
-def commonest_words(occurrences: DataFrame, n_words: int, min_size: int = 1) -> DataFrame:
+def commonest_words(
+    occurrences: DataFrame, sample: DataFrame, n_words: int, min_size: int = 1
+) -> DataFrame:
     """For each `lang` with at least `min_size` rows of `word`: that `size`, and its `commonest`.
 
     Those are up to `n_words` structs of a count `n` and a `word`, the commonest first and equals in
-    code point order. Neither column may be null, and no rows give no rows.
+    code point order. `sample` has any part of the `occurrences`. Neither column may be null, and no
+    rows give no rows.
     """
-    hashed = occurrences.select("lang", "word", F.pmod(F.hash("word"), _BUCKETS).alias("bucket"))
-    buckets = materialize(hashed.groupBy(*_BUCKET).count())
-    sizes = buckets.groupBy("lang").agg(F.sum("count").alias("size"))
-    sizes = sizes.filter(F.col("size") >= min_size)
-    buckets = buckets.join(sizes, "lang", "left_semi")
 
     def best(counts: DataFrame) -> DataFrame:
-        return first_of_each(counts, ["lang"], [F.desc("n"), "word"], n_words)
+        spelled = counts.filter("word IS NOT NULL")
+        return first_of_each(spelled, ["lang"], [F.desc("n"), "word"], n_words)
 
+    hashed, sampled = _with_bucket(occurrences), _with_bucket(sample).groupBy(*_BUCKET).count()
     n_fullest = n_words * _BUCKETS_PER_WINNER
-    fullest = materialize(first_of_each(buckets, ["lang"], [F.desc("count"), "bucket"], n_fullest))
-    winners = materialize(best(_counts_within(hashed, fullest)))
+    fullest = materialize(first_of_each(sampled, ["lang"], [F.desc("count"), "bucket"], n_fullest))
+    counts = materialize(_counts(hashed, fullest))
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size")).filter(F.col("size") >= min_size)
+
+    least_winner = F.when(F.count("*") == n_words, F.min("n")).alias("least")
     doubtful = materialize(
-        buckets.join(fullest, _BUCKET, "left_anti")
-        .join(winners.groupBy("lang").agg(F.min("n").alias("least")), "lang")
-        .filter("count >= least")
+        counts.filter("word IS NULL")
+        .join(sizes, "lang", "left_semi")
+        .join(best(counts).groupBy("lang").agg(least_winner), "lang", "left")
+        .filter("n >= coalesce(least, 0)")
     )
     if not doubtful.isEmpty():
-        winners = best(winners.union(_counts_within(hashed, doubtful)))
-    entry = F.struct((-F.col("n")).alias("order"), "word", "n")
-    listed = winners.groupBy("lang").agg(F.sort_array(F.collect_list(entry)).alias("commonest"))
-    return sizes.join(listed, "lang")
-
-
-def _counts_within(hashed: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The `n` of each word in `buckets`. If those are too many to broadcast, all are counted."""
-    buckets, n = buckets.select(*_BUCKET), F.count("*").alias("n")
-    if fits_broadcast(buckets):
-        chosen = hashed.join(F.broadcast(buckets), _BUCKET, "left_semi")
-        return chosen.groupBy("lang", "word").agg(n)
-    counts = hashed.groupBy(*_BUCKET, "word").agg(n)
-    return counts.join(buckets.hint("merge"), _BUCKET, "left_semi").drop("bucket")
+        if fits_broadcast(languages := doubtful.select("lang").distinct()):
+            hashed = hashed.join(F.broadcast(languages), "lang", "left_semi")
+        counts = counts.union(_counts(hashed, doubtful))
+    in_order = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("order"), "word", "n")))
+    return sizes.join(best(counts).groupBy("lang").agg(in_order.alias("commonest")), "lang")
+
+
+def _with_bucket(occurrences: DataFrame) -> DataFrame:
+    return occurrences.select("lang", "word", F.pmod(F.hash("word"), _BUCKETS).alias("bucket"))
+
+
+def _counts(hashed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The `n` of each `word` in `buckets`, and under a null word that of each other bucket."""
+    chosen = buckets.select(*_BUCKET, F.lit(True).alias("is_chosen"))
+    if fits_broadcast(chosen):
+        words, chosen = hashed.withColumn("count", F.lit(1)), F.broadcast(chosen)
+    else:
+        words, chosen = hashed.groupBy(*_BUCKET, "word").count(), chosen.hint("merge")
+    spelled = F.when(F.col("is_chosen"), F.col("word")).alias("word")
+    marked = words.join(chosen, _BUCKET, "left")
+    return marked.groupBy(*_BUCKET, spelled).agg(F.sum("count").alias("n"))

@@ -29,6 +29,8 @@ UNDECLARED = "und"
 
 _REPEAT_WINDOW = 5
 _SHORT_LIST_BYTES = 512
+# The share of the texts that suggests where to look for common words; it changes no result.
+_SUGGESTING_SHARE = 1 / 16
 _NO_LANGUAGE = {UNDECLARED, ""}
 _REFERENCE = ["lang", "words", "word_shares", "class_shares"]
 
@@ -66,10 +68,13 @@ def fit_references(docs: DataFrame, n_words: int = 20, min_words: int = 1000) ->
     """
     texts = docs.select(_language(docs).alias("lang"), or_empty("text").alias("text"))
 
+    def occurrences(rows: DataFrame) -> DataFrame:
+        return rows.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+
     def fit() -> DataFrame:
-        occurrences = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+        sample = occurrences(texts.sample(_SUGGESTING_SHARE, seed=0))
         counts, size = F.col("commonest.n").cast("array<double>"), F.col("size")
-        words = commonest_words(occurrences, n_words, min_words).select(
+        words = commonest_words(occurrences(texts), sample, n_words, min_words).select(
             "lang",
             size,
             F.col("commonest.word").alias("words"),

@@ -15,15 +15,20 @@ WORDS = {
 }
 
 
-@pytest.mark.parametrize("n_buckets, max_broadcast_bytes", [(4096, 1 << 20), (64, 0)])
-def test_the_winners_are_those_of_a_full_count(spark, monkeypatch, n_buckets, max_broadcast_bytes):
+@pytest.mark.parametrize(
+    "n_buckets, max_broadcast_bytes, share", [(4096, 1 << 20, 0.01), (64, 0, 1.0)]
+)
+def test_the_winners_are_those_of_a_full_count(
+    spark, monkeypatch, n_buckets, max_broadcast_bytes, share
+):
     monkeypatch.setattr(heavy_hitters, "_BUCKETS", n_buckets)
     monkeypatch.setattr(frames, "_MAX_BROADCAST_BYTES", max_broadcast_bytes)
     rows = [(lang, word) for lang, words in WORDS.items() for word in words]
     occurrences = local_frame(spark, rows, "lang string, word string")
+    sample = occurrences.sample(share, seed=1)
     found = {
         row.lang: (row.size, [(entry.word, entry.n) for entry in row.commonest])
-        for row in heavy_hitters.commonest_words(occurrences, 5, min_size=2).collect()
+        for row in heavy_hitters.commonest_words(occurrences, sample, 5, min_size=2).collect()
     }
     assert found == {
         lang: (len(words), Counter(sorted(words)).most_common(5))
