@@ -19,7 +19,13 @@ from stationlake.sources.line_writer import write_files
 from stationlake.sources.scratch import materialize, scratch_folder, when_scope_ends
 from stationlake.sources.snapshot import Snapshot
 from stationlake.sources.storage import Folder, escape_glob
-from stationlake.sources.topic import BULK_SEGMENT_MESSAGES, FolderTopic, Start, read_messages
+from stationlake.sources.topic import (
+    BULK_SEGMENT_MESSAGES,
+    FolderTopic,
+    Start,
+    catch_up_intake,
+    read_messages,
+)
 from stationlake.streaming.runner import Run
 from stationlake.table.catalog import Table, create_database, create_table, open_table, save_table
 from stationlake.table.partitions import register_partitions, rows_per_partition
@@ -31,7 +37,7 @@ from stationlake.table.writes import (
     shape_batch,
 )
 
-# The messages in each batch of a rehearsed stream, however many there are in all.
+# The messages in each batch of a rehearsed stream, unless it has a long backlog to catch up on.
 INTAKE = 25_000
 _SEGMENTS_PER_BATCH = 8
 
@@ -115,7 +121,8 @@ class Sandbox:
         return self.subscribe(self.restore_topic(), start)
 
     def subscribe(self, topic: FolderTopic, start: Start, run: Run | None = None) -> DataFrame:
-        return read_messages(self.spark, topic, start, INTAKE, run and run.checkpoint)
+        intake = catch_up_intake(self.spark, topic, INTAKE)
+        return read_messages(self.spark, topic, start, intake, run and run.checkpoint)
 
     def empty_topic(self) -> FolderTopic:
         return FolderTopic(self.path("published"), BULK_SEGMENT_MESSAGES)

@@ -6,6 +6,7 @@ Both take a DataFrame with a binary `payload`, and both give messages as `topic_
 
 import importlib.util
 import json
+import math
 import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -20,10 +21,11 @@ from stationlake.session import cores
 from stationlake.sources.appends import OnceAppender
 from stationlake.sources.scratch import materialize
 from stationlake.sources.senders import KafkaSender, SegmentSender
-from stationlake.sources.storage import Folder, append_options, escape_glob
+from stationlake.sources.storage import Folder, append_options, count_input_files, escape_glob
 
 MESSAGES_PER_BATCH = 10_000
 BULK_SEGMENT_MESSAGES = 1_000_000
+CATCH_UP_BATCHES = 2
 
 Start = str | DataFrame
 """'earliest', 'latest', or rows of `topic_partition` and the `next_offset` to read."""
@@ -211,6 +213,17 @@ def bulk_intake(spark: SparkSession) -> int:
     return 4 * cores(spark) * BULK_SEGMENT_MESSAGES
 
 
+def catch_up_intake(spark: SparkSession, topic: FolderTopic, at_least: int) -> int:
+    """The intake that works off what `topic` holds in `CATCH_UP_BATCHES`, up to `bulk_intake`.
+
+    However small a batch is, it commits its progress and adds a file to each partition it touches,
+    or rewrites one. At a live stream's intake, a long backlog would take little else than that.
+    """
+    Folder(spark, topic.path).create()
+    segments = math.ceil(count_input_files(topic.read(spark)) / CATCH_UP_BATCHES)
+    return max(at_least, min(segments * topic.segment_messages, bulk_intake(spark)))
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka's columns under the names that the jobs use."""
     return records.selectExpr(
