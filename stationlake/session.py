@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 ENVIRONMENT_PREFIX = "STATIONLAKE_"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class LakeSettings:
@@ -46,9 +49,7 @@ class LakeSettings:
             # Whether to broadcast goes by file size, and rows are several times larger in memory.
             "spark.sql.sources.fileCompressionFactor": "5",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.sql.streaming.stateStore.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
+            STATE_STORE: ROCKSDB,
             "spark.hadoop.fs.s3a.endpoint": self.s3_endpoint,
             "spark.hadoop.fs.s3a.endpoint.region": self.s3_region,
             "spark.hadoop.fs.s3a.access.key": self.s3_access_key,

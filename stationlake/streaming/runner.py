@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlake.session import listing_options, session_options
+from stationlake.session import ROCKSDB, STATE_STORE, listing_options, session_options
 from stationlake.sources.scratch import scratch_scope
 from stationlake.sources.storage import Folder
 
@@ -37,7 +37,8 @@ def start(
 ) -> StreamingQuery:
     """Starts the stream, or carries on from its checkpoint. A drain returns when it is done.
 
-    An error in `handle` stops the job and leaves the batch to be replayed.
+    An error in `handle` stops the job and leaves the batch to be replayed. State grows with the
+    keys seen, so it is kept in RocksDB unless the session or the checkpoint names another store.
     """
     spark = stream.sparkSession
     job = _job_id(Folder(spark, f"{run.checkpoint}/job"))
@@ -49,7 +50,8 @@ def start(
     def launch(**trigger) -> StreamingQuery:
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
         sizing = {_STATE_PARTITIONS: run.state_partitions} if run.state_partitions else {}
-        with session_options(spark, sizing):
+        store = {STATE_STORE: spark.conf.get(STATE_STORE, None) or ROCKSDB}
+        with session_options(spark, sizing | store):
             return writer.start(checkpointLocation=run.checkpoint)
 
     if run.trigger_seconds is not None:

@@ -17,6 +17,7 @@ PAYLOADS = [*(payload(f"S{n % 16}", tmax=n) for n in range(32)), b"{", b"{"]
 # The query, its number of batches, and an aggregate of its result with the value that it must have.
 STREAMS = [
     (topic.compact_between_batches, 2, "sum(n_rows)", 35),
+    (topic.stream_distinct_observations, 2, "count(*)", 33),
 ]
 
 
@@ -59,3 +60,10 @@ def test_the_intake_for_a_backlog_is_bounded_on_both_sides(spark, tmp_path, monk
     assert topics.catch_up_intake(spark, backlog, at_least=4) == 18
     monkeypatch.setattr(topics, "bulk_intake", lambda spark: 10)
     assert topics.catch_up_intake(spark, backlog, at_least=4) == 10
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, table, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.send(payload())
+    [state] = stream_distinct(feed.stream(), table, feed.run).lastProgress.stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
