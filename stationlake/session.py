@@ -1,5 +1,6 @@
 """Spark sessions wired to the lake's storage and catalog."""
 
+import math
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,6 +13,9 @@ ENVIRONMENT_PREFIX = "STATIONLAKE_"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Sorting or grouping this many observations takes a task about 100 MB.
+ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class LakeSettings:
@@ -101,6 +105,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def tasks_for(n_rows: int) -> int:
+    """How many tasks must share the rows so that a task's memory doesn't grow with their number."""
+    return math.ceil(n_rows / ROWS_PER_TASK)
+
+
 def listing_options(spark: SparkSession) -> dict[str, object]:
     """Lists many paths with a task per core; a task per path costs more than the listing."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.partitions import Partition, label_of, partition_label
 from stationlake.operators.frames import local_frame
 from stationlake.schema import BATCH_COLUMN, PARTITION_KEYS
-from stationlake.session import cores, session_options
+from stationlake.session import cores, session_options, tasks_for
 from stationlake.sources.storage import append_options
 from stationlake.table.catalog import Table
 
@@ -48,7 +48,8 @@ def shape_batch(
     salt is no random number, so a retried task sends each row where it went before.
     """
     spark, n_rows = rows.sparkSession, sum(row_counts.values())
-    tasks = max(1, min(sum(files.values()), max(cores(spark), 2 * n_rows // ROWS_PER_FILE)))
+    wanted = max(cores(spark), tasks_for(n_rows), 2 * n_rows // ROWS_PER_FILE)
+    tasks = max(1, min(sum(files.values()), wanted))
     split = [(label_of(partition), n) for partition, n in files.items() if n > 1]
     if not split:
         return rows.repartition(tasks, *keys)

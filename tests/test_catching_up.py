@@ -18,6 +18,7 @@ PAYLOADS = [*(payload(f"S{n % 16}", tmax=n) for n in range(32)), b"{", b"{"]
 STREAMS = [
     (topic.compact_between_batches, 2, "sum(n_rows)", 35),
     (topic.stream_distinct_observations, 2, "count(*)", 33),
+    (topic.upsert_messages_into_table, 2, "sum(temperature_max)", sum(range(16, 32))),
 ]
 
 
