@@ -19,6 +19,7 @@ STREAMS = [
     (topic.compact_between_batches, 2, "sum(n_rows)", 35),
     (topic.stream_distinct_observations, 2, "count(*)", 33),
     (topic.upsert_messages_into_table, 2, "sum(temperature_max)", sum(range(16, 32))),
+    (topic.stream_to_table_keep_nulls, 2, "count_if(snow IS NULL)", 34),
 ]
 
 
