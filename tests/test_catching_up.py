@@ -21,6 +21,7 @@ STREAMS = [
     (topic.upsert_messages_into_table, 2, "sum(temperature_max)", sum(range(16, 32))),
     (topic.stream_to_table_keep_nulls, 2, "count_if(snow IS NULL)", 34),
     (topic.add_measure_column, 2, "count_if(wind IS NULL)", 35),
+    (topic.stream_corrections, 2, "count_if(new_value = old_value + 16)", 16),
 ]
 
 
