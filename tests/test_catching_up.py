@@ -22,6 +22,7 @@ STREAMS = [
     (topic.stream_to_table_keep_nulls, 2, "count_if(snow IS NULL)", 34),
     (topic.add_measure_column, 2, "count_if(wind IS NULL)", 35),
     (topic.stream_corrections, 2, "count_if(new_value = old_value + 16)", 16),
+    (topic.recover_stream_after_stop, 2, "sum(n_rows)", 34),
 ]
 
 
