@@ -23,6 +23,7 @@ STREAMS = [
     (topic.add_measure_column, 2, "count_if(wind IS NULL)", 35),
     (topic.stream_corrections, 2, "count_if(new_value = old_value + 16)", 16),
     (topic.recover_stream_after_stop, 2, "sum(n_rows)", 34),
+    (topic.stream_station_sessions, 2, "count_if(n_messages = 2)", 16),
 ]
 
 
