@@ -26,6 +26,7 @@ STREAMS = [
     (topic.stream_station_sessions, 2, "count_if(n_messages = 2)", 16),
     (topic.stream_messages_to_table, 2, "count(*)", 34),
     (topic.stream_from_latest, 4, "sum(n_rows)", 23),
+    (topic.stream_dead_letters, 2, "count_if(reason = 'broken')", 2),
 ]
 
 
