@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.file_names import stored_name
+from stationlake.session import session_options
 from stationlake.sources import transfer
 from stationlake.sources.storage import Folder, OwnFolder
 
 _LINES_PER_CHUNK = 1 << 12
+# A row is a whole chunk, so Spark's usual batch would hold all of a task's text at once.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
 _NO_FILE_NAME = r"\A\.{0,2}\z|[/\x00]"
 
 
@@ -41,7 +44,8 @@ def _write_in_chunks(lines: DataFrame, destination: Folder) -> None:
         .select("file_name", "start", "data")
         .mapInArrow(transfer.write_chunks(destination.path), "file_name string")
     )
-    written.write.format("noop").mode("append").save()
+    with session_options(lines.sparkSession, _SMALL_BATCHES):
+        written.write.format("noop").mode("append").save()
 
 
 def _write_in_one_go(lines: DataFrame, destination: Folder) -> None:

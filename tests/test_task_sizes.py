@@ -34,6 +34,27 @@ def n_tasks(spark, monkeypatch) -> int:
     return session.tasks_for(len(ROWS))
 
 
+def test_restoring_files_hands_python_a_few_chunks_at_a_time(spark, tmp_path, monkeypatch):
+    write_chunks = transfer.write_chunks
+
+    def in_small_batches(folder):
+        write = write_chunks(folder)
+
+        def checked(batch):
+            assert batch.nbytes < 4 << 20
+            return batch
+
+        return lambda batches: write(map(checked, batches))
+
+    monkeypatch.setattr(transfer, "write_chunks", in_small_batches)
+    lines = spark.range(100_000).selectExpr(
+        "'a.csv' AS file_name", "id AS line_no", "repeat('x', 99) AS line"
+    )
+    with session.session_options(spark, {"spark.sql.shuffle.partitions": 1}):
+        line_writer.write_files(lines, str(tmp_path / "raw"))
+    assert (tmp_path / "raw" / "a.csv").read_bytes() == (b"x" * 99 + b"\n") * 100_000
+
+
 def test_a_write_gets_as_many_tasks_as_its_rows_need(spark, n_tasks):
     rows = observations(spark, [{**row, "country_code": f"X{n}"} for n, row in enumerate(ROWS)])
     counts = rows_per_partition(rows, PARTITION_KEYS)
