@@ -28,6 +28,7 @@ STREAMS = [
     (topic.stream_from_latest, 4, "sum(n_rows)", 23),
     (topic.stream_dead_letters, 2, "count_if(reason = 'broken')", 2),
     (topic.stream_intake_windows, 2, "sum(n_messages)", 34),
+    (topic.consume_from_committed_offsets, 2, "count(*)", 30),
 ]
 
 
