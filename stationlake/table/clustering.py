@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators.running import with_running
 from stationlake.schema import STATION_DAY
-from stationlake.session import cores, session_options
+from stationlake.session import cores, session_options, tasks_for
 from stationlake.sources.scratch import materialize, scratch_scope
 from stationlake.sources.storage import escape_glob
 from stationlake.table.catalog import Database, save_table
@@ -73,8 +73,9 @@ def cluster_by_station(
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be at least 1")
     spark, copy = database.spark, ClusteredCopy(database, name)
-    n_files = max(1, math.ceil(observations.count() / rows_per_file))
-    tasks = max(min(n_files, cores(spark)), n_files // _FILES_PER_TASK)
+    n_rows = observations.count()
+    n_files = max(1, math.ceil(n_rows / rows_per_file))
+    tasks = min(n_files, max(cores(spark), tasks_for(n_rows), n_files // _FILES_PER_TASK))
     ordered = (
         observations.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(tasks, *STATION_DAY, "_tie")
@@ -91,27 +92,42 @@ def cluster_by_station(
 def station_files(copy: ClusteredCopy) -> DataFrame:
     """Per station, its rows and days, the numbers of its first and last file, and the rows in the
     fullest of its files."""
-    days = copy.rows().groupBy("file", *STATION_DAY).count()
+    ranges = copy.ranges().selectExpr(
+        "file", "file_no AS first_file", "file_no AS last_file", "n_rows AS max_file_rows"
+    )
+    bounds = (
+        F.expr("min(first_date) AS first_date"),
+        F.expr("max(last_date) AS last_date"),
+        F.expr("min(first_file) AS first_file"),
+        F.expr("max(last_file) AS last_file"),
+        F.expr("max(max_file_rows) AS max_file_rows"),
+    )
+    n_rows = F.expr("sum(n_rows) AS n_rows")
+    # A month's days are the bits of one number, so a task keeps no entry per day.
     return (
-        days.join(copy.ranges(), "file")
-        .groupBy("station_id")
+        copy.rows()
+        .groupBy("file", "station_id", F.expr("trunc(record_date, 'month') AS month"))
         .agg(
-            F.expr("sum(count) AS n_rows"),
-            F.expr("count(DISTINCT record_date) AS n_days"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("bit_or(shiftleft(1L, day(record_date))) AS days"),
             F.expr("min(record_date) AS first_date"),
             F.expr("max(record_date) AS last_date"),
-            F.expr("min(file_no) AS first_file"),
-            F.expr("max(file_no) AS last_file"),
-            F.expr("max(n_rows) AS max_file_rows"),
         )
+        .join(ranges, "file")
+        .groupBy("station_id", "month")
+        .agg(n_rows, F.expr("bit_or(days) AS days"), *bounds)
+        .groupBy("station_id")
+        .agg(n_rows, F.expr("coalesce(sum(bit_count(days)), 0) AS n_days"), *bounds)
     )
 
 
 def _ranges(rows: DataFrame) -> DataFrame:
-    files = rows.groupBy("file").agg(
+    # Spark sorts the rows of which it takes a least or greatest text, so they are reduced first.
+    stations = rows.groupBy("file", "station_id").count()
+    files = stations.groupBy("file").agg(
         F.expr("if(count(station_id) < count(*), NULL, min(station_id)) AS first_station"),
         F.expr("max(station_id) AS last_station"),
-        F.expr("count(*) AS n_rows"),
+        F.expr("sum(count) AS n_rows"),
     )
     order = {
         column: F.regexp_extract("file", _FILE_ORDER, group).cast("bigint")

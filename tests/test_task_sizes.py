@@ -55,6 +55,14 @@ def test_restoring_files_hands_python_a_few_chunks_at_a_time(spark, tmp_path, mo
     assert (tmp_path / "raw" / "a.csv").read_bytes() == (b"x" * 99 + b"\n") * 100_000
 
 
+def test_a_clustered_copy_is_sorted_by_as_many_tasks_as_its_rows_need(spark, database, n_tasks):
+    rows = observations(spark, [*ROWS, *ROWS[:40], observation(date=None), observation(None, None)])
+    copy = clustering.cluster_by_station(rows.drop(BATCH_COLUMN), database, "copy", 5)
+    assert len({row.file.split("-")[1] for row in copy.ranges().collect()}) >= n_tasks
+    spans = bag(clustering.station_files(copy), "station_id", "n_rows", "n_days", "last_date")
+    assert spans == {("S1", 407, 366, YEAR[-1]): 1, (None, 1, 0, None): 1}
+
+
 def test_a_write_gets_as_many_tasks_as_its_rows_need(spark, n_tasks):
     rows = observations(spark, [{**row, "country_code": f"X{n}"} for n, row in enumerate(ROWS)])
     counts = rows_per_partition(rows, PARTITION_KEYS)
