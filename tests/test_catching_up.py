@@ -29,6 +29,7 @@ STREAMS = [
     (topic.stream_dead_letters, 2, "count_if(reason = 'broken')", 2),
     (topic.stream_intake_windows, 2, "sum(n_messages)", 34),
     (topic.consume_from_committed_offsets, 2, "count(*)", 30),
+    (topic.stream_latest_per_station, 2, "sum(temperature_max)", sum(range(16, 32))),
 ]
 
 
