@@ -134,7 +134,7 @@ def stratified_preview_sample(spark: SparkSession, snapshot_dir: str) -> DataFra
 
 
 def _observations(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    return Snapshot(spark, snapshot_dir).observations()
+    return Snapshot(spark, snapshot_dir).observations_to_analyze()
 
 
 def _saved(spark: SparkSession, snapshot_dir: str, derive) -> DataFrame:

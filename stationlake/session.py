@@ -110,6 +110,23 @@ def tasks_for(n_rows: int) -> int:
     return math.ceil(n_rows / ROWS_PER_TASK)
 
 
+def session_for_rows(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A session whose scans and shuffles of `n_rows` observations give no task too many of them.
+
+    Spark sizes tasks by compressed bytes, of which an observation has about ten. So left alone, a
+    task that groups or sorts them gets millions. Few rows need no session but `spark`.
+    """
+    if (tasks := tasks_for(n_rows)) <= cores(spark):
+        return spark
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    options = {
+        "spark.sql.files.maxPartitionBytes": 16 * ROWS_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * ROWS_PER_TASK,
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions),
+    }
+    return session_with(spark, options)
+
+
 def listing_options(spark: SparkSession) -> dict[str, object]:
     """Lists many paths with a task per core; a task per path costs more than the listing."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)}

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from stationlake.functions.partitions import as_partition_value
 from stationlake.schema import MESSAGE_SCHEMA, TRACKED_SCHEMA
+from stationlake.session import session_for_rows
 from stationlake.sources.files import archived_lines
 from stationlake.sources.storage import escape_glob
 
@@ -25,6 +26,11 @@ class Snapshot:
     def observations(self) -> DataFrame:
         return self._read("weather_data", TRACKED_SCHEMA)
 
+    def observations_to_analyze(self) -> DataFrame:
+        """The observations, in a session that gives a larger table more tasks, not larger ones."""
+        spark = session_for_rows(self.spark, self.observations().count())
+        return Snapshot(spark, self._folder).observations()
+
     def table_rows(self) -> DataFrame:
         """The observations as a partitioned table returns them: an empty code is null."""
         return self._with_partition_values(self.observations())

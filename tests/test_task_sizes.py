@@ -63,6 +63,23 @@ def test_a_clustered_copy_is_sorted_by_as_many_tasks_as_its_rows_need(spark, dat
     assert spans == {("S1", 407, 366, YEAR[-1]): 1, (None, 1, 0, None): 1}
 
 
+# The query, and an aggregate of its result with the value that it must have.
+ANALYSES = [
+    (reports.stuck_sensor_runs, "sum(n_days)", 366),
+]
+
+
+@pytest.mark.parametrize("query, total, expected", ANALYSES)
+def test_an_analysis_gets_as_many_tasks_as_its_rows_need(
+    spark, snapshot, n_tasks, query, total, expected
+):
+    before = spark.conf.getAll
+    found = query(spark, snapshot)
+    assert int(found.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= n_tasks
+    assert found.agg(F.expr(total)).first()[0] == expected
+    assert spark.conf.getAll == before
+
+
 def test_a_write_gets_as_many_tasks_as_its_rows_need(spark, n_tasks):
     rows = observations(spark, [{**row, "country_code": f"X{n}"} for n, row in enumerate(ROWS)])
     counts = rows_per_partition(rows, PARTITION_KEYS)
