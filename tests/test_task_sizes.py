@@ -66,6 +66,7 @@ def test_a_clustered_copy_is_sorted_by_as_many_tasks_as_its_rows_need(spark, dat
 # The query, and an aggregate of its result with the value that it must have.
 ANALYSES = [
     (reports.stuck_sensor_runs, "sum(n_days)", 366),
+    (science.rolling_station_weather, "sum(rain_year_to_date)", sum(range(367))),
 ]
 
 
