@@ -178,6 +178,8 @@ def send_records(
             for chunk in _chunks(runs, sender.chunk_messages):
                 send(chunk)
                 journal.confirm(chunk)
+                # Otherwise its messages would stay in memory while the next chunk is gathered.
+                chunk.clear()
     except OSError as error:
         yield pa.record_batch({"error": [f"{type(error).__name__}: {error}"]})
 

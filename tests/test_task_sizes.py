@@ -81,6 +81,23 @@ def test_an_analysis_gets_as_many_tasks_as_its_rows_need(
     assert spark.conf.getAll == before
 
 
+def test_a_sent_chunk_is_let_go_before_the_next_is_gathered(tmp_path, monkeypatch):
+    monkeypatch.setattr(senders.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    folder = pa.fs.SubTreeFileSystem(str(tmp_path), pa.fs.LocalFileSystem())
+    at_start, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for _ in range(16):
+            held.append(pa.total_allocated_bytes() - at_start)
+            yield pa.record_batch({"file_name": ["a"], "split": [0], "payload": [bytes(1 << 20)]})
+
+    sender = senders.SegmentSender(folder, str(tmp_path), chunk_messages=8)
+    splits = {("a", 0): senders.Split(0, 0, 8, [])}
+    assert not list(senders.send_records(sender, folder, splits, batches()))
+    assert len(list(tmp_path.glob("*.parquet"))) == 2
+    assert max(held) < 10 << 20
+
+
 def test_a_write_gets_as_many_tasks_as_its_rows_need(spark, n_tasks):
     rows = observations(spark, [{**row, "country_code": f"X{n}"} for n, row in enumerate(ROWS)])
     counts = rows_per_partition(rows, PARTITION_KEYS)
