@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from stationlake.functions.partitions import Partition
 from stationlake.operators.frames import join_on_keys
 from stationlake.schema import BATCH_COLUMN, PARTITION_KEYS, TABLE_SCHEMA
-from stationlake.session import cores, session_with
+from stationlake.session import cores, session_with, tasks_for
 from stationlake.sources.line_writer import write_files
 from stationlake.sources.scratch import materialize, scratch_folder, when_scope_ends
 from stationlake.sources.snapshot import Snapshot
@@ -29,13 +29,7 @@ from stationlake.sources.topic import (
 from stationlake.streaming.runner import Run
 from stationlake.table.catalog import Table, create_database, create_table, open_table, save_table
 from stationlake.table.partitions import register_partitions, rows_per_partition
-from stationlake.table.writes import (
-    ROWS_PER_FILE,
-    append_partitioned,
-    conform,
-    files_needed,
-    shape_batch,
-)
+from stationlake.table.writes import append_partitioned, conform, files_needed, shape_batch
 
 # The messages in each batch of a rehearsed stream, unless it has a long backlog to catch up on.
 INTAKE = 25_000
@@ -139,7 +133,9 @@ def _batches_apart(rows: DataFrame, row_counts: Mapping[Partition, int]) -> Data
     file_no = F.row_number().over(Window.partitionBy(*PARTITION_KEYS).orderBy(BATCH_COLUMN))
     files = materialize(rows.select(*file_key).distinct().withColumn("file_no", file_no))
     most_files = files.agg(F.max("file_no")).first()[0] or 1
-    wave = cores(rows.sparkSession)
-    tasks = wave * math.ceil(max(most_files, sum(row_counts.values()) / ROWS_PER_FILE) / wave)
-    task = F.expr(f"int(pmod(xxhash64(country_code, year) % {tasks} + file_no, {tasks}))")
+    wave, for_rows = cores(rows.sparkSession), tasks_for(sum(row_counts.values()))
+    tasks = wave * math.ceil(max(most_files, for_rows) / wave)
+    # Keeping a year's months together saves making folders, but a large table's year fills a task.
+    together = ", ".join(PARTITION_KEYS if for_rows > 1 else PARTITION_KEYS[:-1])
+    task = F.expr(f"int(pmod(xxhash64({together}) % {tasks} + file_no, {tasks}))")
     return join_on_keys(rows, files, file_key, "inner").repartitionById(tasks, task)

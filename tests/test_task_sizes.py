@@ -103,3 +103,22 @@ def test_a_write_gets_as_many_tasks_as_its_rows_need(spark, n_tasks):
     counts = rows_per_partition(rows, PARTITION_KEYS)
     shaped = writes.shape_batch(rows, counts, writes.files_needed(counts))
     assert shaped.rdd.getNumPartitions() == n_tasks
+
+
+UPKEEP = [
+    upkeep.compact_named_partition,
+]
+
+
+@pytest.mark.parametrize("query", UPKEEP)
+def test_restoring_a_large_year_takes_several_tasks(spark, snapshot, n_tasks, monkeypatch, query):
+    rows_per_task = []
+
+    def append(rows, path):
+        rows_per_task.extend(bag(rows.select(F.spark_partition_id())).values())
+        writes.append_partitioned(rows, path)
+
+    monkeypatch.setattr(sandbox, "append_partitioned", append)
+    query(spark, snapshot)
+    assert sum(rows_per_task) == len(ROWS)
+    assert max(rows_per_task) < len(ROWS) / 2
