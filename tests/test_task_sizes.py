@@ -108,6 +108,7 @@ def test_a_write_gets_as_many_tasks_as_its_rows_need(spark, n_tasks):
 UPKEEP = [
     upkeep.compact_named_partition,
     upkeep.compact_worst_partitions,
+    recovery.coordinate_table_writers,
 ]
 
 
