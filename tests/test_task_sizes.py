@@ -109,6 +109,7 @@ UPKEEP = [
     upkeep.compact_named_partition,
     upkeep.compact_worst_partitions,
     recovery.coordinate_table_writers,
+    upkeep.maintain_table,
 ]
 
 
