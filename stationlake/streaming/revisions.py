@@ -59,8 +59,9 @@ def stream_revision_history(
         )
         .filter(is_busy | (F.size("revisions") > 0))
     )
-    keys, year = [*STATION_DAY, "slot"], F.year("record_date")
-    return keep_current(slots, keys, year, database, name, run, fold_every)
+    # One task writes a bucket's share of a batch, so years would leave a backlog to very few.
+    month = F.year("record_date") * 100 + F.month("record_date")
+    return keep_current(slots, [*STATION_DAY, "slot"], month, database, name, run, fold_every)
 
 
 def corrections(history: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stationlake.operators.frames import local_frame
 from stationlake.queries import sandbox, topic
 from stationlake.sources import topic as topics
+from stationlake.streaming import live_tables, revisions
 from stationlake.streaming.to_table import stream_distinct
-from tests.builders import Feed, messages, observation, observations, payload
+from tests.builders import Feed, bag, files_under, messages, observation, observations, payload
 
 # Each of 16 stations revises its reading once, and two equal payloads are broken.
 PAYLOADS = [*(payload(f"S{n % 16}", tmax=n) for n in range(32)), b"{", b"{"]
@@ -79,3 +80,13 @@ def test_state_is_kept_off_the_heap_in_any_session(spark, table, tmp_path):
     feed.send(payload())
     [state] = stream_distinct(feed.stream(), table, feed.run).lastProgress.stateOperators
     assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+
+
+def test_a_year_of_revisions_is_written_by_several_tasks(spark, database, tmp_path):
+    feed, days = Feed(spark, tmp_path), [f"2016-{month}-2" for month in range(1, 13)]
+    feed.send(*(payload(date=day, tmax=reading) for reading in (1, 2) for day in days))
+    revisions.stream_revision_history(feed.stream(), database, "live", feed.run)
+    tasks = {path.name.split("-")[1] for path in files_under(database.location)}
+    assert len(tasks) >= min(2, spark.sparkContext.defaultParallelism)
+    found = revisions.corrections(live_tables.read_live_table(database, "live"))
+    assert bag(found, "old_value", "new_value") == {(1, 2): 12}
