@@ -215,16 +215,25 @@ def frequent_stations(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def _in_thirds(messages: DataFrame) -> list[DataFrame]:
-    """The first, second and last third of each topic partition, cut at the offsets rounded down."""
-    keys, block = ["topic_partition"], F.shiftright("topic_offset", 20)
+    """The first, second and last third of each topic partition, cut at the offsets rounded down.
+
+    Only the offsets are sorted to find the cuts, so no payload is shuffled.
+    """
+    keys, block = ["topic_partition"], F.shiftright("topic_offset", 16)
+    offsets = messages.select(*MESSAGE_ID)
     numbered = with_running(
-        messages, "n_before", F.expr("1L"), keys=keys, order=["topic_offset"], block=block
+        offsets, "n_before", F.expr("1L"), keys=keys, order=["topic_offset"], block=block
+    )
+    ends = (
+        F.expr(f"max(if(coalesce(n_before, 0) < {n} * count div 3, topic_offset, NULL)) AS end_{n}")
+        for n in (1, 2)
     )
-    place = "coalesce(n_before, 0)"
-    third = F.expr(f"int({place} >= count div 3) + int({place} >= 2 * count div 3) AS third")
-    sizes = materialize(messages.groupBy(*keys).count())
-    thirds = materialize(numbered.join(sizes, keys).select(*messages.columns, third))
-    return [thirds.filter(F.col("third") == number).drop("third") for number in range(3)]
+    # Both have one row per topic partition.
+    sizes = F.broadcast(offsets.groupBy(*keys).count())
+    cuts = F.broadcast(materialize(numbered.join(sizes, keys).groupBy(*keys).agg(*ends)))
+    third = F.expr("if(topic_offset <= end_1, 0, if(topic_offset <= end_2, 1, 2))")
+    placed = messages.join(cuts, keys)
+    return [placed.filter(third == number).select(*messages.columns) for number in range(3)]
 
 
 def _drained(spark: SparkSession, snapshot_dir: str, job: Callable) -> DataFrame:

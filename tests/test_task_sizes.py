@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlake import session
-from stationlake.queries import recovery, reports, sandbox, science, upkeep
-from stationlake.schema import BATCH_COLUMN, PARTITION_KEYS
+from stationlake.operators.frames import local_frame
+from stationlake.operators.running import with_running
+from stationlake.queries import recovery, reports, sandbox, science, topic, upkeep
+from stationlake.schema import BATCH_COLUMN, MESSAGE_SCHEMA, PARTITION_KEYS
 from stationlake.sources import line_writer, senders, transfer
 from stationlake.table import clustering, writes
 from stationlake.table.partitions import rows_per_partition
-from tests.builders import bag, messages, observation, observations, payload
+from tests.builders import NOON, bag, messages, observation, observations, payload
 
 YEAR = [datetime.date(2016, 1, 1) + datetime.timedelta(days=n) for n in range(366)]
 ROWS = [observation(date=day, temperature_max=5.0, precipitation=1.0) for day in YEAR]
@@ -125,3 +127,26 @@ def test_restoring_a_large_year_takes_several_tasks(spark, snapshot, n_tasks, mo
     query(spark, snapshot)
     assert sum(rows_per_task) == len(ROWS)
     assert max(rows_per_task) < len(ROWS) / 2
+
+
+def test_a_topic_is_cut_in_thirds_without_sorting_its_payloads(spark, monkeypatch):
+    sorted_columns = set()
+
+    def noted(rows, *args, **kwargs):
+        sorted_columns.update(rows.columns)
+        return with_running(rows, *args, **kwargs)
+
+    monkeypatch.setattr(topic, "with_running", noted)
+    # The topic partition n holds n messages, with wide gaps between their offsets.
+    places = [(n, place) for n in (1, 2, 3, 7, 8) for place in range(n)]
+    rows = [(n, place * 50_000, NOON, payload(tmax=place)) for n, place in places]
+    thirds = topic._in_thirds(local_frame(spark, rows[::-1], MESSAGE_SCHEMA))
+
+    for number, third in enumerate(thirds):
+        assert third.columns == ["topic_partition", "topic_offset", "sent_at", "payload"]
+        assert bag(third, "topic_partition", "topic_offset", "payload") == {
+            (n, place * 50_000, payload(tmax=place)): 1
+            for n, place in places
+            if number * n // 3 <= place < (number + 1) * n // 3
+        }
+    assert sorted_columns == {"topic_partition", "topic_offset"}
